@@ -1,0 +1,30 @@
+"""Looking at folders through the same file systems that Spark reads and writes."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on any file system that the session's Hadoop configuration knows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(path)
+        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._system.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def create(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._new_path(self._path, name))
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a wildcard pattern."""
+        entries = self._system.globStatus(self._new_path(self._path, pattern)) or []
+        return sorted(entry.getPath().getName() for entry in entries)
