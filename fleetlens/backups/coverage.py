@@ -23,6 +23,7 @@ from fleetlens.backups.history import (
 from fleetlens.defaults import AS_OF
 from fleetlens.functions.columns import label
 from fleetlens.functions.numbers import BYTES_PER_MB, rounded_percent, rounded_ratio, whole_ratio
+from fleetlens.functions.text import phrase
 from fleetlens.functions.times import elapsed, minute_text, moment
 from fleetlens.operators.ranking import top_rows
 from fleetlens.operators.slices import with_previous
@@ -71,6 +72,7 @@ def latest_backup_per_type(
     size, compressed_size = F.col("backup_size"), F.col("compressed_backup_size")
     flags = ("is_copy_only", "has_backup_checksums", "is_damaged")
     first_stripe = F.array_min(F.arrays_zip("media.family_number", "media.device_type"))
+    encryption = phrase(F.upper("key_algorithm"), " by ", F.coalesce("encryptor_type", F.lit("")))
     details = F.struct(
         start,
         "backup_set_id",
@@ -78,8 +80,7 @@ def latest_backup_per_type(
         duration("second").alias("duration_seconds"),
         size,
         compressed_size,
-        "key_algorithm",
-        "encryptor_type",
+        F.coalesce(encryption, F.lit("No")).alias("encryption"),
         first_stripe["device_type"].alias("device_type"),
     )
     is_usable = F.col("backup_type").isNotNull() & start.isNotNull()
@@ -97,8 +98,6 @@ def latest_backup_per_type(
         )
         .select("*", "latest.*")
     )
-    encryptor = F.coalesce("encryptor_type", F.lit(""))
-    encryption = F.concat(F.upper("key_algorithm"), F.lit(" by "), encryptor)
     return (
         keyed_databases(spark, source, "recovery_model")
         .join(per_type, DATABASE, "left")
@@ -113,7 +112,7 @@ def latest_backup_per_type(
             *flags,
             "duration_seconds",
             rounded_percent(size - compressed_size, size, 1).alias("compression_pct"),
-            F.coalesce(encryption, F.lit("No")).alias("encryption"),
+            "encryption",
             label("device_type", DEVICE_CLASSES).alias("device_class"),
             "backups_30d",
             "avg_duration_seconds",
