@@ -3,7 +3,7 @@ SELECT DISTINCT server_id, job_id, job_name, run_status,
        MAP {0: 'Falha', 1: 'Sucesso', 2: 'Tentar Novamente', 3: 'Cancelado'}[run_status]
            AS status_label,
        try_strptime(printf('%08d %06d', run_date, run_time), '%Y%m%d %H%M%S') AS last_run,
-       (run_duration // 10000 * 3600 + run_duration % 10000 // 100 * 60 + run_duration % 100)::BIGINT
+       run_duration::BIGINT // 10000 * 3600 + run_duration % 10000 // 100 * 60 + run_duration % 100
            AS duration_seconds,
        message
 FROM job_history

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.alerts import CHECK
-from fleetlens.functions.text import PLAIN_NUMBER, plain_number
+from fleetlens.functions.text import PLAIN_NUMBER, captured, plain_number
 from fleetlens.sources.inventory import inventory_list
 from fleetlens.sources.tables import Source, read_table
 
@@ -51,8 +51,8 @@ def graded_readings(log: DataFrame, source: Source, *check_fields: str) -> DataF
 def _parsed(threshold: str) -> Column:
     """A threshold's two parts, read once per check instead of once per reading."""
     return F.struct(
-        F.regexp_extract(threshold, _THRESHOLD, 1).alias("signs"),
-        F.regexp_extract(threshold, _THRESHOLD, 2).try_cast("double").alias("limit"),
+        captured(threshold, _THRESHOLD, 1).alias("signs"),
+        captured(threshold, _THRESHOLD, 2).try_cast("double").alias("limit"),
     )
 
 

@@ -151,16 +151,24 @@ def unprotected_databases(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def data_loss_exposure(
-    spark: SparkSession, source: Source, as_of: datetime = AS_OF, days: int = 14
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = AS_OF,
+    days: int = 14,
+    include_open: bool = False,
 ) -> DataFrame:
-    """Each user database's longest recent gap between two backups: the most work it could have lost.
+    """Each user database's longest recent gap between backups: the most work it could have lost.
 
-    The time since the last backup is not a gap, and the earliest of equally long gaps is shown.
+    The earliest of equally long gaps is shown. The time from the last backup to ``as_of`` counts
+    as a gap only with ``include_open``.
     """
     backups = read_table(spark, source, "backup_sets").where(
         (F.col("backup_finish_date") >= moment(as_of - timedelta(days=days)))
         & ~name_key().isin(*SYSTEM_DATABASES)
     )
+    if include_open:
+        ends = F.array("backup_finish_date", moment(as_of))
+        backups = backups.withColumn("backup_finish_date", F.explode(ends))
     gap = F.struct(
         -_minutes_since_previous(),
         F.col("previous_finish").alias("gap_start"),

@@ -16,7 +16,7 @@ from fleetlens.backups.history import (
 )
 from fleetlens.defaults import AS_OF
 from fleetlens.functions.columns import label, unnest
-from fleetlens.functions.text import sorted_list
+from fleetlens.functions.text import phrase, sorted_list
 from fleetlens.functions.times import first_day, last_day_of_year, last_second_of_month, moment
 from fleetlens.session import materialize, output_folder
 from fleetlens.sinks.files import safe_file_name, write_csv_files
@@ -100,12 +100,12 @@ def restore_test_plan_export(
     of its ``plan_name`` in ``restore_plans_<date>``; a second run replaces that date's plans.
     """
     storage = F.col("storage")
-    plan_name = F.concat(
-        "server_name",
-        F.lit(".RestorePlan."),
+    plan_name = phrase(
+        F.col("server_name"),
+        ".RestorePlan.",
         label(storage, TESTABLE_STORAGE),
-        F.lit(f".{as_of:%Y%m%d}.csv"),
-    )
+        f".{as_of:%Y%m%d}.csv",
+    ).alias("plan_name")
     # A list holds names from one server's inventory row, so it is never larger than that row.
     plans = materialize(
         _latest_full_storage(spark, source)
@@ -117,7 +117,7 @@ def restore_test_plan_export(
             F.size(F.collect_set("database_name")).cast("bigint").alias("database_count"),
         )
         .join(read_table(spark, source, "server_inventory"), "server_id")
-        .select("server_id", storage, "database_list", "database_count", plan_name.alias("plan_name"))
+        .select("server_id", storage, "database_list", "database_count", plan_name)
     )
     folder = f"{output_folder(spark, output)}/restore_plans_{as_of:%Y%m%d}"
     write_csv_files(plans, folder, safe_file_name("plan_name"))

@@ -28,11 +28,10 @@ def backup_durations(
     shown = ("user_name", "backup_start_date", "backup_finish_date")
     backups = keyed_backups(spark, source, *shown, where=F.col("backup_type") == backup_type)
     timed = backups.withColumn("duration_seconds", duration("second"))
-    slowest_first = [descending("duration_seconds"), "backup_set_id"]
-    return (
-        with_rank(timed, DATABASE, slowest_first, "duration_rank")
-        .join(keyed_databases(spark, source), DATABASE)
-        .select(*BACKUP, "database_id", "database_name", *shown, "duration_seconds", "duration_rank")
+    slowest_first = [*descending("duration_seconds"), "backup_set_id"]
+    ranked = with_rank(timed, DATABASE, slowest_first, "duration_rank")
+    return ranked.join(keyed_databases(spark, source), DATABASE).select(
+        *BACKUP, "database_id", "database_name", *shown, "duration_seconds", "duration_rank"
     )
 
 
@@ -40,14 +39,15 @@ def backup_duration_summary(
     spark: SparkSession, source: Source, as_of: datetime = AS_OF, months: int = 1
 ) -> DataFrame:
     """Mean and longest recent backup time per database and type, for planning backup windows."""
-    counts = (
+    is_counted = (
         (F.col("backup_start_date") >= shifted(moment(as_of), -months, "month"))
         & F.col("backup_type").isNotNull()
         & F.col("backup_finish_date").isNotNull()
     )
+    seconds = duration("second").alias("seconds")
     slowest = F.min(F.struct(-F.col("seconds"), "backup_set_id"))
     summary = (
-        keyed_backups(spark, source, "backup_type", duration("second").alias("seconds"), where=counts)
+        keyed_backups(spark, source, "backup_type", seconds, where=is_counted)
         .groupBy(*DATABASE, "backup_type")
         .agg(
             F.count("*").alias("backups"),

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ColumnLike
-from fleetlens.functions.text import file_name_of
+from fleetlens.functions.text import captured
 from fleetlens.operators.updates import update_from
 from fleetlens.session import output_folder
 from fleetlens.sinks.files import write_files
 from fleetlens.sinks.tables import SnapshotTable
+from fleetlens.sources.binary import read_binary_files
 from fleetlens.sources.tables import Source, read_table
 
 
@@ -40,21 +41,19 @@ def import_blobs(folder: str, table: SnapshotTable, staging: SnapshotTable) -> D
     nor is ever seen half done. Files that match no row change nothing. Returns each object's size
     and digest afterwards and whether it was ``replaced``.
     """
-    files = table.spark.read.format("binaryFile").option("pathGlobFilter", "*.bin").load(folder)
-    staged = staging.replace(
-        files.select(_number_in(file_name_of("path")).alias("blob_id"), "path", "content")
-    )
-    updated = table.replace(update_from(table.read(), staged.drop("path"), ["blob_id"]))
+    files = read_binary_files(table.spark, folder, ".bin")
+    staged = staging.replace(files.withColumn("blob_id", _number_in("file_name")))
+    updated = table.replace(update_from(table.read(), staged.drop("file_name"), ["blob_id"]))
     digests = updated.select(
         "blob_id",
         F.length("content").cast("bigint").alias("byte_count"),
         F.sha2("content", 256).alias("sha256"),
     )
     return digests.join(staged, "blob_id", "left").select(
-        "blob_id", F.col("path").isNotNull().alias("replaced"), "byte_count", "sha256"
+        "blob_id", F.col("file_name").isNotNull().alias("replaced"), "byte_count", "sha256"
     )
 
 
 def _number_in(file_name: ColumnLike) -> Column:
     """The id in a file's name. Only one spelling counts, so no two files claim the same object."""
-    return F.regexp_extract(file_name, r"\A(0|-?[1-9][0-9]*)\.bin\z", 1).try_cast("bigint")
+    return captured(file_name, r"\A(0|-?[1-9][0-9]*)\.bin\z").try_cast("bigint")

@@ -88,6 +88,11 @@ def compression_advice(
     """
     table = SnapshotTable(spark, f"{output_folder(spark, output)}/compression_candidates")
     candidates = table.replace(compression_candidates(spark, source, min_pages, min_scan_pct))
+    return with_advice(candidates)
+
+
+def with_advice(candidates: DataFrame) -> DataFrame:
+    """Turn the candidates' size estimates into savings and advice, keeping those that gain."""
     now_kb, row_kb, page_kb = map(wide, _ESTIMATES)
     advice = (
         F.when(F.col("update_pct") == 0, "Page")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.sources.tables import Source, read_table
+from fleetlens.sources.tables import Source, read_table, spread
 
 STOPLIST = ("a", "and", "de", "der", "die", "el", "la", "le", "of", "the")
 
@@ -21,11 +21,11 @@ def fulltext_term_counts(
 
     A term is a run of ASCII letters and digits, in lower case.
     """
-    words = F.lower(F.regexp_replace(column, "[^A-Za-z0-9 ]+", " "))
+    words = F.lower(F.regexp_replace(column, r"\P{Alnum}+", " "))
     return (
-        read_table(spark, source, table)
+        spread(read_table(spark, source, table).select(column))
         .select(F.explode(F.array_distinct(F.split(words, " "))).alias("term"))
-        .where(~F.col("term").isin("", *stoplist))
         .groupBy("term")
         .agg(F.count("*").alias("document_count"))
+        .where(~F.col("term").isin("", *stoplist))
     )

@@ -90,7 +90,7 @@ def ranked_missing_indexes(objects: DataFrame) -> DataFrame:
         )
         .where(F.col("improvement") > 0)
     )
-    best_first = [descending("improvement"), "database_id", "object_id", "index_handle"]
+    best_first = [*descending("improvement"), "database_id", "object_id", "index_handle"]
     return with_rank(suggestions, ["server_id"], best_first, "index_rank").select(
         *identity, "index_rank", "improvement", "key_columns", "included_columns"
     )

@@ -28,18 +28,14 @@ def table_sizes(spark: SparkSession, source: Source) -> DataFrame:
     def holds_the_rows(allocation: Column) -> Column:
         return in_filegroup(allocation) & (allocation["index_id"] < FIRST_SECONDARY_INDEX_ID)
 
+    fields = ("filegroup_name", "index_id", "row_count", "total_pages", "used_pages")
     total = sum_where("allocations", "total_pages", in_filegroup)
     used = sum_where("allocations", "used_pages", in_filegroup)
     return (
         user_tables(spark, source)
         .where(~F.col("is_ms_shipped") & (F.col("object_id") > LAST_SYSTEM_OBJECT_ID))
         .where(~F.lower("object_name").startswith(DESIGN_TOOL_PREFIX))
-        .withColumn(
-            "allocations",
-            narrowed(
-                "allocations", "filegroup_name", "index_id", "row_count", "total_pages", "used_pages"
-            ),
-        )
+        .withColumn("allocations", narrowed("allocations", *fields))
         .withColumn("filegroup_name", F.explode(F.array_distinct("allocations.filegroup_name")))
         .select(
             *OBJECT,
@@ -75,7 +71,7 @@ def data_dictionary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def routine_search(spark: SparkSession, source: Source, keyword: str = "lastname") -> DataFrame:
-    """Procedures and functions whose source mentions a keyword, such as a column about to change."""
+    """Procedures and functions that mention a keyword, such as a column about to change."""
     kind = F.col("type_desc")
     return (
         read_table(spark, source, "catalog_objects")

@@ -14,7 +14,8 @@ SELECT server_id, database_id, object_id, index_id, partition_number, schema_nam
        100 - 100 * row_sample_kb / nullif(sample_kb, 0) AS row_saving_pct,
        100 - 100 * page_sample_kb / nullif(sample_kb, 0) AS page_saving_pct,
        if(
-           update_pct = 0 OR (update_pct < 20 AND 10 * (row_sample_kb - page_sample_kb) >= sample_kb),
+           update_pct = 0
+               OR (update_pct < 20 AND 10 * (row_sample_kb - page_sample_kb) >= sample_kb),
            'Page', 'Row'
        ) AS advice
 FROM parts

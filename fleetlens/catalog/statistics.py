@@ -10,6 +10,7 @@ from fleetlens.catalog import OBJECT
 from fleetlens.defaults import AS_OF
 from fleetlens.functions.columns import evaluated_once, lookup, unnest
 from fleetlens.functions.numbers import rounded_percent, whole_ratio
+from fleetlens.functions.text import captured
 from fleetlens.functions.times import moment
 from fleetlens.operators.distributions import bucket_fill, equal_height_histogram
 from fleetlens.sources.tables import Source, read_table
@@ -66,7 +67,7 @@ def histogram_range_rows(
     """
 
     def is_in_range(step: Column) -> Column:
-        key = F.regexp_extract(step["range_high_key"], r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0)
+        key = captured(step["range_high_key"], r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})\z")
         return key.try_cast("date").between(first, last)
 
     def add_rows(total: Column, step: Column) -> Column:
@@ -76,7 +77,7 @@ def histogram_range_rows(
         read_table(spark, source, "catalog_objects")
         .select("*", unnest("stat_defs", *_STATISTIC, "histogram_steps"))
         .where(F.lower(_column_name()) == column.lower())
-        .withColumn("matches", evaluated_once(F.filter("histogram_steps", is_in_range)))
+        .select("*", evaluated_once(matches=F.filter("histogram_steps", is_in_range)))
         .where(F.array_size("matches") > 0)
         .select(
             *OBJECT,

@@ -31,7 +31,7 @@ def cpu_history(spark: SparkSession, source: Source) -> DataFrame:
         read_table(spark, source, "event_records")
         .where(F.col("target_name") == "os_ring_buffer")
         .where(F.col("record_name") == SCHEDULER_RING)
-        .withColumn("record", evaluated_once(parse_document("payload", "Record", _RECORD)))
+        .select("*", evaluated_once(record=parse_document("payload", "Record", _RECORD)))
         .where(health.isNotNull())
         .withColumns(
             {

@@ -1,11 +1,11 @@
 """Reading fields from event XML.
 
-Event files are by far the largest input, and a report needs two or three of an event's thirty
-fields. Nearly all events arrive in one compact layout::
+Events are by far the largest input, and a report needs two or three of an event's thirty fields.
+Nearly all events arrive in one compact layout::
 
     <event name=".." package=".." timestamp=".."><data name=".."><value>..</value></data>...</event>
 
-A regular expression that accepts only this layout proves such a payload well-formed five times
+A regular expression that accepts only this layout proves such a payload well-formed several times
 faster than ``from_xml`` parses it. Every other payload goes through ``from_xml`` and is written
 back in the compact layout, or found malformed. Either way the ``event`` column then holds compact
 text or null, and the field functions below cut values straight out of it.
@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import evaluated_once
-from fleetlens.functions.text import escape_markup, unescape_markup
-from fleetlens.functions.xml import parse_document
+from fleetlens.functions.text import captured, escape_markup, unescape_markup
+from fleetlens.functions.xml import parse_document, text_pattern
+from fleetlens.sources.tables import spread
 
 STATEMENT_EVENTS = ("sp_statement_completed", "sql_statement_completed")
 REQUEST_EVENTS = ("rpc_completed", "sql_batch_completed")
@@ -30,12 +31,21 @@ _KINDS = ("data", "action")
 _FIELDS = "array<struct<_name string, value array<string>, text array<string>>>"
 _EVENT = f"_name string, _package string, _timestamp string, data {_FIELDS}, action {_FIELDS}"
 
-_CHARACTERS = r"(?:[^<>&\x00-\x1F\x{FFFE}\x{FFFF}]++|[\t\n]|&(?:amp|lt|gt|quot);)*+"
-_CONTENT = rf"<value>{_CHARACTERS}</value>(?:<text>{_CHARACTERS}</text>)?+"
+# The compact layout. CDATA belongs to it only if nothing inside could begin a tag or an entity.
+_ESCAPED = text_pattern("<>&", unless="&(?:amp|lt|gt|quot);")
+_VERBATIM = text_pattern("<&]", unless=r"<(?![/!]|\p{Alpha})|&(?![algq\]])|\](?!\]>)")
+_TEXT = rf"{_ESCAPED}(?:<!\[CDATA\[{_VERBATIM}\]\]>{_ESCAPED})*+"
+_COMPACT_FIELD = (
+    r'<(?<kind>data|action) name="\w+"(?: package="\w+")?>(?:<type name="\w+" package="\w+" ?/>)?'
+    rf"<value(?:>{_TEXT}</value>| ?/>)(?:<text>{_TEXT}</text>)?</\k<kind>>"
+)
 _COMPACT_EVENT = (
-    r'\A<event name="\w++" package="\w++"(?: timestamp="[\w:.+-]++")?+>'
-    rf'(?:<data name="\w++">{_CONTENT}</data>|<action name="\w++">{_CONTENT}</action>)*+'
-    r"</event>\z"
+    r'<event name="\w+" package="\w+"(?: timestamp="[0123456789TZ:.-]+")?>'
+    f"(?:{_COMPACT_FIELD})*+</event>"
+)
+_COMPACT_DUMP = (
+    r'<RingBufferTarget(?: (?<once>\p{Alpha}+)="\w*"(?![^>]* \k<once>=))*+>'
+    f"(?:{_COMPACT_EVENT})*+</RingBufferTarget>"
 )
 
 
@@ -50,8 +60,8 @@ def file_events(records: DataFrame, names: Sequence[str] | None = None) -> DataF
     payload = F.col("payload")
     parsed = F.array(parse_document(payload, "event", _EVENT))
     rewritten = F.get(F.transform(parsed, _compact), 0)
-    event = F.when(payload.rlike(_COMPACT_EVENT), payload).otherwise(rewritten)
-    return records.withColumn("event", evaluated_once(event))
+    event = F.when(payload.rlike(rf"\A{_COMPACT_EVENT}\z"), payload).otherwise(rewritten)
+    return spread(records).select("*", evaluated_once(event=event))
 
 
 def ring_buffer_dumps(records: DataFrame, session: str) -> DataFrame:
@@ -65,59 +75,72 @@ def dumped_events(dumps: DataFrame) -> DataFrame:
 
     A dump that cannot be read gives one row with a null ``event``; only that row has the payload.
     """
-    buffer = parse_document("payload", "RingBufferTarget", f"event array<struct<{_EVENT}>>")
-    is_unreadable = F.col("buffer").isNull()
-    events = F.when(is_unreadable, F.array(F.lit(None))).otherwise(
-        F.transform("buffer.event", _compact)
+    payload = F.col("payload")
+    cut_out = F.filter(F.split(payload, "</event>"), lambda piece: piece.contains("<event"))
+    parsed = F.array(parse_document(payload, "RingBufferTarget", f"event array<struct<{_EVENT}>>"))
+
+    def rewritten(buffer: Column) -> Column:
+        return F.when(buffer.isNull(), F.array(F.lit(None))).otherwise(
+            F.transform(buffer["event"], _compact)
+        )
+
+    events = F.when(payload.rlike(rf"\A{_COMPACT_DUMP}\z"), cut_out).otherwise(
+        F.get(F.transform(parsed, rewritten), 0)
     )
     return (
-        dumps.withColumn("buffer", evaluated_once(buffer))
-        .withColumn("payload", F.when(is_unreadable, F.col("payload")))
-        .select(*dumps.columns, F.posexplode(events).alias("event_no", "event"))
+        spread(dumps).select("*", evaluated_once(events=events))
+        .withColumn("payload", F.when(F.get("events", 0).isNull(), payload))
+        .select(*dumps.columns, F.posexplode("events").alias("event_no", "event"))
         .withColumn("event_no", F.col("event_no") + 1)
     )
 
 
 def attribute(name: str) -> Column:
     """The event's ``name``, ``package`` or ``timestamp`` attribute."""
-    return unescape_markup(_first_match(rf'\A<event[^>]*? {name}="([^"]*+)'))
+    return unescape_markup(_raw_attribute(name))
 
 
 def event_time() -> Column:
     """When the event happened, in UTC."""
-    stamp = F.regexp_extract("event", r'\A<event[^>]*? timestamp="([^"]*+)', 1)
-    return stamp.try_cast("timestamp_ntz")
+    return _raw_attribute("timestamp").try_cast("timestamp_ntz")
 
 
 def text(kind: str, name: str) -> Column:
     """The value of the first ``data`` or ``action`` field of a name; null if absent or empty."""
-    return unescape_markup(_first_match(_value_pattern(kind, name)))
+    return _decoded(_raw_value(kind, name))
 
 
 def number(kind: str, name: str) -> Column:
     """Like :func:`text`, as a whole number; null if it is not one."""
-    return F.regexp_extract("event", _value_pattern(kind, name), 1).try_cast("bigint")
+    return _without_cdata_marks(_raw_value(kind, name)).try_cast("bigint")
 
 
 def code_name(name: str) -> Column:
     """The word that a coded data field gives beside its number, such as a wait's type."""
-    return unescape_markup(
-        _first_match(f'<data name="{name}"><value>[^<]*+</value>(?:<text>([^<]*+))?')
-    )
+    pattern = f'<data name="{name}"(?s).*?(?:<text>(.*?)</text>|</data>)'
+    return _decoded(F.regexp_extract("event", pattern, 1))
 
 
 def activity_id() -> Column:
     """The GUID that all events of one request share, without the sequence number after it."""
-    guid = F.regexp_extract(text("action", "attach_activity_id"), r"(?s)\A.{36}", 0)
-    return F.nullif(guid, F.lit(""))
+    return captured(text("action", "attach_activity_id"), r"(?s)\A(.{36})")
+
+
+def _raw_attribute(name: str) -> Column:
+    return captured("event", f'<event[^>]*? {name}="([^"]*)')
+
+
+def _raw_value(kind: str, name: str) -> Column:
+    pattern = f'<{kind} name="{name}"(?s).*?<value(?:>(.*?)</value>)?'
+    return F.regexp_extract("event", pattern, 1)
 
 
-def _value_pattern(kind: str, name: str) -> str:
-    return f'<{kind} name="{name}"><value>([^<]*+)'
+def _without_cdata_marks(raw: Column) -> Column:
+    return F.nullif(F.regexp_replace(raw, r"(?s)<!\[CDATA\[(.*?)\]\]>", "$1"), F.lit(""))
 
 
-def _first_match(pattern: str) -> Column:
-    return F.nullif(F.regexp_extract("event", pattern, 1), F.lit(""))
+def _decoded(raw: Column) -> Column:
+    return unescape_markup(_without_cdata_marks(raw))
 
 
 def _compact(event: Column) -> Column:

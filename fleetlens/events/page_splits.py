@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.events.documents import file_events, number
-from fleetlens.functions.columns import unnest
+from fleetlens.functions.columns import evaluated_once, unnest
 from fleetlens.operators.ranges import join_to_ranges
 from fleetlens.sources.inventory import databases
 from fleetlens.sources.tables import Source, read_table
@@ -23,10 +23,10 @@ def page_split_hotspots(
     ``event_files`` is a path pattern to read instead of the source's whole table.
     """
     located = source if event_files is None else {"event_records": event_files}
-    address = (number("data", name).alias(name) for name in ("database_id", "file_id", "page_id"))
+    address = {name: number("data", name) for name in ("database_id", "file_id", "page_id")}
     pages = (
         file_events(read_table(spark, located, "event_records"), ["page_split"])
-        .select("record_id", "server_id", *address)
+        .select("record_id", "server_id", evaluated_once(**address))
         .dropna()
         .where(F.col("database_id") > LAST_UNTRACKED_DATABASE_ID)
         .groupBy(*FILE, "page_id")

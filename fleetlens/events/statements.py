@@ -17,6 +17,7 @@ from fleetlens.events.documents import (
     ring_buffer_dumps,
     text,
 )
+from fleetlens.functions.columns import evaluated_once
 from fleetlens.functions.hashes import hash_text, signed_hash, without_sign_bit
 from fleetlens.functions.times import local_time, moment
 from fleetlens.plans.cache import statements
@@ -96,7 +97,7 @@ def query_baseline_capture(
     ``unreadable_baseline_dumps``.
     """
     hashes = {name: signed_hash(text("action", name)) for name in ("query_hash", "query_plan_hash")}
-    is_user_query = (text("action", "is_system") == "false") & (hashes["query_hash"] != 0)
+    is_by_a_user = text("action", "is_system") == "false"
     costs = ("cpu_time", "logical_reads", "physical_reads", "writes", "row_count")
     columns = [
         attribute("name").alias("event_name"),
@@ -108,13 +109,14 @@ def query_baseline_capture(
         *(text("data", name).alias(name) for name in ("object_name", "statement")),
         *(number("data", name).alias(name) for name in costs),
     ]
-    return _extract(
+    slow_events = _extract(
         _baseline_events(spark, source),
         ["record_id", "event_no", "server_id"],
-        _is_slow(database_id, slower_than_us) & is_user_query,
+        _is_slow(database_id, slower_than_us) & is_by_a_user,
         columns,
         f"{output_folder(spark, output)}/unreadable_baseline_dumps",
     )
+    return slow_events.where(F.col("query_hash") != hash_text(F.lit(0)))
 
 
 def ring_buffer_window(
@@ -128,12 +130,12 @@ def ring_buffer_window(
     zones = read_table(spark, source, "server_inventory").select("server_id", "time_zone")
     return (
         _baseline_events(spark, source)
-        .where(event_time().between(moment(as_of - timedelta(hours=hours)), moment(as_of)))
+        .select("*", evaluated_once(event_time=event_time()))
+        .where(F.col("event_time").between(moment(as_of - timedelta(hours=hours)), moment(as_of)))
         .select(
             *event,
-            attribute("name").alias("event_name"),
-            event_time().alias("event_time"),
-            text("data", "statement").alias("statement"),
+            "event_time",
+            evaluated_once(event_name=attribute("name"), statement=text("data", "statement")),
         )
         .where(F.lower(F.rtrim("statement")) != POOL_RESET)
         .distinct()
@@ -145,10 +147,10 @@ def ring_buffer_window(
 
 def event_plan_match(spark: SparkSession, source: Source) -> DataFrame:
     """For each plan hash in the statement events, how much of that plan is still in the cache."""
-    plan_hash = signed_hash(text("action", "query_plan_hash")).alias("signed_hash")
     seen = (
         file_events(read_table(spark, source, "event_records"), STATEMENT_EVENTS)
-        .select("record_id", "server_id", plan_hash)
+        .select("*", evaluated_once(unsigned_hash=text("action", "query_plan_hash")))
+        .select("*", evaluated_once(signed_hash=signed_hash("unsigned_hash")))
         .where(F.col("signed_hash") != 0)
         .groupBy("server_id", "signed_hash")
         .agg(F.count_distinct("record_id").alias("event_count"))
@@ -177,14 +179,13 @@ def statement_duration_percentiles(
     Percentiles come from mergeable sketches; a rank is off by at most ``1 / accuracy``.
     """
     shares = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
+    fields = evaluated_once(
+        query_hash=text("action", "query_hash"), duration=number("data", "duration")
+    )
     percentiles = F.percentile_approx("duration", list(shares.values()), accuracy)
     return (
         file_events(read_table(spark, source, "event_records"), STATEMENT_EVENTS)
-        .select(
-            "record_id",
-            text("action", "query_hash").alias("query_hash"),
-            number("data", "duration").alias("duration"),
-        )
+        .select("record_id", fields)
         .where((F.col("query_hash") != "0") & F.col("duration").isNotNull())
         .distinct()
         .groupBy("query_hash")

@@ -1,10 +1,15 @@
-"""Looking at folders through the same file systems that Spark reads and writes."""
+"""Folders on the file systems that Spark reads and writes."""
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from fleetlens.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 
 class Folder:
-    """A folder on any file system that the session's Hadoop configuration knows."""
+    """A folder as the session sees it, through its Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -21,10 +26,21 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
     def holds(self, name: str) -> bool:
         return self._system.exists(self._new_path(self._path, name))
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a wildcard pattern."""
+        """The names of the entries that match a wildcard pattern."""
         entries = self._system.globStatus(self._new_path(self._path, pattern)) or []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return [entry.getPath().getName() for entry in entries]
+
+
+def open_in_task(qualified: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path by which a Python task reaches a qualified folder."""
+    scheme, _, rest = qualified.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else qualified)

@@ -57,10 +57,10 @@ def sum_where(entries: ColumnLike, field: str, test: Callable[[Column], Column])
     return F.aggregate(entries, F.lit(0).cast("bigint"), add)
 
 
-def evaluated_once(costly: Column) -> Column:
-    """Select a costly expression so that later filters read its result instead of repeating it.
+def evaluated_once(**costly: Column) -> Column:
+    """Select costly expressions so that later filters read their results instead of redoing them.
 
     The optimizer copies a projected expression into every filter above it, but never looks
     through a generator.
     """
-    return F.explode(F.array(costly))
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in costly.items()))))

@@ -32,14 +32,22 @@ def statement_text(
     return F.regexp_replace(statement, _TWO_UNIT_CHARACTER + r"\1", "$1")
 
 
+def captured(text: ColumnLike, pattern: str, group: int = 1) -> Column:
+    """What a group of the pattern's first match holds; null, not empty, if there is nothing.
+
+    ``try_cast`` passes a null on for free but builds an exception for every empty text.
+    """
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
 def plain_number(text: ColumnLike) -> Column:
     """The number in a text such as `` -1.5``; null for anything else, like ``1,5`` or ``1e3``."""
-    return F.regexp_extract(text, rf"\A *({PLAIN_NUMBER}) *\z", 1).try_cast("double")
+    return captured(text, rf"\A *({PLAIN_NUMBER}) *\z").try_cast("double")
 
 
 def leading_percentage(text: ColumnLike) -> Column:
     """The number that opens a text such as ``41% of all cores``, else null."""
-    return F.regexp_extract(text, rf"\A *({PLAIN_NUMBER}) *%", 1).try_cast("double")
+    return captured(text, rf"\A *({PLAIN_NUMBER}) *%").try_cast("double")
 
 
 def mentions(text: ColumnLike, fragment: str) -> Column:
@@ -76,6 +84,11 @@ def qualified_name(schema: ColumnLike = "schema_name", name: ColumnLike = "objec
     return F.concat(schema, F.lit("."), name)
 
 
+def quoted_name(name: ColumnLike) -> Column:
+    """A name in brackets, safe to put into a T-SQL statement."""
+    return phrase("[", F.replace(name, F.lit("]"), F.lit("]]")), "]")
+
+
 def file_name_of(path: ColumnLike) -> Column:
     """The last part of a path."""
     return F.substring_index(path, "/", -1)

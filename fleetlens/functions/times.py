@@ -44,6 +44,11 @@ def shifted(time: ColumnLike, amount: Operand, unit: str = "second") -> Column:
     return as_column(time) + F.expr(f"INTERVAL 1 {unit}") * as_column(amount)
 
 
+def whole_second(time: ColumnLike) -> Column:
+    """``time`` without its fraction of a second."""
+    return shifted(moment(datetime.min), tick("second", time))
+
+
 def as_instant(time: ColumnLike) -> Column:
     """A UTC time without zone as the zoned timestamp that watermarks require."""
     return F.timestamp_seconds((as_column(time) - moment(_UNIX_EPOCH)).cast("decimal(19,6)"))

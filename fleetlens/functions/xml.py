@@ -3,9 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import ColumnLike
+from fleetlens.functions.columns import ColumnLike, as_column
 
-_PROLOG = r"\A﻿?(?:<\?xml\s[^>]*\?>)?"
+_PROLOG = r"\A\x{FEFF}?(?:<\?xml\s[^>]*\?>)?"
+_NON_CHARACTER = r"[\x{FFFE}-\x{FFFF}]"
+_MARKUP = r"""(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>|<(?:[^>"']++|"[^"]*"|'[^']*')*+>"""
 
 
 def parse_document(xml: ColumnLike, root: str, fields: str) -> Column:
@@ -20,6 +22,7 @@ def parse_document(xml: ColumnLike, root: str, fields: str) -> Column:
         "xs_any array<string>, _VALUE array<string>, malformed string"
     )
     options = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "malformed"}
+    xml = F.when(~_has_forbidden_text(as_column(xml)), as_column(xml))
     wrapped = F.concat(F.regexp_replace(xml, _PROLOG, "<envelope>"), F.lit("</envelope>"))
 
     def sole_root(envelope: Column) -> Column:
@@ -28,3 +31,22 @@ def parse_document(xml: ColumnLike, root: str, fields: str) -> Column:
         return F.when(is_alone & is_clean, F.get(envelope[root], 0))
 
     return F.get(F.transform(F.array(F.from_xml(wrapped, schema, options)), sole_root), 0)
+
+
+def _has_forbidden_text(xml: Column) -> Column:
+    """The two faults that ``from_xml`` lets through: non-characters and a stray end of CDATA."""
+    has_stray_end = xml.contains("]]>") & F.regexp_replace(xml, _MARKUP, " ").contains("]]>")
+    return xml.rlike(_NON_CHARACTER) | has_stray_end
+
+
+def text_pattern(special: str, unless: str) -> str:
+    """A regular expression for text that XML allows and that a parser would leave as it is.
+
+    The ``special`` characters may occur only where the pattern ``unless`` matches. The others are
+    listed one by one, which Java turns into a table lookup; a class made of several ranges is ten
+    times slower on a busy executor.
+    """
+    codes = (code for code in (*b"\t\n", *range(0x20, 0x100)) if chr(code) not in special)
+    common = "[" + "".join(rf"\x{code:02x}" for code in codes) + "]*"
+    rare = r"[\x{100}-\x{FFFD}]|[\x{10000}-\x{10FFFF}]"
+    return f"{common}(?:(?:{unless}|{rare}){common})*+"

@@ -8,15 +8,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.catalog import OBJECT
-from fleetlens.catalog.objects import user_tables
-from fleetlens.functions.columns import lookup, unnest
+from fleetlens.catalog import OBJECT, USER_TABLE
+from fleetlens.functions.columns import lookup, narrowed, unnest
 from fleetlens.functions.text import qualified_name
 from fleetlens.operators.graphs import reachable_pairs
-from fleetlens.session import output_folder
+from fleetlens.session import output_folder, side_by_side
 from fleetlens.sinks.tables import SnapshotTable
 from fleetlens.sources.tables import Source, read_table
 
+LOG_TABLES = "LOG_%"
+
 _DATABASE = ("server_id", "database_id")
 
 
@@ -37,39 +38,48 @@ ORDER_SCHEMA = (
 )
 
 
-def cascade_foreign_keys(spark: SparkSession, source: Source, parents: str = "LOG_%") -> DataFrame:
+def cascade_foreign_keys(
+    spark: SparkSession, source: Source, parents: str = LOG_TABLES
+) -> DataFrame:
     """The foreign keys that point at log tables and so stand in the way of purging them.
 
     ``parents`` is a LIKE pattern for the names of those tables, in any case.
     """
-    targets = (
-        user_tables(spark, source)
-        .where(F.col("object_name").ilike(parents))
-        .select(
-            *_DATABASE,
-            F.col("object_id").alias("referenced_object_id"),
-            qualified_name().alias("parent_table"),
-            unnest("column_defs", referenced_column_id="column_id", parent_column="column_name"),
-        )
-    )
     return (
-        read_table(spark, source, "catalog_objects")
-        .select("*", F.inline("foreign_keys"))
-        .withColumn("child_column", lookup("column_defs", "column_id", "column_id", "column_name"))
-        .where(F.col("child_column").isNotNull())
-        .join(targets, [*_DATABASE, "referenced_object_id", "referenced_column_id"])
+        keys_to_tables(read_table(spark, source, "catalog_objects"), parents)
+        .dropna(subset=["child_column", "parent_column"])
         .select(
             *OBJECT,
             "fk_name",
             "column_id",
             qualified_name().alias("child_table"),
             "child_column",
-            "parent_table",
+            qualified_name("parent_schema", "parent_name").alias("parent_table"),
             "parent_column",
         )
     )
 
 
+def keys_to_tables(objects: DataFrame, parents: str) -> DataFrame:
+    """One row per column of each foreign key to a user table whose name is like ``parents``."""
+    is_parent = (F.col("type_desc") == USER_TABLE) & F.col("object_name").ilike(parents)
+    targets = objects.where(is_parent).select(
+        *_DATABASE,
+        F.col("object_id").alias("referenced_object_id"),
+        F.col("schema_name").alias("parent_schema"),
+        F.col("object_name").alias("parent_name"),
+        narrowed("column_defs", "column_id", "column_name").alias("parent_defs"),
+    )
+    child_column = lookup("column_defs", "column_id", "column_id", "column_name")
+    parent_column = lookup("parent_defs", "column_id", "referenced_column_id", "column_name")
+    return (
+        objects.select("*", F.inline("foreign_keys"))
+        .withColumn("child_column", child_column)
+        .join(targets, [*_DATABASE, "referenced_object_id"])
+        .withColumn("parent_column", parent_column)
+    )
+
+
 def cascade_table_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Every table that a delete from each table would reach if all foreign keys cascaded."""
     objects = read_table(spark, source, "catalog_objects")
@@ -117,19 +127,21 @@ def cascade_delete(
     parents_first = TopologicalSorter({root: ()})
     for key in foreign_keys:
         parents_first.add(key.table, key.parent_table)
-    marked, tallies = {}, []
+    marked = {}
     for table in parents_first.static_order():
-        rows = read_table(spark, source, table)
         is_deleted = F.coalesce(is_target, F.lit(False)) if table == root else F.lit(False)
-        marked[table] = rows.withColumn("_deleted", is_deleted)
+        rows = read_table(spark, source, table).withColumn("_deleted", is_deleted)
         for key in foreign_keys:
             if key.table == table:
-                marked[table] = _follow(marked[table], key, marked[key.parent_table])
-        survivors = SnapshotTable(spark, f"{folder}/survivors/{table}").replace(
-            marked[table].where(~F.col("_deleted")).select(*rows.columns)
-        )
-        tallies.append(_tally(table, rows, survivors))
-    return reduce(DataFrame.union, tallies)
+                rows = _follow(rows, key, marked[key.parent_table])
+        marked[table] = rows
+
+    def write_survivors(table: str) -> DataFrame:
+        survivors = marked[table].where(~F.col("_deleted")).drop("_deleted")
+        stored = SnapshotTable(spark, f"{folder}/survivors/{table}").replace(survivors)
+        return _tally(table, read_table(spark, source, table), stored)
+
+    return reduce(DataFrame.union, side_by_side(spark, write_survivors, marked))
 
 
 def _follow(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import leading_percentage, plain_number
-from fleetlens.functions.times import tick
+from fleetlens.functions.times import whole_second
 from fleetlens.sources.tables import Source, read_table
 
 CPU_TOPIC = "CPU Utilization"
@@ -17,30 +17,33 @@ METRICS = {
 }
 
 
-def daily_metric_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Each server's lowest, mean and highest batch rate, waiting and CPU per day.
+def metric_samples(spark: SparkSession, source: Source) -> DataFrame:
+    """Findings pivoted to one row per server and second, with a column for each metric.
 
-    Findings of the same second form one sample, in which the highest value of a metric counts.
+    The highest value of a metric counts, so repeated lines change nothing.
     """
     topic = F.col("topic")
-    sample_values = (
+    values = (
         F.max(F.when(topic == name, value_in("message"))).alias(metric)
         for metric, (name, value_in) in METRICS.items()
     )
+    return (
+        read_table(spark, source, "monitor_log")
+        .where((F.col("origin") == "finding") & topic.isin([name for name, _ in METRICS.values()]))
+        .groupBy("server_id", whole_second("logged_at").alias("sampled_at"))
+        .agg(*values)
+    )
+
+
+def daily_metric_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Each server's lowest, mean and highest batch rate, waiting and CPU per day."""
     summaries = (
         summary(metric).alias(f"{metric}_{suffix}")
         for metric in METRICS
         for suffix, summary in (("min", F.min), ("avg", F.avg), ("max", F.max))
     )
-    day = F.col("logged_at").cast("date").alias("check_day")
-    return (
-        read_table(spark, source, "monitor_log")
-        .where((F.col("origin") == "finding") & topic.isin([name for name, _ in METRICS.values()]))
-        .groupBy("server_id", day, tick("second", "logged_at"))
-        .agg(*sample_values)
-        .groupBy("server_id", "check_day")
-        .agg(*summaries)
-    )
+    day = F.col("sampled_at").cast("date").alias("check_day")
+    return metric_samples(spark, source).groupBy("server_id", day).agg(*summaries)
 
 
 def cpu_readings(log: DataFrame) -> DataFrame:

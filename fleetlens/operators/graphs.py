@@ -35,7 +35,9 @@ def chain_heads(links: DataFrame, scope: Sequence[str], node: str, parent: str)
 
 
 def _walk_twice_as_far(walks: DataFrame, scope: Sequence[str], node: str) -> DataFrame:
-    onward = walks.select(*scope, F.struct("head", "depth").alias("onward"), F.col(node).alias("head"))
+    onward = walks.select(
+        *scope, F.struct("head", "depth").alias("onward"), F.col(node).alias("head")
+    )
     further = {
         "head": F.coalesce("onward.head", "head"),
         "depth": F.col("depth") + F.coalesce("onward.depth", F.lit(0)),
@@ -53,8 +55,8 @@ def reachable_pairs(links: DataFrame, scope: Sequence[str], start: str, end: str
     paths = links.where(is_proper).select(*scope, start, end, F.lit(1).alias("depth")).distinct()
     reach = 1
     while True:
-        longest = paths.where(F.col("depth") == reach).select(*scope, start, F.col(end).alias("via"))
-        onward = paths.select(*scope, F.col(start).alias("via"), end, "depth")
+        longest = paths.where(F.col("depth") == reach).drop("depth").withColumnRenamed(end, "via")
+        onward = paths.withColumnRenamed(start, "via")
         extended = longest.join(onward, [*scope, "via"]).where(is_proper)
         paths = (
             paths.union(extended.select(*scope, start, end, F.col("depth") + reach))

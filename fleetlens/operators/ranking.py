@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import ColumnLike
 from fleetlens.functions.numbers import wide
 
-_SALTS = 256
-
 
 def top_rows(
     rows: DataFrame, group: Sequence[ColumnLike], order: Sequence[ColumnLike], count: int, name: str
@@ -24,9 +22,10 @@ def top_rows(
         rank = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return candidates.withColumn(name, rank).where(F.col(name) <= count)
 
-    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
-        rows = trimmed(rows, [*group, salt])
+    settings = rows.sparkSession.conf
+    if count > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salts = int(settings.get("spark.sql.shuffle.partitions"))
+        rows = trimmed(rows, [*group, F.pmod(F.xxhash64(*rows.columns), F.lit(salts))])
     return trimmed(rows, group)
 
 

@@ -16,16 +16,15 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ColumnLike, as_column
 
-MAX_CUTS = 2047
-MIN_SLICE_ROWS = 512
+# A slice holds about MIN_SLICE_ROWS rows, or a MAX_CUTS-th of the table if that is more.
+MAX_CUTS = 4095
+MIN_SLICE_ROWS = 250_000
 
-_WORK_COLUMNS = ("_group", "_position", "_slice", "_is_cut", "_is_split")
 
-
-def descending(number: ColumnLike) -> Column:
-    """An ascending key that puts a numeric column in descending order, nulls last."""
+def descending(number: ColumnLike) -> list[Column]:
+    """Ascending keys that put a numeric column in descending order, nulls last."""
     number = as_column(number)
-    return F.struct(number.isNull(), -number)
+    return [number.isNull(), -number]
 
 
 def with_rank(
@@ -42,14 +41,11 @@ def with_rank(
     offsets = (
         sliced.where("_is_split")
         .groupBy("_group", "_slice")
-        .count()
-        .select("_group", "_slice", (F.sum("count").over(up_to_here) - F.col("count")).alias("_skip"))
-    )
-    rank = F.row_number().over(_slice_window()) + F.coalesce("_skip", F.lit(0))
-    return (
-        sliced.join(F.broadcast(offsets), ["_group", "_slice"], "left")
-        .select(*rows.columns, rank.cast("int").alias(name))
+        .agg((F.sum(F.count("*")).over(up_to_here) - F.count("*")).alias("_rows_before"))
     )
+    rank = F.row_number().over(_slice_window(group, order)) + F.coalesce("_rows_before", F.lit(0))
+    placed = sliced.join(F.broadcast(offsets), ["_group", "_slice"], "left")
+    return placed.select(*rows.columns, rank.cast("int").alias(name))
 
 
 def with_previous(
@@ -69,14 +65,14 @@ def with_previous(
         _sliced(rows, group, order, min_slice_rows)
         .withColumn("_lent", F.explode(copies))
         .withColumn("_slice", F.col("_slice") + F.col("_lent"))
-        .withColumn(name, F.lag(value).over(_slice_window()))
+        .withColumn(name, F.lag(value).over(_slice_window(group, order)))
         .where(F.col("_lent") == 0)
-        .drop("_lent", *_WORK_COLUMNS)
+        .select(*rows.columns, name)
     )
 
 
-def _slice_window() -> WindowSpec:
-    return Window.partitionBy("_group", "_slice").orderBy("_position")
+def _slice_window(group: Sequence[str], order: Sequence[ColumnLike]) -> WindowSpec:
+    return Window.partitionBy(*group, "_slice").orderBy(*order)
 
 
 def _sliced(
@@ -95,7 +91,6 @@ def _sliced(
         keyed.join(F.broadcast(_cuts(keyed, min_slice_rows)), "_group", "left")
         .withColumn("_slice", F.when(cuts.isNull(), 0).otherwise(binary_search))
         .withColumns({"_is_split": cuts.isNotNull(), "_is_cut": F.get(cuts, "_slice") == position})
-        .drop("_cuts")
     )
 
 

@@ -95,9 +95,9 @@ def procedure_statements(
 ) -> DataFrame:
     """The statements of one cached procedure or all; a high plan version means recompiles."""
     is_wanted = F.col("object_name").isNotNull() if procedure is None else _is_named(procedure)
-    plans = read_table(spark, source, "cached_plans").where((F.col("objtype") == "Proc") & is_wanted)
+    plans = read_table(spark, source, "cached_plans").where(F.col("objtype") == "Proc")
     offsets, figures = ("start_offset", "end_offset"), ("plan_version", "execution_count")
-    return statements(plans, *offsets, *figures, *HASHES).select(
+    return statements(plans.where(is_wanted), *offsets, *figures, *HASHES).select(
         *PLAN,
         *offsets,
         "database_id",

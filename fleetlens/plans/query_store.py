@@ -82,7 +82,7 @@ def query_store_waits(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.sum("total_wait_ms").alias("wait_ms"))
     )
     by_plan = by_category.groupBy(*PLAN).agg(F.sum("wait_ms").alias("plan_wait_ms"))
-    worst_first = [descending("plan_wait_ms"), "query_id", "plan_id"]
+    worst_first = [*descending("plan_wait_ms"), "query_id", "plan_id"]
     ranked = with_rank(by_plan, ["server_id", "database_id"], worst_first, "plan_rank")
     share = percent("wait_ms", "plan_wait_ms").alias("category_pct")
     return by_category.join(ranked, PLAN).select(

@@ -10,9 +10,10 @@ from fleetlens.alerts import checks, high_cpu, rules, throttling
 from fleetlens.backups import coverage, media, speed
 from fleetlens.blobs import transfer
 from fleetlens.catalog import compression, fulltext, indexes, objects, statistics
-from fleetlens.events import cpu, deadlocks, page_splits, statements
+from fleetlens.events import cpu, deadlocks, failures, page_splits, statements
 from fleetlens.integrity import cascades, revalidation
 from fleetlens.logs import errorlog, findings
+from fleetlens.maintenance import scripts
 from fleetlens.plans import cache, costs, query_store, showplan
 from fleetlens.security import logins, permissions
 from fleetlens.servers import configuration, health, memory
@@ -107,6 +108,8 @@ REPORTS: dict[str, Report] = {
         cpu.cpu_horizon_stats,
         deadlocks.deadlock_graph_table,
         deadlocks.deadlock_hotspots,
+        failures.error_summary,
+        failures.timed_out_calls,
         page_splits.page_split_hotspots,
         statements.slow_query_log,
         statements.query_baseline_capture,
@@ -115,6 +118,7 @@ REPORTS: dict[str, Report] = {
         statements.statement_duration_percentiles,
         errorlog.cluster_node_history,
         errorlog.recovery_progress,
+        findings.metric_samples,
         findings.daily_metric_summary,
         mail.failed_mail,
         runs.job_runs,
@@ -141,6 +145,12 @@ REPORTS: dict[str, Report] = {
         health.fleet_health_summary,
         memory.buffer_pool_by_database,
         memory.page_life_by_node,
+        scripts.index_creation_script,
+        scripts.compression_script,
+        scripts.statistics_update_script,
+        scripts.cascade_key_script,
+        scripts.orphan_repair_script,
+        scripts.user_permission_script,
         transfer.blob_export,
         alert_outbox.stream_alert_outbox,
         capture.stream_event_capture,

@@ -22,6 +22,7 @@ SCHEMA_OWNERS = ("sys", "INFORMATION_SCHEMA")
 
 EVERYONE = "{All Users}"
 ON_OBJECT = "OBJECT_OR_COLUMN"
+WITH_GRANT_OPTION = "GRANT_WITH_GRANT_OPTION"
 
 _HOLDER = ("server_id", "database_id", "user_type", "user_name", "login_name", "role_name")
 
@@ -32,6 +33,13 @@ def permission_audit(spark: SparkSession, source: Source, user: str | None = Non
     Users and memberships without any permission are listed too, so the audit misses nobody. What
     public may do on application objects is listed once, under ``{All Users}``.
     """
+    securable = ("object_type", "schema_name", "object_name", "column_name")
+    held = held_permissions(spark, source, user)
+    return held.select(*_HOLDER, "permission_name", "state_desc", *securable).distinct()
+
+
+def held_permissions(spark: SparkSession, source: Source, user: str | None) -> DataFrame:
+    """The rows behind :func:`permission_audit`, still with repeats and each permission's ids."""
     principals = read_table(spark, source, "security_principals")
     users = principals.where(
         is_in_a_database()
@@ -60,13 +68,8 @@ def permission_audit(spark: SparkSession, source: Source, user: str | None = Non
         .unionByName(public, allowMissingColumns=True)
         .select(*_HOLDER, "is_public", F.inline_outer("perms"))
     )
-    details = ("object_type", "schema_name", "object_name", "column_name")
-    return (
-        _with_securable(grants, principals, read_table(spark, source, "catalog_objects"))
-        .where(F.col("is_public").isNull() | ~F.col("is_ms_shipped"))
-        .select(*_HOLDER, "permission_name", "state_desc", *details)
-        .distinct()
-    )
+    named = _with_securable(grants, principals, read_table(spark, source, "catalog_objects"))
+    return named.where(F.col("is_public").isNull() | ~F.col("is_ms_shipped"))
 
 
 def grant_listing(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,7 +78,7 @@ def grant_listing(spark: SparkSession, source: Source) -> DataFrame:
     state = F.upper("state_desc")
     grant_text = F.format_string(
         "%s %s ON %s TO %s",
-        label(state, {"GRANT_WITH_GRANT_OPTION": "GRANT_WGO"}, default=state),
+        label(state, {WITH_GRANT_OPTION: "GRANT_WGO"}, default=state),
         F.upper("permission_name"),
         qualified_name(),
         "principal_name",

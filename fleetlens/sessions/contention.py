@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import unnest
+from fleetlens.functions.text import captured
 from fleetlens.operators.graphs import chain_heads
 from fleetlens.sessions import SAMPLE, SESSION
 from fleetlens.sources.tables import Source, read_feed, read_table
@@ -72,7 +73,7 @@ def tempdb_contention(spark: SparkSession, source: Source) -> DataFrame:
     """
     page = F.col("page_no")
     kinds = (F.when((page - first) % step == 0, kind) for kind, first, step in ALLOCATION_PAGES)
-    page_digits = F.regexp_extract("resource_description", r":([0-9]{1,18})\z", 1)
+    page_digits = captured("resource_description", r":([0-9]{1,18})\z")
     tasks = unnest("tasks", *_TASK_WAIT)
     return (
         read_feed(spark, source, "session_samples", "blocking_session_id", tasks)
@@ -85,7 +86,7 @@ def tempdb_contention(spark: SparkSession, source: Source) -> DataFrame:
             "wait_duration_ms",
             "blocking_session_id",
             "resource_description",
-            page_digits.try_cast("bigint").alias("page_no"),
+            page_digits.cast("bigint").alias("page_no"),
         )
         .withColumn("page_kind", F.coalesce(*kinds, F.lit(OTHER_PAGE)))
     )

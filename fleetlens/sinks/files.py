@@ -16,10 +16,10 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.folders import Folder, open_in_task
 from fleetlens.functions.columns import ColumnLike
 from fleetlens.functions.text import file_name_of
 from fleetlens.session import materialize, ship_with_tasks
-from fleetlens.sinks.folders import Folder
 
 ship_with_tasks(__name__)
 
@@ -76,10 +76,7 @@ def write_csv_files(rows: DataFrame, folder: str, file_name: Column) -> DataFram
 
 
 def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if folder.startswith("file:"):
-        system, base = fs.LocalFileSystem(), folder.removeprefix("file:")
-    else:
-        system, base = fs.FileSystem.from_uri(folder)
+    system, base = open_in_task(folder)
     rows = (row for batch in batches for row in batch.to_pylist())
     written = (
         _write_file(system, base, name, map(itemgetter("content"), parts))

@@ -2,13 +2,15 @@
 
 import secrets
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fleetlens.sinks.folders import Folder
+from fleetlens.folders import Folder
+
+OWN_VERSIONS_KEPT = 10
 
 
 @dataclass(frozen=True)
@@ -17,11 +19,14 @@ class SnapshotTable:
 
     Every write goes to a new ``v000001``-style folder, and the table is the newest folder that
     Spark finished. Readers never see half a write, and new content may be computed from the old.
-    Earlier versions are left for the storage's retention rules.
+
+    So that a stream does not pile up a version per batch, an instance keeps only the last few that
+    it wrote itself. Versions from earlier runs are left for the storage's retention rules.
     """
 
     spark: SparkSession
     path: str
+    _written: list[str] = field(default_factory=list, init=False, repr=False)
 
     def exists(self) -> bool:
         return self._current_version() is not None
@@ -37,6 +42,9 @@ class SnapshotTable:
         number = max((int(version[1:]) for version in self._versions()), default=0) + 1
         target = f"{self.path}/v{number:06d}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(target)
+        self._written.append(target)
+        if len(self._written) > OWN_VERSIONS_KEPT:
+            Folder(self.spark, self._written.pop(0)).remove()
         return self.spark.read.schema(rows.schema).parquet(target)
 
     def _versions(self) -> list[str]:
@@ -108,7 +116,7 @@ class RevisedTable:
 
 
 def standing_rows(revisions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Reduce a log of corrections to each key's highest ``revision``, unless it is ``withdrawn``."""
+    """Reduce a log of corrections to each key's highest ``revision``, unless ``withdrawn``."""
     values = [name for name in revisions.columns if name not in (*key, "revision")]
     return (
         revisions.groupBy(*key)

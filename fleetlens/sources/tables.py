@@ -52,6 +52,13 @@ def read_feed(
     return rows.select(*FEED_KEYS[table], *columns).distinct()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that is too small to occupy every core, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = not rows.isStreaming and rows.rdd.getNumPartitions() < cores
+    return rows.repartition(cores) if is_small else rows
+
+
 def require_declared_columns(spark: SparkSession, source: Source, table: str) -> None:
     """Fail if the delivered table lacks a declared column, which Spark would read as nulls."""
     location = locate(source, table)

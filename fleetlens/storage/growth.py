@@ -83,7 +83,7 @@ def autogrowth_trace_report(
     Records that are not five CSV fields of the right types go to ``bad_trace_records``.
     """
     dialect = {**CSV_DIALECT, "columnNameOfCorruptRecord": "misshapen"}
-    record = evaluated_once(F.from_csv("message", _TRACE_RECORD, dialect))
+    record = evaluated_once(record=F.from_csv("message", _TRACE_RECORD, dialect))
     is_good = (
         F.coalesce(F.col("message") != "", F.lit(False))
         & F.col("misshapen").isNull()
@@ -95,7 +95,7 @@ def autogrowth_trace_report(
     line = ("server_id", "logged_at", "topic", "message")
     records = (
         read_feed(spark, source, "monitor_log", *line, where=F.col("origin") == "trace")
-        .withColumn("record", record)
+        .select("*", record)
         .select("line_id", *line, "record.*")
         .where(~is_good | event_class.isin(*RESIZE_EVENT_CLASSES))
     )

@@ -69,7 +69,8 @@ def file_io_stalls(
     """Each server's busy files, ranked by how long an average read stalls."""
 
     def mean_stall(direction: str | None = None) -> Column:
-        return rounded_ratio(_counter(_STALL_MS, direction), _counter(_OPERATIONS, direction) + 1, 1)
+        operations = _counter(_OPERATIONS, direction)
+        return rounded_ratio(_counter(_STALL_MS, direction), operations + 1, places=1)
 
     counters = (*_OPERATIONS.values(), *_STALL_MS.values())
     busy = (
@@ -77,7 +78,7 @@ def file_io_stalls(
         .where((F.col("num_of_reads") > min_reads) & (F.col("num_of_writes") > min_writes))
         .withColumn("avg_read_stall_ms", mean_stall("read"))
     )
-    worst_first = [descending("avg_read_stall_ms"), "database_id", "file_id"]
+    worst_first = [*descending("avg_read_stall_ms"), "database_id", "file_id"]
     return with_rank(busy, ["server_id"], worst_first, "stall_rank").select(
         *FILE,
         "physical_name",

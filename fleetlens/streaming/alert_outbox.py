@@ -68,7 +68,7 @@ def stream_alert_outbox(
     )
     path = f"{folder}/alert_outbox"
     writer = alerts.writeStream.format("parquet").option("path", path)
-    run(writer, f"{folder}/checkpoints/alert_outbox", every)
+    run(spark, writer, f"{folder}/checkpoints/alert_outbox", every)
     return standing_rows(spark.read.schema(alerts.schema).parquet(path), [*BINDING, "line_id"])
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.defaults import WATCHED_DATABASE_ID
 from fleetlens.events.documents import REQUEST_EVENTS, WAIT_EVENTS, event_time, file_events, number
+from fleetlens.events.failures import ABORTED, LAST_INFORMATIONAL_SEVERITY
 from fleetlens.events.page_splits import LAST_UNTRACKED_DATABASE_ID
 from fleetlens.functions.columns import evaluated_once
 from fleetlens.session import output_folder
@@ -15,10 +16,6 @@ from fleetlens.streaming.runner import LATENESS, read_stream, run, without_repea
 
 UNREADABLE = "unreadable"
 
-# Messages up to this severity only inform; a call with this result was aborted by its client.
-LAST_INFORMATIONAL_SEVERITY = 10
-ABORTED = 2
-
 
 def capture_sessions(database_id: int, slower_than_us: int) -> dict[str, Column]:
     """Each session's name with the test that its events pass."""
@@ -56,11 +53,10 @@ def stream_event_capture(
     is_unreadable = F.col("event").isNull()
     tests = capture_sessions(database_id, slower_than_us)
     joined = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+    sessions = F.when(is_unreadable, F.lit([UNREADABLE])).otherwise(joined)
     captured = (
         file_events(read_stream(spark, source, "event_records", files_per_batch))
-        .withColumn(
-            "sessions", evaluated_once(F.when(is_unreadable, F.lit([UNREADABLE])).otherwise(joined))
-        )
+        .select("*", evaluated_once(sessions=sessions))
         .where(F.array_size("sessions") > 0)
         .withColumns(
             {
@@ -83,6 +79,6 @@ def stream_event_capture(
     )
     path = f"{folder}/captures"
     writer = captured.writeStream.format("parquet").partitionBy("session_name").option("path", path)
-    run(writer, f"{folder}/checkpoints/captures", every)
+    run(spark, writer, f"{folder}/checkpoints/captures", every)
     stored = spark.read.schema(captured.schema).parquet(path).select(*captured.columns)
     return stored.where(F.col("session_name") != UNREADABLE).drop("payload")

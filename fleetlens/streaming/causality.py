@@ -15,6 +15,7 @@ from fleetlens.events.documents import (
     file_events,
     number,
 )
+from fleetlens.functions.columns import evaluated_once
 from fleetlens.functions.numbers import whole_ratio
 from fleetlens.functions.times import tick
 from fleetlens.session import output_folder
@@ -49,8 +50,7 @@ def stream_wait_causality(
             .select(
                 F.col("record_id").alias(key),
                 "server_id",
-                activity_id().alias("activity_id"),
-                event_time().alias(time),
+                evaluated_once(activity_id=activity_id(), **{time: event_time()}),
                 *columns,
             )
             .dropna(subset=["activity_id", time])
@@ -88,5 +88,5 @@ def stream_wait_causality(
     )
     path = f"{folder}/request_waits"
     writer = pairs.writeStream.format("parquet").option("path", path)
-    run(writer, f"{folder}/checkpoints/request_waits", every)
+    run(spark, writer, f"{folder}/checkpoints/request_waits", every)
     return spark.read.schema(pairs.schema).parquet(path)

@@ -53,5 +53,5 @@ def stream_cpu_threshold(
     key = ["server_id", "window_start"]
     table = RevisedTable(spark, f"{folder}/high_cpu_windows", windows.schema, key)
     writer = windows.writeStream.outputMode("update").foreachBatch(table.revise)
-    run(writer, f"{folder}/checkpoints/high_cpu_windows", every)
+    run(spark, writer, f"{folder}/checkpoints/high_cpu_windows", every)
     return table.read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.events.documents import REQUEST_EVENTS, event_time, file_events
+from fleetlens.functions.columns import evaluated_once
 from fleetlens.operators.ranking import top_rows
 from fleetlens.session import output_folder
 from fleetlens.sinks.tables import SnapshotTable
@@ -32,7 +33,7 @@ def stream_ring_buffer(
     buffer = SnapshotTable(spark, f"{folder}/ring_buffer")
     events = (
         file_events(read_stream(spark, source, "event_records", files_per_batch), BUFFERED_EVENTS)
-        .select("server_id", "record_id", "record_name", event_time().alias("event_time"))
+        .select("server_id", "record_id", "record_name", evaluated_once(event_time=event_time()))
         .where(F.col("event_time").isNotNull())
     )
 
@@ -41,7 +42,7 @@ def stream_ring_buffer(
             batch = batch.unionByName(buffer.read().drop("buffer_rank"))
         buffer.replace(newest_events(batch, capacity))
 
-    run(events.writeStream.foreachBatch(merge), f"{folder}/checkpoints/ring_buffer", every)
+    run(spark, events.writeStream.foreachBatch(merge), f"{folder}/checkpoints/ring_buffer", every)
     if not buffer.exists():
         return newest_events(spark.createDataFrame([], events.schema), capacity)
     return buffer.read()

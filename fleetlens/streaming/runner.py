@@ -1,6 +1,8 @@
 """Reading a feed as a stream and running a streaming query."""
 
 import logging
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,16 @@ log = logging.getLogger(__name__)
 # retain events for a week, so by default even a full resend in any order is in time.
 LATENESS = timedelta(days=14)
 
+# Used for a stream unless the session says otherwise. State lives on disk instead of on the heap,
+# and since no job here waits for the watermark to emit, a batch without data would be wasted.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 def read_stream(
     spark: SparkSession, source: Source, table: str, files_per_batch: int | None = None
@@ -47,13 +59,16 @@ def without_repeats(
     )
 
 
-def run(writer: DataStreamWriter, checkpoint: str, every: timedelta | None = None) -> None:
+def run(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: timedelta | None = None
+) -> None:
     """Process what has arrived and return, or with ``every`` go on at that pace until stopped."""
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-    query = writer.option("checkpointLocation", checkpoint).start()
+    with _defaults(spark, STREAM_SETTINGS):
+        query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:
@@ -65,3 +80,16 @@ def run(writer: DataStreamWriter, checkpoint: str, every: timedelta | None = Non
     )
     if too_late:
         log.warning("%d rows came later than allowed and were not counted.", too_late)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment; a query takes its own copy of them when it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -108,5 +108,5 @@ def stream_wait_deltas(
     intervals = WaitIntervals(spark, folder)
     readings = read_stream(spark, source, "wait_samples", files_per_batch)
     writer = readings.writeStream.foreachBatch(intervals.add)
-    run(writer, f"{folder}/checkpoints/wait_deltas", every)
+    run(spark, writer, f"{folder}/checkpoints/wait_deltas", every)
     return intervals.changes()

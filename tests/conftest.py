@@ -49,3 +49,18 @@ def data(request) -> Path:
 def source(spark) -> HandMadeSource:
     """An empty fleet, to which a test adds the rows that it needs."""
     return HandMadeSource(spark)
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -63,7 +63,8 @@ def _hex(number):
 
 def slow_query_log(folder):
     figures = """source_database_id object_id object_type duration cpu_time page_server_reads
-        physical_reads logical_reads writes spills row_count last_row_count nest_level line_number"""
+        physical_reads logical_reads writes spills row_count last_row_count nest_level
+        line_number"""
     for record, event in file_events(folder, STATEMENTS):
         is_slow = (event.number("data", "duration") or 0) > 15_000_000
         if is_slow and event.number("action", "database_id") == 5:
@@ -155,6 +156,37 @@ def event_plan_match(folder):
             }
 
 
+def error_summary(folder):
+    groups = defaultdict(list)
+    for record, event in file_events(folder, ["error_reported"]):
+        if (event.number("data", "severity") or 0) > 10:
+            codes = (event.number("data", name) for name in ("error_number", "severity"))
+            groups[record["server_id"], event.number("action", "database_id"), *codes].append(event)
+    for key, events in groups.items():
+        times = [event.time for event in events if event.time]
+        messages = filter(None, (event.text("data", "message") for event in events))
+        yield {
+            **dict(zip(("server_id", "database_id", "error_number", "severity"), key)),
+            "errors": len(events),
+            "first_seen": min(times, default=None),
+            "last_seen": max(times, default=None),
+            "example_message": min(messages, default=None),
+        }
+
+
+def timed_out_calls(folder):
+    for record, event in file_events(folder, ["rpc_completed"]):
+        if event.number("data", "result") == 2:
+            yield {
+                **_pick(record, "record_id server_id"),
+                "event_time": event.time,
+                **{n: event.number("action", n) for n in ("database_id", "session_id")},
+                **{n: event.text("action", n) for n in ("client_app_name", "client_hostname")},
+                **{n: event.text("data", n) for n in ("object_name", "statement")},
+                **{n: event.number("data", n) for n in ("duration", "cpu_time")},
+            }
+
+
 def page_split_hotspots(folder):
     names = {
         (server["server_id"], database["database_id"]): database["database_name"]
@@ -173,7 +205,8 @@ def page_split_hotspots(folder):
                 for table in objects
                 if (table["server_id"], table["database_id"]) == database and min(file_id, page) > 0
                 for part in table["allocations"] or []
-                if part["file_id"] == file_id and 0 <= page - part["first_page"] < part["total_pages"]
+                if part["file_id"] == file_id
+                if 0 <= page - part["first_page"] < part["total_pages"]
             ]
             split_pages[database, file_id, min(owners, default=(None,) * 3)].append(page)
     for (database, file_id, (object_id, index_id, object_name)), pages in split_pages.items():
@@ -300,12 +333,12 @@ def plan_features(folder):
 
 
 def scanning_statements(folder):
-    costs = "start_offset execution_count total_worker_time total_logical_reads total_physical_reads"
+    costs = "execution_count total_worker_time total_logical_reads total_physical_reads"
     for plan, root in _plans(folder):
         if scans := _scan_count(root):
             for entry in plan["query_stats"] or []:
                 place = _pick(plan, "server_id plan_handle")
-                yield {**place, "scan_count": scans, **_pick(entry, costs)}
+                yield {**place, "scan_count": scans, **_pick(entry, f"start_offset {costs}")}
 
 
 def implicit_conversions(folder):
@@ -339,6 +372,7 @@ def key_lookups(folder):
         ]
         for number, (statement, scan) in enumerate(lookups, start=1):
             target = first(children(scan, "Object"))
+            outputs = children(scan.parentNode, "OutputList", "ColumnReference")
             seeks = children(scan, "SeekPredicates", "SeekPredicateNew")
             predicate = first(children(scan, "Predicate", "ScalarOperator"))
             yield {
@@ -351,7 +385,7 @@ def key_lookups(folder):
                     f"{level.lower()}_name": attribute(target, level)
                     for level in ("Database", "Schema", "Table", "Index")
                 },
-                "output_columns": listed(children(scan.parentNode, "OutputList", "ColumnReference")),
+                "output_columns": listed(outputs),
                 "seek_columns": listed(c for s in seeks for c in descendants(s, "ColumnReference")),
                 "predicate": attribute(predicate, "ScalarString"),
             }
@@ -372,7 +406,8 @@ def stream_event_capture(folder):
         }
         for session in filter(sessions.get, sessions):
             origin = _pick(record, "record_id server_id record_name")
-            yield {"session_name": session, **origin, "event_time": event.time, "duration": duration}
+            timing = {"event_time": event.time, "duration": duration}
+            yield {"session_name": session, **origin, **timing}
 
 
 def stream_ring_buffer(folder, capacity=3000):

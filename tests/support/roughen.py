@@ -58,7 +58,10 @@ _ODD_TEXTS = {
 _XML_EDITS = [
     ("><", ">\n  <"),
     ('="', ' = "'),
-    ("<value>", "<type name='any'/><value>"),
+    ("<value>", '<type name="any" package="any" /><value>'),
+    ("<value>EXEC", "<value><![CDATA[a]]>EXEC"),
+    ("<value>web-shop<", "<value><![CDATA[a <> b & [c]]]><"),
+    ("<value>web-shop<", '<value><![CDATA[&amp; <action name="session_id">]]><'),
     ("<value>5<", "<value><![CDATA[5]]><"),
     ("&amp;", "&#38;"),
     ("&gt;", ">"),
