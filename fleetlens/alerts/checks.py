@@ -23,7 +23,7 @@ def check_evaluation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def graded_readings(log: DataFrame, source: Source, *check_fields: str) -> DataFrame:
-    """The check lines in a batch or stream of log lines, with ``reading`` and ``status``."""
+    """The log lines of enabled checks, with ``reading`` and ``status``."""
     limits = ("threshold_critical", "threshold_warning")
     fields = ("check_id", "enabled", *limits, *check_fields)
     checks = (

@@ -1,9 +1,7 @@
 """Deciding which check readings are worth an alert, so that a flapping check floods nobody."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,7 +11,6 @@ from pyspark.sql import functions as F
 from fleetlens.alerts import BINDING
 from fleetlens.alerts.checks import OK, graded_readings
 from fleetlens.functions.columns import unnest
-from fleetlens.functions.times import as_instant, from_instant
 from fleetlens.operators.slices import with_previous
 from fleetlens.session import ship_with_tasks
 from fleetlens.sources.tables import Source, read_table
@@ -21,10 +18,9 @@ from fleetlens.sources.tables import Source, read_table
 ship_with_tasks(__name__)
 
 DEFAULT_HOURLY_LIMIT = 60
-ALERT_FIELDS = """
-    server_id bigint, check_id bigint, action_id bigint, line_id bigint, micros bigint,
-    status string, reason string
-"""
+IN_ORDER = ("logged_at", "line_id")
+ALERT = (*BINDING, "line_id", "logged_at", "status", "reason")
+THROTTLE_FIELDS = "status string, sent array<bigint>"
 
 _MINUTE = 60_000_000
 _HOUR = 60 * _MINUTE
@@ -39,25 +35,22 @@ class Policy(NamedTuple):
     hourly_limit: int
 
 
-@dataclass
-class Throttle:
-    """What is remembered about a check and action between readings. Times are microseconds."""
+class Throttle(NamedTuple):
+    """What is remembered about a check and action between two readings.
+
+    ``sent`` holds the times, in microseconds, of the last alert and of those in the hour before it.
+    """
 
     status: str = OK
-    last_sent: int | None = None
-    sent_this_hour: list[int] = field(default_factory=list)
-
-    def admit(self, time: int, status: str, policy: Policy) -> str | None:
-        """Take the next reading; return why it is sent, or None if it is not."""
-        reason = self._reason(time, status, policy)
-        self.status = status
-        if reason is None:
-            return None
-        recent = [sent for sent in self.sent_this_hour if time - sent < _HOUR]
-        if len(recent) >= policy.hourly_limit:
-            return None
-        self.last_sent, self.sent_this_hour = time, [*recent, time]
-        return reason
+    sent: Sequence[int] = ()
+
+    def admit(self, time: int, status: str, policy: Policy) -> tuple[str | None, "Throttle"]:
+        """Why the next reading is sent, or None if it is not, and the throttle after it."""
+        if reason := self._reason(time, status, policy):
+            recent = [sent for sent in self.sent if time - sent < _HOUR]
+            if len(recent) < policy.hourly_limit:
+                return reason, Throttle(status, [*recent, time])
+        return None, Throttle(status, self.sent)
 
     def _reason(self, time: int, status: str, policy: Policy) -> str | None:
         if status == OK:
@@ -66,28 +59,19 @@ class Throttle:
             return "change"
         if policy.every_failure:
             return "failure"
-        if policy.repeat_minutes is None or self.last_sent is None:
+        if policy.repeat_minutes is None or not self.sent:
             return None
-        return "repeat" if time - self.last_sent >= policy.repeat_minutes * _MINUTE else None
+        return "repeat" if time - self.sent[-1] >= policy.repeat_minutes * _MINUTE else None
 
 
 def throttled_alerts(spark: SparkSession, source: Source) -> DataFrame:
-    """Replay stored check readings into the alerts that they raise, as the alert stream would.
-
-    Whether an alert is sent depends on those sent before it, so each check's candidates must be
-    walked in order. They are streamed past a fixed-size state, never gathered, and the healthy
-    readings that follow healthy ones, which is most of them, are dropped in parallel beforehand.
-    """
-    readings = readings_per_action(read_table(spark, source, "monitor_log"), source).distinct()
-    in_order = ("micros", "line_id")
-    alerts = (
-        with_previous(readings, BINDING, in_order, "status", "status_before")
-        .where((F.col("status") != OK) | (F.col("status_before") != OK))
-        .repartition(*BINDING)
-        .sortWithinPartitions(*BINDING, *in_order)
-        .mapInArrow(_alerts_in_partition, ALERT_FIELDS)
+    """Replay stored check readings into the alerts that they raise, as the alert stream would."""
+    readings = readings_per_action(read_table(spark, source, "monitor_log"), source)
+    # A healthy reading after a healthy one changes nothing, and most readings are like that.
+    eventful = with_previous(readings, BINDING, IN_ORDER, "status", "status_before").where(
+        (F.col("status") != OK) | (F.col("status_before") != OK)
     )
-    return with_logged_at(alerts)
+    return with_reasons(eventful).where(F.col("reason").isNotNull()).select(*ALERT)
 
 
 def readings_per_action(log: DataFrame, source: Source) -> DataFrame:
@@ -96,29 +80,55 @@ def readings_per_action(log: DataFrame, source: Source) -> DataFrame:
         graded_readings(log, source, "actions")
         .where(F.col("status").isNotNull())
         .select("*", unnest("actions", "action_id", *Policy._fields))
-        .withColumn("micros", F.unix_micros(as_instant("logged_at")))
-        .select(*BINDING, "micros", "line_id", "status", *Policy._fields)
+        .select(*BINDING, *IN_ORDER, "status", *Policy._fields)
         .fillna({"hourly_limit": DEFAULT_HOURLY_LIMIT})
+        .distinct()
     )
 
 
-def with_logged_at(alerts: DataFrame) -> DataFrame:
-    """Turn the ``micros`` that throttling works with back into ``logged_at``."""
-    logged_at = from_instant(F.timestamp_micros("micros"))
-    return alerts.withColumn("micros", logged_at).withColumnRenamed("micros", "logged_at")
-
+def with_reasons(readings: DataFrame, throttles: DataFrame | None = None) -> DataFrame:
+    """Add each reading's ``reason`` for an alert, if it gets one, and the throttle ``before`` it.
 
-def _alerts_in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    alerts = _alerts(row for batch in batches for row in batch.to_pylist())
-    while chunk := list(islice(alerts, 10_000)):
-        yield pa.RecordBatch.from_pylist(chunk)
+    ``throttles`` gives, in a column ``before``, where bindings that have a past start from.
+    Whether an alert is sent depends on those sent before it, so a binding's readings have to be
+    walked in order. Spark sorts them, and they stream past a throttle of bounded size.
+    """
+    if throttles is None:
+        rows = readings.withColumn("before", F.lit(None).cast(f"struct<{THROTTLE_FIELDS}>"))
+    else:
+        rows = readings.unionByName(throttles, allowMissingColumns=True)
+    rows = rows.withColumn("reason", F.lit(None).cast("string"))
+    return (
+        rows.repartition(*BINDING)
+        .sortWithinPartitions(*BINDING, *IN_ORDER)
+        .mapInArrow(_walk_partition, rows.schema)
+        .where(F.col("line_id").isNotNull())
+    )
 
 
-def _alerts(readings: Iterator[dict]) -> Iterator[dict]:
-    kept = (*BINDING, "line_id", "micros", "status")
-    for _, own_readings in groupby(readings, itemgetter(*BINDING)):
-        throttle = Throttle()
-        for row in own_readings:
-            policy = Policy(*(row[name] for name in Policy._fields))
-            if reason := throttle.admit(row["micros"], row["status"], policy):
-                yield {**{name: row[name] for name in kept}, "reason": reason}
+def _walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row without a time sorts first in its binding and only carries the starting throttle."""
+    current, throttle = None, Throttle()
+    for batch in batches:
+        columns = partial(_zipped, batch)
+        times = batch["logged_at"].cast(pa.int64()).to_pylist()
+        befores, reasons = [], []
+        for binding, time, (status, start), policy in zip(
+            columns(*BINDING), times, columns("status", "before"), columns(*Policy._fields)
+        ):
+            if binding != current:
+                current, throttle = binding, Throttle(**start or {})
+            befores.append(throttle)
+            reason = None
+            if time is not None:
+                reason, throttle = throttle.admit(time, status, Policy(*policy))
+            reasons.append(reason)
+        for name, values in (("before", befores), ("reason", reasons)):
+            field = batch.schema.field(name)
+            position = batch.schema.get_field_index(name)
+            batch = batch.set_column(position, field, pa.array(values, field.type))
+        yield batch
+
+
+def _zipped(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    return zip(*(batch[name].to_pylist() for name in names))

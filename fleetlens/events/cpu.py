@@ -45,12 +45,12 @@ def cpu_history(spark: SparkSession, source: Source) -> DataFrame:
     def as_first_read(value: Column, name: str) -> Column:
         return F.min_by(value, "record_id").alias(name)
 
-    ticks_ago = F.col("ms_ticks") - F.col("sample_ticks")
+    offset_ms = F.try_subtract("sample_ticks", "ms_ticks")
     other_pct = F.try_subtract(F.try_subtract(F.lit(100), "process_pct"), "idle_pct")
     return (
         readings.groupBy("server_id", "sample_no", "sample_ticks")
         .agg(
-            as_first_read(shifted("collected_at", -ticks_ago, "millisecond"), "event_time"),
+            as_first_read(shifted("collected_at", offset_ms, "millisecond"), "event_time"),
             as_first_read(F.get(health["ProcessUtilization"], 0).try_cast("int"), "process_pct"),
             as_first_read(F.get(health["SystemIdle"], 0).try_cast("int"), "idle_pct"),
         )

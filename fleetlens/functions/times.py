@@ -40,8 +40,8 @@ def elapsed(unit: str, start: ColumnLike, end: ColumnLike) -> Column:
 
 
 def shifted(time: ColumnLike, amount: Operand, unit: str = "second") -> Column:
-    """``time`` moved by a number of units, from microseconds to months."""
-    return as_column(time) + F.expr(f"INTERVAL 1 {unit}") * as_column(amount)
+    """``time`` moved by a number of units, from microseconds to months; null on overflow."""
+    return F.try_add(time, F.try_multiply(F.expr(f"INTERVAL 1 {unit}"), as_column(amount)))
 
 
 def whole_second(time: ColumnLike) -> Column:

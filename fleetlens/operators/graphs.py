@@ -6,10 +6,10 @@ graph has to fit into a task and a lost executor costs one pass at most.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.session import materialize
+from fleetlens.session import materialize_and_count
 
 
 def chain_heads(links: DataFrame, scope: Sequence[str], node: str, parent: str) -> DataFrame:
@@ -25,7 +25,7 @@ def chain_heads(links: DataFrame, scope: Sequence[str], node: str, parent: str)
         walks, reach = _walk_twice_as_far(walks, scope, node), reach * 2
         is_walking = F.col("depth") == reach
         just_arrived = F.col("depth").between(reach // 2, reach - 1)
-        walks, counts = _checkpoint_and_count(walks, walking=is_walking, arrived=just_arrived)
+        walks, counts = materialize_and_count(walks, walking=is_walking, arrived=just_arrived)
         # A chain that ends has a node at every smaller depth too, so once a pass brings no walk
         # to its end, those still under way are going in circles.
         if not counts["walking"] or not counts["arrived"]:
@@ -64,13 +64,6 @@ def reachable_pairs(links: DataFrame, scope: Sequence[str], start: str, end: str
             .agg(F.min("depth").alias("depth"))
         )
         reach *= 2
-        paths, counts = _checkpoint_and_count(paths, extendable=F.col("depth") == reach)
+        paths, counts = materialize_and_count(paths, extendable=F.col("depth") == reach)
         if not counts["extendable"]:
             return paths
-
-
-def _checkpoint_and_count(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``rows`` and, in the same job, count those that meet each condition."""
-    observation = Observation()
-    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-    return materialize(rows.observe(observation, *counts)), observation.get

@@ -29,6 +29,12 @@ def top_rows(
     return trimmed(rows, group)
 
 
+def last_per_key(rows: DataFrame, key: Sequence[ColumnLike], order: Sequence[str]) -> DataFrame:
+    """Each key's one row that comes last by the ``order`` columns; copies of it do not matter."""
+    last_first = [F.desc(name) for name in order]
+    return top_rows(rows, key, last_first, 1, "_recency").drop("_recency")
+
+
 def with_share(
     totals: DataFrame, group: Sequence[str], key: str, measure: str, name: str
 ) -> DataFrame:

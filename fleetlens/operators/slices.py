@@ -96,11 +96,11 @@ def _sliced(
 
 def _cuts(keyed: DataFrame, min_slice_rows: int) -> DataFrame:
     """Each split group's sorted cuts. All groups together have at most MAX_CUTS."""
-    draw = F.xxhash64("_group", "_position")
+    draw = F.shiftrightunsigned(F.xxhash64("_group", "_position"), 2)
     return (
-        keyed.where(F.pmod(draw, F.lit(min_slice_rows)) == 0)
-        .groupBy(F.pmod(F.shiftright(draw, 32), F.lit(MAX_CUTS)))
-        .agg(F.min(F.struct(F.xxhash64(draw), "_group", "_position")).alias("drawn"))
+        keyed.where(draw < 2**62 // min_slice_rows)
+        .groupBy(draw % MAX_CUTS)
+        .agg(F.min(F.struct(draw, "_group", "_position")).alias("drawn"))
         .groupBy("drawn._group")
         .agg(F.sort_array(F.collect_list("drawn._position")).alias("_cuts"))
     )

@@ -9,13 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.slices import with_previous
+from fleetlens.session import materialize_and_count
+
+# An id and a time for each of this many sources make a hash table of about 100 MB.
+MAX_BROADCAST_SOURCES = 1_000_000
 
 
 def latest_snapshot(
     readings: DataFrame, source: str = "server_id", time: str = "captured_at"
 ) -> DataFrame:
-    """The rows of each source's newest snapshot, without repeats."""
-    newest = readings.groupBy(source).agg(F.max(time).alias(time))
+    """The rows of each source's newest snapshot, without repeats.
+
+    The sources are counted first. If their newest times can be broadcast, the history is filtered
+    where it lies; otherwise it is shuffled by source and time.
+    """
+    times = readings.groupBy(source).agg(F.max(time).alias(time))
+    newest, counts = materialize_and_count(times, sources=F.lit(True))
+    if counts["sources"] <= MAX_BROADCAST_SOURCES:
+        newest = F.broadcast(newest)
     return readings.join(newest, [source, time], "left_semi").distinct()
 
 
@@ -34,11 +45,11 @@ def with_earlier_snapshot(
     """
     snapshots = readings.select(source, time).distinct()
     periods = with_previous(snapshots, [source], [time], time, "period_start")
-    earlier = readings.select(
-        source, *key, F.col(time).alias("period_start"), F.struct(*counters).alias("earlier")
-    )
-    return readings.join(periods.dropna(subset="period_start"), [source, time]).join(
-        earlier, [source, *key, "period_start"], "left"
+    is_adjacent = F.col("earlier")[time] == F.col("period_start")
+    return (
+        with_previous(readings, [source, *key], [time], F.struct(time, *counters), "earlier")
+        .join(periods.dropna(subset="period_start"), [source, time])
+        .withColumn("earlier", F.when(is_adjacent, F.col("earlier")))
     )
 
 

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -16,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a later aggregation one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -59,6 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_count(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, counting in the same job the rows that meet each condition."""
+    observation = Observation()
+    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    return materialize(rows.observe(observation, *counts)), observation.get
+
+
 def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Submit independent jobs together, so that small ones fill the cores a large one leaves."""
     with ThreadPoolExecutor() as pool:

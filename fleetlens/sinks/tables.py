@@ -6,9 +6,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from fleetlens.folders import Folder
+from fleetlens.operators.ranking import last_per_key
 
 OWN_VERSIONS_KEPT = 10
 
@@ -93,34 +94,24 @@ class AppendTable:
 
 
 class RevisedTable:
-    """A table whose rows a stream may correct: each micro-batch appends one ``revision``.
+    """A table whose rows a stream may correct: each micro-batch appends one ``revision``."""
 
-    Rows have a boolean column ``withdrawn``, which takes their key out of the table.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        self.key = key
-        stored = StructType([*schema, StructField("revision", LongType())])
-        self._log = AppendTable(spark, path, stored, key, partition="revision")
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        self.key = list(key)
+        self._log = AppendTable(spark, path, f"{schema}, revision bigint", key, "revision")
 
     def revise(self, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch. If it is replayed after a failure, only what is missing is added."""
-        numbered = rows.withColumn("revision", F.lit(batch_id).cast("bigint"))
+        numbered = rows.withColumn("revision", F.lit(batch_id))
         self._log.insert_missing(numbered, partitions=(batch_id, batch_id))
 
     def revisions(self) -> DataFrame:
         return self._log.read()
 
+    def revision(self, batch_id: int) -> DataFrame:
+        return self.revisions().where(F.col("revision") == batch_id)
+
     def read(self) -> DataFrame:
-        return standing_rows(self.revisions(), self.key)
-
-
-def standing_rows(revisions: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Reduce a log of corrections to each key's highest ``revision``, unless ``withdrawn``."""
-    values = [name for name in revisions.columns if name not in (*key, "revision")]
-    return (
-        revisions.groupBy(*key)
-        .agg(*(F.max_by(name, "revision").alias(name) for name in values))
-        .where(~F.col("withdrawn"))
-        .drop("withdrawn")
-    )
+        """Each key's last revision, unless its column ``withdrawn`` takes it out of the table."""
+        standing = last_per_key(self.revisions(), self.key, ["revision"])
+        return standing.where(~F.col("withdrawn")).drop("withdrawn", "revision")

@@ -1,38 +1,32 @@
 """Throttled alerts from check readings as they stream in."""
 
-from collections.abc import Iterable, Iterator
-from copy import copy
 from datetime import timedelta
 from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from fleetlens.alerts import BINDING
 from fleetlens.alerts.throttling import (
-    ALERT_FIELDS,
-    Policy,
-    Throttle,
+    ALERT,
+    IN_ORDER,
+    THROTTLE_FIELDS,
     readings_per_action,
-    with_logged_at,
+    with_reasons,
 )
-from fleetlens.session import output_folder, ship_with_tasks
-from fleetlens.sinks.tables import standing_rows
+from fleetlens.session import output_folder
+from fleetlens.sinks.tables import RevisedTable
 from fleetlens.sources.tables import Source
 from fleetlens.streaming.runner import read_stream, run
+from fleetlens.streaming.timeline import Timeline
 
-ship_with_tasks(__name__)
-
-TOO_LATE = "too late"
-
-_READING = ("micros", "line_id", "status")
-_OUTBOX_FIELDS = f"{ALERT_FIELDS}, revision bigint, withdrawn boolean"
-_STATE_FIELDS = """
-    revision bigint, settled_until bigint, status string, last_sent bigint,
-    sent_this_hour array<bigint>,
-    open_readings array<struct<micros bigint, line_id bigint, status string, reason string>>
+_ALERT_FIELDS = """
+    server_id bigint, check_id bigint, action_id bigint, line_id bigint, logged_at timestamp_ntz,
+    status string, reason string
+"""
+_READING_FIELDS = f"""
+    {_ALERT_FIELDS}, every_failure boolean, on_recovery boolean, repeat_minutes int,
+    hourly_limit int, before struct<{THROTTLE_FIELDS}>, earlier_reason string
 """
 
 
@@ -40,82 +34,46 @@ def stream_alert_outbox(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    lateness: timedelta = timedelta(days=3),
     files_per_batch: int | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Append alerts to ``alert_outbox``: on a change, a failure, a repeat period or a recovery.
 
     An alert is written in the batch that brings its reading; waiting for stragglers would defeat
-    it. A late reading is put in its place and the readings after it are judged again, and any
-    alert that this changes gets a row with a higher ``revision``, ``withdrawn`` if it should not
-    have gone out. The alerts that stand, which are returned, are those of a batch run. A reading
-    more than ``lateness`` behind its check's newest one is only recorded, as ``too late``.
+    it. A late reading is put in its place and the readings after it are decided again. Any alert
+    that this changes gets a row with a higher ``revision``, ``withdrawn`` if it should not have
+    gone out. The alerts that stand, which are returned, are always those of a batch run.
     """
     folder = output_folder(spark, output)
-    log = read_stream(spark, source, "monitor_log", files_per_batch)
-    outbox = StructType.fromDDL(_OUTBOX_FIELDS)
-    alerts = with_logged_at(
-        readings_per_action(log, source)
-        .groupBy(*BINDING)
-        .applyInPandasWithState(
-            partial(_add_readings, outbox.names, lateness // timedelta(microseconds=1)),
-            outbox,
-            _STATE_FIELDS,
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+    timeline = Timeline(spark, f"{folder}/check_readings", _READING_FIELDS, BINDING, IN_ORDER)
+    outbox = RevisedTable(
+        spark,
+        f"{folder}/alert_outbox",
+        f"{_ALERT_FIELDS}, withdrawn boolean",
+        key=["line_id", "action_id"],
     )
-    path = f"{folder}/alert_outbox"
-    writer = alerts.writeStream.format("parquet").option("path", path)
-    run(spark, writer, f"{folder}/checkpoints/alert_outbox", every)
-    return standing_rows(spark.read.schema(alerts.schema).parquet(path), [*BINDING, "line_id"])
-
-
-def _add_readings(
-    outbox_columns: list[str],
-    lateness: int,
-    binding: tuple,
-    batches: Iterable[pd.DataFrame],
-    state: GroupState,
-) -> Iterator[pd.DataFrame]:
-    """Add a batch to one check and action.
-
-    The state is the throttle as it stood at ``settled_until``, and what was decided about the
-    readings since then, which a late reading may still overturn.
-    """
-    revision, settled_until, settled, decided = 0, None, Throttle(), {}
-    if state.exists:
-        revision, settled_until, *throttle_fields, open_readings = state.get
-        settled = Throttle(*throttle_fields)
-        decided = {tuple(reading): reason for *reading, reason in open_readings}
-    revision += 1
-
-    outbox = []
-    for batch in batches:
-        policy = _policy_in(batch)
-        for time, line_id, status in zip(*(batch[name].tolist() for name in _READING)):
-            if settled_until is None or time >= settled_until:
-                decided.setdefault((time, line_id, status), None)
-            else:
-                outbox.append((*binding, line_id, time, status, TOO_LATE, 0, True))
-
-    settled_until = max(decided)[0] - lateness
-    throttle, open_readings = copy(settled), []
-    for (time, line_id, status), earlier_reason in sorted(decided.items()):
-        reason = throttle.admit(time, status, policy)
-        if reason != earlier_reason:
-            outbox.append((*binding, line_id, time, status, reason, revision, reason is None))
-        if time < settled_until:
-            settled = copy(throttle)
-        else:
-            open_readings.append((time, line_id, status, reason))
-    throttle_fields = (settled.status, settled.last_sent, settled.sent_this_hour)
-    state.update((revision, settled_until, *throttle_fields, open_readings))
-    if outbox:
-        yield pd.DataFrame(outbox, columns=outbox_columns)
-
-
-def _policy_in(batch: pd.DataFrame) -> Policy:
-    values = (batch[name].iat[0] for name in Policy._fields)
-    return Policy(*(None if pd.isna(value) else int(value) for value in values))
+    lines = read_stream(spark, source, "monitor_log", files_per_batch)
+    # A batch reaches its function already scanned, so the filter has to be part of the stream.
+    writer = lines.where(F.col("origin") == "check").writeStream
+    add = partial(_add, source, timeline, outbox)
+    run(spark, writer.foreachBatch(add), f"{folder}/checkpoints/alert_outbox", every)
+    return outbox.read()
+
+
+def _add(
+    source: Source, timeline: Timeline, outbox: RevisedTable, lines: DataFrame, batch_id: int
+) -> None:
+    if timeline.has_finished(batch_id):
+        return
+    arrived = readings_per_action(lines, source)
+    stored = timeline.to_redo(arrived, batch_id).withColumn("earlier_reason", F.col("reason"))
+    unseen = arrived.join(stored, outbox.key, "left_anti")
+    readings = stored.drop("reason", "before").unionByName(unseen, allowMissingColumns=True)
+    resume_from = F.min_by("before", F.struct(*IN_ORDER)).alias("before")
+    throttles = stored.groupBy(*BINDING).agg(resume_from)
+    timeline.rows.revise(with_reasons(readings, throttles), batch_id)
+
+    reason = F.col("reason")
+    changed = timeline.rows.revision(batch_id).where(~reason.eqNullSafe(F.col("earlier_reason")))
+    outbox.revise(changed.select(*ALERT, reason.isNull().alias("withdrawn")), batch_id)
+    timeline.finish(batch_id)

@@ -51,7 +51,7 @@ def stream_cpu_threshold(
         )
     )
     key = ["server_id", "window_start"]
-    table = RevisedTable(spark, f"{folder}/high_cpu_windows", windows.schema, key)
+    table = RevisedTable(spark, f"{folder}/high_cpu_windows", windows.schema.toDDL(), key)
     writer = windows.writeStream.outputMode("update").foreachBatch(table.revise)
     run(spark, writer, f"{folder}/checkpoints/high_cpu_windows", every)
     return table.read()

@@ -4,15 +4,21 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlens.functions.columns import ColumnLike
 from fleetlens.functions.times import as_instant
+from fleetlens.session import ship_with_tasks
 from fleetlens.sources.schemas import SCHEMAS
 from fleetlens.sources.tables import Source, locate
 
+ship_with_tasks(__name__)
+
 log = logging.getLogger(__name__)
 
 # How far behind the newest row a row may arrive and still count; state is kept that long. Servers
@@ -50,15 +56,22 @@ def without_repeats(
 ) -> DataFrame:
     """Drop rows that were delivered before, remembering each ``key`` for ``lateness``.
 
-    Adds the watermarked column ``instant``, which holds ``time``.
+    Adds the watermarked column ``instant``, which holds ``time``. In a stream Spark sends every
+    copy of a row to the same task, so a flood of copies is first thinned out where it is read.
     """
     return (
-        rows.withColumn(instant, as_instant(time))
+        rows.mapInArrow(partial(_first_of_each, key), rows.schema)
+        .withColumn(instant, as_instant(time))
         .withWatermark(instant, f"{int(lateness.total_seconds())} seconds")
         .dropDuplicates([key, instant])
     )
 
 
+def _first_of_each(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+
 def run(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: timedelta | None = None
 ) -> None:

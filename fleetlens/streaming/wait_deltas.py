@@ -1,17 +1,17 @@
 """Cumulative wait counters turned into changes as they stream in."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetlens.operators.slices import with_previous
 from fleetlens.operators.snapshots import change
 from fleetlens.session import output_folder
-from fleetlens.sinks.tables import RevisedTable, SnapshotTable
 from fleetlens.sources.tables import Source
 from fleetlens.streaming.runner import read_stream, run
+from fleetlens.streaming.timeline import Timeline
 from fleetlens.waits.reports import COUNTERS
 
 _COUNTER = ["server_id", "wait_type"]
@@ -20,77 +20,11 @@ _READING_FIELDS = """
     captured_at timestamp_ntz, waiting_tasks_count bigint, wait_time_ms bigint,
     signal_wait_time_ms bigint
 """
-_INTERVAL_FIELDS = f"""
-    server_id bigint, wait_type string, {_READING_FIELDS}, earlier struct<{_READING_FIELDS}>,
-    withdrawn boolean
+_STORED_FIELDS = f"""
+    server_id bigint, wait_type string, {_READING_FIELDS}, before struct<{_READING_FIELDS}>,
+    waits bigint, wait_ms bigint, signal_ms bigint, withdrawn boolean
 """
-
-
-class WaitIntervals:
-    """Every reading stored next to the one before it, however late either arrives.
-
-    A new reading either follows its counter's newest one or splits a stored interval that ends
-    after it. A batch therefore reads only the newest readings and the intervals since its own
-    oldest row, never the whole history, and needs no limit on lateness.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = StructType.fromDDL(_INTERVAL_FIELDS)
-        key = [*_COUNTER, "captured_at"]
-        self.intervals = RevisedTable(spark, f"{folder}/wait_deltas", schema, key)
-        self.newest = SnapshotTable(spark, f"{folder}/newest_wait_readings")
-
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        """Revise the intervals that begin or end at a reading of the batch."""
-        arrived = batch.select(*_COUNTER, *_READING)
-        readings = (
-            self._neighbours(arrived)
-            .withColumn("is_new", F.lit(False))
-            .union(arrived.withColumn("is_new", F.lit(True)))
-            .groupBy(*arrived.columns)
-            .agg(F.max("is_new").alias("is_new"))
-        )
-        reading = F.struct(*_READING, "is_new")
-        has_risen = (change("waiting_tasks_count") > 0) & (change("wait_time_ms") > 0)
-        revised = (
-            with_previous(readings, _COUNTER, ["captured_at"], reading, "earlier")
-            .where(F.col("is_new") | F.col("earlier.is_new"))
-            .select(
-                *arrived.columns,
-                F.col("earlier").dropFields("is_new").alias("earlier"),
-                (F.col("earlier").isNull() | ~has_risen).alias("withdrawn"),
-            )
-        )
-        self.intervals.revise(revised, batch_id)
-        self._advance_newest(arrived)
-
-    def changes(self) -> DataFrame:
-        """The intervals in which both the count and the time of a wait type rose."""
-        waits, wait_ms = change("waiting_tasks_count"), change("wait_time_ms")
-        return self.intervals.read().select(
-            *_COUNTER,
-            "captured_at",
-            F.col("earlier.captured_at").alias("previous_at"),
-            waits.alias("waits"),
-            wait_ms.alias("wait_ms"),
-            change("signal_wait_time_ms").alias("signal_ms"),
-            F.try_divide(wait_ms, waits).alias("avg_ms_per_wait"),
-        )
-
-    def _neighbours(self, arrived: DataFrame) -> DataFrame:
-        """The stored readings that may lie directly before or after one that has arrived."""
-        if not self.newest.exists():
-            return arrived.where(F.lit(False))
-        since = arrived.agg(F.min("captured_at")).scalar()
-        recent = self.intervals.revisions().where(F.col("captured_at") >= since)
-        starts = recent.where(F.col("earlier").isNotNull()).select(*_COUNTER, "earlier.*")
-        stored = recent.select(*arrived.columns).union(starts).union(self.newest.read())
-        return stored.join(arrived.select(*_COUNTER).distinct(), _COUNTER, "left_semi")
-
-    def _advance_newest(self, arrived: DataFrame) -> None:
-        known = arrived.union(self.newest.read()) if self.newest.exists() else arrived
-        newest = (F.max_by(name, "captured_at").alias(name) for name in _READING)
-        self.newest.replace(known.groupBy(*_COUNTER).agg(*newest))
+_CHANGES = dict(zip(("waits", "wait_ms", "signal_ms"), COUNTERS))
 
 
 def stream_wait_deltas(
@@ -103,10 +37,44 @@ def stream_wait_deltas(
     """Keep the waiting between every two readings of each wait type in the ``wait_deltas`` table.
 
     A reading that stood still, or fell after a reset, gives no row but is the base for the next.
+    A late reading splits the interval into which it falls.
     """
     folder = output_folder(spark, output)
-    intervals = WaitIntervals(spark, folder)
-    readings = read_stream(spark, source, "wait_samples", files_per_batch)
-    writer = readings.writeStream.foreachBatch(intervals.add)
+    timeline = Timeline(spark, f"{folder}/wait_deltas", _STORED_FIELDS, _COUNTER, ["captured_at"])
+    samples = read_stream(spark, source, "wait_samples", files_per_batch)
+    writer = samples.select(*_COUNTER, *_READING).writeStream.foreachBatch(partial(_add, timeline))
     run(spark, writer, f"{folder}/checkpoints/wait_deltas", every)
-    return intervals.changes()
+    return timeline.rows.read().select(
+        *_COUNTER,
+        "captured_at",
+        F.col("before.captured_at").alias("previous_at"),
+        *_CHANGES,
+        F.try_divide("wait_ms", "waits").alias("avg_ms_per_wait"),
+    )
+
+
+def _add(timeline: Timeline, arrived: DataFrame, batch_id: int) -> None:
+    """Revise the intervals that begin or end at a reading of the batch."""
+    if timeline.has_finished(batch_id):
+        return
+    both_ends = F.array_compact(F.array("before", F.struct(*_READING)))
+    neighbours = timeline.to_redo(arrived, batch_id).select(*_COUNTER, F.inline(both_ends))
+    readings = (
+        arrived.withColumn("is_new", F.lit(True))
+        .union(neighbours.withColumn("is_new", F.lit(False)))
+        .groupBy(*arrived.columns)
+        .agg(F.max("is_new").alias("is_new"))
+    )
+    has_risen = F.col("before").isNotNull() & (F.col("waits") > 0) & (F.col("wait_ms") > 0)
+    intervals = (
+        with_previous(readings, _COUNTER, ["captured_at"], F.struct(*_READING, "is_new"), "earlier")
+        .where(F.col("is_new") | F.col("earlier.is_new"))
+        .select(
+            *arrived.columns,
+            F.col("earlier").dropFields("is_new").alias("before"),
+            *(change(counter).alias(name) for name, counter in _CHANGES.items()),
+        )
+        .withColumn("withdrawn", ~has_risen)
+    )
+    timeline.rows.revise(intervals, batch_id)
+    timeline.finish(batch_id)

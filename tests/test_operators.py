@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.operators import snapshots
 from fleetlens.operators.constraints import check_violations, foreign_key_violations
 from fleetlens.operators.distributions import bucket_fill, equal_height_histogram
 from fleetlens.operators.graphs import chain_heads, reachable_pairs
@@ -74,6 +75,17 @@ def test_top_contributors_stop_exactly_at_the_share(spark):
     assert values(top, "g", "k", "r") == [(1, "a", 1), (2, "a", 1), (2, "b", 2), (2, "c", 3)]
 
 
+@pytest.mark.parametrize("limit", [1, 2])
+def test_newest_times_are_broadcast_only_up_to_a_limit(spark, settings, monkeypatch, capsys, limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(snapshots, "MAX_BROADCAST_SOURCES", limit)
+    rows = [(1, 1, "old"), (1, 2, "a"), (1, 2, "a"), (1, 2, "b"), (2, 1, "c")]
+    latest = snapshots.latest_snapshot(frame(spark, "s int, t int, v string", rows), "s", "t")
+    latest.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (limit == 2)
+    assert values(latest, "v") == ["a", "b", "c"]
+
+
 @pytest.mark.parametrize("length", [1, 4, 16, 70])
 def test_chains_end_at_their_head_and_cycles_nowhere(spark, length):
     chain = [(1, node, node - 1) for node in range(1, length + 1)]

@@ -19,6 +19,9 @@ USE_PYTHON = {
     "throttled_alerts",
 }
 
+# The join keys of the cuts and offsets of slices, and of the counted newest snapshot times.
+BOUNDED_BROADCASTS = {"_group", "_group, _slice", "server_id, captured_at"}
+
 # Orders its hundred steps in one task.
 USE_ONE_PARTITION = {"column_histogram"}
 
@@ -49,8 +52,8 @@ def test_plan_scales_and_runs_on_empty_tables(spark, empty_data, settings, plan_
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
         assert bool(re.search("MapInArrow|ArrowEvalPython", plan)) == (name in USE_PYTHON)
         assert ("SinglePartition" in plan) == (name in USE_ONE_PARTITION)
-        broadcast_keys = re.findall(r"\) BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(\w+)", plan)
-        assert set(broadcast_keys) <= {"_group"}, "only the bounded slice tables may be broadcast"
+        for keys in re.findall(r"\) BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(.*)\]", plan):
+            assert re.sub(r"#\w+", "", keys) in BOUNDED_BROADCASTS
     assert len(result.collect()) == {"hash_bucket_health": 4, "cascade_delete_rows": 6}.get(name, 0)
 
 

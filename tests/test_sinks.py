@@ -55,7 +55,7 @@ def test_revisions_replace_and_withdraw_rows_and_may_be_replayed(spark, tmp_path
     schema = "id int, value string, withdrawn boolean"
     first = spark.createDataFrame([(1, "a", False), (2, "b", False), (3, "c", False)], schema)
     second = spark.createDataFrame([(1, None, False), (2, "b", True)], schema)
-    table = RevisedTable(spark, str(tmp_path / "table"), first.schema, ["id"])
+    table = RevisedTable(spark, str(tmp_path / "table"), schema, ["id"])
     for batch_id, batch in ((0, first), (1, second), (1, second)):
         table.revise(batch, batch_id)
     assert values(table.read(), "id", "value") == [(1, None), (3, "c")]

@@ -6,13 +6,15 @@ from datetime import timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fleetlens.registry import REPORTS, equivalent_sql
-from fleetlens.streaming.alert_outbox import TOO_LATE, stream_alert_outbox
+from fleetlens.streaming.alert_outbox import stream_alert_outbox
 from fleetlens.streaming.capture import stream_event_capture
 from fleetlens.streaming.causality import stream_wait_causality
 from fleetlens.streaming.cpu_threshold import stream_cpu_threshold
 from fleetlens.streaming.ring_buffer import stream_ring_buffer
+from fleetlens.streaming.timeline import Timeline
 from fleetlens.streaming.wait_deltas import stream_wait_deltas
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, run_sql
@@ -28,6 +30,9 @@ FEEDS = {
     "stream_wait_deltas": "wait_samples",
 }
 
+# These write several tables per batch, so they are also stopped between two of the writes.
+USE_A_TIMELINE = ("stream_alert_outbox", "stream_wait_deltas")
+
 
 class Inbox:
     """A source folder into which files arrive, and the output folder of the job that reads it."""
@@ -55,7 +60,9 @@ def inbox(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_shuffled_deliveries_with_a_crash_give_the_batch_result(spark, rough_data, inbox, name):
+def test_shuffled_deliveries_with_crashes_give_the_batch_result(
+    spark, rough_data, inbox, monkeypatch, name
+):
     job, feed = REPORTS[name], FEEDS[name]
     rows = pq.read_table(rough_data / f"{feed}.parquet")
     order = random.Random(2).sample(range(len(rows)), len(rows))
@@ -65,6 +72,10 @@ def test_shuffled_deliveries_with_a_crash_give_the_batch_result(spark, rough_dat
     job(spark, inbox.source, inbox.output, files_per_batch=1)
     inbox.forget_last_commit()
     inbox.deliver(feed, rows.take(order[2::3] + order[:200]))
+    if name in USE_A_TIMELINE:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="finish"):
+            patch.delattr(Timeline, "finish")
+            job(spark, inbox.source, inbox.output, files_per_batch=1)
     result = job(spark, inbox.source, inbox.output, files_per_batch=1)
     sql = equivalent_sql(job)
     expected = run_sql(sql, rough_data) if sql else list(getattr(brute_force, name)(rough_data))
@@ -162,13 +173,14 @@ def test_alert_limits_hold_across_batches_and_late_readings_are_corrected(spark,
             for minute, reading in readings.items()
         ]
         inbox.deliver("monitor_log", lines)
-        alerts = stream_alert_outbox(spark, inbox.source, inbox.output, timedelta(minutes=15))
+        alerts = stream_alert_outbox(spark, inbox.source, inbox.output)
         return values(alerts, "line_id", "reason")
 
-    settled = [(0, "change"), (20, "repeat")]
-    assert alerts_after({0: 1, 19: 1, 20: 1, 40: 1}) == settled
-    assert alerts_after({59: 1, 61: 1}) == [*settled, (61, "repeat")]
-    assert alerts_after({60: 0, 5: 0}) == [*settled, (60, "recovery")]
+    first_two = [(0, "change"), (20, "repeat")]
+    assert alerts_after({0: 1, 19: 1, 20: 1, 40: 1}) == first_two
+    assert alerts_after({59: 1, 61: 1}) == [*first_two, (61, "repeat")]
+    assert alerts_after({60: 0, 20: 1}) == [*first_two, (60, "recovery")]
+    assert alerts_after({5: 0}) == [(0, "change"), (5, "recovery"), (60, "recovery")]
     outbox = spark.read.parquet(f"{inbox.output}/alert_outbox")
-    assert values(outbox.where("withdrawn"), "line_id", "reason") == [(5, TOO_LATE), (61, None)]
-    assert outbox.count() == 6
+    assert values(outbox.where("withdrawn"), "line_id", "revision") == [(20, 3), (61, 2)]
+    assert values(outbox.where("NOT withdrawn"), "line_id") == [0, 5, 20, 60, 61]
