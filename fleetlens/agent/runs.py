@@ -11,6 +11,7 @@ from fleetlens.functions.times import (
     days_and_clock_text,
     moment,
     shifted,
+    styled,
     unpack_datetime,
     unpack_seconds,
 )
@@ -105,5 +106,4 @@ def started_at() -> Column:
 
 def ran_since(as_of: datetime, days: int) -> Column:
     """Whether a history row is from the calendar day ``days`` before ``as_of``, or later."""
-    first_day = moment(as_of - timedelta(days=days)).cast("date")
-    return F.col("run_date") >= F.date_format(first_day, "yyyyMMdd").cast("int")
+    return F.col("run_date") >= styled(moment(as_of - timedelta(days=days)), 112).cast("int")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetlens.agent.runs import JOB, OUTCOME_STEP_ID, started_at
 from fleetlens.functions.columns import flag_names, label
 from fleetlens.functions.text import phrase
-from fleetlens.functions.times import minute_text, unpack_clock, unpack_datetime
+from fleetlens.functions.times import formatted, unpack_clock, unpack_datetime
 from fleetlens.sources.inventory import inventory_list
 from fleetlens.sources.tables import Source, read_table
 
@@ -30,7 +30,7 @@ def job_schedule_descriptions(spark: SparkSession, source: Source) -> DataFrame:
     A job without a schedule gets one row that says so, and when and by whom it was last run.
     """
     by_whom = F.coalesce(phrase(" by user ", F.nullif("invoked_by", F.lit(""))), F.lit(""))
-    last_run = phrase("Last run on ", minute_text("last_run", "yyyy-MM-dd"), by_whom, ".")
+    last_run = phrase("Last run on ", formatted("last_run", "yyyy-MM-dd HH:mm"), by_whom, ".")
     unscheduled = F.concat_ws(" ", F.lit("Not scheduled."), last_run)
     sentence = F.when(F.col("schedule_id").isNull(), unscheduled).otherwise(schedule_sentence())
     return (

@@ -24,7 +24,7 @@ from fleetlens.defaults import AS_OF
 from fleetlens.functions.columns import label
 from fleetlens.functions.numbers import BYTES_PER_MB, rounded_percent, rounded_ratio, whole_ratio
 from fleetlens.functions.text import phrase
-from fleetlens.functions.times import elapsed, minute_text, moment
+from fleetlens.functions.times import elapsed, formatted, moment
 from fleetlens.operators.ranking import top_rows
 from fleetlens.operators.slices import with_previous
 from fleetlens.session import output_folder
@@ -53,7 +53,7 @@ def last_backup_matrix(spark: SparkSession, source: Source) -> DataFrame:
     for name, (backup_type, recency, absent) in cells.items():
         is_this_one = (kind == backup_type) & (F.col("recency") == recency)
         times.append(F.max(F.when(is_this_one, finish)).alias(name))
-        text = F.coalesce(minute_text(name, "dd/MM/yyyy"), F.lit(absent))
+        text = F.coalesce(formatted(name, "dd/MM/yyyy HH:mm"), F.lit(absent))
         texts.append(text.alias(f"{name}_text"))
     newest = top_rows(backups, [*DATABASE, kind], [finish.desc()], 2, "recency")
     return (

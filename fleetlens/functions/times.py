@@ -15,6 +15,21 @@ from fleetlens.functions.columns import ColumnLike, Operand, as_column
 from fleetlens.functions.numbers import whole_ratio
 
 SECONDS_PER = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+# The numbered styles in which the servers convert a time to text.
+STYLES = {
+    8: "HH:mm:ss",
+    100: "MMM dd yyyy hh:mma",
+    101: "MM/dd/yyyy",
+    102: "yyyy.MM.dd",
+    103: "dd/MM/yyyy",
+    112: "yyyyMMdd",
+    113: "dd MMM yyyy HH:mm:ss:SSS",
+    120: "yyyy-MM-dd HH:mm:ss",
+    121: "yyyy-MM-dd HH:mm:ss.SSS",
+    127: "yyyy-MM-dd'T'HH:mm:ss.SSS",
+}
+
 _UNIX_EPOCH = datetime(1970, 1, 1)
 
 
@@ -99,11 +114,17 @@ def unpack_clock(hhmmss: ColumnLike) -> Column:
     return F.format_string("%02d:%02d", hours, minutes)
 
 
-def minute_text(time: ColumnLike, date_pattern: str) -> Column:
-    """The date in the given pattern, a blank, and the 24-hour time as ``HH:MM``."""
-    time = as_column(time)
-    clock = F.format_string(" %02d:%02d", F.hour(time), F.minute(time))
-    return F.concat(F.date_format(time.cast("date"), date_pattern), clock)
+def styled(time: ColumnLike, style: int) -> Column:
+    """``time`` as text in one of the servers' numbered :data:`STYLES`."""
+    text = formatted(time, STYLES[style])
+    # Style 100 pads its day and hour with a blank, for which Spark has no pattern.
+    return F.replace(text, F.lit(" 0"), F.lit("  ")) if style == 100 else text
+
+
+def formatted(time: ColumnLike, pattern: str) -> Column:
+    """``time`` in a datetime pattern. Only Spark's writers format a time without using a zone."""
+    document = F.to_json(F.struct(as_column(time).alias("text")), {"timestampNTZFormat": pattern})
+    return F.get_json_object(document, "$.text")
 
 
 def days_and_clock_text(seconds: ColumnLike) -> Column:

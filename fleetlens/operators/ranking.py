@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ColumnLike
 from fleetlens.functions.numbers import wide
+from fleetlens.session import task_count
 
 
 def top_rows(
@@ -22,10 +23,10 @@ def top_rows(
         rank = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return candidates.withColumn(name, rank).where(F.col(name) <= count)
 
-    settings = rows.sparkSession.conf
-    if count > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salts = int(settings.get("spark.sql.shuffle.partitions"))
-        rows = trimmed(rows, [*group, F.pmod(F.xxhash64(*rows.columns), F.lit(salts))])
+    spark = rows.sparkSession
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(spark)))
+        rows = trimmed(rows, [*group, salt])
     return trimmed(rows, group)
 
 

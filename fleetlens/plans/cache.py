@@ -1,8 +1,4 @@
-"""What the plan cache holds and how well it is reused.
-
-Batch texts dwarf every other column. Reports rank and count on the narrow columns first and fetch
-the text only for the rows that they return.
-"""
+"""What the plan cache holds and how well it is reused."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="fleetlens-")
     if context.getCheckpointDir() is None:
@@ -48,6 +49,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use for a shuffle that Spark will not fit to the data by itself."""
+    if spark.conf.get(SHUFFLE_SETTING, None) is None and _is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_SETTING))
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: the caller's folder, or else a new one in the shared folder."""
     if output is not None:
@@ -78,3 +86,7 @@ def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetlens.folders import Folder, open_in_task
 from fleetlens.functions.columns import ColumnLike
 from fleetlens.functions.text import file_name_of
-from fleetlens.session import materialize, ship_with_tasks
+from fleetlens.session import materialize, ship_with_tasks, task_count
 
 ship_with_tasks(__name__)
 
@@ -48,9 +48,8 @@ def write_files(parts: DataFrame, folder: str, *order: ColumnLike) -> DataFrame:
     target = Folder(spark, folder)
     target.create()
     # The work lies in the number of files, so a small shuffle must not be merged into one task.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return materialize(
-        parts.repartition(tasks, "file_name")
+        parts.repartition(task_count(spark), "file_name")
         .sortWithinPartitions("file_name", *order)
         .select("file_name", F.col("content").cast("binary"))
         .mapInArrow(partial(_write_partition, target.qualified()), _MANIFEST)

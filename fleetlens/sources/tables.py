@@ -13,14 +13,15 @@ from pyspark.sql.types import StructType
 
 from fleetlens.sources.schemas import FEED_KEYS, SCHEMAS
 
-Source = str | PathLike | Mapping[str, DataFrame | str]
+Source = str | PathLike | Mapping[str, DataFrame | str | PathLike]
 
 
 def locate(source: Source, table: str) -> DataFrame | str:
     """The DataFrame or the path that a source has for a table."""
-    if isinstance(source, Mapping):
-        return source[table]
-    return f"{str(source).rstrip('/')}/{table}.parquet"
+    if not isinstance(source, Mapping):
+        return f"{str(source).rstrip('/')}/{table}.parquet"
+    location = source[table]
+    return location if isinstance(location, DataFrame) else str(location)
 
 
 def read_table(spark: SparkSession, source: Source, table: str, **options: bool) -> DataFrame:

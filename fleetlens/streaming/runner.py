@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetlens.functions.columns import ColumnLike
 from fleetlens.functions.times import as_instant
-from fleetlens.session import ship_with_tasks
+from fleetlens.session import SHUFFLE_SETTING, ship_with_tasks, task_count
 from fleetlens.sources.schemas import SCHEMAS
 from fleetlens.sources.tables import Source, locate
 
@@ -80,7 +80,7 @@ def run(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-    with _defaults(spark, STREAM_SETTINGS):
+    with _defaults(spark, {**STREAM_SETTINGS, SHUFFLE_SETTING: str(task_count(spark))}):
         query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()

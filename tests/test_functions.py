@@ -76,6 +76,21 @@ def test_packed_times_that_do_not_exist_are_null(check):
     check(times.unpack_datetime("a", "b"), "a int, b int", cases | dict.fromkeys(impossible))
 
 
+@pytest.mark.parametrize(
+    ("style", "expected"),
+    [
+        (8, "02:05:09"),
+        (100, "Mar 10 2024  2:05AM"),
+        (103, "10/03/2024"),
+        (112, "20240310"),
+        (113, "10 Mar 2024 02:05:09:070"),
+        (127, "2024-03-10T02:05:09.070"),
+    ],
+)
+def test_styles_print_a_time_that_the_sessions_zone_skips(check, style, expected):
+    check(times.styled("a", style), "a timestamp_ntz", {at("02:05:09.07"): expected, None: None})
+
+
 def test_packed_durations_may_pass_99_hours(check):
     cases = {0: "0d 00:00:00", 260304: "1d 02:03:04", 1230001: "5d 03:00:01"}
     check(times.days_and_clock_text(times.unpack_seconds("a")), "a int", cases)
