@@ -1,32 +1,18 @@
-"""Where backups were written, and the daily plan for testing that they restore."""
+"""Lists of backups: the files they were written to and the periods they fall in."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.backups.history import (
-    BACKUP,
-    DATABASE,
-    DEVICE_CLASSES,
-    FULL,
-    LOG,
-    keyed_databases,
-    name_key,
-)
+from fleetlens.backups.history import BACKUP, FULL, LOG, name_key
 from fleetlens.defaults import AS_OF
 from fleetlens.functions.columns import label, unnest
-from fleetlens.functions.text import phrase, sorted_list
 from fleetlens.functions.times import first_day, last_day_of_year, last_second_of_month, moment
-from fleetlens.session import materialize, output_folder
-from fleetlens.sinks.files import safe_file_name, write_csv_files
 from fleetlens.sources.tables import Source, read_feed, read_table
 
 TYPE_LABELS = {FULL: "Database", LOG: "Log"}
 
-# The storage from which a restore can be tested unattended, and its word in a plan's name.
-TESTABLE_STORAGE = {"DISK": "Local", "URL": "Cloud"}
-
 
 def backup_media_inventory(
     spark: SparkSession, source: Source, as_of: datetime = AS_OF
@@ -89,52 +75,3 @@ def calendar_edges(spark: SparkSession, source: Source) -> DataFrame:
         last_second_of_month(finish).alias("month_end"),
         last_second_of_month(finish, 1).alias("next_month_end"),
     )
-
-
-def restore_test_plan_export(
-    spark: SparkSession, source: Source, output: str | None = None, as_of: datetime = AS_OF
-) -> DataFrame:
-    """Export which databases to test-restore from disk and which from the cloud, per server.
-
-    A database is listed under the storage of its latest full backup. Each plan becomes a CSV file
-    of its ``plan_name`` in ``restore_plans_<date>``; a second run replaces that date's plans.
-    """
-    storage = F.col("storage")
-    plan_name = phrase(
-        F.col("server_name"),
-        ".RestorePlan.",
-        label(storage, TESTABLE_STORAGE),
-        f".{as_of:%Y%m%d}.csv",
-    ).alias("plan_name")
-    # A list holds names from one server's inventory row, so it is never larger than that row.
-    plans = materialize(
-        _latest_full_storage(spark, source)
-        .where(storage.isin(*TESTABLE_STORAGE))
-        .join(keyed_databases(spark, source), DATABASE)
-        .groupBy("server_id", storage)
-        .agg(
-            sorted_list("database_name", ",").alias("database_list"),
-            F.size(F.collect_set("database_name")).cast("bigint").alias("database_count"),
-        )
-        .join(read_table(spark, source, "server_inventory"), "server_id")
-        .select("server_id", storage, "database_list", "database_count", plan_name)
-    )
-    folder = f"{output_folder(spark, output)}/restore_plans_{as_of:%Y%m%d}"
-    write_csv_files(plans, folder, safe_file_name("plan_name"))
-    return plans
-
-
-def _latest_full_storage(spark: SparkSession, source: Source) -> DataFrame:
-    """The storage of each stripe of each database's latest full backup, ties included."""
-    start = "backup_start_date"
-    fulls = (
-        read_table(spark, source, "backup_sets")
-        .where(F.col("backup_type") == FULL)
-        .select("server_id", name_key(), start, "media.device_type")
-    )
-    latest = fulls.groupBy(*DATABASE).agg(F.max(start).alias(start))
-    return (
-        fulls.join(latest, [*DATABASE, start], "left_semi")
-        .withColumn("device", F.explode("device_type"))
-        .select(*DATABASE, label("device", DEVICE_CLASSES).alias("storage"))
-    )

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import evaluated_once
+from fleetlens.functions.columns import evaluated_once, using
 from fleetlens.functions.text import captured, escape_markup, unescape_markup
 from fleetlens.functions.xml import parse_document, text_pattern
 from fleetlens.sources.tables import spread
@@ -58,8 +58,7 @@ def file_events(records: DataFrame, names: Sequence[str] | None = None) -> DataF
     if names is not None:
         records = records.where(F.col("record_name").isin(*names))
     payload = F.col("payload")
-    parsed = F.array(parse_document(payload, "event", _EVENT))
-    rewritten = F.get(F.transform(parsed, _compact), 0)
+    rewritten = using(parse_document(payload, "event", _EVENT), _compact)
     event = F.when(payload.rlike(rf"\A{_COMPACT_EVENT}\z"), payload).otherwise(rewritten)
     return spread(records).select("*", evaluated_once(event=event))
 
@@ -77,18 +76,17 @@ def dumped_events(dumps: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
     cut_out = F.filter(F.split(payload, "</event>"), lambda piece: piece.contains("<event"))
-    parsed = F.array(parse_document(payload, "RingBufferTarget", f"event array<struct<{_EVENT}>>"))
+    parsed = parse_document(payload, "RingBufferTarget", f"event array<struct<{_EVENT}>>")
 
-    def rewritten(buffer: Column) -> Column:
-        return F.when(buffer.isNull(), F.array(F.lit(None))).otherwise(
-            F.transform(buffer["event"], _compact)
-        )
+    def rewrite(buffer: Column) -> Column:
+        one_null = F.array(F.lit(None))
+        return F.when(buffer.isNull(), one_null).otherwise(F.transform(buffer["event"], _compact))
 
-    events = F.when(payload.rlike(rf"\A{_COMPACT_DUMP}\z"), cut_out).otherwise(
-        F.get(F.transform(parsed, rewritten), 0)
-    )
+    is_compact = payload.rlike(rf"\A{_COMPACT_DUMP}\z")
+    events = F.when(is_compact, cut_out).otherwise(using(parsed, rewrite))
     return (
-        spread(dumps).select("*", evaluated_once(events=events))
+        spread(dumps)
+        .select("*", evaluated_once(events=events))
         .withColumn("payload", F.when(F.get("events", 0).isNull(), payload))
         .select(*dumps.columns, F.posexplode("events").alias("event_no", "event"))
         .withColumn("event_no", F.col("event_no") + 1)

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.events.documents import event_time, file_events, number, text
+from fleetlens.events.documents import (
+    WAIT_EVENTS,
+    activity_id,
+    code_name,
+    event_time,
+    file_events,
+    number,
+    text,
+)
 from fleetlens.functions.columns import evaluated_once
 from fleetlens.sources.tables import Source, read_table
 
@@ -46,6 +54,7 @@ def timed_out_calls(spark: SparkSession, source: Source) -> DataFrame:
             "record_id",
             "server_id",
             event_time().alias("event_time"),
+            activity_id().alias("activity_id"),
             *(number("action", name).alias(name) for name in ("database_id", "session_id")),
             *(text("action", name).alias(name) for name in ("client_app_name", "client_hostname")),
             *(text("data", name).alias(name) for name in ("object_name", "statement")),
@@ -53,3 +62,27 @@ def timed_out_calls(spark: SparkSession, source: Source) -> DataFrame:
         )
         .distinct()
     )
+
+
+def timeout_waits(spark: SparkSession, source: Source) -> DataFrame:
+    """What the timed-out calls of each procedure had been waiting for, found by activity id."""
+    activity = ["server_id", "activity_id"]
+    procedure = ["server_id", "database_id", "object_name"]
+    fields = evaluated_once(
+        activity_id=activity_id(),
+        wait_type=code_name("wait_type"),
+        wait_ms=number("data", "duration"),
+    )
+    waits = file_events(read_table(spark, source, "event_records"), WAIT_EVENTS)
+    calls = timed_out_calls(spark, source).select(*procedure, "activity_id").distinct()
+    return (
+        waits.select("record_id", "server_id", fields)
+        .distinct()
+        .join(calls, activity)
+        .groupBy(*procedure, "wait_type")
+        .agg(
+            F.count_distinct("activity_id").alias("calls"),
+            F.count("*").alias("waits"),
+            F.sum("wait_ms").alias("wait_ms"),
+        )
+    )

@@ -97,7 +97,7 @@ def query_baseline_capture(
     ``unreadable_baseline_dumps``.
     """
     hashes = {name: signed_hash(text("action", name)) for name in ("query_hash", "query_plan_hash")}
-    is_by_a_user = text("action", "is_system") == "false"
+    is_user_query = (text("action", "is_system") == "false") & (hashes["query_hash"] != 0)
     costs = ("cpu_time", "logical_reads", "physical_reads", "writes", "row_count")
     columns = [
         attribute("name").alias("event_name"),
@@ -109,14 +109,13 @@ def query_baseline_capture(
         *(text("data", name).alias(name) for name in ("object_name", "statement")),
         *(number("data", name).alias(name) for name in costs),
     ]
-    slow_events = _extract(
+    return _extract(
         _baseline_events(spark, source),
         ["record_id", "event_no", "server_id"],
-        _is_slow(database_id, slower_than_us) & is_by_a_user,
+        _is_slow(database_id, slower_than_us) & is_user_query,
         columns,
         f"{output_folder(spark, output)}/unreadable_baseline_dumps",
     )
-    return slow_events.where(F.col("query_hash") != hash_text(F.lit(0)))
 
 
 def ring_buffer_window(
@@ -217,11 +216,6 @@ def _extract(
     """``columns`` of the wanted events, each once; unreadable records go to the side table."""
     is_unreadable = F.col("event").isNull()
     evidence = F.when(is_unreadable, F.col("payload")).alias("payload")
-    kept = (
-        events.where(is_unreadable | is_wanted)
-        .select(*identity, *columns, is_unreadable.alias("is_unreadable"), evidence)
-        .distinct()
-    )
-    rejected = ["record_id", "server_id", "payload"]
-    readable = set_aside(kept, F.col("is_unreadable"), rejected, side_table)
-    return readable.drop("is_unreadable", "payload")
+    kept = events.where(is_unreadable | is_wanted).select(*identity, "event", evidence).distinct()
+    wanted = set_aside(kept, is_unreadable, ["record_id", "server_id", "payload"], side_table)
+    return wanted.select(*identity, *columns)

@@ -57,6 +57,11 @@ def sum_where(entries: ColumnLike, field: str, test: Callable[[Column], Column])
     return F.aggregate(entries, F.lit(0).cast("bigint"), add)
 
 
+def using(costly: Column, build: Callable[[Column], Column]) -> Column:
+    """``build(costly)``, with ``costly`` computed once however often ``build`` refers to it."""
+    return F.get(F.transform(F.array(costly), build), 0)
+
+
 def evaluated_once(**costly: Column) -> Column:
     """Select costly expressions so that later filters read their results instead of redoing them.
 

@@ -9,15 +9,18 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import ColumnLike, as_column
+from fleetlens.functions.columns import ColumnLike, as_column, using
 from fleetlens.functions.text import captured
 
 
 def signed_hash(unsigned_text: ColumnLike) -> Column:
     """The signed number with the same 64 bits; null unless the text is 0 to 2^64 - 1."""
-    number = captured(unsigned_text, r"\A0*([0-9]{1,20})\z").cast("decimal(20,0)")
     half, span = Decimal(2**63), Decimal(2**64)
-    return F.when(number < half, number).when(number < span, number - span).cast("bigint")
+
+    def wrapped(number: Column) -> Column:
+        return F.when(number < half, number).when(number < span, number - span).cast("bigint")
+
+    return using(captured(unsigned_text, r"\A0*([0-9]{1,20})\z").cast("decimal(20,0)"), wrapped)
 
 
 def hash_text(signed: ColumnLike) -> Column:

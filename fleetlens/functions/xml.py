@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import ColumnLike, as_column
+from fleetlens.functions.columns import ColumnLike, as_column, using
 
 _PROLOG = r"\A\x{FEFF}?(?:<\?xml\s[^>]*\?>)?"
 _NON_CHARACTER = r"[\x{FFFE}-\x{FFFF}]"
@@ -22,15 +22,15 @@ def parse_document(xml: ColumnLike, root: str, fields: str) -> Column:
         "xs_any array<string>, _VALUE array<string>, malformed string"
     )
     options = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "malformed"}
-    xml = F.when(~_has_forbidden_text(as_column(xml)), as_column(xml))
     wrapped = F.concat(F.regexp_replace(xml, _PROLOG, "<envelope>"), F.lit("</envelope>"))
 
     def sole_root(envelope: Column) -> Column:
         is_alone = (F.array_size(envelope[root]) == 1) & envelope["xs_any"].isNull()
         is_clean = envelope["malformed"].isNull() & envelope["_VALUE"].isNull()
-        return F.when(is_alone & is_clean, F.get(envelope[root], 0))
+        is_well_formed = is_alone & is_clean & ~_has_forbidden_text(as_column(xml))
+        return F.when(is_well_formed, F.get(envelope[root], 0))
 
-    return F.get(F.transform(F.array(F.from_xml(wrapped, schema, options)), sole_root), 0)
+    return using(F.from_xml(wrapped, schema, options), sole_root)
 
 
 def _has_forbidden_text(xml: Column) -> Column:

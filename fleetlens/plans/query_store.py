@@ -90,6 +90,40 @@ def query_store_waits(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def plan_regressions(spark: SparkSession, source: Source, min_slowdown: float = 1.5) -> DataFrame:
+    """Queries whose current plan runs markedly slower than another plan that they have had.
+
+    ``lost_seconds`` is the time that forcing the best plan would have saved so far.
+    """
+    runs = F.col("count_executions")
+    plan = F.struct("plan_id", "duration", "executions")
+    current, best = F.col("current.duration"), F.col("best.duration")
+    return (
+        read_table(spark, source, "query_store_stats")
+        .where(F.col("execution_type") == NORMAL_EXECUTION)
+        .groupBy(*PLAN)
+        .agg(
+            (F.sum(F.col("avg_duration") * runs) / F.sum(runs)).alias("duration"),
+            F.sum(runs).alias("executions"),
+            F.max("last_execution_time").alias("last_used"),
+        )
+        .groupBy(*QUERY)
+        .agg(
+            F.max_by(plan, F.struct("last_used", "plan_id")).alias("current"),
+            F.min_by(plan, F.struct("duration", "plan_id")).alias("best"),
+        )
+        .where(current > best * min_slowdown)
+        .select(
+            *QUERY,
+            F.col("current.plan_id").alias("current_plan_id"),
+            F.col("best.plan_id").alias("best_plan_id"),
+            current.alias("current_duration"),
+            best.alias("best_duration"),
+            ((current - best) * F.col("current.executions") / 1e6).alias("lost_seconds"),
+        )
+    )
+
+
 def query_store_search(spark: SparkSession, source: Source, fragment: str = "member") -> DataFrame:
     """The stored queries that mention a text, such as a table on which others wait for locks."""
     return (

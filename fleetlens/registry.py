@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from fleetlens.agent import mail, runs, schedules
 from fleetlens.alerts import checks, high_cpu, rules, throttling
-from fleetlens.backups import coverage, media, speed
+from fleetlens.backups import coverage, media, restore, speed
 from fleetlens.blobs import transfer
 from fleetlens.catalog import compression, fulltext, indexes, objects, statistics
 from fleetlens.events import cpu, deadlocks, failures, page_splits, statements
@@ -59,7 +59,8 @@ REPORTS: dict[str, Report] = {
         media.backup_media_inventory,
         media.recent_backup_files,
         media.calendar_edges,
-        media.restore_test_plan_export,
+        restore.restore_chain,
+        restore.restore_test_plan_export,
         speed.backup_durations,
         speed.backup_duration_summary,
         speed.backup_throughput_monthly,
@@ -98,6 +99,7 @@ REPORTS: dict[str, Report] = {
         query_store.query_store_intervals,
         query_store.query_store_summary,
         query_store.query_store_waits,
+        query_store.plan_regressions,
         query_store.query_store_search,
         query_store.plan_count_estimate,
         showplan.plan_features,
@@ -110,6 +112,7 @@ REPORTS: dict[str, Report] = {
         deadlocks.deadlock_hotspots,
         failures.error_summary,
         failures.timed_out_calls,
+        failures.timeout_waits,
         page_splits.page_split_hotspots,
         statements.slow_query_log,
         statements.query_baseline_capture,
@@ -135,6 +138,7 @@ REPORTS: dict[str, Report] = {
         logins.login_recovery_export,
         logins.orphan_user_repair,
         permissions.permission_audit,
+        permissions.inherited_roles,
         permissions.grant_listing,
         cascades.cascade_foreign_keys,
         cascades.cascade_table_reach,

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from fleetlens.catalog import OBJECT
 from fleetlens.functions.columns import label, lookup, narrowed, unnest
 from fleetlens.functions.text import is_one_of, qualified_name
+from fleetlens.operators.graphs import reachable_pairs
 from fleetlens.security.principals import (
     PRINCIPAL,
     PUBLIC_ROLE,
     is_in_a_database,
     is_role,
     is_server_wide,
+    roles_of,
     with_roles,
 )
 from fleetlens.sources.tables import Source, read_table
@@ -72,6 +74,23 @@ def held_permissions(spark: SparkSession, source: Source, user: str | None) -> D
     return named.where(F.col("is_public").isNull() | ~F.col("is_ms_shipped"))
 
 
+def inherited_roles(spark: SparkSession, source: Source) -> DataFrame:
+    """The roles that principals hold only through other roles, which the audit does not follow.
+
+    ``depth`` is the number of memberships on the shortest way to the role.
+    """
+    principals = read_table(spark, source, "security_principals")
+    scope = ["server_id", "database_id"]
+    memberships = principals.select(*PRINCIPAL, F.explode("member_of").alias("role_id"))
+    return (
+        reachable_pairs(memberships, scope, "principal_id", "role_id")
+        .where(F.col("depth") > 1)
+        .join(roles_of(principals), [*scope, "role_id"])
+        .join(principals, PRINCIPAL)
+        .select(*PRINCIPAL, "principal_name", "role_id", "role_name", "depth")
+    )
+
+
 def grant_listing(spark: SparkSession, source: Source) -> DataFrame:
     """Each principal's object permissions as uniform text, to compare one database with another."""
     perms = unnest("perms", "class_desc", "permission_name", "state_desc", object_id="major_id")

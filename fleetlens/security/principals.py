@@ -20,21 +20,25 @@ def is_role() -> Column:
     return F.col("principal_type") == "R"
 
 
-def with_roles(members: DataFrame, principals: DataFrame, *role_columns: str) -> DataFrame:
-    """One row per member and existing role that it directly belongs to, with ``role_name``.
-
-    ``role_columns`` are taken from the role instead of from the member.
-    """
-    roles = principals.where(is_role()).select(
+def roles_of(principals: DataFrame, *columns: str) -> DataFrame:
+    """The roles among the principals, as ``role_id`` and ``role_name``."""
+    return principals.where(is_role()).select(
         "server_id",
         "database_id",
         F.col("principal_id").alias("role_id"),
         F.col("principal_name").alias("role_name"),
-        *role_columns,
+        *columns,
     )
+
+
+def with_roles(members: DataFrame, principals: DataFrame, *role_columns: str) -> DataFrame:
+    """One row per member and existing role that it directly belongs to, with ``role_name``.
+
+    ``role_columns`` are taken from the role instead of from the member.
+    """
     return (
         members.drop(*role_columns)
         .withColumn("role_id", F.explode(F.array_distinct("member_of")))
-        .join(roles, ["server_id", "database_id", "role_id"])
+        .join(roles_of(principals, *role_columns), ["server_id", "database_id", "role_id"])
         .drop("role_id")
     )

@@ -1,6 +1,7 @@
 """Reading a feed as a stream and running a streaming query."""
 
 import logging
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
@@ -20,6 +21,7 @@ from fleetlens.sources.tables import Source, locate
 ship_with_tasks(__name__)
 
 log = logging.getLogger(__name__)
+_starting = threading.Lock()
 
 # How far behind the newest row a row may arrive and still count; state is kept that long. Servers
 # retain events for a week, so by default even a full resend in any order is in time.
@@ -80,7 +82,7 @@ def run(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-    with _defaults(spark, {**STREAM_SETTINGS, SHUFFLE_SETTING: str(task_count(spark))}):
+    with _starting, _defaults(spark, {**STREAM_SETTINGS, SHUFFLE_SETTING: str(task_count(spark))}):
         query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()

@@ -180,6 +180,7 @@ def timed_out_calls(folder):
             yield {
                 **_pick(record, "record_id server_id"),
                 "event_time": event.time,
+                "activity_id": event.activity(),
                 **{n: event.number("action", n) for n in ("database_id", "session_id")},
                 **{n: event.text("action", n) for n in ("client_app_name", "client_hostname")},
                 **{n: event.text("data", n) for n in ("object_name", "statement")},
@@ -187,6 +188,25 @@ def timed_out_calls(folder):
             }
 
 
+def timeout_waits(folder):
+    names = ("server_id", "database_id", "object_name", "wait_type")
+    procedures = defaultdict(set)
+    for call in timed_out_calls(folder):
+        procedures[call["server_id"], call["activity_id"]].add(tuple(map(call.get, names[:3])))
+    groups = defaultdict(list)
+    for record, wait in file_events(folder, WAITS):
+        for procedure in procedures[record["server_id"], wait.activity() or "none"]:
+            groups[*procedure, wait.text("data", "wait_type", "text")].append(wait)
+    for key, waits in groups.items():
+        times = [ms for wait in waits if (ms := wait.number("data", "duration")) is not None]
+        yield {
+            **dict(zip(names, key)),
+            "calls": len({wait.activity() for wait in waits}),
+            "waits": len(waits),
+            "wait_ms": sum(times) if times else None,
+        }
+
+
 def page_split_hotspots(folder):
     names = {
         (server["server_id"], database["database_id"]): database["database_name"]
@@ -426,8 +446,8 @@ def stream_wait_causality(folder):
     def by_activity(names):
         grouped = defaultdict(list)
         for record, event in file_events(folder, names):
-            activity = (event.text("action", "attach_activity_id") or "")[:36]
-            if event.time and len(activity) == 36 and event.number("action", "database_id") == 5:
+            activity = event.activity()
+            if event.time and activity and event.number("action", "database_id") == 5:
                 grouped[record["server_id"], activity].append((record["record_id"], event))
         return grouped
 

@@ -63,3 +63,7 @@ class Event:
 
     def number(self, kind: str, name: str) -> int | None:
         return integer(self.text(kind, name))
+
+    def activity(self) -> str | None:
+        text = self.text("action", "attach_activity_id") or ""
+        return text[:36] if len(text) >= 36 else None

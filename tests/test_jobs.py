@@ -15,7 +15,7 @@ from fleetlens.backups.coverage import (
     data_loss_exposure,
     missing_full_backups,
 )
-from fleetlens.backups.media import restore_test_plan_export
+from fleetlens.backups.restore import restore_test_plan_export
 from fleetlens.blobs.transfer import export_blobs, import_blobs
 from fleetlens.catalog.compression import compression_advice, compression_candidates
 from fleetlens.integrity.cascades import ORDER_SCHEMA, cascade_delete_rows
