@@ -1,7 +1,6 @@
 """Deciding which check readings are worth an alert, so that a flapping check floods nobody."""
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -93,11 +92,10 @@ def with_reasons(readings: DataFrame, throttles: DataFrame | None = None) -> Dat
     Whether an alert is sent depends on those sent before it, so a binding's readings have to be
     walked in order. Spark sorts them, and they stream past a throttle of bounded size.
     """
-    if throttles is None:
-        rows = readings.withColumn("before", F.lit(None).cast(f"struct<{THROTTLE_FIELDS}>"))
-    else:
-        rows = readings.unionByName(throttles, allowMissingColumns=True)
-    rows = rows.withColumn("reason", F.lit(None).cast("string"))
+    fresh = F.struct(F.lit(OK).alias("status"), F.array().cast("array<bigint>").alias("sent"))
+    rows = readings.withColumns({"before": fresh, "reason": F.lit(None).cast("string")})
+    if throttles is not None:
+        rows = rows.unionByName(throttles, allowMissingColumns=True)
     return (
         rows.repartition(*BINDING)
         .sortWithinPartitions(*BINDING, *IN_ORDER)
@@ -110,25 +108,27 @@ def _walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """A row without a time sorts first in its binding and only carries the starting throttle."""
     current, throttle = None, Throttle()
     for batch in batches:
-        columns = partial(_zipped, batch)
-        times = batch["logged_at"].cast(pa.int64()).to_pylist()
-        befores, reasons = [], []
-        for binding, time, (status, start), policy in zip(
-            columns(*BINDING), times, columns("status", "before"), columns(*Policy._fields)
-        ):
+        rows = zip(
+            zip(*(_listed(batch[name]) for name in BINDING)),
+            _listed(batch["logged_at"].cast(pa.int64())),
+            _listed(batch["status"]),
+            map(Policy, *(_listed(batch[name]) for name in Policy._fields)),
+        )
+        added = {"before": [], "reason": []}
+        for position, (binding, time, status, policy) in enumerate(rows):
             if binding != current:
-                current, throttle = binding, Throttle(**start or {})
-            befores.append(throttle)
+                current, throttle = binding, Throttle(**batch["before"][position].as_py())
+            added["before"].append(throttle)
             reason = None
             if time is not None:
-                reason, throttle = throttle.admit(time, status, Policy(*policy))
-            reasons.append(reason)
-        for name, values in (("before", befores), ("reason", reasons)):
-            field = batch.schema.field(name)
-            position = batch.schema.get_field_index(name)
-            batch = batch.set_column(position, field, pa.array(values, field.type))
-        yield batch
+                reason, throttle = throttle.admit(time, status, policy)
+            added["reason"].append(reason)
+        columns = {name: added.get(name, batch[name]) for name in batch.schema.names}
+        yield pa.record_batch(columns, schema=batch.schema)
 
 
-def _zipped(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
-    return zip(*(batch[name].to_pylist() for name in names))
+def _listed(column: pa.Array) -> list:
+    """NumPy converts many times faster, but would turn whole numbers beside a null into floats."""
+    if column.null_count:
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()

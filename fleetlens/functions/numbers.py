@@ -42,13 +42,13 @@ def rounded_ratio(
 ) -> Column:
     """The quotient of two whole numbers, rounded half up; null where the denominator is 0.
 
-    Decimal division rounds too, and rounding twice can land on the wrong side of a half. So the
-    quotient is cut, exactly, one place after the last one wanted, and only then rounded.
+    Decimal division rounds too, and rounding twice can land on the wrong side of a half. Spark
+    divides its widest decimals to six places, so the last place wanted is moved to the sixth, where
+    the division does the only rounding.
     """
-    shift = 10 ** (places + 1)
-    scaled, divisor = wide(numerator) * shift, wide(denominator)
-    cut = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
-    return (cut / shift).cast(DecimalType(digits, places))
+    shift = 10 ** (6 - places)
+    quotient = F.try_divide(as_column(numerator).cast("decimal(38,0)"), wide(denominator) * shift)
+    return (quotient * shift).cast(DecimalType(digits, places))
 
 
 def rounded_percent(part: Operand, whole: Operand, places: int, digits: int = 20) -> Column:

@@ -1,20 +1,21 @@
 """Ordered operations on groups that may be too large for one task.
 
 A window sends all rows of a group to one task, and one server may own a third of a table. These
-operators first cut each large group into slices of its sort order and run the window per slice.
-The cuts are rows picked by their hash, so they fall where the rows are, split ties, and come out
-the same when a lost task is run again. They only steer the work: results are exact and complete
-wherever they fall.
+operators therefore begin, as a range shuffle does, with a pass that picks a few rows by their
+hash. If no group is picked twice, none is large and a plain window does the work. Otherwise the
+picked rows cut each large group into slices of its sort order, ties included, and the window runs
+per slice. The cuts only steer the work: results are exact and complete wherever they fall.
 
 ``order`` is a list of ascending keys that is unique within a group.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ColumnLike, as_column
+from fleetlens.session import materialize_and_count
 
 # A slice holds about MIN_SLICE_ROWS rows, or a MAX_CUTS-th of the table if that is more.
 MAX_CUTS = 4095
@@ -28,58 +29,58 @@ def descending(number: ColumnLike) -> list[Column]:
 
 
 def with_rank(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[ColumnLike],
-    name: str,
-    min_slice_rows: int = MIN_SLICE_ROWS,
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], name: str
 ) -> DataFrame:
     """Add a column that numbers the rows of each group from 1."""
-    sliced = _sliced(rows, group, order, min_slice_rows)
+
+    def number_within(*partition: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+
+    sliced = _sliced_if_needed(rows, group, order)
+    if sliced is None:
+        return rows.withColumn(name, number_within(*group))
     up_to_here = Window.partitionBy("_group").orderBy("_slice")
-    # One row per slice of a split group: at most 2 * MAX_CUTS.
+    # One row per slice of a split group: fewer than 2 * MAX_CUTS.
     offsets = (
         sliced.where("_is_split")
         .groupBy("_group", "_slice")
         .agg((F.sum(F.count("*")).over(up_to_here) - F.count("*")).alias("_rows_before"))
     )
-    rank = F.row_number().over(_slice_window(group, order)) + F.coalesce("_rows_before", F.lit(0))
+    rank = number_within(*group, "_slice") + F.coalesce("_rows_before", F.lit(0))
     placed = sliced.join(F.broadcast(offsets), ["_group", "_slice"], "left")
     return placed.select(*rows.columns, rank.cast("int").alias(name))
 
 
 def with_previous(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[ColumnLike],
-    value: ColumnLike,
-    name: str,
-    min_slice_rows: int = MIN_SLICE_ROWS,
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], value: ColumnLike, name: str
 ) -> DataFrame:
-    """Add a column with ``value`` of the group's previous row, null for its first row.
+    """Add a column with ``value`` of the group's previous row, null for its first row."""
+
+    def previous_within(*partition: str) -> Column:
+        return F.lag(value).over(Window.partitionBy(*partition).orderBy(*order))
 
-    The last row of each slice is also lent to the next slice, whose first row reads it there.
-    """
+    sliced = _sliced_if_needed(rows, group, order)
+    if sliced is None:
+        return rows.withColumn(name, previous_within(*group))
+    # The last row of each slice is also lent to the next slice, whose first row reads it there.
     copies = F.when(F.col("_is_cut"), F.lit([0, 1])).otherwise(F.lit([0]))
     return (
-        _sliced(rows, group, order, min_slice_rows)
-        .withColumn("_lent", F.explode(copies))
+        sliced.withColumn("_lent", F.explode(copies))
         .withColumn("_slice", F.col("_slice") + F.col("_lent"))
-        .withColumn(name, F.lag(value).over(_slice_window(group, order)))
+        .withColumn(name, previous_within(*group, "_slice"))
         .where(F.col("_lent") == 0)
         .select(*rows.columns, name)
     )
 
 
-def _slice_window(group: Sequence[str], order: Sequence[ColumnLike]) -> WindowSpec:
-    return Window.partitionBy(*group, "_slice").orderBy(*order)
-
-
-def _sliced(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], min_slice_rows: int
-) -> DataFrame:
-    """Number each row's slice: the count of its group's cuts that sort before it."""
+def _sliced_if_needed(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike]
+) -> DataFrame | None:
+    """Number each row's slice, the count of its group's cuts before it; None without any cuts."""
     keyed = rows.withColumns({"_group": F.struct(*group), "_position": F.struct(*order)})
+    split_groups, counts = materialize_and_count(_cuts(keyed), groups=F.lit(True))
+    if not counts["groups"]:
+        return None
     cuts, position = F.col("_cuts"), F.col("_position")
     strides = [1 << bit for bit in reversed(range(MAX_CUTS.bit_length()))]
 
@@ -88,19 +89,20 @@ def _sliced(
 
     binary_search = F.aggregate(F.lit(strides), F.lit(0), advance)
     return (
-        keyed.join(F.broadcast(_cuts(keyed, min_slice_rows)), "_group", "left")
+        keyed.join(F.broadcast(split_groups), "_group", "left")
         .withColumn("_slice", F.when(cuts.isNull(), 0).otherwise(binary_search))
         .withColumns({"_is_split": cuts.isNotNull(), "_is_cut": F.get(cuts, "_slice") == position})
     )
 
 
-def _cuts(keyed: DataFrame, min_slice_rows: int) -> DataFrame:
-    """Each split group's sorted cuts. All groups together have at most MAX_CUTS."""
+def _cuts(keyed: DataFrame) -> DataFrame:
+    """Each large group's sorted cuts. All groups together have at most MAX_CUTS."""
     draw = F.shiftrightunsigned(F.xxhash64("_group", "_position"), 2)
     return (
-        keyed.where(draw < 2**62 // min_slice_rows)
+        keyed.where(draw < 2**62 // MIN_SLICE_ROWS)
         .groupBy(draw % MAX_CUTS)
-        .agg(F.min(F.struct(draw, "_group", "_position")).alias("drawn"))
+        .agg(F.min_by(F.struct("_group", "_position"), draw).alias("drawn"))
         .groupBy("drawn._group")
         .agg(F.sort_array(F.collect_list("drawn._position")).alias("_cuts"))
+        .where(F.size("_cuts") > 1)
     )

@@ -30,25 +30,32 @@ def latest_snapshot(
     return readings.join(newest, [source, time], "left_semi").distinct()
 
 
+def snapshot_periods(
+    readings: DataFrame, source: str = "server_id", time: str = "captured_at"
+) -> DataFrame:
+    """Each snapshot but a source's first, with the time of the one before as ``period_start``."""
+    snapshots = readings.select(source, time).distinct()
+    periods = with_previous(snapshots, [source], [time], time, "period_start")
+    return periods.dropna(subset="period_start")
+
+
 def with_earlier_snapshot(
     readings: DataFrame,
+    periods: DataFrame,
     key: Sequence[str],
     counters: Sequence[str],
     source: str = "server_id",
     time: str = "captured_at",
 ) -> DataFrame:
-    """Put every reading next to its key's reading in the source's snapshot before.
+    """Give every reading that ends one of the ``periods`` that period's columns and ``earlier``.
 
-    Adds ``period_start``, the time of that snapshot, and ``earlier``, a struct of the counters
-    then, which is null for a key that it lacked. A source's first snapshot gives no rows.
-    ``readings`` must be free of repeats.
+    ``earlier`` is a struct of the key's counters at the start of the period, and null for a key
+    that was missing then. ``readings`` must be free of repeats.
     """
-    snapshots = readings.select(source, time).distinct()
-    periods = with_previous(snapshots, [source], [time], time, "period_start")
     is_adjacent = F.col("earlier")[time] == F.col("period_start")
     return (
         with_previous(readings, [source, *key], [time], F.struct(time, *counters), "earlier")
-        .join(periods.dropna(subset="period_start"), [source, time])
+        .join(periods, [source, time])
         .withColumn("earlier", F.when(is_adjacent, F.col("earlier")))
     )
 

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import BYTES_PER_KB, ratio, rounded_mb, rounded_ratio, whole_ratio
 from fleetlens.operators.slices import descending, with_rank
-from fleetlens.operators.snapshots import changes_across_resets, with_earlier_snapshot
+from fleetlens.operators.snapshots import (
+    changes_across_resets,
+    snapshot_periods,
+    with_earlier_snapshot,
+)
 from fleetlens.sources.tables import Source, read_feed
 from fleetlens.storage.polls import FILE, latest_poll
 
@@ -45,7 +49,7 @@ def io_latency_period_report(spark: SparkSession, source: Source) -> DataFrame:
     names = ("database_name", "file_type")
     polls = read_feed(spark, source, "file_polls", *names, _drive(), *COUNTERS)
     return (
-        with_earlier_snapshot(polls, ["database_id", "file_id"], COUNTERS)
+        with_earlier_snapshot(polls, snapshot_periods(polls), ["database_id", "file_id"], COUNTERS)
         .withColumns(changes_across_resets(COUNTERS))
         .select(
             *FILE,

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from fleetlens.functions.numbers import rounded_percent, rounded_ratio, whole_ratio, wide
 from fleetlens.functions.times import coarse_duration_text, shifted
 from fleetlens.operators.ranking import top_contributors, with_share
-from fleetlens.operators.snapshots import change, latest_snapshot, with_earlier_snapshot
+from fleetlens.operators.snapshots import (
+    change,
+    latest_snapshot,
+    snapshot_periods,
+    with_earlier_snapshot,
+)
 from fleetlens.sources.tables import Source, read_feed, read_table
 
 COUNTERS = ("waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms")
@@ -33,13 +38,15 @@ def wait_period_report(spark: SparkSession, source: Source, percent: int = 95) -
     A type that is new in the later sample counts from zero.
     """
     readings = read_feed(spark, source, "wait_samples", *COUNTERS)
+    # Riding along with the periods, the lists cost the readings no shuffle of their own.
+    periods = snapshot_periods(readings).join(_ignorable_lists(spark, source), "server_id", "left")
+    is_ignorable = F.array_contains("ignorable_waits", F.col("wait_type")).eqNullSafe(True)
     is_counted = F.col("earlier").isNull() | (change("waiting_tasks_count") > 0)
     changes = (
-        with_earlier_snapshot(readings, ["wait_type"], COUNTERS)
-        .where(is_counted & (change("wait_time_ms") > 0))
+        with_earlier_snapshot(readings, periods, ["wait_type"], COUNTERS)
+        .where(is_counted & (change("wait_time_ms") > 0) & ~is_ignorable)
         .withColumns({counter: change(counter) for counter in COUNTERS})
         .withColumnRenamed("captured_at", "period_end")
-        .transform(without_ignorable_waits, source)
     )
     period = ["server_id", "period_end"]
     top = top_contributors(changes, period, "wait_type", "wait_time_ms", "wait_rank", percent)
@@ -80,7 +87,7 @@ def wait_counters_cleared(spark: SparkSession, source: Source) -> DataFrame:
 
 def without_ignorable_waits(waits: DataFrame, source: Source) -> DataFrame:
     """Drop the harmless background waits that each server's inventory lists."""
-    ignorable = read_table(waits.sparkSession, source, "server_inventory").select(
+    ignorable = _ignorable_lists(waits.sparkSession, source).select(
         "server_id", F.explode("ignorable_waits").alias("wait_type")
     )
     return waits.join(ignorable, ["server_id", "wait_type"], "left_anti")
@@ -92,6 +99,10 @@ def latest_waits(spark: SparkSession, source: Source) -> DataFrame:
     return without_ignorable_waits(latest_snapshot(samples), source)
 
 
+def _ignorable_lists(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "server_inventory").select("server_id", "ignorable_waits")
+
+
 def _wait_figures() -> list[Column]:
     """Totals and means in seconds. Signal time is queueing for a CPU; the rest is the resource."""
     total, signal = F.col("wait_time_ms"), F.col("signal_wait_time_ms")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from fleetlens.operators import slices
 from fleetlens.registry import REPORTS, equivalent_sql
 from tests.support.compare import assert_same_rows, run_sql
 
@@ -11,3 +12,12 @@ def test_report_equals_its_sql(spark, data, name):
     expected = run_sql(equivalent_sql(REPORTS[name]), data)
     assert expected, "the data gives this report nothing to show"
     assert_same_rows(REPORTS[name](spark, data), expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["backup_durations", "file_io_stalls", "missing_index_ranking", "wait_period_report"]
+)
+def test_report_equals_its_sql_when_its_groups_are_sliced(spark, rough_data, monkeypatch, name):
+    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 3)
+    expected = run_sql(equivalent_sql(REPORTS[name]), rough_data)
+    assert_same_rows(REPORTS[name](spark, rough_data), expected)

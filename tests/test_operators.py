@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import snapshots
+from fleetlens.operators import slices, snapshots
 from fleetlens.operators.constraints import check_violations, foreign_key_violations
 from fleetlens.operators.distributions import bucket_fill, equal_height_histogram
 from fleetlens.operators.graphs import chain_heads, reachable_pairs
@@ -37,23 +37,25 @@ def scores(spark):
 
 
 @pytest.mark.parametrize("min_slice_rows", [1, 40, 10**9])
-def test_ranks_and_predecessors_do_not_depend_on_the_slicing(scores, min_slice_rows):
+def test_ranks_and_predecessors_do_not_depend_on_the_slicing(scores, monkeypatch, min_slice_rows):
+    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", min_slice_rows)
     rows, ordered = scores
     order = [*descending("score"), "id"]
-    ranked = with_rank(rows, ["team"], order, "rank", min_slice_rows)
+    ranked = with_rank(rows, ["team"], order, "rank")
     assert values(ranked, "id", "rank") == sorted(
         (number, rank) for ids in ordered.values() for rank, number in enumerate(ids, start=1)
     )
-    linked = with_previous(rows, ["team"], order, "id", "before", min_slice_rows)
+    linked = with_previous(rows, ["team"], order, "id", "before")
     assert values(linked, "id", "before") == sorted(
         pair for ids in ordered.values() for pair in zip(ids, [None, *ids])
     )
 
 
-def test_a_hot_group_is_ranked_by_many_tasks(scores, settings):
+def test_a_hot_group_is_ranked_by_many_tasks(scores, settings, monkeypatch):
+    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 40)
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
     rows, ordered = scores
-    ranked = with_rank(rows, ["team"], [*descending("score"), "id"], "rank", min_slice_rows=40)
+    ranked = with_rank(rows, ["team"], [*descending("score"), "id"], "rank")
     placed = ranked.withColumn("task", F.spark_partition_id()).collect()
     load = Counter(row.task for row in placed if row.team == "hot")
     assert max(load.values()) < len(ordered["hot"]) / 4

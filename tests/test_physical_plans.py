@@ -19,8 +19,8 @@ USE_PYTHON = {
     "throttled_alerts",
 }
 
-# The join keys of the cuts and offsets of slices, and of the counted newest snapshot times.
-BOUNDED_BROADCASTS = {"_group", "_group, _slice", "server_id, captured_at"}
+# The join key of the newest snapshot times, which are counted before they are broadcast.
+BOUNDED_BROADCASTS = {"server_id, captured_at"}
 
 # Orders its hundred steps in one task.
 USE_ONE_PARTITION = {"column_histogram"}
