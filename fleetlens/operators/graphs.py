@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.session import materialize_and_count
+from fleetlens.session import materialize
 
 
 def chain_heads(links: DataFrame, scope: Sequence[str], node: str, parent: str) -> DataFrame:
@@ -22,15 +22,15 @@ def chain_heads(links: DataFrame, scope: Sequence[str], node: str, parent: str)
     walks = links.withColumns({"head": F.col(parent), "depth": F.lit(1)})
     reach = 1
     while True:
-        walks, reach = _walk_twice_as_far(walks, scope, node), reach * 2
-        is_walking = F.col("depth") == reach
-        just_arrived = F.col("depth").between(reach // 2, reach - 1)
-        walks, counts = materialize_and_count(walks, walking=is_walking, arrived=just_arrived)
+        walks, reach = materialize(_walk_twice_as_far(walks, scope, node)), reach * 2
+        has_ended = F.col("depth") < reach
+        just_ended = has_ended & (F.col("depth") >= reach // 2)
+        under_way, arrivals = walks.agg(F.count_if(~has_ended), F.count_if(just_ended)).first()
         # A chain that ends has a node at every smaller depth too, so once a pass brings no walk
         # to its end, those still under way are going in circles.
-        if not counts["walking"] or not counts["arrived"]:
+        if not under_way or not arrivals:
             return walks.withColumns(
-                {name: F.when(~is_walking, F.col(name)) for name in ("head", "depth")}
+                {name: F.when(has_ended, F.col(name)) for name in ("head", "depth")}
             )
 
 
@@ -58,12 +58,11 @@ def reachable_pairs(links: DataFrame, scope: Sequence[str], start: str, end: str
         longest = paths.where(F.col("depth") == reach).drop("depth").withColumnRenamed(end, "via")
         onward = paths.withColumnRenamed(start, "via")
         extended = longest.join(onward, [*scope, "via"]).where(is_proper)
-        paths = (
+        paths = materialize(
             paths.union(extended.select(*scope, start, end, F.col("depth") + reach))
             .groupBy(*scope, start, end)
             .agg(F.min("depth").alias("depth"))
         )
         reach *= 2
-        paths, counts = materialize_and_count(paths, extendable=F.col("depth") == reach)
-        if not counts["extendable"]:
+        if paths.where(F.col("depth") == reach).isEmpty():
             return paths

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ColumnLike, as_column
-from fleetlens.session import materialize_and_count
+from fleetlens.session import materialize
 
 # A slice holds about MIN_SLICE_ROWS rows, or a MAX_CUTS-th of the table if that is more.
 MAX_CUTS = 4095
@@ -78,8 +78,8 @@ def _sliced_if_needed(
 ) -> DataFrame | None:
     """Number each row's slice, the count of its group's cuts before it; None without any cuts."""
     keyed = rows.withColumns({"_group": F.struct(*group), "_position": F.struct(*order)})
-    split_groups, counts = materialize_and_count(_cuts(keyed), groups=F.lit(True))
-    if not counts["groups"]:
+    split_groups = materialize(_cuts(keyed))
+    if split_groups.isEmpty():
         return None
     cuts, position = F.col("_cuts"), F.col("_position")
     strides = [1 << bit for bit in reversed(range(MAX_CUTS.bit_length()))]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.operators.slices import with_previous
-from fleetlens.session import materialize_and_count
+from fleetlens.session import materialize
 
 # An id and a time for each of this many sources make a hash table of about 100 MB.
 MAX_BROADCAST_SOURCES = 1_000_000
@@ -23,9 +23,8 @@ def latest_snapshot(
     The sources are counted first. If their newest times can be broadcast, the history is filtered
     where it lies; otherwise it is shuffled by source and time.
     """
-    times = readings.groupBy(source).agg(F.max(time).alias(time))
-    newest, counts = materialize_and_count(times, sources=F.lit(True))
-    if counts["sources"] <= MAX_BROADCAST_SOURCES:
+    newest = materialize(readings.groupBy(source).agg(F.max(time).alias(time)))
+    if newest.count() <= MAX_BROADCAST_SOURCES:
         newest = F.broadcast(newest)
     return readings.join(newest, [source, time], "left_semi").distinct()
 

@@ -1,7 +1,7 @@
 -- Object permissions as text.
 SELECT DISTINCT server_id, database_id, principal_id, principal_name,
        concat_ws(
-           ' ', replace(upper(p.state_desc), 'GRANT_WITH_GRANT_OPTION', 'GRANT_WGO'),
+           ' ', regexp_replace(upper(p.state_desc), '^GRANT_WITH_GRANT_OPTION$', 'GRANT_WGO'),
            upper(p.permission_name), 'ON', schema_name || '.' || object_name, 'TO', principal_name
        ) AS grant_text
 FROM (SELECT *, unnest(perms) AS p FROM security_principals)

@@ -1,4 +1,4 @@
-"""Spark session set-up and the shared folder in which jobs keep intermediate data."""
+"""Starting a session, and what jobs need of it: a shared folder, checkpoints and parallelism."""
 
 import sys
 import tempfile
@@ -7,8 +7,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
@@ -71,13 +70,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_count(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, counting in the same job the rows that meet each condition."""
-    observation = Observation()
-    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-    return materialize(rows.observe(observation, *counts)), observation.get
-
-
 def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Submit independent jobs together, so that small ones fill the cores a large one leaves."""
     with ThreadPoolExecutor() as pool:
@@ -91,4 +83,4 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return spark.sparkContext.master.startswith("local")

@@ -88,7 +88,7 @@ def test_newest_times_are_broadcast_only_up_to_a_limit(spark, settings, monkeypa
     assert values(latest, "v") == ["a", "b", "c"]
 
 
-@pytest.mark.parametrize("length", [1, 4, 16, 70])
+@pytest.mark.parametrize("length", [1, 4, 16, 3000])
 def test_chains_end_at_their_head_and_cycles_nowhere(spark, length):
     chain = [(1, node, node - 1) for node in range(1, length + 1)]
     cycle_with_tail = [(2, 0, 1), (2, 1, 2), (2, 2, 0), (2, 3, 0), (2, 4, 3)]

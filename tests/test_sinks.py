@@ -103,7 +103,7 @@ def test_jobs_write_to_the_shared_folder_by_default(spark):
     assert first.startswith(spark.conf.get(CHECKPOINT_SETTING)) and first != second
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
