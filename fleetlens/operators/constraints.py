@@ -4,11 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from fleetlens.operators.joins import broadcast_if_few
+
 
 def foreign_key_violations(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The child rows whose key is not in ``parent``. A key with a null in it passes."""
-    orphans = child.dropna(subset=list(key)).join(parent.select(*key), list(key), "left_anti")
-    return orphans.select(*child.columns)
+    """The child rows whose key is not in ``parent``. A key with a null in it passes.
+
+    The dangling keys are found first. While they are few, whole rows are never shuffled.
+    """
+    key = list(key)
+    dangling = child.select(*key).dropna().distinct().join(parent.select(*key), key, "left_anti")
+    return child.join(broadcast_if_few(dangling), key, "left_semi").select(*child.columns)
 
 
 def check_violations(rows: DataFrame, condition: Column) -> DataFrame:

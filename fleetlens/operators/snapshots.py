@@ -8,24 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import broadcast_if_few
 from fleetlens.operators.slices import with_previous
-from fleetlens.session import materialize
-
-# An id and a time for each of this many sources make a hash table of about 100 MB.
-MAX_BROADCAST_SOURCES = 1_000_000
 
 
 def latest_snapshot(
     readings: DataFrame, source: str = "server_id", time: str = "captured_at"
 ) -> DataFrame:
-    """The rows of each source's newest snapshot, without repeats.
-
-    The sources are counted first. If their newest times can be broadcast, the history is filtered
-    where it lies; otherwise it is shuffled by source and time.
-    """
-    newest = materialize(readings.groupBy(source).agg(F.max(time).alias(time)))
-    if newest.count() <= MAX_BROADCAST_SOURCES:
-        newest = F.broadcast(newest)
+    """The rows of each source's newest snapshot, without repeats."""
+    newest = broadcast_if_few(readings.groupBy(source).agg(F.max(time).alias(time)))
     return readings.join(newest, [source, time], "left_semi").distinct()
 
 

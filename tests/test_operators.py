@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.operators import slices, snapshots
+from fleetlens.operators import joins, slices, snapshots
 from fleetlens.operators.constraints import check_violations, foreign_key_violations
 from fleetlens.operators.distributions import bucket_fill, equal_height_histogram
 from fleetlens.operators.graphs import chain_heads, reachable_pairs
@@ -80,7 +80,7 @@ def test_top_contributors_stop_exactly_at_the_share(spark):
 @pytest.mark.parametrize("limit", [1, 2])
 def test_newest_times_are_broadcast_only_up_to_a_limit(spark, settings, monkeypatch, capsys, limit):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(snapshots, "MAX_BROADCAST_SOURCES", limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     rows = [(1, 1, "old"), (1, 2, "a"), (1, 2, "a"), (1, 2, "b"), (2, 1, "c")]
     latest = snapshots.latest_snapshot(frame(spark, "s int, t int, v string", rows), "s", "t")
     latest.explain()

@@ -1,7 +1,9 @@
 """Streams give the batch result whatever the order of arrival, across stops and replays."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from time import monotonic, sleep
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +16,7 @@ from fleetlens.streaming.capture import stream_event_capture
 from fleetlens.streaming.causality import stream_wait_causality
 from fleetlens.streaming.cpu_threshold import stream_cpu_threshold
 from fleetlens.streaming.ring_buffer import stream_ring_buffer
+from fleetlens.streaming.runner import STREAM_SETTINGS
 from fleetlens.streaming.timeline import Timeline
 from fleetlens.streaming.wait_deltas import stream_wait_deltas
 from tests.support import brute_force
@@ -44,7 +47,8 @@ class Inbox:
         folder = self.source / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         rows = rows if isinstance(rows, pa.Table) else arrow_table(table, rows)
-        pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+        pq.write_table(rows, folder / "_incoming")
+        (folder / "_incoming").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
     def forget_last_commit(self) -> None:
         """Leave the checkpoint as if the job had died after writing its last batch's output."""
@@ -89,6 +93,37 @@ def test_a_stream_to_which_nothing_has_come_is_empty(spark, inbox, name):
     assert REPORTS[name](spark, inbox.source, inbox.output).isEmpty()
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, inbox):
+    def wait_for_batch(number: int) -> None:
+        deadline = monotonic() + 120
+        while not (inbox.output / f"checkpoints/ring_buffer/commits/{number}").exists():
+            assert monotonic() < deadline and not running.done()
+            sleep(0.1)
+
+    event = event_xml("rpc_completed", "10:00")
+    inbox.deliver("event_records", [record(1, "rpc_completed", event)])
+    with ThreadPoolExecutor() as pool:
+        every = timedelta(seconds=0.5)
+        running = pool.submit(stream_ring_buffer, spark, inbox.source, inbox.output, every=every)
+        try:
+            wait_for_batch(0)
+            inbox.deliver("event_records", [record(2, "rpc_completed", event)])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert values(running.result(), "record_id") == [1, 2]
+    assert all(spark.conf.get(name, None) is None for name in STREAM_SETTINGS)
+
+
+def test_rows_beyond_the_allowed_lateness_are_reported(spark, inbox, caplog):
+    finding = {"server_id": 1, "origin": "finding", "topic": "CPU Utilization", "message": "99%"}
+    for line_id, time in enumerate(("09:00", "10:00", "01:00")):
+        inbox.deliver("monitor_log", [{**finding, "line_id": line_id, "logged_at": at(time)}])
+        stream_cpu_threshold(spark, inbox.source, inbox.output, lateness=timedelta(hours=1))
+    assert "1 rows came later than allowed" in caplog.text
+
+
 def test_sessions_and_unreadable_records_get_folders_of_their_own(spark, inbox):
     timeout = event_xml("rpc_completed", "10:00", {"result": 2, "duration": 5001})
     payloads = [timeout, timeout[:60]]
