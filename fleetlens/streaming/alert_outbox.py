@@ -63,6 +63,7 @@ def stream_alert_outbox(
 def _add(
     source: Source, timeline: Timeline, outbox: RevisedTable, lines: DataFrame, batch_id: int
 ) -> None:
+    """Decide the batch's readings and those that they precede; put what changed in the outbox."""
     if timeline.has_finished(batch_id):
         return
     arrived = readings_per_action(lines, source)
