@@ -9,11 +9,12 @@ from fleetlens.session import materialize
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, limit: int | None = None) -> DataFrame:
     """Compute and count a table of join keys, and have it broadcast if it is small enough.
 
     Spark cannot estimate the result of an aggregation or an anti-join. By the time that it sees the
-    true size, it has already shuffled the large side of the join.
+    true size, it has already shuffled the large side of the join. Beyond ``limit`` rows both sides
+    are shuffled for the join alone, which lets Spark split its hot keys.
     """
     keys = materialize(keys)
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if keys.count() <= (limit or MAX_BROADCAST_KEYS) else keys
