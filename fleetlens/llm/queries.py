@@ -1,12 +1,32 @@
 """The corpus operators applied, with production parameters, to the tables of a source."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.defaults import AS_OF
+from fleetlens.llm.decontamination import contamination
+from fleetlens.llm.embedding_dedup import embedding_near_duplicates
+from fleetlens.llm.extraction import extract_main_text, label_by_landmarks, train_content_model
+from fleetlens.llm.frames import lookup
+from fleetlens.llm.language_model import train_language_model
 from fleetlens.llm.line_dedup import remove_repeated_lines
 from fleetlens.llm.minhash import MinHash, near_duplicates
+from fleetlens.llm.packing import pack_pieces
+from fleetlens.llm.postings import build_index
+from fleetlens.llm.quality import QualityModel, train_quality_model
 from fleetlens.llm.sharding import shard_by_bytes
-from fleetlens.sources.tables import Source, read_table
+from fleetlens.llm.tokens import token_pieces
+from fleetlens.llm.warc import read_archives, write_archives
+from fleetlens.session import output_folder
+from fleetlens.sources.tables import Source, read_table, spread
+
+QUALITY_THRESHOLD = 0.3
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT = 0
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def document_shards(spark: SparkSession, source: Source, shards: int = 40) -> DataFrame:
@@ -14,7 +34,7 @@ def document_shards(spark: SparkSession, source: Source, shards: int = 40) -> Da
     return shard_by_bytes(_documents(spark, source), shards).select(
         "doc_id",
         "size",
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
@@ -27,11 +47,98 @@ def document_near_duplicates(spark: SparkSession, source: Source) -> DataFrame:
     return near_duplicates(_documents(spark, source), MinHash(shingle_words=4, threshold=0.8))
 
 
+def document_quality(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's quality score, from a model that has not seen the held-out fifth."""
+    score = fit_quality_model(spark, source).score("text")
+    scored = spread(_documents(spark, source)).select(
+        "doc_id", _in_fold(0, of=5).alias("held_out"), score.alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
 def documents_without_repeats(spark: SparkSession, source: Source) -> DataFrame:
     """Every document's text without the runs of lines that have occurred before."""
     cleaned = remove_repeated_lines(_documents(spark, source))
     return cleaned.withColumn("n_removed", F.size("removed_lines").cast("long"))
 
 
+def document_likelihoods(spark: SparkSession, source: Source) -> DataFrame:
+    """Every document's probability under a language model learned from six sevenths of them."""
+    docs = _documents(spark, source).withColumn("held_out", _in_fold(2, of=7))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", "held_out", "n_tokens", "n_known", tokens, "base_score", "score"
+    )
+
+
+def archived_pages(
+    spark: SparkSession, source: Source, output: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Archive all pages in ``output``, large repeated payloads once, and list what is read back."""
+    folder = output_folder(spark, output)
+    write_archives(read_table(spark, source, "pages"), folder, as_of)
+    return read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def vector_near_duplicates(spark: SparkSession, source: Source) -> DataFrame:
+    """Every embedding's links, at a cosine of 0.9 or more, and the group that they lead to."""
+    return embedding_near_duplicates(read_table(spark, source, "embeddings"), threshold=0.9)
+
+
+def packed_documents(
+    spark: SparkSession, source: Source, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """The place of every piece of every document in training sequences of 2,048 tokens."""
+    return sequence_layout(_documents(spark, source), tokenizer_folder)
+
+
+def document_contamination(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """How much of every document is benchmark text, by an index that is stored in ``output``."""
+    index = build_index(_documents(spark, source), output)
+    names = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return contamination(index, read_table(spark, source, "benchmark")).select(
+        F.col("document.id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def page_texts(spark: SparkSession, source: Source) -> DataFrame:
+    """The main text of every page, by a model learned from the pages that mark their article."""
+    pages = read_table(spark, source, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(pages, train_content_model(label_by_landmarks(pages)))
+    return extracted.drop("html").withColumn("n_chars", F.length("text").cast("long"))
+
+
+def fit_quality_model(spark: SparkSession, source: Source) -> QualityModel:
+    """Learn ``labels.quality`` from the labelled documents outside the held-out fifth."""
+    labels = read_table(spark, source, "labels").where(~_in_fold(0, of=5))
+    distinct = lookup(labels.select("doc_id", "quality").distinct())
+    labelled = _documents(spark, source).join(distinct, "doc_id")
+    return train_quality_model(labelled, label_column="quality")
+
+
+def sequence_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Tokenize and pack documents; a piece carries the checksum of its ids instead of the ids.
+
+    The folder of the tokenizer defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    texts = docs.select("doc_id", "text")
+    pieces = token_pieces(texts, tokenizer, SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def _documents(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "documents").select("doc_id", "text")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the checksum of a document's id puts it into a fold; no id puts it into none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
