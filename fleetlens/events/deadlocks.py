@@ -1,13 +1,14 @@
-"""Deadlock graphs from the dumps of the always-on health session."""
+"""Deadlock graphs from event files and from the dumps of the always-on health session."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from xml.etree.ElementTree import Element, tostring
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.events.documents import ring_buffer_dumps
+from fleetlens.events.documents import file_records, ring_buffer_dumps
+from fleetlens.functions.times import utc_time
 from fleetlens.operators.xml_trees import parse_tree, shred
 from fleetlens.session import output_folder, ship_with_tasks
 from fleetlens.sinks.rejects import set_aside
@@ -17,12 +18,17 @@ from fleetlens.sources.tables import Source, read_table
 ship_with_tasks(__name__)
 
 HEALTH_SESSION = "system_health"
+DEADLOCK_EVENT = "xml_deadlock_report"
 DEADLOCK = ("server_id", "event_time", "victim_id", "process_ids", "resource_count")
 
 _GRAPHS = """
     timestamp string, victim_id string, process_ids string, resource_count int, graph_xml string,
     problem string, evidence string
 """
+_PARTICIPANTS = """
+    process_ids string, process_id string, session_id string, is_victim boolean, lock_mode string,
+    input_text string, waits_on string, blocked_by string
+"""
 
 
 def deadlock_graph_table(
@@ -30,21 +36,36 @@ def deadlock_graph_table(
 ) -> DataFrame:
     """Rebuild the ``deadlocks`` table: one row per deadlock with its victim, processes and graph.
 
-    Dumps and graphs that cannot be read go to ``unreadable_deadlocks``.
+    It covers the health dumps. Dumps and graphs that cannot be read go to ``unreadable_deadlocks``.
     """
     folder = output_folder(spark, output)
-    graphs = set_aside(
-        _reported_graphs(spark, source).distinct(),
-        F.col("problem").isNotNull(),
-        ["record_id", "server_id", "timestamp", "problem", "evidence"],
-        f"{folder}/unreadable_deadlocks",
-    )
+    dumps = ring_buffer_dumps(read_table(spark, source, "event_records"), HEALTH_SESSION)
+    graphs = _readable(_graphs_in(dumps), f"{folder}/unreadable_deadlocks")
     return SnapshotTable(spark, f"{folder}/deadlocks").replace(_each_once(graphs))
 
 
+def deadlock_participants(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Every process of every deadlock: what it ran, what it waited on, for whom, and if it lost.
+
+    The graphs of both sources are stored, each once, in ``deadlock_graphs``. Payloads and graphs
+    that cannot be read go to ``unreadable_deadlock_graphs``.
+    """
+    folder = output_folder(spark, output)
+    graphs = _readable(_all_graphs(spark, source), f"{folder}/unreadable_deadlock_graphs")
+    SnapshotTable(spark, f"{folder}/deadlock_graphs").replace(_each_once(graphs))
+    distinct = graphs.select("server_id", "event_time", "graph_xml").distinct()
+    processes = shred(distinct, "graph_xml", _participants, _PARTICIPANTS)
+    return processes.withColumn("session_id", F.col("session_id").try_cast("bigint")).distinct()
+
+
 def deadlock_hotspots(spark: SparkSession, source: Source) -> DataFrame:
-    """The tables over which each server's deadlocks were fought, and how often."""
-    graphs = _reported_graphs(spark, source).where(F.col("problem").isNull())
+    """The tables over which each server's deadlocks were fought, and how often.
+
+    A deadlock counts once, whether it is in an event file, in health dumps or in both.
+    """
+    graphs = _all_graphs(spark, source).where(F.col("problem").isNull())
     contested = F.xpath("graph_xml", F.lit("/deadlock/resource-list/*/@objectname"))
     return (
         _each_once(graphs)
@@ -58,23 +79,34 @@ def deadlock_hotspots(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _reported_graphs(spark: SparkSession, source: Source) -> DataFrame:
-    dumps = ring_buffer_dumps(read_table(spark, source, "event_records"), HEALTH_SESSION)
-    return shred(dumps.select("record_id", "server_id", "payload"), "payload", _graphs, _GRAPHS)
+def _all_graphs(spark: SparkSession, source: Source) -> DataFrame:
+    records = read_table(spark, source, "event_records")
+    dumps = ring_buffer_dumps(records, HEALTH_SESSION)
+    return _graphs_in(dumps.union(file_records(records, [DEADLOCK_EVENT])))
+
+
+def _graphs_in(records: DataFrame) -> DataFrame:
+    graphs = shred(records.select("record_id", "server_id", "payload"), "payload", _graphs, _GRAPHS)
+    return graphs.withColumn("event_time", utc_time("timestamp"))
+
+
+def _readable(graphs: DataFrame, side_table: str) -> DataFrame:
+    evidence = ["record_id", "server_id", "timestamp", "problem", "evidence"]
+    return set_aside(graphs.distinct(), F.col("problem").isNotNull(), evidence, side_table)
 
 
 def _each_once(graphs: DataFrame) -> DataFrame:
     """A deadlock stays in the ring for a while, so successive dumps report it again."""
-    timed = graphs.withColumn("event_time", F.col("timestamp").try_cast("timestamp_ntz"))
-    return timed.groupBy(*DEADLOCK).agg(F.min("graph_xml").alias("graph_xml"))
+    return graphs.groupBy(*DEADLOCK).agg(F.min("graph_xml").alias("graph_xml"))
 
 
 def _graphs(payload: str | None) -> Iterator[dict]:
-    dump = parse_tree(payload)
-    if dump is None:
+    root = parse_tree(payload)
+    if root is None:
         yield {"problem": "unreadable dump", "evidence": payload}
         return
-    for event in dump.iterfind("event[@name='xml_deadlock_report']"):
+    dumped = root.findall(f"event[@name='{DEADLOCK_EVENT}']")
+    for event in [root] if root.tag == "event" else dumped:
         stamp = {"timestamp": event.get("timestamp")}
         deadlocks = _deadlocks_in(event)
         if not deadlocks:
@@ -91,6 +123,31 @@ def _graphs(payload: str | None) -> Iterator[dict]:
             }
 
 
+def _participants(graph: str) -> Iterator[dict]:
+    deadlock = parse_tree(graph)
+    processes = deadlock.findall("process-list/process")
+    victims = _values(deadlock.iter("victimProcess"), "id")
+    for process in processes:
+        own = process.get("id")
+        resources = deadlock.iterfind("resource-list/*")
+        wanted = [held for held in resources if own in _values(held.iter("waiter"), "id")]
+        owners = (owner for resource in wanted for owner in resource.iter("owner"))
+        texts = {
+            "process_ids": ",".join(_values(processes, "id")),
+            "process_id": own,
+            "session_id": process.get("spid"),
+            "lock_mode": process.get("lockMode"),
+            "input_text": process.findtext("inputbuf"),
+            "waits_on": ",".join(_values(wanted, "objectname")),
+            "blocked_by": ",".join(_values(owners, "id")),
+        }
+        yield {"is_victim": own in victims} | {name: text or None for name, text in texts.items()}
+
+
+def _values(elements: Iterable[Element], attribute: str) -> list[str]:
+    return sorted({element.get(attribute) for element in elements} - {None, ""})
+
+
 def _deadlocks_in(event: Element) -> list[Element]:
     """Newer servers embed the graph as elements, older ones as escaped text."""
     report = event.find("data[@name='xml_report']")
@@ -110,4 +167,5 @@ def _repaired(graph: str) -> str:
 
 def _as_text(element: Element) -> str:
     element.tail = None
-    return tostring(element, encoding="unicode")
+    # A parser would read a bare carriage return back as a line feed.
+    return tostring(element, encoding="unicode").replace("\r", "&#13;")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import evaluated_once, using
 from fleetlens.functions.text import captured, escape_markup, unescape_markup
+from fleetlens.functions.times import utc_time
 from fleetlens.functions.xml import parse_document, text_pattern
 from fleetlens.sources.tables import spread
 
@@ -25,6 +26,9 @@ STATEMENT_EVENTS = ("sp_statement_completed", "sql_statement_completed")
 REQUEST_EVENTS = ("rpc_completed", "sql_batch_completed")
 WAIT_EVENTS = ("wait_completed", "wait_info_external")
 
+# The kind of field that stands for the first of a name, be it data or action.
+EITHER = "(?:data|action)"
+
 _ATTRIBUTES = ("name", "package", "timestamp")
 _KINDS = ("data", "action")
 
@@ -49,18 +53,21 @@ _COMPACT_DUMP = (
 )
 
 
+def file_records(records: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """The records that come from event files, of the given event names or all."""
+    records = records.where(F.col("target_name") == "event_file")
+    return records if names is None else records.where(F.col("record_name").isin(*names))
+
+
 def file_events(records: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Event-file records, of the given event names or all, with the ``event`` column added.
 
     Repeated records are still there: it is cheaper to drop them once the payload is gone.
     """
-    records = records.where(F.col("target_name") == "event_file")
-    if names is not None:
-        records = records.where(F.col("record_name").isin(*names))
     payload = F.col("payload")
     rewritten = using(parse_document(payload, "event", _EVENT), _compact)
     event = F.when(payload.rlike(rf"\A{_COMPACT_EVENT}\z"), payload).otherwise(rewritten)
-    return spread(records).select("*", evaluated_once(event=event))
+    return spread(file_records(records, names)).select("*", evaluated_once(event=event))
 
 
 def ring_buffer_dumps(records: DataFrame, session: str) -> DataFrame:
@@ -100,7 +107,7 @@ def attribute(name: str) -> Column:
 
 def event_time() -> Column:
     """When the event happened, in UTC."""
-    return _raw_attribute("timestamp").try_cast("timestamp_ntz")
+    return utc_time(_raw_attribute("timestamp"))
 
 
 def text(kind: str, name: str) -> Column:

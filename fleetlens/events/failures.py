@@ -1,9 +1,15 @@
 """Errors that servers raised and calls that clients gave up on."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.defaults import WATCHED_DATABASE_ID
+from fleetlens.events.activities import LONGEST_REQUEST, with_own_request
 from fleetlens.events.documents import (
+    EITHER,
+    REQUEST_EVENTS,
     WAIT_EVENTS,
     activity_id,
     code_name,
@@ -12,9 +18,14 @@ from fleetlens.events.documents import (
     number,
     text,
 )
-from fleetlens.functions.columns import evaluated_once
+from fleetlens.functions.columns import evaluated_once, label
+from fleetlens.session import output_folder
+from fleetlens.sinks.rejects import set_aside
+from fleetlens.sinks.tables import SnapshotTable
 from fleetlens.sources.tables import Source, read_table
 
+ERROR_EVENT = "error_reported"
+
 # Messages up to this severity only inform; a call with this result was aborted by its client.
 LAST_INFORMATIONAL_SEVERITY = 10
 ABORTED = 2
@@ -31,7 +42,7 @@ def error_summary(spark: SparkSession, source: Source) -> DataFrame:
         event_time=event_time(),
     )
     return (
-        file_events(read_table(spark, source, "event_records"), ["error_reported"])
+        file_events(read_table(spark, source, "event_records"), [ERROR_EVENT])
         .select("record_id", "server_id", fields)
         .where(F.col("severity") > LAST_INFORMATIONAL_SEVERITY)
         .distinct()
@@ -45,6 +56,63 @@ def error_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def error_event_log(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    database_id: int = WATCHED_DATABASE_ID,
+    above_severity: int = LAST_INFORMATIONAL_SEVERITY,
+    longest_request: timedelta = LONGEST_REQUEST,
+) -> DataFrame:
+    """Every error in a database with its message, its client and the text of the call that failed.
+
+    The ``error_log`` table also holds each error's whole payload. Errors and calls that cannot be
+    read go to ``unreadable_error_events``.
+    """
+    name, is_unreadable = F.col("record_name"), F.col("event").isNull()
+    is_error, is_severe = name == ERROR_EVENT, number(EITHER, "severity") > above_severity
+    is_wanted = is_severe & (number(EITHER, "database_id") == database_id)
+    details = F.struct(
+        *(number(EITHER, field).alias(field) for field in ("error_number", "severity")),
+        text(EITHER, "message").alias("message"),
+        number(EITHER, "session_id").alias("session_id"),
+        *(text(EITHER, field).alias(field) for field in ("client_app_name", "client_hostname")),
+    )
+    call_texts = dict(zip(REQUEST_EVENTS, (text(EITHER, "statement"), text(EITHER, "batch_text"))))
+    events = (
+        file_events(read_table(spark, source, "event_records"), (ERROR_EVENT, *REQUEST_EVENTS))
+        .where(is_unreadable | ~is_error | is_wanted)
+        .select(
+            "record_id",
+            "server_id",
+            "record_name",
+            is_unreadable.alias("is_unreadable"),
+            activity_id().alias("activity_id"),
+            event_time().alias("event_time"),
+            F.when(is_error, details).alias("details"),
+            label(name, call_texts).alias("sql_text"),
+            F.when(is_error | is_unreadable, F.col("payload")).alias("payload"),
+        )
+    )
+    folder = output_folder(spark, output)
+    readable = set_aside(
+        events.distinct(),
+        F.col("is_unreadable"),
+        ["record_id", "server_id", "record_name", "payload"],
+        f"{folder}/unreadable_error_events",
+    )
+    log = with_own_request(readable, longest_request, "sql_text").select(
+        "record_id",
+        "server_id",
+        "event_time",
+        "details.*",
+        F.col("request.record_id").alias("call_record_id"),
+        "request.sql_text",
+        "payload",
+    )
+    return SnapshotTable(spark, f"{folder}/error_log").replace(log).drop("payload")
+
+
 def timed_out_calls(spark: SparkSession, source: Source) -> DataFrame:
     """Procedure calls that their client aborted, which is all that a server sees of a timeout."""
     return (
@@ -64,25 +132,40 @@ def timed_out_calls(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def timeout_waits(spark: SparkSession, source: Source) -> DataFrame:
-    """What the timed-out calls of each procedure had been waiting for, found by activity id."""
-    activity = ["server_id", "activity_id"]
-    procedure = ["server_id", "database_id", "object_name"]
+def timeout_waits(
+    spark: SparkSession, source: Source, longest_request: timedelta = LONGEST_REQUEST
+) -> DataFrame:
+    """What the timed-out calls of each procedure had been waiting for, found by activity id.
+
+    A wait belongs to the first call of its activity that ends with it or after it, so an id that is
+    used again charges no wait to an earlier or a later call.
+    """
+    name = F.col("record_name")
+    timed_out = (name == "rpc_completed") & (number("data", "result") == ABORTED)
+    procedure = F.struct(
+        number("action", "database_id").alias("database_id"),
+        text("data", "object_name").alias("object_name"),
+    )
+    wait = F.struct(
+        code_name("wait_type").alias("wait_type"), number("data", "duration").alias("ms")
+    )
     fields = evaluated_once(
         activity_id=activity_id(),
-        wait_type=code_name("wait_type"),
-        wait_ms=number("data", "duration"),
+        event_time=event_time(),
+        procedure=F.when(timed_out, procedure),
+        wait=F.when(name.isin(*WAIT_EVENTS), wait),
     )
-    waits = file_events(read_table(spark, source, "event_records"), WAIT_EVENTS)
-    calls = timed_out_calls(spark, source).select(*procedure, "activity_id").distinct()
+    events = file_events(read_table(spark, source, "event_records"), WAIT_EVENTS + REQUEST_EVENTS)
+    narrow = events.select("record_id", "server_id", "record_name", fields)
+    tied = narrow.dropna(subset=["activity_id", "event_time"]).distinct()
     return (
-        waits.select("record_id", "server_id", fields)
-        .distinct()
-        .join(calls, activity)
-        .groupBy(*procedure, "wait_type")
+        with_own_request(tied, longest_request, "procedure")
+        .where(F.col("request.procedure").isNotNull())
+        .select("server_id", "request.record_id", "request.procedure.*", "wait.*")
+        .groupBy("server_id", "database_id", "object_name", "wait_type")
         .agg(
-            F.count_distinct("activity_id").alias("calls"),
+            F.count_distinct("record_id").alias("calls"),
             F.count("*").alias("waits"),
-            F.sum("wait_ms").alias("wait_ms"),
+            F.sum("ms").alias("wait_ms"),
         )
     )

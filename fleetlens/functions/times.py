@@ -64,14 +64,13 @@ def whole_second(time: ColumnLike) -> Column:
     return shifted(moment(datetime.min), tick("second", time))
 
 
-def as_instant(time: ColumnLike) -> Column:
-    """A UTC time without zone as the zoned timestamp that watermarks require."""
-    return F.timestamp_seconds((as_column(time) - moment(_UNIX_EPOCH)).cast("decimal(19,6)"))
-
-
-def from_instant(instant: ColumnLike) -> Column:
-    """The inverse of :func:`as_instant`."""
-    return shifted(moment(_UNIX_EPOCH), F.unix_micros(instant), "microsecond")
+def utc_time(stamp: ColumnLike) -> Column:
+    """An ISO time as UTC without zone; one that names no offset is UTC. Null if it is no time."""
+    stamp = as_column(stamp)
+    micros = F.unix_micros(stamp.try_cast("timestamp_ltz"))
+    converted = shifted(moment(_UNIX_EPOCH), micros, "microsecond")
+    has_offset = F.substring(stamp, -6, 6).rlike(r"[+-]\d\d:\d\d")
+    return F.when(has_offset, converted).otherwise(stamp.try_cast("timestamp_ntz"))
 
 
 def local_time(time: ColumnLike, zone: ColumnLike) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ColumnLike, as_column, using
 
-_PROLOG = r"\A\x{FEFF}?(?:<\?xml\s[^>]*\?>)?"
+_PROLOG = r"\A\x{FEFF}?(?:<\?xml\s[^>]*\?>)?(?:\s*<!DOCTYPE\s[^>\[]*>)?"
 _NON_CHARACTER = r"[\x{FFFE}-\x{FFFF}]"
 _MARKUP = r"""(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>|<(?:[^>"']++|"[^"]*"|'[^']*')*+>"""
 

@@ -1,18 +1,23 @@
 """Parquet tables that are safe to write again. Each expects one writer at a time."""
 
 import secrets
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlens.folders import Folder
 from fleetlens.operators.ranking import last_per_key
+from fleetlens.session import materialize
 
 OWN_VERSIONS_KEPT = 10
 
+_MANIFEST = pa.schema({"partition": pa.string(), "folder": pa.string()})
+
 
 @dataclass(frozen=True)
 class SnapshotTable:
@@ -57,61 +62,120 @@ class SnapshotTable:
         return next((name for name in self._versions() if folder.holds(f"{name}/_SUCCESS")), None)
 
 
+class PartitionedSnapshot:
+    """A table in which chosen partitions are replaced, all or nothing, and the others left alone.
+
+    Every write goes to a new folder, and a manifest then names the current folder of each
+    partition. The ``partition`` column must follow from the others; it is not read back. An
+    instance removes a folder that it wrote itself once none of its last few manifests names it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str):
+        self.spark, self.path, self.schema, self.partition = spark, path, schema, partition
+        self._manifest = SnapshotTable(spark, f"{path}/manifest")
+        self._current = dict(self._manifest.read().collect()) if self._manifest.exists() else {}
+        self._written, self._recent = set(), deque(maxlen=OWN_VERSIONS_KEPT)
+
+    def exists(self) -> bool:
+        return bool(self._current)
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of the partitions that :func:`partitions_of` has named."""
+        wanted = self._current.keys() & (self._current if partitions is None else partitions)
+        folders = [f"{self.path}/{self._current[name]}/{name}" for name in sorted(wanted)]
+        if not folders:
+            return _empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the partitions that they fall into."""
+        version = f"data-{secrets.token_hex(8)}"
+        target = f"{self.path}/{version}"
+        rows.hint("rebalance", self.partition).write.parquet(target, partitionBy=self.partition)
+        replaced = Folder(self.spark, target).names(f"{self.partition}=*")
+        current = self._current | dict.fromkeys(replaced, version)
+        entries = pa.table([list(current), list(current.values())], schema=_MANIFEST)
+        self._manifest.replace(self.spark.createDataFrame(entries).coalesce(1))
+        self._current = current
+        self._written.add(version)
+        self._recent.append(set(current.values()))
+        for unused in self._written.difference(*self._recent):
+            Folder(self.spark, f"{self.path}/{unused}").remove()
+            self._written.remove(unused)
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that only grows and holds each key once.
 
-    The ``partition`` column, if any, must follow from the key and never be null.
+    The ``partition`` columns must follow from the key and hold numbers, dates or plain words.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     key: Sequence[str]
-    partition: str | None = None
-
-    def read(self) -> DataFrame:
-        if not Folder(self.spark, self.path).exists():
-            return self.spark.createDataFrame([], self.schema).where(F.lit(False))
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def insert_missing(self, rows: DataFrame, partitions: tuple | None = None) -> None:
-        """Append those of ``rows``, one per key, whose key the table does not hold yet.
-
-        Only the partitions that ``rows`` fall into are searched. Passing the first and last of
-        them as ``partitions`` saves the pass that finds them.
-        """
+    partition: Sequence[str] = ()
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions; the folders of the others are not even listed."""
+        table = Folder(self.spark, self.path)
+        if partitions is None:
+            folders = [self.path] if table.exists() else []
+        else:
+            folders = [f"{self.path}/{name}" for name in partitions if table.holds(name)]
+        if not folders:
+            return _empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Append those of ``rows``, one per key, whose key their partitions do not hold yet."""
         if Folder(self.spark, self.path).exists():
-            stored = self.read()
-            if self.partition is not None:
-                span = partitions or rows.agg(F.min(self.partition), F.max(self.partition)).first()
-                stored = stored.where(F.col(self.partition).between(*span))
+            rows = materialize(rows)
+            stored = self.read(partitions_of(rows, *self.partition) if self.partition else None)
             rows = rows.join(stored, list(self.key), "left_anti")
+        if self.partition:
+            rows = rows.hint("rebalance", *self.partition)
         # An attempt id of its own keeps this write from publishing what a killed one had staged.
         attempt = secrets.randbelow(2**31)
         writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
-        writer.parquet(self.path, partitionBy=self.partition)
+        writer.parquet(self.path, partitionBy=list(self.partition))
 
 
 class RevisedTable:
     """A table whose rows a stream may correct: each micro-batch appends one ``revision``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        partition: Sequence[str] = ("revision",),
+    ):
         self.key = list(key)
-        self._log = AppendTable(spark, path, f"{schema}, revision bigint", key, "revision")
+        fields = f"{schema}, revision bigint"
+        self._log = AppendTable(spark, path, fields, [*key, "revision"], partition)
 
     def revise(self, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch. If it is replayed after a failure, only what is missing is added."""
-        numbered = rows.withColumn("revision", F.lit(batch_id))
-        self._log.insert_missing(numbered, partitions=(batch_id, batch_id))
-
-    def revisions(self) -> DataFrame:
-        return self._log.read()
+        self._log.insert_missing(rows.withColumn("revision", F.lit(batch_id).cast("bigint")))
 
-    def revision(self, batch_id: int) -> DataFrame:
-        return self.revisions().where(F.col("revision") == batch_id)
+    def revisions(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        return self._log.read(partitions)
 
     def read(self) -> DataFrame:
         """Each key's last revision, unless its column ``withdrawn`` takes it out of the table."""
         standing = last_per_key(self.revisions(), self.key, ["revision"])
         return standing.where(~F.col("withdrawn")).drop("withdrawn", "revision")
+
+
+def partitions_of(rows: DataFrame, *columns: str) -> list[str]:
+    """The folders, such as ``server_group=0/day=2024-03-10``, that rows fall into."""
+    levels = (F.concat_ws("=", F.lit(name), name) for name in columns)
+    folders = rows.select(*columns).distinct().select(F.concat_ws("/", *levels))
+    return [folder for (folder,) in folders.collect()]
+
+
+def _empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    return spark.createDataFrame([], schema).where(F.lit(False))

@@ -14,7 +14,7 @@ from fleetlens.alerts.throttling import (
     readings_per_action,
     with_reasons,
 )
-from fleetlens.session import output_folder
+from fleetlens.session import materialize, output_folder
 from fleetlens.sinks.tables import RevisedTable
 from fleetlens.sources.tables import Source
 from fleetlens.streaming.runner import read_stream, run
@@ -54,9 +54,9 @@ def stream_alert_outbox(
     )
     lines = read_stream(spark, source, "monitor_log", files_per_batch)
     # A batch reaches its function already scanned, so the filter has to be part of the stream.
-    writer = lines.where(F.col("origin") == "check").writeStream
+    checks = lines.where(F.col("origin") == "check")
     add = partial(_add, source, timeline, outbox)
-    run(spark, writer.foreachBatch(add), f"{folder}/checkpoints/alert_outbox", every)
+    run(checks, add, f"{folder}/checkpoints/alert_outbox", every)
     return outbox.read()
 
 
@@ -64,17 +64,18 @@ def _add(
     source: Source, timeline: Timeline, outbox: RevisedTable, lines: DataFrame, batch_id: int
 ) -> None:
     """Decide the batch's readings and those that they precede; put what changed in the outbox."""
-    if timeline.has_finished(batch_id):
+    arrived = materialize(readings_per_action(lines, source))
+    if (stored := timeline.to_redo(arrived, batch_id)) is None:
         return
-    arrived = readings_per_action(lines, source)
-    stored = timeline.to_redo(arrived, batch_id).withColumn("earlier_reason", F.col("reason"))
+    stored = stored.withColumn("earlier_reason", F.col("reason"))
     unseen = arrived.join(stored, outbox.key, "left_anti")
     readings = stored.drop("reason", "before").unionByName(unseen, allowMissingColumns=True)
     resume_from = F.min_by("before", F.struct(*IN_ORDER)).alias("before")
     throttles = stored.groupBy(*BINDING).agg(resume_from)
-    timeline.rows.revise(with_reasons(readings, throttles), batch_id)
+    decided = materialize(with_reasons(readings, throttles))
+    timeline.store(decided, batch_id)
 
     reason = F.col("reason")
-    changed = timeline.rows.revision(batch_id).where(~reason.eqNullSafe(F.col("earlier_reason")))
+    changed = decided.where(~reason.eqNullSafe(F.col("earlier_reason")))
     outbox.revise(changed.select(*ALERT, reason.isNull().alias("withdrawn")), batch_id)
-    timeline.finish(batch_id)
+    timeline.finish(decided, batch_id)

@@ -6,16 +6,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.defaults import WATCHED_DATABASE_ID
-from fleetlens.events.documents import REQUEST_EVENTS, WAIT_EVENTS, event_time, file_events, number
+from fleetlens.events.documents import (
+    REQUEST_EVENTS,
+    WAIT_EVENTS,
+    event_time,
+    file_events,
+    file_records,
+    number,
+)
 from fleetlens.events.failures import ABORTED, LAST_INFORMATIONAL_SEVERITY
 from fleetlens.events.page_splits import LAST_UNTRACKED_DATABASE_ID
-from fleetlens.functions.columns import evaluated_once
 from fleetlens.session import output_folder
+from fleetlens.sinks.tables import AppendTable
 from fleetlens.sources.tables import Source
-from fleetlens.streaming.runner import LATENESS, read_stream, run, without_repeats
+from fleetlens.streaming.cells import CELL, CELL_FIELDS, cell
+from fleetlens.streaming.runner import read_stream, run
 
 UNREADABLE = "unreadable"
 
+_FIELDS = f"""
+    session_name string, record_id bigint, server_id bigint, record_name string,
+    event_time timestamp_ntz, duration bigint, payload string, {CELL_FIELDS}
+"""
+
 
 def capture_sessions(database_id: int, slower_than_us: int) -> dict[str, Column]:
     """Each session's name with the test that its events pass."""
@@ -39,46 +52,37 @@ def stream_event_capture(
     output: str | None = None,
     database_id: int = WATCHED_DATABASE_ID,
     slower_than_us: int = 5_000,
-    lateness: timedelta = LATENESS,
     files_per_batch: int | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Route events to sessions for errors, timeouts, deadlocks, slow calls, page splits and waits.
 
-    Each session is a folder ``captures/session_name=<name>``. Records that cannot be read go, with
-    their payload, to the side table ``captures/session_name=unreadable``; sharing the sink lets
-    one pass over the events and one commit serve both.
+    Each session is a folder ``captures/session_name=<name>`` that holds its events with their whole
+    payload. Records that cannot be read go to the side table ``captures/session_name=unreadable``.
+    A record is checked against those collected on its own day, so it counts once however late it
+    is.
     """
     folder = output_folder(spark, output)
-    is_unreadable = F.col("event").isNull()
+    key, partition = ["session_name", "record_id"], ["session_name", *CELL]
+    captures = AppendTable(spark, f"{folder}/captures", _FIELDS, key, partition)
     tests = capture_sessions(database_id, slower_than_us)
     joined = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
-    sessions = F.when(is_unreadable, F.lit([UNREADABLE])).otherwise(joined)
-    captured = (
-        file_events(read_stream(spark, source, "event_records", files_per_batch))
-        .select("*", evaluated_once(sessions=sessions))
-        .where(F.array_size("sessions") > 0)
-        .withColumns(
-            {
-                "event_time": event_time(),
-                "duration": number("data", "duration"),
-                "payload": F.when(is_unreadable, F.col("payload")),
-            }
-        )
-        .drop("event", "target_name", "ms_ticks")
-        .transform(without_repeats, "record_id", "collected_at", lateness)
-        .select(
-            F.explode("sessions").alias("session_name"),
+    sessions = F.when(F.col("event").isNull(), F.lit([UNREADABLE])).otherwise(joined)
+
+    def capture(records: DataFrame, _batch_id: int) -> None:
+        captured = file_events(records).select(
+            F.explode(sessions).alias("session_name"),
             "record_id",
             "server_id",
             "record_name",
-            "event_time",
-            "duration",
+            event_time().alias("event_time"),
+            number("data", "duration").alias("duration"),
             "payload",
+            *cell("collected_at"),
         )
-    )
-    path = f"{folder}/captures"
-    writer = captured.writeStream.format("parquet").partitionBy("session_name").option("path", path)
-    run(spark, writer, f"{folder}/checkpoints/captures", every)
-    stored = spark.read.schema(captured.schema).parquet(path).select(*captured.columns)
-    return stored.where(F.col("session_name") != UNREADABLE).drop("payload")
+        captures.insert_missing(captured.distinct())
+
+    records = read_stream(spark, source, "event_records", files_per_batch)
+    run(file_records(records), capture, f"{folder}/checkpoints/captures", every)
+    readable = captures.read().where(F.col("session_name") != UNREADABLE)
+    return readable.select(*key, "server_id", "record_name", "event_time", "duration")

@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.defaults import WATCHED_DATABASE_ID
+from fleetlens.events.activities import ACTIVITY, LONGEST_REQUEST, with_every_request
 from fleetlens.events.documents import (
     REQUEST_EVENTS,
     WAIT_EVENTS,
@@ -13,14 +14,26 @@ from fleetlens.events.documents import (
     code_name,
     event_time,
     file_events,
+    file_records,
     number,
 )
 from fleetlens.functions.columns import evaluated_once
-from fleetlens.functions.numbers import whole_ratio
-from fleetlens.functions.times import tick
-from fleetlens.session import output_folder
+from fleetlens.functions.times import shifted
+from fleetlens.session import materialize, output_folder
+from fleetlens.sinks.tables import AppendTable, partitions_of
 from fleetlens.sources.tables import Source
-from fleetlens.streaming.runner import LATENESS, read_stream, run, without_repeats
+from fleetlens.streaming.cells import CELL, CELL_FIELDS, DAY, cell
+from fleetlens.streaming.runner import read_stream, run
+
+_EVENT_FIELDS = f"""
+    record_id bigint, server_id bigint, record_name string, activity_id string,
+    event_time timestamp_ntz, wait_type string, duration bigint, {CELL_FIELDS}
+"""
+_PAIR_FIELDS = f"""
+    wait_record_id bigint, request_record_id bigint, server_id bigint, activity_id string,
+    wait_time timestamp_ntz, request_time timestamp_ntz, wait_type string, wait_ms bigint,
+    request_us bigint, {CELL_FIELDS}
+"""
 
 
 def stream_wait_causality(
@@ -28,65 +41,59 @@ def stream_wait_causality(
     source: Source,
     output: str | None = None,
     database_id: int = WATCHED_DATABASE_ID,
-    longest_request: timedelta = timedelta(hours=1),
-    lateness: timedelta = LATENESS,
+    longest_request: timedelta = LONGEST_REQUEST,
     files_per_batch: int | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Append each wait, with the request of the same activity, to the ``request_waits`` table.
 
-    A request is logged when it ends, so its waits lie up to ``longest_request`` before it. Either
-    side may arrive first.
+    A request is logged when it ends, so its waits lie up to ``longest_request`` before it. Both are
+    kept in ``activity_events``, so either side may arrive first, by any length of time.
     """
-    folder = output_folder(spark, output)
-    records = read_stream(spark, source, "event_records", files_per_batch)
+    folder, pair = output_folder(spark, output), ["wait_record_id", "request_record_id"]
+    events = AppendTable(spark, f"{folder}/activity_events", _EVENT_FIELDS, ["record_id"], CELL)
+    pairs = AppendTable(spark, f"{folder}/request_waits", _PAIR_FIELDS, pair, CELL)
     span = int(longest_request.total_seconds())
+    days_around = F.sequence(*(shifted("event_time", by).cast("date") for by in (-span, span)))
+
+    def match(records: DataFrame, _batch_id: int) -> None:
+        arrived = materialize(_activity_events(records, database_id))
+        events.insert_missing(arrived)
+        nearby = events.read(partitions_of(arrived.withColumn(DAY, F.explode(days_around)), *CELL))
+        pairs.insert_missing(_pairs(nearby.join(arrived, ACTIVITY, "left_semi"), longest_request))
+
+    records = read_stream(spark, source, "event_records", files_per_batch)
+    checkpoint = f"{folder}/checkpoints/request_waits"
+    run(file_records(records, WAIT_EVENTS + REQUEST_EVENTS), match, checkpoint, every)
+    return pairs.read().drop(*CELL)
 
-    def side(role: str, names: tuple[str, ...], *columns: Column) -> DataFrame:
-        key, time = f"{role}_record_id", f"{role}_time"
-        return (
-            file_events(records, names)
-            .where(number("action", "database_id") == database_id)
-            .select(
-                F.col("record_id").alias(key),
-                "server_id",
-                evaluated_once(activity_id=activity_id(), **{time: event_time()}),
-                *columns,
-            )
-            .dropna(subset=["activity_id", time])
-            .transform(without_repeats, key, time, lateness, f"{role}_instant")
-            .withColumn("period", whole_ratio(tick("second", time), span))
-        )
 
-    waits = side(
-        "wait",
-        WAIT_EVENTS,
-        code_name("wait_type").alias("wait_type"),
-        number("data", "duration").alias("wait_ms"),
+def _activity_events(records: DataFrame, database_id: int) -> DataFrame:
+    fields = evaluated_once(
+        activity_id=activity_id(),
+        event_time=event_time(),
+        wait_type=code_name("wait_type"),
+        duration=number("data", "duration"),
+    )
+    return (
+        file_events(records)
+        .where(number("action", "database_id") == database_id)
+        .select("record_id", "server_id", "record_name", fields)
+        .dropna(subset=["activity_id", "event_time"])
+        .distinct()
+        .select("*", *cell("event_time"))
     )
-    # With the period in the join key, an activity id that is used over and over is spread across
-    # tasks. A request's waits are in its own period or the one before.
-    requests = side("request", REQUEST_EVENTS, number("data", "duration").alias("request_us"))
-    requests = requests.withColumn("period", F.explode(F.array("period", F.col("period") - 1)))
-    same_activity = [
-        F.col(f"wait.{name}") == F.col(f"request.{name}")
-        for name in ("server_id", "activity_id", "period")
-    ]
-    ended = F.col("request_instant")
-    during = F.col("wait_instant").between(ended - F.expr(f"INTERVAL {span} SECONDS"), ended)
-    joined = waits.alias("wait").join(requests.alias("request"), [*same_activity, during])
-    pairs = joined.select(
-        "wait_record_id",
-        "request_record_id",
-        "wait.server_id",
-        "wait.activity_id",
-        "wait_time",
-        "request_time",
+
+
+def _pairs(events: DataFrame, longest_request: timedelta) -> DataFrame:
+    return with_every_request(events, longest_request, "duration").select(
+        F.col("record_id").alias("wait_record_id"),
+        F.col("request.record_id").alias("request_record_id"),
+        *ACTIVITY,
+        F.col("event_time").alias("wait_time"),
+        F.col("request.event_time").alias("request_time"),
         "wait_type",
-        "wait_ms",
-        "request_us",
+        F.col("duration").alias("wait_ms"),
+        F.col("request.duration").alias("request_us"),
+        *CELL,
     )
-    path = f"{folder}/request_waits"
-    writer = pairs.writeStream.format("parquet").option("path", path)
-    run(spark, writer, f"{folder}/checkpoints/request_waits", every)
-    return spark.read.schema(pairs.schema).parquet(path)

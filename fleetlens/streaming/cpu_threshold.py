@@ -1,17 +1,27 @@
 """Sustained high CPU, as opposed to a single spike."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.defaults import HIGH_CPU_PCT
-from fleetlens.functions.times import from_instant
+from fleetlens.functions.times import moment, shifted, tick
 from fleetlens.logs.findings import cpu_readings
-from fleetlens.session import output_folder
-from fleetlens.sinks.tables import RevisedTable
+from fleetlens.session import materialize, output_folder
+from fleetlens.sinks.tables import AppendTable, RevisedTable, partitions_of
 from fleetlens.sources.tables import Source
-from fleetlens.streaming.runner import LATENESS, read_stream, run, without_repeats
+from fleetlens.streaming.cells import CELL, CELL_FIELDS, cell
+from fleetlens.streaming.runner import read_stream, run
+
+_WINDOW = ["server_id", "window_start"]
+_READING_FIELDS = f"""
+    line_id bigint, server_id bigint, window_start timestamp_ntz, cpu_pct double, {CELL_FIELDS}
+"""
+_WINDOW_FIELDS = """
+    server_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, readings bigint,
+    avg_cpu double, max_cpu double, withdrawn boolean
+"""
 
 
 def stream_cpu_threshold(
@@ -20,38 +30,37 @@ def stream_cpu_threshold(
     output: str | None = None,
     above_pct: float = HIGH_CPU_PCT,
     window_minutes: int = 5,
-    lateness: timedelta = LATENESS,
     files_per_batch: int | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Flag the windows in which a server's mean CPU is too high, in ``high_cpu_windows``.
 
-    A window is flagged as soon as its readings say so, without waiting for stragglers. A late
-    reading revises it, and withdraws it if the mean falls back.
+    A window is flagged as soon as its readings say so, without waiting for stragglers. Readings are
+    kept in ``cpu_readings``, so one of any age revises its window, or withdraws it.
     """
     folder = output_folder(spark, output)
-    windows = (
-        cpu_readings(read_stream(spark, source, "monitor_log", files_per_batch))
-        .transform(without_repeats, "line_id", "logged_at", lateness)
-        .groupBy("server_id", F.window("instant", f"{window_minutes} minutes"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("cpu_pct").alias("avg_cpu"),
-            F.max("cpu_pct").alias("max_cpu"),
-        )
-        .select(
-            "server_id",
-            from_instant("window.start").alias("window_start"),
-            from_instant("window.end").alias("window_end"),
-            "readings",
-            "avg_cpu",
-            "max_cpu",
-            # Rounded, so that the order of a floating-point sum cannot tip a mean over the limit.
-            (F.round("avg_cpu", 9) <= above_pct).alias("withdrawn"),
-        )
+    readings = AppendTable(spark, f"{folder}/cpu_readings", _READING_FIELDS, ["line_id"], CELL)
+    flagged = RevisedTable(spark, f"{folder}/high_cpu_windows", _WINDOW_FIELDS, _WINDOW)
+    minute = tick("minute", "logged_at")
+    start = shifted(moment(datetime.min), (minute - minute % window_minutes) * 60)
+    figures = (
+        F.count("*").alias("readings"),
+        F.avg("cpu_pct").alias("avg_cpu"),
+        F.max("cpu_pct").alias("max_cpu"),
     )
-    key = ["server_id", "window_start"]
-    table = RevisedTable(spark, f"{folder}/high_cpu_windows", windows.schema.toDDL(), key)
-    writer = windows.writeStream.outputMode("update").foreachBatch(table.revise)
-    run(spark, writer, f"{folder}/checkpoints/high_cpu_windows", every)
-    return table.read()
+    verdict = {
+        "window_end": shifted("window_start", window_minutes, "minute"),
+        # Rounded, so that the order of a floating-point sum cannot tip a mean over the limit.
+        "withdrawn": F.round("avg_cpu", 9) <= above_pct,
+    }
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        placed = batch.withColumn("window_start", start).drop("logged_at")
+        arrived = materialize(placed.distinct().select("*", *cell("window_start")))
+        readings.insert_missing(arrived)
+        touched = readings.read(partitions_of(arrived, *CELL)).join(arrived, _WINDOW, "left_semi")
+        flagged.revise(touched.groupBy(_WINDOW).agg(*figures).withColumns(verdict), batch_id)
+
+    lines = read_stream(spark, source, "monitor_log", files_per_batch)
+    run(cpu_readings(lines), revise, f"{folder}/checkpoints/high_cpu_windows", every)
+    return flagged.read()

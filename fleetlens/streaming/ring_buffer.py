@@ -5,15 +5,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.events.documents import REQUEST_EVENTS, event_time, file_events
+from fleetlens.events.documents import REQUEST_EVENTS, event_time, file_events, file_records
 from fleetlens.functions.columns import evaluated_once
 from fleetlens.operators.ranking import top_rows
-from fleetlens.session import output_folder
-from fleetlens.sinks.tables import SnapshotTable
+from fleetlens.session import materialize, output_folder
+from fleetlens.sinks.tables import PartitionedSnapshot
 from fleetlens.sources.tables import Source
+from fleetlens.streaming.cells import SERVER_GROUP, server_group, server_groups_of
 from fleetlens.streaming.runner import read_stream, run
 
 BUFFERED_EVENTS = (*REQUEST_EVENTS, "sql_batch_starting", "sql_statement_completed")
+BUFFER_FIELDS = """
+    server_id bigint, buffer_rank int, record_id bigint, record_name string,
+    event_time timestamp_ntz
+"""
 
 
 def stream_ring_buffer(
@@ -27,24 +32,23 @@ def stream_ring_buffer(
     """Keep each server's newest calls and statements, by event time, in the ``ring_buffer`` table.
 
     Merging a batch into the buffer twice changes nothing, so a replayed batch does no harm, and no
-    event is ever too late: an old one simply finds no place.
+    event is ever too late: an old one simply finds no place. A batch rewrites only the groups of
+    servers from which it has events.
     """
     folder = output_folder(spark, output)
-    buffer = SnapshotTable(spark, f"{folder}/ring_buffer")
-    events = (
-        file_events(read_stream(spark, source, "event_records", files_per_batch), BUFFERED_EVENTS)
-        .select("server_id", "record_id", "record_name", evaluated_once(event_time=event_time()))
-        .where(F.col("event_time").isNotNull())
-    )
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    buffer = PartitionedSnapshot(spark, f"{folder}/ring_buffer", BUFFER_FIELDS, SERVER_GROUP)
+
+    def merge(records: DataFrame, _batch_id: int) -> None:
+        time = evaluated_once(event_time=event_time())
+        events = file_events(records).select("server_id", "record_id", "record_name", time)
+        events = events.dropna(subset="event_time")
         if buffer.exists():
-            batch = batch.unionByName(buffer.read().drop("buffer_rank"))
-        buffer.replace(newest_events(batch, capacity))
+            events = materialize(events)
+            events = events.unionByName(buffer.read(server_groups_of(events)).drop("buffer_rank"))
+        buffer.replace(newest_events(events, capacity).select("*", server_group()))
 
-    run(spark, events.writeStream.foreachBatch(merge), f"{folder}/checkpoints/ring_buffer", every)
-    if not buffer.exists():
-        return newest_events(spark.createDataFrame([], events.schema), capacity)
+    records = read_stream(spark, source, "event_records", files_per_batch)
+    run(file_records(records, BUFFERED_EVENTS), merge, f"{folder}/checkpoints/ring_buffer", every)
     return buffer.read()
 
 

@@ -1,42 +1,15 @@
 """Reading a feed as a stream and running a streaming query."""
 
-import logging
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from fleetlens.functions.columns import ColumnLike
-from fleetlens.functions.times import as_instant
-from fleetlens.session import SHUFFLE_SETTING, ship_with_tasks, task_count
 from fleetlens.sources.schemas import SCHEMAS
 from fleetlens.sources.tables import Source, locate
 
-ship_with_tasks(__name__)
-
-log = logging.getLogger(__name__)
-_starting = threading.Lock()
-
-# How far behind the newest row a row may arrive and still count; state is kept that long. Servers
-# retain events for a week, so by default even a full resend in any order is in time.
-LATENESS = timedelta(days=14)
-
-# Used for a stream unless the session says otherwise. State lives on disk instead of on the heap,
-# and since no job here waits for the watermark to emit, a batch without data would be wasted.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+# A backlog is worked off in batches of about this size for each core.
+BATCH_BYTES_PER_CORE = 1 << 30
 
 
 def read_stream(
@@ -47,65 +20,32 @@ def read_stream(
     if isinstance(location, DataFrame):
         return location
     reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams only from folders and patterns; as a pattern, a single file is accepted too.
     parent, slash, name = location.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-def without_repeats(
-    rows: DataFrame, key: str, time: ColumnLike, lateness: timedelta, instant: str = "instant"
-) -> DataFrame:
-    """Drop rows that were delivered before, remembering each ``key`` for ``lateness``.
-
-    Adds the watermarked column ``instant``, which holds ``time``. In a stream Spark sends every
-    copy of a row to the same task, so a flood of copies is first thinned out where it is read.
-    """
-    return (
-        rows.mapInArrow(partial(_first_of_each, key), rows.schema)
-        .withColumn(instant, as_instant(time))
-        .withWatermark(instant, f"{int(lateness.total_seconds())} seconds")
-        .dropDuplicates([key, instant])
-    )
-
-
-def _first_of_each(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
-
-
 def run(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: timedelta | None = None
+    rows: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: timedelta | None = None,
 ) -> None:
-    """Process what has arrived and return, or with ``every`` go on at that pace until stopped."""
+    """Process what has arrived and return, or with ``every`` go on at that pace until stopped.
+
+    After a failure, ``process`` gets the last batch again, with the same number.
+    """
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     if every is None:
-        writer = writer.trigger(availableNow=True)
+        query = writer.trigger(availableNow=True).start()
     else:
-        writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-    with _starting, _defaults(spark, {**STREAM_SETTINGS, SHUFFLE_SETTING: str(task_count(spark))}):
-        query = writer.option("checkpointLocation", checkpoint).start()
+        query = writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    too_late = sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    if too_late:
-        log.warning("%d rows came later than allowed and were not counted.", too_late)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment; a query takes its own copy of them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -12,8 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.folders import Folder
 from fleetlens.operators.ranking import last_per_key
-from fleetlens.sinks.tables import RevisedTable, SnapshotTable
+from fleetlens.session import materialize
+from fleetlens.sinks.tables import PartitionedSnapshot, RevisedTable
+from fleetlens.streaming.cells import (
+    CELL,
+    CELL_FIELDS,
+    DAY,
+    SERVER_GROUP,
+    cell,
+    server_group,
+    server_groups_of,
+)
 
 
 class Timeline:
@@ -23,39 +34,43 @@ class Timeline:
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], order: Sequence[str]
     ):
         self.key, self.order = list(key), list(order)
-        self.rows = RevisedTable(spark, f"{path}/rows", schema, [*key, *order])
-        self._newest = SnapshotTable(spark, f"{path}/newest")
+        stored, numbered = f"{schema}, {CELL_FIELDS}", f"{schema}, revision bigint"
+        self.rows = RevisedTable(spark, f"{path}/rows", stored, [*key, *order], CELL)
+        self._cells = Folder(spark, f"{path}/rows")
+        self._newest = PartitionedSnapshot(spark, f"{path}/newest", numbered, SERVER_GROUP)
 
-    def has_finished(self, batch_id: int) -> bool:
-        """Whether Spark is replaying a batch that was stored to the end."""
-        if not self._newest.exists():
-            return False
-        return not self._newest.read().where(F.col("revision") >= batch_id).isEmpty()
-
-    def to_redo(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+    def to_redo(self, arrived: DataFrame, batch_id: int) -> DataFrame | None:
         """The stored rows from each key's first arrival on, and in any case its newest row.
 
-        The ``before`` of the first of them is where the key's work resumes.
+        The ``before`` of the first of them is where the key's work resumes. Punctual rows need
+        only the newest; a late one reads the later days of its own group of servers. The result is
+        None if Spark is replaying a batch that was stored to the end.
         """
-        earlier = self.rows.revisions().where(F.col("revision") < batch_id)
         if not self._newest.exists():
-            return earlier.drop("revision")
-        time = self.order[0]
-        starts = arrived.groupBy(*self.key).agg(F.min(time).alias("_start"))
-        displaced = (
-            # This bound reaches the scan, so the files of older batches are skipped.
-            earlier.where(F.col(time) >= starts.agg(F.min("_start")).scalar())
-            .join(starts, self.key)
-            .where(F.col(time) >= F.col("_start"))
-            .drop("_start")
-        )
-        newest = self._newest.read().join(starts, self.key, "left_semi")
-        candidates = displaced.unionByName(newest)
-        return last_per_key(candidates, self.rows.key, ["revision"]).drop("revision")
-
-    def finish(self, batch_id: int) -> None:
+            return self._newest.read().drop("revision")
+        time, start = F.col(self.order[0]), F.col("_start")
+        starts = materialize(arrived.groupBy(self.key).agg(F.min(time).alias("_start")))
+        newest = materialize(self._newest.read(server_groups_of(starts)).join(starts, self.key))
+        if not newest.where(F.col("revision") >= batch_id).isEmpty():
+            return None
+        late = newest.where(time > start).select(cell(start)).groupBy(SERVER_GROUP)
+        cells = [
+            f"{SERVER_GROUP}={group}/{day}"
+            for group, first_day in late.agg(F.min(DAY).cast("string")).collect()
+            for day in self._cells.names(f"{SERVER_GROUP}={group}/{DAY}=*")
+            if day >= f"{DAY}={first_day}"
+        ]
+        earlier = self.rows.revisions(cells).where(F.col("revision") < batch_id).drop(*CELL)
+        candidates = earlier.join(starts, self.key).where(time >= start).unionByName(newest)
+        return last_per_key(candidates, self.rows.key, ["revision"]).drop("revision", "_start")
+
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        self.rows.revise(rows.select("*", *cell(self.order[0])), batch_id)
+
+    def finish(self, rows: DataFrame, batch_id: int) -> None:
         """Note each key's newest row. This comes last in a batch and marks it as stored."""
-        rows = self.rows.revision(batch_id)
+        rows = rows.withColumn("revision", F.lit(batch_id).cast("bigint"))
         if self._newest.exists():
-            rows = rows.unionByName(self._newest.read())
-        self._newest.replace(last_per_key(rows, self.key, [*self.order, "revision"]))
+            rows = rows.unionByName(self._newest.read(server_groups_of(rows)))
+        newest = last_per_key(rows, self.key, [*self.order, "revision"])
+        self._newest.replace(newest.select("*", server_group()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.slices import with_previous
 from fleetlens.operators.snapshots import change
-from fleetlens.session import output_folder
+from fleetlens.session import materialize, output_folder
 from fleetlens.sources.tables import Source
 from fleetlens.streaming.runner import read_stream, run
 from fleetlens.streaming.timeline import Timeline
@@ -42,8 +42,8 @@ def stream_wait_deltas(
     folder = output_folder(spark, output)
     timeline = Timeline(spark, f"{folder}/wait_deltas", _STORED_FIELDS, _COUNTER, ["captured_at"])
     samples = read_stream(spark, source, "wait_samples", files_per_batch)
-    writer = samples.select(*_COUNTER, *_READING).writeStream.foreachBatch(partial(_add, timeline))
-    run(spark, writer, f"{folder}/checkpoints/wait_deltas", every)
+    checkpoint = f"{folder}/checkpoints/wait_deltas"
+    run(samples.select(*_COUNTER, *_READING), partial(_add, timeline), checkpoint, every)
     return timeline.rows.read().select(
         *_COUNTER,
         "captured_at",
@@ -55,10 +55,10 @@ def stream_wait_deltas(
 
 def _add(timeline: Timeline, arrived: DataFrame, batch_id: int) -> None:
     """Revise the intervals that begin or end at a reading of the batch."""
-    if timeline.has_finished(batch_id):
+    if (stored := timeline.to_redo(arrived, batch_id)) is None:
         return
     both_ends = F.array_compact(F.array("before", F.struct(*_READING)))
-    neighbours = timeline.to_redo(arrived, batch_id).select(*_COUNTER, F.inline(both_ends))
+    neighbours = stored.select(*_COUNTER, F.inline(both_ends))
     readings = (
         arrived.withColumn("is_new", F.lit(True))
         .union(neighbours.withColumn("is_new", F.lit(False)))
@@ -66,7 +66,7 @@ def _add(timeline: Timeline, arrived: DataFrame, batch_id: int) -> None:
         .agg(F.max("is_new").alias("is_new"))
     )
     has_risen = F.col("before").isNotNull() & (F.col("waits") > 0) & (F.col("wait_ms") > 0)
-    intervals = (
+    intervals = materialize(
         with_previous(readings, _COUNTER, ["captured_at"], F.struct(*_READING, "is_new"), "earlier")
         .where(F.col("is_new") | F.col("earlier.is_new"))
         .select(
@@ -76,5 +76,5 @@ def _add(timeline: Timeline, arrived: DataFrame, batch_id: int) -> None:
         )
         .withColumn("withdrawn", ~has_risen)
     )
-    timeline.rows.revise(intervals, batch_id)
-    timeline.finish(batch_id)
+    timeline.store(intervals, batch_id)
+    timeline.finish(intervals, batch_id)

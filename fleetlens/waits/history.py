@@ -26,7 +26,7 @@ class WaitHistory:
                 capture_date date
             """,
             key=["server_id", "captured_at", "wait_type"],
-            partition="capture_date",
+            partition=["capture_date"],
         )
         self.batches = AppendTable(
             spark,

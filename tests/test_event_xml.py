@@ -5,7 +5,12 @@ from xml.sax.saxutils import escape
 
 from fleetlens.events import documents
 from fleetlens.events.cpu import SCHEDULER_RING, cpu_history
-from fleetlens.events.deadlocks import deadlock_graph_table
+from fleetlens.events.deadlocks import (
+    deadlock_graph_table,
+    deadlock_hotspots,
+    deadlock_participants,
+)
+from fleetlens.events.failures import error_event_log, timeout_waits
 from fleetlens.events.page_splits import page_split_hotspots
 from fleetlens.events.statements import query_baseline_capture, slow_query_log
 from fleetlens.sinks.tables import SnapshotTable
@@ -112,6 +117,60 @@ def test_deadlocks_in_every_layout_replace_the_earlier_table(spark, source, tmp_
     assert values(unreadable, "record_id") == [2, 2, 3]
 
 
+def test_a_deadlock_counts_once_from_either_source_or_both(spark, source, tmp_path):
+    name = "xml_deadlock_report"
+    graph = (
+        '<deadlock><victim-list><victimProcess id="p2"/></victim-list><process-list>'
+        '<process id="p2" spid="52"><inputbuf> a &lt; b</inputbuf></process>'
+        '<process id="p1" spid="x"/></process-list><resource-list><keylock objectname="t">'
+        '<owner-list><owner id="p1"/></owner-list><waiter-list><waiter id="p2"/></waiter-list>'
+        "</keylock></resource-list></deadlock>"
+    )
+    events = [event_xml(name, f"0{hour}:00", {"xml_report": graph}) for hour in (1, 2, 3)]
+    escaped = event_xml(name, "02:00", {"xml_report": escape(graph)})
+    in_files = (record(n, name, payload) for n, payload in enumerate([escaped, events[2], "<"]))
+    source.add("event_records", dump(9, "system_health", *events[:2]), *in_files)
+    assert values(deadlock_hotspots(spark, source), "object_name", "deadlocks") == [("t", 3)]
+    for _ in range(2):
+        found = deadlock_participants(spark, source, tmp_path)
+    assert values(found, "session_id", "is_victim", "input_text", "waits_on", "blocked_by") == (
+        3 * [(None, False, None, None, None)] + 3 * [(52, True, " a < b", "t", "p1")]
+    )
+    assert SnapshotTable(spark, f"{tmp_path}/deadlock_graphs").read().count() == 3
+    assert SnapshotTable(spark, f"{tmp_path}/unreadable_deadlock_graphs").read().count() == 1
+
+
+def test_a_reused_activity_id_ties_an_event_only_to_its_own_call(spark, source, tmp_path):
+    events = [
+        ("rpc_completed", "2024-03-04 10:00", {"result": 2, "object_name": "last week"}),
+        ("wait_completed", "09:00", {"duration": 1}),
+        ("sql_batch_completed", "09:01", {"batch_text": "fine"}),
+        ("wait_completed", "09:30", {"duration": 100}),
+        ("error_reported", "10:00", {"severity": 16}),
+        ("rpc_completed", "10:00", {"result": 2, "object_name": "own", "statement": "EXEC own"}),
+        ("rpc_completed", "10:00", {"result": 2, "object_name": "tied"}),
+        ("error_reported", "10:01", {"severity": 11}),
+        ("rpc_completed", "11:02", {"result": 2, "object_name": "too late"}),
+    ]
+    actions = {"database_id": 5, "attach_activity_id": "A" * 36}
+    for number, (name, time, data) in enumerate(events):
+        source.add("event_records", record(number, name, event_xml(name, time, data, actions)))
+    source.add("event_records", record(99, "error_reported", "<event"))
+    waited = values(timeout_waits(spark, source), "object_name", "calls", "wait_ms")
+    assert waited == [("own", 1, 100)]
+    errors = values(error_event_log(spark, source, tmp_path), "record_id", "sql_text")
+    assert errors == [(4, "EXEC own"), (7, None)]
+    assert all(values(SnapshotTable(spark, f"{tmp_path}/error_log").read(), "payload"))
+    assert SnapshotTable(spark, f"{tmp_path}/unreadable_error_events").read().count() == 1
+
+
+def test_a_document_type_and_a_time_offset_are_understood(spark, source):
+    payload = "<!DOCTYPE event>" + event_xml("e", "10:00").replace('Z"', '+02:00"')
+    source.add("event_records", record(1, "e", payload))
+    events = documents.file_events(source["event_records"])
+    assert values(events.withColumn("time", documents.event_time()), "time") == [at("08:00")]
+
+
 def test_the_first_reading_of_a_cpu_record_counts(spark, source):
     def reading(record_id, number, health, ticks):
         event = f"<SchedulerMonitorEvent>{health}</SchedulerMonitorEvent>"

@@ -51,9 +51,16 @@ def test_elapsed_counts_boundaries_and_ignores_daylight_saving(check):
     check(times.elapsed("minute", "a", "b"), "a timestamp_ntz, b timestamp_ntz", cases)
 
 
-def test_instants_convert_back_without_loss(check):
-    moments = [at("02:30:00.000001"), at("1960-05-01 00:00:00.5"), None]
-    check(times.from_instant(times.as_instant("a")), "a timestamp_ntz", dict(zip(moments, moments)))
+def test_times_with_an_offset_are_converted_to_utc(check):
+    cases = {
+        "2024-03-10T02:30:00.000001Z": at("02:30:00.000001"),
+        "2024-03-10T02:30:00": at("02:30"),
+        "2024-03-10T04:30:00.5+02:00": at("02:30:00.5"),
+        "1960-04-30T19:00:00-05:00": at("1960-05-01 00:00"),
+        "soon+02:00": None,
+        None: None,
+    }
+    check(times.utc_time("a"), "a string", cases)
 
 
 def test_a_zoned_moment_is_read_as_utc(check):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.session import CHECKPOINT_SETTING, output_folder, shared_folder
 from fleetlens.sinks import tables
 from fleetlens.sinks.files import safe_file_name, write_csv_files, write_files
-from fleetlens.sinks.tables import AppendTable, RevisedTable, SnapshotTable
+from fleetlens.sinks.tables import AppendTable, PartitionedSnapshot, RevisedTable, SnapshotTable
 from tests.support.tables import values
 
 
@@ -39,7 +39,9 @@ def test_only_versions_of_the_same_run_are_cleared_away(spark, tmp_path, monkeyp
 
 def test_appends_skip_stored_keys_and_what_a_killed_write_staged(spark, tmp_path):
     folder = tmp_path / "table"
-    table = AppendTable(spark, str(folder), "id bigint, tens bigint", key=["id"], partition="tens")
+    table = AppendTable(
+        spark, str(folder), "id bigint, tens bigint", key=["id"], partition=["tens"]
+    )
 
     def rows(*bounds):
         return spark.range(*bounds).withColumn("tens", F.floor(F.col("id") / 10))
@@ -51,6 +53,27 @@ def test_appends_skip_stored_keys_and_what_a_killed_write_staged(spark, tmp_path
     assert values(table.read(), "id") == list(range(25))
 
 
+def test_partitions_are_replaced_together_and_others_stay(spark, tmp_path, monkeypatch):
+    def rows(*ids):
+        return spark.createDataFrame([(n, n // 10) for n in ids], "id bigint, tens int")
+
+    def reopened():
+        return PartitionedSnapshot(spark, str(tmp_path), "id bigint", "tens")
+
+    monkeypatch.setattr(tables, "OWN_VERSIONS_KEPT", 2)
+    reopened().replace(rows(1, 11))
+    table = reopened()
+    for number in (22, 2, 3, 4, 5):
+        table.replace(rows(number))
+    with pytest.raises(PySparkException):
+        table.replace(
+            rows(6, 16).where(F.when(F.col("id") < 9, True).otherwise(F.raise_error("x")))
+        )
+    assert values(reopened().read(), "id") == [5, 11, 22]
+    assert values(table.read(["tens=1", "tens=7"]), "id") == [11]
+    assert len(list(tmp_path.glob("data-*/_SUCCESS"))) == 4
+
+
 def test_revisions_replace_and_withdraw_rows_and_may_be_replayed(spark, tmp_path):
     schema = "id int, value string, withdrawn boolean"
     first = spark.createDataFrame([(1, "a", False), (2, "b", False), (3, "c", False)], schema)

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order of arrival, across stops and replays."""
 
 import random
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from time import monotonic, sleep
@@ -9,20 +10,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from fleetlens.registry import REPORTS, equivalent_sql
 from fleetlens.streaming.alert_outbox import stream_alert_outbox
 from fleetlens.streaming.capture import stream_event_capture
 from fleetlens.streaming.causality import stream_wait_causality
+from fleetlens.streaming.cells import SERVERS_PER_GROUP
 from fleetlens.streaming.cpu_threshold import stream_cpu_threshold
 from fleetlens.streaming.ring_buffer import stream_ring_buffer
-from fleetlens.streaming.runner import STREAM_SETTINGS
 from fleetlens.streaming.timeline import Timeline
 from fleetlens.streaming.wait_deltas import stream_wait_deltas
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.events import event_xml, record
-from tests.support.tables import arrow_table, at, values
+from tests.support.tables import arrow_table, at, records, values
 
 FEEDS = {
     "stream_alert_outbox": "monitor_log",
@@ -113,15 +115,71 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, inbox):
             for query in spark.streams.active:
                 query.stop()
     assert values(running.result(), "record_id") == [1, 2]
-    assert all(spark.conf.get(name, None) is None for name in STREAM_SETTINGS)
 
 
-def test_rows_beyond_the_allowed_lateness_are_reported(spark, inbox, caplog):
-    finding = {"server_id": 1, "origin": "finding", "topic": "CPU Utilization", "message": "99%"}
-    for line_id, time in enumerate(("09:00", "10:00", "01:00")):
-        inbox.deliver("monitor_log", [{**finding, "line_id": line_id, "logged_at": at(time)}])
-        stream_cpu_threshold(spark, inbox.source, inbox.output, lateness=timedelta(hours=1))
-    assert "1 rows came later than allowed" in caplog.text
+def rows_of_a_day(feed: str, day: int, server_id: int = 1) -> list[dict]:
+    """Two rows that belong together, some days away from the usual one."""
+    rows = []
+    for second, name in enumerate(("wait_completed", "rpc_completed")):
+        time, number = at("10:00") + timedelta(day, second), 2 * (day + 1000) + second
+        unique = 10_000 * server_id + number
+        actions = {"database_id": 5, "attach_activity_id": f"{day:036}-{second}"}
+        event = record(unique, name, event_xml(name, time.isoformat(), {}, actions))
+        counters = dict.fromkeys(("waiting_tasks_count", "wait_time_ms"), number)
+        line = {"logged_at": time, "topic": "CPU Utilization", "ref_no": 1}
+        rows += {
+            "event_records": [{**event, "collected_at": time}],
+            "wait_samples": [{"captured_at": time, "wait_type": "W", **counters}],
+            "monitor_log": [
+                {**line, "line_id": unique, "origin": "finding", "message": f"9{second}%"},
+                {**line, "line_id": -unique, "origin": "check", "message": str(second)},
+            ],
+        }[feed]
+    return [{**row, "server_id": server_id} for row in rows]
+
+
+def deliver_checks(inbox: Inbox, *server_ids: int) -> None:
+    action = {"action_id": 1, "every_failure": False, "on_recovery": True}
+    checks = [{"check_id": 1, "enabled": True, "threshold_critical": ">0", "actions": [action]}]
+    inbox.deliver("server_inventory", [{"server_id": n, "checks": checks} for n in server_ids])
+
+
+@pytest.mark.parametrize("name", FEEDS)
+def test_rows_a_year_late_or_behind_one_a_year_ahead_count(spark, inbox, tmp_path, name):
+    job, feed = REPORTS[name], FEEDS[name]
+    deliver_checks(inbox, 1, 2)
+    old, ahead = rows_of_a_day(feed, -365), rows_of_a_day(feed, 365)
+    punctual = rows_of_a_day(feed, 0) + rows_of_a_day(feed, 0, server_id=2)
+    for delivery in (old[:1] + ahead, punctual, old + ahead[:1]):
+        inbox.deliver(feed, delivery)
+        result = job(spark, inbox.source, inbox.output)
+    at_once = records(job(spark, inbox.source, tmp_path / "at_once"))
+    assert len(at_once) >= 4
+    assert_same_rows(result, at_once)
+
+
+@pytest.mark.parametrize("name", FEEDS)
+def test_a_batch_reads_neither_the_history_nor_the_rest_of_the_fleet(
+    spark, inbox, monkeypatch, name
+):
+    job, feed, far_server = REPORTS[name], FEEDS[name], 7 * SERVERS_PER_GROUP
+    files, read = defaultdict(set), DataFrameReader.parquet
+
+    def spying(reader, *paths):
+        rows = read(reader, *paths)
+        if batch := spark.sparkContext.getLocalProperty("streaming.sql.batchId"):
+            files[int(batch)].update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", spying)
+    deliver_checks(inbox, 1, far_server)
+    for day in range(7):
+        inbox.deliver(feed, rows_of_a_day(feed, day) + rows_of_a_day(feed, day, far_server))
+        sleep(0.01)
+    inbox.deliver(feed, rows_of_a_day(feed, 1)[:2])
+    job(spark, inbox.source, inbox.output, files_per_batch=1)
+    assert len(files[6]) <= len(files[2])
+    assert files[7] and not any("server_group=7" in path for path in files[7])
 
 
 def test_sessions_and_unreadable_records_get_folders_of_their_own(spark, inbox):
@@ -131,8 +189,8 @@ def test_sessions_and_unreadable_records_get_folders_of_their_own(spark, inbox):
     stream_event_capture(spark, inbox.source, inbox.output)
     folders = (inbox.output / "captures").glob("session_name=*")
     assert {path.name: pq.read_table(path)["payload"].to_pylist() for path in folders} == {
-        "session_name=slow_calls": [None],
-        "session_name=timeouts": [None],
+        "session_name=slow_calls": [timeout],
+        "session_name=timeouts": [timeout],
         "session_name=unreadable": [timeout[:60]],
     }
 
