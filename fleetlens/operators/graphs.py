@@ -1,7 +1,7 @@
-"""Following links to any depth with a logarithmic number of joins.
+"""Following links to any depth.
 
-Both operators double the distance covered in every pass and checkpoint between passes, so no
-graph has to fit into a task and a lost executor costs one pass at most.
+Long chains are covered by doubling the distance in every pass. Both operators checkpoint between
+passes, so no graph has to fit into a task and a lost executor costs one pass at most.
 """
 
 from collections.abc import Sequence
@@ -49,20 +49,26 @@ def reachable_pairs(links: DataFrame, scope: Sequence[str], start: str, end: str
     """Every pair of different nodes joined by a path, with the fewest links needed as ``depth``.
 
     A shortest path of more than ``reach`` links begins with a shortest path of exactly ``reach``,
-    so only those are extended.
+    so only this frontier is extended, and only new pairs are stored. It grows by single links, or,
+    where the graph is so thin that this costs little more than it finds, by all known paths.
     """
-    is_proper = F.col(start) != F.col(end)
-    paths = links.where(is_proper).select(*scope, start, end, F.lit(1).alias("depth")).distinct()
-    reach = 1
-    while True:
-        longest = paths.where(F.col("depth") == reach).drop("depth").withColumnRenamed(end, "via")
-        onward = paths.withColumnRenamed(start, "via")
-        extended = longest.join(onward, [*scope, "via"]).where(is_proper)
-        paths = materialize(
-            paths.union(extended.select(*scope, start, end, F.col("depth") + reach))
-            .groupBy(*scope, start, end)
-            .agg(F.min("depth").alias("depth"))
-        )
-        reach *= 2
-        if paths.where(F.col("depth") == reach).isEmpty():
-            return paths
+    pair, is_proper = [*scope, start, end], F.col(start) != F.col(end)
+    edges = materialize(links.where(is_proper).select(*pair, F.lit(1).alias("depth")).distinct())
+    known, newest, reach = edges, edges, 1
+    total = width = edge_count = edges.count()
+    while width:
+        frontier = newest.where(F.col("depth") == reach).drop("depth").withColumnRenamed(end, "via")
+        onward, stride = known.withColumnRenamed(start, "via"), reach
+        if reach == 1 or width > edge_count or _join_size(frontier, onward, scope) > 2 * total:
+            onward, stride = edges.withColumnRenamed(start, "via"), 1
+        extended = frontier.join(onward, [*scope, "via"]).where(is_proper).groupBy(pair)
+        shortest = extended.agg((F.min("depth") + reach).alias("depth"))
+        newest, reach = materialize(shortest.join(known, pair, "left_anti")), reach + stride
+        added, width = newest.agg(F.count("*"), F.count_if(F.col("depth") == reach)).first()
+        known, total = known.union(newest), total + added
+    return known
+
+
+def _join_size(frontier: DataFrame, onward: DataFrame, scope: Sequence[str]) -> int:
+    key = [*scope, "via"]
+    return frontier.join(onward.groupBy(key).count(), key).agg(F.sum("count")).first()[0] or 0

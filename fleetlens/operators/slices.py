@@ -1,26 +1,29 @@
 """Ordered operations on groups that may be too large for one task.
 
 A window sends all rows of a group to one task, and one server may own a third of a table. These
-operators therefore begin, as a range shuffle does, with a pass that picks a few rows by their
-hash. If no group is picked twice, none is large and a plain window does the work. Otherwise the
-picked rows cut each large group into slices of its sort order, ties included, and the window runs
-per slice. The cuts only steer the work: results are exact and complete wherever they fall.
+operators therefore compute their input once and count its groups. Ordinary groups get a plain
+window. Large ones are range-partitioned into slices of their sort order; each slice is worked on by
+itself and is then given the one value that it needs from the slices before it.
 
 ``order`` is a list of ascending keys that is unique within a group.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ColumnLike, as_column
 from fleetlens.session import materialize
 
-# A slice holds about MIN_SLICE_ROWS rows, or a MAX_CUTS-th of the table if that is more.
-MAX_CUTS = 4095
+# A slice holds about MIN_SLICE_ROWS rows, or a MAX_SLICES-th of the table if that is more. Only a
+# group of more rows than that is sliced, so there are fewer than MAX_SLICES such groups too.
+MAX_SLICES = 4096
 MIN_SLICE_ROWS = 250_000
 
+_SLICE = ["_group", "_slice"]
+
 
 def descending(number: ColumnLike) -> list[Column]:
     """Ascending keys that put a numeric column in descending order, nulls last."""
@@ -33,22 +36,12 @@ def with_rank(
 ) -> DataFrame:
     """Add a column that numbers the rows of each group from 1."""
 
-    def number_within(*partition: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
-
-    sliced = _sliced_if_needed(rows, group, order)
-    if sliced is None:
-        return rows.withColumn(name, number_within(*group))
-    up_to_here = Window.partitionBy("_group").orderBy("_slice")
-    # One row per slice of a split group: fewer than 2 * MAX_CUTS.
-    offsets = (
-        sliced.where("_is_split")
-        .groupBy("_group", "_slice")
-        .agg((F.sum(F.count("*")).over(up_to_here) - F.count("*")).alias("_rows_before"))
-    )
-    rank = number_within(*group, "_slice") + F.coalesce("_rows_before", F.lit(0))
-    placed = sliced.join(F.broadcast(offsets), ["_group", "_slice"], "left")
-    return placed.select(*rows.columns, rank.cast("int").alias(name))
+    def in_slices(sliced: DataFrame) -> DataFrame:
+        last_rank = F.sum(F.count("*")).over(_across_slices())
+        carried = _with_carry(sliced, last_rank - F.max("_place"))
+        return carried.withColumn(name, (F.col("_place") + F.col("_carry")).cast("int"))
+
+    return _by_size(rows, group, order, name, F.row_number().over, in_slices)
 
 
 def with_previous(
@@ -56,53 +49,65 @@ def with_previous(
 ) -> DataFrame:
     """Add a column with ``value`` of the group's previous row, null for its first row."""
 
-    def previous_within(*partition: str) -> Column:
-        return F.lag(value).over(Window.partitionBy(*partition).orderBy(*order))
-
-    sliced = _sliced_if_needed(rows, group, order)
-    if sliced is None:
-        return rows.withColumn(name, previous_within(*group))
-    # The last row of each slice is also lent to the next slice, whose first row reads it there.
-    copies = F.when(F.col("_is_cut"), F.lit([0, 1])).otherwise(F.lit([0]))
-    return (
-        sliced.withColumn("_lent", F.explode(copies))
-        .withColumn("_slice", F.col("_slice") + F.col("_lent"))
-        .withColumn(name, previous_within(*group, "_slice"))
-        .where(F.col("_lent") == 0)
-        .select(*rows.columns, name)
-    )
+    def in_slices(sliced: DataFrame) -> DataFrame:
+        carried = _with_carry(sliced, F.lag(F.max_by(value, "_place")).over(_across_slices()))
+        is_first, inside = F.row_number().over(_in_slice()) == 1, F.lag(value).over(_in_slice())
+        return carried.withColumn(name, F.when(is_first, F.col("_carry")).otherwise(inside))
 
+    return _by_size(rows, group, order, name, F.lag(value).over, in_slices)
 
-def _sliced_if_needed(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike]
-) -> DataFrame | None:
-    """Number each row's slice, the count of its group's cuts before it; None without any cuts."""
-    keyed = rows.withColumns({"_group": F.struct(*group), "_position": F.struct(*order)})
-    split_groups = materialize(_cuts(keyed))
-    if split_groups.isEmpty():
-        return None
-    cuts, position = F.col("_cuts"), F.col("_position")
-    strides = [1 << bit for bit in reversed(range(MAX_CUTS.bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return passed + F.when(F.get(cuts, passed + stride - 1) < position, stride).otherwise(0)
-
-    binary_search = F.aggregate(F.lit(strides), F.lit(0), advance)
-    return (
-        keyed.join(F.broadcast(split_groups), "_group", "left")
-        .withColumn("_slice", F.when(cuts.isNull(), 0).otherwise(binary_search))
-        .withColumns({"_is_split": cuts.isNotNull(), "_is_cut": F.get(cuts, "_slice") == position})
-    )
 
+def with_greatest_before(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], value: ColumnLike, name: str
+) -> DataFrame:
+    """Add a column with the greatest ``value`` of the group's earlier rows, null without any."""
+
+    def greatest(of: ColumnLike, window: WindowSpec) -> Column:
+        return F.max(of).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    def in_slices(sliced: DataFrame) -> DataFrame:
+        carried = _with_carry(sliced, greatest(F.max(value), _across_slices()))
+        return carried.withColumn(name, F.greatest("_carry", greatest(value, _in_slice())))
 
-def _cuts(keyed: DataFrame) -> DataFrame:
-    """Each large group's sorted cuts. All groups together have at most MAX_CUTS."""
-    draw = F.shiftrightunsigned(F.xxhash64("_group", "_position"), 2)
-    return (
-        keyed.where(draw < 2**62 // MIN_SLICE_ROWS)
-        .groupBy(draw % MAX_CUTS)
-        .agg(F.min_by(F.struct("_group", "_position"), draw).alias("drawn"))
-        .groupBy("drawn._group")
-        .agg(F.sort_array(F.collect_list("drawn._position")).alias("_cuts"))
-        .where(F.size("_cuts") > 1)
+    return _by_size(rows, group, order, name, lambda window: greatest(value, window), in_slices)
+
+
+def _by_size(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnLike],
+    name: str,
+    over_group: Callable[[WindowSpec], Column],
+    in_slices: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    stored = materialize(rows).withColumn("_group", F.struct(*group))
+    plain = over_group(Window.partitionBy(*group).orderBy(*order)).alias(name)
+    total = stored.count()
+    slice_rows, large_rows = max(MIN_SLICE_ROWS, math.ceil(total / MAX_SLICES)), 0
+    if total > slice_rows:
+        large = materialize(stored.groupBy("_group").count().where(F.col("count") > slice_rows))
+        large_rows = large.agg(F.sum("count")).first()[0]
+    if not large_rows:
+        return stored.select(*rows.columns, plain)
+    # The checkpoint fixes the sampled ranges, so a task that is run again meets the same slices.
+    sliced = materialize(
+        stored.join(F.broadcast(large), "_group", "left_semi")
+        .repartitionByRange(math.ceil(large_rows / slice_rows), *group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
+    ordinary = stored.join(F.broadcast(large), "_group", "left_anti").select(*rows.columns, plain)
+    return ordinary.union(in_slices(sliced).select(ordinary.columns))
+
+
+def _with_carry(sliced: DataFrame, summary: Column) -> DataFrame:
+    """Give rows an aggregate of their slice. There are fewer than 2 * MAX_SLICES of these."""
+    return sliced.join(F.broadcast(sliced.groupBy(_SLICE).agg(summary.alias("_carry"))), _SLICE)
+
+
+def _across_slices() -> WindowSpec:
+    return Window.partitionBy("_group").orderBy("_slice")
+
+
+def _in_slice() -> WindowSpec:
+    return Window.partitionBy(_SLICE).orderBy("_place")

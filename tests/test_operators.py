@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pyarrow as pa
 import pytest
@@ -13,7 +14,7 @@ from fleetlens.operators.distributions import bucket_fill, equal_height_histogra
 from fleetlens.operators.graphs import chain_heads, reachable_pairs
 from fleetlens.operators.ranges import join_to_ranges
 from fleetlens.operators.ranking import top_contributors, top_rows
-from fleetlens.operators.slices import descending, with_previous, with_rank
+from fleetlens.operators.slices import descending, with_greatest_before, with_previous, with_rank
 from fleetlens.operators.updates import update_from
 from tests.support.tables import values
 
@@ -39,6 +40,7 @@ def scores(spark):
 @pytest.mark.parametrize("min_slice_rows", [1, 40, 10**9])
 def test_ranks_and_predecessors_do_not_depend_on_the_slicing(scores, monkeypatch, min_slice_rows):
     monkeypatch.setattr(slices, "MIN_SLICE_ROWS", min_slice_rows)
+    monkeypatch.setattr(slices, "MAX_SLICES", 400)
     rows, ordered = scores
     order = [*descending("score"), "id"]
     ranked = with_rank(rows, ["team"], order, "rank")
@@ -49,6 +51,23 @@ def test_ranks_and_predecessors_do_not_depend_on_the_slicing(scores, monkeypatch
     assert values(linked, "id", "before") == sorted(
         pair for ids in ordered.values() for pair in zip(ids, [None, *ids])
     )
+    topped = with_greatest_before(rows, ["team"], order, "id", "greatest")
+    assert values(topped, "id", "greatest") == sorted(
+        pair for ids in ordered.values() for pair in zip(ids, [None, *accumulate(ids, max)])
+    )
+
+
+def test_slicing_computes_its_input_once(spark, scores, monkeypatch):
+    monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 500)
+    rows, seen = scores[0], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    with_rank(rows.mapInArrow(counted, rows.schema), ["team"], ["id"], "rank").collect()
+    assert seen.value == rows.count()
 
 
 def test_a_hot_group_is_ranked_by_many_tasks(scores, settings, monkeypatch):
@@ -105,6 +124,7 @@ def test_reachable_pairs_are_those_of_a_breadth_first_search(spark):
     graphs = {
         "chain": [(node, node + 1) for node in range(21)],
         "ring": [(node, (node + 1) % 9) for node in range(9)],
+        "dense": [(node, chance.randrange(60)) for node in range(60) for _ in range(3)],
         "random": [(chance.randrange(30), chance.randrange(30)) for _ in range(45)] + [(3, 3)],
     }
     expected = []
@@ -114,9 +134,11 @@ def test_reachable_pairs_are_those_of_a_breadth_first_search(spark):
             while frontier := {end for start, end in edges if start in frontier} - seen:
                 seen, depth = seen | frontier, depth + 1
                 expected += [(name, root, end, depth) for end in frontier]
-    rows = [(name, *edge) for name, edges in graphs.items() for edge in edges]
-    pairs = reachable_pairs(frame(spark, "graph string, a int, b int", rows), ["graph"], "a", "b")
-    assert values(pairs, "graph", "a", "b", "depth") == sorted(expected)
+    for names in (list(graphs), ["chain"]):
+        rows = [(name, *edge) for name in names for edge in graphs[name]]
+        links = frame(spark, "graph string, a int, b int", rows)
+        pairs = values(reachable_pairs(links, ["graph"], "a", "b"), "graph", "a", "b", "depth")
+        assert pairs == sorted(pair for pair in expected if pair[0] in names)
 
 
 def test_points_meet_exactly_the_ranges_around_them(spark):
