@@ -34,14 +34,16 @@ def export_blobs(rows: DataFrame, key: str, content: str, folder: str) -> DataFr
     return write_files(files, folder).select(_number_in("file_name").alias(key), "*")
 
 
-def import_blobs(folder: str, table: SnapshotTable, staging: SnapshotTable) -> DataFrame:
+def import_blobs(
+    folder: str, table: SnapshotTable, staging: SnapshotTable, include_empty: bool = False
+) -> DataFrame:
     """Replace the ``content`` of each ``blob_id`` in ``table`` for which ``folder`` has a file.
 
     The files are staged first, so that the update neither depends on the folder staying as it is
-    nor is ever seen half done. Files that match no row change nothing. Returns each object's size
-    and digest afterwards and whether it was ``replaced``.
+    nor is ever seen half done. Files that match no row change nothing, and empty ones count only
+    with ``include_empty``. Returns each object's size and digest and whether it was ``replaced``.
     """
-    files = read_binary_files(table.spark, folder, ".bin")
+    files = read_binary_files(table.spark, folder, ".bin", include_empty)
     staged = staging.replace(files.withColumn("blob_id", _number_in("file_name")))
     updated = table.replace(update_from(table.read(), staged.drop("file_name"), ["blob_id"]))
     digests = updated.select(

@@ -15,11 +15,14 @@ RECOVERY_LINE = (
 
 
 def cluster_node_history(spark: SparkSession, source: Source, archives: int = 5) -> DataFrame:
-    """The cluster node that each server named in its newest logs; a change is a failover."""
+    """The cluster node that each server named in its newest logs; a change is a failover.
+
+    Logs rotate, so this report passes over a missing or broken file; Spark logs a warning for each.
+    """
     quoted = r"\A[^']*'([^']*)'"
     node = F.when(F.col("message").rlike(quoted), F.regexp_extract("message", quoted, 1))
     return (
-        _log_lines(spark, source, archives)
+        _log_lines(spark, source, archives, ignoreMissingFiles=True, ignoreCorruptFiles=True)
         .where(mentions("message", "NETBIOS"))
         .select(
             "line_id",
@@ -59,7 +62,6 @@ def recovery_progress(spark: SparkSession, source: Source, lines: int = 5) -> Da
     )
 
 
-def _log_lines(spark: SparkSession, source: Source, archives: int) -> DataFrame:
-    """Lines of the newest archives. Logs rotate, so a missing or broken file is passed over."""
-    log = read_table(spark, source, "monitor_log", ignoreMissingFiles=True, ignoreCorruptFiles=True)
+def _log_lines(spark: SparkSession, source: Source, archives: int, **options: bool) -> DataFrame:
+    log = read_table(spark, source, "monitor_log", **options)
     return log.where((F.col("origin") == "errorlog") & F.col("ref_no").between(0, archives - 1))

@@ -15,19 +15,25 @@ from fleetlens.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def read_binary_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+def read_binary_files(
+    spark: SparkSession, folder: str, suffix: str, include_empty: bool = False
+) -> DataFrame:
     """``file_name`` and ``content`` of each file in the folder whose name ends in ``suffix``.
 
-    Spark's reader passes over empty files, so a listing adds their names.
+    Spark's reader passes over empty files. ``include_empty`` adds them, at the cost of one task
+    that lists the whole folder again.
     """
-    filled = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
+    filled = files.select(file_name_of("path").alias("file_name"), "content")
+    if not include_empty:
+        return filled
     empty = (
         spark.range(1, numPartitions=1)
         .mapInArrow(partial(_empty_files, Folder(spark, folder).qualified()), "file_name string")
         .where(F.col("file_name").endswith(suffix))
         .withColumn("content", F.lit(b""))
     )
-    return empty.union(filled.select(file_name_of("path"), "content"))
+    return filled.union(empty)
 
 
 def _empty_files(folder: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,82 +1,167 @@
 """Raw files copied from servers, read into the layout of the feeds.
 
-Files lie in one ``server_id=<n>`` folder per server and are UTF-8. Hand a result to any report
-through a source mapping, as in ``{"monitor_log": read_error_logs(spark, folder)}``.
+Files lie in one ``server_id=<n>`` folder per server. Hand a result to any report through a source
+mapping, as in ``{"monitor_log": read_error_logs(spark, folder)}``.
 
-Raw files number nothing, so ids are hashes of the content, and a record that is copied twice counts
-once.
+Raw files number nothing, so an id is a hash of a record's content and of which occurrence in its
+file it is. No text is passed over silently: it is read, handed on as unreadable, or fails the job.
 """
 
+import codecs
+import io
+import re
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from fleetlens.folders import open_in_task
+from fleetlens.functions.text import captured, file_name_of, phrase
+from fleetlens.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
-from fleetlens.functions.text import captured
+UNREADABLE_FILE = "unreadable_file"
 
-_LOG_LINE = r"\A\x{FEFF}?(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d+) (\S+) *(.*)"
+_LOG_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d+"
+_LOG_ENTRY = rf"(?s)\A(?:({_LOG_TIME}) (\S*) *)?(.*)"
+_ENTRIES = pa.schema(
+    {
+        "server_id": pa.int64(),
+        "path": pa.string(),
+        "number": pa.int64(),
+        "entry": pa.string(),
+        "problem": pa.string(),
+    }
+)
 
 
 def read_event_exports(spark: SparkSession, folder: str, names: str = "*.xml") -> DataFrame:
-    """XML exports of event files as ``event_records``, one per ``<event>``.
+    """UTF-8 XML exports of event files as ``event_records``, one per ``<event>``.
 
     Files are split at the start tags, so a large one is read by many tasks, and an event that was
-    cut off reaches the reports as one unreadable record without spoiling its neighbours.
+    cut off reaches the reports as one unreadable record without spoiling its neighbours. Equal
+    events of one file all count; those that overlapping exports share count once.
     """
-    body = F.regexp_replace("value", r"(?<=</event>)\s*(?:</\w+>\s*)?\z", "")
-    payload = F.concat(F.lit("<event "), body)
-    collected_at = captured(payload, r'\A[^>]* timestamp="([^"]*)').try_cast("timestamp_ntz")
+    reader = spark.read.schema("value string, server_id bigint").option("pathGlobFilter", names)
+    pieces = reader.text(str(folder), lineSep="<event ").select("*", "_metadata.file_path")
+    value = F.col("value")
+    refusal = F.raise_error(phrase(F.col("file_path"), " is UTF-16; export it as UTF-8."))
+    is_event = F.when(value.contains("\0".join("<event ")), refusal).otherwise(
+        ~value.rlike(r"\A\x{FEFF}?\s*(?:<|\z)")
+    )
+    body = F.regexp_replace(value, r"(?<=</event>)\s*(?:</\w+>\s*)?\z", "")
+    collected_at = captured("payload", r'\A[^>]* timestamp="([^"]*)').try_cast("timestamp_ntz")
     return (
-        _lines(spark, folder, names, lineSep="<event ")
-        .where(F.col("value").rlike(r"\A\w"))
+        pieces.where(is_event)
+        .groupBy("server_id", "file_path", phrase("<event ", body).alias("payload"))
+        .count()
+        .withColumn("occurrence", F.explode(F.sequence(F.lit(1), "count")))
         .select(
-            F.xxhash64("server_id", payload).alias("record_id"),
+            F.xxhash64("server_id", "payload", "occurrence").alias("record_id"),
             "server_id",
             collected_at.alias("collected_at"),
             F.lit("event_file").alias("target_name"),
-            F.regexp_extract(payload, r'\A[^>]*? name="([^"]*)', 1).alias("record_name"),
+            F.regexp_extract("payload", r'\A[^>]*? name="([^"]*)', 1).alias("record_name"),
             F.lit(None).cast("bigint").alias("ms_ticks"),
-            payload.alias("payload"),
+            "payload",
         )
     )
 
 
-def read_error_logs(spark: SparkSession, folder: str) -> DataFrame:
+def read_error_logs(spark: SparkSession, folder: str, skip_unreadable: bool = False) -> DataFrame:
     """``ERRORLOG``, ``ERRORLOG.1`` and so on as ``monitor_log`` rows of origin ``errorlog``.
 
-    An entry is a line with a time, a process and a message; lines without a time, such as those of
-    a stack dump, are not entries.
+    An entry is a line with a time, a process and a message, together with the lines without a time
+    that follow it. Files are UTF-16 or UTF-8 and may be compressed. With ``skip_unreadable``, one
+    that is broken or gone gives a row of origin ``unreadable_file`` instead of an error.
     """
-    archive = F.coalesce(captured("file_name", r"\.([0-9]{1,9})\z").cast("bigint"), F.lit(0))
-    time, process, message = (captured("value", _LOG_LINE, group) for group in (1, 2, 3))
-    return _as_log(_lines(spark, folder, "ERRORLOG*"), "errorlog", time, process, archive, message)
+    archive = captured("file_name", r"\AERRORLOG\.([0-9]{1,9})\b").cast("bigint")
+    time, process, message = (captured("entry", _LOG_ENTRY, group) for group in (1, 2, 3))
+    entries = _entries(spark, folder, "ERRORLOG*", f"{_LOG_TIME} ", skip_unreadable)
+    return _as_log(entries, "errorlog", time, process, F.coalesce(archive, F.lit(0)), message)
 
 
-def read_trace_exports(spark: SparkSession, folder: str, names: str = "log*.csv") -> DataFrame:
+def read_trace_exports(
+    spark: SparkSession, folder: str, names: str = "log*.csv", skip_unreadable: bool = False
+) -> DataFrame:
     """CSV exports of all rolled trace files as ``monitor_log`` rows of origin ``trace``.
 
-    A line is the event's start time, followed by the five fields of a trace record.
+    A line is the event's start time, followed by the five fields of a trace record. Files are read
+    as by :func:`read_error_logs`.
     """
-    time, record = (captured("value", r"\A([^,]*),?(.*)", group) for group in (1, 2))
-    lines = _lines(spark, folder, names)
-    return _as_log(lines, "trace", time, F.col("file_name"), F.lit(None).cast("bigint"), record)
-
-
-def _lines(spark: SparkSession, folder: str, names: str, **options: str) -> DataFrame:
-    """Files roll over while they are read, so one that is gone or broken is passed over."""
-    reader = spark.read.schema("value string, server_id bigint").options(
-        pathGlobFilter=names, ignoreMissingFiles=True, ignoreCorruptFiles=True, **options
-    )
-    return reader.text(str(folder)).select("server_id", "_metadata.file_name", "value")
+    time, record = (captured("entry", r"(?s)\A([^,]*),?(.*)", group) for group in (1, 2))
+    entries = _entries(spark, folder, names, "", skip_unreadable)
+    return _as_log(entries, "trace", time, F.col("file_name"), F.lit(None).cast("bigint"), record)
 
 
 def _as_log(
-    lines: DataFrame, origin: str, time: Column, topic: Column, ref_no: Column, message: Column
+    entries: DataFrame, origin: str, time: Column, topic: Column, ref_no: Column, message: Column
 ) -> DataFrame:
-    return lines.select(
-        F.xxhash64("server_id", "file_name", "value").alias("line_id"),
+    """An entry whose time cannot be read has a null time and is its message whole."""
+    logged_at, is_read = time.try_cast("timestamp_ntz"), F.col("problem").isNull()
+    whole = F.coalesce("entry", "problem")
+    return entries.select(
+        F.xxhash64("server_id", "file_name", "number", "entry").alias("line_id"),
         "server_id",
-        time.try_cast("timestamp_ntz").alias("logged_at"),
-        F.lit(origin).alias("origin"),
-        topic.alias("topic"),
+        logged_at.alias("logged_at"),
+        F.when(is_read, origin).otherwise(UNREADABLE_FILE).alias("origin"),
+        F.when(is_read, topic).otherwise(F.col("file_name")).alias("topic"),
         ref_no.alias("ref_no"),
-        message.alias("message"),
-    ).where(F.col("logged_at").isNotNull())
+        F.when(logged_at.isNull(), whole).otherwise(message).alias("message"),
+    )
+
+
+def _entries(
+    spark: SparkSession, folder: str, names: str, opening: str, skip_unreadable: bool
+) -> DataFrame:
+    """Servers roll their logs, so there are many files; each streams through one task, in order."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(str(folder))
+    server = captured("path", r".*/server_id=(-?[0-9]+)/").cast("bigint").alias("server_id")
+    read = partial(_read_files, re.compile(opening), skip_unreadable)
+    entries = files.select(server, "path").mapInArrow(read, from_arrow_schema(_ENTRIES))
+    return entries.withColumn("file_name", file_name_of("path"))
+
+
+def _read_files(
+    opening: re.Pattern, skip_unreadable: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def rows_of(file: dict) -> Iterator[dict]:
+        try:
+            for number, entry in enumerate(_joined(_lines(file["path"]), opening)):
+                if entry:
+                    yield {**file, "number": number, "entry": entry}
+        except OSError as error:
+            if not skip_unreadable:
+                raise OSError(f"{file['path']} cannot be read: {error}") from error
+            yield {**file, "problem": str(error)}
+
+    rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(file))
+    while some := list(islice(rows, 10_000)):
+        yield pa.RecordBatch.from_pylist(some, _ENTRIES)
+
+
+def _lines(qualified: str) -> Iterator[str]:
+    system, path = open_in_task(qualified)
+    with system.open_input_stream(path) as stream:
+        head = stream.read(2)
+    if head in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE):
+        encoding = "utf-16"
+    else:
+        encoding = {0: "utf-16-be", 1: "utf-16-le"}.get(head.find(0), "utf-8-sig")
+    with io.TextIOWrapper(system.open_input_stream(path), encoding, errors="replace") as text:
+        yield from text
+
+
+def _joined(lines: Iterable[str], opening: re.Pattern) -> Iterator[str]:
+    held = []
+    for line in lines:
+        if held and opening.match(line):
+            yield "".join(held).rstrip("\n")
+            held = []
+        held.append(line)
+    yield "".join(held).rstrip("\n")

@@ -80,12 +80,13 @@ def autogrowth_trace_report(
 ) -> DataFrame:
     """Every automatic growth or shrink in the rolled trace files; sessions wait while one runs.
 
-    Records that are not five CSV fields of the right types go to ``bad_trace_records``.
+    Records that are not a time and five CSV fields of the right types go to ``bad_trace_records``.
     """
     dialect = {**CSV_DIALECT, "columnNameOfCorruptRecord": "misshapen"}
     record = evaluated_once(record=F.from_csv("message", _TRACE_RECORD, dialect))
     is_good = (
         F.coalesce(F.col("message") != "", F.lit(False))
+        & F.col("logged_at").isNotNull()
         & F.col("misshapen").isNull()
         & _is_integer_or_empty("event_class")
         & _is_integer_or_empty("microseconds")

@@ -20,7 +20,7 @@ from fleetlens.blobs.transfer import export_blobs, import_blobs
 from fleetlens.catalog.compression import compression_advice, compression_candidates
 from fleetlens.integrity.cascades import ORDER_SCHEMA, cascade_delete_rows
 from fleetlens.integrity.revalidation import constraint_revalidation
-from fleetlens.logs.errorlog import cluster_node_history
+from fleetlens.logs.errorlog import cluster_node_history, recovery_progress
 from fleetlens.plans.query_store import query_store_intervals, query_store_summary
 from fleetlens.registry import equivalent_sql
 from fleetlens.security.logins import login_recovery_export, orphan_user_repair
@@ -185,6 +185,8 @@ def test_an_unreadable_log_file_does_not_stop_the_search(spark, sample_data, tmp
     (folder / "broken.parquet").write_text("not Parquet")
     expected = run_sql(equivalent_sql(cluster_node_history), sample_data)
     assert_same_rows(cluster_node_history(spark, tmp_path), expected)
+    with pytest.raises(Exception, match="broken.parquet"):
+        recovery_progress(spark, tmp_path).collect()
 
 
 def test_violating_rows_are_quarantined_whole(spark, source, tmp_path, stored):
@@ -220,7 +222,7 @@ def test_blobs_survive_a_trip_through_files(spark, tmp_path):
     table, staging = (SnapshotTable(spark, f"{tmp_path}/{name}") for name in ("blobs", "staging"))
     table.replace(spark.createDataFrame([(n, b"old") for n in (-4, 1, 2, 3)], schema))
     for _ in range(2):
-        result = import_blobs(str(folder), table, staging)
+        result = import_blobs(str(folder), table, staging, include_empty=True)
         assert values(result.where(~F.col("replaced")), "blob_id") == [3]
         assert values(table.read(), "blob_id", "content") == [new[3], new[0], new[1], (3, b"old")]
 

@@ -2,6 +2,9 @@
 
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import PySparkException, PythonException
+
 from fleetlens.events.statements import slow_query_log
 from fleetlens.logs.errorlog import cluster_node_history
 from fleetlens.sinks.tables import SnapshotTable
@@ -11,11 +14,11 @@ from tests.support.events import event_xml
 from tests.support.tables import at, values
 
 
-def server_files(folder, files: dict[str, str]):
+def server_files(folder, files: dict[str, str], encoding: str = "utf-8"):
     own = folder / "raw" / "server_id=7"
     own.mkdir(parents=True)
     for name, content in files.items():
-        (own / name).write_text(content, encoding="utf-8")
+        (own / name).write_text(content, encoding=encoding)
     return own.parent
 
 
@@ -27,7 +30,11 @@ def test_error_log_archives_are_searched_past_a_broken_one(spark, tmp_path):
         "ERRORLOG.3": line.format(3),
         "ERRORLOG.5": line.format(1),
     }
-    log = read_error_logs(spark, server_files(tmp_path, files))
+    folder = server_files(tmp_path, files)
+    with pytest.raises(PythonException, match="ERRORLOG.1.gz cannot be read"):
+        read_error_logs(spark, folder).collect()
+    log = read_error_logs(spark, folder, skip_unreadable=True)
+    assert values(log.where("origin = 'unreadable_file'"), "topic") == ["ERRORLOG.1.gz"]
     found = cluster_node_history(spark, {"monitor_log": log})
     assert values(found, "server_id", "archive_no", "node_name", "logged_at") == [
         (7, 0, "N9", at("2024-03-09 08:00:00.25")),
@@ -35,6 +42,30 @@ def test_error_log_archives_are_searched_past_a_broken_one(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-16", "utf-16-le", "utf-16-be"])
+def test_every_line_of_a_log_is_kept(spark, tmp_path, encoding):
+    line = "2024-03-10 08:00:00.25 spid5s      Échec\r\n"
+    files = {"ERRORLOG": "banner\r\n" + 3 * line + "\tdetails\r\n"}
+    log = read_error_logs(spark, server_files(tmp_path, files, encoding))
+    assert values(log, "message") == ["banner", "Échec", "Échec", "Échec\n\tdetails"]
+    assert len(set(values(log, "line_id"))) == 4
+
+
+def test_a_trace_record_without_a_time_is_set_aside(spark, tmp_path):
+    log = read_trace_exports(spark, server_files(tmp_path, {"log.csv": "noon,92,a,f,1,1\n"}))
+    assert autogrowth_trace_report(spark, {"monitor_log": log}, tmp_path / "out").isEmpty()
+    bad = SnapshotTable(spark, f"{tmp_path}/out/bad_trace_records").read()
+    assert values(bad, "message") == ["noon,92,a,f,1,1"]
+
+
+def test_equal_events_of_one_file_all_count_and_utf16_is_refused(spark, tmp_path):
+    files = {"a.xml": 2 * event_xml("page_split", "10:00")}
+    records = read_event_exports(spark, server_files(tmp_path / "narrow", files))
+    assert len(set(values(records, "record_id"))) == 2
+    with pytest.raises(PySparkException, match="is UTF-16"):
+        read_event_exports(spark, server_files(tmp_path / "wide", files, "utf-16")).collect()
+
+
 def test_rolled_traces_are_read_together(spark, tmp_path):
     files = {
         "log_1.csv": 'start,class,db,file,us,pages\n2024-03-01 10:00:00,92,"a,b",f,2500,128\n',
