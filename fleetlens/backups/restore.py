@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.backups.history import (
+    BACKUP,
     DATABASE,
     DEVICE_CLASSES,
     DIFFERENTIAL,
@@ -19,42 +20,66 @@ from fleetlens.defaults import AS_OF
 from fleetlens.functions.columns import label
 from fleetlens.functions.text import phrase, sorted_list
 from fleetlens.functions.times import moment
-from fleetlens.operators.slices import with_rank
+from fleetlens.operators.ranking import last_per_key
+from fleetlens.operators.slices import with_greatest_before, with_rank
 from fleetlens.session import materialize, output_folder
 from fleetlens.sinks.files import safe_file_name, write_csv_files
-from fleetlens.sources.tables import Source, read_table
+from fleetlens.sources.tables import Source, read_feed, read_table
 
 # The storage from which a restore can be tested unattended, and its word in a plan's name.
 TESTABLE_STORAGE = {"DISK": "Local", "URL": "Cloud"}
 
+_LSNS = ("first_lsn", "last_lsn", "checkpoint_lsn", "differential_base_lsn")
+
 
 def restore_chain(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The backups to restore, in order, to bring each existing database back to a moment.
 
-    These are the last full backup, the last differential after it and every log backup after that.
-    Copy-only backups are not part of a chain, and one damaged step ends it.
+    These are the last sound full backup, the last sound differential that builds on it, and the
+    sound log backups for as long as their sequence numbers leave no gap. Copy-only backups are not
+    part of a chain. ``reaches`` is the time that a chain restores, and ``ends_early`` says that
+    later work was backed up but cannot be reached: it is damaged, lies behind a gap, or has no
+    sequence numbers. A database without a sound full backup has no chain.
     """
-    kind, finish = F.col("backup_type"), F.col("backup_finish_date")
-    position = F.struct(finish, "backup_set_id")
-    shown = ("backup_type", "backup_finish_date", "backup_size", "is_damaged")
-    is_usable = (finish <= moment(as_of)) & ~F.col("is_copy_only").eqNullSafe(True)
-    backups = keyed_backups(spark, source, *shown, where=is_usable)
-
-    def last(backup_type: str) -> Column:
-        return F.max(F.when(kind == backup_type, position))
-
-    bases = (
-        backups.where(kind.isin(FULL, DIFFERENTIAL))
-        .groupBy(*DATABASE)
-        .agg(last(FULL).alias("full"), F.greatest(last(FULL), last(DIFFERENTIAL)).alias("base"))
-        .where(F.col("full").isNotNull())
-        .join(keyed_databases(spark, source), DATABASE)
+    kind, finish, last_lsn = map(F.col, ("backup_type", "backup_finish_date", "last_lsn"))
+    shown = ("backup_type", "backup_finish_date", "backup_size")
+    is_regular = kind.isin(FULL, DIFFERENTIAL, LOG) & ~F.col("is_copy_only").eqNullSafe(True)
+    taken = is_regular & (finish <= moment(as_of))
+    backups = materialize(
+        keyed_backups(spark, source, *shown, "is_damaged", where=taken).join(
+            read_feed(spark, source, "backup_lsns", *_LSNS), list(BACKUP), "left"
+        )
     )
-    is_base = position.isin(F.col("full"), F.col("base"))
-    is_later_log = (kind == LOG) & (position > F.col("base"))
-    needed = backups.join(bases, DATABASE).where(is_base | is_later_log)
-    return with_rank(needed, DATABASE, [finish, "backup_set_id"], "step").select(
-        "server_id", "database_id", "database_name", "step", "backup_set_id", *shown
+    sound = backups.where(~F.col("is_damaged").eqNullSafe(True))
+    bases = materialize(_full_and_differential(sound))
+    steps = materialize(bases.unionByName(_unbroken_logs(sound, bases)))
+
+    reached = steps.groupBy(DATABASE).agg(
+        F.max(finish).alias("reaches"), F.max(last_lsn).alias("lsn")
+    )
+    latest = backups.groupBy(DATABASE).agg(
+        F.max(last_lsn).alias("latest_lsn"),
+        F.max(finish).alias("latest"),
+        F.max(F.when(last_lsn.isNull(), finish)).alias("latest_unnumbered"),
+    )
+    ends_early = F.expr(
+        "coalesce(latest_lsn > lsn, latest > reaches) OR (latest_unnumbered > reaches) IS TRUE"
+    )
+    chains = reached.join(latest, DATABASE).join(keyed_databases(spark, source), DATABASE)
+    order = [kind != FULL, kind == LOG, last_lsn]
+    return (
+        with_rank(steps, DATABASE, order, "step")
+        .join(chains, DATABASE)
+        .select(
+            "server_id",
+            "database_id",
+            "database_name",
+            "step",
+            "backup_set_id",
+            *shown,
+            "reaches",
+            ends_early.alias("ends_early"),
+        )
     )
 
 
@@ -91,6 +116,29 @@ def restore_test_plan_export(
     return plans
 
 
+def _full_and_differential(backups: DataFrame) -> DataFrame:
+    """Each database's last full backup, and the last differential based on that very one."""
+    kind, newest = F.col("backup_type"), ["backup_finish_date", "backup_set_id"]
+    fulls = last_per_key(backups.where(kind == FULL), DATABASE, newest)
+    bases = fulls.select(*DATABASE, F.col("checkpoint_lsn").alias("differential_base_lsn"))
+    fitting = backups.where(kind == DIFFERENTIAL).join(bases, bases.columns, "left_semi")
+    return fulls.unionByName(last_per_key(fitting, DATABASE, newest))
+
+
+def _unbroken_logs(backups: DataFrame, bases: DataFrame) -> DataFrame:
+    """The log backups that each carry the log further from the bases, up to the first gap."""
+    first, last = F.col("first_lsn"), F.col("last_lsn")
+    starts = bases.groupBy(DATABASE).agg(F.max(last).alias("start"))
+    logs = backups.where((F.col("backup_type") == LOG) & first.isNotNull()).join(starts, DATABASE)
+    order = [first, -last, "backup_set_id"]
+    logs = with_greatest_before(logs.where(last > F.col("start")), DATABASE, order, last, "before")
+    restored = F.greatest("start", "before")
+    gaps = logs.where(first > restored).groupBy(DATABASE).agg(F.min(first).alias("gap"))
+    is_before_gap = F.col("gap").isNull() | (first < F.col("gap"))
+    needed = logs.where(last > restored).join(gaps, DATABASE, "left").where(is_before_gap)
+    return needed.select(backups.columns)
+
+
 def _latest_full_storage(spark: SparkSession, source: Source) -> DataFrame:
     """The storage of each stripe of each database's latest full backup, ties included."""
     start = "backup_start_date"

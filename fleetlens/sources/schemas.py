@@ -1,4 +1,4 @@
-"""The declared layout of the twelve telemetry exports.
+"""The declared layout of the thirteen telemetry exports.
 
 Times are UTC without a zone, and a page is 8 KB. Except for ``record_id`` and ``line_id``, ids
 are local to a server or a database.
@@ -137,6 +137,10 @@ SCHEMAS = {
         line_id bigint, server_id bigint, logged_at timestamp_ntz, origin string, topic string,
         ref_no bigint, message string
     """,
+    "backup_lsns": """
+        server_id bigint, backup_set_id bigint, first_lsn bigint, last_lsn bigint,
+        checkpoint_lsn bigint, differential_base_lsn bigint
+    """,
 }
 
 # Feeds are delivered at least once and in no order. Rows that agree in these columns are copies.
@@ -145,6 +149,7 @@ FEED_KEYS = {
     "wait_samples": ("server_id", "captured_at", "wait_type"),
     "session_samples": ("server_id", "captured_at", "session_id"),
     "backup_sets": ("server_id", "backup_set_id"),
+    "backup_lsns": ("server_id", "backup_set_id"),
     "file_polls": ("server_id", "captured_at", "database_id", "file_id"),
     "job_history": ("server_id", "instance_id"),
     "monitor_log": ("line_id",),

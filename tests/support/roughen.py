@@ -25,6 +25,7 @@ _NULLABLE = {
     "backup_sets": """database_name backup_type backup_start_date backup_finish_date backup_size
         compressed_backup_size is_copy_only user_name key_algorithm encryptor_type media
         device_type physical_device_name""",
+    "backup_lsns": "first_lsn last_lsn checkpoint_lsn differential_base_lsn",
     "file_polls": "filegroup_name used_pages",
     "cached_plans": "database_id object_name sql_text query_plan query_stats",
     "query_store_stats": "object_name query_sql_text wait_stats",

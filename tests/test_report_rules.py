@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from fleetlens.alerts.checks import check_evaluation
 from fleetlens.backups.coverage import backup_gap_detail, last_backup_matrix
 from fleetlens.backups.restore import restore_chain
@@ -11,6 +13,7 @@ from fleetlens.servers.configuration import configuration_drift, host_sizing_adv
 from fleetlens.sessions.contention import blocking_chains, lock_wait_details, tempdb_contention
 from fleetlens.storage.growth import file_growth_forecast
 from fleetlens.storage.latency import COUNTERS, io_latency_period_report
+from fleetlens.storage.space import database_size_report
 from fleetlens.waits.reports import wait_period_report
 from tests.support.tables import at, values
 
@@ -106,14 +109,69 @@ def test_tied_logs_are_two_backups_but_leave_no_gap(spark, source):
     assert gaps == [(1, None), (2, 10), (3, 80), (4, 80)]
 
 
+def add_chain(source, damaged=(), unnumbered=()) -> None:
+    """Hourly backups of the shop, as type, first and last LSN, and the base of a differential."""
+    high = 9 * 10**18
+    backups = [
+        ("L", 0, 10, 0),
+        ("D", 14, 15, 0),
+        ("L", 10, 20, 0),
+        ("D", 24, 25, 0),
+        ("L", 20, 30, 0),
+        ("I", 34, 35, 24),
+        ("L", 30, 40, 0),
+        ("L", 40, 40, 0),
+        ("L", 40, 50, 0),
+    ]
+    source.add("server_inventory", dbs=[SHOP])
+    for number, (kind, first, last, base) in enumerate(backups, start=1):
+        backup = {"backup_type": kind, "backup_finish_date": at(f"0{number}:00")}
+        backup |= {"database_name": "SHOP", "is_damaged": number in damaged}
+        lsns = {"first_lsn": first, "last_lsn": last, "checkpoint_lsn": first}
+        lsns = {name: high + lsn for name, lsn in {**lsns, "differential_base_lsn": base}.items()}
+        source.add("backup_sets", backup, backup_set_id=number)
+        source.add("backup_lsns", {} if number in unnumbered else lsns, backup_set_id=number)
+
+
 def test_a_restore_chain_depends_on_the_moment_to_return_to(spark, source):
-    kinds = zip("LDLILL", ("01:00", "02:00", "03:00", "04:00", "05:00", "07:00"))
-    add_backups(source, *kinds, ("D", "04:30", "copy"))
-    for moment, backups in (("01:30", []), ("03:00", [2, 3]), ("06:00", [2, 4, 5])):
+    add_chain(source)
+    copy = {"backup_set_id": 99, "backup_type": "D", "is_copy_only": True}
+    source.add("backup_sets", copy, database_name="shop", backup_finish_date=at("06:30"))
+    for moment, backups in (("01:30", []), ("03:00", [2, 3]), ("07:00", [4, 6, 7])):
         chain = values(restore_chain(spark, source, at(moment)), "step", "backup_set_id")
         assert chain == list(enumerate(backups, start=1))
 
 
+@pytest.mark.parametrize(
+    ("faults", "steps", "ends_early"),
+    [
+        ({}, [4, 6, 7, 9], False),
+        ({"damaged": [4]}, [2, 3, 5, 7, 9], False),
+        ({"damaged": [6]}, [4, 5, 7, 9], False),
+        ({"damaged": [5, 8]}, [4, 6, 7, 9], False),
+        ({"damaged": [7]}, [4, 6], True),
+        ({"damaged": [9]}, [4, 6, 7], True),
+        ({"unnumbered": [9]}, [4, 6, 7], True),
+        ({"damaged": [2, 4]}, [], None),
+    ],
+)
+def test_a_restore_chain_holds_only_what_can_be_restored(spark, source, faults, steps, ends_early):
+    add_chain(source, **faults)
+    chain = values(restore_chain(spark, source), "step", "backup_set_id", "reaches", "ends_early")
+    assert chain == [
+        (n, step, at(f"0{steps[-1]}:00"), ends_early) for n, step in enumerate(steps, 1)
+    ]
+
+
+def test_unallocated_space_is_rounded_only_after_subtracting(spark, source):
+    source.add("server_inventory", dbs=[SHOP])
+    poll = {"captured_at": at("09:00"), "file_id": 1, "file_type": "ROWS", "size_pages": 3}
+    source.add("file_polls", poll, database_id=5)
+    source.add("catalog_objects", database_id=5, allocations=[{"total_pages": 2}])
+    sizes = values(database_size_report(spark, source), "data_mb", "unallocated_mb")
+    assert sizes == [(Decimal("0.02"), Decimal("0.01"))]
+
+
 def test_compression_advice_at_its_limits(spark, source):
     # (scans, updates, KB with page compression): advice, where row compression gives 80 of 100 KB.
     cases = {
