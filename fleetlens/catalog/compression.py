@@ -54,23 +54,29 @@ def compression_candidates(
     spark: SparkSession, source: Source, min_pages: int = 100, min_scan_pct: int = 75
 ) -> DataFrame:
     """The mostly scanned index partitions of large tables, with their size estimates if any."""
+    names = ("schema_name", "object_name", "index_name")
+    return mostly_scanned_partitions(spark, source, min_pages, min_scan_pct).select(
+        *PARTITION, *names, "scan_pct", "update_pct", *_ESTIMATES
+    )
+
+
+def mostly_scanned_partitions(
+    spark: SparkSession, source: Source, min_pages: int = 100, min_scan_pct: int = 75
+) -> DataFrame:
+    """The rows behind :func:`compression_candidates`, with all the columns of their tables."""
     is_large = F.exists(
         narrowed("allocations", "index_id", "used_pages"),
         lambda part: (part["index_id"] < FIRST_SECONDARY_INDEX_ID)
         & (part["used_pages"] >= min_pages),
     )
+    shares = {
+        "scan_pct": rounded_percent("range_scan_count", "operations", 2, digits=5),
+        "update_pct": rounded_percent("leaf_update_count", "operations", 2, digits=5),
+    }
     return (
         _partitions(user_tables(spark, source).where(is_large), *_ESTIMATES)
         .where(wide("range_scan_count") * 100 > wide("operations") * min_scan_pct)
-        .select(
-            *PARTITION,
-            "schema_name",
-            "object_name",
-            "index_name",
-            rounded_percent("range_scan_count", "operations", 2, digits=5).alias("scan_pct"),
-            rounded_percent("leaf_update_count", "operations", 2, digits=5).alias("update_pct"),
-            *_ESTIMATES,
-        )
+        .withColumns(shares)
     )
 
 

@@ -29,28 +29,34 @@ _STATISTIC = ("stats_id", "stats_name", "column_id", "last_updated", "row_count"
 def stale_statistics(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The age of every statistic, and whether its table has changed enough to mislead plans."""
     rows, changes = F.col("row_count"), F.col("modification_counter")
-    allowance = F.when(rows >= AUTO_UPDATE_CHANGES, whole_ratio(rows, 5)).otherwise(0)
-    threshold = AUTO_UPDATE_CHANGES + allowance
     modified_pct = F.when(changes == 0, 0).otherwise(rounded_percent(changes, rows, 1, digits=24))
     index_name = lookup("index_defs", "index_id", "stats_id", "index_name")
+    return application_statistics(spark, source).select(
+        *OBJECT,
+        "stats_id",
+        "object_name",
+        "stats_name",
+        _column_name().alias("column_name"),
+        F.coalesce(index_name, F.lit("System Or User Statistic")).alias("index_name"),
+        F.datediff(moment(as_of), "last_updated").alias("days_since_update"),
+        rows,
+        changes,
+        modified_pct.alias("modified_pct"),
+        "update_threshold",
+        "is_stale",
+    )
+
+
+def application_statistics(spark: SparkSession, source: Source) -> DataFrame:
+    """Every statistic with the columns of its object, its ``update_threshold`` and ``is_stale``."""
+    rows, changes = F.col("row_count"), F.col("modification_counter")
+    allowance = F.when(rows >= AUTO_UPDATE_CHANGES, whole_ratio(rows, 5)).otherwise(0)
+    threshold = AUTO_UPDATE_CHANGES + allowance
     return (
         read_table(spark, source, "catalog_objects")
         .where(~F.col("is_ms_shipped"))
         .select("*", unnest("stat_defs", *_STATISTIC, "modification_counter"))
-        .select(
-            *OBJECT,
-            "stats_id",
-            "object_name",
-            "stats_name",
-            _column_name().alias("column_name"),
-            F.coalesce(index_name, F.lit("System Or User Statistic")).alias("index_name"),
-            F.datediff(moment(as_of), "last_updated").alias("days_since_update"),
-            rows,
-            changes,
-            modified_pct.alias("modified_pct"),
-            threshold.alias("update_threshold"),
-            (changes >= threshold).alias("is_stale"),
-        )
+        .withColumns({"update_threshold": threshold, "is_stale": changes >= threshold})
     )
 
 

@@ -7,20 +7,44 @@ from datetime import date, datetime, timedelta
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from fleetlens.registry import REPORTS, Report
 from fleetlens.session import build_session
 from fleetlens.sinks.files import CSV_DIALECT
 
+# The columns within whose values a rank counts, and the reports that put the urgent rows first.
+RANKING_SCOPE = ("server_id", "captured_at", "period_start", "board")
+READING_ORDERS = {
+    "morning_job_check": ("server_id", "run_status"),
+    "last_backup_matrix": ("server_id", "last_full"),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parameters = vars(build_parser().parse_args(arguments))
     name, save, file_format, show = map(parameters.pop, ("name", "save", "format", "show"))
+    order = parameters.pop("order_by")
     result = REPORTS[name](build_session(), **parameters)
     if save is None:
-        result.show(show, truncate=60)
+        in_reading_order(result, order or READING_ORDERS.get(name)).show(show, truncate=60)
     else:
         options = {"header": "true", **CSV_DIALECT} if file_format == "csv" else {}
-        result.write.save(save, file_format, **options)
+        saved = in_reading_order(result, order) if order else result
+        saved.write.save(save, file_format, **options)
+
+
+def in_reading_order(result: DataFrame, leading: Sequence[str] | None = None) -> DataFrame:
+    """Sort by the leading columns, as in ``name`` or ``name:desc``, and then by all others.
+
+    Reports themselves sort nothing. By default a ranking is read server by server, from the top.
+    """
+    if not leading:
+        ranks = [name for name in result.columns if name.endswith("_rank")]
+        leading = [name for name in RANKING_SCOPE if ranks and name in result.columns] + ranks
+    keys = (F.desc(key.removesuffix(":desc")) if key.endswith(":desc") else key for key in leading)
+    return result.orderBy(*keys, *result.columns)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -36,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="new folder for the result; without it, it is shown")
         command.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
         command.add_argument("--show", default=20, type=int, help="rows to show")
+        command.add_argument("--order-by", nargs="+", metavar="COLUMN[:desc]", help="sort by these")
         _add_parameters(command, report)
     return parser
 

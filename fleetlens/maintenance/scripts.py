@@ -1,53 +1,48 @@
 """One T-SQL ``statement`` per row, to be run in the row's server and database.
 
-Nothing here connects to a server. Every name is quoted, so no name can smuggle in a command.
+Nothing here connects to a server.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.catalog import OBJECT
-from fleetlens.catalog.compression import compression_candidates, with_advice
+from fleetlens.catalog.compression import mostly_scanned_partitions, with_advice
 from fleetlens.catalog.indexes import missing_index_ranking
-from fleetlens.catalog.statistics import stale_statistics
-from fleetlens.functions.columns import label
+from fleetlens.catalog.statistics import application_statistics
 from fleetlens.functions.text import phrase, quoted_name
 from fleetlens.integrity.cascades import LOG_TABLES, keys_to_tables
-from fleetlens.security.logins import orphaned_users
-from fleetlens.security.permissions import EVERYONE, WITH_GRANT_OPTION, held_permissions
-from fleetlens.security.principals import PRINCIPAL, PUBLIC_ROLE
+from fleetlens.maintenance.statements import statement, table_name, unless
+from fleetlens.operators.graphs import reachable_pairs
+from fleetlens.session import materialize
 from fleetlens.sources.tables import Source, read_table
 
-# The users that every database has and that cannot be created.
-BUILT_IN_USERS = ("dbo", "guest")
-
 
 def index_creation_script(spark: SparkSession, source: Source) -> DataFrame:
     """Create each index that the optimizer misses; the best of a server has rank 1."""
     name = quoted_name(phrase("IX_suggested_", F.col("index_handle")))
-    statement = _statement(
-        phrase("CREATE INDEX ", name, " ON ", _table(), " (", F.col("key_columns"), ")"),
+    create = statement(
+        phrase("CREATE INDEX ", name, " ON ", table_name(), " (", F.col("key_columns"), ")"),
         phrase("INCLUDE (", F.col("included_columns"), ")"),
     )
     suggestions = missing_index_ranking(spark, source).where(F.col("key_columns") != "")
-    return suggestions.select(*OBJECT, "index_rank", statement)
+    return suggestions.select(*OBJECT, "index_rank", create)
 
 
 def compression_script(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild each index partition with the compression advised for it."""
     partitions = F.filter("allocations.index_id", lambda index_id: index_id == F.col("index_id"))
-    index = phrase("ALTER INDEX ", quoted_name("index_name"), " ON ", _table())
-    statement = _statement(
-        F.when(F.col("index_id") == 0, phrase("ALTER TABLE ", _table())).otherwise(index),
+    index = phrase("ALTER INDEX ", quoted_name("index_name"), " ON ", table_name())
+    rebuild = statement(
+        F.when(F.col("index_id") == 0, phrase("ALTER TABLE ", table_name())).otherwise(index),
         F.lit("REBUILD"),
         F.when(F.array_size(partitions) > 1, phrase("PARTITION = ", F.col("partition_number"))),
         phrase("WITH (DATA_COMPRESSION = ", F.upper("advice"), ")"),
     )
     return (
-        with_advice(compression_candidates(spark, source))
+        with_advice(mostly_scanned_partitions(spark, source))
         .where((F.col("index_id") == 0) | F.col("index_name").isNotNull())
-        .join(_catalog(spark, source, "allocations"), list(OBJECT))
-        .select(*OBJECT, "index_id", "partition_number", statement)
+        .select(*OBJECT, "index_id", "partition_number", rebuild)
     )
 
 
@@ -55,102 +50,66 @@ def statistics_update_script(
     spark: SparkSession, source: Source, only_stale: bool = True
 ) -> DataFrame:
     """Refresh the statistics that are stale, or all of them."""
-    statistics = stale_statistics(spark, source)
+    statistics = application_statistics(spark, source)
     if only_stale:
         statistics = statistics.where("is_stale")
-    statement = _statement(F.lit("UPDATE STATISTICS"), _table(), quoted_name("stats_name"))
-    named = statistics.join(_catalog(spark, source, "schema_name"), list(OBJECT))
-    return named.select(*OBJECT, "stats_id", statement)
+    update = statement(F.lit("UPDATE STATISTICS"), table_name(), quoted_name("stats_name"))
+    return statistics.select(*OBJECT, "stats_id", update)
 
 
 def cascade_key_script(spark: SparkSession, source: Source, parents: str = LOG_TABLES) -> DataFrame:
-    """Recreate each foreign key to a log table so that deletes cascade along it.
+    """Recreate each foreign key to a log table so that deletes and updates cascade along it.
 
-    A key with a column that the catalog does not know is left out rather than recreated in part.
+    Each key is dropped and added in one transaction, so a refusal leaves it as it was. A key that
+    the server would refuse, because a cascade could come back to a table or reach it in two ways,
+    has a ``problem`` instead of a ``statement``; so has one with a column that is not in the
+    catalog.
     """
     pair = F.struct(
         "referenced_column_id",
         quoted_name("child_column").alias("child"),
         quoted_name("parent_column").alias("parent"),
     )
-    alter, key = phrase("ALTER TABLE ", F.col("child_table")), quoted_name("fk_name")
-    statement = _statement(
-        phrase(alter, " DROP CONSTRAINT ", key, ";"),
-        phrase(alter, " ADD CONSTRAINT ", key),
-        phrase("FOREIGN KEY (", F.array_join("pairs.child", ", "), ")"),
-        phrase("REFERENCES ", F.col("parent_table"), " (", F.array_join("pairs.parent", ", "), ")"),
-        F.lit("ON DELETE CASCADE"),
-    )
-    parent_table = _table("parent_schema", "parent_name").alias("parent_table")
+    names = table_name().alias("child"), table_name("parent_schema", "parent_name").alias("parent")
     is_known = F.col("child_column").isNotNull() & F.col("parent_column").isNotNull()
     # The pairs come from one object's row, so a list is never larger than that row.
-    return (
+    keys = materialize(
         keys_to_tables(read_table(spark, source, "catalog_objects"), parents)
-        .groupBy(*OBJECT, "fk_name", _table().alias("child_table"), parent_table)
+        .groupBy(*OBJECT, "fk_name", "referenced_object_id", *names)
         .agg(F.sort_array(F.collect_list(pair)).alias("pairs"), F.every(is_known).alias("is_whole"))
-        .where("is_whole")
-        .select(*OBJECT, "fk_name", statement)
     )
-
-
-def orphan_repair_script(spark: SparkSession, source: Source) -> DataFrame:
-    """Relink each orphaned user to the login of its name."""
-    statement = _statement(
-        phrase("ALTER USER ", quoted_name("user_name"), " WITH LOGIN = ", quoted_name("login_name"))
-    )
-    orphans = orphaned_users(read_table(spark, source, "security_principals"))
-    return orphans.select(*PRINCIPAL, statement)
-
-
-def user_permission_script(
-    spark: SparkSession, source: Source, user: str | None = None
-) -> DataFrame:
-    """Recreate one database user, or each, as is needed after restoring over its database.
-
-    Step 1 creates the user, step 2 adds it to its roles and step 3 restores its own permissions.
-    A permission on an object or column that the catalog does not know is left out, never widened.
-    """
-    grantee, state = quoted_name("user_name"), F.col("state_desc")
-    login = F.coalesce(phrase("FOR LOGIN ", quoted_name("login_name")), F.lit("WITHOUT LOGIN"))
-    one_column = phrase(" (", quoted_name("column_name"), ")")
-    column = F.when(F.col("minor_id") == 0, "").otherwise(one_column)
-    securable = label(
-        "object_type",
-        {
-            "DATABASE": "",
-            "SCHEMA": phrase(" ON SCHEMA::", quoted_name("object_name")),
-            "DATABASE_PRINCIPAL": phrase(" ON USER::", quoted_name("object_name")),
-        },
-        default=phrase(" ON ", _table(), column),
+    alter, key = phrase("ALTER TABLE ", F.col("child")), quoted_name("fk_name")
+    recreate = statement(
+        F.lit("SET XACT_ABORT ON; BEGIN TRANSACTION;"),
+        phrase(alter, " DROP CONSTRAINT ", key, ";"),
+        phrase(alter, " WITH CHECK ADD CONSTRAINT ", key),
+        phrase("FOREIGN KEY (", F.array_join("pairs.child", ", "), ")"),
+        phrase("REFERENCES ", F.col("parent"), " (", F.array_join("pairs.parent", ", "), ")"),
+        F.lit("ON DELETE CASCADE ON UPDATE CASCADE; COMMIT"),
     )
-    right = phrase(F.col("permission_name"), securable, " TO ", grantee)
-    passed_on = phrase("GRANT ", right, " WITH GRANT OPTION")
-    permission = label(state, {WITH_GRANT_OPTION: passed_on}, default=phrase(state, " ", right))
-    membership = phrase("ALTER ROLE ", quoted_name("role_name"), " ADD MEMBER ", grantee)
-    steps = F.array(
-        phrase("CREATE USER ", grantee, " ", login),
-        F.when(F.col("role_name") != PUBLIC_ROLE, membership),
-        F.when(F.col("role_name").isNull(), permission),
+    is_loop = F.col("object_id") == F.col("referenced_object_id")
+    problem = (
+        F.when(is_loop, "the table references itself")
+        .when(~F.col("is_whole"), "a column is not in the catalog")
+        .otherwise(F.col("conflict"))
     )
-    holder = ("server_id", "database_id", "user_name")
-    return (
-        held_permissions(spark, source, user)
-        .where(~F.col("user_name").isin(EVERYONE, *BUILT_IN_USERS))
-        .select(*holder, F.posexplode(steps).alias("position", "command"))
-        .where(F.col("command").isNotNull())
-        .select(*holder, (F.col("position") + 1).alias("step"), _statement(F.col("command")))
-        .distinct()
+    conflicts = _cascade_conflicts(keys.where(F.col("is_whole") & ~is_loop))
+    return keys.join(conflicts, [*OBJECT, "referenced_object_id"], "left").select(
+        *OBJECT, "fk_name", *unless(problem, recreate)
     )
 
 
-def _statement(*clauses: Column) -> Column:
-    """The clauses that are not null, as one statement."""
-    return phrase(F.concat_ws(" ", *clauses), ";").alias("statement")
-
-
-def _table(schema: str = "schema_name", name: str = "object_name") -> Column:
-    return phrase(quoted_name(schema), ".", quoted_name(name))
-
-
-def _catalog(spark: SparkSession, source: Source, column: str) -> DataFrame:
-    return read_table(spark, source, "catalog_objects").select(*OBJECT, column)
+def _cascade_conflicts(keys: DataFrame) -> DataFrame:
+    """The links from a table to its parent that cannot cascade along with all the others."""
+    database, parent = ["server_id", "database_id"], "referenced_object_id"
+    links = keys.select(*OBJECT, parent)
+    above = reachable_pairs(links.toDF(*database, parent, "origin"), database, parent, "origin")
+    inherited = links.join(above.drop("depth"), [*database, parent])
+    ways = materialize(links.withColumn("origin", F.col(parent)).unionByName(inherited))
+    conflict = (
+        F.when(F.bool_or(F.col("origin") == F.col("object_id")), "the key is part of a cycle")
+        .when(F.max("count") > 1, "a cascade would reach the table in more than one way")
+        .alias("conflict")
+    )
+    counted = ways.join(ways.groupBy(*OBJECT, "origin").count(), [*OBJECT, "origin"])
+    return counted.groupBy(links.columns).agg(conflict)

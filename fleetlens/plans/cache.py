@@ -24,6 +24,12 @@ def with_batch_text(rows: DataFrame, source: Source) -> DataFrame:
     return rows.join(texts, PLAN)
 
 
+def with_plan_xml(rows: DataFrame, source: Source) -> DataFrame:
+    """Add ``query_plan`` by server and plan handle. Plans are large, so do this last."""
+    plans = read_table(rows.sparkSession, source, "cached_plans").select(*PLAN, "query_plan")
+    return rows.join(plans, PLAN, "left").select(*rows.columns, "query_plan")
+
+
 def plan_cache_usage(spark: SparkSession, source: Source) -> DataFrame:
     """Cache memory per plan type, and the share of it wasted on plans that were used only once."""
     is_single_use = F.col("usecounts") == 1
@@ -106,7 +112,11 @@ def procedure_statements(
 
 
 def find_cached_plans(
-    spark: SparkSession, source: Source, name: str = "usp_getmember_0", fragment: str = "T.RÉGION"
+    spark: SparkSession,
+    source: Source,
+    name: str = "usp_getmember_0",
+    fragment: str = "T.RÉGION",
+    with_plan: bool = False,
 ) -> DataFrame:
     """Search all plan caches for a routine by name or for a piece of query text, in any case."""
     return (
@@ -119,6 +129,7 @@ def find_cached_plans(
             F.coalesce(_is_named(name), F.lit(False)).alias("name_match"),
             F.coalesce(mentions("sql_text", fragment), F.lit(False)).alias("text_match"),
             "sql_text",
+            *(["query_plan"] if with_plan else []),
         )
         .where(F.col("name_match") | F.col("text_match"))
     )

@@ -11,7 +11,7 @@ from fleetlens.functions.numbers import BYTES_PER_MB, rounded_percent, whole_rat
 from fleetlens.functions.text import mentions, mentions_in_order, statement_text
 from fleetlens.functions.times import elapsed, moment
 from fleetlens.operators.ranking import top_rows, with_share
-from fleetlens.plans.cache import HASHES, PLAN, statements, with_batch_text
+from fleetlens.plans.cache import HASHES, PLAN, statements, with_batch_text, with_plan_xml
 from fleetlens.sources.inventory import with_database_name
 from fleetlens.sources.tables import Source, read_table
 
@@ -33,18 +33,14 @@ def query_leaderboards(
     as_of: datetime = AS_OF,
     top: int = 20,
     boards: Sequence[str] = BOARDS,
+    with_plan: bool = False,
 ) -> DataFrame:
     """Each server's costliest statements by CPU, memory, read and write pressure, in one scan."""
-    shown = ("start_offset", "query_plan_hash", "creation_time", "execution_count")
-    times = [f"total_{time}" for time in _TIMES]
-    fields = dict.fromkeys((*shown, *times, *boards))
-    scores = statements(read_table(spark, source, "cached_plans"), *fields).unpivot(
-        [*PLAN, "database_id", *shown, *times], list(boards), "board", "total"
-    )
-    order = [F.desc("total"), *_TIE_BREAK]
+    shown = ("query_plan_hash", "creation_time", "execution_count")
+    times = (f"total_{time}" for time in _TIMES)
     age = {unit: elapsed(unit, "creation_time", moment(as_of)) for unit in ("second", "minute")}
-    return (
-        top_rows(scores, ["server_id", "board"], order, top, "board_rank")
+    leaders = (
+        ranked_statements(read_table(spark, source, "cached_plans"), boards, top, *shown, *times)
         .transform(with_database_name, source)
         .transform(with_batch_text, source)
         .select(
@@ -65,11 +61,25 @@ def query_leaderboards(
             whole_ratio("total", age["minute"]).alias("total_per_minute"),
         )
     )
+    return with_plan_xml(leaders, source) if with_plan else leaders
+
+
+def ranked_statements(plans: DataFrame, boards: Sequence[str], top: int, *fields: str) -> DataFrame:
+    """Each server's first statements on each ``board``, with their ``total`` and ``board_rank``."""
+    shown = ("start_offset", *fields)
+    scores = statements(plans, *dict.fromkeys((*shown, *boards))).unpivot(
+        [*PLAN, "database_id", *shown], list(boards), "board", "total"
+    )
+    order = [F.desc("total"), *_TIE_BREAK]
+    return top_rows(scores, ["server_id", "board"], order, top, "board_rank")
 
 
-def statement_cost_shares(spark: SparkSession, source: Source, top: int = 20) -> DataFrame:
+def statement_cost_shares(
+    spark: SparkSession, source: Source, top: int = 20, with_plan: bool = False
+) -> DataFrame:
     """Each server's statements with the most CPU time, and their share of six of its costs."""
-    return cost_shares(read_table(spark, source, "cached_plans"), top)
+    costliest = cost_shares(read_table(spark, source, "cached_plans"), top)
+    return with_plan_xml(costliest, source) if with_plan else costliest
 
 
 def cost_shares(plans: DataFrame, top: int) -> DataFrame:

@@ -13,10 +13,10 @@ from fleetlens.catalog import compression, fulltext, indexes, objects, statistic
 from fleetlens.events import cpu, deadlocks, failures, page_splits, statements
 from fleetlens.integrity import cascades, revalidation
 from fleetlens.logs import errorlog, findings
-from fleetlens.maintenance import scripts
-from fleetlens.plans import cache, costs, query_store, showplan
+from fleetlens.maintenance import access, scripts
+from fleetlens.plans import cache, costs, export, query_store, review, showplan
 from fleetlens.security import logins, permissions
-from fleetlens.servers import configuration, health, memory
+from fleetlens.servers import checklist, configuration, health, memory
 from fleetlens.sessions import activity, contention
 from fleetlens.storage import growth, latency, space
 from fleetlens.streaming import (
@@ -106,10 +106,14 @@ REPORTS: dict[str, Report] = {
         showplan.scanning_statements,
         showplan.implicit_conversions,
         showplan.key_lookups,
+        review.plan_operator_review,
+        export.plan_file_export,
         cpu.cpu_history,
         cpu.cpu_horizon_stats,
         deadlocks.deadlock_graph_table,
+        deadlocks.deadlock_participants,
         deadlocks.deadlock_hotspots,
+        failures.error_event_log,
         failures.error_summary,
         failures.timed_out_calls,
         failures.timeout_waits,
@@ -146,6 +150,7 @@ REPORTS: dict[str, Report] = {
         revalidation.constraint_revalidation,
         configuration.configuration_drift,
         configuration.host_sizing_advice,
+        checklist.installation_checklist_audit,
         health.fleet_health_summary,
         memory.buffer_pool_by_database,
         memory.page_life_by_node,
@@ -153,8 +158,9 @@ REPORTS: dict[str, Report] = {
         scripts.compression_script,
         scripts.statistics_update_script,
         scripts.cascade_key_script,
-        scripts.orphan_repair_script,
-        scripts.user_permission_script,
+        access.orphan_repair_script,
+        access.user_permission_script,
+        access.login_recreation_script,
         transfer.blob_export,
         alert_outbox.stream_alert_outbox,
         capture.stream_event_capture,
@@ -169,5 +175,7 @@ REPORTS: dict[str, Report] = {
 def equivalent_sql(report: Report) -> str | None:
     """The DuckDB query, kept beside a report, that states its result for the default parameters."""
     package = report.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{report.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -36,11 +36,11 @@ def permission_audit(spark: SparkSession, source: Source, user: str | None = Non
     public may do on application objects is listed once, under ``{All Users}``.
     """
     securable = ("object_type", "schema_name", "object_name", "column_name")
-    held = held_permissions(spark, source, user)
+    held = _held_permissions(spark, source, user)
     return held.select(*_HOLDER, "permission_name", "state_desc", *securable).distinct()
 
 
-def held_permissions(spark: SparkSession, source: Source, user: str | None) -> DataFrame:
+def _held_permissions(spark: SparkSession, source: Source, user: str | None) -> DataFrame:
     """The rows behind :func:`permission_audit`, still with repeats and each permission's ids."""
     principals = read_table(spark, source, "security_principals")
     users = principals.where(
@@ -70,7 +70,7 @@ def held_permissions(spark: SparkSession, source: Source, user: str | None) -> D
         .unionByName(public, allowMissingColumns=True)
         .select(*_HOLDER, "is_public", F.inline_outer("perms"))
     )
-    named = _with_securable(grants, principals, read_table(spark, source, "catalog_objects"))
+    named = with_securable(grants, principals, read_table(spark, source, "catalog_objects"))
     return named.where(F.col("is_public").isNull() | ~F.col("is_ms_shipped"))
 
 
@@ -113,7 +113,7 @@ def grant_listing(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _with_securable(grants: DataFrame, principals: DataFrame, objects: DataFrame) -> DataFrame:
+def with_securable(grants: DataFrame, principals: DataFrame, objects: DataFrame) -> DataFrame:
     """Name what each permission is on; its class decides where ``major_id`` is looked up."""
     kind, major_id = F.col("class_desc"), F.col("major_id")
     catalog = objects.select(
@@ -133,7 +133,7 @@ def _with_securable(grants: DataFrame, principals: DataFrame, objects: DataFrame
         grants.withColumnRenamed("schema_name", "granted_schema")
         .withColumn("object_id", F.when(kind == ON_OBJECT, major_id))
         .withColumn("principal_id", F.when(kind == "DATABASE_PRINCIPAL", major_id))
-        .join(principals.select(*PRINCIPAL, "principal_name"), PRINCIPAL, "left")
+        .join(principals.select(*PRINCIPAL, "principal_name", "principal_type"), PRINCIPAL, "left")
         .join(catalog, list(OBJECT), "left")
         .withColumns(
             {

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from fleetlens.session import CHECKPOINT_SETTING, build_session
+from tests.support.plans import Plans
 from tests.support.roughen import write_roughened_copy
 from tests.support.tables import HandMadeSource
 
@@ -64,3 +65,9 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def plans(spark, monkeypatch) -> Plans:
+    """The physical plans of everything that is checkpointed or written during the test."""
+    return Plans(spark, monkeypatch)

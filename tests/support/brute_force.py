@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import UTC, timedelta
 from functools import cache
+from hashlib import sha1
 from zoneinfo import ZoneInfo, available_timezones
 
 from fleetlens.alerts import checks
@@ -188,20 +189,60 @@ def timed_out_calls(folder):
             }
 
 
+def _requests(folder):
+    requests = defaultdict(list)
+    for record, event in file_events(folder, REQUESTS):
+        if event.activity() and event.time:
+            requests[record["server_id"], event.activity()].append((record, event))
+    return requests
+
+
+def _own_request(requests, record, event):
+    ending = [
+        (request.time, found["record_id"], found, request)
+        for found, request in requests[record["server_id"], event.activity()]
+        if event.time and event.time <= request.time <= event.time + timedelta(hours=1)
+    ]
+    return min(ending)[2:] if ending else ({}, None)
+
+
+def error_event_log(folder):
+    def field(event, name):
+        fields = (f for f in children(event.element, "*") if attribute(f, "name") == name)
+        return content(first(children(next(fields, None), "value")))
+
+    requests, texts = _requests(folder), dict(zip(REQUESTS, ("statement", "batch_text")))
+    for record, error in file_events(folder, ["error_reported"]):
+        severity, database_id = (integer(field(error, n)) for n in ("severity", "database_id"))
+        if (severity or 0) > 10 and database_id == 5:
+            call, event = _own_request(requests, record, error)
+            yield {
+                **_pick(record, "record_id server_id"),
+                "event_time": error.time,
+                "error_number": integer(field(error, "error_number")),
+                "severity": severity,
+                "message": field(error, "message"),
+                "session_id": integer(field(error, "session_id")),
+                **{name: field(error, name) for name in ("client_app_name", "client_hostname")},
+                "call_record_id": call.get("record_id"),
+                "sql_text": event and field(event, texts[call["record_name"]]),
+            }
+
+
 def timeout_waits(folder):
     names = ("server_id", "database_id", "object_name", "wait_type")
-    procedures = defaultdict(set)
-    for call in timed_out_calls(folder):
-        procedures[call["server_id"], call["activity_id"]].add(tuple(map(call.get, names[:3])))
-    groups = defaultdict(list)
+    requests, timeouts = _requests(folder), {c["record_id"]: c for c in timed_out_calls(folder)}
+    groups, calls = defaultdict(list), defaultdict(set)
     for record, wait in file_events(folder, WAITS):
-        for procedure in procedures[record["server_id"], wait.activity() or "none"]:
-            groups[*procedure, wait.text("data", "wait_type", "text")].append(wait)
+        if call := timeouts.get(_own_request(requests, record, wait)[0].get("record_id")):
+            key = (*map(call.get, names[:3]), wait.text("data", "wait_type", "text"))
+            groups[key].append(wait)
+            calls[key].add(call["record_id"])
     for key, waits in groups.items():
         times = [ms for wait in waits if (ms := wait.number("data", "duration")) is not None]
         yield {
             **dict(zip(names, key)),
-            "calls": len({wait.activity() for wait in waits}),
+            "calls": len(calls[key]),
             "waits": len(waits),
             "wait_ms": sum(times) if times else None,
         }
@@ -243,9 +284,9 @@ def page_split_hotspots(folder):
         }
 
 
-def _deadlocks(folder):
-    found = {}
-    for place, event in _dumped_events(folder, "system_health"):
+def _graphs(folder, with_event_files):
+    in_files = file_events(folder, ["xml_deadlock_report"]) if with_event_files else []
+    for place, event in (*_dumped_events(folder, "system_health"), *in_files):
         holder = event.part("data", "xml_report") if event.name == "xml_deadlock_report" else None
         if not children(holder, "*"):
             text = content(holder) or ""
@@ -255,16 +296,47 @@ def _deadlocks(folder):
                 text = text.replace("<process-list>", "</victim-list><process-list>")
             holder = parse(text) and parse(text).parentNode
         for deadlock in descendants(holder, "deadlock"):
-            processes = descendants(deadlock, "process")
+            yield {"server_id": place["server_id"], "event_time": event.time}, deadlock
+
+
+def _deadlocks(folder, with_event_files=False):
+    found = {}
+    for place, deadlock in _graphs(folder, with_event_files):
+        processes = descendants(deadlock, "process")
+        row = {
+            **place,
+            "victim_id": attribute(first(descendants(deadlock, "victimProcess")), "id"),
+            "process_ids": ",".join(attribute(process, "id") for process in processes),
+            "resource_count": len(children(deadlock, "resource-list", "*")),
+        }
+        found[tuple(row.values())] = (row, deadlock)
+    return found.values()
+
+
+def deadlock_participants(folder):
+    def all_of(elements, name="id"):
+        return sorted(filter(None, {attribute(element, name) for element in elements}))
+
+    rows = {}
+    for place, deadlock in _graphs(folder, with_event_files=True):
+        processes = children(deadlock, "process-list", "process")
+        for process in processes:
+            own, resources = attribute(process, "id"), children(deadlock, "resource-list", "*")
+            wanted = [r for r in resources if own in all_of(descendants(r, "waiter"))]
+            owners = [owner for resource in wanted for owner in descendants(resource, "owner")]
             row = {
-                "server_id": place["server_id"],
-                "event_time": event.time,
-                "victim_id": attribute(first(descendants(deadlock, "victimProcess")), "id"),
-                "process_ids": ",".join(attribute(process, "id") for process in processes),
-                "resource_count": len(children(deadlock, "resource-list", "*")),
+                **place,
+                "process_ids": ",".join(all_of(processes)) or None,
+                "process_id": own,
+                "session_id": integer(attribute(process, "spid")),
+                "is_victim": own in all_of(descendants(deadlock, "victimProcess")),
+                "lock_mode": attribute(process, "lockMode") or None,
+                "input_text": content(first(children(process, "inputbuf"))),
+                "waits_on": ",".join(all_of(wanted, "objectname")) or None,
+                "blocked_by": ",".join(all_of(owners)) or None,
             }
-            found[tuple(row.values())] = (row, deadlock)
-    return found.values()
+            rows[tuple(row.values())] = row
+    return rows.values()
 
 
 def deadlock_graph_table(folder):
@@ -273,7 +345,7 @@ def deadlock_graph_table(folder):
 
 def deadlock_hotspots(folder):
     times = defaultdict(list)
-    for row, deadlock in _deadlocks(folder):
+    for row, deadlock in _deadlocks(folder, with_event_files=True):
         resources = children(deadlock, "resource-list", "*")
         for name in {attribute(resource, "objectname") for resource in resources} - {None}:
             times[row["server_id"], name].append(row["event_time"])
@@ -411,6 +483,77 @@ def key_lookups(folder):
             }
 
 
+def plan_operator_review(folder):
+    def ancestors(node):
+        while (node := node.parentNode).localName:
+            yield node
+
+    def estimate(operator):
+        text = attribute(operator, "EstimateRows") or ""
+        return float(text) if re.fullmatch(r"[\d.]+(e[+-]?\d+)?", text, re.IGNORECASE) else None
+
+    def finding(operator, name):
+        flags = [attribute(scan, "Lookup") for scan in children(operator, "IndexScan")]
+        kinds = [k.lower() for k in ("Lookup", "Spool", "Sort", "Hash") if k in name]
+        if "1" in flags or kinds:
+            return "lookup" if "1" in flags else kinds[0]
+        if name == "Nested Loops" and attribute(operator, "Parallel") != "1":
+            return "serial_loops"
+        return "scan" if name in ("Index Scan", "Clustered Index Scan", "Table Scan") else None
+
+    for plan, root in _plans(folder):
+        numbers = {op: n for n, op in enumerate(descendants(root, "RelOp"), start=1)}
+        parents = {op: next((a for a in ancestors(op) if a in numbers), None) for op in numbers}
+        rows = []
+        for operator, number in numbers.items():
+            inputs = [estimate(op) for op in numbers if parents[op] is operator]
+            inputs = [rows_in for rows_in in inputs if rows_in is not None]
+            texts = (a for a in ancestors(operator) if a.hasAttribute("StatementText"))
+            row = {
+                **_pick(plan, "server_id plan_handle"),
+                "operator_no": number,
+                "parent_operator_no": numbers.get(parents[operator]),
+                "finding": finding(operator, attribute(operator, "PhysicalOp") or ""),
+                "physical_op": attribute(operator, "PhysicalOp"),
+                "estimate_rows": estimate(operator),
+                "input_rows": sum(inputs) if inputs else None,
+                "review_rank": None,
+                "usecounts": plan["usecounts"],
+                "statement_text": attribute(next(texts, None), "StatementText"),
+            }
+            flow = max({row["estimate_rows"], row["input_rows"]} - {None}, default=-1)
+            rows += [(-flow, number, row)] if row["finding"] else []
+        for rank, (_, _, row) in enumerate(sorted(rows), start=1):
+            yield row | {"review_rank": rank}
+
+
+def plan_file_export(folder):
+    boards = "total_worker_time total_logical_reads total_physical_reads total_logical_writes"
+    plans, rankings, ranks = stored_records(folder, "cached_plans"), defaultdict(list), {}
+    for plan in plans:
+        for entry in plan["query_stats"] or []:
+            for board in boards.split():
+                place = (-entry[board], plan["plan_handle"], entry["start_offset"])
+                rankings[plan["server_id"], board].append(place)
+    for (server_id, _), ranking in rankings.items():
+        for rank, (_, handle, offset) in enumerate(sorted(ranking)[:20], start=1):
+            ranks.setdefault((server_id, handle), []).append((rank, offset))
+    for plan in plans:
+        if found := ranks.get((plan["server_id"], plan["plan_handle"])):
+            xml = parse(plan["query_plan"]) and plan["query_plan"]
+            failure = "missing" if plan["query_plan"] is None else "malformed"
+            digest = sha1(plan["plan_handle"].encode()).hexdigest()
+            yield {
+                **_pick(plan, "server_id plan_handle object_name"),
+                "costly_statements": len({offset for _, offset in found}),
+                "best_rank": min(found)[0],
+                "export_status": "written" if xml else failure,
+                "file_name": xml and f"{plan['server_id']}-{digest}.sqlplan",
+                "byte_count": xml and len(xml.encode()),
+                "plan_xml": xml,
+            }
+
+
 def stream_event_capture(folder):
     for record, event in file_events(folder):
         name, duration = record["record_name"], event.number("data", "duration")

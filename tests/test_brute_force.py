@@ -15,10 +15,12 @@ from tests.support.tables import records, stored_records
 
 
 @pytest.mark.parametrize("name", [name for name in REPORTS if hasattr(brute_force, name)])
-def test_report_equals_its_row_by_row_version(spark, data, name):
+def test_report_equals_its_row_by_row_version(spark, data, plans, name):
     expected = list(getattr(brute_force, name)(data))
     assert expected, "the data gives this report nothing to show"
-    assert_same_rows(REPORTS[name](spark, data).drop("graph_xml"), expected)
+    result = REPORTS[name](spark, data)
+    plans.assert_scalable(name, result)
+    assert_same_rows(result.drop("graph_xml"), expected)
 
 
 def assert_is_quantile(value, ordered: list, share: float, error: float) -> None:

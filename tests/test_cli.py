@@ -29,3 +29,11 @@ def test_a_result_is_shown_or_saved(spark, sample_data, tmp_path, monkeypatch, c
     assert "pct_wait_time" in capsys.readouterr().out
     cli.main([*command, "--save", str(tmp_path / "result"), "--format", "csv"])
     assert set(values(spark.read.csv(str(tmp_path / "result"), header=True), "wait_rank")) == {"1"}
+
+
+def test_rankings_are_shown_from_the_top(spark):
+    rows = spark.createDataFrame(
+        [(2, "a", 1), (1, "a", 2), (1, "b", 1)], ["server_id", "k", "k_rank"]
+    )
+    assert cli.in_reading_order(rows).collect() == [(1, "b", 1), (1, "a", 2), (2, "a", 1)]
+    assert cli.in_reading_order(rows, ["k_rank:desc"]).first() == (1, "a", 2)

@@ -8,16 +8,24 @@ from tests.support.compare import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("name", [name for name in REPORTS if equivalent_sql(REPORTS[name])])
-def test_report_equals_its_sql(spark, data, name):
+def test_report_equals_its_sql(spark, data, plans, name):
     expected = run_sql(equivalent_sql(REPORTS[name]), data)
     assert expected, "the data gives this report nothing to show"
-    assert_same_rows(REPORTS[name](spark, data), expected)
+    result = REPORTS[name](spark, data)
+    plans.assert_scalable(name, result)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(
     "name", ["backup_durations", "file_io_stalls", "missing_index_ranking", "wait_period_report"]
 )
-def test_report_equals_its_sql_when_its_groups_are_sliced(spark, rough_data, monkeypatch, name):
+def test_report_equals_its_sql_when_its_groups_are_sliced(
+    spark, rough_data, monkeypatch, plans, name
+):
+    monkeypatch.setattr(slices, "MAX_SLICES", 400)
     monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 3)
     expected = run_sql(equivalent_sql(REPORTS[name]), rough_data)
-    assert_same_rows(REPORTS[name](spark, rough_data), expected)
+    result = REPORTS[name](spark, rough_data)
+    plans.assert_scalable(name, result)
+    assert "rangepartitioning" in plans.leading_to(result)
+    assert_same_rows(result, expected)

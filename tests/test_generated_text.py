@@ -2,7 +2,7 @@
 
 from fleetlens.agent.schedules import job_schedule_descriptions
 from fleetlens.catalog.compression import OPERATION_COUNTERS
-from fleetlens.maintenance import scripts
+from fleetlens.maintenance import access, scripts
 from tests.support.tables import stored_records, values
 
 SCHEDULE_FIELDS = (
@@ -123,9 +123,116 @@ def test_foreign_keys_are_recreated_whole_or_not_at_all(spark, source):
         type_desc="USER_TABLE",
         column_defs=columns,
     )
-    assert values(scripts.cascade_key_script(spark, source), "statement") == [
-        "ALTER TABLE [app].[t] DROP CONSTRAINT [fk]; ALTER TABLE [app].[t] ADD CONSTRAINT [fk] "
-        "FOREIGN KEY ([c2], [c1]) REFERENCES [app].[Logs] ([c1], [c2]) ON DELETE CASCADE;"
+    assert values(scripts.cascade_key_script(spark, source), "statement", "problem") == [
+        (None, "a column is not in the catalog"),
+        (
+            "SET XACT_ABORT ON; BEGIN TRANSACTION; ALTER TABLE [app].[t] DROP CONSTRAINT [fk]; "
+            "ALTER TABLE [app].[t] WITH CHECK ADD CONSTRAINT [fk] FOREIGN KEY ([c2], [c1]) "
+            "REFERENCES [app].[Logs] ([c1], [c2]) ON DELETE CASCADE ON UPDATE CASCADE; COMMIT;",
+            None,
+        ),
+    ]
+
+
+def test_keys_that_cannot_cascade_are_flagged(spark, source):
+    parents = {1: [1], 2: [3], 3: [2], 4: [1], 5: [1], 6: [4, 5], 7: [1, 1], 8: [4]}
+    for table, targets in parents.items():
+        keys = [
+            {"fk_name": f"fk{n}", "column_id": 1, "referenced_object_id": target}
+            | {"referenced_column_id": 1}
+            for n, target in enumerate(targets)
+        ]
+        source.add(
+            "catalog_objects",
+            {**ORDERS, "object_id": table, "object_name": f"Log_{table}", "foreign_keys": keys},
+            type_desc="USER_TABLE",
+            column_defs=[{"column_id": 1, "column_name": "id"}],
+        )
+    script = scripts.cascade_key_script(spark, source)
+    cycle = "the key is part of a cycle"
+    twice = "a cascade would reach the table in more than one way"
+    assert values(script.where("statement IS NULL"), "object_id", "problem") == [
+        (1, "the table references itself"),
+        *((table, cycle) for table in (2, 3)),
+        *((table, twice) for table in (6, 6, 7, 7)),
+    ]
+    assert values(script.where("statement IS NOT NULL"), "object_id") == [4, 5, 8]
+
+
+def test_each_kind_of_user_is_created_in_its_own_way_or_flagged(spark, source):
+    users = {
+        "contained": ("S", "DATABASE", "03", None),
+        "dom\\group": ("G", "WINDOWS", "04", "CREATE USER [dom\\group];"),
+        "dom\\known": ("U", "WINDOWS", "02", "CREATE USER [dom\\known] FOR LOGIN [dom\\k];"),
+        "dom\\user": ("U", "WINDOWS", "05", "CREATE USER [dom\\user];"),
+        "lost": ("S", "INSTANCE", "06", None),
+        "orphan": ("S", "INSTANCE", "07", "CREATE USER [orphan] FOR LOGIN [Orphan];"),
+        "proxy": ("S", "NONE", None, "CREATE USER [proxy] WITHOUT LOGIN;"),
+        "signer": ("C", "NONE", "08", None),
+    }
+    for number, (name, (kind, signs_in, sid, _)) in enumerate(users.items()):
+        user = {"principal_name": name, "principal_type": kind, "authentication_type": signs_in}
+        source.add("security_principals", user, database_id=5, principal_id=number, sid=sid)
+    for number, (name, kind) in enumerate((("Orphan", "S"), ("dom\\k", "U")), start=1):
+        login = {"principal_name": name, "principal_type": kind, "sid": f"0{number}"}
+        source.add("security_principals", login, database_id=0, principal_id=number)
+    script = values(
+        access.user_permission_script(spark, source), "user_name", "statement", "problem"
+    )
+    assert [row[:2] for row in script] == [(name, user[-1]) for name, user in users.items()]
+    assert all(bool(statement) != bool(problem) for _, statement, problem in script)
+
+
+def test_a_deny_that_cannot_be_scripted_holds_back_the_grants(spark, source):
+    fields = ("class_desc", "major_id", "minor_id", "permission_name", "state_desc", "schema_name")
+    permissions = [
+        ("SCHEMA", 4, 0, "SELECT", "GRANT", "app"),
+        ("SCHEMA", 4, 0, "ALTER", "DENY", "app"),
+        ("OBJECT_OR_COLUMN", 901, 0, "SELECT", "DENY"),
+    ]
+    user = {"principal_name": "u", "principal_type": "S", "authentication_type": "NONE"}
+    perms = [dict(zip(fields, permission)) for permission in permissions]
+    source.add(
+        "security_principals", user, database_id=5, principal_id=1, perms=perms, member_of=[9]
+    )
+    assert values(access.user_permission_script(spark, source), "step", "statement", "problem") == [
+        (1, "CREATE USER [u] WITHOUT LOGIN;", None),
+        (2, None, "role 9 is unknown"),
+        (3, None, "DENY SELECT on unknown OBJECT_OR_COLUMN 901.0"),
+        (3, None, "held back: a DENY cannot be scripted (GRANT SELECT ON SCHEMA::[app] TO [u])"),
+        (3, "DENY ALTER ON SCHEMA::[app] TO [u];", None),
+    ]
+
+
+def test_each_login_gets_a_file_with_its_phases_in_order(spark, source, tmp_path):
+    source.add(
+        "server_inventory", dbs=[{"database_id": 5, "database_name": "d", "state_desc": "ONLINE"}]
+    )
+    denial = [{"permission_name": "CONNECT SQL", "state_desc": "DENY"}]
+    source.add(
+        "security_principals",
+        {"principal_id": 1, "principal_name": "o']b", "sid": "0x01", "member_of": [3, 3, 4]},
+        {"principal_id": 2, "principal_name": "no sid", "perms": denial, "is_disabled": True},
+        {"principal_id": 3, "principal_name": "dbcreator", "principal_type": "R"},
+        {"principal_id": 1, "principal_name": "u", "sid": "0x01", "database_id": 5},
+        database_id=0,
+        principal_type="S",
+        is_policy_checked=True,
+    )
+    for _ in range(2):
+        access.login_recreation_script(spark, source, tmp_path)
+    files = {path.name: path.read_text().splitlines() for path in tmp_path.glob("login_scripts/*")}
+    assert files["1-1.sql"] == [
+        "CREATE LOGIN [o']]b] WITH PASSWORD=<password>, SID=0x01, DEFAULT_DATABASE=[master], "
+        "CHECK_POLICY=ON, CHECK_EXPIRATION=OFF;",
+        "REVOKE CONNECT SQL TO [o']]b];",
+        "EXEC sp_addsrvrolemember @loginame=N'o'']b', @rolename=N'dbcreator';",
+        "USE [d]; IF USER_ID(N'u') IS NULL CREATE USER [u] FOR LOGIN [o']]b] "
+        "ELSE ALTER USER [u] WITH LOGIN=[o']]b];",
+    ]
+    assert len(files) == 2 and files["1-2.sql"][0].startswith("-- This login cannot be created")
+    assert files["1-2.sql"][1:] == [
+        "DENY CONNECT SQL TO [no sid];", "ALTER LOGIN [no sid] DISABLE;"
     ]
 
 
@@ -155,11 +262,13 @@ def test_user_statements(spark, source):
         database_id=5,
         principal_type="S",
     )
-    repairs = values(scripts.orphan_repair_script(spark, source), "statement")
+    repairs = values(access.orphan_repair_script(spark, source), "statement")
     assert repairs == ["ALTER USER [RENE] WITH LOGIN = [René];"]
-    assert values(scripts.user_permission_script(spark, source, "U"), "step", "statement") == [
+    assert values(access.user_permission_script(spark, source, "U"), "step", "statement") == [
         (1, "CREATE USER [u] FOR LOGIN [René];"),
         (2, "ALTER ROLE [readers] ADD MEMBER [u];"),
+        (3, None),
+        (3, None),
         (3, "DENY SELECT ON [app].[Or]]ders] ([pay]) TO [u];"),
         (3, "GRANT CONNECT TO [u];"),
         (3, "GRANT EXECUTE ON SCHEMA::[app] TO [u] WITH GRANT OPTION;"),

@@ -1,6 +1,5 @@
 """Plan shapes that would not survive a large fleet stay out, and empty tables are no error."""
 
-import inspect
 import re
 
 import pyarrow.parquet as pq
@@ -8,23 +7,6 @@ import pytest
 
 from fleetlens.registry import REPORTS
 
-# Reports that walk XML trees, fold accents or throttle in order, in Arrow batches.
-USE_PYTHON = {
-    "deadlock_hotspots",
-    "implicit_conversions",
-    "key_lookups",
-    "orphan_repair_script",
-    "plan_features",
-    "scanning_statements",
-    "throttled_alerts",
-}
-
-# The join key of the newest snapshot times, which are counted before they are broadcast.
-BOUNDED_BROADCASTS = {"server_id, captured_at"}
-
-# Orders its hundred steps in one task.
-USE_ONE_PARTITION = {"column_histogram"}
-
 
 @pytest.fixture(scope="module")
 def empty_data(sample_data, tmp_path_factory):
@@ -34,26 +16,12 @@ def empty_data(sample_data, tmp_path_factory):
     return folder
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result) -> str:
-        result.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
-@pytest.mark.parametrize("name", [name for name in REPORTS if not name.startswith("stream_")])
-def test_plan_scales_and_runs_on_empty_tables(spark, empty_data, settings, plan_of, name):
+@pytest.mark.parametrize("name", REPORTS)
+def test_plan_scales_and_runs_on_empty_tables(spark, empty_data, settings, plans, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     result = REPORTS[name](spark, empty_data)
-    if "output" not in inspect.signature(REPORTS[name]).parameters:
-        plan = plan_of(result)
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-        assert bool(re.search("MapInArrow|ArrowEvalPython", plan)) == (name in USE_PYTHON)
-        assert ("SinglePartition" in plan) == (name in USE_ONE_PARTITION)
-        for keys in re.findall(r"\) BroadcastHashJoin.*\nLeft keys \[\d+\]: \[(.*)\]", plan):
-            assert re.sub(r"#\w+", "", keys) in BOUNDED_BROADCASTS
+    plans.assert_scalable(name, result)
+    plans.assert_broadcasts_are_bounded()
     assert len(result.collect()) == {"hash_bucket_health": 4, "cascade_delete_rows": 6}.get(name, 0)
 
 
@@ -71,7 +39,7 @@ def test_plan_scales_and_runs_on_empty_tables(spark, empty_data, settings, plan_
         ("check_evaluation", "EqualTo(origin,check)", "actions"),
     ],
 )
-def test_scans_read_only_what_is_needed(spark, sample_data, plan_of, name, pushed_down, never_read):
-    plan = plan_of(REPORTS[name](spark, sample_data))
+def test_scans_read_only_what_is_needed(spark, sample_data, plans, name, pushed_down, never_read):
+    plan = plans.leading_to(REPORTS[name](spark, sample_data))
     assert pushed_down in " ".join(re.findall("PushedFilters: .*", plan))
     assert never_read not in " ".join(re.findall("ReadSchema: .*", plan))

@@ -2,7 +2,8 @@
 
 import pytest
 
-from fleetlens.plans import showplan
+from fleetlens.plans import costs, export, showplan
+from fleetlens.plans.cache import find_cached_plans
 from tests.support.tables import values
 
 NESTED_PLAN = """<?xml version="1.0" encoding="utf-16"?>
@@ -68,3 +69,16 @@ def test_nested_lookups_keep_their_own_columns(spark, cache):
         (1, "IF a < b", "outer", "B, b", "x > 1"),
         (2, "IF a < b", "inner", "c", None),
     ]
+
+
+def test_a_costly_statement_comes_with_its_plan_on_request(spark, source, tmp_path):
+    counters = [{"start_offset": 0, "end_offset": -1, **dict.fromkeys(costs.BOARDS, 1)}]
+    plan = {"plan_handle": "../h", "object_name": "usp_GetMember_0", "query_plan": NESTED_PLAN}
+    source.add("cached_plans", plan, query_stats=counters)
+    for report in (costs.query_leaderboards, costs.statement_cost_shares, find_cached_plans):
+        assert "query_plan" not in report(spark, source).columns
+        assert set(values(report(spark, source, with_plan=True), "query_plan")) == {NESTED_PLAN}
+    for _ in range(2):
+        (name,) = values(export.plan_file_export(spark, source, tmp_path), "file_name")
+    files = {path.name: path.read_bytes() for path in (tmp_path / "plans").iterdir()}
+    assert files == {name: NESTED_PLAN.encode()}
