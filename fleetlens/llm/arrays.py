@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for work inside tasks.
 
-Ragged data is held as one flat array and its *bounds*: row ``i`` is ``values[bounds[i]:bounds[i+1]]``.
+Ragged data is held as one flat array and its *bounds*: where each row starts, and the last ends.
 """
 
 from collections.abc import Iterable, Iterator

@@ -14,8 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     The smallest id of a component has no row. Links to self or to null are ignored. No step
     gathers a node's neighbours, and the number of links never grows.
     """
-    ends = links.toDF("one", "other")
-    edges = ends.select(F.greatest(*ends.columns).alias("high"), F.least(*ends.columns).alias("low"))
+    ends = "one", "other"
+    edges = links.toDF(*ends).select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where("high > low").distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
@@ -60,5 +60,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether each node that has a smaller neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where("is_high = 1 AND degree > 1").count() == 0
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
+    return nodes.where("is_high = 1 AND n > 1").count() == 0

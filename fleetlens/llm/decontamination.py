@@ -11,14 +11,19 @@ from fleetlens.session import materialize
 
 
 def contamination(
-    index: PositionalIndex, items: DataFrame, *, window: int = 13, min_share: float = 0.05, slop: int = 0
+    index: PositionalIndex,
+    items: DataFrame,
+    *,
+    window: int = 13,
+    min_share: float = 0.05,
+    slop: int = 0,
 ) -> DataFrame:
     """For every indexed row, how much of it is text of ``items`` (``item_id``, ``text``).
 
     A word is hit if it lies in an occurrence of ``window`` consecutive words of an item, or of all
     words of a shorter item. Returns ``document``, ``n_words``, ``n_hit``, the ``items`` found, the
-    ``spans`` of words that they cover, and ``contaminated``: whether ``min_share`` of the words, and
-    at least one, are hit.
+    ``spans`` of words that they cover, and ``contaminated``: whether ``min_share`` of the words,
+    and at least one, are hit.
 
     Texts of any length are searched whole, and a null text has no words. Rows are judged by their
     own text, whether their id is unique, repeated or null. An item without an id hits words but is

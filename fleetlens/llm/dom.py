@@ -35,8 +35,12 @@ _FURNITURE_WORDS = set(
     share sidebar social sponsor sponsored subscribe toolbar""".split()
 )
 # Open elements that a start tag ends, beside the paragraph, which any block ends.
-_CELLS, _TERMS = ("td", "th"), ("dd", "dt")
-_ENDS = {"li": ("li",), "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": ("tr", *_CELLS)}
+_ENDS = {
+    **dict.fromkeys(["dd", "dt"], ("dd", "dt")),
+    **dict.fromkeys(["td", "th"], ("td", "th")),
+    "li": ("li",),
+    "tr": ("td", "th", "tr"),
+}
 
 # Comments, elements whose content is not text of the page, tags, and declarations.
 _MARKUP = re.compile(
@@ -120,7 +124,7 @@ def _parse(page: str, nodes: list[tuple], texts: list[str]) -> None:
         return tag
 
     path.append(("", add(0)))
-    page = _OVERLONG_REFERENCE.sub(r"&#0\1", page.removeprefix("﻿"))
+    page = _OVERLONG_REFERENCE.sub(r"&#0\1", page.removeprefix("\ufeff"))
     # A last rule ends the last block.
     tokens = iter([*_MARKUP.split(page), None, "", "hr", ""])
     for data, _, is_end, tag, attributes in zip(*[tokens] * 5):

@@ -56,8 +56,8 @@ def embedding_near_duplicates(
     is_single = embeddings.schema[vector_column].dataType.elementType == FloatType()
     vector = named(vector_column).cast("array<float>" if is_single else "array<double>")
     rows = embeddings.select(named(id_column).cast("long").alias("id"), vector.alias("vector"))
-    is_usable = F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0)
-    usable = rows.where(F.col("id").isNotNull() & is_usable)
+    is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
+    usable = rows.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0))
     digest = F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low")))
     vectors = usable.groupBy("id").agg(F.max("vector").alias("vector"))
     vectors = materialize(vectors.withColumn("digest", digest))
@@ -66,13 +66,14 @@ def embedding_near_duplicates(
 
     # To begin with, each vector is linked with its copies.
     found = distinct.select("id", (F.col("copies") - 1).alias("n_links"), F.col("id").alias("root"))
-    for width, count in distinct.groupBy(F.size("vector")).count().collect():
+    for width, count in distinct.groupBy(F.size("vector")).count().where("count > 1").collect():
         part, lists = distinct.where(F.size("vector") == width), math.isqrt(count)
         wanted = min(max(lists * _SAMPLE_PER_LIST, _MIN_SAMPLE), max_sample)
         sample = bounded_sample(part.select("vector"), F.lit(8 * width), wanted, max_sample_bytes)
         units = unit_rows(matrix_of(sample["vector"].combine_chunks()))
         lists = min(lists, math.ceil(len(units) / _SAMPLE_PER_LIST))
-        found = found.union(_search(part, fit_quantiser(units, lists, threshold, recall), threshold))
+        quantiser = fit_quantiser(units, lists, threshold, recall)
+        found = found.union(_search(part, quantiser, threshold))
     found = materialize(found.where("n_links > 0"))
 
     totals = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))

@@ -56,7 +56,7 @@ PRIOR_TIES = np.array([[0.0, -1.0, -1.0], [-4.0, 0.0, -4.0], [NEVER, NEVER, 0.0]
 
 
 class _Evidence(NamedTuple):
-    """Per node: its features, and whether the markup declares it furniture or part of the article."""
+    """Per node: its features, and whether markup declares it furniture or article."""
 
     features: np.ndarray
     is_furniture: np.ndarray
@@ -161,7 +161,7 @@ def train_content_model(
 def sum_product(
     forest: Forest, potentials: np.ndarray, ties: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The marginals of every node, and the expected count of each pair of parent and child states."""
+    """The marginals of every node, and the expected counts of parent-child pairs of states."""
     upward = potentials.copy()
     given_parent = np.empty((len(upward), *ties.shape))
     for level in forest.levels[:0:-1]:

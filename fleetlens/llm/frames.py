@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import Batches, in_groups
@@ -24,8 +25,12 @@ def named(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
+def as_text(text_column: str) -> Column:
+    return named(text_column).cast("string").alias("text")
+
+
 def id_and_text(id_column: str, text_column: str) -> tuple[Column, Column]:
-    return named(id_column).cast("long").alias("id"), named(text_column).cast("string").alias("text")
+    return named(id_column).cast("long").alias("id"), as_text(text_column)
 
 
 def document_key(id_column: str, text_column: str) -> Column:
@@ -39,6 +44,12 @@ def boxed(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in working.items()))
 
 
+def text_beside_rest(docs: DataFrame, text_column: str) -> DataFrame:
+    """A boxed row with its text taken out, so that a task need not hand the text back."""
+    rest = (F.lit(0).alias(name) if name == text_column else named(name) for name in docs.columns)
+    return docs.select(F.struct(*rest).alias("row"), as_text(text_column))
+
+
 def unboxed(rows: DataFrame, added: dict[str, Column] | None = None) -> DataFrame:
     """The rows inside :func:`boxed` ones, with columns added or replaced."""
     row = F.col("row")
@@ -65,8 +76,8 @@ def bounded_sample(rows: DataFrame, size: Column, max_rows: int, max_bytes: int)
     """Fetch distinct rows chosen by their hash, whatever the partitioning, within both bounds."""
     keyed = boxed(rows, draw=F.xxhash64("*"), size=F.coalesce(size, F.lit(0)))
     fitting = keyed.select("draw", "size").where(F.col("size") <= max_bytes)
-    drawn = fitting.distinct().orderBy("draw").limit(max_rows)
-    used = F.sum("size").over(Window.orderBy("draw"))
-    last = drawn.withColumn("used", used).where(F.col("used") <= max_bytes).agg(F.max("draw"))
-    sample = keyed.where(F.col("draw") <= F.lit(last.first()[0])).dropDuplicates(["draw"])
-    return unboxed(sample.coalesce(1).sortWithinPartitions("draw")).toArrow().combine_chunks()
+    drawn = fitting.distinct().orderBy("draw").limit(max_rows).toArrow()
+    draws, sizes = (column.to_numpy() for column in drawn)
+    last = max(draws[np.cumsum(sizes) <= max_bytes].tolist(), default=None)
+    sample = keyed.where(F.col("draw") <= F.lit(last)).distinct().toArrow().sort_by("draw")
+    return pa.Table.from_struct_array(sample["row"].combine_chunks())

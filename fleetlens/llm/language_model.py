@@ -2,8 +2,9 @@
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per text. The
 hidden states emit the commonest words, the end, and one symbol for any other word. Which other word
-it is follows the add-one counts of those words, with one more share for a word never seen. The model
-is therefore a proper distribution over the same outcomes as the add-one unigram model beside it.
+it is follows the add-one counts of those words, with one more share for a word never seen. The
+model is therefore a proper distribution over the same outcomes as the add-one unigram model beside
+it.
 
 The count of every word stays in a distributed table. Tasks get only the bounded top of it.
 """
@@ -15,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import (
@@ -30,7 +31,7 @@ from fleetlens.llm.arrays import (
     ranges,
     row_sums,
 )
-from fleetlens.llm.frames import bounded_sample, named, unboxed
+from fleetlens.llm.frames import bounded_sample, text_beside_rest, unboxed
 from fleetlens.llm.hmm import Hmm, expected_counts, log10_likelihoods, reestimated, unstacked
 from fleetlens.llm.words import split_words
 from fleetlens.session import materialize
@@ -72,8 +73,7 @@ class LanguageModel:
         """
         vocabulary, hmm = self.vocabulary, self.hmm
         emitted = len(hmm.emissions) - FIRST_WORD
-        rest = [named(name) for name in docs.columns if name != text_column]
-        texts = docs.select(F.struct(*rest or [F.lit(0).alias("score")]).alias("row"), _text(text_column))
+        texts = text_beside_rest(docs, text_column)
         encoded = _encoded(spread(texts), vocabulary, emitted, texts.select("row").schema.toDDL())
 
         def forward(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -87,8 +87,8 @@ class LanguageModel:
                 kept = {name: batch[name] for name in batch.schema.names if name != "symbols"}
                 yield pa.record_batch(kept | added)
 
-        schema = encoded.drop("symbols").schema.toDDL()
-        scored = encoded.mapInArrow(forward, f"{schema}, n_tokens long, n_other long, likelihood double")
+        own = "n_tokens long, n_other long, likelihood double"
+        scored = encoded.mapInArrow(forward, f"{encoded.drop('symbols').schema.toDDL()}, {own}")
         scored = materialize(scored.withColumn("number", F.monotonically_increasing_id()))
         unlisted = scored.select("number", F.explode("unlisted").alias("word"))
         found = unlisted.join(vocabulary.table, "word").groupBy("number").agg(
@@ -99,15 +99,15 @@ class LanguageModel:
         outcomes = vocabulary.tokens + vocabulary.distinct + 1
         own_symbol = int(vocabulary.counts[:emitted].sum()) + emitted
         other_outcomes = outcomes - own_symbol - vocabulary.ends - bool(vocabulary.ends)
-        which_other = F.col("log_other") + F.col("log_found") - F.col("n_other") * np.log10(other_outcomes)
-        unigrams = F.col("log_listed") + F.col("log_found") - F.col("n_tokens") * np.log10(outcomes)
+        which_other = F.col("log_other") - F.col("n_other") * np.log10(other_outcomes)
+        unigrams = F.col("log_listed") - F.col("n_tokens") * np.log10(outcomes)
         added = {
             "n_tokens": F.col("n_tokens"),
             "n_known": F.col("n_listed") + F.col("n_found"),
-            "base_score": unigrams,
-            "score": F.col("likelihood") + which_other,
+            "base_score": unigrams + F.col("log_found"),
+            "score": F.col("likelihood") + which_other + F.col("log_found"),
         }
-        return unboxed(joined, added)
+        return unboxed(joined, added).drop(text_column)
 
 
 def train_language_model(
@@ -120,7 +120,7 @@ def train_language_model(
     warm_up_tokens: int = 200_000,
     seed: int = 0,
 ) -> LanguageModel:
-    """Count all tokens of all rows, and re-estimate the model from all of them ``iterations`` times.
+    """Count all tokens of all rows, and re-estimate the model from them ``iterations`` times.
 
     At most ``max_words`` words, each seen more than once, have emissions of their own. Only the
     starting point of Baum-Welch comes from a sample, of at most ``warm_up_tokens``. A null text is
@@ -128,7 +128,7 @@ def train_language_model(
     """
     if not 0 <= max_words <= (1 << 16) - FIRST_WORD:
         raise ValueError(f"max_words must lie between 0 and {(1 << 16) - FIRST_WORD}")
-    texts = spread(docs.select(_text(text_column)))
+    texts = spread(text_beside_rest(docs, text_column).drop("row"))
     vocabulary = _count_words(texts)
     emitted = min(max_words, np.count_nonzero(vocabulary.counts > 1))
     sequences = materialize(_encoded(texts, vocabulary, emitted).select("symbols"))
@@ -142,10 +142,6 @@ def train_language_model(
     return LanguageModel(vocabulary, hmm)
 
 
-def _text(text_column: str) -> Column:
-    return named(text_column).cast("string").alias("text")
-
-
 def _count_words(texts: DataFrame) -> Vocabulary:
     partial_counts = texts.mapInArrow(_count_in_partition, "word long, count long")
     table = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
@@ -178,7 +174,7 @@ def _count_in_partition(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _encoded(texts: DataFrame, vocabulary: Vocabulary, emitted: int, *carried: str) -> DataFrame:
-    """Each text as ``symbols``, with sums over its listed tokens and the words that are unlisted."""
+    """Each text as ``symbols``, with sums over its listed tokens and its unlisted words."""
     listed, ends = vocabulary.words, vocabulary.ends
     # An unlisted word has the rank -1 and so meets the zero at the end.
     logs = np.append(np.log10(vocabulary.counts + 1), 0)
@@ -214,8 +210,8 @@ def _spans(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _starting_point(
     sequences: DataFrame, prior: np.ndarray, states: int, tokens: int, seed: int
 ) -> Hmm:
-    """Break the symmetry between states on a sample, where many passes cost less than a full one."""
-    sample = bounded_sample(sequences, F.length("symbols"), max(tokens // 100, 1), 2 * tokens)
+    """Break the symmetry between states on a sample, where many passes cost little."""
+    sample = bounded_sample(sequences, F.length("symbols"), max(tokens // 10, 1), 2 * tokens)
     spans = _spans(sample["symbols"].combine_chunks())
     noise = np.random.default_rng(seed).exponential(10, (len(prior), states))
     hmm = reestimated(Hmm(np.ones(states), 10 * np.eye(states), noise * prior[:, None]), prior)

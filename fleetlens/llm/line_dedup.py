@@ -37,12 +37,13 @@ _WINDOW_FIELDS = {"fingerprint": "long", "extension": "long", "first": "int", "l
 
 
 class _Lines(NamedTuple):
-    """The lines with words: their hash, number of words, text, and line number in that text."""
+    """The lines with words: hash, words, text, line number, and that of the last blank after it."""
 
     hashes: np.ndarray
     words: np.ndarray
     texts: np.ndarray
     numbers: np.ndarray
+    ends: np.ndarray
 
 
 def remove_repeated_lines(
@@ -57,14 +58,46 @@ def remove_repeated_lines(
 
     A run counts from ``min_lines`` lines or from ``min_words`` words, so a long paragraph counts by
     itself and a short heading does not. Lines end at line feeds, are numbered from 0, and are equal
-    if their words are. Blank lines are not compared; those inside a deleted run go with it. Texts of
-    any length are searched whole.
+    if their words are. Blank lines are not compared; those after a deleted line go with it. Texts
+    of any length are searched whole.
 
     The occurrence that stays is the first in the document with the smallest id. Null ids come
     last, and different texts of one id are ordered by their hash. Rows equal in id and text are one
     document and get the same result. Every row is returned: a null text stays null, and a text that
     is repeated entirely becomes empty.
     """
+    cleaned = _cleaned(docs, id_column, text_column, min_lines, min_words)
+    numbers = F.sort_array(F.array_distinct(F.coalesce("removed", F.array())))
+    return unboxed(cleaned, {text_column: F.col("text"), "removed_lines": numbers})
+
+
+def drop_repeated_lines(
+    docs: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    length_column: str = "n_chars",
+    min_lines: int = 3,
+    min_words: int = 50,
+) -> DataFrame:
+    """Like :func:`remove_repeated_lines`, but with the input's columns and no emptied document.
+
+    A row goes if it has lost lines and has no word left. If there is a ``length_column``, it is
+    brought up to date in the rows that have changed.
+    """
+    cleaned = _cleaned(docs, id_column, text_column, min_lines, min_words)
+    text, is_unchanged = F.col("text"), F.col("removed").isNull()
+    updated = {text_column: text}
+    if length_column in docs.columns:
+        length = F.length(text).cast(docs.schema[length_column].dataType)
+        updated[length_column] = F.when(is_unchanged, F.col("row")[length_column]).otherwise(length)
+    return unboxed(cleaned.where(is_unchanged | text.rlike(r"\S")), updated)
+
+
+def _cleaned(
+    docs: DataFrame, id_column: str, text_column: str, min_lines: int, min_words: int
+) -> DataFrame:
+    """Each boxed row with its new ``text`` and the numbers of the ``removed`` lines, if any."""
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be at least 1")
     key, (_, text) = document_key(id_column, text_column), id_and_text(id_column, text_column)
@@ -77,11 +110,8 @@ def remove_repeated_lines(
     deletions = _later_runs(winnowed).groupBy("document").agg(numbers.alias("removed"))
     marked = boxed(docs, document=key).join(materialize(deletions), "document", "left")
     original, removed = F.col("row")[text_column].cast("string"), F.col("removed")
-    added = {
-        text_column: F.when(removed.isNull(), original).otherwise(_without(original, removed)),
-        "removed_lines": F.sort_array(F.array_distinct(F.coalesce(removed, F.array()))),
-    }
-    return unboxed(marked, added)
+    shortened = F.when(removed.isNull(), original).otherwise(_without(original, removed))
+    return marked.withColumn("text", shortened)
 
 
 def _later_runs(winnowed: DataFrame) -> DataFrame:
@@ -119,17 +149,19 @@ def _winnow(min_lines: int, min_words: int, batches: Batches) -> Iterator[pa.Rec
         for step in range(1, min(min_lines, min_words)):
             line = np.minimum(first + step, last)
             chosen = np.where(lines.hashes[line] <= lines.hashes[chosen], line, chosen)
-            extension = np.where(first + step <= last, mix(extension) + lines.hashes[line], extension)
+            longer = mix(extension) + lines.hashes[line]
+            extension = np.where(first + step <= last, longer, extension)
         selected, rows = np.flatnonzero(np.bincount(chosen)), np.arange(len(batch) + 1)
         hashes, bounds = lines.hashes.view(np.int64), np.searchsorted(lines.texts[first], rows)
+        selected_bounds = np.searchsorted(lines.texts[selected], rows)
         yield pa.record_batch(
             {
                 "document": batch["document"],
-                "selected": as_lists(hashes[selected], np.searchsorted(lines.texts[selected], rows)),
+                "selected": as_lists(hashes[selected], selected_bounds),
                 "fingerprint": as_lists(hashes[chosen], bounds),
                 "extension": as_lists(extension.view(np.int64), bounds),
                 "first": as_lists(lines.numbers[first], bounds),
-                "last": as_lists(lines.numbers[last], bounds),
+                "last": as_lists(lines.ends[last], bounds),
             }
         )
 
@@ -140,8 +172,10 @@ def _lines(texts: pa.Array) -> _Lines:
     bounds = np.append(0, np.searchsorted(words.starts, ends))
     lengths, per_text = np.diff(bounds), np.diff(np.searchsorted(ends, text_bounds))
     hashes = row_sums(mix(words.hashes + ranges(0, lengths).view(np.uint64) * GOLDEN), bounds)
-    columns = hashes, lengths, owners(per_text), ranges(0, per_text).astype(np.int32)
-    return _Lines(*(column[lengths > 0] for column in columns))
+    filled = np.flatnonzero(lengths)
+    text, number = owners(per_text)[filled], ranges(0, per_text)[filled]
+    following = np.minimum(number + np.diff(filled, append=len(lengths)), per_text[text])
+    return _Lines(hashes[filled], lengths[filled], text, *np.int32([number, following - 1]))
 
 
 def _windows(lines: _Lines, min_lines: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:

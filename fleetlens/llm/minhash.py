@@ -48,6 +48,7 @@ BLOCK_WEIGHT, _TEXT_WEIGHT = 1 << 20, 1 << 10
 
 # Verification rejects signatures that agree this many standard deviations less than a link's.
 _DEVIATIONS = 4.5
+_SET_COLUMNS = ("set_digest", "n_shingles")
 _TILE = ["bucket", "first_block", "second_block"]
 
 
@@ -153,7 +154,7 @@ def near_duplicates(
     usable = signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
     members = materialize(_members_of_shared_buckets(usable))
     wanted = texts.join(lookup(members.select("id").distinct()), "id", "left_semi").distinct()
-    candidates = materialize(_signed(wanted, scheme, "id", "text").select("id", "text", "signature"))
+    candidates = materialize(_signed(wanted, scheme, "id", "text").drop(*_SET_COLUMNS))
 
     first_links = _copies(usable).union(_links_to_pivots(members, candidates, scheme))
     components = connected_components(first_links)
@@ -205,8 +206,8 @@ def _signed(texts: DataFrame, scheme: MinHash, *carried: str) -> DataFrame:
             }
             yield pa.record_batch({name: batch[name] for name in carried} | added)
 
-    own = texts.select(*carried).schema.toDDL()
-    return texts.mapInArrow(sign, f"{own}, n_shingles long, set_digest binary, signature array<long>")
+    own = "n_shingles long, set_digest binary, signature array<long>"
+    return texts.mapInArrow(sign, f"{texts.select(*carried).schema.toDDL()}, {own}")
 
 
 def _copies(signed: DataFrame) -> DataFrame:
@@ -218,7 +219,7 @@ def _copies(signed: DataFrame) -> DataFrame:
 
 def _members_of_shared_buckets(signed: DataFrame) -> DataFrame:
     """``bucket``, ``id`` and ``weight`` where distinct sets meet, and the first id as ``pivot``."""
-    distinct = signed.groupBy("set_digest", "n_shingles", "signature").agg(F.min("id").alias("id"))
+    distinct = signed.groupBy(*_SET_COLUMNS, "signature").agg(F.min("id").alias("id"))
     weight = F.col("n_shingles") + _TEXT_WEIGHT
     entries = distinct.select(F.explode("signature").alias("bucket"), "id", weight.alias("weight"))
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))

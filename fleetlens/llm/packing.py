@@ -24,14 +24,15 @@ PIECES_PER_GROUP = 100_000
 def pack_pieces(pieces: DataFrame, capacity: int, length_column: str = "length") -> DataFrame:
     """Add to each piece its ``sequence_id``, from 0, and its ``offset`` there, gapless from 0.
 
-    Every row is placed once, repeated or not; which of two equally long pieces goes where depends
-    on their content only. A piece whose length is null, zero or beyond ``capacity`` fits nowhere
-    and gets nulls.
+    Every row is placed once, repeated or not; equally long pieces take their places in the order
+    of a hash. A piece whose length is null, zero or beyond ``capacity`` fits nowhere and gets
+    nulls.
     """
     given = named(length_column).cast("long")
     length = F.when(given.between(1, capacity), given).otherwise(0)
     draw = F.xxhash64(F.struct("*").cast("string"))
-    rows = materialize(boxed(pieces, length=length, draw=draw))
+    serial = F.monotonically_increasing_id()
+    rows = materialize(boxed(pieces, length=length, draw=draw, serial=serial))
     histogram = rows.groupBy("length").count().toArrow()
     counts = np.zeros(capacity + 1, np.int64)
     counts[histogram["length"].to_numpy()] = histogram["count"].to_numpy()
@@ -85,8 +86,13 @@ def _ranked(rows: DataFrame, counts: np.ndarray) -> DataFrame:
     """Number the rows of each length from 0, dividing a common length among many tasks."""
     share = min(PIECES_PER_GROUP, counts.sum() // task_count(rows.sparkSession) // 4 + 1)
     groups = F.lit(counts // share + 1)[F.col("length").cast("int")]
-    salted = rows.withColumn("salt", F.pmod("draw", groups))
+    # Only a crowd of identical pieces has to be divided by something other than its content.
+    for key in (F.col("draw"), F.xxhash64("serial")):
+        salted = rows.withColumn("salt", F.pmod(key, groups))
+        sizes = materialize(salted.groupBy("length", "salt").count())
+        if not sizes.where(F.col("count") > 2 * PIECES_PER_GROUP).count():
+            break
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    firsts = salted.groupBy("length", "salt").count().select("length", "salt", earlier.alias("first"))
+    firsts = lookup(sizes.select("length", "salt", earlier.alias("first")))
     within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("draw"))
-    return salted.join(lookup(firsts), ["length", "salt"]).withColumn("rank", F.col("first") + within - 1)
+    return salted.join(firsts, ["length", "salt"]).withColumn("rank", F.col("first") + within - 1)

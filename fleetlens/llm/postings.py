@@ -28,7 +28,7 @@ from fleetlens.llm.arrays import (
     owners,
     ranges,
 )
-from fleetlens.llm.frames import document_key, id_and_text, named
+from fleetlens.llm.frames import as_text, document_key, id_and_text, named
 from fleetlens.llm.words import NON_ALPHANUMERIC_ASCII, split_words
 from fleetlens.session import materialize, output_folder
 from fleetlens.sources.tables import spread
@@ -36,8 +36,9 @@ from fleetlens.sources.tables import spread
 SEGMENT_BYTES = 4 << 20
 # Search texts travel to the segments in blocks of about this size, one pass over the index each.
 QUERY_BLOCK_BYTES = 2 << 20
+# A task checks about this many places at a time, however common the rarest words are.
+CANDIDATES_AT_ONCE = 1 << 20
 
-_CANDIDATES_AT_ONCE = 1 << 20
 _LISTS = {"terms": np.uint64, "frequencies": np.uint32, "positions": np.uint32}
 # Parquet looks at the size of a row group only every hundred rows, unless it is told otherwise.
 _LARGE_ROWS = {
@@ -81,24 +82,27 @@ class PositionalIndex:
         ``window``, is searched for whole. With ``slop``, each word may lie up to that many places
         from where the first word puts it, but behind the word before it. Matches of one item that
         overlap or touch are returned as one. An item without words, or a null one, matches nothing.
-        Rows that share an item id, null included, are one item.
+        Repeated rows are one item; different texts of one id, null included, are separate ones.
         """
-        text = named(text_column).cast("string").alias("text")
-        items = items.select(named(id_column).alias("item_id"), text).distinct()
+        items = items.select(named(id_column).alias("item_id"), as_text(text_column)).distinct()
         size = items.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]
         blocks = math.ceil((size or 1) / QUERY_BLOCK_BYTES)
         own = self.documents().select("document"), items.select("item_id")
         schema = ", ".join([*(part.schema.toDDL() for part in own), "start long, end long"])
         found = []
         for block in range(blocks):
-            texts = items.where(F.pmod(F.xxhash64("item_id"), blocks) == block).toArrow()
+            texts = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
             search = partial(_search_segments, texts, window, slop)
             found.append(materialize(self.segments.mapInArrow(search, schema)))
         return reduce(DataFrame.union, found)
 
 
 def build_index(
-    docs: DataFrame, output: str | None = None, *, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    output: str | None = None,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> PositionalIndex:
     """Store the postings of every word of every row in ``output``, which must not exist yet."""
     key, (_, text) = document_key(id_column, text_column), id_and_text(id_column, text_column)
@@ -130,8 +134,8 @@ def _segments(batches: Batches) -> Iterator[pa.RecordBatch]:
 def _search_segments(
     items: pa.Table, window: int | None, slop: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    ids = items["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
-    windows = _windows(items["text"].combine_chunks(), ids.indices.to_numpy(), window)
+    ids, texts = (column.combine_chunks() for column in items)
+    windows = _windows(texts, window)
     for batch in batches:
         for row in range(len(batch)):
             lists = (np.frombuffer(batch[k][row].as_buffer(), kind) for k, kind in _LISTS.items())
@@ -144,20 +148,20 @@ def _search_segments(
             yield pa.record_batch(
                 {
                     "document": batch["document"][row].values.take(text),
-                    "item_id": ids.dictionary.take(item),
+                    "item_id": ids.take(item),
                     "start": start - bounds[text],
                     "end": end - bounds[text],
                 }
             )
 
 
-def _windows(texts: pa.Array, items: np.ndarray, window: int | None) -> _Windows:
+def _windows(texts: pa.Array, window: int | None) -> _Windows:
     words = split_words(texts, NON_ALPHANUMERIC_ASCII)
     totals = np.diff(words.bounds)
     lengths = totals if window is None else np.minimum(totals, window)
     counts = np.where(totals > 0, totals - lengths + 1, 0)
     text, firsts = owners(counts), ranges(words.bounds[:-1], counts)
-    return _Windows(*np.unique(words.hashes, return_inverse=True), firsts, lengths[text], items[text])
+    return _Windows(*np.unique(words.hashes, return_inverse=True), firsts, lengths[text], text)
 
 
 def _matches(
@@ -188,7 +192,7 @@ def _matches(
     by_rarity = words[np.lexsort([frequencies[rank[words]], owners(lengths)])]
     rarest, shifts = by_rarity[offsets], np.arange(-slop, slop + 1)
     sizes, list_starts = frequencies[rank[rarest]].astype(np.int64), bounds_of(frequencies)
-    for low, high in cuts(sizes * len(shifts), _CANDIDATES_AT_ONCE):
+    for low, high in cuts(sizes * len(shifts), CANDIDATES_AT_ONCE):
         which = low + owners(sizes[low:high])
         anchors = positions[ranges(list_starts[rank[rarest[low:high]]], sizes[low:high])]
         start = ((anchors - (rarest - firsts)[which])[:, None] + shifts).ravel()

@@ -81,6 +81,9 @@ def train_quality_model(
     sample = bounded_sample(examples, F.octet_length("text"), max_examples, max_bytes)
     bags = [bag for part in in_slices(sample.to_batches(), "text") for bag in _bags(part["text"])]
     labels = sample["label"].to_numpy().astype(int)
+    users = np.zeros(1 << BUCKET_BITS, np.int32)
+    for buckets, _ in bags:
+        users[buckets] += 1
 
     random = np.random.default_rng(seed)
     vectors = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
@@ -90,14 +93,18 @@ def train_quality_model(
     order = [example for _ in range(passes) for example in random.permutation(len(bags))]
     for step, example in enumerate(order):
         (buckets, shares), rate = bags[example], learning_rate * (1 - step / len(order))
+        # Dividing by the squared shares moves the mean equally far for short and long texts.
+        stride = rate / (shares @ shares)
+        # Half the time an example goes without the features that it alone has, as a new text must.
+        if random.random() < 0.5:
+            shares = shares * (users[buckets] > 1)
         rows = vectors.take(buckets, axis=0)
         mean = shares @ rows
         logits = mean @ output + bias
         odds = np.exp(logits - logits.max())
         error = odds / odds.sum()
         error[labels[example]] -= 1
-        # Dividing by the squared shares moves the mean equally far for short and long texts.
-        vectors[buckets] = rows - np.outer(shares * (rate / (shares @ shares)), output @ error)
+        vectors[buckets] = rows - np.outer(stride * shares, output @ error)
         output -= rate * np.outer(mean, error) / (1 + mean @ mean)
         bias -= rate * error
     return QualityModel(vectors, output, bias)

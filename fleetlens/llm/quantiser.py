@@ -45,7 +45,7 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def fit_quantiser(sample: np.ndarray, lists: int, threshold: float, recall: float) -> Quantiser:
-    """Learn from unit vectors in random order, with enough probes to find ``recall`` of all links."""
+    """Learn from unit vectors in random order, with the probes to find ``recall`` of all links."""
     sample = sample.astype(np.float32)
     centroids = _separated(_k_means(sample, lists), threshold)
     homes = _nearest(sample, unit_rows(centroids).astype(np.float32))

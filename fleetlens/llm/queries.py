@@ -95,7 +95,9 @@ def packed_documents(
     return sequence_layout(_documents(spark, source), tokenizer_folder)
 
 
-def document_contamination(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def document_contamination(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """How much of every document is benchmark text, by an index that is stored in ``output``."""
     index = build_index(_documents(spark, source), output)
     names = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")

@@ -25,7 +25,7 @@ _PART_TOLERANCE = 0.25
 
 
 class Histogram(NamedTuple):
-    """The occupied intervals between probes, and the bytes and rows below each and below the end."""
+    """The occupied intervals between probes, and the bytes and rows below each and in all."""
 
     lowest: np.ndarray
     highest: np.ndarray
@@ -33,6 +33,18 @@ class Histogram(NamedTuple):
     rows_below: np.ndarray
 
 
+class Split(NamedTuple):
+    """The first key of each part after the first, the rows below each, and the parts of a shard.
+
+    A split is crowded if a boundary misses its tolerance because several rows have one key.
+    """
+
+    splitters: np.ndarray
+    rows_below: np.ndarray
+    per_shard: int
+    is_crowded: bool
+
+
 def shard_by_bytes(
     docs: DataFrame,
     shards: int,
@@ -50,21 +62,21 @@ def shard_by_bytes(
     equal texts side by side, and still lets a very large group of them be divided.
 
     Each boundary lies within ``tolerance`` of a shard's size from its ideal place, or, where a
-    very long text is in the way, at the nearer end of that text. Rows repeated with the same id
-    and text stay in one shard and each get a slot. A null id is an id like any other. With fewer
-    rows than shards, some shards are empty.
+    very long text is in the way, at the nearer end of that text. Repeated rows each get a slot, and
+    a null id is an id like any other. With fewer rows than shards, some shards are empty.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     doc_id, text = id_and_text(id_column, text_column)
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + row_overhead
     keyed = boxed(docs, id=doc_id, key=_sort_key(doc_id, text), size=size)
-    keys = materialize(keyed.select("key", "size"))
-
-    whole = _histogram(keys, np.empty(0, np.int64))
-    total = int(whole.bytes_below[-1])
-    per_shard = max(1, min(math.ceil(total / shards / part_bytes), MAX_PARTS // shards))
-    splitters, rows_below = _splitters(keys, whole, shards, per_shard, tolerance)
+    split = _split(keyed, shards, tolerance, part_bytes)
+    if split.is_crowded:
+        # Identical rows can be told apart only by numbering them, which a checkpoint makes final.
+        numbered = _sort_key(F.monotonically_increasing_id(), text)
+        keyed = materialize(boxed(docs, id=doc_id, key=numbered, size=size))
+        split = _split(keyed, shards, tolerance, part_bytes)
+    splitters, rows_below, per_shard, _ = split
     first_slots = rows_below - np.repeat(rows_below[::per_shard], per_shard)
 
     @F.pandas_udf("part int, first_slot long")
@@ -100,12 +112,13 @@ def _histogram(keys: DataFrame, probes: np.ndarray) -> Histogram:
     return Histogram(lowest, highest, bounds_of(sizes), bounds_of(rows))
 
 
-def _splitters(
-    keys: DataFrame, histogram: Histogram, shards: int, per_shard: int, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first key of every part but the first, and the number of rows below every part."""
+def _split(keyed: DataFrame, shards: int, tolerance: float, part_bytes: int) -> Split:
+    keys = materialize(keyed.select("key", "size"))
+    histogram = _histogram(keys, np.empty(0, np.int64))
+    total = int(histogram.bytes_below[-1])
+    per_shard = max(1, min(math.ceil(total / shards / part_bytes), MAX_PARTS // shards))
     numbers = np.arange(1, shards * per_shard)
-    part_size = histogram.bytes_below[-1] / (shards * per_shard)
+    part_size = total / (shards * per_shard)
     targets, ends_shard = numbers * part_size, numbers % per_shard == 0
     allowed = part_size * np.where(ends_shard, tolerance * per_shard, _PART_TOLERANCE)
     quota = np.where(ends_shard, _PROBES_PER_SHARD, _PROBES_PER_PART)
@@ -122,6 +135,7 @@ def _splitters(
             for i in np.flatnonzero((wanted > 0) & (lowest < highest))
         ]
         if not finer:
-            return boundaries[nearest], np.append(0, rows_below[nearest])
+            crowded = bool(np.any((wanted > 0) & (np.diff(rows_below) > 1)))
+            return Split(boundaries[nearest], np.append(0, rows_below[nearest]), per_shard, crowded)
         probes = np.concatenate([boundaries[inside], boundaries[above], *finer])
         histogram = _histogram(keys, np.unique(probes))

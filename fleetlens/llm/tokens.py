@@ -22,7 +22,7 @@ from fleetlens.llm.arrays import (
     owners,
     ranges,
 )
-from fleetlens.llm.frames import named
+from fleetlens.llm.frames import text_beside_rest, unboxed
 from fleetlens.sources.tables import spread
 
 _PIECE_COLUMNS = {"piece": "int", "start": "long", "length": "long", "ids": "binary"}
@@ -47,10 +47,8 @@ def token_pieces(
     The tokenizer's file is read here and travels with the tasks.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    rest = docs.drop(text_column, *_PIECE_COLUMNS)
-    text = F.coalesce(named(text_column).cast("string"), F.lit(""))
-    # The text takes the name of the column that it becomes, which no other column has any more.
-    texts = docs.select(*map(named, rest.columns), F.make_valid_utf8(text).alias("ids"))
+    texts = text_beside_rest(docs, text_column)
+    texts = texts.withColumn("text", F.make_valid_utf8(F.coalesce("text", F.lit(""))))
 
     def tokenize(batches: Batches) -> Iterator[pa.RecordBatch]:
         # A task has one core.
@@ -59,22 +57,23 @@ def token_pieces(
         tokenizer.no_truncation()
         tokenizer.no_padding()
         widths = _token_widths(tokenizer)
-        for batch in in_slices(batches, "ids", _SLICE_BYTES):
+        for batch in in_slices(batches, "text", _SLICE_BYTES):
             if widths is None:
-                ids, bounds = _encode(tokenizer, batch["ids"])
+                ids, bounds = _encode(tokenizer, batch["text"])
             else:
-                ids, bounds = _encode_by_word(tokenizer, widths, batch["ids"])
+                ids, bounds = _encode_by_word(tokenizer, widths, batch["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-totals // max_tokens)
             row, piece = owners(counts), ranges(0, counts)
             end = totals[row] - max_tokens * (counts[row] - 1 - piece)
             start = np.maximum(end - max_tokens, 0)
-            added = piece.astype(np.int32), start, end - start, as_binaries(ids, bounds_of(end - start))
-            kept = {name: batch[name].take(row) for name in batch.schema.names[:-1]}
-            yield pa.record_batch(kept | dict(zip(_PIECE_COLUMNS, added)))
+            pieces = as_binaries(ids, bounds_of(end - start))
+            columns = [batch["row"].take(row), piece.astype(np.int32), start, end - start, pieces]
+            yield pa.record_batch(columns, ["row", *_PIECE_COLUMNS])
 
-    blanks = {name: F.lit(None).cast(kind) for name, kind in _PIECE_COLUMNS.items()}
-    return spread(texts).mapInArrow(tokenize, rest.withColumns(blanks).schema)
+    own = (f"{name} {kind}" for name, kind in _PIECE_COLUMNS.items())
+    cut = spread(texts).mapInArrow(tokenize, ", ".join([texts.select("row").schema.toDDL(), *own]))
+    return unboxed(cut, {name: F.col(name) for name in _PIECE_COLUMNS}).drop(text_column)
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -117,8 +117,8 @@ def restore_payloads(records: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = materialize(records.where(is_revisit).drop("payload"))
     wanted = lookup(revisits.select("payload_digest").distinct())
-    responses = records.where("record_type = 'response'").join(wanted, "payload_digest", "left_semi")
-    payloads = responses.select("payload_digest", "payload").distinct()
+    responses = records.where("record_type = 'response'").select("payload_digest", "payload")
+    payloads = responses.join(wanted, "payload_digest", "left_semi").distinct()
     restored = revisits.join(materialize(payloads), "payload_digest", "left")
     return records.where(~is_revisit).unionByName(restored)
 
@@ -138,7 +138,12 @@ def _write_partition(folder: str, date: str, level: int, batches: Batches) -> Ba
 
 
 def _record(
-    date: str, digest: str, page_id: int | None, url: str | None, payload: bytes, response: int | None
+    date: str,
+    digest: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    response: int | None,
 ) -> bytes:
     def record_id(page: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page}:{digest}:{date}').urn}>"
