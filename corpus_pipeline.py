@@ -6,30 +6,23 @@ say what becomes of null ids, null texts and repeated rows; a table without rows
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.llm.decontamination import drop_contaminated
-from fleetlens.llm.frames import boxed, unboxed
-from fleetlens.llm.line_dedup import remove_repeated_lines
+from fleetlens.llm.line_dedup import drop_repeated_lines
 from fleetlens.llm.minhash import MinHash, drop_near_duplicates
 from fleetlens.llm.queries import QUALITY_THRESHOLD, fit_quality_model, sequence_layout
 from fleetlens.session import output_folder
-from fleetlens.sources.tables import read_table, spread
+from fleetlens.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the source's labels, rejects."""
-    return spread(docs).where(fit_quality_model(spark, sf_dir).score("text") >= QUALITY_THRESHOLD)
+    return docs.where(fit_quality_model(spark, sf_dir).score("text") >= QUALITY_THRESHOLD)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete repeated runs of lines, and drop the documents of which that leaves no word."""
-    cleaned = remove_repeated_lines(boxed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    is_changed = F.size("removed_lines") > 0
-    updated = {"text": F.col("text")}
-    if "n_chars" in docs.columns:
-        updated["n_chars"] = F.when(is_changed, F.length("text")).otherwise(F.col("row.n_chars"))
-    return unboxed(cleaned.where(~is_changed | F.col("text").rlike(r"\S")), updated)
+    return drop_repeated_lines(docs)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
