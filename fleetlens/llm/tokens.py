@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,22 @@ from fleetlens.sources.tables import spread
 
 _PIECE_COLUMNS = {"piece": "int", "start": "long", "length": "long", "ids": "binary"}
 # The more text is encoded together, the more of its words are repeats.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 16 << 20
 _CALL_BYTES = 1 << 12
 
+# Kinds of bytes. A pair is the first of two bytes that are never white space.
+_SPACE, _PAIR, _VISIBLE, _LETTER, _STOP = range(1, 6)
+_STOPS = ".,"
+_KIND_OF = {
+    **dict.fromkeys(b" \t\r\n", _SPACE),
+    **dict.fromkeys(range(0xC3, 0xE0), _PAIR),
+    **dict.fromkeys(range(ord("!"), ord("~") + 1), _VISIBLE),
+    **dict.fromkeys(ascii_letters.encode(), _LETTER),
+    **dict.fromkeys(_STOPS.encode(), _STOP),
+}
+_KINDS = bytes(_KIND_OF.get(byte, 0) for byte in range(256))
+_INNER_CHUNK = r"(?s)\A[ \t\r\n].*[!-~\x{C0}-\x{7FF}]\z"
+
 
 def token_pieces(
     docs: DataFrame,
@@ -92,7 +106,8 @@ def _token_widths(tokenizer: Tokenizer) -> np.ndarray | None:
         or not isinstance(splitter, pre_tokenizers.ByteLevel)
         or splitter.add_prefix_space
         or not splitter.use_regex
-        or any(" " in token.content or token.lstrip or token.rstrip for token in added.values())
+        or any(token.lstrip or token.rstrip or token.single_word for token in added.values())
+        or any(set(token.content) & set(whitespace + _STOPS) for token in added.values())
     ):
         return None
     plain = ((number, len(token)) for token, number in tokenizer.get_vocab().items())
@@ -106,19 +121,23 @@ def _encode_by_word(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The same ids as :func:`_encode`, but each distinct word goes through the tokenizer once.
 
-    A byte-level tokenizer always splits between a visible ASCII character and a space. The chunks
-    between such places can thus be encoded in any order, and many in one call.
+    The tokenizer always splits before white space that follows a visible character, and before a
+    stop that follows a letter, so the chunks between such places can be encoded in any order. Those
+    that run from white space to a visible character can even be encoded many in one call.
     """
     data, text_bounds = from_binaries(texts, np.uint8)
-    is_visible = (data > ord(" ")) & (data <= ord("~"))
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_visible[:-1] & (data[1:] == ord(" "))
+    is_cut[1:-1] = kinds[:-1] >= _VISIBLE
+    is_cut[2:-1] |= kinds[:-2] == _PAIR
+    is_cut[1:-1] &= kinds[1:] == _SPACE
+    is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
     is_cut[text_bounds] = True
     places = np.flatnonzero(is_cut)
     chunks = pc.dictionary_encode(as_binaries(data, places))
 
     distinct = chunks.dictionary.cast(pa.string())
-    is_inner = pc.match_substring_regex(distinct, r"(?s)\A .*[!-~]\z").to_numpy(False)
+    is_inner = pc.match_substring_regex(distinct, _INNER_CHUNK).to_numpy(zero_copy_only=False)
     inner, inner_bounds = from_binaries(distinct.filter(is_inner), np.uint8)
     call_starts = [start for start, _ in cuts(np.diff(inner_bounds), _CALL_BYTES)]
     calls = as_binaries(inner, inner_bounds[[*call_starts, -1]]).cast(pa.string())
