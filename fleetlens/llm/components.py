@@ -4,8 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.frames import lookup
-from fleetlens.session import materialize
+from fleetlens.llm.frames import lookup, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,9 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = "one", "other"
     edges = links.toDF(*ends).select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where("high > low").distinct())
+    edges = stored(edges.where("high > low").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = stored(_small_star(_large_star(edges)))
     return edges.toDF("id", "component")
 
 

@@ -8,16 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import Batches, in_groups
-from fleetlens.operators.joins import broadcast_if_few
-from fleetlens.session import task_count
+from fleetlens.session import materialize, task_count
 
 # So many rows of a few numbers or digests make a hash table of less than 50 MB.
 MAX_LOOKUP_ROWS = 200_000
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Checkpoint narrow rows and read them back with one task per core.
+
+    Iterative steps would otherwise start a task for every shuffle partition, however few rows
+    are left.
+    """
+    return materialize(rows).coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, 2))
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Prepare rows of a fixed width for a join: broadcast if few, else fit for a skew join."""
-    return broadcast_if_few(rows, MAX_LOOKUP_ROWS)
+    rows = stored(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_LOOKUP_ROWS else rows
 
 
 def named(name: str) -> Column:

@@ -37,14 +37,14 @@ from fleetlens.llm.arrays import (
     row_sums,
 )
 from fleetlens.llm.components import connected_components, with_component
-from fleetlens.llm.frames import boxed, id_and_text, lookup, map_tiles, unboxed
+from fleetlens.llm.frames import boxed, id_and_text, lookup, map_tiles, stored, unboxed
 from fleetlens.llm.words import split_words
 from fleetlens.session import materialize
 from fleetlens.sources.tables import spread
 
 # A block of a bucket weighs about this much. A text weighs its shingles and a fixed share more,
-# so a block holds at most about a million shingles or a thousand texts.
-BLOCK_WEIGHT, _TEXT_WEIGHT = 1 << 20, 1 << 10
+# so a block holds at most about a million shingles or 128 texts.
+BLOCK_WEIGHT, _TEXT_WEIGHT = 1 << 20, 1 << 13
 
 # Verification rejects signatures that agree this many standard deviations less than a link's.
 _DEVIATIONS = 4.5
@@ -152,13 +152,13 @@ def near_duplicates(
     texts = docs.select(*id_and_text(id_column, text_column))
     signed = materialize(_signed(spread(texts), scheme, "id"))
     usable = signed.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    members = materialize(_members_of_shared_buckets(usable))
+    members = stored(_members_of_shared_buckets(usable))
     wanted = texts.join(lookup(members.select("id").distinct()), "id", "left_semi").distinct()
     candidates = materialize(_signed(wanted, scheme, "id", "text").drop(*_SET_COLUMNS))
 
     first_links = _copies(usable).union(_links_to_pivots(members, candidates, scheme))
     components = connected_components(first_links)
-    further = materialize(_links_in_tiles(_open_tiles(members, components), candidates, scheme))
+    further = stored(_links_in_tiles(_open_tiles(members, components), candidates, scheme))
     if further.count():
         components = connected_components(components.union(further))
     return with_component(signed.select("id", "n_shingles"), components).select(
