@@ -53,7 +53,7 @@ class Timeline:
         newest = materialize(self._newest.read(server_groups_of(starts)).join(starts, self.key))
         if not newest.where(F.col("revision") >= batch_id).isEmpty():
             return None
-        late = newest.where(time > start).select(cell(start)).groupBy(SERVER_GROUP)
+        late = newest.where(time >= start).select(cell(start)).groupBy(SERVER_GROUP)
         cells = [
             f"{SERVER_GROUP}={group}/{day}"
             for group, first_day in late.agg(F.min(DAY).cast("string")).collect()

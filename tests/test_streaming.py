@@ -277,3 +277,13 @@ def test_alert_limits_hold_across_batches_and_late_readings_are_corrected(spark,
     outbox = spark.read.parquet(f"{inbox.output}/alert_outbox")
     assert values(outbox.where("withdrawn"), "line_id", "revision") == [(20, 3), (61, 2)]
     assert values(outbox.where("NOT withdrawn"), "line_id") == [0, 5, 20, 60, 61]
+
+
+def test_readings_of_one_instant_are_put_in_order_across_batches(spark, inbox):
+    deliver_checks(inbox, 1)
+    reading = {"server_id": 1, "origin": "check", "ref_no": 1, "logged_at": at("10:00")}
+    for messages in ({2: "1", 3: "0"}, {1: "1"}):
+        lines = [{**reading, "line_id": n, "message": message} for n, message in messages.items()]
+        inbox.deliver("monitor_log", lines)
+        alerts = stream_alert_outbox(spark, inbox.source, inbox.output)
+    assert values(alerts, "line_id", "reason") == [(1, "change"), (3, "recovery")]
