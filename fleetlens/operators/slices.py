@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ColumnLike, as_column
-from fleetlens.session import materialize
+from fleetlens.session import materialize, task_count
 
 # A slice holds about MIN_SLICE_ROWS rows, or a MAX_SLICES-th of the table if that is more. Only a
 # group of more rows than that is sliced, so there are fewer than MAX_SLICES such groups too.
 MAX_SLICES = 4096
 MIN_SLICE_ROWS = 250_000
+# More slices than this for each partition of an ordinary shuffle would only add overhead.
+SLICES_PER_TASK = 8
 
 _SLICE = ["_group", "_slice"]
 
@@ -89,10 +91,12 @@ def _by_size(
         large_rows = large.agg(F.sum("count")).first()[0]
     if not large_rows:
         return stored.select(*rows.columns, plain)
+    useful = SLICES_PER_TASK * task_count(rows.sparkSession)
+    slices = min(math.ceil(large_rows / slice_rows), useful)
     # The checkpoint fixes the sampled ranges, so a task that is run again meets the same slices.
     sliced = materialize(
         stored.join(F.broadcast(large), "_group", "left_semi")
-        .repartitionByRange(math.ceil(large_rows / slice_rows), *group, *order)
+        .repartitionByRange(slices, *group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )

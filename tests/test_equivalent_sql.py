@@ -22,7 +22,6 @@ def test_report_equals_its_sql(spark, data, plans, name):
 def test_report_equals_its_sql_when_its_groups_are_sliced(
     spark, rough_data, monkeypatch, plans, name
 ):
-    monkeypatch.setattr(slices, "MAX_SLICES", 400)
     monkeypatch.setattr(slices, "MIN_SLICE_ROWS", 3)
     expected = run_sql(equivalent_sql(REPORTS[name]), rough_data)
     result = REPORTS[name](spark, rough_data)

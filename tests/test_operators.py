@@ -40,7 +40,6 @@ def scores(spark):
 @pytest.mark.parametrize("min_slice_rows", [1, 40, 10**9])
 def test_ranks_and_predecessors_do_not_depend_on_the_slicing(scores, monkeypatch, min_slice_rows):
     monkeypatch.setattr(slices, "MIN_SLICE_ROWS", min_slice_rows)
-    monkeypatch.setattr(slices, "MAX_SLICES", 400)
     rows, ordered = scores
     order = [*descending("score"), "id"]
     ranked = with_rank(rows, ["team"], order, "rank")
