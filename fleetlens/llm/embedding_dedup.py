@@ -4,6 +4,10 @@ Equal vectors are reduced to one. Each distinct vector is stored, as a code, in
 list, and visits its few nearest lists as a query. A list and its visitors are cut into tiles of
 bounded size. A tile estimates cosines from the codes, reranks exactly whatever might reach the
 threshold, and passes on link counts and one link per vector, never the pairs themselves.
+
+The vectors within half the threshold's angle of a centroid are its list's *core*, and are stored as
+a list of their own. They are all linked with each other, which takes no comparison, and only
+vectors close enough to reach them visit them. So a large group of near copies costs linear time.
 """
 
 import math
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from fleetlens.llm.arrays import Batches, as_binaries, as_lists, from_binaries, matrix_of
+from fleetlens.llm.arrays import Batches, as_binaries, as_lists, bounds_of, from_binaries, matrix_of
 from fleetlens.llm.components import connected_components, smallest_reachable, with_component
 from fleetlens.llm.frames import bounded_sample, lookup, map_tiles, named
 from fleetlens.llm.quantiser import Quantiser, fit_quantiser, unit_rows
@@ -90,41 +94,58 @@ def embedding_near_duplicates(
 
 
 def _search(vectors: DataFrame, quantiser: Quantiser, threshold: float) -> DataFrame:
-    """Per tile and linked vector: ``id``, its ``n_links`` there, and the ``root`` of its group."""
+    """Per core or tile and vector: ``id``, its ``n_links`` there, and the ``root`` of its group."""
     vectors = vectors.select("id", "copies", "vector")
-    schema = f"{vectors.schema.toDDL()}, lists array<int>, code binary, error float"
-    indexed = materialize(vectors.mapInArrow(partial(_encode, quantiser), schema))
-    home, is_stored = F.col("lists")[0], F.col("is_stored")
-    stops = F.posexplode(F.array_prepend("lists", home)).alias("stop", "list")
-    entries = indexed.select("*", home.alias("home"), stops)
-    entries = entries.withColumn("is_stored", F.col("stop") == 0).drop("stop")
+    schema = f"{vectors.schema.toDDL()}, home int, lists array<int>, code binary, error float"
+    indexed = materialize(vectors.mapInArrow(partial(_encode, quantiser, threshold), schema))
+    in_cores = indexed.where(F.col("home") >= len(quantiser.centroids))
+    cores = in_cores.groupBy("home").agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
+    others = (F.col("size") - F.col("copies")).alias("n_links")
+    certain = in_cores.join(lookup(cores), "home").select("id", others, "root")
+    compare = partial(_compare, quantiser, threshold)
+    return certain.union(map_tiles(_tiles(indexed), _TILE, compare, certain.schema.toDDL()))
+
+
+def _tiles(indexed: DataFrame) -> DataFrame:
+    is_stored = F.col("is_stored")
+    stops = F.posexplode(F.array_prepend("lists", F.col("home"))).alias("stop", "list")
+    entries = indexed.select("*", stops).withColumn("is_stored", F.col("stop") == 0).drop("stop")
     blocks = entries.groupBy("list").agg(
         F.ceil(F.count_if(is_stored) / STORED_PER_TILE).alias("stored_blocks"),
         F.ceil(F.count_if(~is_stored) / QUERIES_PER_TILE).alias("query_blocks"),
     )
-    dealt = entries.join(lookup(blocks.where("stored_blocks > 0")), "list")
+    dealt = entries.join(lookup(blocks.where("stored_blocks * query_blocks > 0")), "list")
     for side, is_own in (("stored", is_stored), ("query", ~is_stored)):
         count = F.col(f"{side}_blocks")
         own, every = F.array(F.pmod(F.xxhash64("id"), count)), F.sequence(F.lit(0), count - 1)
         dealt = dealt.withColumn(f"{side}_block", F.explode(F.when(is_own, own).otherwise(every)))
     # A visitor needs nothing of its own index entry.
     dealt = dealt.withColumns({name: F.when(is_stored, F.col(name)) for name in ("lists", "code")})
-    tiles = dealt.drop("stored_blocks", "query_blocks")
-    compare = partial(_compare, quantiser, threshold)
-    return map_tiles(tiles, _TILE, compare, "id long, n_links long, root long")
+    return dealt.drop("stored_blocks", "query_blocks")
 
 
-def _encode(quantiser: Quantiser, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _encode(quantiser: Quantiser, threshold: float, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The number of a core is that of its list plus the number of lists."""
+    directions, angle = unit_rows(quantiser.centroids), math.acos(threshold)
     for whole in batches:
         for batch in pa.Table.from_batches([whole]).to_batches(_ROWS_AT_ONCE):
-            units, rows = unit_rows(matrix_of(batch["vector"])), np.arange(len(batch) + 1)
-            lists = quantiser.nearest_lists(units)
-            codes, errors = quantiser.encode(units, lists[:, 0])
-            yield (
-                batch.append_column("lists", as_lists(lists.ravel(), lists.shape[1] * rows))
-                .append_column("code", as_binaries(codes.ravel(), codes.shape[1] * rows))
-                .append_column("error", pa.array(errors))
-            )
+            units = unit_rows(matrix_of(batch["vector"]))
+            probed = quantiser.nearest_lists(units)
+            codes, errors = quantiser.encode(units, probed[:, 0])
+            cosines = np.take_along_axis(units @ directions.T, probed, axis=1)
+            in_core = cosines[:, 0] >= math.cos(angle / 2) + _SLACK
+            reaches_core = cosines >= math.cos(min(1.5 * angle, math.pi)) - _SLACK
+            reaches_core[:, 0] &= ~in_core
+            cores = probed + len(directions)
+            lists = np.hstack([probed, cores])
+            visits = np.hstack([np.ones_like(reaches_core), reaches_core])
+            entry = {
+                "home": np.where(in_core, cores[:, 0], probed[:, 0]),
+                "lists": as_lists(lists[visits], bounds_of(visits.sum(axis=1))),
+                "code": as_binaries(codes.ravel(), codes.shape[1] * np.arange(len(batch) + 1)),
+                "error": errors,
+            }
+            yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | entry)
 
 
 def _compare(quantiser: Quantiser, threshold: float, tile: pa.RecordBatch) -> Batches:
@@ -134,7 +155,8 @@ def _compare(quantiser: Quantiser, threshold: float, tile: pa.RecordBatch) -> Ba
         return
     units, entries = unit_rows(matrix_of(tile["vector"])), tile.take(stored)
     codes = from_binaries(entries["code"], np.uint8)[0].reshape(len(stored), -1)
-    estimates = quantiser.estimates(tile["list"][0].as_py(), codes, units[queries])
+    lists = len(quantiser.centroids)
+    estimates = quantiser.estimates(tile["list"][0].as_py() % lists, codes, units[queries])
     # An estimate is off by no more than the length of what the code leaves out, so no link is lost.
     likely = estimates >= (threshold - _SLACK - entries["error"].to_numpy())[:, None]
     ids = tile["id"].to_numpy()
@@ -144,8 +166,8 @@ def _compare(quantiser: Quantiser, threshold: float, tile: pa.RecordBatch) -> Ba
     linked = likely[rows][:, columns] & (units[stored] @ units[queries].T >= threshold)
 
     # Two vectors that visit each other's homes meet twice; the home of the smaller id counts.
-    visited = np.zeros((len(stored), len(quantiser.centroids)), bool)
-    np.put_along_axis(visited, matrix_of(entries["lists"])[rows], True, axis=1)
+    visited, visits = np.zeros((len(stored), 2 * lists), bool), entries["lists"].filter(rows)
+    visited[visits.value_parent_indices().to_numpy(), visits.flatten().to_numpy()] = True
     linked &= (ids[stored, None] < ids[queries]) | ~visited[:, tile["home"].to_numpy()[queries]]
     copies, counts = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
     counts[stored], counts[queries] = linked @ copies[queries], copies[stored] @ linked

@@ -48,7 +48,7 @@ def expected_counts(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> Hmm:
 
     by_state = np.empty((states, len(symbols)), np.float32)
     transitions, ahead = np.zeros((states, states)), np.empty((0, states), np.float32)
-    for step in reversed(steps):
+    for step in map(slice, steps[-2::-1], steps[::-1]):
         forward = posterior[step]
         transitions += forward[: len(ahead)].T @ ahead
         backward = np.ones_like(forward)
@@ -73,21 +73,20 @@ def reestimated(counts: Hmm, symbol_prior: np.ndarray) -> Hmm:
     )
 
 
-def _by_time(bounds: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+def _by_time(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order symbols by time step, longest sequence first: those still running are then a prefix."""
     lengths = np.diff(bounds)
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     starts = bounds[:-1][np.argsort(-lengths, kind="stable")]
-    edges = bounds_of(running).tolist()
-    return starts[ranges(0, running)] + owners(running), list(map(slice, edges, edges[1:]))
+    return starts[ranges(0, running)] + owners(running), bounds_of(running)
 
 
 def _forward(
-    model: Hmm, symbols: np.ndarray, steps: list[slice]
+    model: Hmm, symbols: np.ndarray, steps: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Per step, the state distribution given the symbols so far, and the symbol's probability."""
     expected, ones = model.initial[None, :], np.ones_like(model.initial)
-    for step in steps:
+    for step in map(slice, steps, steps[1:]):
         forward = model.emissions.take(symbols[step], axis=0)
         forward *= expected[: len(forward)]
         scale = forward @ ones

@@ -7,132 +7,38 @@ are never listed:
 1. Texts with equal sets are reduced to one.
 2. The members of a bucket are compared with its first. That joins a group of near copies, however
    large, in linear time.
-3. Buckets that still hold several components are cut into tiles of bounded size. Each tile compares
+3. If a bucket is still crowded, as when many texts share a template, the shingles that occur in
+   only one component are counted. They prove that most texts link with no other; the remaining
+   ones are compared with the most typical member.
+4. Buckets that still hold several components are cut into tiles of bounded size. Each tile compares
    what is not yet connected and passes on only the links that connect something new.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.arrays import (
-    GOLDEN,
-    Batches,
-    as_binaries,
-    as_lists,
-    bounds_of,
-    changes,
-    in_slices,
-    matrix_of,
-    mix,
-    ranges,
-    row_sums,
-)
+from fleetlens.llm.arrays import Batches, as_binaries, as_lists, in_slices, matrix_of, mix, row_sums
 from fleetlens.llm.components import connected_components, with_component
 from fleetlens.llm.frames import boxed, id_and_text, lookup, map_tiles, stored, unboxed
-from fleetlens.llm.words import split_words
+from fleetlens.llm.signatures import MinHash
 from fleetlens.session import materialize
 from fleetlens.sources.tables import spread
 
 # A block of a bucket weighs about this much. A text weighs its shingles and a fixed share more,
 # so a block holds at most about a million shingles or 128 texts.
 BLOCK_WEIGHT, _TEXT_WEIGHT = 1 << 20, 1 << 13
+# A bucket is crowded if it has more blocks than this beside those of its largest component.
+MAX_OPEN_BLOCKS = 8
 
-# Verification rejects signatures that agree this many standard deviations less than a link's.
-_DEVIATIONS = 4.5
+_MEMBER = ["bucket", "id", "n_shingles"]
 _SET_COLUMNS = ("set_digest", "n_shingles")
 _TILE = ["bucket", "first_block", "second_block"]
 
 
-class ShingleSets(NamedTuple):
-    """For each text, the sorted hashes of its distinct shingles."""
-
-    values: np.ndarray
-    bounds: np.ndarray
-
-    def of(self, text: int) -> np.ndarray:
-        return self.values[self.bounds[text] : self.bounds[text + 1]]
-
-
-@dataclass(frozen=True)
-class MinHash:
-    """What makes two texts near duplicates, and how they are searched for.
-
-    Banding misses a pair of similarity ``s`` with probability ``(1 - s**band_rows) ** bands``: by
-    default five in a million at 0.8, and less than one in a trillion at 0.9.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    bands: int = 40
-    band_rows: int = 6
-    seed: int = 0
-
-    def __post_init__(self):
-        if not (1 <= self.bands <= 256 and 1 <= self.band_rows <= 7):
-            raise ValueError("A signature has 1 to 256 bands of 1 to 7 rows.")
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("A shingle needs a word, and the threshold must lie in (0, 1].")
-
-    def shingle_sets(self, texts: pa.Array) -> ShingleSets:
-        words = split_words(texts)
-        lengths, width = np.diff(words.bounds), self.shingle_words
-        # Padding a short text to the width makes its whole sequence of words one shingle.
-        starts = bounds_of(np.maximum(lengths, width))
-        padded = np.zeros(starts[-1] + width, np.uint64)
-        padded[ranges(starts[:-1], lengths)] = words.hashes
-        rolled = np.zeros(starts[-1], np.uint64)
-        for step in range(width):
-            rolled = rolled * GOLDEN + padded[step : step + len(rolled)]
-        counts = np.maximum(lengths - width + 1, lengths > 0)
-        shingles, bounds = mix(rolled[ranges(starts[:-1], counts)]), bounds_of(counts)
-        for start, end in pairwise(bounds.tolist()):
-            shingles[start:end].sort()
-        is_new = changes(shingles)
-        is_new[bounds[:-1][counts > 0]] = True
-        return ShingleSets(shingles[is_new], bounds_of(is_new)[bounds])
-
-    def signatures(self, sets: ShingleSets) -> np.ndarray:
-        """One number per text and band: a byte for each hash minimum, and the band's own byte."""
-        count, filled = self.bands * self.band_rows, np.diff(sets.bounds) > 0
-        factors, shifts = np.random.default_rng(self.seed).integers(0, 1 << 32, (2, count), "u4")
-        shingles, starts = sets.values.astype(np.uint32), sets.bounds[:-1][filled]
-        hashed, minima = np.empty_like(shingles), np.empty((count, len(starts)), np.uint32)
-        for factor, shift, row in zip(factors | 1, shifts, minima):
-            np.multiply(shingles, factor, out=hashed)
-            hashed += shift
-            np.minimum.reduceat(hashed, starts, out=row)
-        digits = mix(minima.T.astype(np.uint64)).astype(np.uint8)
-        packed = np.zeros((len(filled), self.bands, 8), np.uint8)
-        packed[filled, :, : self.band_rows] = digits.reshape(-1, self.bands, self.band_rows)
-        packed[:, :, 7] = np.arange(self.bands)
-        return packed.view(np.int64)[:, :, 0]
-
-    def verified(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Whether pairs of signatures agree in enough minima to be worth an exact comparison."""
-        count = self.bands * self.band_rows
-        differing = np.count_nonzero(ones.view(np.uint8) != others.view(np.uint8), axis=-1)
-        expected = count * (1 - self.threshold)
-        return differing <= expected + _DEVIATIONS * math.sqrt(expected * self.threshold)
-
-    def confirmed(self, own: np.ndarray, sets: ShingleSets, texts: np.ndarray) -> np.ndarray:
-        """Whether the exact Jaccard similarity of one set with those of ``texts`` makes a link."""
-        sizes = sets.bounds[texts + 1] - sets.bounds[texts]
-        theirs = sets.values[ranges(sets.bounds[texts], sizes)]
-        found = np.searchsorted(own, theirs, "right") - np.searchsorted(own, theirs)
-        common = row_sums(found, bounds_of(sizes))
-        share, whole = Fraction(self.threshold).limit_denominator().as_integer_ratio()
-        return (common > 0) & (whole * common >= share * (len(own) + sizes - common))
-
-
 def near_duplicates(
     docs: DataFrame,
     scheme: MinHash = MinHash(),
@@ -158,7 +64,15 @@ def near_duplicates(
 
     first_links = _copies(usable).union(_links_to_pivots(members, candidates, scheme))
     components = connected_components(first_links)
-    further = stored(_links_in_tiles(_open_tiles(members, components), candidates, scheme))
+    undecided = _in_open_buckets(members.where("id != pivot"), components)
+    is_crowded = F.col("minor_blocks") > MAX_OPEN_BLOCKS
+    if undecided.where(is_crowded).count():
+        hopeful = _able_to_link(undecided.where(is_crowded), candidates, scheme)
+        more_links = _links_to_pivots(hopeful, candidates, scheme)
+        components = connected_components(components.union(more_links))
+        rest = undecided.where(~is_crowded).select(_MEMBER).union(hopeful.select(_MEMBER))
+        undecided = _in_open_buckets(rest, components)
+    further = stored(_links_in_tiles(_tiles(undecided), candidates, scheme))
     if further.count():
         components = connected_components(components.union(further))
     return with_component(signed.select("id", "n_shingles"), components).select(
@@ -218,10 +132,9 @@ def _copies(signed: DataFrame) -> DataFrame:
 
 
 def _members_of_shared_buckets(signed: DataFrame) -> DataFrame:
-    """``bucket``, ``id`` and ``weight`` where distinct sets meet, and the first id as ``pivot``."""
+    """The members of the buckets in which distinct sets meet, with the first id as ``pivot``."""
     distinct = signed.groupBy(*_SET_COLUMNS, "signature").agg(F.min("id").alias("id"))
-    weight = F.col("n_shingles") + _TEXT_WEIGHT
-    entries = distinct.select(F.explode("signature").alias("bucket"), "id", weight.alias("weight"))
+    entries = distinct.select(F.explode("signature").alias("bucket"), "id", "n_shingles")
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
     return entries.join(lookup(buckets.where("pivot < last").drop("last")), "bucket")
 
@@ -242,23 +155,63 @@ def _links_to_pivots(members: DataFrame, candidates: DataFrame, scheme: MinHash)
     return both.mapInArrow(confirm, "id long, pivot long")
 
 
-def _open_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Deal the buckets with several components into tiles, each a pair of blocks of its members.
+def _in_open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets with several components, and the blocks that these buckets fill.
 
-    A bucket's largest component has blocks of its own, which need not meet each other.
+    The largest component of a bucket is its ``major``, which gets blocks of its own.
     """
-    rest = with_component(members.where("id != pivot"), components)
-    parts = rest.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
+    members = with_component(members.select(_MEMBER), components)
+    weight = F.sum(F.col("n_shingles") + _TEXT_WEIGHT).alias("weight")
+    parts = members.groupBy("bucket", "component").agg(weight)
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", "weight").alias("major"),
         F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("major_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("minor_blocks"),
     )
+    return stored(members.join(lookup(buckets.where("minor_blocks > 0")), "bucket"))
+
+
+def _able_to_link(members: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
+    """The members that may yet link with another component, with a new ``pivot`` for each bucket.
+
+    A shingle is private if no other component has it. Texts of two components have none of their
+    private shingles in common, and their union holds all of them.
+    """
+
+    def shingled(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "text"):
+            values, bounds = scheme.shingle_sets(batch["text"])
+            shingles = as_lists(values.view(np.int64), bounds)
+            yield batch.drop_columns("text").append_column("shingles", shingles)
+
+    texts = candidates.join(lookup(members.select("id", "component").distinct()), "id")
+    texts = texts.select("id", "component", F.xxhash64("text").alias("variant"), "text")
+    sets = texts.mapInArrow(shingled, "id long, component long, variant long, shingles array<long>")
+    uses = sets.select("id", "component", "variant", F.explode("shingles").alias("shingle"))
+    is_shared = (F.min("component") < F.max("component")).alias("is_shared")
+    shared = lookup(uses.groupBy("shingle").agg(is_shared).where("is_shared"))
+    private = (
+        uses.join(shared, "shingle", "left")
+        .groupBy("id", "variant")
+        .agg(F.count_if(F.col("is_shared").isNull()).alias("private"))
+        .groupBy("id")
+        .agg(F.min("private").alias("private"))
+    )
+    counted = members.join(lookup(private), "id")
+    typical = counted.groupBy("bucket").agg(F.min(F.struct("private", "id")).alias("typical"))
+    size = F.col("n_shingles")
+    is_possible = scheme.suffices(size - F.col("private"), size + F.col("typical.private"))
+    possible = counted.join(lookup(typical), "bucket").where(is_possible)
+    return stored(possible.select(*_MEMBER, F.col("typical.id").alias("pivot")))
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal open buckets into pairs of blocks. Two blocks of the major component need not meet."""
     is_major, draw = F.col("component") == F.col("major"), F.xxhash64("id")
     major, minor = F.col("major_blocks"), F.col("minor_blocks")
     block = F.when(is_major, minor + F.pmod(draw, major)).otherwise(F.pmod(draw, minor))
     partners = F.sequence(F.lit(0), F.when(is_major, minor).otherwise(minor + major) - 1)
-    dealt = rest.join(lookup(buckets.where(minor > 0)), "bucket").select(
+    dealt = members.select(
         "bucket", "id", "component", block.alias("block"), F.explode(partners).alias("partner")
     )
     pair = "block", "partner"

@@ -13,11 +13,12 @@ from fleetlens.llm.extraction import extract_main_text, label_by_landmarks, trai
 from fleetlens.llm.frames import lookup
 from fleetlens.llm.language_model import train_language_model
 from fleetlens.llm.line_dedup import remove_repeated_lines
-from fleetlens.llm.minhash import MinHash, near_duplicates
+from fleetlens.llm.minhash import near_duplicates
 from fleetlens.llm.packing import pack_pieces
 from fleetlens.llm.postings import build_index
 from fleetlens.llm.quality import QualityModel, train_quality_model
 from fleetlens.llm.sharding import shard_by_bytes
+from fleetlens.llm.signatures import MinHash
 from fleetlens.llm.tokens import token_pieces
 from fleetlens.llm.warc import read_archives, write_archives
 from fleetlens.session import output_folder

@@ -44,7 +44,8 @@ def test_a_group_with_a_third_of_the_rows_is_counted_exactly_in_many_tiles(spark
     monkeypatch.setattr(frames, "MAX_LOOKUP_ROWS", 1)
     chance = np.random.default_rng(2)
     seeds = unit_rows(chance.normal(size=(1000, 30)))
-    group = at_cosine(np.tile(seeds[7], (600, 1)), 0.97, chance)
+    centres = np.tile(seeds[7], (150, 1))
+    group = np.vstack([at_cosine(centres, cosine, chance) for cosine in (0.999, 0.98, 0.97, 0.91)])
     vectors = chance.permutation(np.vstack([seeds, group, group[:50], np.tile(seeds[9], (99, 1))]))
     (counts, components), links = search(spark, vectors), links_by_all_pairs(vectors)
     assert counts.tolist() == links.sum(axis=1).tolist()
@@ -81,3 +82,16 @@ def test_odd_rows(spark):
     expected = [(n, links, component, n == component) for n, _, links, component in rows]
     assert Counter(values(found, *found.columns)) == Counter(expected)
     assert embedding_near_duplicates(table(spark, [], VECTORS)).collect() == []
+
+
+def test_a_tight_group_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    dealt, tiles = [], embedding_dedup._tiles
+    monkeypatch.setattr(
+        embedding_dedup, "_tiles", lambda rows: dealt.append(tiles(rows)) or dealt[0]
+    )
+    chance = np.random.default_rng(4)
+    seeds = unit_rows(chance.normal(size=(4000, 64)))
+    group = at_cosine(np.tile(seeds[0], (2000, 1)), 0.99, chance)
+    counts, components = search(spark, np.vstack([seeds, group]))
+    assert set(counts[4000:]) == {2000} and set(components[4000:]) == {0}
+    assert dealt[0].where("is_stored AND id >= 4000").isEmpty()

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from fleetlens.llm import frames, minhash
-from fleetlens.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
+from fleetlens.llm.minhash import drop_near_duplicates, near_duplicates
+from fleetlens.llm.signatures import MinHash
 from tests.llm.corpus import ODD_ROWS, components_of, prose, table, words_of
 from tests.support.tables import values
 
@@ -54,15 +55,29 @@ def test_the_threshold_itself_links_and_anything_below_does_not(spark):
     assert values(near_duplicates(table(spark, rows)), "component_id") == [1, 1, 3]
 
 
-def test_a_large_group_of_near_copies_opens_no_tile(spark, monkeypatch):
-    opened, open_tiles = [], minhash._open_tiles
-    monkeypatch.setattr(
-        minhash, "_open_tiles", lambda *a: opened.append(open_tiles(*a)) or opened[0]
-    )
+@pytest.fixture
+def tiled(monkeypatch) -> list:
+    """The members that are left to be compared in tiles."""
+    seen, tiles = [], minhash._tiles
+    monkeypatch.setattr(minhash, "_tiles", lambda members: seen.append(members) or tiles(members))
+    return seen
+
+
+def test_a_large_group_of_near_copies_opens_no_tile(spark, tiled):
     text = prose(1, 100)
     found = near_duplicates(table(spark, [(n, f"{text} {n}") for n in range(3000)]))
     assert set(values(found, "component_id")) == {0}
-    assert opened[0].isEmpty()
+    assert tiled[0].isEmpty()
+
+
+def test_a_crowd_that_shares_a_template_is_thinned_out_before_the_tiles(spark, tiled, monkeypatch):
+    monkeypatch.setattr(minhash, "MAX_OPEN_BLOCKS", 1)
+    # With the template's 200 shingles, two texts link if they have at most 50 words of their own.
+    template, own = prose("template", 204), {n: 45 - n % 26 for n in range(3000)}
+    rows = [(n, template + "".join(f" {n}-{k}" for k in range(words))) for n, words in own.items()]
+    found = values(near_duplicates(table(spark, rows)), "doc_id", "component_id")
+    assert found == [(n, 15 if words <= 30 else n) for n, words in own.items()]
+    assert tiled[0].where("minor_blocks > 1").isEmpty()
 
 
 def test_signatures_agree_as_often_as_sets_overlap():
