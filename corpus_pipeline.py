@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm.decontamination import drop_contaminated
 from fleetlens.llm.line_dedup import drop_repeated_lines
-from fleetlens.llm.minhash import MinHash, drop_near_duplicates
+from fleetlens.llm.minhash import drop_near_duplicates
 from fleetlens.llm.queries import QUALITY_THRESHOLD, fit_quality_model, sequence_layout
+from fleetlens.llm.signatures import MinHash
 from fleetlens.session import output_folder
 from fleetlens.sources.tables import read_table
 
