@@ -27,8 +27,8 @@ from fleetlens.llm.frames import text_beside_rest, unboxed
 from fleetlens.sources.tables import spread
 
 _PIECE_COLUMNS = {"piece": "int", "start": "long", "length": "long", "ids": "binary"}
-# The more text is encoded together, the more of its words are repeats.
-_SLICE_BYTES = 16 << 20
+# The more text shares a dictionary, the more of its words are repeats.
+_DICTIONARY_BYTES = 16 << 20
 _CALL_BYTES = 1 << 12
 
 # Kinds of bytes. A pair is the first of two bytes that are never white space.
@@ -71,25 +71,31 @@ def token_pieces(
         tokenizer.no_truncation()
         tokenizer.no_padding()
         widths = _token_widths(tokenizer)
-        for batch in in_slices(batches, "text", _SLICE_BYTES):
+        for batch in in_slices(batches, "text", _DICTIONARY_BYTES):
+            parts = list(in_slices([batch], "text"))
+            texts = [part["text"] for part in parts]
             if widths is None:
-                ids, bounds = _encode(tokenizer, batch["text"])
+                encoded = (_encode(tokenizer, part) for part in texts)
             else:
-                ids, bounds = _encode_by_word(tokenizer, widths, batch["text"])
-            ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
-            counts = -(-totals // max_tokens)
-            row, piece = owners(counts), ranges(0, counts)
-            end = totals[row] - max_tokens * (counts[row] - 1 - piece)
-            start = np.maximum(end - max_tokens, 0)
-            pieces = as_binaries(ids, bounds_of(end - start))
-            columns = [batch["row"].take(row), piece.astype(np.int32), start, end - start, pieces]
-            yield pa.record_batch(columns, ["row", *_PIECE_COLUMNS])
+                encoded = _encode_by_word(tokenizer, widths, texts)
+            for part, (ids, bounds) in zip(parts, encoded):
+                ended = np.insert(ids, bounds[1:], end_id)
+                yield _pieces(part["row"], ended, np.diff(bounds) + 1, max_tokens)
 
     own = (f"{name} {kind}" for name, kind in _PIECE_COLUMNS.items())
     cut = spread(texts).mapInArrow(tokenize, ", ".join([texts.select("row").schema.toDDL(), *own]))
     return unboxed(cut, {name: F.col(name) for name in _PIECE_COLUMNS}).drop(text_column)
 
 
+def _pieces(rows: pa.Array, ids: np.ndarray, totals: np.ndarray, max_tokens: int) -> pa.RecordBatch:
+    counts = -(-totals // max_tokens)
+    row, piece = owners(counts), ranges(0, counts)
+    end = totals[row] - max_tokens * (counts[row] - 1 - piece)
+    start = np.maximum(end - max_tokens, 0)
+    columns = piece.astype(np.int32), start, end - start, as_binaries(ids, bounds_of(end - start))
+    return pa.record_batch([rows.take(row), *columns], ["row", *_PIECE_COLUMNS])
+
+
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     encoded = [
         np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -117,13 +123,23 @@ def _token_widths(tokenizer: Tokenizer) -> np.ndarray | None:
 
 
 def _encode_by_word(
-    tokenizer: Tokenizer, widths: np.ndarray, texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    """The same ids as :func:`_encode`, but each distinct word goes through the tokenizer once.
-
-    The tokenizer always splits before white space that follows a visible character, and before a
-    stop that follows a letter, so the chunks between such places can be encoded in any order. Those
-    that run from white space to a visible character can even be encoded many in one call.
+    tokenizer: Tokenizer, widths: np.ndarray, parts: list[pa.Array]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each part, the same as :func:`_encode`; but each distinct chunk is encoded only once."""
+    chunked = [_chunks(texts) for texts in parts]
+    coded = pc.dictionary_encode(pa.chunked_array([chunks for chunks, _ in chunked]))
+    coded = coded.combine_chunks()
+    encoded, first = _encode_chunks(tokenizer, widths, coded.dictionary.cast(pa.string())), 0
+    for chunks, text_bounds in chunked:
+        ids, bounds = from_binaries(encoded.take(coded.indices.slice(first, len(chunks))), "<u4")
+        yield ids, bounds[text_bounds]
+        first += len(chunks)
+
+
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where the tokenizer always splits, so that the chunks can be encoded in any order.
+
+    It does so before white space after a visible character, and before a stop after a letter.
     """
     data, text_bounds = from_binaries(texts, np.uint8)
     kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
@@ -134,19 +150,18 @@ def _encode_by_word(
     is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
     is_cut[text_bounds] = True
     places = np.flatnonzero(is_cut)
-    chunks = pc.dictionary_encode(as_binaries(data, places))
+    return as_binaries(data, places), np.searchsorted(places, text_bounds)
 
-    distinct = chunks.dictionary.cast(pa.string())
-    is_inner = pc.match_substring_regex(distinct, _INNER_CHUNK).to_numpy(zero_copy_only=False)
-    inner, inner_bounds = from_binaries(distinct.filter(is_inner), np.uint8)
+
+def _encode_chunks(tokenizer: Tokenizer, widths: np.ndarray, chunks: pa.Array) -> pa.Array:
+    """Chunks from white space to a visible character stay apart when many are encoded together."""
+    is_inner = pc.match_substring_regex(chunks, _INNER_CHUNK).to_numpy(zero_copy_only=False)
+    inner, inner_bounds = from_binaries(chunks.filter(is_inner), np.uint8)
     call_starts = [start for start, _ in cuts(np.diff(inner_bounds), _CALL_BYTES)]
     calls = as_binaries(inner, inner_bounds[[*call_starts, -1]]).cast(pa.string())
     inner_ids, _ = _encode(tokenizer, calls)
     inner_id_bounds = np.searchsorted(bounds_of(widths[inner_ids]), inner_bounds)
-    outer_ids, outer_id_bounds = _encode(tokenizer, distinct.filter(~is_inner))
-
+    outer_ids, outer_id_bounds = _encode(tokenizer, chunks.filter(~is_inner))
     all_bounds = np.append(inner_id_bounds[:-1], outer_id_bounds + len(inner_ids))
     encoded = as_binaries(np.concatenate([inner_ids, outer_ids]), all_bounds)
-    position = np.argsort(np.argsort(~is_inner, kind="stable"))
-    ids, chunk_bounds = from_binaries(encoded.take(position).take(chunks.indices), "<u4")
-    return ids, chunk_bounds[np.searchsorted(places, text_bounds)]
+    return encoded.take(np.argsort(np.argsort(~is_inner, kind="stable")))
