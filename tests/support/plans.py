@@ -28,8 +28,10 @@ USE_PYTHON = {
     "user_permission_script",
 }
 
-# The join key of the newest snapshot times, which are counted before they are broadcast.
-BOUNDED_BROADCASTS = {"server_id, captured_at"}
+# The keys of the newest snapshots and of dangling references, which are counted before a broadcast.
+BOUNDED_BROADCASTS = {
+    f"server_id, {name}" for name in ("captured_at", "job_id", "plan_handle", "database_id")
+}
 
 # One orders its hundred steps in one task, and one adds up a count from each task.
 USE_ONE_PARTITION = {"column_histogram", "cascade_delete_rows"}

@@ -172,7 +172,7 @@ def test_bad_trace_records_are_set_aside(spark, source, tmp_path, stored):
     good = ['92,"a,""b""", f ,,-3', "20,a,f,1,1"]
     bad = [None, "", "92,a,f,1", "92,a,f,1,1,", "92,a,f,1,1x", " 92,a,f,1,1", "20,a,f,1.0,1"]
     lines = [{"line_id": number, "message": text} for number, text in enumerate(good + bad)]
-    source.add("monitor_log", *lines, *lines, origin="trace")
+    source.add("monitor_log", *lines, *lines, origin="trace", logged_at=at("10:00"))
     report = autogrowth_trace_report(spark, source, tmp_path)
     found = values(report, "database_name", "logical_name", "duration_ms")
     assert found == [('a,"b"', " f ", None)]
