@@ -94,6 +94,8 @@ def in_slices(batches: Batches, column: str, max_bytes: int = 1 << 20) -> Iterat
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in cuts(sizes, max_bytes):
             yield batch.slice(start, end - start)
+        # Workers are reused, and would otherwise hold on to their largest batch's memory.
+        pa.default_memory_pool().release_unused()
 
 
 def in_groups(batches: Batches, *keys: str) -> Iterator[pa.RecordBatch]:

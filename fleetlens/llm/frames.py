@@ -88,5 +88,5 @@ def bounded_sample(rows: DataFrame, size: Column, max_rows: int, max_bytes: int)
     drawn = fitting.distinct().orderBy("draw").limit(max_rows).toArrow()
     draws, sizes = (column.to_numpy() for column in drawn)
     last = max(draws[np.cumsum(sizes) <= max_bytes].tolist(), default=None)
-    sample = keyed.where(F.col("draw") <= F.lit(last)).distinct().toArrow().sort_by("draw")
-    return pa.Table.from_struct_array(sample["row"].combine_chunks())
+    sample = keyed.where(F.col("draw") <= F.lit(last)).distinct().select("draw", "row.*").toArrow()
+    return sample.remove_column(0).take(np.argsort(sample[0]))

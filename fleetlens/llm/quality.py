@@ -26,6 +26,7 @@ NGRAM_SIZES = (2, 3, 4)
 _REPEAT, _END, _PADDING = range(3)
 # A word counts as much as the n-grams of an average word together.
 _WORD_WEIGHT = 6 * len(NGRAM_SIZES)
+_SLICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            parts = in_slices([pa.record_batch({"text": texts})], "text", 1 << 18)
+            parts = in_slices([pa.record_batch({"text": texts})], "text", _SLICE_BYTES)
             return pa.array(np.concatenate([[], *(probabilities(part["text"]) for part in parts)]))
 
         return quality((named(text) if isinstance(text, str) else text).cast("string"))
@@ -79,8 +80,7 @@ def train_quality_model(
     text, label = named(text_column).cast("string"), named(label_column).cast("double")
     examples = labelled.where(label.isin(0, 1)).select(text.alias("text"), label.alias("label"))
     sample = bounded_sample(examples, F.octet_length("text"), max_examples, max_bytes)
-    bags = [bag for part in in_slices(sample.to_batches(), "text") for bag in _bags(part["text"])]
-    labels = sample["label"].to_numpy().astype(int)
+    bags, labels = _packed_bags(sample), sample["label"].to_numpy().astype(int)
     users = np.zeros(1 << BUCKET_BITS, np.int32)
     for buckets, _ in bags:
         users[buckets] += 1
@@ -93,6 +93,7 @@ def train_quality_model(
     order = [example for _ in range(passes) for example in random.permutation(len(bags))]
     for step, example in enumerate(order):
         (buckets, shares), rate = bags[example], learning_rate * (1 - step / len(order))
+        shares = shares.astype(np.float32)
         # Dividing by the squared shares moves the mean equally far for short and long texts.
         stride = rate / (shares @ shares)
         # Half the time an example goes without the features that it alone has, as a new text must.
@@ -131,6 +132,19 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         yield grams.view(np.int64), bounds, 1
 
 
+def _packed_bags(sample: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+    """All bags as views of two arrays, of which only the filled part ever takes up memory."""
+    room = (len(NGRAM_SIZES) + 1) * sample.nbytes
+    all_buckets, all_shares = np.empty(room, np.int32), np.empty(room, np.float16)
+    bags, place = [], slice(0, 0)
+    for part in in_slices(sample.to_batches(), "text", _SLICE_BYTES):
+        for buckets, shares in _bags(part["text"]):
+            place = slice(place.stop, place.stop + len(buckets))
+            all_buckets[place], all_shares[place] = buckets, shares
+            bags.append((all_buckets[place], all_shares[place]))
+    return bags
+
+
 def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct buckets and the share of each in the mean."""
     kinds = list(_features(texts))
