@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 from string import ascii_letters, whitespace
 
@@ -28,7 +28,7 @@ from fleetlens.sources.tables import spread
 
 _PIECE_COLUMNS = {"piece": "int", "start": "long", "length": "long", "ids": "binary"}
 # The more text shares a dictionary, the more of its words are repeats.
-_DICTIONARY_BYTES = 16 << 20
+_SLICES_PER_DICTIONARY = 18
 _CALL_BYTES = 1 << 12
 
 # Kinds of bytes. A pair is the first of two bytes that are never white space.
@@ -71,8 +71,8 @@ def token_pieces(
         tokenizer.no_truncation()
         tokenizer.no_padding()
         widths = _token_widths(tokenizer)
-        for batch in in_slices(batches, "text", _DICTIONARY_BYTES):
-            parts = list(in_slices([batch], "text"))
+        slices = in_slices(batches, "text")
+        while parts := list(islice(slices, _SLICES_PER_DICTIONARY)):
             texts = [part["text"] for part in parts]
             if widths is None:
                 encoded = (_encode(tokenizer, part) for part in texts)
