@@ -5,6 +5,9 @@ source tables. All but the last return the columns of the documents. The operato
 say what becomes of null ids, null texts and repeated rows; a table without rows passes through.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm.decontamination import drop_contaminated
@@ -15,27 +18,49 @@ from fleetlens.llm.signatures import MinHash
 from fleetlens.session import output_folder
 from fleetlens.sources.tables import read_table
 
+# Texts are long, so Spark's usual batch takes tens of megabytes on each side of a Python worker.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Have a stage lower the session's Arrow batch size, unless the user has chosen one."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@in_small_batches
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the source's labels, rejects."""
     return docs.where(fit_quality_model(spark, sf_dir).score("text") >= QUALITY_THRESHOLD)
 
 
+@in_small_batches
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete repeated runs of lines, and drop the documents of which that leaves no word."""
     return drop_repeated_lines(docs)
 
 
+@in_small_batches
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80% of their five-word shingles."""
     return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
 
 
+@in_small_batches
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is text of the source's benchmark."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a training sequence."""
     return sequence_layout(docs)
