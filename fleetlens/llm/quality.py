@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import GOLDEN, changes, in_slices, row_sums
-from fleetlens.llm.frames import bounded_sample, named
+from fleetlens.llm.frames import bounded_sample, id_and_text, named
 from fleetlens.llm.words import eight_bytes, joined, split_words
+from fleetlens.session import materialize
 
+MAX_EXAMPLES = 6_000
 BUCKET_BITS = 19
 # N-grams are taken over UTF-8 bytes and run across words, so they see case, spacing and symbols.
 NGRAM_SIZES = (2, 3, 4)
@@ -58,12 +60,37 @@ class QualityModel:
         return quality((named(text) if isinstance(text, str) else text).cast("string"))
 
 
+def draw_examples(
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    label_column: str = "label",
+    max_labels: int = MAX_EXAMPLES,
+) -> DataFrame:
+    """Rows of ``text`` and ``label`` to learn from, where labels are kept apart from the texts.
+
+    At most ``max_labels`` labels are drawn by hash before they meet the texts, so the corpus is
+    read once and never shuffled, however much of it is labelled. A label other than 0 or 1, or
+    without a document, takes no place in the draw. Repeated rows count once, and a label goes to
+    every text that has its id.
+    """
+    doc_id, text = id_and_text(id_column, text_column)
+    label = named(label_column).cast("double")
+    given = labels.where(label.isin(0, 1)).select(doc_id, label.alias("label")).distinct()
+    usable = given.join(docs.select(doc_id).distinct(), "id", "left_semi")
+    drawn = usable.orderBy(F.xxhash64("id"), "label").limit(max_labels)
+    examples = docs.select(doc_id, text).join(F.broadcast(drawn), "id")
+    return materialize(examples.select("text", "label").distinct())
+
+
 def train_quality_model(
     labelled: DataFrame,
     *,
     text_column: str = "text",
     label_column: str = "label",
-    max_examples: int = 6_000,
+    max_examples: int = MAX_EXAMPLES,
     max_bytes: int = 24 << 20,
     dimensions: int = 8,
     epochs: int = 5,

@@ -10,13 +10,12 @@ from fleetlens.defaults import AS_OF
 from fleetlens.llm.decontamination import contamination
 from fleetlens.llm.embedding_dedup import embedding_near_duplicates
 from fleetlens.llm.extraction import extract_main_text, label_by_landmarks, train_content_model
-from fleetlens.llm.frames import lookup
 from fleetlens.llm.language_model import train_language_model
 from fleetlens.llm.line_dedup import remove_repeated_lines
 from fleetlens.llm.minhash import near_duplicates
 from fleetlens.llm.packing import pack_pieces
 from fleetlens.llm.postings import build_index
-from fleetlens.llm.quality import QualityModel, train_quality_model
+from fleetlens.llm.quality import QualityModel, draw_examples, train_quality_model
 from fleetlens.llm.sharding import shard_by_bytes
 from fleetlens.llm.signatures import MinHash
 from fleetlens.llm.tokens import token_pieces
@@ -122,9 +121,8 @@ def page_texts(spark: SparkSession, source: Source) -> DataFrame:
 def fit_quality_model(spark: SparkSession, source: Source) -> QualityModel:
     """Learn ``labels.quality`` from the labelled documents outside the held-out fifth."""
     labels = read_table(spark, source, "labels").where(~_in_fold(0, of=5))
-    distinct = lookup(labels.select("doc_id", "quality").distinct())
-    labelled = _documents(spark, source).join(distinct, "doc_id")
-    return train_quality_model(labelled, label_column="quality")
+    examples = draw_examples(_documents(spark, source), labels, label_column="quality")
+    return train_quality_model(examples)
 
 
 def sequence_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
+import re
 from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm.quality import train_quality_model
+from fleetlens.llm.quality import draw_examples, train_quality_model
 from fleetlens.llm.queries import document_quality
 from fleetlens.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, prose, table
@@ -51,6 +52,27 @@ def test_the_whole_text_and_nothing_else_decides(spark, model):
     assert found[2] == found[4]
 
 
+def test_only_usable_labels_take_a_place_in_the_draw(spark, odd_docs):
+    rows = [(1, 1), (1, 1), (3, 0), (4, 0), (5, None), (6, 7), (None, 1)]
+    labels = table(spark, rows + [(n, 1) for n in range(100, 200)], "doc_id long, label int")
+    drawn = values(draw_examples(odd_docs, labels, max_labels=3), "text", "label")
+    expected = {(text, int(n == 1)) for n, text in ODD_ROWS if n in (1, 3, 4)}
+    assert (set(drawn), len(drawn)) == (expected, len(expected))
+
+
+def test_the_draw_is_bounded_and_comes_to_the_texts(spark, settings, plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def drawn(partitions):
+        ids = spark.range(0, 500, 1, partitions).toDF("doc_id")
+        docs = ids.withColumn("text", F.hex("doc_id"))
+        return draw_examples(docs, ids.withColumn("label", F.col("doc_id") % 2), max_labels=20)
+
+    first = drawn(1)
+    assert re.findall(r"(\w+Join) Inner", plans.leading_to(first)) == ["BroadcastHashJoin"]
+    assert first.count() == 20 and values(first, "text") == values(drawn(7), "text")
+
+
 def test_odd_rows(spark, model, odd_docs, no_docs):
     found = values(odd_docs.withColumn("score", model.score("text")), "score")
     assert len(found) == len(ODD_ROWS) and all(0 <= score <= 1 for score in found)
