@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.frames import lookup, stored
+from fleetlens.llm.frames import join_groups, lookup, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,18 +40,18 @@ def smallest_reachable(count: int, one: np.ndarray, other: np.ndarray) -> np.nda
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return lookup(edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest")))
+    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours over to the smallest node that it knows."""
-    known = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
+    known = join_groups(edges, _lowest_neighbours(edges, "low"), "low", how="left")
     return known.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node ties itself and its smaller neighbours to the smallest of them."""
-    known = edges.join(_lowest_neighbours(edges, "high"), "high")
+    known = join_groups(edges, _lowest_neighbours(edges, "high"), "high")
     tied = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return known.select(tied.alias("high"), F.col("lowest").alias("low")).distinct()
 

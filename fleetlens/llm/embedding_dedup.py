@@ -22,7 +22,7 @@ from pyspark.sql.types import FloatType
 
 from fleetlens.llm.arrays import Batches, as_binaries, as_lists, bounds_of, from_binaries, matrix_of
 from fleetlens.llm.components import connected_components, smallest_reachable, with_component
-from fleetlens.llm.frames import bounded_sample, lookup, map_tiles, named
+from fleetlens.llm.frames import bounded_sample, join_groups, lookup, map_tiles, named
 from fleetlens.llm.quantiser import Quantiser, fit_quantiser, unit_rows
 from fleetlens.session import materialize
 
@@ -82,7 +82,7 @@ def embedding_near_duplicates(
 
     totals = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     linked = distinct.join(totals, "id").select("digest", F.col("id").alias("first"), "n_links")
-    members = materialize(vectors.join(lookup(linked), "digest").select("id", "first", "n_links"))
+    members = materialize(join_groups(vectors, linked, "digest").select("id", "first", "n_links"))
     components = connected_components(found.select("id", "root").union(members.drop("n_links")))
     every = rows.select("id").join(lookup(members.drop("first")), "id", "left")
     return with_component(every, components).select(
@@ -101,7 +101,7 @@ def _search(vectors: DataFrame, quantiser: Quantiser, threshold: float) -> DataF
     in_cores = indexed.where(F.col("home") >= len(quantiser.centroids))
     cores = in_cores.groupBy("home").agg(F.sum("copies").alias("size"), F.min("id").alias("root"))
     others = (F.col("size") - F.col("copies")).alias("n_links")
-    certain = in_cores.join(lookup(cores), "home").select("id", others, "root")
+    certain = join_groups(in_cores, cores, "home").select("id", others, "root")
     compare = partial(_compare, quantiser, threshold)
     return certain.union(map_tiles(_tiles(indexed), _TILE, compare, certain.schema.toDDL()))
 
@@ -114,7 +114,7 @@ def _tiles(indexed: DataFrame) -> DataFrame:
         F.ceil(F.count_if(is_stored) / STORED_PER_TILE).alias("stored_blocks"),
         F.ceil(F.count_if(~is_stored) / QUERIES_PER_TILE).alias("query_blocks"),
     )
-    dealt = entries.join(lookup(blocks.where("stored_blocks * query_blocks > 0")), "list")
+    dealt = join_groups(entries, blocks.where("stored_blocks * query_blocks > 0"), "list")
     for side, is_own in (("stored", is_stored), ("query", ~is_stored)):
         count = F.col(f"{side}_blocks")
         own, every = F.array(F.pmod(F.xxhash64("id"), count)), F.sequence(F.lit(0), count - 1)

@@ -12,6 +12,10 @@ from fleetlens.session import materialize, task_count
 
 # So many rows of a few numbers or digests make a hash table of less than 50 MB.
 MAX_LOOKUP_ROWS = 200_000
+# A join key gets a salt for so many rows. Only the commonest keys do, which bounds their broadcast.
+ROWS_PER_SALT, MAX_HOT_KEYS = 5_000, 10_000
+
+_DRAWS_PER_SALT, _SALTS_PER_TASK = 50, 4
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -24,11 +28,40 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame) -> DataFrame:
-    """Prepare rows of a fixed width for a join: broadcast if few, else fit for a skew join."""
+    """Prepare rows of a fixed width for a join on a key that is not hot: broadcast them if few."""
     rows = stored(rows)
     return F.broadcast(rows) if rows.count() <= MAX_LOOKUP_ROWS else rows
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """Join rows with their group's row, of a fixed width, however many rows a group has."""
+    groups = stored(groups)
+    if groups.count() <= MAX_LOOKUP_ROWS:
+        return rows.join(F.broadcast(groups), list(key), how)
+    return salted_join(rows, groups, *key, how=how)
+
+
+def salted_join(rows: DataFrame, groups: DataFrame, *key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of any kind that divides the ``rows`` of a hot key among many tasks.
+
+    Hot keys are found in a sample, which decides where rows meet but never whether they do. The
+    key must have a fixed width, and neither side a column ``salt`` or ``salts``.
+    """
+    on, most = list(key), _SALTS_PER_TASK * task_count(rows.sparkSession)
+    drawn = rows.select(on).sample(min(_DRAWS_PER_SALT / ROWS_PER_SALT, 1.0), seed=0)
+    hot = drawn.groupBy(on).count().where(F.col("count") > _DRAWS_PER_SALT)
+    needed = F.least(F.ceil(F.col("count") / _DRAWS_PER_SALT), F.lit(most)).alias("salts")
+    hottest = F.broadcast(
+        materialize(hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*on, needed))
+    )
+    salts = F.coalesce("salts", F.lit(1))
+    # A row's partition divides even identical rows, and is the same when a lost task runs again.
+    own, every = F.spark_partition_id() % salts, F.explode(F.sequence(F.lit(0), salts - 1))
+    divided = rows.join(hottest, on, "left").withColumn("salt", own).drop("salts")
+    copied = groups.join(hottest, on, "left").withColumn("salt", every).drop("salts")
+    return divided.join(copied, [*on, "salt"], how).drop("salt")
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, dots included."""
     return F.col(f"`{name.replace('`', '``')}`")

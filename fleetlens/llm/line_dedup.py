@@ -28,7 +28,7 @@ from fleetlens.llm.arrays import (
     ranges,
     row_sums,
 )
-from fleetlens.llm.frames import boxed, document_key, id_and_text, lookup, unboxed
+from fleetlens.llm.frames import boxed, document_key, id_and_text, join_groups, unboxed
 from fleetlens.llm.words import joined, split_words
 from fleetlens.session import materialize
 from fleetlens.sources.tables import spread
@@ -119,12 +119,12 @@ def _later_runs(winnowed: DataFrame) -> DataFrame:
     positions = winnowed.select(F.explode("selected").alias("fingerprint"))
     shared = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
     windows = winnowed.select("document", F.inline(F.arrays_zip(*_WINDOW_FIELDS)))
-    extended = materialize(windows.join(lookup(shared), "fingerprint", "left_semi"))
+    extended = materialize(join_groups(windows, shared, "fingerprint", how="left_semi"))
 
     place, match = F.struct("document", "first", "last"), ["fingerprint", "extension"]
     groups = extended.groupBy(match).agg(F.min(place).alias("origin"), F.count("*").alias("count"))
-    origins = lookup(groups.where("count > 1").drop("count"))
-    later = extended.join(origins, match).where(place != F.col("origin"))
+    origins = groups.where("count > 1").drop("count")
+    later = join_groups(extended, origins, *match).where(place != F.col("origin"))
     # A run that overlaps its own first occurrence must leave that whole.
     free = F.when(F.col("document") == F.col("origin.document"), F.col("origin.last") + 1)
     return later.select("document", F.greatest("first", free).alias("first"), "last")

@@ -6,7 +6,7 @@ are never listed:
 
 1. Texts with equal sets are reduced to one.
 2. The members of a bucket are compared with its first. That joins a group of near copies, however
-   large, in linear time.
+   large, in linear time and in many tasks.
 3. If a bucket is still crowded, as when many texts share a template, the shingles that occur in
    only one component are counted. They prove that most texts link with no other; the remaining
    ones are compared with the most typical member.
@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import Batches, as_binaries, as_lists, in_slices, matrix_of, mix, row_sums
 from fleetlens.llm.components import connected_components, with_component
-from fleetlens.llm.frames import boxed, id_and_text, lookup, map_tiles, stored, unboxed
+from fleetlens.llm.frames import (
+    boxed,
+    id_and_text,
+    join_groups,
+    lookup,
+    map_tiles,
+    salted_join,
+    stored,
+    unboxed,
+)
 from fleetlens.llm.signatures import MinHash
 from fleetlens.session import materialize
 from fleetlens.sources.tables import spread
@@ -127,8 +136,8 @@ def _signed(texts: DataFrame, scheme: MinHash, *carried: str) -> DataFrame:
 def _copies(signed: DataFrame) -> DataFrame:
     """Links from the texts with equal sets to the first of them."""
     groups = signed.groupBy("set_digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    repeated = lookup(groups.where("first < last").drop("last"))
-    return signed.join(repeated, "set_digest").select("id", "first")
+    repeated = groups.where("first < last").drop("last")
+    return join_groups(signed, repeated, "set_digest").select("id", "first")
 
 
 def _members_of_shared_buckets(signed: DataFrame) -> DataFrame:
@@ -136,7 +145,7 @@ def _members_of_shared_buckets(signed: DataFrame) -> DataFrame:
     distinct = signed.groupBy(*_SET_COLUMNS, "signature").agg(F.min("id").alias("id"))
     entries = distinct.select(F.explode("signature").alias("bucket"), "id", "n_shingles")
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    return entries.join(lookup(buckets.where("pivot < last").drop("last")), "bucket")
+    return join_groups(entries, buckets.where("pivot < last").drop("last"), "bucket")
 
 
 def _links_to_pivots(members: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
@@ -151,7 +160,8 @@ def _links_to_pivots(members: DataFrame, candidates: DataFrame, scheme: MinHash)
 
     pairs = members.where("id != pivot").select("id", "pivot").distinct()
     pivots = candidates.toDF("pivot", "pivot_text", "pivot_signature")
-    both = pairs.join(candidates, "id").join(pivots, "pivot")
+    pivots = pivots.join(lookup(pairs.select("pivot").distinct()), "pivot", "left_semi")
+    both = salted_join(candidates.join(lookup(pairs), "id"), pivots, "pivot")
     return both.mapInArrow(confirm, "id long, pivot long")
 
 
@@ -168,7 +178,7 @@ def _in_open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
         F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("major_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("minor_blocks"),
     )
-    return stored(members.join(lookup(buckets.where("minor_blocks > 0")), "bucket"))
+    return stored(join_groups(members, buckets.where("minor_blocks > 0"), "bucket"))
 
 
 def _able_to_link(members: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
@@ -189,9 +199,9 @@ def _able_to_link(members: DataFrame, candidates: DataFrame, scheme: MinHash) ->
     sets = texts.mapInArrow(shingled, "id long, component long, variant long, shingles array<long>")
     uses = sets.select("id", "component", "variant", F.explode("shingles").alias("shingle"))
     is_shared = (F.min("component") < F.max("component")).alias("is_shared")
-    shared = lookup(uses.groupBy("shingle").agg(is_shared).where("is_shared"))
+    shared = uses.groupBy("shingle").agg(is_shared).where("is_shared")
     private = (
-        uses.join(shared, "shingle", "left")
+        join_groups(uses, shared, "shingle", how="left")
         .groupBy("id", "variant")
         .agg(F.count_if(F.col("is_shared").isNull()).alias("private"))
         .groupBy("id")
@@ -201,7 +211,7 @@ def _able_to_link(members: DataFrame, candidates: DataFrame, scheme: MinHash) ->
     typical = counted.groupBy("bucket").agg(F.min(F.struct("private", "id")).alias("typical"))
     size = F.col("n_shingles")
     is_possible = scheme.suffices(size - F.col("private"), size + F.col("typical.private"))
-    possible = counted.join(lookup(typical), "bucket").where(is_possible)
+    possible = join_groups(counted, typical, "bucket").where(is_possible)
     return stored(possible.select(*_MEMBER, F.col("typical.id").alias("pivot")))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetlens.folders import Folder, open_in_task
 from fleetlens.llm.arrays import Batches, in_slices
-from fleetlens.llm.frames import lookup, named
+from fleetlens.llm.frames import join_groups, lookup, named, salted_join
 from fleetlens.session import materialize
 from fleetlens.sources.tables import spread
 
@@ -91,7 +91,7 @@ def write_archives(
     ).withColumn("digest", F.sha1("payload"))
     groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     repeated = groups.agg(F.max("page_id").alias("response"), F.count("*").alias("count"))
-    decided = rows.join(lookup(repeated.where("count > 1").drop("count")), "digest", "left")
+    decided = join_groups(rows, repeated.where("count > 1").drop("count"), "digest", how="left")
     write = partial(_write_partition, target.qualified(), f"{fetched_at:%Y-%m-%dT%H:%M:%SZ}", level)
     return materialize(decided.mapInArrow(write, "path string, records long"))
 
@@ -119,7 +119,7 @@ def restore_payloads(records: DataFrame) -> DataFrame:
     wanted = lookup(revisits.select("payload_digest").distinct())
     responses = records.where("record_type = 'response'").select("payload_digest", "payload")
     payloads = responses.join(wanted, "payload_digest", "left_semi").distinct()
-    restored = revisits.join(materialize(payloads), "payload_digest", "left")
+    restored = salted_join(revisits, materialize(payloads), "payload_digest", how="left")
     return records.where(~is_revisit).unionByName(restored)
 
 

@@ -1,7 +1,8 @@
-"""Words, samples and connected components against plain Python."""
+"""Words, samples, joins and connected components against plain Python."""
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,38 @@ def test_a_sample_keeps_both_bounds_whatever_the_partitioning(spark):
     assert drawn(2, 20, 9) == []
 
 
+@pytest.fixture
+def skewed(spark, monkeypatch, settings):
+    """Rows of which a third are identical, in a session that does nothing against skew itself."""
+    monkeypatch.setattr(frames, "MAX_LOOKUP_ROWS", 1)
+    monkeypatch.setattr(frames, "ROWS_PER_SALT", 100)
+    settings(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "16",
+        }
+    )
+    key = F.expr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 10 > 0 THEN id % 500 END")
+    return spark.range(0, 12_000, 1, 24).select(key.alias("key"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, skewed, how):
+    groups = table(spark, [(None, 0), *((n, -n) for n in range(0, 600, 2))], "key long, x long")
+    found = frames.join_groups(skewed, groups, "key", how=how)
+    plain = skewed.join(groups, "key", how)
+    assert found.columns == plain.columns
+    assert Counter(found.collect()) == Counter(plain.collect())
+
+
+def test_a_key_with_a_third_of_the_rows_is_divided_among_tasks(spark, skewed):
+    joined = frames.join_groups(skewed, spark.range(500).toDF("key"), "key")
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    per_task = Counter(task for key, task in placed if key == 0)
+    assert per_task.total() == 4000 and max(per_task.values()) <= 1000
+
+
 @pytest.mark.parametrize("max_lookup_rows", [1, 10**6])
 def test_components_of_chains_stars_and_random_links(spark, monkeypatch, max_lookup_rows):
     monkeypatch.setattr(frames, "MAX_LOOKUP_ROWS", max_lookup_rows)
