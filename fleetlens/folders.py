@@ -33,9 +33,10 @@ class Folder:
         return self._system.exists(self._new_path(self._path, name))
 
     def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a wildcard pattern."""
+        """The entries that match a wildcard pattern, by their path within this folder."""
         entries = self._system.globStatus(self._new_path(self._path, pattern)) or []
-        return [entry.getPath().getName() for entry in entries]
+        levels = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-levels:]) for entry in entries]
 
 
 def open_in_task(qualified: str) -> tuple[fs.FileSystem, str]:

@@ -3,10 +3,10 @@
 import secrets
 from collections import deque
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +15,10 @@ from fleetlens.operators.ranking import last_per_key
 from fleetlens.session import materialize
 
 OWN_VERSIONS_KEPT = 10
+REVISIONS_PER_COMPACTION = 25
 
+# Spark passes over a folder of this name when it is asked to read the one around it.
+_COMPACTED = "_compacted"
 _MANIFEST = pa.schema({"partition": pa.string(), "folder": pa.string()})
 
 
@@ -66,11 +69,11 @@ class PartitionedSnapshot:
     """A table in which chosen partitions are replaced, all or nothing, and the others left alone.
 
     Every write goes to a new folder, and a manifest then names the current folder of each
-    partition. The ``partition`` column must follow from the others; it is not read back. An
+    partition. The ``partition`` columns must follow from the others and are not read back. An
     instance removes a folder that it wrote itself once none of its last few manifests names it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, *partition: str):
         self.spark, self.path, self.schema, self.partition = spark, path, schema, partition
         self._manifest = SnapshotTable(spark, f"{path}/manifest")
         self._current = dict(self._manifest.read().collect()) if self._manifest.exists() else {}
@@ -79,6 +82,9 @@ class PartitionedSnapshot:
     def exists(self) -> bool:
         return bool(self._current)
 
+    def partitions(self) -> set[str]:
+        return set(self._current)
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the partitions that :func:`partitions_of` has named."""
         wanted = self._current.keys() & (self._current if partitions is None else partitions)
@@ -91,8 +97,9 @@ class PartitionedSnapshot:
         """Make ``rows`` the content of the partitions that they fall into."""
         version = f"data-{secrets.token_hex(8)}"
         target = f"{self.path}/{version}"
-        rows.hint("rebalance", self.partition).write.parquet(target, partitionBy=self.partition)
-        replaced = Folder(self.spark, target).names(f"{self.partition}=*")
+        columns = list(self.partition)
+        rows.hint("rebalance", *columns).write.parquet(target, partitionBy=columns)
+        replaced = _partitions_in(Folder(self.spark, target), columns)
         current = self._current | dict.fromkeys(replaced, version)
         entries = pa.table([list(current), list(current.values())], schema=_MANIFEST)
         self._manifest.replace(self.spark.createDataFrame(entries).coalesce(1))
@@ -143,7 +150,15 @@ class AppendTable:
 
 
 class RevisedTable:
-    """A table whose rows a stream may correct: each micro-batch appends one ``revision``."""
+    """A table whose rows a stream may correct: each micro-batch appends one ``revision``.
+
+    After every few revisions, the partitions that they touched are compacted into a snapshot with
+    one row per key. Reads take that snapshot and the revisions since, so their cost does not grow
+    with the number of batches, and partitions that have come to rest are read without a shuffle.
+
+    The ``partition`` expressions must give the same values for all revisions of a key. An instance
+    sees the table as it was when opened, and what it has written itself.
+    """
 
     def __init__(
         self,
@@ -151,24 +166,69 @@ class RevisedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        partition: Sequence[str] = ("revision",),
+        partition: Sequence[Column] = (),
     ):
-        self.key = list(key)
-        fields = f"{schema}, revision bigint"
-        self._log = AppendTable(spark, path, fields, [*key, "revision"], partition)
+        self.spark, self.path, self.key, self._partition = spark, path, list(key), partition
+        rows = _empty(spark, f"{schema}, revision bigint")
+        self._levels = rows.select(*partition).columns
+        self._log = AppendTable(spark, path, rows.select("*", *partition).schema, key, self._levels)
+
+        # The mark is written after the snapshot and read before it, so no revision is passed over.
+        marks = Folder(spark, f"{path}/{_COMPACTED}").names("before=*")
+        first = max(map(_number_in, marks), default=0)
+        self._settled = PartitionedSnapshot(
+            spark, f"{path}/{_COMPACTED}", rows.schema, *self._levels
+        )
+        self._recent = {
+            revision: self._partitions_of(revision)
+            for revision in Folder(spark, path).names("revision=*")
+            if _number_in(revision) >= first
+        }
 
     def revise(self, rows: DataFrame, batch_id: int) -> None:
         """Store a micro-batch. If it is replayed after a failure, only what is missing is added."""
-        self._log.insert_missing(rows.withColumn("revision", F.lit(batch_id).cast("bigint")))
+        revision = f"revision={batch_id}"
+        if revision not in self._recent and len(self._recent) >= REVISIONS_PER_COMPACTION:
+            self._settled.replace(self._merged().select("*", *self._partition))
+            Folder(self.spark, f"{self.path}/{_COMPACTED}/before={batch_id}").create()
+            self._recent = {}
+        own = replace(self._log, path=f"{self.path}/{revision}")
+        own.insert_missing(rows.select("*", *self._partition))
+        self._recent[revision] = self._partitions_of(revision)
+
+    def partitions(self) -> set[str]:
+        return self._settled.partitions() | self._touched()
 
     def revisions(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        return self._log.read(partitions)
+        """The compacted rows and all later revisions, of the whole table or of some partitions."""
+        wanted = self.partitions() if partitions is None else set(partitions)
+        folders = (
+            f"{revision}/{name}"
+            for revision, names in self._recent.items()
+            for name in sorted(names & wanted)
+        )
+        return self._together(wanted, folders)
 
     def read(self) -> DataFrame:
         """Each key's last revision, unless its column ``withdrawn`` takes it out of the table."""
-        standing = last_per_key(self.revisions(), self.key, ["revision"])
+        at_rest = self._settled.read(self._settled.partitions() - self._touched())
+        standing = at_rest.unionByName(self._merged())
         return standing.where(~F.col("withdrawn")).drop("withdrawn", "revision")
 
+    def _merged(self) -> DataFrame:
+        """The last revision of each key in the partitions that have changed since compaction."""
+        return last_per_key(self._together(self._touched(), self._recent), self.key, ["revision"])
+
+    def _together(self, partitions: set[str], log_folders: Iterable[str]) -> DataFrame:
+        logged = self._log.read(log_folders).drop(*self._levels)
+        return self._settled.read(partitions).unionByName(logged)
+
+    def _touched(self) -> set[str]:
+        return set().union(*self._recent.values())
+
+    def _partitions_of(self, revision: str) -> set[str]:
+        return set(_partitions_in(Folder(self.spark, f"{self.path}/{revision}"), self._levels))
+
 
 def partitions_of(rows: DataFrame, *columns: str) -> list[str]:
     """The folders, such as ``server_group=0/day=2024-03-10``, that rows fall into."""
@@ -177,5 +237,14 @@ def partitions_of(rows: DataFrame, *columns: str) -> list[str]:
     return [folder for (folder,) in folders.collect()]
 
 
+def _partitions_in(folder: Folder, columns: Sequence[str]) -> list[str]:
+    """The partitions that a write has left in a folder; without columns, it is itself the one."""
+    return folder.names("/".join(f"{name}=*" for name in columns)) if columns else [""]
+
+
+def _number_in(folder_name: str) -> int:
+    return int(folder_name.partition("=")[2])
+
+
 def _empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).where(F.lit(False))

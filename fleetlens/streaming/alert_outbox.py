@@ -17,6 +17,7 @@ from fleetlens.alerts.throttling import (
 from fleetlens.session import materialize, output_folder
 from fleetlens.sinks.tables import RevisedTable
 from fleetlens.sources.tables import Source
+from fleetlens.streaming.cells import cell
 from fleetlens.streaming.runner import read_stream, run
 from fleetlens.streaming.timeline import Timeline
 
@@ -51,6 +52,7 @@ def stream_alert_outbox(
         f"{folder}/alert_outbox",
         f"{_ALERT_FIELDS}, withdrawn boolean",
         key=["line_id", "action_id"],
+        partition=cell("logged_at"),
     )
     lines = read_stream(spark, source, "monitor_log", files_per_batch)
     # A batch reaches its function already scanned, so the filter has to be part of the stream.

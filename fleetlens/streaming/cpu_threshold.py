@@ -40,7 +40,10 @@ def stream_cpu_threshold(
     """
     folder = output_folder(spark, output)
     readings = AppendTable(spark, f"{folder}/cpu_readings", _READING_FIELDS, ["line_id"], CELL)
-    flagged = RevisedTable(spark, f"{folder}/high_cpu_windows", _WINDOW_FIELDS, _WINDOW)
+    window_cell = cell("window_start")
+    flagged = RevisedTable(
+        spark, f"{folder}/high_cpu_windows", _WINDOW_FIELDS, _WINDOW, window_cell
+    )
     minute = tick("minute", "logged_at")
     start = shifted(moment(datetime.min), (minute - minute % window_minutes) * 60)
     figures = (
@@ -56,7 +59,7 @@ def stream_cpu_threshold(
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         placed = batch.withColumn("window_start", start).drop("logged_at")
-        arrived = materialize(placed.distinct().select("*", *cell("window_start")))
+        arrived = materialize(placed.distinct().select("*", *window_cell))
         readings.insert_missing(arrived)
         touched = readings.read(partitions_of(arrived, *CELL)).join(arrived, _WINDOW, "left_semi")
         flagged.revise(touched.groupBy(_WINDOW).agg(*figures).withColumns(verdict), batch_id)

@@ -12,19 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.folders import Folder
 from fleetlens.operators.ranking import last_per_key
 from fleetlens.session import materialize
-from fleetlens.sinks.tables import PartitionedSnapshot, RevisedTable
-from fleetlens.streaming.cells import (
-    CELL,
-    CELL_FIELDS,
-    DAY,
-    SERVER_GROUP,
-    cell,
-    server_group,
-    server_groups_of,
-)
+from fleetlens.sinks.tables import PartitionedSnapshot, RevisedTable, partitions_of
+from fleetlens.streaming.cells import CELL, DAY, SERVER_GROUP, cell, server_group, server_groups_of
 
 
 class Timeline:
@@ -34,9 +25,8 @@ class Timeline:
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], order: Sequence[str]
     ):
         self.key, self.order = list(key), list(order)
-        stored, numbered = f"{schema}, {CELL_FIELDS}", f"{schema}, revision bigint"
-        self.rows = RevisedTable(spark, f"{path}/rows", stored, [*key, *order], CELL)
-        self._cells = Folder(spark, f"{path}/rows")
+        self.rows = RevisedTable(spark, f"{path}/rows", schema, [*key, *order], cell(order[0]))
+        numbered = f"{schema}, revision bigint"
         self._newest = PartitionedSnapshot(spark, f"{path}/newest", numbered, SERVER_GROUP)
 
     def to_redo(self, arrived: DataFrame, batch_id: int) -> DataFrame | None:
@@ -54,18 +44,19 @@ class Timeline:
         if not newest.where(F.col("revision") >= batch_id).isEmpty():
             return None
         late = newest.where(time >= start).select(cell(start)).groupBy(SERVER_GROUP)
+        first_cells = partitions_of(late.agg(F.min(DAY).alias(DAY)), *CELL)
+        first_days = dict(name.split("/") for name in first_cells)
         cells = [
-            f"{SERVER_GROUP}={group}/{day}"
-            for group, first_day in late.agg(F.min(DAY).cast("string")).collect()
-            for day in self._cells.names(f"{SERVER_GROUP}={group}/{DAY}=*")
-            if day >= f"{DAY}={first_day}"
+            f"{group}/{day}"
+            for group, day in (name.split("/") for name in self.rows.partitions())
+            if group in first_days and day >= first_days[group]
         ]
-        earlier = self.rows.revisions(cells).where(F.col("revision") < batch_id).drop(*CELL)
+        earlier = self.rows.revisions(cells).where(F.col("revision") < batch_id)
         candidates = earlier.join(starts, self.key).where(time >= start).unionByName(newest)
         return last_per_key(candidates, self.rows.key, ["revision"]).drop("revision", "_start")
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
-        self.rows.revise(rows.select("*", *cell(self.order[0])), batch_id)
+        self.rows.revise(rows, batch_id)
 
     def finish(self, rows: DataFrame, batch_id: int) -> None:
         """Note each key's newest row. This comes last in a batch and marks it as stored."""

@@ -9,12 +9,24 @@ import pytest
 from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
+from fleetlens.folders import Folder
 from fleetlens.session import CHECKPOINT_SETTING, output_folder, shared_folder
 from fleetlens.sinks import tables
 from fleetlens.sinks.files import safe_file_name, write_csv_files, write_files
 from fleetlens.sinks.tables import AppendTable, PartitionedSnapshot, RevisedTable, SnapshotTable
 from tests.support.tables import values
 
+REVISED = "id int, value int, withdrawn boolean"
+
+
+def revised_in_tens(spark, folder) -> RevisedTable:
+    return RevisedTable(spark, str(folder), REVISED, ["id"], [F.expr("id div 10").alias("tens")])
+
+
+def revised_rows(spark, value: int, *ids: int):
+    rows = (F.struct(F.lit(n), F.lit(value), F.lit(False)).cast(f"struct<{REVISED}>") for n in ids)
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows)))
+
 
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "table"))
@@ -85,6 +97,37 @@ def test_revisions_replace_and_withdraw_rows_and_may_be_replayed(spark, tmp_path
     assert table.revisions().count() == 5
 
 
+def test_the_fiftieth_revision_is_read_from_about_as_many_files_as_the_fifth(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "REVISIONS_PER_COMPACTION", 15)
+    table, expected, files = revised_in_tens(spark, tmp_path), {}, []
+    for batch_id in range(50):
+        ids = batch_id % 7, 10 + batch_id
+        table.revise(revised_rows(spark, batch_id, *ids), batch_id)
+        expected |= dict.fromkeys(ids, batch_id)
+        if batch_id in (4, 49):
+            table = revised_in_tens(spark, tmp_path)
+            files.append(len(table.revisions(["tens=0"]).inputFiles()))
+    assert files == [5, 6]
+    assert values(table.read(), "id", "value") == sorted(expected.items())
+    assert spark.read.parquet(str(tmp_path)).count() == 100
+
+
+def test_a_compaction_that_stops_before_its_mark_loses_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "REVISIONS_PER_COMPACTION", 2)
+    table = revised_in_tens(spark, tmp_path)
+    table.revise(revised_rows(spark, 0, 1, 11, 12), 0)
+    table.revise(revised_rows(spark, 1, 1, 12).withColumn("withdrawn", F.col("id") == 12), 1)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError, match="create"):
+        patch.delattr(Folder, "create")
+        table.revise(revised_rows(spark, 2, 2), 2)
+    table = revised_in_tens(spark, tmp_path)
+    assert values(table.read(), "id", "value") == [(1, 1), (11, 0)]
+    table.revise(revised_rows(spark, 2, 2), 2)
+    assert values(table.read(), "id", "value") == [(1, 1), (2, 2), (11, 0)]
+
+
 def test_files_hold_their_parts_in_order_byte_for_byte(spark, tmp_path):
     folder = tmp_path / "with space"
     parts = [("a.gz", 2, b"\x00\xff"), ("a.gz", 1, b"\r\n"), ("empty", 1, b"")]

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
 from fleetlens.registry import REPORTS, equivalent_sql
+from fleetlens.sinks import tables
 from fleetlens.streaming.alert_outbox import stream_alert_outbox
 from fleetlens.streaming.capture import stream_event_capture
 from fleetlens.streaming.causality import stream_wait_causality
@@ -69,6 +70,7 @@ def inbox(spark, tmp_path):
 def test_shuffled_deliveries_with_crashes_give_the_batch_result(
     spark, rough_data, inbox, monkeypatch, name
 ):
+    monkeypatch.setattr(tables, "REVISIONS_PER_COMPACTION", 1)
     job, feed = REPORTS[name], FEEDS[name]
     rows = pq.read_table(rough_data / f"{feed}.parquet")
     order = random.Random(2).sample(range(len(rows)), len(rows))
