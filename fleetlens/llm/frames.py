@@ -14,6 +14,8 @@ from fleetlens.session import materialize, task_count
 MAX_LOOKUP_ROWS = 200_000
 # A join key gets a salt for so many rows. Only the commonest keys do, which bounds their broadcast.
 ROWS_PER_SALT, MAX_HOT_KEYS = 5_000, 10_000
+# Of a key that many rows on both sides of a join have, a task meets about so many from each side.
+ROWS_PER_BLOCK = 2_000
 
 _DRAWS_PER_SALT, _SALTS_PER_TASK = 50, 4
 
@@ -62,6 +64,39 @@ def salted_join(rows: DataFrame, groups: DataFrame, *key: str, how: str = "inner
     return divided.join(copied, [*on, "salt"], how).drop("salt")
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which neither side of a hot key reaches one task whole.
+
+    Both sides of such a key are dealt into blocks, and every two blocks meet once. The key must
+    have a fixed width. Filter the result: Spark then tests each pair inside the join.
+    """
+    sides = {"left": left, "right": right}
+    keys = [rows.select(key, F.lit(name).alias("side")) for name, rows in sides.items()]
+    needed = (
+        F.ceil(F.count_if(F.col("side") == name) / ROWS_PER_BLOCK).alias(f"{name}_block")
+        for name in sides
+    )
+    counted = DataFrame.union(*keys).groupBy(key).agg(*needed)
+    crowded = stored(counted.where("left_block > 1 OR right_block > 1"))
+    are_few = crowded.count() <= MAX_LOOKUP_ROWS
+
+    def dealt(own: str) -> DataFrame:
+        rows, draw = sides[own], F.xxhash64(*sides[own].columns)
+        if are_few:
+            rows = rows.join(F.broadcast(crowded), key, "left")
+        else:
+            rows = salted_join(rows, crowded, key, how="left")
+        for name in sides:
+            count = F.greatest(f"{name}_block", F.lit(1))
+            met = F.array(F.pmod(draw, count)) if name == own else F.sequence(F.lit(0), count - 1)
+            rows = rows.withColumn(f"{name}_block", F.explode(met))
+        # A pair of blocks costs far more than its bytes suggest, so partitions must not be merged.
+        return rows.repartition(task_count(rows.sparkSession), key, *blocks)
+
+    blocks = ["left_block", "right_block"]
+    return dealt("left").join(dealt("right").hint("merge"), [key, *blocks]).drop(*blocks)
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, dots included."""
     return F.col(f"`{name.replace('`', '``')}`")

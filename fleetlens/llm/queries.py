@@ -1,5 +1,6 @@
 """The corpus operators applied, with production parameters, to the tables of a source."""
 
+import math
 import os
 from datetime import datetime
 
@@ -16,6 +17,7 @@ from fleetlens.llm.minhash import near_duplicates
 from fleetlens.llm.packing import pack_pieces
 from fleetlens.llm.postings import build_index
 from fleetlens.llm.quality import QualityModel, draw_examples, train_quality_model
+from fleetlens.llm.search import top_k_search
 from fleetlens.llm.sharding import shard_by_bytes
 from fleetlens.llm.signatures import MinHash
 from fleetlens.llm.tokens import token_pieces
@@ -118,6 +120,18 @@ def page_texts(spark: SparkSession, source: Source) -> DataFrame:
     return extracted.drop("html").withColumn("n_chars", F.length("text").cast("long"))
 
 
+def nearest_vectors(spark: SparkSession, source: Source, k: int = 20) -> DataFrame:
+    """For every twentieth id, the embeddings with the highest inner products in steps of 1/64."""
+
+    def in_steps(component: Column) -> Column:
+        value = component.cast("double")
+        return F.when(F.abs(value) < math.inf, F.floor(64 * value))
+
+    embeddings = read_table(spark, source, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", in_steps).alias("embedding"))
+    return top_k_search(vectors, vectors.where(F.col("vec_id") % 20 == 0), k)
+
+
 def fit_quality_model(spark: SparkSession, source: Source) -> QualityModel:
     """Learn ``labels.quality`` from the labelled documents outside the held-out fifth."""
     labels = read_table(spark, source, "labels").where(~_in_fold(0, of=5))

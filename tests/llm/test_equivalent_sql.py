@@ -2,13 +2,18 @@
 
 import pytest
 
-from fleetlens.llm.queries import archived_pages, document_contamination, document_near_duplicates
+from fleetlens.llm.queries import (
+    archived_pages,
+    document_contamination,
+    document_near_duplicates,
+    nearest_vectors,
+)
 from fleetlens.registry import equivalent_sql
 from tests.support.compare import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize(
-    "query", [archived_pages, document_contamination, document_near_duplicates]
+    "query", [archived_pages, document_contamination, document_near_duplicates, nearest_vectors]
 )
 def test_query_equals_its_sql(spark, sample_data, query):
     assert_same_rows(query(spark, sample_data), run_sql(equivalent_sql(query), sample_data))
