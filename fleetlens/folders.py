@@ -1,5 +1,8 @@
 """Folders on the file systems that Spark reads and writes."""
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -12,7 +15,8 @@ class Folder:
     """A folder as the session sees it, through its Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -20,6 +24,14 @@ class Folder:
         """The absolute path with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    def resolved(self) -> str:
+        """Where an existing folder really lies, behind any mount table."""
+        return self._system.resolvePath(self._path).toString()
+
+    def is_local(self) -> bool:
+        """Whether any process can open the folder's files by their plain paths."""
+        return self.qualified().startswith("file:")
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -38,6 +50,48 @@ class Folder:
         levels = pattern.count("/") + 1
         return ["/".join(entry.getPath().toString().split("/")[-levels:]) for entry in entries]
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file; it takes the place of any file that has the new name."""
+        old, new = (self._new_path(self._path, each) for each in (name, new_name))
+        if self._system.exists(new) or not self._system.rename(old, new):
+            options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            self._hadoop.FileUtil.rename(self._system, old, new, options)
+
+    def read_note(self, name: str) -> str:
+        """The text of a small file."""
+        stream = self._system.open(self._new_path(self._path, name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        if self.holds(name):
+            raise FileExistsError(f"Another writer has put {name} into {self.qualified()}")
+        draft = f".{uuid.uuid4().hex}.part"
+        stream = self._system.create(self._new_path(self._path, draft))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, name)
+
+
+def error_on_opening(spark: SparkSession, path: str) -> str | None:
+    """What the file system says against reading the start of a file, if anything."""
+    file = Folder(spark, path)
+    try:
+        stream = file._system.open(file._path)
+        try:
+            stream.read()
+        finally:
+            stream.close()
+    except Py4JJavaError as error:
+        return error.java_exception.toString()
+    return None
+
 
 def open_in_task(qualified: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path by which a Python task reaches a qualified folder."""

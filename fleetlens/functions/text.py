@@ -89,6 +89,17 @@ def quoted_name(name: ColumnLike) -> Column:
     return phrase("[", F.replace(name, F.lit("]"), F.lit("]]")), "]")
 
 
+def identifier(name: str) -> str:
+    """A name in back quotes, which Spark takes exactly as it is."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def exact_text(*values: ColumnLike) -> Column:
+    """A text for values of any type that differs whenever they do."""
+    time = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    return F.to_json(F.struct(*values), {"timestampFormat": f"{time}XXX", "timestampNTZFormat": time})
+
+
 def file_name_of(path: ColumnLike) -> Column:
     """The last part of a path."""
     return F.substring_index(path, "/", -1)

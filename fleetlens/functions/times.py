@@ -64,11 +64,15 @@ def whole_second(time: ColumnLike) -> Column:
     return shifted(moment(datetime.min), tick("second", time))
 
 
+def without_zone(instant: ColumnLike) -> Column:
+    """A time with a zone as UTC without one."""
+    return shifted(moment(_UNIX_EPOCH), F.unix_micros(instant), "microsecond")
+
+
 def utc_time(stamp: ColumnLike) -> Column:
     """An ISO time as UTC without zone; one that names no offset is UTC. Null if it is no time."""
     stamp = as_column(stamp)
-    micros = F.unix_micros(stamp.try_cast("timestamp_ltz"))
-    converted = shifted(moment(_UNIX_EPOCH), micros, "microsecond")
+    converted = without_zone(stamp.try_cast("timestamp_ltz"))
     has_offset = F.substring(stamp, -6, 6).rlike(r"[+-]\d\d:\d\d")
     return F.when(has_offset, converted).otherwise(stamp.try_cast("timestamp_ntz"))
 

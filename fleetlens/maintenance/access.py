@@ -20,7 +20,7 @@ from fleetlens.security.principals import (
     with_roles,
 )
 from fleetlens.session import materialize, output_folder
-from fleetlens.sinks.files import write_files
+from fleetlens.sinks.files import earlier_files, write_files
 from fleetlens.sources.inventory import databases
 from fleetlens.sources.tables import Source, read_table
 
@@ -80,11 +80,14 @@ def login_recreation_script(
     The phases create it, restore its right to connect, disable it, add it to its server roles and
     map it to its database users. ``login_scripts/<server_id>-<principal_id>.sql`` holds them in
     that order. A password is left as a placeholder. Where the login cannot be created, the first
-    statement is null and the file says so.
+    statement is null and the file says so. The script that an earlier run wrote for a login that has
+    since been dropped is replaced by a comment.
     """
     principals = read_table(spark, source, "security_principals")
     is_built_in = is_one_of("principal_name", BUILT_IN_LOGINS)
     logins = principals.where(is_server_wide() & ~is_role() & ~is_built_in)
+    file_name = F.format_string("%d-%d.sql", "server_id", "principal_id").alias("file_name")
+    existing = logins.select(file_name)
     if login:
         logins = logins.where(is_one_of("principal_name", [login]))
     online = databases(spark, source, "state_desc").where(F.col("state_desc") == "ONLINE")
@@ -113,11 +116,14 @@ def login_recreation_script(
     )
     warning = "-- This login cannot be created by script: it has no sid, or is of a special type."
     lines = script.select(
-        F.format_string("%d-%d.sql", "server_id", "principal_id").alias("file_name"),
+        file_name,
         phrase(F.coalesce("statement", F.lit(warning)), "\n").alias("content"),
         "phase",
     )
-    write_files(lines, f"{output_folder(spark, output)}/login_scripts", "phase", "content")
+    folder = f"{output_folder(spark, output)}/login_scripts"
+    stale = earlier_files(spark, folder, "[0-9]*-[0-9]*.sql").join(existing, "file_name", "left_anti")
+    notices = stale.select("*", F.lit("-- This login no longer exists.\n"), F.lit(0))
+    write_files(lines.union(notices), folder, "phase", "content")
     return script
 
 

@@ -2,24 +2,28 @@
 
 A file is written under a hidden name and then moved over any earlier file of its name. A task that
 is lost or runs twice therefore never leaves a partial file behind under the real name.
+
+Python tasks can open only plain paths by themselves. On every other file system the bytes go
+through Spark's text writer, which has the session's mount tables, endpoints and credentials. The
+driver then renames the files, as it does when it commits any job.
 """
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.folders import Folder, open_in_task
 from fleetlens.functions.columns import ColumnLike
 from fleetlens.functions.text import file_name_of
-from fleetlens.session import materialize, ship_with_tasks, task_count
+from fleetlens.session import materialize, ship_with_tasks, side_by_side, task_count
 
 ship_with_tasks(__name__)
 
@@ -30,7 +34,11 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_MANIFEST = "file_name string, byte_count bigint, sha256 string"
+_MANIFEST = "file_name string, byte_count bigint, sha256 string, last_byte binary"
+_FILES_AT_ONCE = 1000
+
+Batches = Iterator[pa.RecordBatch]
+Files = Iterator[tuple[str, Iterable[bytes]]]
 
 
 def safe_file_name(name: ColumnLike) -> Column:
@@ -41,19 +49,17 @@ def safe_file_name(name: ColumnLike) -> Column:
 def write_files(parts: DataFrame, folder: str, *order: ColumnLike) -> DataFrame:
     """Write one file per ``file_name``, holding its rows' ``content`` in the given order.
 
-    Text is written as UTF-8. The parts of a file are streamed, never gathered in memory. Returns
-    the manifest: ``file_name``, ``byte_count`` and ``sha256`` of the bytes written.
+    A name may lead into subfolders, but not out of the folder. Text is written as UTF-8. The parts
+    of a file are streamed. Returns the manifest: ``file_name``, ``byte_count`` and ``sha256`` of
+    the bytes written.
     """
-    spark = parts.sparkSession
-    target = Folder(spark, folder)
+    target = Folder(parts.sparkSession, folder)
     target.create()
-    # The work lies in the number of files, so a small shuffle must not be merged into one task.
-    return materialize(
-        parts.repartition(task_count(spark), "file_name")
-        .sortWithinPartitions("file_name", *order)
-        .select("file_name", F.col("content").cast("binary"))
-        .mapInArrow(partial(_write_partition, target.qualified()), _MANIFEST)
-    )
+    in_order = _file_by_file(parts, *order).select("file_name", F.col("content").cast("binary"))
+    if not target.is_local():
+        return _write_through_spark(in_order, folder).drop("last_byte")
+    write = partial(_write_partition, target.qualified())
+    return materialize(in_order.mapInArrow(write, _MANIFEST).drop("last_byte"))
 
 
 def write_csv_files(rows: DataFrame, folder: str, file_name: Column) -> DataFrame:
@@ -62,37 +68,117 @@ def write_csv_files(rows: DataFrame, folder: str, file_name: Column) -> DataFram
     Every file has a header. One that an earlier run wrote and that no row names any more is cut
     back to that header. Returns the manifest.
     """
-    spark = rows.sparkSession
-    Folder(spark, folder).create()
-    earlier = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
     record = F.to_csv(F.struct(*rows.columns), CSV_DIALECT)
     lines = rows.select(file_name.alias("file_name"), record.alias("line"))
-    names = lines.select("file_name").union(earlier.select(file_name_of("path"))).distinct()
+    earlier = earlier_files(rows.sparkSession, folder, "*.csv")
+    names = lines.select("file_name").union(earlier).distinct()
     headers = names.withColumns({"line": F.lit(",".join(rows.columns)), "is_row": F.lit(False)})
     parts = headers.union(lines.withColumn("is_row", F.lit(True)))
     ended = parts.withColumn("content", F.concat("line", F.lit("\n")))
     return write_files(ended, folder, "is_row", "line")
 
 
-def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def earlier_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
+    """The ``file_name`` of each file with some content that an output folder holds so far."""
+    Folder(spark, folder).create()
+    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
+    return files.select(file_name_of("path").alias("file_name"))
+
+
+def _file_by_file(parts: DataFrame, *order: ColumnLike) -> DataFrame:
+    # The work lies in the number of files, so a small shuffle must not be merged into one task.
+    dealt = parts.repartition(task_count(parts.sparkSession), "file_name")
+    return dealt.sortWithinPartitions("file_name", *order)
+
+
+def _write_through_spark(parts: DataFrame, folder: str) -> DataFrame:
+    """The text writer ends every row with a separator, so each file's own last byte is made that."""
+    spark, drafts = parts.sparkSession, f".{uuid.uuid4().hex}.part"
+    parts = materialize(parts.withColumn("place", F.monotonically_increasing_id()))
+    manifest = materialize(parts.mapInArrow(lambda rows: _measured(_files(rows)), _MANIFEST))
+    target, draft = Folder(spark, folder), F.sha1("file_name").alias("draft")
+
+    def write_drafts(last_byte: bytes) -> None:
+        own = parts.join(manifest.where(F.col("last_byte") == last_byte), "file_name", "left_semi")
+        lines = _file_by_file(own, "place").mapInArrow(
+            partial(_lines_ending_in, last_byte), "file_name string, number bigint, line binary"
+        )
+        in_order = lines.select(draft, "number", "line").sortWithinPartitions("draft", "number")
+        writer = in_order.select("draft", F.col("line").cast("string")).write.partitionBy("draft")
+        writer.option("encoding", "ISO-8859-1").text(
+            f"{folder}/{drafts}/{last_byte.hex()}", "none", last_byte.decode("latin-1")
+        )
+
+    def publish(name: str, last_byte: bytes, draft_name: str) -> None:
+        if last_byte:
+            (written,) = target.names(f"{drafts}/{last_byte.hex()}/draft={draft_name}/part-*")
+        else:
+            target.write_note(written := f"{drafts}/{draft_name}", "")
+        if "/" in name:
+            Folder(spark, f"{folder}/{name.rpartition('/')[0]}").create()
+        target.move(written, name)
+
+    staging = Folder(spark, f"{folder}/{drafts}")
+    staging.create()
+    try:
+        last_bytes = manifest.where("byte_count > 0").select("last_byte").distinct().collect()
+        side_by_side(spark, write_drafts, [bytes(last_byte) for (last_byte,) in last_bytes])
+        files = manifest.select("file_name", "last_byte", draft).toLocalIterator()
+        with ThreadPoolExecutor() as pool:
+            while some := list(islice(files, _FILES_AT_ONCE)):
+                list(pool.map(publish, *zip(*some)))
+    finally:
+        staging.remove()
+    return manifest
+
+
+def _lines_ending_in(last_byte: bytes, batches: Batches) -> Batches:
+    """Cut files into rows that lack a separator. A part without that byte waits for the next."""
+    held, number = bytearray(), 0
+    for batch in batches:
+        lines = []
+        for name, part in zip(batch["file_name"].to_pylist(), batch["content"].to_pylist()):
+            line, separator, rest = part.rpartition(last_byte)
+            if separator:
+                lines.append({"file_name": name, "number": number, "line": bytes(held + line)})
+                held, number = bytearray(), number + 1
+            held += rest
+        if lines:
+            yield pa.RecordBatch.from_pylist(lines)
+
+
+def _write_partition(folder: str, batches: Batches) -> Batches:
     system, base = open_in_task(folder)
+
+    def written(name: str, parts: Iterable[bytes]) -> Iterator[bytes]:
+        draft, path = f"{base}/.{uuid.uuid4().hex}.part", f"{base}/{name}"
+        with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+            for part in parts:
+                stream.write(part)
+                yield part
+        system.create_dir(path.rpartition("/")[0])
+        system.move(draft, path)
+
+    return _measured((name, written(name, parts)) for name, parts in _files(batches))
+
+
+def _files(batches: Batches) -> Files:
     rows = (row for batch in batches for row in batch.to_pylist())
-    written = (
-        _write_file(system, base, name, map(itemgetter("content"), parts))
-        for name, parts in groupby(rows, itemgetter("file_name"))
-    )
-    while manifest := list(islice(written, 1000)):
-        yield pa.RecordBatch.from_pylist(manifest)
+    for name, own in groupby(rows, itemgetter("file_name")):
+        if {"", ".", ".."}.intersection(name.split("/")):
+            raise ValueError(f"{name!r} is not the name of a file inside the folder")
+        yield name, map(itemgetter("content"), own)
 
 
-def _write_file(system: fs.FileSystem, base: str, name: str, parts: Iterator[bytes]) -> dict:
-    if "/" in name or name in ("", ".", ".."):
-        raise ValueError(f"{name!r} is not the name of a file in {base}")
-    draft = f"{base}/.{uuid.uuid4().hex}.part"
-    digest, size = hashlib.sha256(), 0
-    with system.open_output_stream(draft, compression=None) as stream:
+def _measured(files: Files) -> Batches:
+    def entry(name: str, parts: Iterable[bytes]) -> dict:
+        digest, size, last_byte = hashlib.sha256(), 0, b""
         for part in parts:
-            size += stream.write(part)
             digest.update(part)
-    system.move(draft, f"{base}/{name}")
-    return {"file_name": name, "byte_count": size, "sha256": digest.hexdigest()}
+            size, last_byte = size + len(part), part[-1:] or last_byte
+        figures = {"byte_count": size, "sha256": digest.hexdigest(), "last_byte": last_byte}
+        return {"file_name": name, **figures}
+
+    entries = (entry(*file) for file in files)
+    while manifest := list(islice(entries, _FILES_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(manifest)

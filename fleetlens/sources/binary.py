@@ -1,18 +1,12 @@
 """Whole files as binary values."""
 
-from collections.abc import Iterator
-from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.folders import Folder, open_in_task
 from fleetlens.functions.text import file_name_of
-from fleetlens.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 
 def read_binary_files(
@@ -20,24 +14,13 @@ def read_binary_files(
 ) -> DataFrame:
     """``file_name`` and ``content`` of each file in the folder whose name ends in ``suffix``.
 
-    Spark's reader passes over empty files. ``include_empty`` adds them, at the cost of one task
-    that lists the whole folder again.
+    Spark lists empty files but gives no row for them. ``include_empty`` adds them from that list.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
-    filled = files.select(file_name_of("path").alias("file_name"), "content")
+    name = file_name_of("path").alias("file_name")
+    filled = files.select(name, "content")
     if not include_empty:
         return filled
-    empty = (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(partial(_empty_files, Folder(spark, folder).qualified()), "file_name string")
-        .where(F.col("file_name").endswith(suffix))
-        .withColumn("content", F.lit(b""))
-    )
-    return filled.union(empty)
-
-
-def _empty_files(folder: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = open_in_task(folder)
-    entries = system.get_file_info(fs.FileSelector(base))
-    names = [entry.base_name for entry in entries if entry.is_file and entry.size == 0]
-    yield pa.record_batch({"file_name": pa.array(names, pa.string())})
+    paths = pa.table({"path": pa.array(map(unquote, files.inputFiles()), pa.string())})
+    empty = spark.createDataFrame(paths).select(name).join(filled, "file_name", "left_anti")
+    return filled.union(empty.withColumn("content", F.lit(b"")))

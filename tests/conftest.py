@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         # The sample data spans the night on which this zone's clocks change; no result may notice.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.hadoop.fs.viewfs.mounttable.tests.link./tmp": tmp_path_factory.getbasetemp().as_uri(),
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("local[*]", settings)
@@ -52,6 +53,12 @@ def source(spark) -> HandMadeSource:
     return HandMadeSource(spark)
 
 
+@pytest.fixture
+def mounted(tmp_path) -> str:
+    """The test's folder by a path that only the session's own file systems can open."""
+    return f"viewfs://tests/tmp/{tmp_path.name}"
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
@@ -64,7 +71,10 @@ def settings(spark):
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -236,6 +236,17 @@ def test_each_login_gets_a_file_with_its_phases_in_order(spark, source, tmp_path
     ]
 
 
+def test_a_dropped_login_leaves_no_script_that_would_bring_it_back(spark, source, tmp_path):
+    logins = ({"principal_id": n, "principal_name": f"login{n}"} for n in (1, 2, 3))
+    source.add("security_principals", *logins, database_id=0, principal_type="U", sid="0x01")
+    access.login_recreation_script(spark, source, tmp_path)
+    fewer = {**source, "security_principals": source["security_principals"].where("principal_id > 1")}
+    access.login_recreation_script(spark, fewer, tmp_path, login="login2")
+    scripts = [path.read_text() for path in sorted(tmp_path.glob("login_scripts/*"))]
+    assert scripts[0] == "-- This login no longer exists.\n"
+    assert [script[:21] for script in scripts[1:]] == [f"CREATE LOGIN [login{n}]" for n in (2, 3)]
+
+
 def test_user_statements(spark, source):
     fields = ("class_desc", "major_id", "minor_id", "permission_name", "state_desc", "schema_name")
     permissions = [

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import functions as F
 
 from fleetlens.folders import Folder
+from fleetlens.registry import REPORTS
 from fleetlens.session import CHECKPOINT_SETTING, output_folder, shared_folder
 from fleetlens.sinks import tables
 from fleetlens.sinks.files import safe_file_name, write_csv_files, write_files
@@ -141,6 +142,44 @@ def test_files_hold_their_parts_in_order_byte_for_byte(spark, tmp_path):
     )
 
 
+def test_files_are_written_byte_for_byte_through_the_sessions_file_system(spark, tmp_path, mounted):
+    contents = {
+        "all bytes": [bytes(range(256))],
+        "deep/er/lines.txt": [f"line {n}\n".encode() for n in range(5000)],
+        "zero last": [b"no such byte", b"", b"\0\0in\0between", b"\xff\0"],
+        "one": [b"\n"],
+        "empty": [b""],
+    }
+    parts = [(name, *part) for name, own in contents.items() for part in enumerate(own)]
+    rows = spark.createDataFrame(parts[::-1], "file_name string, part int, content binary")
+    write_files(rows.where("part = 0").withColumn("content", F.lit("older content")), mounted)
+    manifest = write_files(rows, mounted, "part")
+    for name, size, digest in manifest.collect():
+        data = (tmp_path / name).read_bytes()
+        assert data == b"".join(contents.pop(name))
+        assert (size, digest) == (len(data), hashlib.sha256(data).hexdigest())
+    assert not contents and not list(tmp_path.glob("*.part"))
+
+
+@pytest.mark.parametrize(
+    ("name", "written"),
+    [
+        ("blob_export", "*.bin"),
+        ("high_cpu_alert_report", "*.html"),
+        ("login_recreation_script", "*.sql"),
+        ("plan_file_export", "*.sqlplan"),
+        ("restore_test_plan_export", "*.csv"),
+    ],
+)
+def test_jobs_write_the_same_files_on_a_mount(spark, sample_data, tmp_path, mounted, name, written):
+    def contents(folder):
+        return {path.name: path.read_bytes() for path in (tmp_path / folder).rglob(written)}
+
+    REPORTS[name](spark, sample_data, f"{tmp_path}/plain")
+    REPORTS[name](spark, sample_data, f"{mounted}/mounted")
+    assert contents("mounted") == contents("plain") != {}
+
+
 def test_names_from_data_cannot_leave_the_folder(spark, tmp_path):
     rows = spark.createDataFrame([("../outside", "x")], "file_name string, content string")
     with pytest.raises(PythonException, match="not the name of a file"):
