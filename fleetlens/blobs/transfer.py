@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import ColumnLike
 from fleetlens.functions.text import captured
-from fleetlens.operators.updates import update_from
 from fleetlens.session import output_folder
 from fleetlens.sinks.files import write_files
+from fleetlens.sinks.history import HistoryTable
 from fleetlens.sinks.tables import SnapshotTable
 from fleetlens.sources.binary import read_binary_files
 from fleetlens.sources.tables import Source, read_table
@@ -34,19 +34,25 @@ def export_blobs(rows: DataFrame, key: str, content: str, folder: str) -> DataFr
     return write_files(files, folder).select(_number_in("file_name").alias(key), "*")
 
 
+def blob_table(spark: SparkSession, path: str) -> HistoryTable:
+    """A stored table of binary objects."""
+    return HistoryTable(spark, path, "blob_id bigint, content binary", ["blob_id"], (), "blob_id")
+
+
 def import_blobs(
-    folder: str, table: SnapshotTable, staging: SnapshotTable, include_empty: bool = False
+    folder: str, table: HistoryTable, staging: SnapshotTable, include_empty: bool = False
 ) -> DataFrame:
     """Replace the ``content`` of each ``blob_id`` in ``table`` for which ``folder`` has a file.
 
     The files are staged first, so that the update neither depends on the folder staying as it is
-    nor is ever seen half done. Files that match no row change nothing, and empty ones count only
-    with ``include_empty``. Returns each object's size and digest and whether it was ``replaced``.
+    nor is ever seen half done. Only the parts of the table in which an object changes are written
+    again. Files that match no row change nothing, and empty ones count only with ``include_empty``.
+    Returns each object's size and digest and whether it was ``replaced``.
     """
     files = read_binary_files(table.spark, folder, ".bin", include_empty)
     staged = staging.replace(files.withColumn("blob_id", _number_in("file_name")))
-    updated = table.replace(update_from(table.read(), staged.drop("file_name"), ["blob_id"]))
-    digests = updated.select(
+    table.update_from(staged.drop("file_name"))
+    digests = table.read().select(
         "blob_id",
         F.length("content").cast("bigint").alias("byte_count"),
         F.sha2("content", 256).alias("sha256"),

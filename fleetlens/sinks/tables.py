@@ -90,7 +90,7 @@ class PartitionedSnapshot:
         wanted = self._current.keys() & (self._current if partitions is None else partitions)
         folders = [f"{self.path}/{self._current[name]}/{name}" for name in sorted(wanted)]
         if not folders:
-            return _empty(self.spark, self.schema)
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def replace(self, rows: DataFrame) -> None:
@@ -113,8 +113,9 @@ class PartitionedSnapshot:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only grows and holds each key once.
+    """A plain table that only grows and holds each key once.
 
+    Every append adds files; for frequent ones, :class:`.HistoryTable` also merges and skips them.
     The ``partition`` columns must follow from the key and hold numbers, dates or plain words.
     """
 
@@ -132,7 +133,7 @@ class AppendTable:
         else:
             folders = [f"{self.path}/{name}" for name in partitions if table.holds(name)]
         if not folders:
-            return _empty(self.spark, self.schema)
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
     def insert_missing(self, rows: DataFrame) -> None:
@@ -143,10 +144,7 @@ class AppendTable:
             rows = rows.join(stored, list(self.key), "left_anti")
         if self.partition:
             rows = rows.hint("rebalance", *self.partition)
-        # An attempt id of its own keeps this write from publishing what a killed one had staged.
-        attempt = secrets.randbelow(2**31)
-        writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
-        writer.parquet(self.path, partitionBy=list(self.partition))
+        append_parquet(rows, self.path, self.partition)
 
 
 class RevisedTable:
@@ -169,20 +167,20 @@ class RevisedTable:
         partition: Sequence[Column] = (),
     ):
         self.spark, self.path, self.key, self._partition = spark, path, list(key), partition
-        rows = _empty(spark, f"{schema}, revision bigint")
+        rows = empty_table(spark, f"{schema}, revision bigint")
         self._levels = rows.select(*partition).columns
         self._log = AppendTable(spark, path, rows.select("*", *partition).schema, key, self._levels)
 
         # The mark is written after the snapshot and read before it, so no revision is passed over.
         marks = Folder(spark, f"{path}/{_COMPACTED}").names("before=*")
-        first = max(map(_number_in, marks), default=0)
+        self._first = max(map(_number_in, marks), default=0)
         self._settled = PartitionedSnapshot(
             spark, f"{path}/{_COMPACTED}", rows.schema, *self._levels
         )
         self._recent = {
             revision: self._partitions_of(revision)
             for revision in Folder(spark, path).names("revision=*")
-            if _number_in(revision) >= first
+            if _number_in(revision) >= self._first
         }
 
     def revise(self, rows: DataFrame, batch_id: int) -> None:
@@ -196,6 +194,10 @@ class RevisedTable:
         own.insert_missing(rows.select("*", *self._partition))
         self._recent[revision] = self._partitions_of(revision)
 
+    def next_revision(self) -> int:
+        """A number for a revision that belongs to no micro-batch. Do not mix the two kinds."""
+        return max(map(_number_in, self._recent), default=self._first - 1) + 1
+
     def partitions(self) -> set[str]:
         return self._settled.partitions() | self._touched()
 
@@ -230,13 +232,28 @@ class RevisedTable:
         return set(_partitions_in(Folder(self.spark, f"{self.path}/{revision}"), self._levels))
 
 
+def append_parquet(rows: DataFrame, path: str, partition: Sequence[str] = ()) -> None:
+    """Add files to a folder, without publishing what a killed write had staged there."""
+    attempt = secrets.randbelow(2**31)
+    writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+    writer.parquet(path, partitionBy=list(partition))
+
+
+def partition_name(columns: Sequence[str]) -> Column:
+    """The folder, such as ``server_group=0/day=2024-03-10``, that a row falls into."""
+    return F.concat_ws("/", *(F.concat_ws("=", F.lit(name), name) for name in columns))
+
+
 def partitions_of(rows: DataFrame, *columns: str) -> list[str]:
-    """The folders, such as ``server_group=0/day=2024-03-10``, that rows fall into."""
-    levels = (F.concat_ws("=", F.lit(name), name) for name in columns)
-    folders = rows.select(*columns).distinct().select(F.concat_ws("/", *levels))
+    """The folders that rows fall into."""
+    folders = rows.select(*columns).distinct().select(partition_name(columns))
     return [folder for (folder,) in folders.collect()]
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def _partitions_in(folder: Folder, columns: Sequence[str]) -> list[str]:
     """The partitions that a write has left in a folder; without columns, it is itself the one."""
     return folder.names("/".join(f"{name}=*" for name in columns)) if columns else [""]
@@ -244,7 +261,3 @@ def _partitions_in(folder: Folder, columns: Sequence[str]) -> list[str]:
 
 def _number_in(folder_name: str) -> int:
     return int(folder_name.partition("=")[2])
-
-
-def _empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    return spark.createDataFrame([], schema).where(F.lit(False))

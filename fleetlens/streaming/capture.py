@@ -17,7 +17,7 @@ from fleetlens.events.documents import (
 from fleetlens.events.failures import ABORTED, LAST_INFORMATIONAL_SEVERITY
 from fleetlens.events.page_splits import LAST_UNTRACKED_DATABASE_ID
 from fleetlens.session import output_folder
-from fleetlens.sinks.tables import AppendTable
+from fleetlens.sinks.history import HistoryTable
 from fleetlens.sources.tables import Source
 from fleetlens.streaming.cells import CELL, CELL_FIELDS, cell
 from fleetlens.streaming.runner import read_stream, run
@@ -59,12 +59,12 @@ def stream_event_capture(
 
     Each session is a folder ``captures/session_name=<name>`` that holds its events with their whole
     payload. Records that cannot be read go to the side table ``captures/session_name=unreadable``.
-    A record is checked against those collected on its own day, so it counts once however late it
-    is.
+    A record is checked against the files of its own day that hold ids around its own, so it counts
+    once however late it is.
     """
     folder = output_folder(spark, output)
     key, partition = ["session_name", "record_id"], ["session_name", *CELL]
-    captures = AppendTable(spark, f"{folder}/captures", _FIELDS, key, partition)
+    captures = HistoryTable(spark, f"{folder}/captures", _FIELDS, key, partition, "record_id")
     tests = capture_sessions(database_id, slower_than_us)
     joined = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
     sessions = F.when(F.col("event").isNull(), F.lit([UNREADABLE])).otherwise(joined)

@@ -18,9 +18,9 @@ from fleetlens.events.documents import (
     number,
 )
 from fleetlens.functions.columns import evaluated_once
-from fleetlens.functions.times import shifted
+from fleetlens.functions.times import shifted, tick
 from fleetlens.session import materialize, output_folder
-from fleetlens.sinks.tables import AppendTable, partitions_of
+from fleetlens.sinks.history import HistoryTable
 from fleetlens.sources.tables import Source
 from fleetlens.streaming.cells import CELL, CELL_FIELDS, DAY, cell
 from fleetlens.streaming.runner import read_stream, run
@@ -51,15 +51,18 @@ def stream_wait_causality(
     kept in ``activity_events``, so either side may arrive first, by any length of time.
     """
     folder, pair = output_folder(spark, output), ["wait_record_id", "request_record_id"]
-    events = AppendTable(spark, f"{folder}/activity_events", _EVENT_FIELDS, ["record_id"], CELL)
-    pairs = AppendTable(spark, f"{folder}/request_waits", _PAIR_FIELDS, pair, CELL)
+    happened, waited = tick("second", "event_time"), tick("second", "wait_time")
+    events = HistoryTable(
+        spark, f"{folder}/activity_events", _EVENT_FIELDS, ["record_id"], CELL, happened
+    )
+    pairs = HistoryTable(spark, f"{folder}/request_waits", _PAIR_FIELDS, pair, CELL, waited)
     span = int(longest_request.total_seconds())
     days_around = F.sequence(*(shifted("event_time", by).cast("date") for by in (-span, span)))
 
     def match(records: DataFrame, _batch_id: int) -> None:
         arrived = materialize(_activity_events(records, database_id))
         events.insert_missing(arrived)
-        nearby = events.read(partitions_of(arrived.withColumn(DAY, F.explode(days_around)), *CELL))
+        nearby = events.near(arrived.withColumn(DAY, F.explode(days_around)), margin=span)
         pairs.insert_missing(_pairs(nearby.join(arrived, ACTIVITY, "left_semi"), longest_request))
 
     records = read_stream(spark, source, "event_records", files_per_batch)

@@ -9,7 +9,8 @@ from fleetlens.defaults import HIGH_CPU_PCT
 from fleetlens.functions.times import moment, shifted, tick
 from fleetlens.logs.findings import cpu_readings
 from fleetlens.session import materialize, output_folder
-from fleetlens.sinks.tables import AppendTable, RevisedTable, partitions_of
+from fleetlens.sinks.history import HistoryTable
+from fleetlens.sinks.tables import RevisedTable
 from fleetlens.sources.tables import Source
 from fleetlens.streaming.cells import CELL, CELL_FIELDS, cell
 from fleetlens.streaming.runner import read_stream, run
@@ -39,8 +40,10 @@ def stream_cpu_threshold(
     kept in ``cpu_readings``, so one of any age revises its window, or withdraws it.
     """
     folder = output_folder(spark, output)
-    readings = AppendTable(spark, f"{folder}/cpu_readings", _READING_FIELDS, ["line_id"], CELL)
-    window_cell = cell("window_start")
+    window_cell, position = cell("window_start"), tick("minute", "window_start")
+    readings = HistoryTable(
+        spark, f"{folder}/cpu_readings", _READING_FIELDS, ["line_id"], CELL, position
+    )
     flagged = RevisedTable(
         spark, f"{folder}/high_cpu_windows", _WINDOW_FIELDS, _WINDOW, window_cell
     )
@@ -61,7 +64,7 @@ def stream_cpu_threshold(
         placed = batch.withColumn("window_start", start).drop("logged_at")
         arrived = materialize(placed.distinct().select("*", *window_cell))
         readings.insert_missing(arrived)
-        touched = readings.read(partitions_of(arrived, *CELL)).join(arrived, _WINDOW, "left_semi")
+        touched = readings.near(arrived).join(arrived, _WINDOW, "left_semi")
         flagged.revise(touched.groupBy(_WINDOW).agg(*figures).withColumns(verdict), batch_id)
 
     lines = read_stream(spark, source, "monitor_log", files_per_batch)

@@ -16,7 +16,7 @@ from fleetlens.backups.coverage import (
     missing_full_backups,
 )
 from fleetlens.backups.restore import restore_test_plan_export
-from fleetlens.blobs.transfer import export_blobs, import_blobs
+from fleetlens.blobs.transfer import blob_table, export_blobs, import_blobs
 from fleetlens.catalog.compression import compression_advice, compression_candidates
 from fleetlens.integrity.cascades import ORDER_SCHEMA, cascade_delete_rows
 from fleetlens.integrity.revalidation import constraint_revalidation
@@ -219,8 +219,8 @@ def test_blobs_survive_a_trip_through_files(spark, tmp_path):
     manifest = export_blobs(spark.createDataFrame(new, schema), "blob_id", "content", str(folder))
     assert values(manifest, "blob_id", "byte_count") == [(-4, 5), (1, 256), (2, 0), (9, 9)]
     (folder / "01.bin").write_bytes(b"another spelling")
-    table, staging = (SnapshotTable(spark, f"{tmp_path}/{name}") for name in ("blobs", "staging"))
-    table.replace(spark.createDataFrame([(n, b"old") for n in (-4, 1, 2, 3)], schema))
+    table, staging = blob_table(spark, f"{tmp_path}/blobs"), SnapshotTable(spark, f"{tmp_path}/new")
+    table.insert_missing(spark.createDataFrame([(n, b"old") for n in (-4, 1, 2, 3)], schema))
     for _ in range(2):
         result = import_blobs(str(folder), table, staging, include_empty=True)
         assert values(result.where(~F.col("replaced")), "blob_id") == [3]
