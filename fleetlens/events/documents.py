@@ -43,13 +43,13 @@ _COMPACT_FIELD = (
     r'<(?<kind>data|action) name="\w+"(?: package="\w+")?>(?:<type name="\w+" package="\w+" ?/>)?'
     rf"<value(?:>{_TEXT}</value>| ?/>)(?:<text>{_TEXT}</text>)?</\k<kind>>"
 )
-_COMPACT_EVENT = (
+COMPACT_EVENT = (
     r'<event name="\w+" package="\w+"(?: timestamp="[0123456789TZ:.-]+")?>'
     f"(?:{_COMPACT_FIELD})*+</event>"
 )
 _COMPACT_DUMP = (
     r'<RingBufferTarget(?: (?<once>\p{Alpha}+)="\w*"(?![^>]* \k<once>=))*+>'
-    f"(?:{_COMPACT_EVENT})*+</RingBufferTarget>"
+    f"(?:{COMPACT_EVENT})*+</RingBufferTarget>"
 )
 
 
@@ -66,7 +66,7 @@ def file_events(records: DataFrame, names: Sequence[str] | None = None) -> DataF
     """
     payload = F.col("payload")
     rewritten = using(parse_document(payload, "event", _EVENT), _compact)
-    event = F.when(payload.rlike(rf"\A{_COMPACT_EVENT}\z"), payload).otherwise(rewritten)
+    event = F.when(payload.rlike(rf"\A{COMPACT_EVENT}\z"), payload).otherwise(rewritten)
     return spread(file_records(records, names)).select("*", evaluated_once(event=event))
 
 

@@ -8,9 +8,11 @@ batches on the executors, and never shuffled.
 from collections.abc import Callable, Iterable, Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.parsers import expat
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -30,6 +32,26 @@ def parse_tree(xml: str | None) -> Element | None:
     return root
 
 
+def first_fault(xml: bytes) -> int | None:
+    """The offset at which UTF-8 text stops being a well-formed document; None if it is one."""
+    parser = expat.ParserCreate("utf-8")
+    try:
+        parser.Parse(xml, True)
+    except expat.ExpatError:
+        return max(parser.ErrorByteIndex, 0)
+    return None
+
+
+def is_well_formed(xml: Column) -> Column:
+    """Whether a text is one well-formed document, whatever its root; a null is none."""
+
+    @F.arrow_udf("boolean")
+    def check(texts: pa.Array) -> pa.Array:
+        return pa.array((first_fault(text.as_py() or b"") is None for text in texts), pa.bool_())
+
+    return check(xml.cast("binary"))
+
+
 def shred(
     documents: DataFrame, column: str, rows_of: Callable[[str | None], Iterable[dict]], fields: str
 ) -> DataFrame:

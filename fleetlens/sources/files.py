@@ -1,72 +1,79 @@
 """Raw files copied from servers, read into the layout of the feeds.
 
 Files lie in one ``server_id=<n>`` folder per server. Hand a result to any report through a source
-mapping, as in ``{"monitor_log": read_error_logs(spark, folder)}``.
+mapping, as in ``{"monitor_log": read_error_logs(spark, folder)}``, or keep it in a table with the
+jobs of :mod:`fleetlens.ingest`. A large file is read by many tasks.
 
-Raw files number nothing, so an id is a hash of a record's content and of which occurrence in its
-file it is. No text is passed over silently: it is read, handed on as unreadable, or fails the job.
+Raw files number nothing, so an id is a hash of a record's content and of its place in its file. No
+text is passed over silently: it is read, handed on as unreadable, or fails the job.
 """
 
 import codecs
-import io
-import re
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from fleetlens.folders import open_in_task
-from fleetlens.functions.text import captured, file_name_of, phrase
+from fleetlens.functions.columns import evaluated_once
+from fleetlens.functions.text import captured, file_name_of, mentions, phrase
 from fleetlens.session import ship_with_tasks
+from fleetlens.sources.entries import Entries, Layout, read_entries
+from fleetlens.sources.event_files import DOCUMENT, read_event_fragments
+from fleetlens.sources.schemas import SCHEMAS
 
 ship_with_tasks(__name__)
 
 UNREADABLE_FILE = "unreadable_file"
+NO_SERVER = "The path has no folder server_id=<number>"
 
-_LOG_TIME = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d+"
-_LOG_ENTRY = rf"(?s)\A(?:({_LOG_TIME}) (\S*) *)?(.*)"
-_ENTRIES = pa.schema(
-    {
-        "server_id": pa.int64(),
-        "path": pa.string(),
-        "number": pa.int64(),
-        "entry": pa.string(),
-        "problem": pa.string(),
-    }
+
+class LogFormat(NamedTuple):
+    """``prefix`` captures the time and the process before the message of an entry.
+
+    A file that ``is_native`` is as the server wrote it: UTF-16 or UTF-8, with Windows line ends.
+    """
+
+    origin: str
+    prefix: str
+    opening: bytes
+    is_native: bool = False
+
+
+_SECOND = r"\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01]) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_LOG_PREFIX, _TRACE_PREFIX = rf"({_SECOND}\.\d{{3}}) (\S+) ", rf"({_SECOND}\.\d{{3}})(),"
+# In UTF-16 of either byte order, a zero byte follows a line feed and each ASCII character after it.
+_WIDE_DATE = rb"(?:\0\d){4}(?:\0-\0\d\0\d){2}\0 "
+
+ERROR_LOG = LogFormat("errorlog", _LOG_PREFIX, _LOG_PREFIX.encode())
+TRACE = LogFormat("trace", _TRACE_PREFIX, _TRACE_PREFIX.encode())
+NATIVE_ERROR_LOG = LogFormat(
+    "errorlog", rf"({_SECOND}\.\d+) (\S*) *", rb"%s\.\d+ |%s" % (_SECOND.encode(), _WIDE_DATE), True
 )
+NATIVE_TRACE = LogFormat("trace", "([^,]*)(),?", rb"[^\0\n]*(?:\n|\Z)|\0[ -~]\0", True)
 
 
 def read_event_exports(spark: SparkSession, folder: str, names: str = "*.xml") -> DataFrame:
     """UTF-8 XML exports of event files as ``event_records``, one per ``<event>``.
 
-    Files are split at the start tags, so a large one is read by many tasks, and an event that was
-    cut off reaches the reports as one unreadable record without spoiling its neighbours. Equal
-    events of one file all count; those that overlapping exports share count once.
+    An event that was cut off reaches the reports as an unreadable record, without spoiling its
+    neighbours. Equal events of one file all count; those that overlapping exports share count once.
     """
-    reader = spark.read.schema("value string, server_id bigint").option("pathGlobFilter", names)
-    pieces = reader.text(str(folder), lineSep="<event ").select("*", "_metadata.file_path")
-    value = F.col("value")
-    refusal = F.raise_error(phrase(F.col("file_path"), " is UTF-16; export it as UTF-8."))
-    is_event = F.when(value.contains("\0".join("<event ")), refusal).otherwise(
-        ~value.rlike(r"\A\x{FEFF}?\s*(?:<|\z)")
-    )
-    body = F.regexp_replace(value, r"(?<=</event>)\s*(?:</\w+>\s*)?\z", "")
-    collected_at = captured("payload", r'\A[^>]* timestamp="([^"]*)').try_cast("timestamp_ntz")
+    fragments = read_event_fragments(spark, str(folder), DOCUMENT, names).or_fail()
+    refusal = F.raise_error(phrase(F.col("path"), " is UTF-16; export it as UTF-8."))
+    payload = F.when(F.col("text").contains("\0".join("<event")), refusal).otherwise(F.col("text"))
+    collected_at = captured("payload", r'\A[^>]*\stimestamp="([^"]*)').try_cast("timestamp_ntz")
     return (
-        pieces.where(is_event)
-        .groupBy("server_id", "file_path", phrase("<event ", body).alias("payload"))
+        fragments.groupBy("path", payload.alias("payload"))
         .count()
         .withColumn("occurrence", F.explode(F.sequence(F.lit(1), "count")))
         .select(
-            F.xxhash64("server_id", "payload", "occurrence").alias("record_id"),
-            "server_id",
+            F.xxhash64(server_in_path(), "payload", "occurrence").alias("record_id"),
+            server_in_path(),
             collected_at.alias("collected_at"),
             F.lit("event_file").alias("target_name"),
-            F.regexp_extract("payload", r'\A[^>]*? name="([^"]*)', 1).alias("record_name"),
+            F.regexp_extract("payload", r'\A[^>]*?\sname="([^"]*)', 1).alias("record_name"),
             F.lit(None).cast("bigint").alias("ms_ticks"),
             "payload",
         )
@@ -80,10 +87,7 @@ def read_error_logs(spark: SparkSession, folder: str, skip_unreadable: bool = Fa
     that follow it. Files are UTF-16 or UTF-8 and may be compressed. With ``skip_unreadable``, one
     that is broken or gone gives a row of origin ``unreadable_file`` instead of an error.
     """
-    archive = captured("file_name", r"\AERRORLOG\.([0-9]{1,9})\b").cast("bigint")
-    time, process, message = (captured("entry", _LOG_ENTRY, group) for group in (1, 2, 3))
-    entries = _entries(spark, folder, "ERRORLOG*", f"{_LOG_TIME} ", skip_unreadable)
-    return _as_log(entries, "errorlog", time, process, F.coalesce(archive, F.lit(0)), message)
+    return _as_feed(read_log(spark, str(folder), NATIVE_ERROR_LOG, "ERRORLOG*"), skip_unreadable)
 
 
 def read_trace_exports(
@@ -94,74 +98,119 @@ def read_trace_exports(
     A line is the event's start time, followed by the five fields of a trace record. Files are read
     as by :func:`read_error_logs`.
     """
-    time, record = (captured("entry", r"(?s)\A([^,]*),?(.*)", group) for group in (1, 2))
-    entries = _entries(spark, folder, names, "", skip_unreadable)
-    return _as_log(entries, "trace", time, F.col("file_name"), F.lit(None).cast("bigint"), record)
+    return _as_feed(read_log(spark, str(folder), NATIVE_TRACE, names), skip_unreadable)
+
+
+def read_log(
+    spark: SparkSession,
+    pattern: str,
+    log_format: LogFormat,
+    names: str = "*",
+    search: str | None = None,
+) -> Entries:
+    """Entries with the columns of ``monitor_log``, their ``file_label`` and their ``file_offset``.
+
+    The label of an error log is its archive number, and that of a trace its file's name. A part
+    ``file_label=<percent-encoded text>`` of the path takes precedence. An entry whose time cannot
+    be read has a null time and is its message whole. With ``search``, only messages that hold this
+    text in any case are kept, and nearly all others never leave the task that reads them.
+    """
 
+    def may_match(entry: Column) -> Column:
+        text = entry.cast("string")
+        # A search for several lines could be upset by the line ends of a native file.
+        return mentions(text, (search or "").partition("\n")[0]) | text.contains("\0")
+
+    layout, is_wanted = Layout(log_format.opening), may_match if search else Column.isNotNull
+    entries, unreadable = read_entries(spark, pattern, layout, names, is_wanted)
+    has_server = server_in_path().isNotNull()
+    strays = entries.select("path").where(~has_server).distinct().collect()
+    unreadable |= {path: NO_SERVER for (path,) in strays}
+    if log_format.is_native:
+        text = F.arrow_udf(_native_texts, "string")("entry", "offset")
+    else:
+        text = F.regexp_replace(F.make_valid_utf8(F.col("entry").cast("string")), r"\n\z", "")
+    prefix = rf"\A{log_format.prefix}"
+    logged_at = captured("text", prefix).try_cast("timestamp_ntz")
+    message = F.when(F.isnull("logged_at"), F.col("text"))
+    message = F.nullif(message.otherwise(F.regexp_replace("text", prefix, "")), F.lit(""))
+
+    label, name = F.col("file_label"), file_name_of("path")
+    if log_format.origin == ERROR_LOG.origin:
+        name = F.coalesce(captured(name, r"\.([0-9]+)(?:\.\p{Alpha}\w*)?\z"), F.lit("0"))
+        topic, ref_no = F.nullif(captured("text", prefix, 2), F.lit("-")), label.try_cast("bigint")
+    else:
+        topic, ref_no = label, F.lit(None).cast("bigint")
+    rows = (
+        entries.where(has_server)
+        .select(
+            server_in_path(),
+            F.lit(log_format.origin).alias("origin"),
+            F.coalesce(F.try_url_decode(path_value("file_label")), name).alias("file_label"),
+            F.col("offset").alias("file_offset"),
+            evaluated_once(text=text),
+        )
+        .where(F.col("text") != "")
+        .withColumn("logged_at", logged_at)
+        .select(
+            F.xxhash64("server_id", "origin", label, "file_offset", "text").alias("line_id"),
+            "server_id",
+            "logged_at",
+            "origin",
+            topic.alias("topic"),
+            ref_no.alias("ref_no"),
+            message.alias("message"),
+            label,
+            "file_offset",
+        )
+    )
+    return Entries(rows.where(mentions("message", search)) if search else rows, unreadable)
 
-def _as_log(
-    entries: DataFrame, origin: str, time: Column, topic: Column, ref_no: Column, message: Column
-) -> DataFrame:
-    """An entry whose time cannot be read has a null time and is its message whole."""
-    logged_at, is_read = time.try_cast("timestamp_ntz"), F.col("problem").isNull()
-    whole = F.coalesce("entry", "problem")
-    return entries.select(
-        F.xxhash64("server_id", "file_name", "number", "entry").alias("line_id"),
-        "server_id",
-        logged_at.alias("logged_at"),
-        F.when(is_read, origin).otherwise(UNREADABLE_FILE).alias("origin"),
-        F.when(is_read, topic).otherwise(F.col("file_name")).alias("topic"),
-        ref_no.alias("ref_no"),
-        F.when(logged_at.isNull(), whole).otherwise(message).alias("message"),
+
+def path_value(name: str) -> Column:
+    """The value of the last part ``<name>=<value>`` of ``path``; null without such a part."""
+    pattern = f"(?s).*/{name}=([^/]*)"
+    return F.when(F.col("path").contains(f"/{name}="), F.regexp_extract("path", pattern, 1))
+
+
+def server_in_path() -> Column:
+    return path_value("server_id").try_cast("bigint").alias("server_id")
+
+
+def unreadable_files(spark: SparkSession, errors: dict[str, str]) -> DataFrame:
+    """``path`` and ``error`` of the files that a reader has passed over."""
+    schema = pa.schema({"path": pa.string(), "error": pa.string()})
+    return spark.createDataFrame(pa.table([list(errors), list(errors.values())], schema=schema))
+
+
+def _as_feed(entries: Entries, skip_unreadable: bool) -> DataFrame:
+    notices = unreadable_files(entries.rows.sparkSession, entries.unreadable).select(
+        F.xxhash64("path").alias("line_id"),
+        server_in_path(),
+        F.lit(UNREADABLE_FILE).alias("origin"),
+        file_name_of("path").alias("topic"),
+        F.col("error").alias("message"),
     )
+    rows = entries.rows if skip_unreadable else entries.or_fail()
+    lines = rows.select(StructType.fromDDL(SCHEMAS["monitor_log"]).names)
+    return lines.unionByName(notices, allowMissingColumns=True)
 
 
-def _entries(
-    spark: SparkSession, folder: str, names: str, opening: str, skip_unreadable: bool
-) -> DataFrame:
-    """Servers roll their logs, so there are many files; each streams through one task, in order."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", names).load(str(folder))
-    server = captured("path", r".*/server_id=(-?[0-9]+)/").cast("bigint").alias("server_id")
-    read = partial(_read_files, re.compile(opening), skip_unreadable)
-    entries = files.select(server, "path").mapInArrow(read, from_arrow_schema(_ENTRIES))
-    return entries.withColumn("file_name", file_name_of("path"))
-
-
-def _read_files(
-    opening: re.Pattern, skip_unreadable: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def rows_of(file: dict) -> Iterator[dict]:
-        try:
-            for number, entry in enumerate(_joined(_lines(file["path"]), opening)):
-                if entry:
-                    yield {**file, "number": number, "entry": entry}
-        except OSError as error:
-            if not skip_unreadable:
-                raise OSError(f"{file['path']} cannot be read: {error}") from error
-            yield {**file, "problem": str(error)}
-
-    rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(file))
-    while some := list(islice(rows, 10_000)):
-        yield pa.RecordBatch.from_pylist(some, _ENTRIES)
-
-
-def _lines(qualified: str) -> Iterator[str]:
-    system, path = open_in_task(qualified)
-    with system.open_input_stream(path) as stream:
-        head = stream.read(2)
-    if head in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE):
-        encoding = "utf-16"
+def _native_texts(entries: pa.Array, offsets: pa.Array) -> pa.Array:
+    return pa.array(map(_native_text, entries.to_pylist(), offsets.to_pylist()), pa.string())
+
+
+def _native_text(entry: bytes, offset: int) -> str:
+    """Little-endian text is cut inside its line feeds, so its later entries have odd offsets."""
+    if entry.startswith(b"\0") and offset % 2:
+        entry, encoding = entry[1:], "utf-16-le"
+    elif entry.startswith((b"\0", codecs.BOM_UTF16_BE)):
+        encoding = "utf-16-be"
+    elif entry.startswith(codecs.BOM_UTF16_LE) or entry[1:2] == b"\0":
+        encoding = "utf-16-le"
     else:
-        encoding = {0: "utf-16-be", 1: "utf-16-le"}.get(head.find(0), "utf-8-sig")
-    with io.TextIOWrapper(system.open_input_stream(path), encoding, errors="replace") as text:
-        yield from text
-
-
-def _joined(lines: Iterable[str], opening: re.Pattern) -> Iterator[str]:
-    held = []
-    for line in lines:
-        if held and opening.match(line):
-            yield "".join(held).rstrip("\n")
-            held = []
-        held.append(line)
-    yield "".join(held).rstrip("\n")
+        encoding = "utf-8"
+    if encoding == "utf-16-le":
+        entry += bytes(len(entry) % 2)
+    text = entry.decode(encoding, "replace").removeprefix("﻿")
+    return text.replace("\r\n", "\n").rstrip("\n")
