@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.text import mentions
 from fleetlens.operators.ranking import top_rows
-from fleetlens.sources.tables import Source, read_table
+from fleetlens.sinks.run_log import FAILED, RunLog, now
+from fleetlens.sources.tables import Source, locate, read_table, skipped_files
 
 # The line that a server logs while it recovers a database: name, percent done and seconds left.
 RECOVERY_LINE = (
@@ -14,15 +15,23 @@ RECOVERY_LINE = (
 )
 
 
-def cluster_node_history(spark: SparkSession, source: Source, archives: int = 5) -> DataFrame:
+def cluster_node_history(
+    spark: SparkSession, source: Source, archives: int = 5, output: str | None = None
+) -> DataFrame:
     """The cluster node that each server named in its newest logs; a change is a failover.
 
-    Logs rotate, so this report passes over a missing or broken file; Spark logs a warning for each.
+    Logs rotate, so this report passes over a missing or broken file. Spark logs a warning for each,
+    and with ``output`` each also gets an entry with its error in the ``run_log`` there.
     """
+    log = read_table(spark, source, "monitor_log", ignoreMissingFiles=True, ignoreCorruptFiles=True)
+    if output is not None and isinstance(locate(source, "monitor_log"), str):
+        run_log, started_at = RunLog(spark, f"{output}/run_log"), now()
+        for path, error in skipped_files(log).items():
+            run_log.note("monitor_log", FAILED, started_at, path=path, error_message=error)
     quoted = r"\A[^']*'([^']*)'"
     node = F.when(F.col("message").rlike(quoted), F.regexp_extract("message", quoted, 1))
     return (
-        _log_lines(spark, source, archives, ignoreMissingFiles=True, ignoreCorruptFiles=True)
+        _log_lines(log, archives)
         .where(mentions("message", "NETBIOS"))
         .select(
             "line_id",
@@ -44,7 +53,7 @@ def recovery_progress(spark: SparkSession, source: Source, lines: int = 5) -> Da
 
     database = ["server_id", "database_name"]
     progress = (
-        _log_lines(spark, source, archives=1)
+        _log_lines(read_table(spark, source, "monitor_log"), archives=1)
         .where(F.col("message").rlike(RECOVERY_LINE))
         .select(
             "server_id",
@@ -62,6 +71,5 @@ def recovery_progress(spark: SparkSession, source: Source, lines: int = 5) -> Da
     )
 
 
-def _log_lines(spark: SparkSession, source: Source, archives: int, **options: bool) -> DataFrame:
-    log = read_table(spark, source, "monitor_log", **options)
+def _log_lines(log: DataFrame, archives: int) -> DataFrame:
     return log.where((F.col("origin") == "errorlog") & F.col("ref_no").between(0, archives - 1))

@@ -2,20 +2,32 @@
 
 A source is a folder that holds ``<table>.parquet`` files or folders, or a mapping from table
 names to DataFrames or to paths, which may have wildcards. The mapping is the way in for data kept
-anywhere else, such as catalog tables, JDBC or the readers in :mod:`fleetlens.sources.files`.
+anywhere else, such as a catalog, JDBC or the readers in :mod:`fleetlens.sources.files`.
 """
 
 from collections.abc import Mapping
 from os import PathLike
+from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlens.functions.text import identifier
 from fleetlens.sources.schemas import FEED_KEYS, SCHEMAS
 
 Source = str | PathLike | Mapping[str, DataFrame | str | PathLike]
 
 
+def catalog_source(spark: SparkSession, schema: str) -> dict[str, DataFrame]:
+    """The tables and views of a schema of the session's catalog, as a source."""
+    listed = spark.sql(f"SHOW TABLES IN {identifier(schema)}").where("NOT isTemporary")
+    names = [name for (name,) in listed.select("tableName").collect()]
+    return {name: spark.table(f"{identifier(schema)}.{identifier(name)}") for name in names}
+
+
 def locate(source: Source, table: str) -> DataFrame | str:
     """The DataFrame or the path that a source has for a table."""
     if not isinstance(source, Mapping):
@@ -68,3 +80,31 @@ def require_declared_columns(spark: SparkSession, source: Source, table: str) ->
     missing = [name for name in declared if name not in delivered.columns]
     if missing:
         raise ValueError(f"{table} lacks the column(s) {', '.join(missing)}")
+
+
+def skipped_files(rows: DataFrame) -> dict[str, str]:
+    """The error of each Parquet file of which a tolerant scan gives no rows, or not all.
+
+    A scan without columns counts rows by the footers. Only the files for which a full scan differs
+    from that, or that give no row, are read once more to learn why.
+    """
+    path = F.col("_metadata.file_path").alias("path")
+    promised = rows.groupBy(path).count()
+    delivered = rows.groupBy(path).agg(F.count(F.nullif(F.xxhash64("*"), F.lit(0))).alias("count"))
+    whole = {urlsplit(path).path for path, _ in promised.intersect(delivered).collect()}
+    errors = {}
+    for file in rows.inputFiles():
+        if urlsplit(file).path not in whole:
+            try:
+                strict = rows.sparkSession.read.schema(rows.schema).parquet(unquote(file))
+                strict.write.format("noop").mode("append").save()
+            except (PySparkException, Py4JJavaError) as error:
+                errors[unquote(file)] = message_of(error)
+    return errors
+
+
+def message_of(error: Exception) -> str:
+    """What an error says, without the stack trace of the JVM."""
+    if isinstance(error, Py4JJavaError):
+        return error.java_exception.toString().partition("\n\tat ")[0]
+    return f"{type(error).__name__}: {error}".partition("\n\tat ")[0]
