@@ -29,6 +29,10 @@ class Timeline:
         numbered = f"{schema}, revision bigint"
         self._newest = PartitionedSnapshot(spark, f"{path}/newest", numbered, SERVER_GROUP)
 
+    def newest(self) -> DataFrame:
+        """Each key's newest row, as of the last batch that was stored to its end."""
+        return self._newest.read().drop("revision")
+
     def to_redo(self, arrived: DataFrame, batch_id: int) -> DataFrame | None:
         """The stored rows from each key's first arrival on, and in any case its newest row.
 
@@ -37,7 +41,7 @@ class Timeline:
         None if Spark is replaying a batch that was stored to the end.
         """
         if not self._newest.exists():
-            return self._newest.read().drop("revision")
+            return self.newest()
         time, start = F.col(self.order[0]), F.col("_start")
         starts = materialize(arrived.groupBy(self.key).agg(F.min(time).alias("_start")))
         newest = materialize(self._newest.read(server_groups_of(starts)).join(starts, self.key))

@@ -20,6 +20,7 @@ from fleetlens.streaming.causality import stream_wait_causality
 from fleetlens.streaming.cells import SERVERS_PER_GROUP
 from fleetlens.streaming.cpu_threshold import stream_cpu_threshold
 from fleetlens.streaming.ring_buffer import stream_ring_buffer
+from fleetlens.streaming.silent_checks import stream_silent_checks
 from fleetlens.streaming.timeline import Timeline
 from fleetlens.streaming.wait_deltas import stream_wait_deltas
 from tests.support import brute_force
@@ -32,12 +33,13 @@ FEEDS = {
     "stream_cpu_threshold": "monitor_log",
     "stream_event_capture": "event_records",
     "stream_ring_buffer": "event_records",
+    "stream_silent_checks": "monitor_log",
     "stream_wait_causality": "event_records",
     "stream_wait_deltas": "wait_samples",
 }
 
 # These write several tables per batch, so they are also stopped between two of the writes.
-USE_A_TIMELINE = ("stream_alert_outbox", "stream_wait_deltas")
+USE_A_TIMELINE = ("stream_alert_outbox", "stream_silent_checks", "stream_wait_deltas")
 
 
 class Inbox:
@@ -119,11 +121,12 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, inbox):
     assert values(running.result(), "record_id") == [1, 2]
 
 
-def rows_of_a_day(feed: str, day: int, server_id: int = 1) -> list[dict]:
-    """Two rows that belong together, some days away from the usual one."""
+def rows_of_a_day(feed: str, day: int, server_id: int = 1, hours: int = 0) -> list[dict]:
+    """Two rows that belong together, some days and hours away from the usual one."""
     rows = []
     for second, name in enumerate(("wait_completed", "rpc_completed")):
-        time, number = at("10:00") + timedelta(day, second), 2 * (day + 1000) + second
+        time = at("10:00") + timedelta(day, second, hours=hours)
+        number = 2 * (day + hours + 1000) + second
         unique = 10_000 * server_id + number
         actions = {"database_id": 5, "attach_activity_id": f"{day:036}-{second}"}
         event = record(unique, name, event_xml(name, time.isoformat(), {}, actions))
@@ -142,7 +145,8 @@ def rows_of_a_day(feed: str, day: int, server_id: int = 1) -> list[dict]:
 
 def deliver_checks(inbox: Inbox, *server_ids: int) -> None:
     action = {"action_id": 1, "every_failure": False, "on_recovery": True}
-    checks = [{"check_id": 1, "enabled": True, "threshold_critical": ">0", "actions": [action]}]
+    check = {"check_id": 1, "enabled": True, "threshold_critical": ">0", "frequency_minutes": 5}
+    checks = [{**check, "actions": [action]}, {**check, "check_id": 2}]
     inbox.deliver("server_inventory", [{"server_id": n, "checks": checks} for n in server_ids])
 
 
@@ -160,11 +164,9 @@ def test_rows_a_year_late_or_behind_one_a_year_ahead_count(spark, inbox, tmp_pat
     assert_same_rows(result, at_once)
 
 
-@pytest.mark.parametrize("name", FEEDS)
-def test_a_batch_reads_neither_the_history_nor_the_rest_of_the_fleet(
-    spark, inbox, monkeypatch, name
-):
-    job, feed, far_server = REPORTS[name], FEEDS[name], 7 * SERVERS_PER_GROUP
+@pytest.fixture
+def files(spark, monkeypatch) -> dict[int, set[str]]:
+    """The stored files that each micro-batch reads."""
     files, read = defaultdict(set), DataFrameReader.parquet
 
     def spying(reader, *paths):
@@ -174,6 +176,13 @@ def test_a_batch_reads_neither_the_history_nor_the_rest_of_the_fleet(
         return rows
 
     monkeypatch.setattr(DataFrameReader, "parquet", spying)
+    return files
+
+
+# The time of the stream of silent checks is the whole fleet's, and so are the deadlines it passes.
+@pytest.mark.parametrize("name", [name for name in FEEDS if name != "stream_silent_checks"])
+def test_a_batch_reads_neither_the_history_nor_the_rest_of_the_fleet(spark, inbox, files, name):
+    job, feed, far_server = REPORTS[name], FEEDS[name], 7 * SERVERS_PER_GROUP
     deliver_checks(inbox, 1, far_server)
     for day in range(7):
         inbox.deliver(feed, rows_of_a_day(feed, day) + rows_of_a_day(feed, day, far_server))
@@ -184,6 +193,48 @@ def test_a_batch_reads_neither_the_history_nor_the_rest_of_the_fleet(
     assert files[7] and not any("server_group=7" in path for path in files[7])
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_event_capture", "captures"),
+        ("stream_cpu_threshold", "cpu_readings"),
+        ("stream_wait_causality", "activity_events"),
+    ],
+)
+def test_a_batch_does_not_read_the_earlier_hours_of_its_day(spark, inbox, files, name, table):
+    for hours in range(0, 10, 2):
+        inbox.deliver(FEEDS[name], rows_of_a_day(FEEDS[name], 0, hours=hours))
+        sleep(0.01)
+    REPORTS[name](spark, inbox.source, inbox.output, files_per_batch=1)
+    assert sum(f"/{table}/" in path for path in files[4]) == 1
+
+
+def test_a_silence_is_reported_by_the_readings_of_others_and_corrected_by_late_ones(spark, inbox):
+    check = {"check_id": 1, "enabled": True, "frequency_minutes": 10}
+    far_server = 7 * SERVERS_PER_GROUP
+    inbox.deliver("server_inventory", [{"server_id": n, "checks": [check]} for n in (1, far_server)])
+
+    def silences_after(*readings: tuple[int, str], as_of: str) -> list:
+        lines = [{"server_id": n, "logged_at": at(time)} for n, time in readings]
+        inbox.deliver("monitor_log", [{"origin": "check", "ref_no": 1, **line} for line in lines])
+        found = stream_silent_checks(spark, inbox.source, inbox.output, at(as_of))
+        spans = values(found.where("server_id = 1"), "last_seen_at", "resumed_at")
+        return [tuple(time and f"{time:%H:%M}" for time in span) for span in spans]
+
+    assert silences_after((far_server, "09:55"), as_of="09:55") == [(None, None)]
+    assert silences_after((1, "10:00"), (far_server, "10:10"), as_of="10:10") == []
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(Timeline, "finish")
+        silences_after((far_server, "10:11"), as_of="10:11")
+    log = f"{inbox.output}/silences"
+    assert spark.read.parquet(log).where("server_id = 1 AND due_at IS NOT NULL").count() == 1
+    assert silences_after((1, "10:30"), as_of="10:35") == [("10:00", "10:30")]
+    assert silences_after((1, "10:10"), (1, "10:10"), as_of="10:35") == [("10:10", "10:30")]
+    assert silences_after((1, "10:20"), as_of="10:41") == [("10:30", None)]
+    written = spark.read.parquet(log).drop("revision")
+    assert written.count() == written.distinct().count()
+
+
 def test_sessions_and_unreadable_records_get_folders_of_their_own(spark, inbox):
     timeout = event_xml("rpc_completed", "10:00", {"result": 2, "duration": 5001})
     payloads = [timeout, timeout[:60]]
