@@ -2,8 +2,6 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from graphlib import TopologicalSorter
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +9,14 @@ from pyspark.sql import functions as F
 from fleetlens.catalog import OBJECT, USER_TABLE
 from fleetlens.functions.columns import lookup, narrowed, unnest
 from fleetlens.functions.text import qualified_name
+from fleetlens.integrity.deletes import ForeignKey, delete_with_dependents
 from fleetlens.operators.graphs import reachable_pairs
-from fleetlens.session import output_folder, side_by_side
-from fleetlens.sinks.tables import SnapshotTable
 from fleetlens.sources.tables import Source, read_table
 
 LOG_TABLES = "LOG_%"
 
 _DATABASE = ("server_id", "database_id")
 
-
-class ForeignKey(NamedTuple):
-    table: str
-    column: str
-    parent_table: str
-    parent_column: str
-
-
 ORDER_SCHEMA = (
     ForeignKey("nation", "n_regionkey", "region", "r_regionkey"),
     ForeignKey("customer", "c_nationkey", "nation", "n_nationkey"),
@@ -121,37 +110,13 @@ def cascade_delete(
     """Delete rows of ``root`` and every row that refers to a deleted one; count rows per table.
 
     The source stays as it is: each table's surviving rows are written to ``survivors/<table>``.
-    As in a database, the foreign keys along which deletes cascade must not form a cycle.
     """
-    folder = output_folder(spark, output)
-    parents_first = TopologicalSorter({root: ()})
-    for key in foreign_keys:
-        parents_first.add(key.table, key.parent_table)
-    marked = {}
-    for table in parents_first.static_order():
-        is_deleted = F.coalesce(is_target, F.lit(False)) if table == root else F.lit(False)
-        rows = read_table(spark, source, table).withColumn("_deleted", is_deleted)
-        for key in foreign_keys:
-            if key.table == table:
-                rows = _follow(rows, key, marked[key.parent_table])
-        marked[table] = rows
-
-    def write_survivors(table: str) -> DataFrame:
-        survivors = marked[table].where(~F.col("_deleted")).drop("_deleted")
-        stored = SnapshotTable(spark, f"{folder}/survivors/{table}").replace(survivors)
-        return _tally(table, read_table(spark, source, table), stored)
-
-    return reduce(DataFrame.union, side_by_side(spark, write_survivors, marked))
-
-
-def _follow(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> DataFrame:
-    """Also mark as ``_deleted`` the rows whose key points at a deleted row of the parent."""
-    gone = parent.where("_deleted").select(F.col(key.parent_column).alias("_gone")).distinct()
-    return (
-        rows.join(gone, F.col(key.column) == F.col("_gone"), "left")
-        .withColumn("_deleted", F.col("_deleted") | F.col("_gone").isNotNull())
-        .drop("_gone")
+    outcomes = delete_with_dependents(spark, source, foreign_keys, {root: is_target}, output)
+    tallies = (
+        _tally(table, read_table(spark, source, table), outcome.survivors)
+        for table, outcome in outcomes.items()
     )
+    return reduce(DataFrame.union, tallies)
 
 
 def _tally(table: str, before: DataFrame, after: DataFrame) -> DataFrame:

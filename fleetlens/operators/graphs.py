@@ -1,6 +1,6 @@
 """Following links to any depth.
 
-Long chains are covered by doubling the distance in every pass. Both operators checkpoint between
+Long chains are covered by doubling the distance in every pass. The operators checkpoint between
 passes, so no graph has to fit into a task and a lost executor costs one pass at most.
 """
 
@@ -9,7 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.session import materialize
+from fleetlens.operators.joins import MAX_BROADCAST_KEYS
+from fleetlens.session import materialize, task_count
+
+# A search that has not ended after so many passes starts to lay shortcuts along its chains.
+PASSES_WITHOUT_SHORTCUTS = 16
+# Shortcuts around a ring could be doubled for ever; the longest ones span 65,536 links.
+_DOUBLINGS = 16
+# After so many passes, the nodes found so far are stored together, which keeps the plans short.
+_PASSES_PER_TABLE = 8
 
 
 def chain_heads(links: DataFrame, scope: Sequence[str], node: str, parent: str) -> DataFrame:
@@ -45,6 +53,40 @@ def _walk_twice_as_far(walks: DataFrame, scope: Sequence[str], node: str) -> Dat
     return walks.join(onward, [*scope, "head"], "left").withColumns(further).drop("onward")
 
 
+def reached_from(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Every ``node`` that links lead to from some nodes, these included. Cycles do no harm.
+
+    ``links`` are a parent, a child and a rank; those with a null end are ignored. A pass follows
+    the links of the newest nodes only, and while these are few the links are not shuffled. A search
+    that goes on for long also follows each node's parent of lowest rank in strides that double with
+    every pass, so even a chain of a million links takes only a few dozen passes.
+    """
+    ranked = materialize(links.toDF("parent", "node", "rank").where("parent != node"))
+    links = ranked.drop("rank")
+    known = frontier = materialize(starts.toDF("node").dropna().distinct())
+    passes, tasks = 0, task_count(starts.sparkSession)
+    while width := frontier.count():
+        parents = frontier.toDF("parent")
+        parents = F.broadcast(parents) if width <= MAX_BROADCAST_KEYS else parents
+        found, passes = links.join(parents, "parent"), passes + 1
+        if passes == PASSES_WITHOUT_SHORTCUTS:
+            first = F.min(F.struct("rank", "parent"))["parent"].alias("parent")
+            stride = ranked.groupBy("node").agg(first)
+        if 0 <= passes - PASSES_WITHOUT_SHORTCUTS < _DOUBLINGS:
+            further = stride.select(F.col("node").alias("via"), "parent")
+            stride = stride.withColumnRenamed("parent", "via").join(further, "via")
+            stride = materialize(stride.select("parent", "node").where("parent != node"))
+            links = links.union(stride)
+            found = found.union(stride.join(known.toDF("parent"), "parent"))
+        seen = found.select("node", F.lit(True).alias("is_new")).union(known.select("*", F.lit(False)))
+        new = seen.groupBy("node").agg(F.every("is_new").alias("is_new")).where("is_new")
+        frontier = materialize(new.select("node"))
+        known = known.union(frontier)
+        if passes % _PASSES_PER_TABLE == 0:
+            known = materialize(known.coalesce(tasks))
+    return known
+
+
 def reachable_pairs(links: DataFrame, scope: Sequence[str], start: str, end: str) -> DataFrame:
     """Every pair of different nodes joined by a path, with the fewest links needed as ``depth``.
 
