@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.defaults import WATCHED_DATABASE_ID
-from fleetlens.events.activities import LONGEST_REQUEST, with_own_request
+from fleetlens.events.activities import ACTIVITY, LONGEST_REQUEST, with_own_request
 from fleetlens.events.documents import (
     EITHER,
     REQUEST_EVENTS,
@@ -19,7 +19,8 @@ from fleetlens.events.documents import (
     text,
 )
 from fleetlens.functions.columns import evaluated_once, label
-from fleetlens.session import output_folder
+from fleetlens.operators.joins import broadcast_if_few
+from fleetlens.session import materialize, output_folder
 from fleetlens.sinks.rejects import set_aside
 from fleetlens.sinks.tables import SnapshotTable
 from fleetlens.sources.tables import Source, read_table
@@ -70,7 +71,7 @@ def error_event_log(
     read go to ``unreadable_error_events``.
     """
     name, is_unreadable = F.col("record_name"), F.col("event").isNull()
-    is_error, is_severe = name == ERROR_EVENT, number(EITHER, "severity") > above_severity
+    is_severe = number(EITHER, "severity") > above_severity
     is_wanted = is_severe & (number(EITHER, "database_id") == database_id)
     details = F.struct(
         *(number(EITHER, field).alias(field) for field in ("error_number", "severity")),
@@ -79,21 +80,33 @@ def error_event_log(
         *(text(EITHER, field).alias(field) for field in ("client_app_name", "client_hostname")),
     )
     call_texts = dict(zip(REQUEST_EVENTS, (text(EITHER, "statement"), text(EITHER, "batch_text"))))
-    events = (
-        file_events(read_table(spark, source, "event_records"), (ERROR_EVENT, *REQUEST_EVENTS))
-        .where(is_unreadable | ~is_error | is_wanted)
-        .select(
-            "record_id",
-            "server_id",
-            "record_name",
-            is_unreadable.alias("is_unreadable"),
-            activity_id().alias("activity_id"),
-            event_time().alias("event_time"),
-            F.when(is_error, details).alias("details"),
-            label(name, call_texts).alias("sql_text"),
-            F.when(is_error | is_unreadable, F.col("payload")).alias("payload"),
-        )
+    records = read_table(spark, source, "event_records")
+    shared = (
+        "record_id",
+        "server_id",
+        "record_name",
+        is_unreadable.alias("is_unreadable"),
+        "activity_id",
+        event_time().alias("event_time"),
+    )
+    errors = materialize(
+        file_events(records, [ERROR_EVENT])
+        .where(is_unreadable | is_wanted)
+        .withColumn("activity_id", activity_id())
+        .select(*shared, details.alias("details"), "payload")
+    )
+    # Few calls fail. The others are dropped here, before their text is cut out or shuffled.
+    failed = errors.select(*ACTIVITY, F.lit(True).alias("has_failed")).dropna().distinct()
+    calls = (
+        file_events(records, REQUEST_EVENTS)
+        .select("*", evaluated_once(activity_id=activity_id()))
+        .where(is_unreadable | F.col("activity_id").isNotNull())
+        .withColumn("payload", F.when(is_unreadable, F.col("payload")))
+        .join(broadcast_if_few(failed), ACTIVITY, "left")
+        .where(is_unreadable | F.col("has_failed"))
+        .select(*shared, label(name, call_texts).alias("sql_text"), "payload")
     )
+    events = errors.unionByName(calls, allowMissingColumns=True)
     folder = output_folder(spark, output)
     readable = set_aside(
         events.distinct(),

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from fleetlens.functions.columns import unnest
 from fleetlens.functions.numbers import BYTES_PER_MB, percent
 from fleetlens.functions.text import mentions, statement_text
+from fleetlens.operators.joins import broadcast_if_few
 from fleetlens.operators.ranking import top_rows
+from fleetlens.session import materialize
 from fleetlens.sources.tables import Source, read_table
 
 PLAN = ["server_id", "plan_handle"]
@@ -18,6 +20,12 @@ def statements(plans: DataFrame, *fields: str) -> DataFrame:
     return plans.select("*", unnest("query_stats", *fields)).drop("query_stats")
 
 
+def plans_of(rows: DataFrame, source: Source, *columns: str) -> DataFrame:
+    """The cached plans that rows name. While these are few, no text of the others is shuffled."""
+    plans = read_table(rows.sparkSession, source, "cached_plans").select(*PLAN, *columns)
+    return plans.join(broadcast_if_few(rows.select(PLAN).dropna().distinct()), PLAN, "left_semi")
+
+
 def with_batch_text(rows: DataFrame, source: Source) -> DataFrame:
     """Add ``sql_text`` by server and plan handle, dropping rows whose plan has left the cache."""
     texts = read_table(rows.sparkSession, source, "cached_plans").select(*PLAN, "sql_text")
@@ -26,7 +34,8 @@ def with_batch_text(rows: DataFrame, source: Source) -> DataFrame:
 
 def with_plan_xml(rows: DataFrame, source: Source) -> DataFrame:
     """Add ``query_plan`` by server and plan handle. Plans are large, so do this last."""
-    plans = read_table(rows.sparkSession, source, "cached_plans").select(*PLAN, "query_plan")
+    rows = materialize(rows)
+    plans = plans_of(rows, source, "query_plan")
     return rows.join(plans, PLAN, "left").select(*rows.columns, "query_plan")
 
 

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import broadcast_if_few
 from fleetlens.operators.xml_trees import parse_tree, shred
 from fleetlens.plans.cache import PLAN
 from fleetlens.plans.costs import BOARDS, ranked_statements
@@ -22,14 +23,15 @@ def plan_file_export(
     """Write the plan of every statement on a server's leaderboards to a ``.sqlplan`` file.
 
     The files in ``plans`` hold the XML byte for byte. ``plan_manifest`` lists them, and also the
-    plans whose XML is missing or malformed.
+    plans whose XML is missing or malformed. Only the manifest says what is current: the files of
+    plans that were costly in an earlier run stay in the folder.
     """
     plans = read_table(spark, source, "cached_plans")
     costly = ranked_statements(plans, BOARDS, top).groupBy(PLAN).agg(
         F.size(F.collect_set("start_offset")).alias("costly_statements"),
         F.min("board_rank").alias("best_rank"),
     )
-    chosen = plans.select(*PLAN, "object_name", "query_plan").join(costly, PLAN)
+    chosen = plans.select(*PLAN, "object_name", "query_plan").join(broadcast_if_few(costly), PLAN)
     chosen = chosen.withColumn("plan_xml", F.col("query_plan"))
     file_columns = {
         "file_name": F.format_string("%d-%s.sqlplan", "server_id", F.sha1("plan_handle")),

@@ -7,7 +7,7 @@ from fleetlens.functions.columns import flag_names, label, unnest
 from fleetlens.functions.numbers import percent
 from fleetlens.functions.text import statement_text
 from fleetlens.functions.times import elapsed
-from fleetlens.plans.cache import with_batch_text
+from fleetlens.plans.cache import with_batch_text, with_plan_xml
 from fleetlens.sessions import SAMPLE, SESSION
 from fleetlens.sources.inventory import with_database_name
 from fleetlens.sources.tables import Source, read_feed
@@ -54,10 +54,10 @@ TRANSACTION_STATES = {
 FIRST_HIDDEN_SCHEDULER = 255
 
 
-def running_requests(spark: SparkSession, source: Source) -> DataFrame:
+def running_requests(spark: SparkSession, source: Source, with_plan: bool = False) -> DataFrame:
     """The requests of each sample by CPU time, each with the statement that it was running."""
     by_cpu = Window.partitionBy(*SAMPLE).orderBy(F.desc("cpu_time_ms"), "session_id")
-    return _requests_with_statement(spark, source, "cpu_time_ms", "request_status").select(
+    ranked = _requests_with_statement(spark, source, "cpu_time_ms", "request_status").select(
         *SESSION,
         F.row_number().over(by_cpu).alias("cpu_rank"),
         "cpu_time_ms",
@@ -65,6 +65,7 @@ def running_requests(spark: SparkSession, source: Source) -> DataFrame:
         "plan_handle",
         "statement_text",
     )
+    return with_plan_xml(ranked, source) if with_plan else ranked
 
 
 def open_transactions(spark: SparkSession, source: Source) -> DataFrame:

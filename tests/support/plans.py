@@ -12,6 +12,7 @@ USE_PYTHON = {
     "deadlock_graph_table",
     "deadlock_hotspots",
     "deadlock_participants",
+    "feed_load_run_log",
     "high_cpu_alert_report",
     "implicit_conversions",
     "key_lookups",
@@ -28,9 +29,11 @@ USE_PYTHON = {
     "user_permission_script",
 }
 
-# The keys of the newest snapshots and of dangling references, which are counted before a broadcast.
+# The keys of the newest snapshots, of dangling references, of wanted plans and of failed requests,
+# which are counted before a broadcast.
 BOUNDED_BROADCASTS = {
-    f"server_id, {name}" for name in ("captured_at", "job_id", "plan_handle", "database_id")
+    f"server_id, {name}"
+    for name in ("captured_at", "job_id", "plan_handle", "database_id", "activity_id")
 }
 
 # One orders its hundred steps in one task, and one adds up a count from each task.
@@ -70,6 +73,22 @@ class Plans:
         ):
             assert re.sub(r"#\w+", "", keys) in BOUNDED_BROADCASTS
 
+    def shuffles_unfiltered(self, column: str) -> bool:
+        """Whether a scan that reads a column reaches a shuffle by key before any broadcast join."""
+
+        def leads_to_scan(node, is_shuffled: bool) -> bool:
+            name, children = node.nodeName(), node.children()
+            if name == "AdaptiveSparkPlan":
+                return leads_to_scan(node.initialPlan(), is_shuffled)
+            if name.startswith("Scan parquet"):
+                return is_shuffled and column in list(node.schema().fieldNames())
+            is_by_key = name == "Exchange" and "hashpartitioning" in node.simpleString(1)
+            is_shuffled = is_by_key or (is_shuffled and name != "BroadcastHashJoin")
+            return any(leads_to_scan(children.apply(n), is_shuffled) for n in range(children.size()))
+
+        plans = (step._jdf.queryExecution().executedPlan() for step in self._steps)
+        return any(leads_to_scan(plan, False) for plan in plans)
+
     def _note(self, rows: DataFrame) -> None:
         # A copy is never run, so its plan stays as it was before any adaptation to small data.
         self._steps.append(rows.select("*"))

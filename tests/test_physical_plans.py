@@ -7,6 +7,14 @@ import pytest
 
 from fleetlens.registry import REPORTS
 
+# These give a row for each bucket count, table, feed or column, whatever the data.
+ROWS_OF_EMPTY_TABLES = {
+    "hash_bucket_health": 4,
+    "cascade_delete_rows": 6,
+    "feed_load_run_log": 8,
+    "full_scan_statistics": 37,
+}
+
 
 @pytest.fixture(scope="module")
 def empty_data(sample_data, tmp_path_factory):
@@ -22,7 +30,7 @@ def test_plan_scales_and_runs_on_empty_tables(spark, empty_data, settings, plans
     result = REPORTS[name](spark, empty_data)
     plans.assert_scalable(name, result)
     plans.assert_broadcasts_are_bounded()
-    assert len(result.collect()) == {"hash_bucket_health": 4, "cascade_delete_rows": 6}.get(name, 0)
+    assert len(result.collect()) == ROWS_OF_EMPTY_TABLES.get(name, 0)
 
 
 @pytest.mark.parametrize(
@@ -43,3 +51,19 @@ def test_scans_read_only_what_is_needed(spark, sample_data, plans, name, pushed_
     plan = plans.leading_to(REPORTS[name](spark, sample_data))
     assert pushed_down in " ".join(re.findall("PushedFilters: .*", plan))
     assert never_read not in " ".join(re.findall("ReadSchema: .*", plan))
+
+
+@pytest.mark.parametrize(
+    ("name", "large_column"),
+    [
+        ("plan_file_export", "query_plan"),
+        ("active_session_triage", "query_plan"),
+        ("error_event_log", "payload"),
+    ],
+)
+def test_large_values_are_shuffled_only_once_they_are_known_to_be_wanted(
+    spark, sample_data, settings, plans, name, large_column
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans.leading_to(REPORTS[name](spark, sample_data))
+    assert not plans.shuffles_unfiltered(large_column)
