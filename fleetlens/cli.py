@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date, datetime, timedelta
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -10,9 +12,14 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.registry import REPORTS, Report
+from fleetlens.registry import FILE_LOADERS, REPORTS, Report
 from fleetlens.session import build_session
 from fleetlens.sinks.files import CSV_DIALECT
+from fleetlens.sinks.run_log import RunLog
+from fleetlens.sources.tables import catalog_source
+
+COMMANDS = REPORTS | FILE_LOADERS
+CATALOG_PREFIX = "catalog:"
 
 # The columns within whose values a rank counts, and the reports that put the urgent rows first.
 RANKING_SCOPE = ("server_id", "captured_at", "period_start", "board")
@@ -25,8 +32,14 @@ READING_ORDERS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     parameters = vars(build_parser().parse_args(arguments))
     name, save, file_format, show = map(parameters.pop, ("name", "save", "format", "show"))
-    order = parameters.pop("order_by")
-    result = REPORTS[name](build_session(), **parameters)
+    source, order, run_log = map(parameters.pop, ("source", "order_by", "run_log"))
+    logging.basicConfig()
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session()
+    if source.startswith(CATALOG_PREFIX):
+        source = catalog_source(spark, source.removeprefix(CATALOG_PREFIX))
+    with RunLog(spark, run_log).following_streams() if run_log else nullcontext():
+        result = COMMANDS[name](spark, source, **parameters)
     if save is None:
         in_reading_order(result, order or READING_ORDERS.get(name)).show(show, truncate=60)
     else:
@@ -51,12 +64,14 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per report, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="fleetlens", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True, metavar="name")
-    for name, report in REPORTS.items():
+    for name, report in COMMANDS.items():
         description = inspect.getdoc(report)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
         )
-        command.add_argument("--source", required=True, help="folder with the exported tables")
+        tables = f"folder with the exported tables, or {CATALOG_PREFIX}<schema>"
+        command.add_argument("--source", required=True, help=tables if name in REPORTS else "raw files")
+        command.add_argument("--run-log", help="folder in which to note every batch of a stream")
         command.add_argument("--save", help="new folder for the result; without it, it is shown")
         command.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
         command.add_argument("--show", default=20, type=int, help="rows to show")

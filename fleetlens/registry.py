@@ -9,22 +9,24 @@ from fleetlens.agent import mail, runs, schedules
 from fleetlens.alerts import checks, high_cpu, rules, throttling
 from fleetlens.backups import coverage, media, restore, speed
 from fleetlens.blobs import transfer
-from fleetlens.catalog import compression, fulltext, indexes, objects, statistics
+from fleetlens.catalog import compression, full_scan, fulltext, indexes, objects, statistics
 from fleetlens.events import cpu, deadlocks, failures, page_splits, statements
+from fleetlens.ingest import events, feeds, logs, upkeep
 from fleetlens.integrity import cascades, revalidation
 from fleetlens.logs import errorlog, findings
 from fleetlens.maintenance import access, scripts
 from fleetlens.plans import cache, costs, export, query_store, review, showplan
 from fleetlens.security import logins, permissions
 from fleetlens.servers import checklist, configuration, health, memory
-from fleetlens.sessions import activity, contention
-from fleetlens.storage import growth, latency, space
+from fleetlens.sessions import activity, contention, triage
+from fleetlens.storage import growth, latency, publish, space
 from fleetlens.streaming import (
     alert_outbox,
     capture,
     causality,
     cpu_threshold,
     ring_buffer,
+    silent_checks,
     wait_deltas,
 )
 from fleetlens.waits import history, reports
@@ -39,6 +41,7 @@ REPORTS: dict[str, Report] = {
         reports.wait_period_report,
         reports.largest_waits,
         reports.wait_counters_cleared,
+        triage.active_session_triage,
         activity.running_requests,
         activity.open_transactions,
         activity.connection_counts,
@@ -72,6 +75,7 @@ REPORTS: dict[str, Report] = {
         latency.file_io_stalls,
         space.file_space_usage,
         space.database_size_report,
+        publish.storage_catalog_publish,
         compression.index_operation_mix,
         compression.compression_candidates,
         compression.compression_advice,
@@ -86,6 +90,7 @@ REPORTS: dict[str, Report] = {
         statistics.histogram_range_rows,
         statistics.column_histogram,
         statistics.hash_bucket_health,
+        full_scan.full_scan_statistics,
         cache.plan_cache_usage,
         cache.plan_stability,
         cache.largest_single_use_plans,
@@ -162,15 +167,23 @@ REPORTS: dict[str, Report] = {
         access.user_permission_script,
         access.login_recreation_script,
         transfer.blob_export,
+        feeds.feed_load_run_log,
+        upkeep.event_history_upkeep,
         alert_outbox.stream_alert_outbox,
         capture.stream_event_capture,
         causality.stream_wait_causality,
         cpu_threshold.stream_cpu_threshold,
         ring_buffer.stream_ring_buffer,
         wait_deltas.stream_wait_deltas,
+        silent_checks.stream_silent_checks,
     )
 }
 
+# The source of these jobs is not a set of tables but a path to raw files.
+FILE_LOADERS: dict[str, Report] = {
+    job.__name__: job for job in (events.event_file_ingest, logs.raw_log_ingest)
+}
+
 
 def equivalent_sql(report: Report) -> str | None:
     """The DuckDB query, kept beside a report, that states its result for the default parameters."""
