@@ -23,7 +23,7 @@ from pyspark.sql.types import FloatType
 from fleetlens.llm.arrays import Batches, as_binaries, as_lists, bounds_of, from_binaries, matrix_of
 from fleetlens.llm.components import connected_components, smallest_reachable, with_component
 from fleetlens.llm.frames import bounded_sample, join_groups, lookup, map_tiles, named
-from fleetlens.llm.quantiser import Quantiser, fit_quantiser, unit_rows
+from fleetlens.llm.quantiser import HELD_OUT, Quantiser, fit_quantiser, unit_rows
 from fleetlens.session import materialize
 
 # A tile has about this many stored vectors and this many queries at most.
@@ -50,8 +50,9 @@ def embedding_near_duplicates(
 
     Every link has a cosine of at least ``threshold`` in double precision, and enough lists are
     probed to find about ``recall`` of the pairs right at the threshold, and more of the closer
-    ones. The index is fitted on a sample within both bounds, and holds every vector. The component
-    is the smallest id that links lead to, which is kept.
+    ones. A ``recall`` of 1 probes all lists and finds every link, at a cost that grows with the
+    square of the rows. The index is fitted on a sample within both bounds, and holds every vector.
+    The component is the smallest id that links lead to, which is kept.
 
     A vector that is null, empty or zero, has a null or non-finite component, or lacks an id, links
     with nothing. Vectors are compared only with those of their own length. Rows that share an id
@@ -72,7 +73,7 @@ def embedding_near_duplicates(
     found = distinct.select("id", (F.col("copies") - 1).alias("n_links"), F.col("id").alias("root"))
     for width, count in distinct.groupBy(F.size("vector")).count().where("count > 1").collect():
         part, lists = distinct.where(F.size("vector") == width), math.isqrt(count)
-        wanted = min(max(lists * _SAMPLE_PER_LIST, _MIN_SAMPLE), max_sample)
+        wanted = min(max(lists * _SAMPLE_PER_LIST, _MIN_SAMPLE) + HELD_OUT, max_sample)
         sample = bounded_sample(part.select("vector"), F.lit(8 * width), wanted, max_sample_bytes)
         units = unit_rows(matrix_of(sample["vector"].combine_chunks()))
         lists = min(lists, math.ceil(len(units) / _SAMPLE_PER_LIST))

@@ -6,7 +6,9 @@ from typing import NamedTuple
 import numpy as np
 
 _CODEWORDS, _MAX_SUBSPACES, _SUBSPACE_WIDTH = 256, 64, 4
-_CODEBOOK_SAMPLE, _CALIBRATION_QUERIES, _ROWS_AT_ONCE = 4096, 1024, 256
+_CODEBOOK_SAMPLE, _ROWS_AT_ONCE = 4096, 256
+# So many vectors of a sample are kept out of the fit, and get so many neighbours between them.
+HELD_OUT, _PLACED_NEIGHBOURS = 1024, 4096
 _LLOYD_PASSES = 6
 
 
@@ -19,7 +21,10 @@ class Quantiser(NamedTuple):
 
     def nearest_lists(self, vectors: np.ndarray) -> np.ndarray:
         """The lists that each vector probes. The first is its home, where it is stored."""
-        return _lists_by_angle(self.centroids, vectors)[:, : self.probes].astype(np.int32)
+        distances = -vectors @ unit_rows(self.centroids).T
+        nearest = np.argpartition(distances, self.probes - 1, axis=1)[:, : self.probes]
+        order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
+        return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
 
     def encode(self, vectors: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A byte per subspace for each residual, and the length of what the bytes leave out."""
@@ -45,14 +50,24 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def fit_quantiser(sample: np.ndarray, lists: int, threshold: float, recall: float) -> Quantiser:
-    """Learn from unit vectors in random order, with the probes to find ``recall`` of all links."""
-    sample = sample.astype(np.float32)
-    centroids = _separated(_k_means(sample, lists), threshold)
+    """Learn from unit vectors in random order, with the probes to find ``recall`` of all links.
+
+    The vectors that place the centroids lie unusually near them and would need too few probes, so
+    the probes are measured on others. For a recall of one, all lists are probed.
+    """
+    drawn = sample.astype(np.float32)
+    held_out = min(HELD_OUT, len(drawn) // 4)
+    sample = drawn[held_out:]
+    # Once its rivals are gone, the one centroid of a group of near copies moves to its middle.
+    centroids = _k_means(sample, _separated(_k_means(sample, sample[:lists]), threshold), passes=1)
     homes = _nearest(sample, unit_rows(centroids).astype(np.float32))
     subspaces = min(math.ceil(sample.shape[1] / _SUBSPACE_WIDTH), _MAX_SUBSPACES)
     residuals = _subspaces((sample - centroids[homes])[:_CODEBOOK_SAMPLE], subspaces)
-    codebooks = np.stack([_k_means(part, _CODEWORDS) for part in residuals])
-    return Quantiser(centroids, codebooks, _sufficient_probes(centroids, sample, threshold, recall))
+    codebooks = np.stack([_k_means(part, part[:_CODEWORDS]) for part in residuals])
+    if recall >= 1 or not held_out:
+        return Quantiser(centroids, codebooks, len(centroids))
+    probes = _sufficient_probes(centroids, drawn, held_out, threshold, recall)
+    return Quantiser(centroids, codebooks, probes)
 
 
 def _subspaces(vectors: np.ndarray, count: int) -> np.ndarray:
@@ -70,9 +85,9 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(lot @ centres.T - halves).argmax(axis=1) for lot in lots])
 
 
-def _k_means(points: np.ndarray, count: int) -> np.ndarray:
-    centres = points[:count].copy()
-    for _ in range(_LLOYD_PASSES):
+def _k_means(points: np.ndarray, starts: np.ndarray, passes: int = _LLOYD_PASSES) -> np.ndarray:
+    centres = starts.copy()
+    for _ in range(passes):
         nearest = _nearest(points, centres)
         sums = np.stack([np.bincount(nearest, column, len(centres)) for column in points.T], axis=1)
         sizes = np.bincount(nearest, minlength=len(centres))
@@ -90,13 +105,14 @@ def _separated(centroids: np.ndarray, threshold: float) -> np.ndarray:
 
 
 def _sufficient_probes(
-    centroids: np.ndarray, sample: np.ndarray, threshold: float, recall: float
+    centroids: np.ndarray, sample: np.ndarray, held_out: int, threshold: float, recall: float
 ) -> int:
-    """Calibrate on the links within the sample, and on neighbours placed right at the threshold."""
-    random, queries = np.random.default_rng(0), sample[:_CALIBRATION_QUERIES]
-    noise = random.normal(size=queries.shape)
-    aside = unit_rows(noise - queries * (noise * queries).sum(axis=1, keepdims=True))
-    hardest = threshold * queries + math.sqrt(1 - threshold**2) * aside
+    """Calibrate on the first vectors: on their own links, and on neighbours at the threshold."""
+    random, queries = np.random.default_rng(0), sample[:held_out]
+    centres = np.resize(queries, (_PLACED_NEIGHBOURS, sample.shape[1]))
+    noise = random.normal(size=centres.shape)
+    aside = unit_rows(noise - centres * (noise * centres).sum(axis=1, keepdims=True))
+    hardest = threshold * centres + math.sqrt(1 - threshold**2) * aside
     # One partner, drawn at random, stands for all links of a query.
     partners, links = np.zeros((2, len(queries)), int)
     for number, query in enumerate(queries):
@@ -104,10 +120,10 @@ def _sufficient_probes(
         if len(linked):
             partners[number], links[number] = random.choice(linked), len(linked)
 
-    def needed(others: np.ndarray, weights: np.ndarray | None) -> int:
-        ours, theirs = _lists_by_angle(centroids, queries), _lists_by_angle(centroids, others)
+    def needed(ones: np.ndarray, others: np.ndarray, weights: np.ndarray | None) -> int:
+        ours, theirs = _lists_by_angle(centroids, ones), _lists_by_angle(centroids, others)
         ranks = ((ours == theirs[:, :1]) | (theirs == ours[:, :1])).argmax(axis=1)
         found = np.cumsum(np.bincount(ranks, weights))
         return int(np.searchsorted(found, recall * found[-1])) + 1
 
-    return max(needed(hardest, None), needed(sample[partners], links))
+    return max(needed(centres, hardest, None), needed(queries, sample[partners], links))

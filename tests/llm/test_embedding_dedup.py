@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from fleetlens.llm import embedding_dedup, frames
 from fleetlens.llm.embedding_dedup import embedding_near_duplicates
@@ -38,6 +39,24 @@ def test_recall_right_at_the_threshold_and_no_link_below_it(spark):
     assert found.sum() >= 0.95 * expected.sum() == 1900
 
 
+@pytest.mark.parametrize(("rows", "width"), [(20_000, 384), (250_000, 64), (1_000_000, 64)])
+def test_the_probes_of_a_large_index_suffice_for_vectors_outside_its_sample(rows, width):
+    chance, lists = np.random.default_rng(5), math.isqrt(rows)
+    sample, ones = (unit_rows(chance.normal(size=(n, width))) for n in (16 * lists + 1024, 2000))
+    quantiser = fit_quantiser(sample, lists, threshold=0.9, recall=0.98)
+    ours, theirs = map(quantiser.nearest_lists, (ones, at_cosine(ones, 0.905, chance)))
+    assert ((ours == theirs[:, :1]) | (theirs == ours[:, :1])).any(axis=1).mean() > 0.96
+
+
+def test_a_recall_of_one_finds_every_link(spark):
+    chance = np.random.default_rng(6)
+    seeds = unit_rows(chance.normal(size=(1000, 32)))
+    vectors = np.vstack([seeds, at_cosine(seeds, 0.9000001, chance)])
+    found = embedding_near_duplicates(table(spark, enumerate(vectors.tolist()), VECTORS), recall=1)
+    expected = links_by_all_pairs(vectors).sum(axis=1)
+    assert values(found, "vec_id", "n_links") == list(enumerate(expected))
+
+
 def test_a_group_with_a_third_of_the_rows_is_counted_exactly_in_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "STORED_PER_TILE", 64)
     monkeypatch.setattr(embedding_dedup, "QUERIES_PER_TILE", 128)
