@@ -38,53 +38,78 @@ class _Stock:
     def available(self, lengths: tuple[int, ...]) -> int:
         return min(int(self.counts[length]) // times for length, times in Counter(lengths).items())
 
-    def take(self, lengths: tuple[int, ...], times: int) -> None:
+    def complements(self, gap: int, terms: int, evenly: bool) -> Iterator[tuple[int, ...]]:
+        """Lengths that add up to the gap: the most even first, or else the most plentiful."""
+        if terms == 0:
+            yield ()
+        elif self.ways[terms, gap]:
+            left = self.counts[: gap + 1].astype(float)
+            lengths = np.flatnonzero(left * self.ways[terms - 1, gap::-1])
+            if evenly:
+                lengths = lengths[lengths * terms <= gap][::-1]
+            else:
+                rests = np.convolve(left, left) if terms == 3 else left
+                lengths = lengths[np.argsort(-left[lengths] * rests[gap - lengths], kind="stable")]
+            for length in lengths.tolist():
+                for others in self.complements(gap - length, terms - 1, evenly):
+                    yield length, *others
+
+    def completed(self, chosen: tuple[int, ...], terms: int, evenly: bool) -> tuple[int, ...]:
+        """The chosen lengths with so many available ones that fill a sequence, or nothing."""
+        gap = len(self.counts) - 1 - sum(chosen)
+        complements = self.complements(gap, terms, evenly) if terms or not gap else ()
+        return next(filter(self.available, (chosen + others for others in complements)), ())
+
+    def use_up(self, lengths: tuple[int, ...]) -> Pattern:
+        times = self.available(lengths)
         for length in lengths:
             self.counts[length] -= times
             if self.counts[length] == 0:
                 for terms in (3, 2, 1):
                     self.ways[terms, length:] -= self.ways[terms - 1, :-length]
-
-    def complements(self, gap: int, terms: int, least: int = 1) -> Iterator[tuple[int, ...]]:
-        """Lengths that add up to the gap, most even first: short pieces fit anywhere later."""
-        if terms == 0:
-            yield ()
-        elif self.ways[terms, gap]:
-            shortest = np.arange(gap // terms, least - 1, -1)
-            possible = (self.ways[1, shortest] > 0) & (self.ways[terms - 1, gap - shortest] > 0)
-            for length in shortest[possible].tolist():
-                for others in self.complements(gap - length, terms - 1, length):
-                    yield *others, length
+        return Pattern(lengths, times)
 
 
 def plan_sequences(counts: np.ndarray) -> list[Pattern]:
     """Patterns that use every piece; ``counts`` is indexed by length, from 0 to the capacity.
 
-    The longest piece left opens a sequence, and one, two or three pieces that fill it exactly are
-    looked up by their sum. Pieces for which there are none are packed by best fit. Exact fills can
-    use up short pieces that were needed elsewhere, so best fit alone is taken where it does better.
+    A piece opens a sequence, and one, two or three pieces that fill it exactly are looked up by
+    their sum. Only the pieces for which there are none are packed by best fit.
+
+    Long openers waste nothing while short pieces abound. Where these are scarce, they go further as
+    openers themselves. So unless a plan is perfect, it is made again with more of them going first.
     """
+    fewest, plans = -(-(counts @ np.arange(len(counts))) // (len(counts) - 1)), {}
+    for terms in (1, 2, 3):
+        plan = _plan(counts, terms)
+        plans.setdefault(sum(pattern.sequences for pattern in plan), plan)
+        if fewest in plans:
+            break
+    return plans[min(plans)]
+
+
+def _plan(counts: np.ndarray, most_terms_for_short: int) -> list[Pattern]:
+    """Short pieces first take the complements of so many terms; then the longest open the rest."""
     capacity, stock = len(counts) - 1, _Stock(counts)
     exact, residual = [], np.zeros_like(counts)
+    for terms in range(1, most_terms_for_short + 1):
+        for opener in np.flatnonzero(stock.counts).tolist():
+            while stock.counts[opener] and (lengths := stock.completed((opener,), terms, True)):
+                exact.append(stock.use_up(lengths))
     while opener := stock.longest(capacity):
-        lengths = _exact_fill(stock, opener, capacity)
-        times = stock.available(lengths or (opener,))
-        stock.take(lengths or (opener,), times)
-        if lengths:
-            exact.append(Pattern(lengths, times))
+        if lengths := _exact_fill(stock, opener, capacity):
+            exact.append(stock.use_up(lengths))
         else:
-            residual[opener] = times
-    plans = exact + _best_fit(residual), _best_fit(counts)
-    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
+            residual[opener] = stock.use_up((opener,)).sequences
+    return exact + _best_fit(residual)
 
 
 def _exact_fill(stock: _Stock, opener: int, capacity: int) -> tuple[int, ...]:
     chosen, gap = (opener,), capacity - opener
     while True:
         for terms in range(4):
-            for complement in stock.complements(gap, terms) if terms or not gap else ():
-                if stock.available(chosen + complement):
-                    return chosen + complement
+            if lengths := stock.completed(chosen, terms, evenly=False):
+                return lengths
         # The gap may be too wide for three pieces; narrow it and look again.
         if not (length := stock.longest(gap, chosen)):
             return ()

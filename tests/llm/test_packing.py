@@ -2,6 +2,7 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from itertools import permutations
 from pathlib import Path
 from zlib import crc32
 
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from fleetlens.llm import packing
 from fleetlens.llm.packing import assemble_sequences, pack_pieces
-from fleetlens.llm.packing_plan import plan_sequences
+from fleetlens.llm.packing_plan import _best_fit, plan_sequences
 from fleetlens.llm.queries import TOKENIZER_FILE, packed_documents
 from fleetlens.llm.tokens import token_pieces
 from tests.llm.corpus import ODD_ROWS, table
@@ -63,6 +64,31 @@ def test_exact_complements_are_found_where_best_fit_leaves_gaps(fills):
     assert sum(pattern.sequences for pattern in plan) == 600 * len(fills)
 
 
+def test_small_plans_are_nearly_always_the_best_of_all_packings():
+    def in_order(lengths) -> int:
+        sequences, room = 0, 0
+        for length in lengths:
+            if length > room:
+                sequences, room = sequences + 1, 20
+            room -= length
+        return sequences
+
+    chance, excesses = random.Random(1), Counter()
+    for _ in range(150):
+        lengths = [chance.randint(1, 14) for _ in range(7)]
+        used = sum(each.sequences for each in plan_sequences(np.bincount(lengths, minlength=21)))
+        excesses[used - min(map(in_order, permutations(lengths)))] += 1
+    assert excesses.keys() <= {0, 1} and excesses[1] <= 3
+
+
+@pytest.mark.parametrize(("mean", "deviation"), [(600, 100), (600, 200), (800, 100), (800, 200)])
+def test_complements_beat_best_fit_where_short_pieces_are_scarce(mean, deviation):
+    lengths = np.random.default_rng(0).normal(mean, deviation, 100_000).astype(int).clip(1, 2048)
+    counts = np.bincount(lengths, minlength=2049)
+    ours, plain = (sum(each.sequences for each in plan(counts)) for plan in (plan_sequences, _best_fit))
+    assert ours < plain
+
+
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_ids_are_those_of_the_whole_text(spark, name):
     chance = random.Random(1)
