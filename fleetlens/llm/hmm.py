@@ -5,7 +5,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fleetlens.llm.arrays import bounds_of, owners, ranges, row_sums
+from fleetlens.llm.arrays import bounds_of, cuts, owners, ranges, row_sums
+
+# Long sequences are worked on in spans of this length, side by side. That changes no result.
+SPAN = 1024
+# The backward pass keeps a state distribution for about so many symbols.
+SYMBOLS_AT_ONCE = 1 << 18
 
 
 class Hmm(NamedTuple):
@@ -31,19 +36,77 @@ def log10_likelihoods(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> np
     """The exact likelihood of each sequence. Scaling at every step keeps any length in range."""
     order, steps = _by_time(bounds)
     scales = np.empty(len(symbols))
-    for step, _, scale in _forward(model, symbols[order], steps):
+    for step, _, scale in _forward(model, symbols[order], steps, model.initial[None, :]):
         scales[order[step]] = scale
     return row_sums(np.log10(scales), bounds)
 
 
 def expected_counts(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> Hmm:
-    """How often each start, transition and emission is expected to have been used."""
-    model = Hmm(*(part.astype(np.float32) for part in model))
+    """How often each start, transition and emission is expected to have been used.
+
+    Each span gets the forward vector from before it and the backward vector from after it, so the
+    counts are those of one pass over each whole sequence, in memory that does not grow with it.
+    """
+    model = Hmm(*(part.astype(np.float32, copy=False) for part in model))
+    spans = -(-np.diff(bounds) // SPAN)
+    edges = np.append(bounds[owners(spans)] + SPAN * ranges(0, spans), bounds[-1])
+    before, after = _edge_vectors(model, symbols, edges, spans)
+    totals = Hmm(*(np.zeros(part.shape, order="F") for part in model))
+    for first, last in cuts(np.diff(edges), SYMBOLS_AT_ONCE):
+        lot = symbols[edges[first] : edges[last]], edges[first : last + 1] - edges[first]
+        _add_counts(totals, model, *lot, before[first:last], after[first:last])
+    return totals
+
+
+def _edge_vectors(
+    model: Hmm, symbols: np.ndarray, edges: np.ndarray, spans: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each span, the forward vector before it, zero for a first one, and the backward after."""
+    shape = len(edges) - 1, len(model.initial)
+    before, after = np.zeros(shape, np.float32), np.ones(shape, np.float32)
+    chained = np.flatnonzero(np.repeat(spans > 1, spans))
+    through = dict(zip(chained.tolist(), _transfers(model, symbols, edges[chained], edges[chained + 1])))
+    later = np.flatnonzero(ranges(0, spans)).tolist()
+    for span in later:
+        entering = before[span - 1] @ model.transitions if before[span - 1].any() else model.initial
+        leaving = entering @ through[span - 1]
+        before[span] = leaving / leaving.sum()
+    for span in reversed(later):
+        rest = model.transitions @ through[span] @ after[span]
+        after[span - 1] = rest / rest.max()
+    return before, after
+
+
+def _transfers(model: Hmm, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Up to a factor, the probability of each span for every first and last state."""
+    longest_first, states = np.argsort(starts - ends, kind="stable"), len(model.initial)
+    starts, running = starts[longest_first], _running(ends - starts)
+    matrices = np.eye(states, dtype=np.float32) * model.emissions[symbols[starts], None, :]
+    for step, count in enumerate(running[1:].tolist(), start=1):
+        moved = (matrices[:count].reshape(-1, states) @ model.transitions).reshape(count, states, -1)
+        emitted = model.emissions.take(symbols[starts[:count] + step], axis=0)
+        emitted /= np.einsum("ij,ij->i", moved[:, 0], emitted)[:, None]
+        np.multiply(moved, emitted[:, None, :], out=matrices[:count])
+    return matrices[np.argsort(longest_first)].astype(np.float64)
+
+
+def _add_counts(
+    totals: Hmm,
+    model: Hmm,
+    symbols: np.ndarray,
+    bounds: np.ndarray,
+    before: np.ndarray,
+    after: np.ndarray,
+) -> None:
+    longest_first = np.argsort(-np.diff(bounds), kind="stable")
+    before, after = before[longest_first], after[longest_first]
     order, steps = _by_time(bounds)
     symbols, states = symbols[order].astype(np.intp), len(model.initial)
     posterior = np.empty((len(symbols), states), np.float32)
     scales = np.empty((len(symbols), 1), np.float32)
-    for step, forward, scale in _forward(model, symbols, steps):
+    is_first = ~before.any(axis=1)
+    entering = before @ model.transitions + np.outer(is_first, model.initial)
+    for step, forward, scale in _forward(model, symbols, steps, entering):
         posterior[step], scales[step, 0] = forward, scale
 
     by_state = np.empty((states, len(symbols)), np.float32)
@@ -51,15 +114,19 @@ def expected_counts(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> Hmm:
     for step in map(slice, steps[-2::-1], steps[::-1]):
         forward = posterior[step]
         transitions += forward[: len(ahead)].T @ ahead
-        backward = np.ones_like(forward)
+        backward, ending = np.empty_like(forward), slice(len(ahead), len(forward))
         np.matmul(ahead, model.transitions.T, out=backward[: len(ahead)])
+        if len(ahead) < len(forward):
+            weights = forward[ending] * after[ending]
+            backward[ending] = after[ending] / weights.sum(axis=1, keepdims=True)
         by_state[:, step] = (forward * backward).T
         ahead = model.emissions.take(symbols[step], axis=0)
         ahead *= backward
         ahead /= scales[step]
-    emissions = [np.bincount(symbols, weights, len(model.emissions)) for weights in by_state]
-    initial = by_state[:, : np.count_nonzero(np.diff(bounds))].sum(axis=1, dtype=np.float64)
-    return Hmm(initial, transitions * model.transitions, np.stack(emissions, axis=1))
+    for counts, weights in zip(totals.emissions.T, by_state):
+        counts += np.bincount(symbols, weights, len(counts))
+    totals.initial[:] += by_state[:, np.flatnonzero(is_first)].sum(axis=1, dtype=float)
+    totals.transitions[:] += (transitions + before.T @ ahead) * model.transitions
 
 
 def reestimated(counts: Hmm, symbol_prior: np.ndarray) -> Hmm:
@@ -76,16 +143,21 @@ def reestimated(counts: Hmm, symbol_prior: np.ndarray) -> Hmm:
 def _by_time(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order symbols by time step, longest sequence first: those still running are then a prefix."""
     lengths = np.diff(bounds)
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    running = _running(lengths)
     starts = bounds[:-1][np.argsort(-lengths, kind="stable")]
     return starts[ranges(0, running)] + owners(running), bounds_of(running)
 
 
+def _running(lengths: np.ndarray) -> np.ndarray:
+    """How many sequences have a symbol at each time step."""
+    return len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+
+
 def _forward(
-    model: Hmm, symbols: np.ndarray, steps: np.ndarray
+    model: Hmm, symbols: np.ndarray, steps: np.ndarray, expected: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Per step, the state distribution given the symbols so far, and the symbol's probability."""
-    expected, ones = model.initial[None, :], np.ones_like(model.initial)
+    ones = np.ones_like(model.initial)
     for step in map(slice, steps, steps[1:]):
         forward = model.emissions.take(symbols[step], axis=0)
         forward *= expected[: len(forward)]

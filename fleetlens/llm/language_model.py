@@ -27,8 +27,6 @@ from fleetlens.llm.arrays import (
     changes,
     from_binaries,
     in_slices,
-    owners,
-    ranges,
     row_sums,
 )
 from fleetlens.llm.frames import bounded_sample, text_beside_rest, unboxed
@@ -37,10 +35,8 @@ from fleetlens.llm.words import split_words
 from fleetlens.session import materialize
 from fleetlens.sources.tables import spread
 
-# Tasks look up the counts of at most this many words, 16 bytes each; a join finds the others.
+# Tasks look up the counts of this many words, or of those with emissions; a join finds the others.
 MAX_LISTED_WORDS = 1 << 19
-# Training treats a longer text as several sequences, which bounds what the backward pass keeps.
-TRAINING_SPAN = 512
 
 END, OTHER_WORD, FIRST_WORD = range(3)
 _PENDING_WORDS = 1 << 22
@@ -78,7 +74,7 @@ class LanguageModel:
 
         def forward(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in in_slices(batches, "symbols", 4 << 20):
-                symbols, bounds = from_binaries(batch["symbols"], np.uint16)
+                symbols, bounds = from_binaries(batch["symbols"], _symbol_type(len(hmm.emissions)))
                 added = {
                     "n_tokens": np.diff(bounds),
                     "n_other": row_sums(symbols == OTHER_WORD, bounds, np.int64),
@@ -115,22 +111,25 @@ def train_language_model(
     text_column: str = "text",
     *,
     states: int = 16,
-    max_words: int = 30_000,
+    max_words: int | None = 30_000,
     iterations: int = 3,
     warm_up_tokens: int = 200_000,
     seed: int = 0,
 ) -> LanguageModel:
     """Count all tokens of all rows, and re-estimate the model from them ``iterations`` times.
 
-    At most ``max_words`` words, each seen more than once, have emissions of their own. Only the
-    starting point of Baum-Welch comes from a sample, of at most ``warm_up_tokens``. A null text is
-    one end, repeated rows all count, and a table without rows gives a model that knows no token.
+    Texts are learned from whole, at any length. Of the words seen more than once, the commonest
+    ``max_words``, or all with None, have emissions of their own, which cost every task 500 bytes
+    each. The others share theirs and differ by their exact counts. Only the starting point of
+    Baum-Welch comes from a sample, of at most ``warm_up_tokens``. A null text is one end, repeated
+    rows all count, and a table without rows gives a model that knows no token.
     """
-    if not 0 <= max_words <= (1 << 16) - FIRST_WORD:
-        raise ValueError(f"max_words must lie between 0 and {(1 << 16) - FIRST_WORD}")
+    if max_words is not None and max_words < 0:
+        raise ValueError("max_words must not be negative")
     texts = spread(text_beside_rest(docs, text_column).drop("row"))
-    vocabulary = _count_words(texts)
-    emitted = min(max_words, np.count_nonzero(vocabulary.counts > 1))
+    most_listed = np.inf if max_words is None else max(max_words, MAX_LISTED_WORDS)
+    vocabulary = _count_words(texts, most_listed)
+    emitted = int(np.count_nonzero(vocabulary.counts[:max_words] > 1))
     sequences = materialize(_encoded(texts, vocabulary, emitted).select("symbols"))
 
     own = vocabulary.counts[:emitted]
@@ -142,13 +141,13 @@ def train_language_model(
     return LanguageModel(vocabulary, hmm)
 
 
-def _count_words(texts: DataFrame) -> Vocabulary:
+def _count_words(texts: DataFrame, most_listed: float) -> Vocabulary:
     partial_counts = texts.mapInArrow(_count_in_partition, "word long, count long")
     table = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     # N tokens have fewer than the square root of 2N different counts.
     spectrum = table.groupBy("count").agg(F.count("*").alias("words")).toArrow()
     counts, words = (c.to_numpy() for c in spectrum.sort_by([("count", "descending")]))
-    too_rare = int(counts[np.cumsum(words) > MAX_LISTED_WORDS].max(initial=0))
+    too_rare = int(counts[np.cumsum(words) > most_listed].max(initial=0))
     listed = table.where(F.col("count") > too_rare).toArrow()
     listed = listed.sort_by([("count", "descending"), ("word", "ascending")])
     ends = texts.count()
@@ -175,7 +174,7 @@ def _count_in_partition(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _encoded(texts: DataFrame, vocabulary: Vocabulary, emitted: int, *carried: str) -> DataFrame:
     """Each text as ``symbols``, with sums over its listed tokens and its unlisted words."""
-    listed, ends = vocabulary.words, vocabulary.ends
+    listed, ends, symbol_type = vocabulary.words, vocabulary.ends, _symbol_type(FIRST_WORD + emitted)
     # An unlisted word has the rank -1 and so meets the zero at the end.
     logs = np.append(np.log10(vocabulary.counts + 1), 0)
 
@@ -185,7 +184,7 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary, emitted: int, *carried: s
             hashes, bounds, _ = split_words(batch["text"])
             ranks, lengths = index.get_indexer(hashes.view(np.int64)), np.diff(bounds)
             is_other, word_logs = (ranks < 0) | (ranks >= emitted), logs[ranks]
-            words = np.where(is_other, OTHER_WORD, ranks + FIRST_WORD).astype(np.uint16)
+            words = np.where(is_other, OTHER_WORD, ranks + FIRST_WORD).astype(symbol_type)
             unlisted = row_sums(ranks < 0, bounds, np.int64)
             added = {
                 "symbols": as_binaries(np.insert(words, bounds[1:], END), bounds_of(lengths + 1)),
@@ -201,22 +200,22 @@ def _encoded(texts: DataFrame, vocabulary: Vocabulary, emitted: int, *carried: s
     return texts.mapInArrow(encode, ", ".join([*carried, own]))
 
 
-def _spans(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    symbols, bounds = from_binaries(sequences, np.uint16)
-    spans = -(-np.diff(bounds) // TRAINING_SPAN)
-    return symbols, np.append(bounds[owners(spans)] + TRAINING_SPAN * ranges(0, spans), bounds[-1])
+def _symbol_type(symbols: int) -> type:
+    return np.uint16 if symbols <= 1 << 16 else np.uint32
 
 
 def _starting_point(
     sequences: DataFrame, prior: np.ndarray, states: int, tokens: int, seed: int
 ) -> Hmm:
     """Break the symmetry between states on a sample, where many passes cost little."""
-    sample = bounded_sample(sequences, F.length("symbols"), max(tokens // 10, 1), 2 * tokens)
-    spans = _spans(sample["symbols"].combine_chunks())
+    kind = np.dtype(_symbol_type(len(prior)))
+    most_texts, most_bytes = max(tokens // 10, 1), tokens * kind.itemsize
+    sample = bounded_sample(sequences, F.length("symbols"), most_texts, most_bytes)
+    texts = from_binaries(sample["symbols"].combine_chunks(), kind)
     noise = np.random.default_rng(seed).exponential(10, (len(prior), states))
     hmm = reestimated(Hmm(np.ones(states), 10 * np.eye(states), noise * prior[:, None]), prior)
     for _ in range(_WARM_UP_PASSES):
-        hmm = reestimated(expected_counts(hmm, *spans), prior)
+        hmm = reestimated(expected_counts(hmm, *texts), prior)
     return hmm
 
 
@@ -240,8 +239,9 @@ def _corpus_counts(sequences: DataFrame, hmm: Hmm) -> Hmm:
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(blocks * _COUNTS_PER_ROW)
-        for batch in in_slices(batches, "symbols", 1 << 19):
-            counts = expected_counts(hmm, *_spans(batch["symbols"])).stacked()
+        for batch in in_slices(batches, "symbols", 4 << 20):
+            texts = from_binaries(batch["symbols"], _symbol_type(len(hmm.emissions)))
+            counts = expected_counts(hmm, *texts).stacked()
             totals[: counts.size] += counts.ravel()
         yield as_rows(totals.reshape(blocks, -1).astype(np.float32))
 

@@ -7,7 +7,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from fleetlens.llm import language_model
+from fleetlens.llm import hmm, language_model
 from fleetlens.llm.arrays import bounds_of
 from fleetlens.llm.hmm import Hmm, expected_counts, log10_likelihoods, reestimated
 from fleetlens.llm.language_model import train_language_model
@@ -39,6 +39,28 @@ def test_recursions_equal_the_sum_over_all_paths():
     assert expected_counts(model, *flat).stacked() == pytest.approx(counts.stacked(), rel=1e-5)
 
 
+@pytest.mark.parametrize("span", [1, 7, 1024])
+def test_spans_give_the_counts_of_one_pass_over_each_whole_text(monkeypatch, span):
+    chance = np.random.default_rng(2)
+    sticky = Hmm(chance.random(5), 1000 * np.eye(5), chance.random((9, 5)))
+    model, bounds = reestimated(sticky, np.zeros(9)), bounds_of([3, 5000, 0, 1024, 1025])
+    texts = chance.integers(9, size=bounds[-1]), bounds
+    monkeypatch.setattr(hmm, "SPAN", 5000)
+    uncut = expected_counts(model, *texts)
+    monkeypatch.setattr(hmm, "SPAN", span)
+    monkeypatch.setattr(hmm, "SYMBOLS_AT_ONCE", 2000)
+    assert expected_counts(model, *texts).stacked() == pytest.approx(uncut.stacked(), rel=1e-3)
+    assert [part.sum() for part in uncut] == pytest.approx([4, bounds[-1] - 4, bounds[-1]], rel=1e-4)
+
+
+def test_every_word_may_have_emissions_of_its_own(spark):
+    docs = table(spark, [(n, " ".join(2 * [f"w{n}.{k}" for k in range(100)])) for n in range(700)])
+    model = train_language_model(docs, states=1, max_words=None, iterations=1, warm_up_tokens=0)
+    assert len(model.hmm.emissions) == 70_002
+    scores = values(model.score(docs), "score")
+    assert scores == pytest.approx(700 * [-200 * math.log10(70_000)], rel=0.005)
+
+
 def test_passes_over_the_partitions_learn_word_order(spark):
     chance = random.Random(1)
     kinds = 5 * [("the", "a"), ("dog", "cat", "bird"), ("runs", "sleeps")]
