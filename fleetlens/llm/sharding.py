@@ -53,6 +53,7 @@ def shard_by_bytes(
     text_column: str = "text",
     row_overhead: int = 16,
     tolerance: float = 0.001,
+    group_tolerance: float = 0.01,
     part_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Add to every row its ``size``, its ``shard`` and its ``slot`` there, gapless from 0.
@@ -62,20 +63,22 @@ def shard_by_bytes(
     equal texts side by side, and still lets a very large group of them be divided.
 
     Each boundary lies within ``tolerance`` of a shard's size from its ideal place, or, where a
-    very long text is in the way, at the nearer end of that text. Repeated rows each get a slot, and
-    a null id is an id like any other. With fewer rows than shards, some shards are empty.
+    very long text is in the way, at the nearer end of that text. It also gives way to a group of
+    equal texts, by up to ``group_tolerance`` or half the longest text; only a group that is too
+    large for that is divided. Repeated rows each get a slot, and a null id is an id like any other.
+    With fewer rows than shards, some shards are empty.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     doc_id, text = id_and_text(id_column, text_column)
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + row_overhead
     keyed = boxed(docs, id=doc_id, key=_sort_key(doc_id, text), size=size)
-    split = _split(keyed, shards, tolerance, part_bytes)
+    split = _split(keyed, shards, tolerance, group_tolerance, part_bytes)
     if split.is_crowded:
         # Identical rows can be told apart only by numbering them, which a checkpoint makes final.
         numbered = _sort_key(F.monotonically_increasing_id(), text)
         keyed = materialize(boxed(docs, id=doc_id, key=numbered, size=size))
-        split = _split(keyed, shards, tolerance, part_bytes)
+        split = _split(keyed, shards, tolerance, group_tolerance, part_bytes)
     splitters, rows_below, per_shard, _ = split
     first_slots = rows_below - np.repeat(rows_below[::per_shard], per_shard)
 
@@ -112,8 +115,11 @@ def _histogram(keys: DataFrame, probes: np.ndarray) -> Histogram:
     return Histogram(lowest, highest, bounds_of(sizes), bounds_of(rows))
 
 
-def _split(keyed: DataFrame, shards: int, tolerance: float, part_bytes: int) -> Split:
+def _split(
+    keyed: DataFrame, shards: int, tolerance: float, group_tolerance: float, part_bytes: int
+) -> Split:
     keys = materialize(keyed.select("key", "size"))
+    longest = keys.agg(F.max("size")).first()[0] or 0
     histogram = _histogram(keys, np.empty(0, np.int64))
     total = int(histogram.bytes_below[-1])
     per_shard = max(1, min(math.ceil(total / shards / part_bytes), MAX_PARTS // shards))
@@ -122,16 +128,19 @@ def _split(keyed: DataFrame, shards: int, tolerance: float, part_bytes: int) ->
     targets, ends_shard = numbers * part_size, numbers % per_shard == 0
     allowed = part_size * np.where(ends_shard, tolerance * per_shard, _PART_TOLERANCE)
     quota = np.where(ends_shard, _PROBES_PER_SHARD, _PROBES_PER_PART)
+    leeway = max(group_tolerance * total / shards, longest / 2)
     while True:
         lowest, highest, below, rows_below = histogram
         above = np.searchsorted(below, targets)
         inside = np.maximum(above - 1, 0)
         nearest = np.where(targets - below[inside] <= below[above] - targets, inside, above)
-        missed = np.abs(below[nearest] - targets) > allowed
+        distance = np.abs(below[nearest] - targets)
+        gives_way = np.isin(inside, _whole_groups(histogram)) & (distance <= leeway)
+        missed = (distance > allowed) & ~gives_way
         wanted = np.bincount(inside[missed], quota[missed], len(lowest)).astype(int)
         boundaries = np.append(lowest, 1 << (_TEXT_BITS + _ID_BITS))
         finer = [
-            np.arange(highest[i], lowest[i], (lowest[i] - highest[i]) // wanted[i])
+            _probes_between(lowest[i], highest[i], wanted[i])
             for i in np.flatnonzero((wanted > 0) & (lowest < highest))
         ]
         if not finer:
@@ -139,3 +148,17 @@ def _split(keyed: DataFrame, shards: int, tolerance: float, part_bytes: int) ->
             return Split(boundaries[nearest], np.append(0, rows_below[nearest]), per_shard, crowded)
         probes = np.concatenate([boundaries[inside], boundaries[above], *finer])
         histogram = _histogram(keys, np.unique(probes))
+
+
+def _whole_groups(histogram: Histogram) -> np.ndarray:
+    """The intervals that hold all rows of one text and no other."""
+    first, last = histogram.lowest >> _ID_BITS, histogram.highest >> _ID_BITS
+    is_apart = np.append(-1, last) != np.append(first, -1)
+    return np.flatnonzero((first == last) & is_apart[:-1] & is_apart[1:])
+
+
+def _probes_between(lowest: int, highest: int, count: int) -> np.ndarray:
+    """Even steps through an interval; for as long as it holds several texts, only between them."""
+    bits = _ID_BITS if lowest >> _ID_BITS < highest >> _ID_BITS else 0
+    lowest, highest = lowest >> bits, highest >> bits
+    return np.arange(highest, lowest, (lowest - highest) // count) << bits

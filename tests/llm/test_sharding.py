@@ -1,7 +1,9 @@
 from collections import Counter, defaultdict
+from itertools import accumulate, groupby
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.llm.queries import document_shards
 from fleetlens.llm.sharding import shard_by_bytes
@@ -37,6 +39,17 @@ def test_rows_are_exchanged_once_and_placed_whatever_the_partitioning(spark, cap
     assert values(sharded, *columns) == values(shard_by_bytes(docs.repartition(7), 5), *columns)
 
 
+def test_boundaries_equal_those_of_sorted_prefix_sums_over_whole_groups(spark):
+    docs = table(spark, [(n, prose(n % 700, 1 + n % 7)) for n in range(2100)])
+    sharded = shard_by_bytes(docs, 9, tolerance=0, group_tolerance=0.02)
+    rows = sorted(records(sharded.withColumn("hash", F.xxhash64("text"))), key=lambda row: row["hash"] % 2**64)
+    groups = [list(group) for _, group in groupby(rows, lambda row: row["text"])]
+    below = [0, *accumulate(sum(row["size"] for row in group) for group in groups)]
+    cuts = [min(below, key=lambda size: abs(size - n * below[-1] / 9)) for n in range(1, 9)]
+    for before, group in zip(below, groups):
+        assert {row["shard"] for row in group} == {sum(cut <= before for cut in cuts)}
+
+
 def test_odd_rows_all_get_a_place(odd_docs, no_docs):
     rows = records(shard_by_bytes(odd_docs, 40))
     shard_sizes(rows)
