@@ -3,6 +3,9 @@
 A reading task is given a range of a file. It scans for the gzip magic, validates each candidate by
 inflating it and decoding its headers, and from the first true member on owns every record that
 starts inside its range. So one large archive is read by many tasks, without an index.
+
+Tasks seek in the files through Arrow. The session's mount tables are followed, but the store behind
+them must be one that Arrow can reach with the executors' own credentials.
 """
 
 import base64
@@ -92,7 +95,7 @@ def write_archives(
     groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     repeated = groups.agg(F.max("page_id").alias("response"), F.count("*").alias("count"))
     decided = join_groups(rows, repeated.where("count > 1").drop("count"), "digest", how="left")
-    write = partial(_write_partition, target.qualified(), f"{fetched_at:%Y-%m-%dT%H:%M:%SZ}", level)
+    write = partial(_write_partition, target.resolved(), f"{fetched_at:%Y-%m-%dT%H:%M:%SZ}", level)
     return materialize(decided.mapInArrow(write, "path string, records long"))
 
 
@@ -102,7 +105,8 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = 8 << 20)
     Size and digest, a hexadecimal SHA-1, are computed from the payload. A revisit has no payload
     and gives those of the one that it stands for. A damaged archive fails the job.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder)
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}")
+    files = reader.load(Folder(spark, folder).resolved())
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
     splits = files.where("length > 0").select("path", "length", F.explode(starts).alias("start"))
     splits = splits.withColumn("end", F.least(F.col("start") + split_bytes, "length"))

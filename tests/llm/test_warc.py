@@ -77,3 +77,8 @@ def test_odd_rows(spark, tmp_path):
         write_archives(pages, f"{tmp_path}/odd", NOON)
     write_archives(table(spark, [], PAGES), f"{tmp_path}/none", NOON)
     assert read_archives(spark, f"{tmp_path}/none").collect() == []
+
+
+def test_archives_are_written_and_read_behind_a_mount_table(spark, mounted):
+    write_archives(table(spark, [(1, "http://example.org/", "page")], PAGES), mounted, NOON)
+    assert values(read_archives(spark, mounted), "page_id", "payload") == [(1, b"page")]
