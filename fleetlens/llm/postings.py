@@ -10,11 +10,13 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,9 @@ from fleetlens.session import materialize, output_folder
 from fleetlens.sources.tables import spread
 
 SEGMENT_BYTES = 4 << 20
-# Search texts travel to the segments in blocks of about this size, one pass over the index each.
-QUERY_BLOCK_BYTES = 2 << 20
+# Search texts are broadcast in blocks of about this size, one pass over the index each. A task
+# looks for the texts of a block in lots, which keeps its working arrays small.
+QUERY_BLOCK_BYTES, QUERY_LOT_BYTES = 32 << 20, 2 << 20
 # A task checks about this many places at a time, however common the rarest words are.
 CANDIDATES_AT_ONCE = 1 << 20
 
@@ -92,8 +95,10 @@ class PositionalIndex:
         found = []
         for block in range(blocks):
             texts = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-            search = partial(_search_segments, texts, window, slop)
+            shared = items.sparkSession.sparkContext.broadcast(texts.combine_chunks())
+            search = partial(_search_segments, shared, window, slop)
             found.append(materialize(self.segments.mapInArrow(search, schema)))
+            shared.unpersist()
         return reduce(DataFrame.union, found)
 
 
@@ -104,7 +109,11 @@ def build_index(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> PositionalIndex:
-    """Store the postings of every word of every row in ``output``, which must not exist yet."""
+    """Store the postings of every word of every row in ``output``, which must not exist yet.
+
+    Texts of any length are indexed whole, and a null or empty one has no words. Every row is a
+    document, whether its id is unique, repeated or null. Other columns are ignored.
+    """
     key, (_, text) = document_key(id_column, text_column), id_and_text(id_column, text_column)
     texts = spread(docs.select(key.alias("document"), text))
     keys = texts.schema["document"].dataType.simpleString()
@@ -132,12 +141,12 @@ def _segments(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _search_segments(
-    items: pa.Table, window: int | None, slop: int, batches: Batches
+    items: Broadcast, window: int | None, slop: int, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    ids, texts = (column.combine_chunks() for column in items)
-    windows = _windows(texts, window)
+    texts = in_slices(items.value.to_batches(), "text", QUERY_LOT_BYTES)
+    lots = [(lot["item_id"], _windows(lot["text"], window)) for lot in texts]
     for batch in batches:
-        for row in range(len(batch)):
+        for row, (ids, windows) in product(range(len(batch)), lots):
             lists = (np.frombuffer(batch[k][row].as_buffer(), kind) for k, kind in _LISTS.items())
             bounds = bounds_of(batch["n_words"][row].values.to_numpy())
             spans = np.empty((3, 0), np.int64)

@@ -32,6 +32,7 @@ def words_hit(words: list[str], item: list[str], window: int | None, slop: int)
 def test_search_equals_a_scan_of_every_place(spark, tmp_path, monkeypatch, window, slop):
     monkeypatch.setattr(postings, "SEGMENT_BYTES", 150)
     monkeypatch.setattr(postings, "QUERY_BLOCK_BYTES", 200)
+    monkeypatch.setattr(postings, "QUERY_LOT_BYTES", 20)
     monkeypatch.setattr(postings, "CANDIDATES_AT_ONCE", 40)
     chance = random.Random(3)
     docs = [chance.choices("aaabbcde", k=chance.randrange(30)) for _ in range(80)]
