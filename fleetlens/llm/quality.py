@@ -40,7 +40,10 @@ class QualityModel:
     bias: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1 for each whole text. A null text scores as the empty one."""
+        """The probability of label 1 for each whole text, of any length.
+
+        A null text scores as the empty one, and equal texts score alike, whatever their rows.
+        """
         # The layer is linear, so it is applied to the table once instead of to every mean.
         margins = self.vectors @ (self.output[:, 1] - self.output[:, 0])
         offset = float(self.bias[1] - self.bias[0])

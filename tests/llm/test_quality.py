@@ -1,11 +1,15 @@
 import re
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.llm.quality import draw_examples, train_quality_model
+from fleetlens.llm.arrays import GOLDEN
+from fleetlens.llm.quality import BUCKET_BITS, QualityModel, draw_examples, train_quality_model
 from fleetlens.llm.queries import document_quality
+from fleetlens.llm.words import split_words
 from fleetlens.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, prose, table
 from tests.support.tables import records, stored_records, values
@@ -79,3 +83,23 @@ def test_odd_rows(spark, model, odd_docs, no_docs):
     assert no_docs.select(model.score("text")).collect() == []
     untrained = train_quality_model(table(spark, [], LABELLED))
     assert set(values(odd_docs.withColumn("score", untrained.score("text")), "score")) == {0.5}
+
+
+def test_scores_equal_a_softmax_over_the_mean_of_plainly_listed_features(spark):
+    chance, shift = np.random.default_rng(1), 64 - BUCKET_BITS
+    drawn = QualityModel(*(chance.normal(size=size) for size in ((1 << BUCKET_BITS, 3), (3, 2), 2)))
+
+    def plain_score(text: str) -> float:
+        words, data = split_words(pa.array([text]), fold_case=False).hashes.tolist(), f"{text}\n".encode()
+        buckets = 18 * [1, *(0 if word == last else word >> shift for last, word in zip([None, *words], words))]
+        for size in (2, 3, 4):
+            for gram in (data[start : start + size] for start in range(len(data))):
+                hashed = int.from_bytes(gram, "little") * int(GOLDEN) % 2**64
+                buckets.append(hashed >> shift if len(gram) == size else 2)
+        odds = np.exp(drawn.vectors[buckets].mean(axis=0) @ drawn.output + drawn.bias)
+        return odds[1] / odds.sum()
+
+    texts = ["", "a", "so so so", "École 📦\n\tnext line", prose(1, 300)]
+    scored = table(spark, enumerate(texts)).select("doc_id", drawn.score("text").alias("score"))
+    found = [score for _, score in values(scored, "doc_id", "score")]
+    assert found == pytest.approx(list(map(plain_score, texts)))
