@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.text import identifier
 from fleetlens.llm.arrays import Batches, in_groups
 from fleetlens.session import materialize, task_count
 
@@ -43,6 +44,19 @@ def join_groups(rows: DataFrame, groups: DataFrame, *key: str, how: str = "inner
     return salted_join(rows, groups, *key, how=how)
 
 
+def join_to_few(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """A left join with details of any size. If few rows have any, only those rows are shuffled.
+
+    The key must have a fixed width.
+    """
+    details = stored(details)
+    if details.count() > MAX_LOOKUP_ROWS:
+        return rows.join(details, key, "left")
+    keys = F.broadcast(details.select(key))
+    touched = rows.join(keys, key, "left_semi").join(details, key, "left")
+    return touched.unionByName(rows.join(keys, key, "left_anti"), allowMissingColumns=True)
+
+
 def salted_join(rows: DataFrame, groups: DataFrame, *key: str, how: str = "inner") -> DataFrame:
     """An inner or left join of any kind that divides the ``rows`` of a hot key among many tasks.
 
@@ -57,8 +71,9 @@ def salted_join(rows: DataFrame, groups: DataFrame, *key: str, how: str = "inner
         materialize(hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(*on, needed))
     )
     salts = F.coalesce("salts", F.lit(1))
-    # A row's partition divides even identical rows, and is the same when a lost task runs again.
-    own, every = F.spark_partition_id() % salts, F.explode(F.sequence(F.lit(0), salts - 1))
+    # A row's content divides the rows of one partition, and its partition divides identical rows.
+    own = F.when(salts > 1, F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), salts))
+    own, every = own.otherwise(0), F.explode(F.sequence(F.lit(0), salts - 1))
     divided = rows.join(hottest, on, "left").withColumn("salt", own).drop("salts")
     copied = groups.join(hottest, on, "left").withColumn("salt", every).drop("salts")
     return divided.join(copied, [*on, "salt"], how).drop("salt")
@@ -99,7 +114,7 @@ def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 def named(name: str) -> Column:
     """The column with exactly this name, dots included."""
-    return F.col(f"`{name.replace('`', '``')}`")
+    return F.col(identifier(name))
 
 
 def as_text(text_column: str) -> Column:
@@ -131,7 +146,7 @@ def unboxed(rows: DataFrame, added: dict[str, Column] | None = None) -> DataFram
     """The rows inside :func:`boxed` ones, with columns added or replaced."""
     row = F.col("row")
     for name, value in (added or {}).items():
-        row = row.withField(f"`{name.replace('`', '``')}`", value)
+        row = row.withField(identifier(name), value)
     return rows.select(row.alias("row")).select("row.*")
 
 

@@ -28,7 +28,15 @@ from fleetlens.llm.arrays import (
     ranges,
     row_sums,
 )
-from fleetlens.llm.frames import boxed, document_key, id_and_text, join_groups, unboxed
+from fleetlens.llm.frames import (
+    boxed,
+    document_key,
+    id_and_text,
+    join_groups,
+    join_to_few,
+    lookup,
+    unboxed,
+)
 from fleetlens.llm.words import joined, split_words
 from fleetlens.session import materialize
 from fleetlens.sources.tables import spread
@@ -94,6 +102,23 @@ def drop_repeated_lines(
     return unboxed(cleaned.where(is_unchanged | text.rlike(r"\S")), updated)
 
 
+def texts_before_deletion(
+    docs: DataFrame, originals: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Id and text of the originals of which a row of ``docs`` with their id keeps only some lines.
+
+    Rows without an id or a text match nothing. Only the hashes of lines are shuffled.
+    """
+    doc_id, text = id_and_text(id_column, text_column)
+    key, lines = document_key(id_column, text_column), F.transform(F.split(text, "\n"), lambda line: F.hash(line))
+    left = docs.select(doc_id, lines.alias("left")).dropna().distinct()
+    whole = originals.select(doc_id, key.alias("document"), lines.alias("lines")).dropna().distinct()
+    is_part = (F.size("left") < F.size("lines")) & (F.size(F.array_except("left", "lines")) == 0)
+    shortened = lookup(whole.join(left, "id").where(is_part).select("document").distinct())
+    texts = originals.select(key.alias("document"), doc_id, text).join(shortened, "document", "left_semi")
+    return texts.select("id", "text").toDF(id_column, text_column)
+
+
 def _cleaned(
     docs: DataFrame, id_column: str, text_column: str, min_lines: int, min_words: int
 ) -> DataFrame:
@@ -108,7 +133,7 @@ def _cleaned(
 
     numbers = F.flatten(F.collect_set(F.sequence("first", "last")))
     deletions = _later_runs(winnowed).groupBy("document").agg(numbers.alias("removed"))
-    marked = boxed(docs, document=key).join(materialize(deletions), "document", "left")
+    marked = join_to_few(boxed(docs, document=key), deletions, "document")
     original, removed = F.col("row")[text_column].cast("string"), F.col("removed")
     shortened = F.when(removed.isNull(), original).otherwise(_without(original, removed))
     return marked.withColumn("text", shortened)

@@ -5,8 +5,8 @@ verified on the whole signatures and then confirmed on the full shingle sets. Th
 are never listed:
 
 1. Texts with equal sets are reduced to one.
-2. The members of a bucket are compared with its first. That joins a group of near copies, however
-   large, in linear time and in many tasks.
+2. A bucket's first member is its pivot, and each text is compared with the pivot that it meets most
+   often. That joins a group of near copies, however large, with one comparison per member.
 3. If a bucket is still crowded, as when many texts share a template, the shingles that occur in
    only one component are counted. They prove that most texts link with no other; the remaining
    ones are compared with the most typical member.
@@ -98,16 +98,21 @@ def drop_near_duplicates(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
+    versions: DataFrame | None = None,
 ) -> DataFrame:
     """Keep, with all its columns, one row of each group that :func:`near_duplicates` finds.
 
     Of the rows that share the kept id, one with the greatest text stays. Rows without an id stay.
+    ``versions`` are further texts for some ids of ``docs``, such as earlier ones, which link too.
     """
-    found = near_duplicates(docs, scheme, id_column=id_column, text_column=text_column)
-    verdicts = found.toDF("id", "n_shingles", "component", "kept").where("id IS NOT NULL")
-    counted = verdicts.groupBy("id", "kept").count()
-    unusual = lookup(counted.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
     doc_id, text = id_and_text(id_column, text_column)
+    texts = docs.select(doc_id, text)
+    compared = texts if versions is None else texts.union(versions.select(doc_id, text))
+    found = near_duplicates(compared, scheme, id_column="id")
+    verdicts = found.where("id IS NOT NULL").select("id", "kept", F.lit(0).alias("rows"))
+    counted = verdicts.union(texts.select("id", F.lit(True), F.lit(1)).dropna()).groupBy("id")
+    counted = counted.agg(F.every("kept").alias("kept"), F.sum("rows").alias("rows"))
+    unusual = lookup(counted.where("NOT kept OR rows > 1").drop("rows"))
     rows = boxed(docs, id=doc_id, text=text)
     staying = rows.join(unusual, "id", "left_anti").select("row")
     if not unusual.where("kept").isEmpty():
@@ -153,15 +158,20 @@ def _links_to_pivots(members: DataFrame, candidates: DataFrame, scheme: MinHash)
         for batch in in_slices(batches, "text"):
             signatures = matrix_of(batch["signature"]), matrix_of(batch["pivot_signature"])
             pairs = batch.filter(scheme.verified(*signatures))
-            sets, pivots = (scheme.shingle_sets(pairs[name]) for name in ("text", "pivot_text"))
-            rows = np.arange(len(pairs))
-            linked = [scheme.confirmed(sets.of(row), pivots, rows[[row]])[0] for row in rows]
+            coded = pairs["pivot_text"].dictionary_encode()
+            sets, pivots = map(scheme.shingle_sets, (pairs["text"], coded.dictionary))
+            linked = [
+                scheme.confirmed(sets.of(row), pivots, pivot)[0]
+                for row, pivot in enumerate(coded.indices.to_numpy()[:, None])
+            ]
             yield pairs.select(["id", "pivot"]).filter(np.array(linked, bool))
 
-    pairs = members.where("id != pivot").select("id", "pivot").distinct()
+    meetings = members.where("id != pivot").groupBy("id", "pivot").count()
+    closest = F.min(F.struct(-F.col("count"), "pivot"))["pivot"].alias("pivot")
+    pairs = lookup(meetings.groupBy("id").agg(closest))
     pivots = candidates.toDF("pivot", "pivot_text", "pivot_signature")
     pivots = pivots.join(lookup(pairs.select("pivot").distinct()), "pivot", "left_semi")
-    both = salted_join(candidates.join(lookup(pairs), "id"), pivots, "pivot")
+    both = salted_join(candidates.join(pairs, "id"), pivots, "pivot")
     return both.mapInArrow(confirm, "id long, pivot long")
 
 

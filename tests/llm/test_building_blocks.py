@@ -86,6 +86,12 @@ def test_a_key_with_a_third_of_the_rows_is_divided_among_tasks(spark, skewed):
     assert per_task.total() == 4000 and max(per_task.values()) <= 1000
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_divided_too(spark, skewed):
+    rows = spark.range(0, 4000, 1, 1).withColumn("key", F.expr("id div 4000"))
+    joined = frames.join_groups(rows, spark.range(9).toDF("key"), "key")
+    assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) <= 1000
+
+
 @pytest.mark.parametrize("max_lookup_rows", [1, 10**6])
 def test_components_of_chains_stars_and_random_links(spark, monkeypatch, max_lookup_rows):
     monkeypatch.setattr(frames, "MAX_LOOKUP_ROWS", max_lookup_rows)
