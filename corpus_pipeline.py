@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-source tables. All but the last return the columns of the documents. The operators behind the stages
-say what becomes of null ids, null texts and repeated rows; a table without rows passes through.
+source tables. All but the last return the columns of the documents, whatever their names. Every
+stage works on whole texts of any length, and a table without rows passes through.
 """
 
 from collections.abc import Callable
@@ -11,11 +11,17 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.llm.decontamination import drop_contaminated
-from fleetlens.llm.line_dedup import drop_repeated_lines
+from fleetlens.llm.line_dedup import drop_repeated_lines, texts_before_deletion
 from fleetlens.llm.minhash import drop_near_duplicates
-from fleetlens.llm.queries import QUALITY_THRESHOLD, fit_quality_model, sequence_layout
+from fleetlens.llm.packing import assemble_sequences, pack_pieces
+from fleetlens.llm.queries import (
+    QUALITY_THRESHOLD,
+    SEQUENCE_TOKENS,
+    document_pieces,
+    fit_quality_model,
+)
 from fleetlens.llm.signatures import MinHash
-from fleetlens.session import output_folder
+from fleetlens.session import materialize, output_folder
 from fleetlens.sources.tables import read_table
 
 # Texts are long, so Spark's usual batch takes tens of megabytes on each side of a Python worker.
@@ -38,32 +44,52 @@ def in_small_batches(stage: Stage) -> Stage:
 
 @in_small_batches
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the source's labels, rejects."""
+    """Drop the documents that a classifier, trained on the source's labels, rejects.
+
+    Each row is judged by its text alone, a null one as empty; a score right at the threshold
+    passes. Without usable labels, all rows stay.
+    """
     return docs.where(fit_quality_model(spark, sf_dir).score("text") >= QUALITY_THRESHOLD)
 
 
 @in_small_batches
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, and drop the documents of which that leaves no word."""
+    """Delete repeated runs of lines, and drop the documents of which that leaves no word.
+
+    A run stays where the id is smallest, null being the largest. Null and empty texts stay, and
+    repeated rows are treated alike.
+    """
     return drop_repeated_lines(docs)
 
 
 @in_small_batches
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
-    return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8))
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Line dedup leaves of a near copy just what differs, so a document that has lost lines is also
+    compared as it was in the source. Of repeated rows one stays; null and empty texts, and rows
+    without an id, are near nothing.
+    """
+    earlier = materialize(texts_before_deletion(docs, read_table(spark, sf_dir, "documents")))
+    return drop_near_duplicates(docs, MinHash(shingle_words=5, threshold=0.8), versions=earlier)
 
 
 @in_small_batches
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is text of the source's benchmark."""
+    """Drop the documents of which a twentieth or more is text of the source's benchmark.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 @in_small_batches
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
-    return sequence_layout(docs)
+    """Every piece of every document, with its token ``ids`` and its place in a training sequence.
+
+    A null or empty text is one end token, and a repeated row is packed again.
+    """
+    return pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -76,9 +102,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written under ``output`` and read again."""
+    """Apply all stages to ``documents``; each result is written under ``output`` and read again.
+
+    Returns the packed pieces. ``sequences`` beside them holds one row per training sequence.
+    """
     folder, docs = output_folder(spark, output), read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    has_own_batch_size = spark.conf.get(BATCH_SETTING, None) is not None
+    try:
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
+    finally:
+        if not has_own_batch_size:
+            spark.conf.unset(BATCH_SETTING)
+    assemble_sequences(docs).write.parquet(f"{folder}/sequences")
     return docs

@@ -4,12 +4,22 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable
+from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 
-# What the markup says about a node, as bits.
-TEXT, PARAGRAPH, HEADING, TITLE, ARTICLE, MAIN, CONTENT_NAME, FURNITURE = (1 << n for n in range(8))
+from fleetlens.llm.cues import (
+    ANCHOR,
+    APPENDIX,
+    APPENDIX_HEADING,
+    HEADING,
+    INLINE,
+    TEXT,
+    cues_of,
+    words_of,
+)
 
 # Elements that neither start nor end a block of text.
 _INLINE = set(
@@ -17,23 +27,8 @@ _INLINE = set(
     html i img input ins kbd label link mark math meta mi mn mo nobr param picture q rp rt ruby s
     samp small source span strike strong sub sup time track tt u var wbr""".split()
 )
-_FURNITURE_TAGS = "aside audio button canvas dialog footer form header menu nav object select svg"
-_TAG_CUES = {
-    **dict.fromkeys(["p", "pre", "blockquote"], PARAGRAPH),
-    **dict.fromkeys(["h2", "h3", "h4", "h5", "h6"], HEADING),
-    **dict.fromkeys([*_FURNITURE_TAGS.split(), "template", "video"], FURNITURE),
-    "h1": HEADING | TITLE,
-    "article": ARTICLE,
-    "main": MAIN,
-}
-# Words by which a class, id or role commonly names the text of a page, or what surrounds it.
-_CONTENT_WORDS = set("article body content entry main post story text".split())
-_FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer header masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies search
-    share sidebar social sponsor sponsored subscribe toolbar""".split()
-)
+# Those of them that have no content, or whose attributes describe the whole page.
+_UNMARKING = set("area base body br col embed head html img input link meta param source track wbr".split())
 # Open elements that a start tag ends, beside the paragraph, which any block ends.
 _ENDS = {
     **dict.fromkeys(["dd", "dt"], ("dd", "dt")),
@@ -50,18 +45,24 @@ _MARKUP = re.compile(
     | <[!?/][^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SPACES = re.compile("  +")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{12})0*+([0-9]{0,8})[0-9]*+")
 
+# Where the cues stand among the numbers of a node.
+_CUES = 2
+
 
 class Forest(NamedTuple):
-    """The nodes of several pages, in page order. A page's root is its own parent."""
+    """The nodes of several pages, in page order. A page's root is its own parent.
+
+    A block of text is one leaf, or several with one number in ``blocks`` if parts of it have cues.
+    """
 
     parents: np.ndarray
     cues: np.ndarray
     chars: np.ndarray
     link_chars: np.ndarray
+    blocks: np.ndarray
     texts: list[str]
     levels: list[np.ndarray]
 
@@ -90,82 +91,139 @@ class Forest(NamedTuple):
         pages = self.pages()
         return np.bincount(pages, values)[pages]
 
+    def line(self, leaves: Iterable[int]) -> str:
+        """The text of some leaves of one block."""
+        return _SPACES.sub(" ", "".join(self.texts[leaf] for leaf in leaves)).strip()
+
     def joined(self, chosen: np.ndarray) -> list[str]:
-        """For each page, its chosen blocks of text, one per line."""
-        lines, pages = [[] for _ in self.levels[0]], self.pages()
-        for node in np.flatnonzero(chosen & self.has(TEXT)).tolist():
-            lines[pages[node]].append(self.texts[node])
-        return ["\n".join(page) for page in lines]
+        """For each page, its chosen text, one block per line."""
+        lines, leaves = [[] for _ in self.levels[0]], np.flatnonzero(chosen & self.has(TEXT))
+        places = dict(zip(leaves.tolist(), zip(self.pages()[leaves].tolist(), self.blocks[leaves].tolist())))
+        for (page, _), block in groupby(places, places.get):
+            lines[page].append(self.line(block))
+        return ["\n".join(filter(None, page)) for page in lines]
 
 
 def parse_pages(pages: Iterable[str | None]) -> Forest:
     nodes, texts = [], []
     for page in pages:
-        _parse(page or "", nodes, texts)
-    parents, depths, *rest = np.array(nodes, np.int64).reshape(-1, 5).T
+        _Reader(nodes, texts).read(page or "")
+    parents, depths, *rest = np.array(nodes, np.int64).reshape(-1, 6).T
     levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
     return Forest(parents, *rest, texts, levels)
 
 
-def _parse(page: str, nodes: list[tuple], texts: list[str]) -> None:
-    """Append parent, depth, cues, characters and characters in links for every node of a page."""
-    path, open_tags, pieces = [], Counter(), []
-    in_link, link_chars = False, 0
-
-    def add(cues: int, text: str = "") -> int:
-        parent = path[-1][1] if path else len(nodes)
-        nodes.append((parent, len(path), cues, len(text), min(link_chars, len(text))))
-        texts.append(text)
-        return len(nodes) - 1
+@dataclass(slots=True)
+class _Open:
+    """An open block element. ``appendix`` is the tag of a heading that has begun one inside it."""
+
+    tag: str
+    node: int
+    id_words: tuple[str, ...] = ()
+    appendix: str = ""
+
+
+class _Mark(NamedTuple):
+    """An open inline element with cues: how many of its tag, and how many blocks, are open too."""
+
+    tag: str
+    nesting: int
+    depth: int
+    cues: int
+
+
+class _Reader:
+    """Appends parent, depth, cues, characters, those in links and block for the nodes of a page."""
+
+    def __init__(self, nodes: list[list[int]], texts: list[str]):
+        self.nodes, self.texts = nodes, texts
+        self.path, self.marks, self.open_tags = [], [], Counter()
+        self.pieces, self.in_link, self.link_chars, self.block = [], False, 0, None
+        self.path.append(_Open("", self._add(0)))
+
+    def read(self, page: str) -> None:
+        page = _OVERLONG_REFERENCE.sub(r"&#0\1", page.removeprefix("\ufeff"))
+        # A last rule ends the last block.
+        tokens = iter([*_MARKUP.split(page), None, "", "hr", ""])
+        for data, _, is_end, tag, attributes in zip(*[tokens] * 5):
+            if data:
+                self.pieces.append(html.unescape(data))
+                self.link_chars += self.in_link * len(self.pieces[-1])
+            if tag is None:
+                continue
+            if (tag := tag.lower()) in _INLINE:
+                self._inline(tag, attributes, bool(is_end))
+                continue
+            self._flush(ends_block=True)
+            if not is_end:
+                self._open(tag, attributes)
+            while is_end and self.open_tags[tag] and self._close() != tag:
+                pass
 
-    def close() -> str:
-        tag, _ = path.pop()
-        open_tags[tag] -= 1
+    def _inline(self, tag: str, attributes: str, is_end: bool) -> None:
+        if tag == "br":
+            self.pieces.append(" ")
+        elif tag == "a":
+            self.in_link = not is_end and "href" in attributes.lower()
+        if tag in _UNMARKING:
+            return
+        if is_end and self.marks and self.marks[-1][:2] == (tag, self.open_tags[tag]):
+            self._flush()
+            self.marks.pop()
+        self.open_tags[tag] += -1 if is_end else 1
+        if not is_end and (cues := cues_of(tag, attributes)[0]):
+            self._flush()
+            self.marks.append(_Mark(tag, self.open_tags[tag], len(self.path), cues | self._marked()))
+
+    def _open(self, tag: str, attributes: str) -> None:
+        while self.path[-1].tag == "p" or self.path[-1].tag in _ENDS.get(tag, ()):
+            self._close()
+        if tag != "hr" and not attributes.endswith("/"):
+            cues, id_words = cues_of(tag, attributes)
+            if cues & HEADING and tag <= self.path[-1].appendix:
+                self.path[-1].appendix = ""
+            self.path.append(_Open(tag, self._add(cues), id_words))
+            self.open_tags[tag] += 1
+
+    def _close(self) -> str:
+        tag = self.path.pop().tag
+        self.open_tags[tag] -= 1
+        while self.marks and self.marks[-1].depth > len(self.path):
+            self.marks.pop()
         return tag
 
-    path.append(("", add(0)))
-    page = _OVERLONG_REFERENCE.sub(r"&#0\1", page.removeprefix("\ufeff"))
-    # A last rule ends the last block.
-    tokens = iter([*_MARKUP.split(page), None, "", "hr", ""])
-    for data, _, is_end, tag, attributes in zip(*[tokens] * 5):
-        if data:
-            pieces.append(html.unescape(data))
-            link_chars += in_link * len(pieces[-1])
-        if tag is None:
-            continue
-        if (tag := tag.lower()) in _INLINE:
-            if tag == "a":
-                in_link = not is_end and "href" in attributes.lower()
-            elif tag == "br":
-                pieces.append(" ")
-            continue
-        if pieces:
-            if text := " ".join("".join(pieces).split()):
-                add(TEXT, text)
-            pieces, link_chars = [], 0
-        if is_end:
-            while open_tags[tag] and close() != tag:
-                pass
-            continue
-        while path[-1][0] == "p" or path[-1][0] in _ENDS.get(tag, ()):
-            close()
-        if tag != "hr" and not attributes.endswith("/"):
-            path.append((tag, add(_cues(tag, attributes))))
-            open_tags[tag] += 1
-
-
-def _cues(tag: str, attributes: str) -> int:
-    cues = _TAG_CUES.get(tag, 0)
-    if not attributes:
-        return cues
-    given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading is made from its wording and says nothing about its role.
-    naming = ["class", "role"] + ["id"] * (not cues & HEADING)
-    words = {word.lower() for name in naming for word in _NAME_WORD.findall(given.get(name, ""))}
-    is_hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-    return (
-        cues
-        | MAIN * (given.get("role") == "main" or given.get("itemprop") == "articleBody")
-        | CONTENT_NAME * bool(words & _CONTENT_WORDS)
-        | FURNITURE * (is_hidden or bool(words & _FURNITURE_WORDS))
-    )
+    def _flush(self, ends_block: bool = False) -> None:
+        """Make a leaf of the text so far. Within a block, it keeps a space at either end."""
+        if self.pieces:
+            raw = "".join(self.pieces)
+            text = " ".join(raw.split())
+            if text and self.nodes[self.path[-1].node][_CUES] & HEADING:
+                self._note_heading(text)
+            if text or self.block is not None:
+                self.block = len(self.nodes) if self.block is None else self.block
+                spaced = " " * raw[:1].isspace() + text + " " * raw[-1:].isspace()
+                self._add(TEXT | INLINE * bool(self.marks) | self._marked(), spaced, len(text))
+            self.pieces, self.link_chars = [], 0
+        if ends_block:
+            self.block = None
+
+    def _note_heading(self, text: str) -> None:
+        holder, heading = self.path[-2:]
+        if heading.tag != "h1" and APPENDIX_HEADING.fullmatch(text):
+            holder.appendix = heading.tag
+            self.nodes[heading.node][_CUES] |= APPENDIX
+            return
+        for element in (holder, heading):
+            if element.id_words and element.id_words == words_of(text):
+                self.nodes[element.node][_CUES] |= ANCHOR
+
+    def _marked(self) -> int:
+        return self.marks[-1].cues if self.marks else 0
+
+    def _add(self, cues: int, text: str = "", chars: int = 0) -> int:
+        node = parent = len(self.nodes)
+        if self.path:
+            parent, cues = self.path[-1].node, cues | APPENDIX * bool(self.path[-1].appendix)
+        self.nodes.append([parent, len(self.path), cues, chars, min(self.link_chars, chars), self.block or 0])
+        self.texts.append(text)
+        return node

@@ -1,79 +1,91 @@
 """The main text of web pages, by a conditional random field over each page's tree of elements.
 
 Every node is in one of three states: the page's frame, its content, or furniture such as menus and
-comments. Node potentials weigh markup, length and link density; parent-child potentials tie each
-node to its parent. Sum-product messages, passed up and then down, give exact marginals, and the
-blocks of text that are more likely content than not are the main text.
+comments. A parent-child potential says, from the child's features, how likely it is to leave its
+parent's state. Each block of text adds evidence in proportion to its share of the page, so that no
+number of comments outweighs the cues above them. Sum-product messages, passed up and then down,
+give exact marginals, and the text that is more likely content than not is the main text.
 
 Training needs only pages and their main texts. Those fix the states of the leaves, and the states
-of all inner nodes are summed out.
+of all inner nodes are summed out. Nothing else is fixed: labels can overrule any cue.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.arrays import in_slices
-from fleetlens.llm.dom import (
-    ARTICLE,
-    CONTENT_NAME,
-    FURNITURE,
-    HEADING,
-    MAIN,
-    PARAGRAPH,
-    TEXT,
-    TITLE,
-    Forest,
-    parse_pages,
-)
+from fleetlens.llm.cues import INLINE, TEXT
+from fleetlens.llm.dom import Forest, parse_pages
 from fleetlens.llm.frames import bounded_sample, named
+from fleetlens.llm.node_features import node_features
 from fleetlens.sources.tables import spread
 
 IS_FRAME, IS_CONTENT, IS_FURNITURE = range(3)
 NEVER = -1e9
 
-# The features, each with how much it speaks for content before any training. The first three are
-# read from markup that many pages lack.
+# The columns of the weights: for the log odds that a child of the frame is furniture, that it is
+# content if it is not, and that a child of content is furniture, and for the evidence of text.
+SHED, ENTER, INTRUDE, EVIDENCE = range(4)
+# Before any training, the content is all that lies in the article or else in the densest prose.
 PRIOR_WEIGHTS = {
-    "in_landmark": 8.0,
-    "beside_landmark": -8.0,
-    "content_name": 2.0,
-    "prose_share": 2.0,
-    "link_share": -2.0,
-    "length": 0.5,
-    "paragraph": 0.5,
-    "heading": 0.5,
-    "text": 0.0,
+    ("any", SHED): -6.0,
+    ("any", ENTER): -4.0,
+    ("in_landmark", ENTER): 8.0,
+    ("in_core", ENTER): 8.0,
+    ("any", INTRUDE): -6.0,
 }
-_MARKUP_FEATURES = 3
-# Log potentials from a parent's state, in rows, to its child's. Furniture holds only furniture.
-PRIOR_TIES = np.array([[0.0, -1.0, -1.0], [-4.0, 0.0, -4.0], [NEVER, NEVER, 0.0]])
+_LONGEST_STEP = 3.0
 
 
 class _Evidence(NamedTuple):
-    """Per node: its features, and whether markup declares it furniture or article."""
+    """Per node: its features, its share of the page's text, and whether it is a mere wrapper."""
 
+    names: list[str]
     features: np.ndarray
-    is_furniture: np.ndarray
-    in_landmark: np.ndarray
+    shares: np.ndarray
+    is_wrapper: np.ndarray
+
+    @classmethod
+    def of(cls, forest: Forest) -> "_Evidence":
+        features, chars = node_features(forest), forest.below(forest.chars)
+        matrix = np.stack(list(features.values()), axis=1, dtype=float)
+        # However deeply a page nests elements that are all alike, they are one decision.
+        is_alike = (matrix == matrix[forest.parents]).all(axis=1) & (chars == chars[forest.parents])
+        is_wrapper = is_alike & (forest.parents != forest.parents[forest.parents])
+        shares = forest.chars / np.maximum(forest.on_page(forest.chars), 1)
+        return cls(list(features), matrix, shares, is_wrapper)
+
+    def potentials(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log potentials of each node's state, and of that state together with its parent's."""
+        scores = (self.features @ weights).T
+        no = -np.logaddexp(0, scores)
+        yes = scores + no
+        ties = np.full((len(self.shares), 3, 3), NEVER)
+        ties[:, IS_FRAME, IS_FRAME] = no[SHED] + no[ENTER]
+        ties[:, IS_FRAME, IS_CONTENT] = no[SHED] + yes[ENTER]
+        ties[:, IS_FRAME, IS_FURNITURE] = yes[SHED]
+        ties[:, IS_CONTENT, IS_CONTENT] = no[INTRUDE]
+        ties[:, IS_CONTENT, IS_FURNITURE] = yes[INTRUDE]
+        ties[:, IS_FURNITURE, IS_FURNITURE] = 0
+        ties[self.is_wrapper] = NEVER * (1 - np.eye(3))
+        return np.outer(scores[EVIDENCE] * self.shares, np.eye(3)[IS_CONTENT]), ties
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """Log potentials: ``weights`` for each feature and state, ``ties`` for parent and child."""
+    """A row of ``weights`` for each feature of a node."""
 
     weights: np.ndarray
-    ties: np.ndarray
 
     def content_marginals(self, forest: Forest) -> np.ndarray:
-        evidence = _evidence(forest)
-        potentials = evidence.features @ self.weights + _clamp(evidence.is_furniture, IS_FURNITURE)
-        return sum_product(forest, potentials, self.ties)[0][:, IS_CONTENT]
+        potentials, ties = _Evidence.of(forest).potentials(self.weights)
+        return sum_product(forest, _rooted(forest, potentials), ties)[0][:, IS_CONTENT]
 
 
 def extract_main_text(
@@ -86,30 +98,16 @@ def extract_main_text(
     or one without content, has the empty text. Rows are treated one by one, repeated or not.
     """
 
-    def main_texts(forest: Forest) -> list[str]:
-        return forest.joined(model.content_marginals(forest) > 0.5)
-
-    return spread(pages).withColumn(text_column, _per_page(main_texts, html_column))
-
-
-def label_by_landmarks(
-    pages: DataFrame, *, html_column: str = "html", max_pages: int = 400, max_bytes: int = 16 << 20
-) -> DataFrame:
-    """Training pages, ``html`` and ``text``, from a bounded sample where nobody has labelled any.
-
-    An author who marks the article of a page with ``article`` or ``main`` has labelled it. The text
-    of other pages is null.
-    """
-
-    def marked_texts(forest: Forest) -> list[str | None]:
-        evidence = _evidence(forest)
-        texts = forest.joined(evidence.in_landmark & ~forest.within(evidence.is_furniture))
-        return [text or None for text in texts]
+    @F.arrow_udf("string")
+    def main_text(markup: pa.Array) -> pa.Array:
+        texts = []
+        for part in in_slices([pa.record_batch({"html": markup})], "html"):
+            forest = parse_pages(part["html"].to_pylist())
+            texts += forest.joined(model.content_marginals(forest) > 0.5)
+        return pa.array(texts, pa.string())
 
-    markup = pages.select(F.make_valid_utf8(named(html_column).cast("string")).alias("html"))
-    sample = bounded_sample(markup, F.octet_length("html"), max_pages, max_bytes)
-    drawn = pages.sparkSession.createDataFrame(sample)
-    return drawn.withColumn("text", _per_page(marked_texts, "html"))
+    html = F.make_valid_utf8(named(html_column).cast("string"))
+    return spread(pages).withColumn(text_column, main_text(html))
 
 
 def train_content_model(
@@ -117,15 +115,14 @@ def train_content_model(
     *,
     html_column: str = "html",
     text_column: str = "text",
-    max_pages: int = 400,
+    max_pages: int = 1000,
     max_bytes: int = 32 << 20,
-    steps: int = 40,
-    learning_rate: float = 0.5,
+    steps: int = 25,
     prior_strength: float = 0.1,
 ) -> ContentModel:
     """Maximise the likelihood of the main texts of at most ``max_pages`` pages, drawn by hash.
 
-    Every page is also learned with its telling markup hidden, for the sake of pages that have none.
+    :func:`.example_pages` gives labelled pages, to which those of one's own sites can be added.
     Rows with a null page or text are ignored; without any others, the prior is the model.
     """
     page, text = (F.make_valid_utf8(named(c).cast("string")) for c in (html_column, text_column))
@@ -133,102 +130,84 @@ def train_content_model(
     size = F.octet_length("html") + F.octet_length("text")
     sample = bounded_sample(examples, size, max_pages, max_bytes)
     forest = parse_pages(sample["html"].to_pylist())
-    evidence = _evidence(forest)
-    lines = [set(text.split("\n")) for text in sample["text"].to_pylist()]
-    is_listed = np.array([t in lines[page] for t, page in zip(forest.texts, forest.pages())], bool)
-    is_content = forest.has(TEXT) & is_listed & ~forest.within(evidence.is_furniture)
-    labels = _clamp(is_content, IS_CONTENT)
-    labels[forest.has(TEXT) & ~is_content, IS_CONTENT] = NEVER
-
-    plain = evidence.features * (np.arange(len(PRIOR_WEIGHTS)) >= _MARKUP_FEATURES)
-    views = (evidence.features, _clamp(evidence.is_furniture, IS_FURNITURE)), (plain, 0)
-    prior = np.vstack([np.outer(list(PRIOR_WEIGHTS.values()), np.eye(3)[IS_CONTENT]), PRIOR_TIES])
-    parameters, squares = prior.copy(), np.full_like(prior, 1e-4)
-    weights, ties = np.split(parameters, [len(PRIOR_WEIGHTS)])
-    for _ in range(steps if lines else 0):
-        gradient = prior_strength * (prior - parameters)
-        for features, declared in views:
-            potentials = features @ weights + declared
-            nodes, edges = sum_product(forest, potentials + labels, ties)
-            free_nodes, free_edges = sum_product(forest, potentials, ties)
-            surplus = np.vstack([features.T @ (nodes - free_nodes), edges - free_edges])
-            gradient += surplus / len(lines)
-        squares += np.square(gradient)
-        parameters += learning_rate * gradient / np.sqrt(squares)
-    return ContentModel(weights, ties)
+    return _fitted(forest, _labels(forest, sample["text"].to_pylist()), steps, prior_strength)
 
 
 def sum_product(
     forest: Forest, potentials: np.ndarray, ties: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The marginals of every node, and the expected counts of parent-child pairs of states."""
-    upward = potentials.copy()
-    given_parent = np.empty((len(upward), *ties.shape))
+    """The marginals of every node's state, and of that state, in columns, with its parent's."""
+    upward, pairs = potentials.copy(), np.zeros_like(ties)
     for level in forest.levels[:0:-1]:
-        given_parent[level], message = _normalised(ties + upward[level, None, :])
+        pairs[level], message = _normalised(ties[level] + upward[level, None, :])
         np.add.at(upward, forest.parents[level], message)
-    marginals, pairs = np.empty_like(upward), np.zeros_like(ties)
+    marginals = np.empty_like(upward)
     marginals[forest.levels[0]], _ = _normalised(upward[forest.levels[0]])
     for level in forest.levels[1:]:
-        joint = marginals[forest.parents[level], :, None] * given_parent[level]
-        marginals[level] = joint.sum(axis=1)
-        pairs += joint.sum(axis=0)
+        pairs[level] *= marginals[forest.parents[level], :, None]
+        marginals[level] = pairs[level].sum(axis=1)
     return marginals, pairs
 
 
+def _fitted(forest: Forest, labels: np.ndarray, steps: int, prior_strength: float) -> ContentModel:
+    """Newton steps, one column at a time, on the surplus of labelled over free expectations."""
+    evidence = _Evidence.of(forest)
+    features, prior = evidence.features, np.zeros((len(evidence.names), 4))
+    for (name, column), weight in PRIOR_WEIGHTS.items():
+        prior[evidence.names.index(name), column] = weight
+    weights = prior.copy()
+    for _ in range(steps):
+        potentials, ties = evidence.potentials(weights)
+        potentials = _rooted(forest, potentials)
+        chances = 0.5 + 0.5 * np.tanh(features @ weights / 2)
+        (taken, offered), (free_taken, free_offered) = (
+            _choices(evidence, sum_product(forest, given, ties)[1])
+            for given in (potentials + labels, potentials)
+        )
+        surplus = taken - free_taken - (offered - free_offered) * chances
+        curvature = np.maximum(offered * chances * (1 - chances), np.abs(surplus) / 2)
+        curvature[:, EVIDENCE] = evidence.shares
+        gradient = features.T @ surplus + prior_strength * (prior - weights)
+        for column, bends in enumerate(curvature.T):
+            hessian = (features.T * bends) @ features + prior_strength * np.eye(len(prior))
+            step = np.linalg.solve(hessian, gradient[:, column])
+            weights[:, column] += step / max(np.abs(step).max() / _LONGEST_STEP, 1)
+    return ContentModel(weights)
+
+
+def _choices(evidence: _Evidence, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each node and column: how often its choice is expected to be taken, and to be open."""
+    frame, content = (pairs[:, state] * ~evidence.is_wrapper[:, None] for state in (IS_FRAME, IS_CONTENT))
+    counted = evidence.shares * pairs[:, :, IS_CONTENT].sum(axis=1)
+    taken = frame[:, IS_FURNITURE], frame[:, IS_CONTENT], content[:, IS_FURNITURE], counted
+    unshed = frame[:, IS_FRAME] + frame[:, IS_CONTENT]
+    offered = frame.sum(axis=1), unshed, content.sum(axis=1), evidence.shares
+    return np.stack(taken, axis=1), np.stack(offered, axis=1)
+
+
+def _labels(forest: Forest, texts: list[str]) -> np.ndarray:
+    """Potentials that hold a leaf to content if its block, or that without asides, is a line."""
+    lines, pages = [set(text.split("\n")) for text in texts], forest.pages()
+    labels, is_inline = np.zeros((len(pages), 3)), forest.has(INLINE)
+    labels[forest.has(TEXT), IS_CONTENT] = NEVER
+    for _, block in groupby(np.flatnonzero(forest.has(TEXT)).tolist(), forest.blocks.__getitem__):
+        whole = list(block)
+        for nodes in (whole, [node for node in whole if not is_inline[node]]):
+            if nodes and forest.line(nodes) in lines[pages[whole[0]]]:
+                labels[nodes] = NEVER * (np.arange(3) != IS_CONTENT)
+                break
+    return labels
+
+
+def _rooted(forest: Forest, potentials: np.ndarray) -> np.ndarray:
+    """The root of a page, which is no element, is its frame."""
+    potentials[forest.levels[0]] = NEVER * (np.arange(3) != IS_FRAME)
+    return potentials
+
+
 def _normalised(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities along the last axis, and the log of the sums that they were divided by."""
     top = logs.max(axis=-1, keepdims=True)
     scaled = np.exp(logs - top)
     total = scaled.sum(axis=-1, keepdims=True)
     return scaled / total, (top + np.log(total))[..., 0]
-
-
-def _clamp(nodes: np.ndarray, state: int) -> np.ndarray:
-    return NEVER * np.outer(nodes, np.arange(3) != state)
-
-
-def _evidence(forest: Forest) -> _Evidence:
-    has, below, on_page = forest.has, forest.below, forest.on_page
-    chars, is_titled = below(forest.chars), below(has(TITLE)) > 0
-    # A form or a "has-sidebar" element around the article is not furniture itself.
-    wraps_article = (below(has(MAIN) | has(ARTICLE) & is_titled) > 0) | (
-        is_titled & (below(has(PARAGRAPH)) > 1) & (2 * chars > on_page(forest.chars))
-    )
-    is_furniture = has(FURNITURE) & ~wraps_article
-    is_free = ~forest.within(is_furniture)
-    free_chars = forest.chars * is_free
-    page_chars = np.maximum(on_page(free_chars), 1)
-
-    # Articles without a title that hold little of the text are teasers.
-    articles = has(ARTICLE) & is_free
-    is_substantial = 4 * on_page(free_chars * forest.within(articles)) >= page_chars
-    landmarks = np.zeros_like(articles)
-    for choice in (articles & is_titled, articles & is_substantial, has(MAIN) & is_free):
-        landmarks |= choice & (on_page(landmarks) == 0)
-    in_landmark = forest.within(landmarks)
-
-    prose = np.bincount(forest.parents, below(free_chars) * has(PARAGRAPH | HEADING), len(chars))
-    features = {
-        "in_landmark": in_landmark,
-        "beside_landmark": ~in_landmark & (on_page(landmarks) > 0),
-        "content_name": has(CONTENT_NAME),
-        "prose_share": prose / page_chars,
-        "link_share": below(forest.link_chars) / np.maximum(chars, 1),
-        "length": has(TEXT) * np.clip(np.log1p(chars) - np.log(60), -2, 2),
-        "paragraph": has(PARAGRAPH),
-        "heading": has(HEADING),
-        "text": has(TEXT),
-    }
-    columns = [features[name] for name in PRIOR_WEIGHTS]
-    return _Evidence(np.stack(columns, axis=1), is_furniture, in_landmark)
-
-
-def _per_page(texts_of: Callable[[Forest], list], html_column: str) -> Column:
-    @F.arrow_udf("string")
-    def main_text(pages: pa.Array) -> pa.Array:
-        parts = in_slices([pa.record_batch({"html": pages})], "html")
-        forests = (parse_pages(part["html"].to_pylist()) for part in parts)
-        return pa.array([text for forest in forests for text in texts_of(forest)], pa.string())
-
-    return main_text(F.make_valid_utf8(named(html_column).cast("string")))

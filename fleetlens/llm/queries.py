@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from fleetlens.defaults import AS_OF
 from fleetlens.llm.decontamination import contamination
 from fleetlens.llm.embedding_dedup import embedding_near_duplicates
-from fleetlens.llm.extraction import extract_main_text, label_by_landmarks, train_content_model
+from fleetlens.llm.extraction import extract_main_text, train_content_model
 from fleetlens.llm.language_model import train_language_model
+from fleetlens.llm.layouts import example_pages
 from fleetlens.llm.line_dedup import remove_repeated_lines
 from fleetlens.llm.minhash import near_duplicates
 from fleetlens.llm.packing import pack_pieces
@@ -94,7 +95,8 @@ def packed_documents(
     spark: SparkSession, source: Source, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
-    return sequence_layout(_documents(spark, source), tokenizer_folder)
+    pieces = document_pieces(_documents(spark, source), tokenizer_folder)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def document_contamination(
@@ -114,9 +116,9 @@ def document_contamination(
 
 
 def page_texts(spark: SparkSession, source: Source) -> DataFrame:
-    """The main text of every page, by a model learned from the pages that mark their article."""
+    """The main text of every page, by a model learned from labelled pages in many layouts."""
     pages = read_table(spark, source, "pages").select("page_id", "url", "html")
-    extracted = extract_main_text(pages, train_content_model(label_by_landmarks(pages)))
+    extracted = extract_main_text(pages, train_content_model(example_pages(spark)))
     return extracted.drop("html").withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -139,15 +141,15 @@ def fit_quality_model(spark: SparkSession, source: Source) -> QualityModel:
     return train_quality_model(examples)
 
 
-def sequence_layout(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Tokenize and pack documents; a piece carries the checksum of its ids instead of the ids.
+def document_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The token ids of documents, in pieces that fit a training sequence.
 
     The folder of the tokenizer defaults to the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     texts = docs.select("doc_id", "text")
     pieces = token_pieces(texts, tokenizer, SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _documents(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,15 +5,11 @@ from itertools import product
 import numpy as np
 import pytest
 
+from fleetlens.llm import cues
 from fleetlens.llm.dom import parse_pages
-from fleetlens.llm.extraction import (
-    extract_main_text,
-    label_by_landmarks,
-    sum_product,
-    train_content_model,
-)
+from fleetlens.llm.extraction import extract_main_text, sum_product, train_content_model
+from fleetlens.llm.layouts import example_pages
 from fleetlens.llm.queries import page_texts
-from fleetlens.sources.tables import read_table
 from tests.llm.corpus import prose, table, with_clashing_columns
 from tests.support.tables import stored_records, values
 
@@ -57,6 +53,34 @@ LAYOUTS = {
         "x <p> &amp; uncut é📦 1 < 2!",
     ),
     "nothing but furniture": (f"<title>T</title><nav>{MENU}</nav><footer>{JUNK}</footer>", ""),
+    "an article whose class names a topic": (
+        f"<nav>{MENU}</nav><article class='post tag-social'>{BODY.replace('h1', 'h2')}</article>",
+        TEXT,
+    ),
+    "sections whose ids name topics": (
+        f"<article>{BODY}<section id=related-work><p>{JUNK}</section><div id=binary-search>"
+        "<h2>Halving</h2><p>Go on.</div><section id=cookies><h2>Cookies</h2><p>Bake.</section>",
+        f"{TEXT}\n{JUNK}\nHalving\nGo on.\nCookies\nBake.",
+    ),
+    "the article's own header": (
+        f"<header><h1>Site</h1>{MENU}</header><article><header><h1>Title</h1><p>Lead</p></header>"
+        f"<p>{ONE}</p></article>",
+        f"Title\nLead\n{ONE}",
+    ),
+    "names within tables and code": (
+        f"<article>{BODY}<table><tr class=header><th>Name<tr><td>Ada</table>"
+        "<pre>x = 1 <span class=comment># one</span></pre></article>",
+        f"{TEXT}\nName\nAda\nx = 1 # one",
+    ),
+    "furniture within a paragraph": (
+        f"<article>{BODY}<p>One <span class=ad>Buy <span>this</span> now</span> two"
+        "<a class=advert href=x>Sale</a>, <span hidden>x</span>three <i class=promo>open<p>Four",
+        f"{TEXT}\nOne two, three\nFour",
+    ),
+    "comments under a heading": (
+        f"<article>{BODY}<h2>3 Comments</h2>{3 * f'<h4>Ann</h4><p>{JUNK}</p>'}</article>", TEXT
+    ),
+    "a bare list of links": (f"<article>{MENU}{BODY}{MENU}</article>", TEXT),
 }
 
 
@@ -72,23 +96,23 @@ def texts_by(model, pages: list[str]) -> list[str]:
 
 
 @pytest.fixture(scope="module")
-def model(spark, sample_data):
-    return train_content_model(label_by_landmarks(read_table(spark, sample_data, "pages")))
+def model(spark):
+    return train_content_model(example_pages(spark))
 
 
 @pytest.fixture(scope="module")
 def untrained(spark):
-    return train_content_model(label_by_landmarks(table(spark, [], PAGES)))
+    return train_content_model(table(spark, [], LABELLED))
 
 
 def test_messages_give_the_marginals_of_all_labellings():
     forest, chance = parse_pages(["<div><p>a</p>b</div>", "c"]), np.random.default_rng(1)
     nodes = np.arange(len(forest.parents))
     children = nodes[forest.parents != nodes]
-    potentials, ties = chance.normal(size=(len(nodes), 3)), chance.normal(size=(3, 3))
+    potentials, ties = chance.normal(size=(len(nodes), 3)), chance.normal(size=(len(nodes), 3, 3))
     marginals, pairs = np.zeros_like(potentials), np.zeros_like(ties)
     for states in map(np.array, product(range(3), repeat=len(nodes))):
-        edges = states[forest.parents[children]], states[children]
+        edges = children, states[forest.parents[children]], states[children]
         weight = np.exp(potentials[nodes, states].sum() + ties[edges].sum())
         marginals[nodes, states] += weight
         np.add.at(pairs, edges, weight)
@@ -117,6 +141,28 @@ def test_layouts_that_the_sample_lacks(model, layout):
     assert texts_by(model, [page]) == [text]
 
 
+def test_training_beats_the_prior_and_a_rule_that_trusts_every_cue(spark, model, untrained):
+    def by_rule(pages: list[str]) -> list[str]:
+        forest = parse_pages(pages)
+        doubts = cues.HEADER | cues.BESIDE | cues.CONTROL | cues.HIDDEN | cues.FURNITURE_NAME
+        is_marked = forest.within(forest.has(cues.ARTICLE | cues.MAIN | cues.CONTENT_NAME))
+        return forest.joined(is_marked & ~forest.within(forest.has(doubts | cues.APPENDIX)))
+
+    for unseen in (LAYOUTS.values(), example_pages(spark, 200, seed=1).collect()):
+        pages, texts = map(list, zip(*unseen))
+        found = texts_by(model, pages), texts_by(untrained, pages), by_rule(pages)
+        trained, *others = np.mean(np.array(found, object) == texts, axis=1)
+        assert trained > 0.9 and trained > max(others) + 0.2
+
+
+def test_labels_overrule_any_cue(spark, model):
+    def page(seed):
+        return f"<main><p>{ONE}<aside class=ad>{prose(seed, 9)}</aside>", f"{ONE}\n{prose(seed, 9)}"
+
+    own, (unseen, text) = train_content_model(table(spark, map(page, range(30)), LABELLED)), page(99)
+    assert texts_by(own, [unseen]) == [text] != texts_by(model, [unseen])
+
+
 def test_labels_decide_what_is_content(spark, untrained):
     def page(seed):
         return f"<div><h2>{prose(-seed, 4)}</h2><p>{prose(seed, 40)}</div>", prose(seed, 40)
@@ -141,7 +187,7 @@ def test_odd_rows(spark, model):
         (7, f"<article>{BODY}" + 50_000 * "<script><!--", TEXT),
     ]
     pages = with_clashing_columns(table(spark, rows, "page_id long, html string, text string"))
-    for trained in (model, train_content_model(label_by_landmarks(pages), steps=2)):
+    for trained in (model, train_content_model(pages, steps=2)):
         found = extract_main_text(pages, trained)
         assert found.columns == pages.columns
         assert values(found, "page_id", "text") == [(page_id, text) for page_id, _, text in rows]

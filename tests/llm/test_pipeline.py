@@ -1,9 +1,12 @@
 """Every stage of the pipeline does its part and leaves clean documents alone."""
 
+import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import prose, table
+from tests.llm.test_packing import tokenizer_file
 from tests.support.tables import values
 
 LABELS, ITEMS = "doc_id long, quality int", "item_id long, text string"
@@ -21,6 +24,8 @@ def test_planted_documents_go_at_their_stage(spark, tmp_path):
         102: texts[0],
         103: texts[1] + " more",
         104: f"{prose(104, 80)} {item}",
+        105: prose(105, 400, 20),
+        106: f"{prose(105, 380, 20)}\n{prose(106, 20)}",
     }
     docs = table(spark, texts.items()).withColumn("n_chars", F.length("text").cast("long"))
     labels = table(spark, [(n, int(n < 40)) for n in range(5, 55)], LABELS)
@@ -28,12 +33,17 @@ def test_planted_documents_go_at_their_stage(spark, tmp_path):
     packed = corpus_pipeline.run(spark, source, str(tmp_path))
 
     left = set(texts)
-    for (name, _), gone in zip(corpus_pipeline.STAGES, (range(40, 60), [102], [103], [104])):
+    for (name, _), gone in zip(corpus_pipeline.STAGES, (range(40, 60), [102], [103, 106], [104])):
         kept, left = spark.read.parquet(f"{tmp_path}/{name}"), left - set(gone)
         assert (kept.dtypes, values(kept, "doc_id")) == (docs.dtypes, sorted(left))
     texts[101] = prose(101, 80)
     assert values(kept, *docs.columns) == [(n, texts[n], len(texts[n])) for n in sorted(left)]
     assert set(values(packed, "doc_id")) == left
+    sequences = values(spark.read.parquet(f"{tmp_path}/sequences"), "ids", "offsets")
+    pieces = (piece for ids, at in sequences for piece in np.split(np.frombuffer(ids, "<u4"), at[1:]))
+    decoded = Tokenizer.from_file(str(tokenizer_file())).decode_batch([piece[:-1].tolist() for piece in pieces])
+    assert sorted(decoded) == sorted(texts[n] for n in left)
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None
 
 
 def test_odd_rows_and_no_rows_pass_through(spark, odd_docs, no_docs, tmp_path):
@@ -45,3 +55,17 @@ def test_odd_rows_and_no_rows_pass_through(spark, odd_docs, no_docs, tmp_path):
     ).dtypes == odd_docs.dtypes
     assert values(packed.where("piece = 0"), "doc_id") == [None, -7, 1, 3, 4, 5, 6, 8, 2**63 - 1]
     assert corpus_pipeline.run(spark, {**source, "documents": no_docs}).collect() == []
+
+
+def test_a_trained_classifier_judges_odd_rows_by_their_text(spark, odd_docs, settings):
+    settings({corpus_pipeline.BATCH_SETTING: "1m"})
+    # The shouting texts are made-up junk.
+    texts = [prose(n, 40) if n < 30 else prose(n, 40).upper() for n in range(60)]
+    labels = table(spark, [(n, int(n < 30)) for n in range(60)], LABELS)
+    source = {"documents": table(spark, enumerate(texts)), "labels": labels}
+    kept = corpus_pipeline.filter_quality(spark, odd_docs, source)
+    assert kept.dtypes == odd_docs.dtypes
+    assert values(kept.where("doc_id IN (1, 2, 3, 8)"), "doc_id") == [1, 1, 2, 3, 3, 8]
+    assert kept.where("doc_id = 4").count() == kept.where("doc_id = 5").count()
+    shouting = odd_docs.where("doc_id IN (1, 2, 3, 8)").withColumn("text", F.upper("text"))
+    assert corpus_pipeline.filter_quality(spark, shouting, source).isEmpty()
