@@ -1,10 +1,11 @@
 """Deleting repeated runs of lines, found by winnowing (Schleimer et al., 2003) over line hashes.
 
 A *window* is a shortest run of lines that is long enough to be deleted. Its smallest line hash is
-its fingerprint, so two occurrences of any such run are certain to share one. Positions are joined
-on their fingerprints, and a shared position is extended backwards and forwards to the windows that
-chose it. Extensions are matched by their hash rather than pair by pair, so a line that occurs
-everywhere costs no more than its occurrences. Overlapping windows add up to the whole repeated run.
+its fingerprint, so two occurrences of any such run are certain to share one. Only the positions of
+fingerprints are joined. From each that has found a partner, the match is extended backwards and
+forwards along its document's line hashes. Extensions are compared by their hash rather than pair by
+pair, so a line that occurs everywhere costs no more than its occurrences. Those of neighbouring
+fingerprints overlap, and add up to the whole repeated run.
 """
 
 from collections.abc import Iterator
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 from fleetlens.llm.arrays import (
     GOLDEN,
     Batches,
+    as_binaries,
     as_lists,
     bounds_of,
     changes,
+    from_binaries,
     in_slices,
     mix,
     owners,
@@ -41,17 +44,33 @@ from fleetlens.llm.words import joined, split_words
 from fleetlens.session import materialize
 from fleetlens.sources.tables import spread
 
-_WINDOW_FIELDS = {"fingerprint": "long", "extension": "long", "first": "int", "last": "int"}
+# A line with words: its hash, its words, its number, and that of the last blank line after it.
+_LINE = np.dtype([("hash", "u8"), ("words", "i4"), ("number", "i4"), ("end", "i4")])
 
 
 class _Lines(NamedTuple):
-    """The lines with words: hash, words, text, line number, and that of the last blank after it."""
+    """The lines of several texts, the text of each, and how long a run must be to count."""
 
-    hashes: np.ndarray
-    words: np.ndarray
+    lines: np.ndarray
     texts: np.ndarray
-    numbers: np.ndarray
-    ends: np.ndarray
+    min_lines: int
+    min_words: int
+
+    def steps(self) -> range:
+        """How far apart two lines of a window may be."""
+        return range(min(self.min_lines, self.min_words))
+
+    def windows(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last line of the windows that grow from some lines, forwards or backwards."""
+        count, before = len(self.lines), bounds_of(self.lines["words"])
+        ahead = np.searchsorted(before, before[starts] + self.min_words) - 1
+        behind = np.searchsorted(before, before[ends + 1] - self.min_words, "right") - 1
+        first = np.concatenate([starts, np.maximum(behind, ends - self.min_lines + 1)])
+        last = np.concatenate([np.minimum(ahead, starts + self.min_lines - 1), ends])
+        codes = np.sort((first * count + last)[(first >= 0) & (last < count)])
+        first, last = np.divmod(codes[changes(codes)], max(count, 1))
+        in_one_text = self.texts[first] == self.texts[last]
+        return first[in_one_text], last[in_one_text]
 
 
 def remove_repeated_lines(
@@ -110,12 +129,13 @@ def texts_before_deletion(
     Rows without an id or a text match nothing. Only the hashes of lines are shuffled.
     """
     doc_id, text = id_and_text(id_column, text_column)
-    key, lines = document_key(id_column, text_column), F.transform(F.split(text, "\n"), lambda line: F.hash(line))
+    key = document_key(id_column, text_column).alias("document")
+    lines = F.transform(F.split(text, "\n"), lambda line: F.hash(line))
     left = docs.select(doc_id, lines.alias("left")).dropna().distinct()
-    whole = originals.select(doc_id, key.alias("document"), lines.alias("lines")).dropna().distinct()
+    whole = originals.select(doc_id, key, lines.alias("lines")).dropna().distinct()
     is_part = (F.size("left") < F.size("lines")) & (F.size(F.array_except("left", "lines")) == 0)
     shortened = lookup(whole.join(left, "id").where(is_part).select("document").distinct())
-    texts = originals.select(key.alias("document"), doc_id, text).join(shortened, "document", "left_semi")
+    texts = originals.select(key, doc_id, text).join(shortened, "document", "left_semi")
     return texts.select("id", "text").toDF(id_column, text_column)
 
 
@@ -127,29 +147,36 @@ def _cleaned(
         raise ValueError("min_lines and min_words must be at least 1")
     key, (_, text) = document_key(id_column, text_column), id_and_text(id_column, text_column)
     texts = spread(docs.select(key.alias("document"), text))
-    windows = ", ".join(f"{name} array<{kind}>" for name, kind in _WINDOW_FIELDS.items())
-    schema = f"{texts.select('document').schema.toDDL()}, selected array<long>, {windows}"
-    winnowed = materialize(texts.mapInArrow(partial(_winnow, min_lines, min_words), schema))
+    document, limits = texts.select("document").schema.toDDL(), (min_lines, min_words)
+    schema = f"{document}, lines binary, fingerprint array<long>, position array<int>"
+    winnowed = materialize(texts.mapInArrow(partial(_winnow, *limits), schema))
+    schema = f"{document}, extension long, first int, last int"
+    extended = materialize(_matched(winnowed).mapInArrow(partial(_extend, *limits), schema))
 
     numbers = F.flatten(F.collect_set(F.sequence("first", "last")))
-    deletions = _later_runs(winnowed).groupBy("document").agg(numbers.alias("removed"))
+    deletions = _later_runs(extended).groupBy("document").agg(numbers.alias("removed"))
     marked = join_to_few(boxed(docs, document=key), deletions, "document")
     original, removed = F.col("row")[text_column].cast("string"), F.col("removed")
     shortened = F.when(removed.isNull(), original).otherwise(_without(original, removed))
     return marked.withColumn("text", shortened)
 
 
-def _later_runs(winnowed: DataFrame) -> DataFrame:
-    """``document``, ``first`` and ``last`` line of each window that an earlier one equals."""
-    positions = winnowed.select(F.explode("selected").alias("fingerprint"))
+def _matched(winnowed: DataFrame) -> DataFrame:
+    """The ``lines`` of the documents that share a fingerprint, and the ``seeds`` where they do."""
+    positions = winnowed.select("document", F.inline(F.arrays_zip("fingerprint", "position")))
     shared = positions.groupBy("fingerprint").count().where("count > 1").drop("count")
-    windows = winnowed.select("document", F.inline(F.arrays_zip(*_WINDOW_FIELDS)))
-    extended = materialize(join_groups(windows, shared, "fingerprint", how="left_semi"))
+    matches = join_groups(positions, shared, "fingerprint", how="left_semi")
+    seeds = matches.groupBy("document").agg(F.collect_set("position").alias("seeds"))
+    return seeds.join(winnowed.groupBy("document").agg(F.first("lines").alias("lines")), "document")
 
-    place, match = F.struct("document", "first", "last"), ["fingerprint", "extension"]
-    groups = extended.groupBy(match).agg(F.min(place).alias("origin"), F.count("*").alias("count"))
+
+def _later_runs(extended: DataFrame) -> DataFrame:
+    """``document``, ``first`` and ``last`` line of each extension that an earlier one equals."""
+    place = F.struct("document", "first", "last")
+    figures = F.min(place).alias("origin"), F.count("*").alias("count")
+    groups = extended.groupBy("extension").agg(*figures)
     origins = groups.where("count > 1").drop("count")
-    later = join_groups(extended, origins, *match).where(place != F.col("origin"))
+    later = join_groups(extended, origins, "extension").where(place != F.col("origin"))
     # A run that overlaps its own first occurrence must leave that whole.
     free = F.when(F.col("document") == F.col("origin.document"), F.col("origin.last") + 1)
     return later.select("document", F.greatest("first", free).alias("first"), "last")
@@ -167,31 +194,51 @@ def _without(text: Column, numbers: Column) -> Column:
 
 
 def _winnow(min_lines: int, min_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each text's lines, and the position and hash of the rightmost minimum of every window."""
     for batch in in_slices(batches, "text"):
-        lines = _lines(batch["text"])
-        first, last = _windows(lines, min_lines, min_words)
-        chosen, extension = first, lines.hashes[first]
-        for step in range(1, min(min_lines, min_words)):
+        text = _Lines(*_lines(batch["text"]), min_lines, min_words)
+        hashes, every = text.lines["hash"].view(np.int64), np.arange(len(text.lines))
+        first, last = text.windows(every, every)
+        chosen = first
+        for step in text.steps():
             line = np.minimum(first + step, last)
-            chosen = np.where(lines.hashes[line] <= lines.hashes[chosen], line, chosen)
-            longer = mix(extension) + lines.hashes[line]
-            extension = np.where(first + step <= last, longer, extension)
-        selected, rows = np.flatnonzero(np.bincount(chosen)), np.arange(len(batch) + 1)
-        hashes, bounds = lines.hashes.view(np.int64), np.searchsorted(lines.texts[first], rows)
-        selected_bounds = np.searchsorted(lines.texts[selected], rows)
+            chosen = np.where(hashes[line] <= hashes[chosen], line, chosen)
+        selected = np.flatnonzero(np.bincount(chosen))
+        starts = np.searchsorted(text.texts, np.arange(len(batch) + 1))
+        positions, bounds = selected - starts[text.texts[selected]], selected.searchsorted(starts)
         yield pa.record_batch(
             {
                 "document": batch["document"],
-                "selected": as_lists(hashes[selected], selected_bounds),
-                "fingerprint": as_lists(hashes[chosen], bounds),
-                "extension": as_lists(extension.view(np.int64), bounds),
-                "first": as_lists(lines.numbers[first], bounds),
-                "last": as_lists(lines.ends[last], bounds),
+                "lines": as_binaries(text.lines.view(np.uint8), starts * _LINE.itemsize),
+                "fingerprint": as_lists(hashes[selected], bounds),
+                "position": as_lists(positions.astype(np.int32), bounds),
+            }
+        )
+
+
+def _extend(min_lines: int, min_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """From each seed, go any possible way back and then on forwards, and the other way round."""
+    for batch in in_slices(batches, "lines"):
+        lines, bounds = from_binaries(batch["lines"], _LINE)
+        text, listed = _Lines(lines, owners(np.diff(bounds)), min_lines, min_words), batch["seeds"]
+        seeds = listed.flatten().to_numpy() + bounds[owners(listed.value_lengths().to_numpy())]
+        starts, ends = (np.add.outer(seeds, way * np.array(text.steps())) for way in (-1, 1))
+        first, last = text.windows(starts[starts >= 0], ends[ends < len(lines)])
+        extension = np.zeros(len(first), np.uint64)
+        for step in text.steps():
+            longer = mix(extension) + lines["hash"][np.minimum(first + step, last)]
+            extension = np.where(first + step <= last, longer, extension)
+        yield pa.record_batch(
+            {
+                "document": batch["document"].take(text.texts[first]),
+                "extension": extension.view(np.int64),
+                "first": lines["number"][first],
+                "last": lines["end"][last],
             }
         )
 
 
-def _lines(texts: pa.Array) -> _Lines:
+def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, (data, text_bounds) = split_words(texts, fold_case=False), joined(texts)
     ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord("\n"))
     bounds = np.append(0, np.searchsorted(words.starts, ends))
@@ -200,18 +247,5 @@ def _lines(texts: pa.Array) -> _Lines:
     filled = np.flatnonzero(lengths)
     text, number = owners(per_text)[filled], ranges(0, per_text)[filled]
     following = np.minimum(number + np.diff(filled, append=len(lengths)), per_text[text])
-    return _Lines(hashes[filled], lengths[filled], text, *np.int32([number, following - 1]))
-
-
-def _windows(lines: _Lines, min_lines: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and last line of the shortest sufficient run from each line, and up to each line."""
-    count, before = len(lines.words), bounds_of(lines.words)
-    line = np.arange(count)
-    ahead = np.searchsorted(before, before[:-1] + min_words) - 1
-    behind = np.searchsorted(before, before[1:] - min_words, "right") - 1
-    first = np.concatenate([line, np.maximum(behind, line - min_lines + 1)])
-    last = np.concatenate([np.minimum(ahead, line + min_lines - 1), line])
-    codes = np.sort((first * count + last)[(first >= 0) & (last < count)])
-    first, last = np.divmod(codes[changes(codes)], max(count, 1))
-    in_one_text = lines.texts[first] == lines.texts[last]
-    return first[in_one_text], last[in_one_text]
+    fields = hashes[filled], lengths[filled], number, following - 1
+    return np.asarray(np.rec.fromarrays(fields, _LINE)), text
