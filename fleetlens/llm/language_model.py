@@ -29,7 +29,7 @@ from fleetlens.llm.arrays import (
     in_slices,
     row_sums,
 )
-from fleetlens.llm.frames import bounded_sample, text_beside_rest, unboxed
+from fleetlens.llm.frames import bounded_sample, salted_join, text_beside_rest, unboxed
 from fleetlens.llm.hmm import Hmm, expected_counts, log10_likelihoods, reestimated, unstacked
 from fleetlens.llm.words import split_words
 from fleetlens.session import materialize
@@ -87,7 +87,7 @@ class LanguageModel:
         scored = encoded.mapInArrow(forward, f"{encoded.drop('symbols').schema.toDDL()}, {own}")
         scored = materialize(scored.withColumn("number", F.monotonically_increasing_id()))
         unlisted = scored.select("number", F.explode("unlisted").alias("word"))
-        found = unlisted.join(vocabulary.table, "word").groupBy("number").agg(
+        found = salted_join(unlisted, vocabulary.table, "word").groupBy("number").agg(
             F.count("*").alias("n_found"), F.sum(F.log10(F.col("count") + 1)).alias("log_found")
         )
         joined = scored.drop("unlisted").join(found, "number", "left").fillna(0, found.columns[1:])
@@ -174,7 +174,8 @@ def _count_in_partition(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _encoded(texts: DataFrame, vocabulary: Vocabulary, emitted: int, *carried: str) -> DataFrame:
     """Each text as ``symbols``, with sums over its listed tokens and its unlisted words."""
-    listed, ends, symbol_type = vocabulary.words, vocabulary.ends, _symbol_type(FIRST_WORD + emitted)
+    listed, ends = vocabulary.words, vocabulary.ends
+    symbol_type = _symbol_type(FIRST_WORD + emitted)
     # An unlisted word has the rank -1 and so meets the zero at the end.
     logs = np.append(np.log10(vocabulary.counts + 1), 0)
 
