@@ -1,4 +1,4 @@
-"""What the markup of a node hints at. No hint decides anything: a model learns what each is worth."""
+"""What the markup of a node hints at. No hint decides: a model learns what each is worth."""
 
 import re
 
@@ -41,14 +41,16 @@ _LAYOUT_WORDS = _CONTENT_WORDS.union(
     _HEADER_WORDS,
     _FURNITURE_WORDS,
     """area articles bar block bottom box buttons container form icons inline inner item left link
-    links list page panel posts primary right section signup site slot top unit wrap wrapper""".split(),
+    links list page panel posts primary right section signup site slot top unit wrap
+    wrapper""".split(),
 )
 # Classes that begin like this give a topic or a state, as in "tag-social" or "has-sidebar".
 _QUALIFIERS = set("category has is no tag topic with".split())
 
 APPENDIX_HEADING = re.compile(
     r"""(?:(?:\d+|no|one)\s(?:comments?|responses?|repl(?:y|ies)|thoughts?)(?:\s(?:on|to)\s.*)?
-    | (?:readers?'?\s|user\s|all\s)?comments(?:\s\(?\d+\)?)? | (?:leave|post|add)\sa\s(?:reply|comment)
+    | (?:readers?'?\s|user\s|all\s)?comments(?:\s\(?\d+\)?)?
+    | (?:leave|post|add)\sa\s(?:reply|comment)
     | related\s(?:articles|posts|stories) | you\s(?:may|might)\salso\slike | share\sthis):?""",
     re.IGNORECASE | re.VERBOSE,
 )
@@ -70,7 +72,8 @@ def cues_of(tag: str, attributes: str) -> tuple[int, tuple[str, ...]]:
     given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes = f"{given.get('class', '')} {given.get('role', '')}".split()
     own_id = words_of(given.get("id", ""))
-    for words, mention in [*((words_of(name), CLASS_MENTION) for name in classes), (own_id, ID_MENTION)]:
+    names = [(words_of(name), CLASS_MENTION) for name in classes] + [(own_id, ID_MENTION)]
+    for words, mention in names:
         if words and words[0] not in _QUALIFIERS:
             cues |= CONTENT_NAME * _CONTENT_WORDS.issuperset(words)
             cues |= HEADER * (words[-1] in _HEADER_WORDS)

@@ -28,7 +28,9 @@ _INLINE = set(
     samp small source span strike strong sub sup time track tt u var wbr""".split()
 )
 # Those of them that have no content, or whose attributes describe the whole page.
-_UNMARKING = set("area base body br col embed head html img input link meta param source track wbr".split())
+_UNMARKING = set(
+    "area base body br col embed head html img input link meta param source track wbr".split()
+)
 # Open elements that a start tag ends, beside the paragraph, which any block ends.
 _ENDS = {
     **dict.fromkeys(["dd", "dt"], ("dd", "dt")),
@@ -55,7 +57,7 @@ _CUES = 2
 class Forest(NamedTuple):
     """The nodes of several pages, in page order. A page's root is its own parent.
 
-    A block of text is one leaf, or several with one number in ``blocks`` if parts of it have cues.
+    A block of text is one leaf, or several if parts of it have cues; ``blocks`` names the first.
     """
 
     parents: np.ndarray
@@ -98,9 +100,9 @@ class Forest(NamedTuple):
     def joined(self, chosen: np.ndarray) -> list[str]:
         """For each page, its chosen text, one block per line."""
         lines, leaves = [[] for _ in self.levels[0]], np.flatnonzero(chosen & self.has(TEXT))
-        places = dict(zip(leaves.tolist(), zip(self.pages()[leaves].tolist(), self.blocks[leaves].tolist())))
-        for (page, _), block in groupby(places, places.get):
-            lines[page].append(self.line(block))
+        pages, blocks = self.pages().tolist(), self.blocks.tolist()
+        for first, block in groupby(leaves.tolist(), blocks.__getitem__):
+            lines[pages[first]].append(self.line(block))
         return ["\n".join(filter(None, page)) for page in lines]
 
 
@@ -173,7 +175,8 @@ class _Reader:
         self.open_tags[tag] += -1 if is_end else 1
         if not is_end and (cues := cues_of(tag, attributes)[0]):
             self._flush()
-            self.marks.append(_Mark(tag, self.open_tags[tag], len(self.path), cues | self._marked()))
+            cues |= self._marked()
+            self.marks.append(_Mark(tag, self.open_tags[tag], len(self.path), cues))
 
     def _open(self, tag: str, attributes: str) -> None:
         while self.path[-1].tag == "p" or self.path[-1].tag in _ENDS.get(tag, ()):
@@ -224,6 +227,7 @@ class _Reader:
         node = parent = len(self.nodes)
         if self.path:
             parent, cues = self.path[-1].node, cues | APPENDIX * bool(self.path[-1].appendix)
-        self.nodes.append([parent, len(self.path), cues, chars, min(self.link_chars, chars), self.block or 0])
+        link_chars = min(self.link_chars, chars)
+        self.nodes.append([parent, len(self.path), cues, chars, link_chars, self.block or 0])
         self.texts.append(text)
         return node

@@ -177,7 +177,8 @@ def _fitted(forest: Forest, labels: np.ndarray, steps: int, prior_strength: floa
 
 def _choices(evidence: _Evidence, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each node and column: how often its choice is expected to be taken, and to be open."""
-    frame, content = (pairs[:, state] * ~evidence.is_wrapper[:, None] for state in (IS_FRAME, IS_CONTENT))
+    deciding = pairs * ~evidence.is_wrapper[:, None, None]
+    frame, content = deciding[:, IS_FRAME], deciding[:, IS_CONTENT]
     counted = evidence.shares * pairs[:, :, IS_CONTENT].sum(axis=1)
     taken = frame[:, IS_FURNITURE], frame[:, IS_CONTENT], content[:, IS_FURNITURE], counted
     unshed = frame[:, IS_FRAME] + frame[:, IS_CONTENT]

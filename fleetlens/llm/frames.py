@@ -72,8 +72,9 @@ def salted_join(rows: DataFrame, groups: DataFrame, *key: str, how: str = "inner
     )
     salts = F.coalesce("salts", F.lit(1))
     # A row's content divides the rows of one partition, and its partition divides identical rows.
-    own = F.when(salts > 1, F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), salts))
-    own, every = own.otherwise(0), F.explode(F.sequence(F.lit(0), salts - 1))
+    draw = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
+    own = F.when(salts > 1, F.pmod(draw, salts)).otherwise(0)
+    every = F.explode(F.sequence(F.lit(0), salts - 1))
     divided = rows.join(hottest, on, "left").withColumn("salt", own).drop("salts")
     copied = groups.join(hottest, on, "left").withColumn("salt", every).drop("salts")
     return divided.join(copied, [*on, "salt"], how).drop("salt")

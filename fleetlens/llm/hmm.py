@@ -65,8 +65,8 @@ def _edge_vectors(
     shape = len(edges) - 1, len(model.initial)
     before, after = np.zeros(shape, np.float32), np.ones(shape, np.float32)
     chained = np.flatnonzero(np.repeat(spans > 1, spans))
-    through = dict(zip(chained.tolist(), _transfers(model, symbols, edges[chained], edges[chained + 1])))
-    later = np.flatnonzero(ranges(0, spans)).tolist()
+    transfers = _transfers(model, symbols, edges[chained], edges[chained + 1])
+    through, later = dict(zip(chained, transfers)), np.flatnonzero(ranges(0, spans))
     for span in later:
         entering = before[span - 1] @ model.transitions if before[span - 1].any() else model.initial
         leaving = entering @ through[span - 1]
@@ -83,7 +83,7 @@ def _transfers(model: Hmm, symbols: np.ndarray, starts: np.ndarray, ends: np.nda
     starts, running = starts[longest_first], _running(ends - starts)
     matrices = np.eye(states, dtype=np.float32) * model.emissions[symbols[starts], None, :]
     for step, count in enumerate(running[1:].tolist(), start=1):
-        moved = (matrices[:count].reshape(-1, states) @ model.transitions).reshape(count, states, -1)
+        moved = np.tensordot(matrices[:count], model.transitions, 1)
         emitted = model.emissions.take(symbols[starts[:count] + step], axis=0)
         emitted /= np.einsum("ij,ij->i", moved[:, 0], emitted)[:, None]
         np.multiply(moved, emitted[:, None, :], out=matrices[:count])

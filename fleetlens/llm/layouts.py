@@ -16,7 +16,7 @@ _BOXES = """aside; nav; footer; form; dialog; div hidden; p style="display: none
     div class=cookie-notice; p class=sponsored; div id=sidebar; section class=newsletter;
     div role=alert; div class=x7-promo-tile; div class=sticky-advert; section class=comments-panel;
     div id=comments; table class=banner; button; template"""
-_ASIDES = 'span class=ad; a href=/ class=advert; span hidden; b style="display:none"; i class=my-promo'
+_ASIDES = "span class=ad; a href=/ class=advert; span hidden; b style=display:none; i class=my-ad"
 _EMPHASES = "b; em; a href=/; a href=/ class=external; span class=term; code; span id=search-trees"
 # Start tags around an article, from those that mark it to those that say nothing.
 _HOLDERS = """article; article; article class="post tag-social"; main; div role=main;
@@ -60,7 +60,7 @@ class _Page:
             lead = self._kept("p", 3, 25) if self._now_and_then(0.6) else ""
             opening = _element(self._one_of("header; div class=entry-header"), opening + lead)
         parts = [opening, self._paragraph(), self._paragraph()]
-        kinds = 3 * [self._paragraph] + [self._section, self._display, self._display, self._furniture]
+        kinds = 3 * [self._paragraph] + 2 * [self._display] + [self._section, self._furniture]
         parts += [self._chance.choice(kinds)() for _ in range(self._chance.randrange(9))]
         return "".join(parts) + self._sometimes(0.3, self._comments())
 
@@ -84,13 +84,14 @@ class _Page:
         kind = self._one_of("list; table; code; figure; quote; link; text; heading")
         if kind == "list":
             items = self._kept("li", 4, 9) + self._kept("li", 1, 3, "a href=/")
-            return _element(self._one_of("ul; ol"), items + self._some(lambda: self._kept("li", 1, 9), 3))
+            items += self._some(lambda: self._kept("li", 1, 9), 3)
+            return _element(self._one_of("ul; ol"), items)
         if kind == "table":
             top = _element(self._one_of("tr; tr class=header"), self._kept("th", 2, 4))
             cells = self._kept("td", 1, 4) + self._kept("td", 1, 3, self._one_of("b; a href=/"))
             return _element("table", top + _element(self._one_of("tr; tr; tr class=footer"), cells))
         if kind == "code":
-            return self._kept("pre", 2, 12, self._one_of("span class=comment; span class=hl-comment"))
+            return self._kept("pre", 2, 12, self._one_of("span class=comment; i class=hl-comment"))
         if kind == "figure":
             return _element("figure", "<img src=a.png>" + self._kept("figcaption", 2, 12))
         if kind == "quote":
@@ -107,7 +108,8 @@ class _Page:
         box = self._one_of(_BOXES)
         if box.startswith(("p ", "button")):
             return _element(box, self._words(1, 30))
-        return _element(box, self._chance.choice((self._prose(), self._words(1, 30), self._links())))
+        fillings = self._prose(), self._words(1, 30), self._links()
+        return _element(box, self._chance.choice(fillings))
 
     def _comments(self) -> str:
         tag = self._one_of("div; article; li; blockquote")
@@ -125,7 +127,7 @@ class _Page:
 
     def _bottom(self) -> str:
         comments = self._sometimes(0.2, _element("div", self._comments()))
-        imprint = _element(self._one_of("footer; div class=site-footer; div; p"), self._words(2, 14))
+        imprint = _element(self._one_of("footer; div id=footer; div; p"), self._words(2, 14))
         return comments + self._some(self._furniture, 2) + imprint
 
     def _links(self) -> str:
@@ -133,10 +135,11 @@ class _Page:
         if self._now_and_then(0.3):
             return _element("div", " | ".join(links))
         listed = _element("ul", "".join(f"<li>{link}" for link in links))
-        return _element("div", f"<h3>{self._words(1, 1)}</h3>{listed}") if len(links) > 4 else listed
+        return f"<div><h3>{self._words(1, 1)}</h3>{listed}</div>" if len(links) > 4 else listed
 
     def _teaser(self) -> str:
-        return f"<article><h3><a href=/>{self._words(2, 5)}</a></h3><p>{self._words(3, 9)}</article>"
+        title = _element("h3", _element("a href=/", self._words(2, 5)))
+        return _element("article", f"{title}<p>{self._words(3, 9)}")
 
     def _prose(self) -> str:
         paragraphs = (f"<p>{self._words(5, 40)}</p>" for _ in range(self._chance.randint(1, 2)))

@@ -30,7 +30,8 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     has, below, parents = forest.has, forest.below, forest.parents
     chars, is_titled = below(forest.chars), below(has(cues.TITLE)) > 0
     link_share = below(forest.link_chars) / np.maximum(chars, 1)
-    share, paragraphs = chars / np.maximum(forest.on_page(forest.chars), 1), below(has(cues.PARAGRAPH))
+    share = chars / np.maximum(forest.on_page(forest.chars), 1)
+    paragraphs = below(has(cues.PARAGRAPH))
     is_lead = has(cues.ARTICLE) & (is_titled | has(cues.CONTENT_NAME) | (share > 0.5))
     is_landmark = has(cues.MAIN) | is_lead
     is_whole = (share == 1) | is_titled & (share > 0.5)
@@ -87,7 +88,7 @@ def _landmarks(
 
 
 def _core(forest: Forest, prose: np.ndarray) -> np.ndarray:
-    """The element whose own paragraphs have most of a page's prose, or its parent with the title."""
+    """Each page's element with the most prose in paragraphs, or its parent with the title."""
     has, parents, below = forest.has, forest.parents, forest.below(prose)
     is_line = has(cues.PARAGRAPH | cues.HEADING)
     is_title = (below > 0) & has(cues.TITLE | cues.HEADER) & (forest.below(has(cues.TITLE)) > 0)

@@ -159,7 +159,8 @@ def test_labels_overrule_any_cue(spark, model):
     def page(seed):
         return f"<main><p>{ONE}<aside class=ad>{prose(seed, 9)}</aside>", f"{ONE}\n{prose(seed, 9)}"
 
-    own, (unseen, text) = train_content_model(table(spark, map(page, range(30)), LABELLED)), page(99)
+    own = train_content_model(table(spark, map(page, range(30)), LABELLED))
+    unseen, text = page(99)
     assert texts_by(own, [unseen]) == [text] != texts_by(model, [unseen])
 
 

@@ -50,7 +50,7 @@ def test_spans_give_the_counts_of_one_pass_over_each_whole_text(monkeypatch, spa
     monkeypatch.setattr(hmm, "SPAN", span)
     monkeypatch.setattr(hmm, "SYMBOLS_AT_ONCE", 2000)
     assert expected_counts(model, *texts).stacked() == pytest.approx(uncut.stacked(), rel=1e-3)
-    assert [part.sum() for part in uncut] == pytest.approx([4, bounds[-1] - 4, bounds[-1]], rel=1e-4)
+    assert [part.sum() for part in uncut] == pytest.approx([4, bounds[-1] - 4, bounds[-1]], 1e-4)
 
 
 def test_every_word_may_have_emissions_of_its_own(spark):

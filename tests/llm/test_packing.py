@@ -85,8 +85,8 @@ def test_small_plans_are_nearly_always_the_best_of_all_packings():
 def test_complements_beat_best_fit_where_short_pieces_are_scarce(mean, deviation):
     lengths = np.random.default_rng(0).normal(mean, deviation, 100_000).astype(int).clip(1, 2048)
     counts = np.bincount(lengths, minlength=2049)
-    ours, plain = (sum(each.sequences for each in plan(counts)) for plan in (plan_sequences, _best_fit))
-    assert ours < plain
+    ours, plain = plan_sequences(counts), _best_fit(counts)
+    assert sum(each.sequences for each in ours) < sum(each.sequences for each in plain)
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])

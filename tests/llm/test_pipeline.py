@@ -40,8 +40,12 @@ def test_planted_documents_go_at_their_stage(spark, tmp_path):
     assert values(kept, *docs.columns) == [(n, texts[n], len(texts[n])) for n in sorted(left)]
     assert set(values(packed, "doc_id")) == left
     sequences = values(spark.read.parquet(f"{tmp_path}/sequences"), "ids", "offsets")
-    pieces = (piece for ids, at in sequences for piece in np.split(np.frombuffer(ids, "<u4"), at[1:]))
-    decoded = Tokenizer.from_file(str(tokenizer_file())).decode_batch([piece[:-1].tolist() for piece in pieces])
+    pieces = [
+        piece[:-1].tolist()
+        for ids, offsets in sequences
+        for piece in np.split(np.frombuffer(ids, "<u4"), offsets[1:])
+    ]
+    decoded = Tokenizer.from_file(str(tokenizer_file())).decode_batch(pieces)
     assert sorted(decoded) == sorted(texts[n] for n in left)
     assert spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None
 

@@ -90,8 +90,9 @@ def test_scores_equal_a_softmax_over_the_mean_of_plainly_listed_features(spark):
     drawn = QualityModel(*(chance.normal(size=size) for size in ((1 << BUCKET_BITS, 3), (3, 2), 2)))
 
     def plain_score(text: str) -> float:
-        words, data = split_words(pa.array([text]), fold_case=False).hashes.tolist(), f"{text}\n".encode()
-        buckets = 18 * [1, *(0 if word == last else word >> shift for last, word in zip([None, *words], words))]
+        words = split_words(pa.array([text]), fold_case=False).hashes.tolist()
+        of_words = [0 if word == last else word >> shift for last, word in zip([0, *words], words)]
+        buckets, data = 18 * [1, *of_words], f"{text}\n".encode()
         for size in (2, 3, 4):
             for gram in (data[start : start + size] for start in range(len(data))):
                 hashed = int.from_bytes(gram, "little") * int(GOLDEN) % 2**64

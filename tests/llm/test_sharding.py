@@ -42,7 +42,8 @@ def test_rows_are_exchanged_once_and_placed_whatever_the_partitioning(spark, cap
 def test_boundaries_equal_those_of_sorted_prefix_sums_over_whole_groups(spark):
     docs = table(spark, [(n, prose(n % 700, 1 + n % 7)) for n in range(2100)])
     sharded = shard_by_bytes(docs, 9, tolerance=0, group_tolerance=0.02)
-    rows = sorted(records(sharded.withColumn("hash", F.xxhash64("text"))), key=lambda row: row["hash"] % 2**64)
+    rows = records(sharded.withColumn("hash", F.xxhash64("text")))
+    rows.sort(key=lambda row: row["hash"] % 2**64)
     groups = [list(group) for _, group in groupby(rows, lambda row: row["text"])]
     below = [0, *accumulate(sum(row["size"] for row in group) for group in groups)]
     cuts = [min(below, key=lambda size: abs(size - n * below[-1] / 9)) for n in range(1, 9)]
