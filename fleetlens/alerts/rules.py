@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from fleetlens.alerts import BINDING, CHECK
 from fleetlens.alerts.throttling import DEFAULT_HOURLY_LIMIT
 from fleetlens.functions.text import is_one_of, mentions
-from fleetlens.operators.updates import update_where
 from fleetlens.session import output_folder
-from fleetlens.sinks.tables import AppendTable, SnapshotTable
+from fleetlens.sinks.history import HistoryTable
+from fleetlens.sinks.tables import AppendTable
 from fleetlens.sources.inventory import inventory_list
 from fleetlens.sources.tables import Source
 
@@ -73,27 +73,31 @@ def alert_threshold_update(
 ) -> DataFrame:
     """Roll out the standard log-backup and blocking thresholds to the stored ``check_rules``.
 
-    Checks that the table does not hold yet are added first. ``changed`` marks the rules that now
-    differ from what their server has.
+    Checks that the table does not hold yet are added first, and only the files in which a rule
+    changes are written again. ``changed`` marks the rules that now differ from their server's.
     """
     on_servers = inventory_list(spark, source, "checks", "check_id", *_RULE)
-    table = SnapshotTable(spark, f"{output_folder(spark, output)}/check_rules")
-    if table.exists():
-        rules = table.read().union(on_servers.join(table.read(), CHECK, "left_anti"))
-    else:
-        rules = table.replace(on_servers)
+    path = f"{output_folder(spark, output)}/check_rules"
+    table = HistoryTable(spark, path, on_servers.schema.toDDL(), CHECK, position="server_id")
+    table.insert_missing(on_servers)
+    table.update(*_standard_thresholds())
     before = on_servers.select(*CHECK, F.struct(*_RULE).alias("before"))
     return (
-        table.replace(with_standard_thresholds(rules))
+        table.read()
         .join(before, CHECK, "left")
         .select(*CHECK, *_RULE, (~F.struct(*_RULE).eqNullSafe(F.col("before"))).alias("changed"))
     )
 
 
-def with_standard_thresholds(rules: DataFrame) -> DataFrame:
-    """The rules after both updates; where a check gets both, the blocking settings win."""
-    rules = update_where(rules, mentions("check_name", "Log Backup"), LOG_BACKUP_SETTINGS)
-    return update_where(rules, F.col("check_id") == BLOCKING_CHECK_ID, BLOCKING_SETTINGS)
+def _standard_thresholds() -> tuple[Column, dict[str, Column]]:
+    """Both updates as one; where a check gets both, the blocking settings win."""
+    is_log_backup = mentions("check_name", "Log Backup")
+    is_blocking, values = F.col("check_id") == BLOCKING_CHECK_ID, {}
+    updates = (is_log_backup, LOG_BACKUP_SETTINGS), (is_blocking, BLOCKING_SETTINGS)
+    for applies, settings in updates:
+        for name, value in settings.items():
+            values[name] = F.when(applies, value).otherwise(values.get(name, F.col(name)))
+    return is_log_backup | is_blocking, values
 
 
 def _is_about_backups() -> Column:

@@ -1,4 +1,4 @@
-"""File polls and backups as named tables, with a lasting view of daily sizes over both."""
+"""File polls and backups as named tables, with lasting views of sizes and growth."""
 
 import hashlib
 
@@ -11,13 +11,12 @@ from fleetlens.sinks.catalog import CatalogSchema
 from fleetlens.sources.schemas import FEED_KEYS
 from fleetlens.sources.tables import Source, read_table, require_declared_columns
 
-VIEW = "database_storage"
 # Both tables are bucketed and sorted by these columns, which also divide the largest server.
 DATABASE_DAY = ("server_id", "database_key", "storage_date")
 
 _DAY_COLUMNS = {"file_polls": "captured_at", "backup_sets": "backup_finish_date"}
 _KEY = ", ".join(DATABASE_DAY)
-_VIEW_QUERY = f"""
+_DATABASE_STORAGE = f"""
     WITH polls AS (
         SELECT {_KEY}, captured_at,
                sum(if(file_type = 'ROWS', size_pages, 0) / {PAGES_PER_MB}) AS data_mb,
@@ -25,7 +24,8 @@ _VIEW_QUERY = f"""
         FROM {{file_polls}}
         GROUP BY {_KEY}, captured_at
     ), sizes AS (
-        SELECT {_KEY}, max_by(data_mb, captured_at) AS data_mb, max_by(log_mb, captured_at) AS log_mb
+        SELECT {_KEY},
+               max_by(data_mb, captured_at) AS data_mb, max_by(log_mb, captured_at) AS log_mb
         FROM polls
         GROUP BY {_KEY}
     ), backups AS (
@@ -39,6 +39,21 @@ _VIEW_QUERY = f"""
            coalesce(backup_count, 0) AS backup_count, coalesce(backup_mb, 0) AS backup_mb
     FROM sizes FULL JOIN backups USING ({_KEY})
 """
+_FILE_GROWTH = f"""
+    WITH polls AS (
+        SELECT *, lead(struct(captured_at, size_pages)) OVER (
+            PARTITION BY server_id, database_id, file_id ORDER BY captured_at) AS later
+        FROM {{file_polls}}
+    )
+    SELECT server_id, database_id, file_id, captured_at AS poll_date, database_name, logical_name,
+           physical_name, size_pages / {PAGES_PER_MB} AS previous_mb,
+           later.size_pages / {PAGES_PER_MB} AS new_mb, new_mb - previous_mb AS growth_mb,
+           growth_mb > 0 AS is_growth, datediff(later.captured_at, captured_at) AS period_days,
+           (size_pages - used_pages) / {PAGES_PER_MB} AS free_mb,
+           try_divide(100 * free_mb, previous_mb) AS free_pct
+    FROM polls
+    WHERE later IS NOT NULL
+"""
 
 
 def storage_catalog_publish(
@@ -53,17 +68,19 @@ def storage_catalog_publish(
     The view ``<schema>.database_storage`` gives the size at a day's last poll beside the volume of
     that day's backups. Names of databases count in lower case. Both tables are bucketed by server,
     database and day, so the view needs no shuffle, and rows that are loaded later show in it.
+    ``<schema>.file_growth`` beside it is the lasting form of ``file_growth_view``.
 
     Without a name, the schema is called after its folder. ``buckets`` counts for new tables only
     and defaults to the session's shuffle partitions.
     """
     folder = output_folder(spark, output)
     name = schema or f"storage_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
-    catalog = CatalogSchema(spark, name, folder)
+    catalog, buckets = CatalogSchema(spark, name, folder), buckets or task_count(spark)
     for feed, time in _DAY_COLUMNS.items():
         require_declared_columns(spark, source, feed)
         place = {"database_key": F.lower("database_name"), "storage_date": F.col(time).cast("date")}
         rows = read_table(spark, source, feed).withColumns(place)
-        catalog.insert_missing(feed, rows, FEED_KEYS[feed], DATABASE_DAY, buckets or task_count(spark))
+        catalog.insert_missing(feed, rows, FEED_KEYS[feed], DATABASE_DAY, buckets)
     tables = {feed: catalog.qualified(feed) for feed in _DAY_COLUMNS}
-    return catalog.publish_view(VIEW, _VIEW_QUERY.format(**tables))
+    catalog.publish_view("file_growth", _FILE_GROWTH.format(**tables))
+    return catalog.publish_view("database_storage", _DATABASE_STORAGE.format(**tables))

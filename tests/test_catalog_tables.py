@@ -5,6 +5,7 @@ import pytest
 from fleetlens import cli
 from fleetlens.registry import equivalent_sql
 from fleetlens.sources.tables import catalog_source, read_table
+from fleetlens.storage.growth import file_growth_view
 from fleetlens.storage.publish import storage_catalog_publish
 from fleetlens.storage.space import file_space_usage
 from tests.support.compare import assert_same_rows, run_sql
@@ -24,6 +25,8 @@ def test_another_session_sees_later_loads_in_the_view_without_a_shuffle(
     assert_same_rows(view, run_sql(equivalent_sql(storage_catalog_publish), rough_data))
     plan = plans.leading_to(view)
     assert "Join" in plan and "Exchange" not in plan
+    growth = spark.newSession().table("loaded_twice.file_growth")
+    assert_same_rows(growth, run_sql(equivalent_sql(file_growth_view), rough_data))
 
 
 def test_reports_read_the_tables_by_name(spark, sample_data, tmp_path, monkeypatch, capsys):
@@ -37,7 +40,7 @@ def test_reports_read_the_tables_by_name(spark, sample_data, tmp_path, monkeypat
         storage_catalog_publish(spark, sample_data, tmp_path / "elsewhere", "by_name")
 
 
-def test_a_catalog_that_lacks_the_tables_takes_over_their_files(spark, source, sample_data, mounted):
+def test_a_new_catalog_takes_over_the_files_of_the_tables(spark, source, sample_data, mounted):
     storage_catalog_publish(spark, sample_data, mounted, "first_name", buckets=3)
     view = storage_catalog_publish(spark, source, mounted, "second_name", buckets=5)
     assert_same_rows(view, run_sql(equivalent_sql(storage_catalog_publish), sample_data))
