@@ -63,7 +63,7 @@ def reached_from(starts: DataFrame, links: DataFrame) -> DataFrame:
     """
     ranked = materialize(links.toDF("parent", "node", "rank").where("parent != node"))
     links = ranked.drop("rank")
-    known = frontier = materialize(starts.toDF("node").dropna().distinct())
+    known = frontier = _stored_for_union(starts.toDF("node").dropna().distinct())
     passes, tasks = 0, task_count(starts.sparkSession)
     while width := frontier.count():
         parents = frontier.toDF("parent")
@@ -75,18 +75,23 @@ def reached_from(starts: DataFrame, links: DataFrame) -> DataFrame:
         if 0 <= passes - PASSES_WITHOUT_SHORTCUTS < _DOUBLINGS:
             further = stride.select(F.col("node").alias("via"), "parent")
             stride = stride.withColumnRenamed("parent", "via").join(further, "via")
-            stride = materialize(stride.select("parent", "node").where("parent != node"))
+            stride = _stored_for_union(stride.select("parent", "node").where("parent != node"))
             links = links.union(stride)
             found = found.union(stride.join(known.toDF("parent"), "parent"))
-        seen = found.select("node", F.lit(True).alias("is_new")).union(known.select("*", F.lit(False)))
+        seen = found.selectExpr("node", "true AS is_new").union(known.selectExpr("node", "false"))
         new = seen.groupBy("node").agg(F.every("is_new").alias("is_new")).where("is_new")
-        frontier = materialize(new.select("node"))
+        frontier = _stored_for_union(new.select("node"))
         known = known.union(frontier)
         if passes % _PASSES_PER_TABLE == 0:
-            known = materialize(known.coalesce(tasks))
+            known = _stored_for_union(known.coalesce(tasks))
     return known
 
 
+def _stored_for_union(rows: DataFrame) -> DataFrame:
+    """A checkpoint may keep constraints on columns that it lacks, which a projection drops."""
+    return materialize(rows.withColumn("_spare", F.lit(True))).drop("_spare")
+
+
 def reachable_pairs(links: DataFrame, scope: Sequence[str], start: str, end: str) -> DataFrame:
     """Every pair of different nodes joined by a path, with the fewest links needed as ``depth``.
 
