@@ -53,7 +53,8 @@ def column_statistics(table: DataFrame) -> DataFrame:
     """
     cells = F.inline(F.array(*(_cell(place, field) for place, field in enumerate(table.schema))))
     counted = spread(table).select(cells).groupBy("place", *_SLOTS).count()
-    places = table.sparkSession.range(0, len(table.columns), 1, 1).select(F.col("id").cast("int").alias("place"))
+    places = table.sparkSession.range(0, len(table.columns), 1, 1).selectExpr("int(id) AS place")
+    ends = (end(kind).alias(f"{end.__name__}_{kind}") for kind in _ENDS for end in (F.min, F.max))
     is_null = reduce(lambda one, other: one & other, map(F.isnull, _SLOTS))
     distinct = F.count_if(~is_null)
     return (
@@ -64,7 +65,7 @@ def column_statistics(table: DataFrame) -> DataFrame:
             F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
             distinct.alias("distinct_count"),
             ratio(1, distinct).alias("density"),
-            *(end(kind).alias(f"{end.__name__}_{kind}") for kind in _ENDS for end in (F.min, F.max)),
+            *ends,
         )
     )
 

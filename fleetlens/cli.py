@@ -70,7 +70,8 @@ def build_parser() -> argparse.ArgumentParser:
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
         )
         tables = f"folder with the exported tables, or {CATALOG_PREFIX}<schema>"
-        command.add_argument("--source", required=True, help=tables if name in REPORTS else "raw files")
+        source = tables if name in REPORTS else "path of the raw files"
+        command.add_argument("--source", required=True, help=source)
         command.add_argument("--run-log", help="folder in which to note every batch of a stream")
         command.add_argument("--save", help="new folder for the result; without it, it is shown")
         command.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))

@@ -97,7 +97,8 @@ def identifier(name: str) -> str:
 def exact_text(*values: ColumnLike) -> Column:
     """A text for values of any type that differs whenever they do."""
     time = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-    return F.to_json(F.struct(*values), {"timestampFormat": f"{time}XXX", "timestampNTZFormat": time})
+    formats = {"timestampFormat": f"{time}XXX", "timestampNTZFormat": time}
+    return F.to_json(F.struct(*values), formats)
 
 
 def file_name_of(path: ColumnLike) -> Column:

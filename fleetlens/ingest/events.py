@@ -74,7 +74,7 @@ def _as_records(events: DataFrame) -> DataFrame:
         .select(
             F.xxhash64("path", "offset", "text").alias("record_id"),
             "server_id",
-            F.greatest(F.col("file_date").cast("timestamp_ntz"), "event_time").alias("collected_at"),
+            F.greatest(file_date.cast("timestamp_ntz"), "event_time").alias("collected_at"),
             F.lit("event_file").alias("target_name"),
             F.coalesce(name, F.lit("")).alias("record_name"),
             F.lit(None).cast("bigint").alias("ms_ticks"),

@@ -44,7 +44,8 @@ def feed_load_run_log(spark: SparkSession, source: Source, output: str | None =
     folder = output_folder(spark, output)
     log = RunLog(spark, f"{folder}/run_log")
     side_by_side(spark, partial(_load, source, folder, log), FEED_KEYS)
-    return log.this_run().select(F.col("step").alias("feed_name"), "status", *COUNTS, "error_message")
+    entries = log.this_run().withColumnRenamed("step", "feed_name")
+    return entries.select("feed_name", "status", *COUNTS, "error_message")
 
 
 def stored_feeds(spark: SparkSession, output: str) -> dict[str, DataFrame]:
@@ -96,7 +97,7 @@ def _reason(feed: str) -> Column:
         # The usual layout is proved sound in the JVM, and only other payloads reach a parser.
         payload = F.col("payload")
         doubtful = F.when(payload.rlike(rf"\A{COMPACT_EVENT}\z"), "<event/>").otherwise(payload)
-        return F.when(F.isnull(payload), "no payload").when(~is_well_formed(doubtful), "malformed XML")
+        return F.when(payload.isNull(), "no payload").when(~is_well_formed(doubtful), "malformed")
     if feed == "backup_sets":
         start, finish = F.col("backup_start_date"), F.col("backup_finish_date")
         return (
@@ -116,8 +117,9 @@ def _reason(feed: str) -> Column:
 
 
 def _feed_table(spark: SparkSession, folder: str, feed: str) -> HistoryTable:
-    key, is_daily = FEED_KEYS[feed], feed in DAY_COLUMNS
-    partition, fields = (CELL, CELL_FIELDS) if is_daily else ([SERVER_GROUP], f"{SERVER_GROUP} bigint")
+    key, partition, fields = FEED_KEYS[feed], CELL, CELL_FIELDS
+    if feed not in DAY_COLUMNS:
+        partition, fields = [SERVER_GROUP], f"{SERVER_GROUP} bigint"
     position = tick("second", "captured_at") if "captured_at" in key else key[-1]
     schema = f"{SCHEMAS[feed]}, {fields}"
     return HistoryTable(spark, f"{folder}/feeds/{feed}", schema, key, partition, position)

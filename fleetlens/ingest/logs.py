@@ -15,6 +15,8 @@ from fleetlens.sources.entries import Entries
 from fleetlens.sources.schemas import SCHEMAS
 from fleetlens.streaming.cells import SERVER_GROUP, server_group
 
+_PLAIN_FORMATS = files.ERROR_LOG, files.TRACE
+_NATIVE_FORMATS = files.NATIVE_ERROR_LOG, files.NATIVE_TRACE
 _FIELDS = f"{SCHEMAS['monitor_log']}, file_label string, file_offset bigint, {SERVER_GROUP} bigint"
 
 
@@ -44,7 +46,7 @@ def raw_log_ingest(
     """
     if not error_logs and not traces:
         raise ValueError("Give at least one pattern of error logs or traces.")
-    formats = (files.NATIVE_ERROR_LOG, files.NATIVE_TRACE) if native else (files.ERROR_LOG, files.TRACE)
+    formats = _NATIVE_FORMATS if native else _PLAIN_FORMATS
 
     def read(wanted: tuple[str, files.LogFormat]) -> Entries:
         pattern, log_format = wanted

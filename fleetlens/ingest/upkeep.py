@@ -20,7 +20,8 @@ class EventHistory(HistoryTable):
     """Event records by their day of collection; ``cleared`` marks those that lost their payload."""
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, f"{output}/event_history", _FIELDS, ["record_id"], CELL, "record_id")
+        path = f"{output}/event_history"
+        super().__init__(spark, path, _FIELDS, ["record_id"], CELL, "record_id")
 
     def append(self, delivery: DataFrame) -> None:
         """Store the new records. A copy is looked for on its own day, however long ago that is."""
@@ -45,7 +46,7 @@ def event_history_upkeep(
     keep_days: float = 5,
     keep_dump_days: float = 1,
 ) -> DataFrame:
-    """Add a delivery to ``event_history``, purge old records, clear old dumps and merge small files.
+    """Add a delivery to ``event_history``, purge old records and dumps, and merge small files.
 
     Each step takes effect wholly or not at all, and leaves alone the files that it does not change.
     Returns the stored records with the size and digest of their payloads.

@@ -66,7 +66,8 @@ def delete_with_dependents(
     def carry_out(table: str) -> Outcome:
         parts = (f"NOT {_DELETED}", _DIRECT, f"{_DELETED} AND NOT {_DIRECT}")
         survivors, *deleted = (marked[table].where(part).drop(_DIRECT, _DELETED) for part in parts)
-        return Outcome(SnapshotTable(spark, f"{folder}/survivors/{table}").replace(survivors), *deleted)
+        stored = SnapshotTable(spark, f"{folder}/survivors/{table}").replace(survivors)
+        return Outcome(stored, *deleted)
 
     return dict(zip(marked, side_by_side(spark, carry_out, marked)))
 
@@ -76,7 +77,7 @@ def deleted_keys(outcomes: Mapping[str, Outcome], key_columns: Mapping[str, str]
     parts = (
         rows.select(F.lit(table), column, F.lit(is_direct))
         for table, column in key_columns.items()
-        for rows, is_direct in ((outcomes[table].targets, True), (outcomes[table].dependents, False))
+        for rows, is_direct in zip(outcomes[table][1:], (True, False))
     )
     return reduce(DataFrame.union, parts).toDF("table_name", "row_key", "is_direct")
 

@@ -80,8 +80,8 @@ def login_recreation_script(
     The phases create it, restore its right to connect, disable it, add it to its server roles and
     map it to its database users. ``login_scripts/<server_id>-<principal_id>.sql`` holds them in
     that order. A password is left as a placeholder. Where the login cannot be created, the first
-    statement is null and the file says so. The script that an earlier run wrote for a login that has
-    since been dropped is replaced by a comment.
+    statement is null and the file says so. The script that an earlier run wrote for a login that
+    has since been dropped is replaced by a comment.
     """
     principals = read_table(spark, source, "security_principals")
     is_built_in = is_one_of("principal_name", BUILT_IN_LOGINS)
@@ -121,7 +121,8 @@ def login_recreation_script(
         "phase",
     )
     folder = f"{output_folder(spark, output)}/login_scripts"
-    stale = earlier_files(spark, folder, "[0-9]*-[0-9]*.sql").join(existing, "file_name", "left_anti")
+    is_own = F.col("file_name").rlike(r"\A[0-9]+-[0-9]+\.sql\z")
+    stale = earlier_files(spark, folder, "*.sql").where(is_own).subtract(existing)
     notices = stale.select("*", F.lit("-- This login no longer exists.\n"), F.lit(0))
     write_files(lines.union(notices), folder, "phase", "content")
     return script

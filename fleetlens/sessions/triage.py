@@ -36,11 +36,10 @@ def active_session_triage(spark: SparkSession, source: Source) -> DataFrame:
         _count(F.col("lock_requests.request_mode")).alias("lock_count"),
         _longest_wait().alias("wait"),
     )
-    users = read_feed(
-        spark, source, "session_samples", *_DETAILS, "plan_handle", *figures, where=F.col("is_user_process")
-    )
-    blocked = F.coalesce("count", F.lit(0))
-    is_active = F.col("request_status").isNotNull() | (F.col("open_transactions") > 0) | (blocked > 0)
+    columns = (*_DETAILS, "plan_handle", *figures)
+    users = read_feed(spark, source, "session_samples", *columns, where=F.col("is_user_process"))
+    blocked, is_working = F.coalesce("count", F.lit(0)), F.col("request_status").isNotNull()
+    is_active = is_working | (F.col("open_transactions") > 0) | (blocked > 0)
     active = users.join(blockers, list(SESSION), "left").where(is_active)
     return active.join(plans_of(users, source, "sql_text", "query_plan"), PLAN, "left").select(
         *SESSION,
@@ -70,4 +69,5 @@ def _longest_wait() -> Column:
         )
 
     tasks = narrowed("tasks", "exec_context_id", "wait_type", "wait_duration_ms")
-    return F.array_max(F.transform(F.filter(tasks, lambda task: task["wait_type"].isNotNull()), ranked))
+    waiting = F.filter(tasks, lambda task: task["wait_type"].isNotNull())
+    return F.array_max(F.transform(waiting, ranked))

@@ -62,7 +62,8 @@ class CatalogSchema:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(self.name)} {_located(home)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({rows.schema.toNullable().toDDL()}) USING parquet "
-            f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets} BUCKETS {_located(folder)}"
+            f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets} BUCKETS "
+            + _located(folder)
         )
         # Another session may have added files since this one last looked.
         self.spark.catalog.refreshTable(name)

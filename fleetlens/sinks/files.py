@@ -92,7 +92,7 @@ def _file_by_file(parts: DataFrame, *order: ColumnLike) -> DataFrame:
 
 
 def _write_through_spark(parts: DataFrame, folder: str) -> DataFrame:
-    """The text writer ends every row with a separator, so each file's own last byte is made that."""
+    """The text writer ends every row with a separator; a file's own last byte serves as that."""
     spark, drafts = parts.sparkSession, f".{uuid.uuid4().hex}.part"
     parts = materialize(parts.withColumn("place", F.monotonically_increasing_id()))
     manifest = materialize(parts.mapInArrow(lambda rows: _measured(_files(rows)), _MANIFEST))

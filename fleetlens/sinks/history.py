@@ -165,7 +165,7 @@ class HistoryTable:
             if len(lot) > 1
         )
         for job in list(_lots(lots, len, MAX_FILES_PER_JOB)):
-            numbers, files = zip(*((number, file) for number, lot in enumerate(job) for file in lot))
+            numbers, files = zip(*((n, file) for n, lot in enumerate(job) for file in lot))
             names = [file.name for file in files]
             plan = pa.table({_FILE: names, "_lot": pa.array(numbers, pa.int32())})
             rows = self._scan(names).join(F.broadcast(self.spark.createDataFrame(plan)), _FILE)

@@ -29,8 +29,8 @@ _logger = logging.getLogger(__name__)
 class RunLog:
     """One run's entries in a folder that keeps those of all runs.
 
-    An entry is a JSON file that the driver writes by itself. So it is there at once and whole, steps
-    may end at the same time, and a failure is noted even if the cluster can run no further job.
+    An entry is a JSON file that the driver writes by itself. So it is there at once and whole,
+    steps may end together, and a failure is noted even if the cluster can run no further job.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -34,6 +34,8 @@ CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "lz4": "lz4"}
 # Spark's reader drops the byte order mark of UTF-8 without saying so.
 _MARK_BYTES = 3
 _INFLATED_AT_ONCE = 1 << 22
+# What these options let Spark pass over is found by counting bytes.
+_TOLERANT_SEARCH = dict(recursiveFileLookup=True, ignoreMissingFiles=True, ignoreCorruptFiles=True)
 
 # A row is an ``entry`` at a ``position`` of its range, or else the summary of that range.
 _PIECES = pa.schema(
@@ -78,12 +80,11 @@ def read_entries(
 
     A file gives all its entries or none: one that is missing, breaks off or changes meanwhile is
     unreadable, as is a pattern that matches nothing. A compressed file cannot be cut into ranges
-    and must stay below 2 GB. As everywhere in Spark, names that begin with ``.`` or ``_`` are hidden.
+    and must stay below 2 GB. Names that begin with ``.`` or ``_`` are hidden, as always in Spark.
     """
-    options = {"pathGlobFilter": names, "lineSep": layout.separator}
-    options |= dict.fromkeys(("recursiveFileLookup", "ignoreMissingFiles", "ignoreCorruptFiles"), True)
+    reader = spark.read.options(pathGlobFilter=names, lineSep=layout.separator, **_TOLERANT_SEARCH)
     try:
-        files, lines = (spark.read.load(pattern, kind, **options) for kind in ("binaryFile", "text"))
+        files, lines = (reader.load(pattern, kind) for kind in ("binaryFile", "text"))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -124,7 +125,8 @@ def _placed(ranges: DataFrame, layout: Layout) -> DataFrame:
     surplus, added = read - length, len(layout.separator)
     has_mark = surplus.isin(-_MARK_BYTES, added - _MARK_BYTES)
     shortfall = F.format_string("%d bytes were read instead of %d", read, length)
-    error = F.when(~has_mark & ~surplus.isin(0, added), shortfall)
+    error = F.when(F.isnull("size"), "Nothing could be read")
+    error = error.when(~has_mark & ~surplus.isin(0, added), shortfall)
     mark = F.when(has_mark, _MARK_BYTES).otherwise(0)
     placed = ranges.withColumns(
         {

@@ -81,7 +81,8 @@ def read_event_fragments(
 
     is_filling = text.rlike(_FRAME if arrangement == DOCUMENT else r"\A\s*\z")
     bare = F.make_valid_utf8(F.btrim(text, F.lit(_BLANKS))).alias("text")
-    return Entries(fragments.where(~is_filling).select("path", "offset", bare, "is_sound"), unreadable)
+    rows = fragments.where(~is_filling).select("path", "offset", bare, "is_sound")
+    return Entries(rows, unreadable)
 
 
 def _mended(fragments: DataFrame, spans: DataFrame, arrangement: Arrangement) -> DataFrame:

@@ -212,5 +212,5 @@ def _native_text(entry: bytes, offset: int) -> str:
         encoding = "utf-8"
     if encoding == "utf-16-le":
         entry += bytes(len(entry) % 2)
-    text = entry.decode(encoding, "replace").removeprefix("﻿")
+    text = entry.decode(encoding, "replace").removeprefix("\ufeff")
     return text.replace("\r\n", "\n").rstrip("\n")

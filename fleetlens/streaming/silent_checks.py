@@ -65,13 +65,13 @@ class _Watch:
 
     def __init__(self, spark: SparkSession, source: Source, folder: str):
         self.spark, self.source = spark, source
-        self.readings = Timeline(spark, f"{folder}/check_times", _READING_FIELDS, CHECK, ["logged_at"])
+        self.readings = Timeline(spark, f"{folder}/seen", _READING_FIELDS, CHECK, ["logged_at"])
         self.silences = RevisedTable(
             spark, f"{folder}/silences", _SILENCE_FIELDS, [*CHECK, "since"], cell("last_seen_at")
         )
 
     def add(self, arrived: DataFrame, batch_id: int) -> None:
-        """Judge the gaps that begin or end at a reading of the batch, then all pending deadlines."""
+        """Judge the gaps on either side of each new reading, and then all pending deadlines."""
         if (stored := self.readings.to_redo(arrived, batch_id)) is None:
             return
         both_ends = F.explode(F.array_compact(F.array("before", "logged_at")))
@@ -112,8 +112,9 @@ class _Watch:
         cells = partitions_of(verdicts.select(cell("last_seen_at")), *CELL)
         stored = last_per_key(table.revisions(cells), table.key, ["revision"]).drop("revision")
         outcome = F.when(~F.col("withdrawn"), F.struct("due_at", "resumed_at"))
-        compared = verdicts.join(stored.select(*table.key, outcome.alias("stood")), table.key, "left")
-        changes = materialize(compared.where(~outcome.eqNullSafe(F.col("stood"))).select(stored.columns))
+        standing = stored.select(*table.key, outcome.alias("stood"))
+        compared, stood = verdicts.join(standing, table.key, "left"), F.col("stood")
+        changes = materialize(compared.where(~outcome.eqNullSafe(stood)).select(stored.columns))
         if not changes.isEmpty():
             table.revise(changes, table.next_revision())
 

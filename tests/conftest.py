@@ -13,6 +13,7 @@ from tests.support.tables import HandMadeSource
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    all_folders = tmp_path_factory.getbasetemp()
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
@@ -20,7 +21,7 @@ def spark(tmp_path_factory):
         # The sample data spans the night on which this zone's clocks change; no result may notice.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.hadoop.fs.viewfs.mounttable.tests.link./tmp": tmp_path_factory.getbasetemp().as_uri(),
+        "spark.hadoop.fs.viewfs.mounttable.tests.link./tmp": all_folders.as_uri(),
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("local[*]", settings)

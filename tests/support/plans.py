@@ -84,7 +84,8 @@ class Plans:
                 return is_shuffled and column in list(node.schema().fieldNames())
             is_by_key = name == "Exchange" and "hashpartitioning" in node.simpleString(1)
             is_shuffled = is_by_key or (is_shuffled and name != "BroadcastHashJoin")
-            return any(leads_to_scan(children.apply(n), is_shuffled) for n in range(children.size()))
+            below = map(children.apply, range(children.size()))
+            return any(leads_to_scan(child, is_shuffled) for child in below)
 
         plans = (step._jdf.queryExecution().executedPlan() for step in self._steps)
         return any(leads_to_scan(plan, False) for plan in plans)

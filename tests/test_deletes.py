@@ -29,7 +29,8 @@ def deleted_row_by_row(tables: dict[str, list[dict]], gone: set) -> set:
     while before != gone:
         before = set(gone)
         for key in KEYS:
-            parents = (row for row in tables[key.parent_table] if (key.parent_table, row["id"]) in gone)
+            parent = key.parent_table
+            parents = (row for row in tables[parent] if (parent, row["id"]) in gone)
             lost = {row[key.parent_column] for row in parents} - {None}
             gone |= {(key.table, row["id"]) for row in tables[key.table] if row[key.column] in lost}
     return gone
@@ -68,7 +69,8 @@ def test_a_long_chain_takes_few_passes_and_an_unreached_ring_stays(spark, monkey
     monkeypatch.setattr(graphs, "materialize", lambda rows: stored.append(1) or materialize(rows))
     chain = spark.range(2000).selectExpr("concat('a:', id) AS name", "concat('a:', id - 1) AS boss")
     ring = spark.createDataFrame([("x", "y"), ("y", "x"), ("z", "z")], chain.columns)
-    keys, targets = [ForeignKey("staff", "boss", "staff", "name")], {"staff": F.col("name") == "a:2"}
+    keys = [ForeignKey("staff", "boss", "staff", "name")]
+    targets = {"staff": F.col("name") == "a:2"}
     outcomes = delete_with_dependents(spark, {"staff": chain.union(ring)}, keys, targets)
     assert values(outcomes["staff"].survivors, "name") == ["a:0", "a:1", "x", "y", "z"]
     assert len(stored) < 40

@@ -240,7 +240,8 @@ def test_a_dropped_login_leaves_no_script_that_would_bring_it_back(spark, source
     logins = ({"principal_id": n, "principal_name": f"login{n}"} for n in (1, 2, 3))
     source.add("security_principals", *logins, database_id=0, principal_type="U", sid="0x01")
     access.login_recreation_script(spark, source, tmp_path)
-    fewer = {**source, "security_principals": source["security_principals"].where("principal_id > 1")}
+    remaining = source["security_principals"].where("principal_id > 1")
+    fewer = {**source, "security_principals": remaining}
     access.login_recreation_script(spark, fewer, tmp_path, login="login2")
     scripts = [path.read_text() for path in sorted(tmp_path.glob("login_scripts/*"))]
     assert scripts[0] == "-- This login no longer exists.\n"

@@ -27,7 +27,7 @@ def rows(spark):
     return with_ids
 
 
-def test_the_fiftieth_append_of_a_day_opens_as_few_files_as_the_fifth(spark, tmp_path, reopened, rows):
+def test_the_fiftieth_append_opens_as_few_files_as_the_fifth(spark, tmp_path, reopened, rows):
     table, opened = reopened(), {}
     for number in range(1, 51):
         # Every batch spans the whole partition, so no file can be skipped.
@@ -77,7 +77,7 @@ def test_a_change_that_stops_leaves_the_table_as_it_was(reopened, rows, monkeypa
     table = reopened()
     table.insert_missing(rows(1, 2, 1001))
     with pytest.raises(PySparkException):
-        table.update(F.lit(True), {"note": F.when(F.col("id") < 9, "x").otherwise(F.raise_error("x"))})
+        table.update(F.lit(True), {"note": F.expr("if(id < 9, 'x', raise_error('lost'))")})
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(Folder, "write_note")
         table.delete(F.col("id") != 2)
@@ -115,7 +115,7 @@ def test_merged_files_keep_to_their_size_and_to_neighbouring_keys(reopened, rows
 
 
 def test_upkeep_clears_dumps_for_good_and_counts_a_late_copy_once(spark, source, tmp_path):
-    ages = {1: "2023-03-01 10:00", 2: "2024-03-09 11:59", 3: "2024-03-09 12:00", 4: "2024-03-08 10:00"}
+    ages = {1: "2023-03-01", 2: "2024-03-09 11:59", 3: "2024-03-09 12:00", 4: "2024-03-08"}
     for number, time in ages.items():
         dump = record(number, "system_health", None if number == 4 else "<a/>", "ring_buffer")
         source.add("event_records", {**dump, "collected_at": at(time)})

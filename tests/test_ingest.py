@@ -31,13 +31,13 @@ SOUND = [
     PLAIN,
     QUOTING,
     "<event\n  package='é'\tname='a&amp;b'\n  timestamp='2024-03-10T10:00:00+02:00'\n/>",
-    '<event name="" timestamp="noon">\r\n<data name="a"><value>two\nlines</value></data>\n</event >',
+    '<event name="" timestamp="noon">\r\n<data name="a"><value>a\nb</value></data>\n</event >',
     event_xml("starts", "10:02", {"text": "<![CDATA[a\n<event name='open'>\n<event ]]>"}),
     event_xml("whole", "10:03", {"text": f"<![CDATA[</event>\n{PLAIN}\n{PLAIN}\n]]>"}),
     event_xml("nesting", "10:04", {"inner": f"\n{QUOTING}\n<event>\n<event/>\n</event>\n"}),
     f"<event><!--\n{PLAIN}\n--></event>",
 ]
-BROKEN = ["<eve", "junk", f"{PLAIN} junk", "<event>&nbsp;</event>", "<events/>", "<event><a></event>"]
+BROKEN = ["<eve", "junk", f"{PLAIN} junk", "<event>&x;</event>", "<events/>", "<event><a></event>"]
 
 MESSAGES = [
     "plain",
@@ -51,12 +51,12 @@ MESSAGES = [
 LOG_LINES = [f"2024-03-10 08:00:00.123 spid5 {message}\n".encode() for message in MESSAGES]
 
 
-def raw_folder(folder, files: dict[str, str | bytes]):
+def raw_folder(folder, files: dict[str, str | bytes]) -> str:
     for name, content in files.items():
         path = folder / "raw" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content if isinstance(content, bytes) else content.encode())
-    return folder / "raw"
+    return f"{folder}/raw"
 
 
 def as_lines(payloads: list[str]) -> str:
@@ -85,16 +85,18 @@ def test_an_event_cut_off_anywhere_costs_no_neighbour(spark, tmp_path, split_eve
     sound = [chance.choice(SOUND) for _ in range(250)]
     payloads = chance.sample(everything := sound + cut_off + BROKEN, len(everything))
     split_every(split_bytes)
-    found = read_event_fragments(spark, str(raw_folder(tmp_path, {"a": as_lines(payloads)}))).or_fail()
+    folder = raw_folder(tmp_path, {"a": as_lines(payloads)})
+    found = read_event_fragments(spark, folder).or_fail()
     assert values(found.where("is_sound"), "text") == sorted(sound)
     texts = (text for _, text in values(found, "offset", "text"))
     assert "".join("".join(texts).split()) == "".join("".join(payloads).split())
 
 
 def test_a_document_on_one_line_is_read_in_ranges(spark, tmp_path, split_every):
-    export = f'﻿<?xml version="1.0"?><events>{"".join(3 * SOUND)}{PLAIN.removesuffix("</event>")}'
+    cut_off = PLAIN.removesuffix("</event>")
+    export = "".join(['\ufeff<?xml version="1.0"?><events>', *3 * SOUND, cut_off])
     split_every(100)
-    found = read_event_fragments(spark, str(raw_folder(tmp_path, {"a": export})), DOCUMENT).or_fail()
+    found = read_event_fragments(spark, raw_folder(tmp_path, {"a": export}), DOCUMENT).or_fail()
     assert values(found.where("is_sound"), "text") == sorted(3 * SOUND)
     assert found.where("NOT is_sound").count() == 1
 
@@ -127,12 +129,12 @@ def test_event_files_are_loaded_once_and_serve_the_reports(spark, tmp_path, moun
 
 
 @pytest.mark.parametrize("split_bytes", [7, 40, 1 << 20])
-def test_log_entries_and_offsets_are_the_same_for_any_split(spark, tmp_path, split_every, split_bytes):
+def test_entries_and_offsets_are_the_same_for_any_split(spark, tmp_path, split_every, split_bytes):
     text = b"".join(LOG_LINES)
     files = {"1": text, "2": b"\xef\xbb\xbf" + text[:-1], "3.gz": gzip.compress(text), "4": b""}
     folder = raw_folder(tmp_path, {f"server_id=1/ERRORLOG.{n}": data for n, data in files.items()})
     split_every(split_bytes)
-    found = read_log(spark, str(folder), ERROR_LOG).or_fail()
+    found = read_log(spark, folder, ERROR_LOG).or_fail()
     assert values(found, "ref_no", "file_offset", "message") == [
         (archive, offset, message or None)
         for archive, first in ((1, 0), (2, 3), (3, 0))
@@ -145,7 +147,8 @@ def test_a_utf16_log_is_read_in_ranges(spark, tmp_path, split_every, encoding):
     # Both characters hold the byte of a line feed.
     text = "".join(f"2024-03-10 08:00:00.25 spid5s   {n} 上\r\n\tਊ\r\n" for n in range(9))
     split_every(33)
-    log = read_error_logs(spark, raw_folder(tmp_path, {"server_id=1/ERRORLOG": text.encode(encoding)}))
+    folder = raw_folder(tmp_path, {"server_id=1/ERRORLOG": text.encode(encoding)})
+    log = read_error_logs(spark, folder)
     assert values(log, "message") == [f"{n} 上\n\tਊ" for n in range(9)]
 
 
@@ -178,8 +181,9 @@ def is_of_no_use(feed: str, row: dict) -> bool:
         start, finish = row["backup_start_date"], row["backup_finish_date"]
         return None in (row["database_name"], start, finish) or finish < start
     if feed == "job_history":
+        digits = str(row["run_date"])
         try:
-            return f"{datetime.strptime(str(row['run_date']), '%Y%m%d'):%Y%m%d}" != str(row["run_date"])
+            return f"{datetime.strptime(digits, '%Y%m%d'):%Y%m%d}" != digits
         except ValueError:
             return True
     if feed == "event_records":
@@ -193,7 +197,8 @@ def test_the_counts_of_each_feed_equal_those_made_row_by_row(spark, rough_data,
         rows = stored_records(rough_data, feed)
         once = {tuple(map(row.get, key)): row for row in rows}.values()
         useless = sum(is_of_no_use(feed, row) for row in once)
-        expected.append((feed, "loaded", len(rows), len(rows) - len(once), useless, len(once) - useless))
+        counts = len(rows), len(rows) - len(once), useless, len(once) - useless
+        expected.append((feed, "loaded", *counts))
     result = feed_load_run_log(spark, rough_data, tmp_path)
     assert plans.leading_to(result).count(f"{rough_data}/backup_sets.parquet]") == 1
     for run_result in (result, feed_load_run_log(spark, rough_data, tmp_path)):
@@ -219,16 +224,17 @@ def test_a_feed_that_cannot_be_read_does_not_stop_the_others(spark, sample_data,
 
 
 def test_each_file_that_a_report_skips_is_logged(spark, sample_data, tmp_path):
-    folder, lines = tmp_path / "monitor_log.parquet", pq.read_table(sample_data / "monitor_log.parquet")
-    folder.mkdir()
+    (folder := tmp_path / "monitor_log.parquet").mkdir()
+    lines = pq.read_table(sample_data / folder.name)
     pq.write_table(lines, folder / "whole one.parquet")
     pq.write_table(lines[:0], folder / "empty.parquet")
     sound = (folder / "whole one.parquet").read_bytes()
     (folder / "no footer.parquet").write_bytes(sound[:-100])
     (folder / "bad pages.parquet").write_bytes(sound[:4] + bytes(1000) + sound[1004:])
     assert not cluster_node_history(spark, tmp_path, output=str(tmp_path)).isEmpty()
-    skipped = values(RunLog(spark, f"{tmp_path}/run_log").all_runs().dropna(subset="error_message"), "path")
-    assert [path.rpartition("/")[2] for path in skipped] == ["bad pages.parquet", "no footer.parquet"]
+    errors = RunLog(spark, f"{tmp_path}/run_log").all_runs().dropna(subset="error_message")
+    skipped = [path.rpartition("/")[2] for path in values(errors, "path")]
+    assert skipped == ["bad pages.parquet", "no footer.parquet"]
 
 
 def test_the_batches_and_the_failure_of_a_stream_are_logged(spark, sample_data, tmp_path):

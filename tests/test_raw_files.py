@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import PySparkException, PythonException
+from pyspark.errors import PySparkException
 
 from fleetlens.events.statements import slow_query_log
 from fleetlens.logs.errorlog import cluster_node_history
@@ -31,7 +31,7 @@ def test_error_log_archives_are_searched_past_a_broken_one(spark, tmp_path):
         "ERRORLOG.5": line.format(1),
     }
     folder = server_files(tmp_path, files)
-    with pytest.raises(PythonException, match="ERRORLOG.1.gz cannot be read"):
+    with pytest.raises(OSError, match="ERRORLOG.1.gz cannot be read"):
         read_error_logs(spark, folder).collect()
     log = read_error_logs(spark, folder, skip_unreadable=True)
     assert values(log.where("origin = 'unreadable_file'"), "topic") == ["ERRORLOG.1.gz"]

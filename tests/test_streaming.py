@@ -210,9 +210,9 @@ def test_a_batch_does_not_read_the_earlier_hours_of_its_day(spark, inbox, files,
 
 
 def test_a_silence_is_reported_by_the_readings_of_others_and_corrected_by_late_ones(spark, inbox):
-    check = {"check_id": 1, "enabled": True, "frequency_minutes": 10}
+    checks = [{"check_id": 1, "enabled": True, "frequency_minutes": 10}]
     far_server = 7 * SERVERS_PER_GROUP
-    inbox.deliver("server_inventory", [{"server_id": n, "checks": [check]} for n in (1, far_server)])
+    inbox.deliver("server_inventory", [{"server_id": n, "checks": checks} for n in (1, far_server)])
 
     def silences_after(*readings: tuple[int, str], as_of: str) -> list:
         lines = [{"server_id": n, "logged_at": at(time)} for n, time in readings]
