@@ -83,7 +83,7 @@ def _transfers(model: Hmm, symbols: np.ndarray, starts: np.ndarray, ends: np.nda
     starts, running = starts[longest_first], _running(ends - starts)
     matrices = np.eye(states, dtype=np.float32) * model.emissions[symbols[starts], None, :]
     for step, count in enumerate(running[1:].tolist(), start=1):
-        moved = np.tensordot(matrices[:count], model.transitions, 1)
+        moved = matrices[:count] @ model.transitions
         emitted = model.emissions.take(symbols[starts[:count] + step], axis=0)
         emitted /= np.einsum("ij,ij->i", moved[:, 0], emitted)[:, None]
         np.multiply(moved, emitted[:, None, :], out=matrices[:count])
