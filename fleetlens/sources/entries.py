@@ -30,6 +30,8 @@ ship_with_tasks(__name__)
 
 # The endings of compressed files, with Arrow's names for their codecs.
 CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "lz4": "lz4"}
+# Spark cannot hold a longer value. A file with such an entry is most likely of another format.
+MAX_ENTRY_BYTES = 1 << 30
 
 # Spark's reader drops the byte order mark of UTF-8 without saying so.
 _MARK_BYTES = 3
@@ -135,7 +137,10 @@ def _placed(ranges: DataFrame, layout: Layout) -> DataFrame:
             "start": mark + F.coalesce(F.sum("size").over(before), F.lit(0)),
         }
     ).withColumn("tail_offset", F.col("start") + F.col("size") - F.length("tail"))
-    return placed.withColumn("head_offset", F.coalesce(F.max("tail_offset").over(before), "mark"))
+    placed = placed.withColumn("head_offset", F.coalesce(F.max("tail_offset").over(before), "mark"))
+    longest = F.max(F.col("start") + F.length("head") - F.col("head_offset")).over(whole)
+    excess = F.when(longest > MAX_ENTRY_BYTES, F.format_string("An entry has %d bytes", longest))
+    return placed.withColumn("error", F.coalesce("error", excess))
 
 
 def _joined_ends(ranges: DataFrame) -> DataFrame:

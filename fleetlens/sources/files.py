@@ -27,6 +27,7 @@ ship_with_tasks(__name__)
 
 UNREADABLE_FILE = "unreadable_file"
 NO_SERVER = "The path has no folder server_id=<number>"
+NOT_UTF8 = "The file does not begin with UTF-8 text"
 
 
 class LogFormat(NamedTuple):
@@ -123,9 +124,8 @@ def read_log(
 
     layout, is_wanted = Layout(log_format.opening), may_match if search else Column.isNotNull
     entries, unreadable = read_entries(spark, pattern, layout, names, is_wanted)
-    has_server = server_in_path().isNotNull()
-    strays = entries.select("path").where(~has_server).distinct().collect()
-    unreadable |= {path: NO_SERVER for (path,) in strays}
+    refusal = _refusal(log_format)
+    unreadable |= dict(entries.select("path", refusal.alias("error")).dropna().distinct().collect())
     if log_format.is_native:
         text = F.arrow_udf(_native_texts, "string")("entry", "offset")
     else:
@@ -142,7 +142,7 @@ def read_log(
     else:
         topic, ref_no = label, F.lit(None).cast("bigint")
     rows = (
-        entries.where(has_server)
+        entries.where(refusal.isNull())
         .select(
             server_in_path(),
             F.lit(log_format.origin).alias("origin"),
@@ -183,6 +183,15 @@ def unreadable_files(spark: SparkSession, errors: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(pa.table([list(errors), list(errors.values())], schema=schema))
 
 
+def _refusal(log_format: LogFormat) -> Column:
+    """Why an entry cannot be used. A file in another encoding is one preamble that is no text."""
+    refusal, text = F.when(server_in_path().isNull(), NO_SERVER), F.col("entry").cast("string")
+    if log_format.is_native:
+        return refusal
+    is_preamble = (F.col("offset") == 0) & ~text.rlike(rf"\A{log_format.prefix}")
+    return refusal.when(is_preamble & (text.contains("\0") | ~F.is_valid_utf8(text)), NOT_UTF8)
+
+
 def _as_feed(entries: Entries, skip_unreadable: bool) -> DataFrame:
     notices = unreadable_files(entries.rows.sparkSession, entries.unreadable).select(
         F.xxhash64("path").alias("line_id"),

@@ -17,6 +17,7 @@ from fleetlens.ingest.feeds import feed_load_run_log, stored_feeds
 from fleetlens.ingest.logs import log_table, raw_log_ingest
 from fleetlens.logs.errorlog import cluster_node_history
 from fleetlens.sinks.run_log import COUNTS, RunLog
+from fleetlens.sources import entries
 from fleetlens.sources.event_files import DOCUMENT, read_event_fragments
 from fleetlens.sources.files import ERROR_LOG, read_error_logs, read_log
 from fleetlens.sources.schemas import FEED_KEYS
@@ -152,6 +153,13 @@ def test_a_utf16_log_is_read_in_ranges(spark, tmp_path, split_every, encoding):
     assert values(log, "message") == [f"{n} 上\n\tਊ" for n in range(9)]
 
 
+def test_a_file_without_any_entry_is_not_gathered(spark, tmp_path, split_every, monkeypatch):
+    monkeypatch.setattr(entries, "MAX_ENTRY_BYTES", 100)
+    split_every(64)
+    found = read_log(spark, raw_folder(tmp_path, {"server_id=1/a": 50 * "line\n"}), ERROR_LOG)
+    assert found.rows.isEmpty() and list(found.unreadable.values()) == ["An entry has 250 bytes"]
+
+
 def test_logs_are_loaded_once_past_unreadable_files_and_serve_the_reports(spark, tmp_path):
     files = {
         "server_id=7/ERRORLOG": "2024-03-09 08:00:00.250 - The node is 'N1'\nby NetBIOS\n",
@@ -159,6 +167,7 @@ def test_logs_are_loaded_once_past_unreadable_files_and_serve_the_reports(spark,
         "server_id=7/ERRORLOG.2.gz": "not an archive",
         "server_id=7/ERRORLOG.3": LOG_LINES[0],
         "server_id=7/.ERRORLOG.3.crc": b"crc\0\0\0\2\0oops",
+        "server_id=7/ERRORLOG.4": LOG_LINES[0].decode().encode("utf-16"),
         "server_id=7/log_1.csv": 2 * "2024-03-01 10:00:00.000,92,db,f,2500,128\n",
         "elsewhere/ERRORLOG": LOG_LINES[0],
     }
@@ -170,6 +179,7 @@ def test_logs_are_loaded_once_past_unreadable_files_and_serve_the_reports(spark,
     errors = dict(spark.read.parquet(f"{output}/unreadable_files").collect())
     by_name = {path.partition("/raw/")[2]: error for path, error in errors.items()}
     assert "Checksum" in by_name.pop("server_id=7/ERRORLOG.3")
+    assert "UTF-8" in by_name.pop("server_id=7/ERRORLOG.4")
     assert sorted(by_name) == ["elsewhere/ERRORLOG", "gone/*", "server_id=7/ERRORLOG.2.gz"]
     source = {"monitor_log": log_table(spark, output).read()}
     assert values(cluster_node_history(spark, source), "node_name") == ["N1"]
