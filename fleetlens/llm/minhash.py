@@ -5,8 +5,9 @@ verified on the whole signatures and then confirmed on the full shingle sets. Th
 are never listed:
 
 1. Texts with equal sets are reduced to one.
-2. A bucket's first member is its pivot, and each text is compared with the pivot that it meets most
-   often. That joins a group of near copies, however large, with one comparison per member.
+2. A bucket's pivot is the member that shares the most bands with other texts, and so lies in the
+   middle of its group. Each text is compared with the pivot that it meets most often. That joins a
+   group of near copies, however large, with one comparison per member.
 3. If a bucket is still crowded, as when many texts share a template, the shingles that occur in
    only one component are counted. They prove that most texts link with no other; the remaining
    ones are compared with the most typical member.
@@ -38,10 +39,11 @@ from fleetlens.session import materialize
 from fleetlens.sources.tables import spread
 
 # A block of a bucket weighs about this much. A text weighs its shingles and a fixed share more,
-# so a block holds at most about a million shingles or 128 texts.
-BLOCK_WEIGHT, _TEXT_WEIGHT = 1 << 20, 1 << 13
-# A bucket is crowded if it has more blocks than this beside those of its largest component.
-MAX_OPEN_BLOCKS = 8
+# so a block holds at most about a million shingles or a thousand texts.
+BLOCK_WEIGHT, _TEXT_WEIGHT = 1 << 20, 1 << 10
+# A bucket is crowded if it has more blocks than this beside those of its largest component. The
+# members of that component go to one tile for each such block.
+MAX_OPEN_BLOCKS = 1
 
 _MEMBER = ["bucket", "id", "n_shingles"]
 _SET_COLUMNS = ("set_digest", "n_shingles")
@@ -73,7 +75,7 @@ def near_duplicates(
 
     first_links = _copies(usable).union(_links_to_pivots(members, candidates, scheme))
     components = connected_components(first_links)
-    undecided = _in_open_buckets(members.where("id != pivot"), components)
+    undecided = _in_open_buckets(members, components)
     is_crowded = F.col("minor_blocks") > MAX_OPEN_BLOCKS
     if undecided.where(is_crowded).count():
         hopeful = _able_to_link(undecided.where(is_crowded), candidates, scheme)
@@ -146,11 +148,15 @@ def _copies(signed: DataFrame) -> DataFrame:
 
 
 def _members_of_shared_buckets(signed: DataFrame) -> DataFrame:
-    """The members of the buckets in which distinct sets meet, with the first id as ``pivot``."""
+    """The members of the buckets in which distinct sets meet, each with its bucket's ``pivot``."""
     distinct = signed.groupBy(*_SET_COLUMNS, "signature").agg(F.min("id").alias("id"))
-    entries = distinct.select(F.explode("signature").alias("bucket"), "id", "n_shingles")
-    buckets = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    return join_groups(entries, buckets.where("pivot < last").drop("last"), "bucket")
+    entries = distinct.select(F.explode("signature").alias("bucket"), "id", *_SET_COLUMNS)
+    shared = join_groups(entries, entries.groupBy("bucket").count().where("count > 1"), "bucket")
+    figures = F.collect_list("bucket").alias("buckets"), F.sum(F.col("count") - 1).alias("meetings")
+    texts = stored(shared.groupBy("id", *_SET_COLUMNS).agg(*figures))
+    members = texts.select(F.explode("buckets").alias("bucket"), "id", "n_shingles", "meetings")
+    pivot = F.min(F.struct(-F.col("meetings"), "id"))["id"].alias("pivot")
+    return join_groups(members.drop("meetings"), members.groupBy("bucket").agg(pivot), "bucket")
 
 
 def _links_to_pivots(members: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:

@@ -35,7 +35,8 @@ def edited(text: str, chance: random.Random, edits: int) -> str:
 @pytest.mark.parametrize("is_cramped", [False, True])
 def test_groups_around_the_threshold_equal_those_of_all_pairs(spark, monkeypatch, is_cramped):
     if is_cramped:
-        monkeypatch.setattr(minhash, "BLOCK_WEIGHT", minhash.BLOCK_WEIGHT // 32)
+        monkeypatch.setattr(minhash, "BLOCK_WEIGHT", minhash.BLOCK_WEIGHT // 256)
+        monkeypatch.setattr(minhash, "MAX_OPEN_BLOCKS", 8)
         monkeypatch.setattr(frames, "MAX_LOOKUP_ROWS", 1)
     chance, base = random.Random(1), prose("base", 150)
     cousins = [edited(base, chance, 3) for _ in range(120)]
@@ -57,7 +58,8 @@ def test_the_threshold_itself_links_and_anything_below_does_not(spark):
 
 @pytest.fixture
 def tiled(monkeypatch) -> list:
-    """The members that are left to be compared in tiles."""
+    """The members that are left to be compared in tiles, in blocks of about a hundred."""
+    monkeypatch.setattr(minhash, "BLOCK_WEIGHT", minhash.BLOCK_WEIGHT // 7)
     seen, tiles = [], minhash._tiles
     monkeypatch.setattr(minhash, "_tiles", lambda members: seen.append(members) or tiles(members))
     return seen
@@ -70,8 +72,15 @@ def test_a_large_group_of_near_copies_opens_no_tile(spark, tiled):
     assert tiled[0].isEmpty()
 
 
-def test_a_crowd_that_shares_a_template_is_thinned_out_before_the_tiles(spark, tiled, monkeypatch):
-    monkeypatch.setattr(minhash, "MAX_OPEN_BLOCKS", 1)
+def test_a_loose_group_is_joined_through_its_middle(spark, tiled):
+    # Each copy links with the original, which comes last, but hardly ever with another copy.
+    chance, original = random.Random(2), prose(1, 200)
+    texts = [*(edited(original, chance, 3) for _ in range(1500)), original]
+    assert set(values(near_duplicates(table(spark, enumerate(texts))), "component_id")) == {0}
+    assert tiled[0].where("minor_blocks > 1").isEmpty()
+
+
+def test_a_crowd_that_shares_a_template_is_thinned_out_before_the_tiles(spark, tiled):
     # With the template's 200 shingles, two texts link if they have at most 50 words of their own.
     template, own = prose("template", 204), {n: 45 - n % 26 for n in range(3000)}
     rows = [(n, template + "".join(f" {n}-{k}" for k in range(words))) for n, words in own.items()]
