@@ -17,8 +17,9 @@ from fleetlens.llm.frames import boxed, lookup, named, unboxed
 from fleetlens.llm.packing_plan import Pattern, plan_sequences
 from fleetlens.session import materialize, task_count
 
-# Pieces of one length are numbered in about this many per task.
-PIECES_PER_GROUP = 100_000
+# Pieces of one length are numbered in groups of at most about so many pieces and tokens. A task
+# gets many groups, which evens out its load.
+PIECES_PER_GROUP, _TOKENS_PER_GROUP, _GROUPS_PER_TASK = 100_000, 1 << 24, 32
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, length_column: str = "length") -> DataFrame:
@@ -84,8 +85,10 @@ def _places(plan: list[Pattern], unfit: int) -> np.ndarray:
 
 def _ranked(rows: DataFrame, counts: np.ndarray) -> DataFrame:
     """Number the rows of each length from 0, dividing a common length among many tasks."""
-    share = min(PIECES_PER_GROUP, counts.sum() // task_count(rows.sparkSession) // 4 + 1)
-    groups = F.lit(counts // share + 1)[F.col("length").cast("int")]
+    tokens, tasks = counts * np.arange(len(counts)), task_count(rows.sparkSession)
+    share = min(_TOKENS_PER_GROUP, tokens.sum() // (_GROUPS_PER_TASK * tasks) + 1)
+    per_length = np.maximum(counts // PIECES_PER_GROUP, tokens // share) + 1
+    groups = F.lit(per_length)[F.col("length").cast("int")]
     # Only a crowd of identical pieces has to be divided by something other than its content.
     for key in (F.col("draw"), F.xxhash64("serial")):
         salted = rows.withColumn("salt", F.pmod(key, groups))
