@@ -81,7 +81,7 @@ _XML_EDITS = [
 
 def write_roughened_copy(sample: Path, target: Path, seed: int = 7) -> None:
     chance = random.Random(seed)
-    for name in sorted({*SCHEMAS, *_NULLABLE, "region", "nation"}):
+    for name in (*sorted({*SCHEMAS, *_NULLABLE, "region", "nation"}), "part"):
         table = pq.read_table(sample / f"{name}.parquet")
         rows = table.to_pylist()
         if name in FEED_KEYS:
