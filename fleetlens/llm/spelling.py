@@ -9,7 +9,6 @@ ways round; candidates are then verified letter by letter. Long lists are merged
 
 import zlib
 from collections.abc import Iterator
-from os.path import commonprefix
 from string import ascii_letters
 
 import numpy as np
@@ -19,7 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetlens.llm.arrays import Batches, as_binaries, bounds_of, in_slices, owners
+from fleetlens.llm.arrays import (
+    Batches,
+    as_binaries,
+    bounds_of,
+    from_binaries,
+    in_slices,
+    owners,
+    ranges,
+    row_sums,
+)
 from fleetlens.llm.frames import id_and_text, join_in_blocks, named, stored
 from fleetlens.llm.grams import GramDictionary, build_gram_dictionary
 from fleetlens.llm.words import joined
@@ -133,10 +141,7 @@ def near_words(words: DataFrame, dictionary: GramDictionary) -> DataFrame:
     def lacking(own: str, other: str, mask: str) -> Column:
         return F.bit_count(F.col(f"{own}_{mask}").bitwiseAND(F.bitwise_not(f"{other}_{mask}")))
 
-    @F.arrow_udf("boolean")
-    def are_near(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(_is_one_edit_down, ones.to_pylist(), others.to_pylist()), pa.bool_())
-
+    are_near = F.arrow_udf(_are_one_edit_down, "boolean")
     # Behind the deleted letter, the grams of a longer word have moved up by one.
     sought = postings.withColumn("start", F.explode(F.sequence(start - excess, start)))
     held = postings.where(excess == 0)
@@ -149,10 +154,26 @@ def near_words(words: DataFrame, dictionary: GramDictionary) -> DataFrame:
     return candidates.select(one, "one_n", other, "other_n").where(are_near(one, other)).distinct()
 
 
-def _is_one_edit_down(word: str, other: str) -> bool:
-    """Whether replacing or deleting one code point of a word gives another."""
-    alike = len(commonprefix((word, other)))
-    return word[alike + 1 :] == other[alike + (len(word) == len(other)) :]
+def _are_one_edit_down(words: pa.Array, others: pa.Array) -> pa.Array:
+    """Whether replacing or deleting one code point of each word gives the other of its pair.
+
+    That is so if, behind their first difference, the two agree when their ends are aligned.
+    """
+    (ours, our_bounds), (theirs, bounds) = _code_points(words), _code_points(others)
+    lengths = np.diff(bounds)
+    from_start = ours.take(ranges(our_bounds[:-1], lengths), mode="clip") != theirs
+    from_end = ours.take(ranges(our_bounds[1:] - lengths, lengths), mode="clip") != theirs
+    differences = bounds_of(from_start)
+    is_behind = differences[:-1] > np.repeat(differences[bounds[:-1]], lengths)
+    excess = np.diff(our_bounds) - lengths
+    is_behind |= from_start & np.repeat(excess == 1, lengths)
+    return pa.array(~row_sums(from_end & is_behind, bounds) & (excess >= 0) & (excess <= 1))
+
+
+def _code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    text = from_binaries(words, np.uint8)[0].tobytes().decode()
+    lengths = pc.utf8_length(words).to_numpy()
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32), bounds_of(lengths)
 
 
 def _decomposed(words: DataFrame, dictionary: GramDictionary) -> DataFrame:
