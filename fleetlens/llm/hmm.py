@@ -8,7 +8,7 @@ import numpy as np
 from fleetlens.llm.arrays import bounds_of, cuts, owners, ranges, row_sums
 
 # Long sequences are worked on in spans of this length, side by side. That changes no result.
-SPAN = 1024
+SPAN = 2048
 # The backward pass keeps a state distribution for about so many symbols.
 SYMBOLS_AT_ONCE = 1 << 18
 
@@ -48,16 +48,21 @@ def expected_counts(model: Hmm, symbols: np.ndarray, bounds: np.ndarray) -> Hmm:
     counts are those of one pass over each whole sequence, in memory that does not grow with it.
     """
     model = Hmm(*(part.astype(np.float32, copy=False) for part in model))
-    spans = -(-np.diff(bounds) // SPAN)
-    edges = np.append(bounds[owners(spans)] + SPAN * ranges(0, spans), bounds[-1])
-    before, after = _edge_vectors(model, symbols, edges, spans)
-    totals = Hmm(*(np.zeros(part.shape, order="F") for part in model))
+    edges = span_bounds(bounds, SPAN)
+    before, after = _edge_vectors(model, symbols, edges, np.diff(edges.searchsorted(bounds)))
+    totals = Hmm(*(np.zeros(part.shape) for part in model))
     for first, last in cuts(np.diff(edges), SYMBOLS_AT_ONCE):
         lot = symbols[edges[first] : edges[last]], edges[first : last + 1] - edges[first]
         _add_counts(totals, model, *lot, before[first:last], after[first:last])
     return totals
 
 
+def span_bounds(bounds: np.ndarray, length: int) -> np.ndarray:
+    """The bounds of sequences after each has been cut into spans of at most some length."""
+    spans = -(-np.diff(bounds) // length)
+    return np.append(bounds[owners(spans)] + length * ranges(0, spans), bounds[-1])
+
+
 def _edge_vectors(
     model: Hmm, symbols: np.ndarray, edges: np.ndarray, spans: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

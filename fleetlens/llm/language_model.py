@@ -30,7 +30,14 @@ from fleetlens.llm.arrays import (
     row_sums,
 )
 from fleetlens.llm.frames import bounded_sample, salted_join, text_beside_rest, unboxed
-from fleetlens.llm.hmm import Hmm, expected_counts, log10_likelihoods, reestimated, unstacked
+from fleetlens.llm.hmm import (
+    Hmm,
+    expected_counts,
+    log10_likelihoods,
+    reestimated,
+    span_bounds,
+    unstacked,
+)
 from fleetlens.llm.words import split_words
 from fleetlens.session import materialize
 from fleetlens.sources.tables import spread
@@ -41,7 +48,7 @@ MAX_LISTED_WORDS = 1 << 19
 END, OTHER_WORD, FIRST_WORD = range(3)
 _PENDING_WORDS = 1 << 22
 _COUNTS_PER_ROW = 1 << 10
-_WARM_UP_PASSES = 20
+_WARM_UP_PASSES, _WARM_UP_SPAN = 20, 512
 
 
 class Vocabulary(NamedTuple):
@@ -208,11 +215,12 @@ def _symbol_type(symbols: int) -> type:
 def _starting_point(
     sequences: DataFrame, prior: np.ndarray, states: int, tokens: int, seed: int
 ) -> Hmm:
-    """Break the symmetry between states on a sample, where many passes cost little."""
+    """Break the symmetry between states on short spans of a sample, where passes cost little."""
     kind = np.dtype(_symbol_type(len(prior)))
     most_texts, most_bytes = max(tokens // 10, 1), tokens * kind.itemsize
     sample = bounded_sample(sequences, F.length("symbols"), most_texts, most_bytes)
-    texts = from_binaries(sample["symbols"].combine_chunks(), kind)
+    symbols, bounds = from_binaries(sample["symbols"].combine_chunks(), kind)
+    texts = symbols, span_bounds(bounds, _WARM_UP_SPAN)
     noise = np.random.default_rng(seed).exponential(10, (len(prior), states))
     hmm = reestimated(Hmm(np.ones(states), 10 * np.eye(states), noise * prior[:, None]), prior)
     for _ in range(_WARM_UP_PASSES):
