@@ -81,6 +81,8 @@ def token_pieces(
             for part, (ids, bounds) in zip(parts, encoded):
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(part["row"], ended, np.diff(bounds) + 1, max_tokens)
+            del parts, texts, encoded, part
+            pa.default_memory_pool().release_unused()
 
     own = (f"{name} {kind}" for name, kind in _PIECE_COLUMNS.items())
     cut = spread(texts).mapInArrow(tokenize, ", ".join([texts.select("row").schema.toDDL(), *own]))
@@ -129,6 +131,8 @@ def _encode_by_word(
     chunked = [_chunks(texts) for texts in parts]
     coded = pc.dictionary_encode(pa.chunked_array([chunks for chunks, _ in chunked]))
     coded = coded.combine_chunks()
+    # Building the dictionary took far more memory than keeping it does during the slow part.
+    pa.default_memory_pool().release_unused()
     encoded, first = _encode_chunks(tokenizer, widths, coded.dictionary.cast(pa.string())), 0
     for chunks, text_bounds in chunked:
         ids, bounds = from_binaries(encoded.take(coded.indices.slice(first, len(chunks))), "<u4")
