@@ -11,7 +11,7 @@ from fleetlens.session import output_folder, side_by_side
 from fleetlens.sinks.history import HistoryTable
 from fleetlens.sinks.tables import AppendTable
 from fleetlens.sources import files
-from fleetlens.sources.entries import Entries
+from fleetlens.sources.entries import Entries, for_many_files
 from fleetlens.sources.schemas import SCHEMAS
 from fleetlens.streaming.cells import SERVER_GROUP, server_group
 
@@ -54,7 +54,9 @@ def raw_log_ingest(
         return files.read_log(spark, path, log_format, search=search)
 
     wanted = [(each, kind) for some, kind in zip((error_logs, traces), formats) for each in some]
-    found = side_by_side(spark, read, wanted)
+    # The readers share a session, whose settings must last until the slowest has finished.
+    with for_many_files(spark):
+        found = side_by_side(spark, read, wanted)
     rows = reduce(DataFrame.union, (entries.rows for entries in found)).select("*", server_group())
     may_overlap = len(error_logs) > 1 or len(traces) > 1
     folder = output_folder(spark, output)

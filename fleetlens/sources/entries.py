@@ -1,6 +1,7 @@
 """Text files whose entries span several lines, read by many tasks each.
 
-Spark's text reader cuts the files into byte ranges, so any file system of the session will do. A
+Spark lists and reads the files, so any file system of the session will do. A small file is read
+whole, and one task finds all its entries. Spark's text reader cuts the others into byte ranges. A
 task joins the lines of its range into entries. It cannot know how the entry that is under way at
 the start of its range began, nor whether its last one is complete, and hands on both ends with its
 byte count. Only these ends are shuffled: a window over the ranges of a file joins them up and gives
@@ -8,9 +9,11 @@ every range its offset. The result is therefore the same wherever the ranges wer
 """
 
 import re
+from codecs import BOM_UTF8
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetlens.folders import error_on_opening
+from fleetlens.folders import Folder, error_on_opening
 from fleetlens.functions.columns import label
 from fleetlens.operators.joins import broadcast_if_few
 from fleetlens.session import materialize, ship_with_tasks
@@ -32,10 +35,14 @@ ship_with_tasks(__name__)
 CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "lz4": "lz4"}
 # Spark cannot hold a longer value. A file with such an entry is most likely of another format.
 MAX_ENTRY_BYTES = 1 << 30
+# A file up to this size is read whole, unless the session asks for smaller ranges.
+MAX_WHOLE_FILE_BYTES = 4 << 20
 
 # Spark's reader drops the byte order mark of UTF-8 without saying so.
 _MARK_BYTES = 3
-_INFLATED_AT_ONCE = 1 << 22
+_INFLATED_AT_ONCE, _ENTRIES_AT_ONCE = 1 << 22, 4096
+_OPEN_COST_BYTES, _LISTING_TASKS_PER_CORE = 32 << 10, 4
+_NOTHING_READ, _SHORTFALL = "Nothing could be read", "%d bytes were read instead of %d"
 # What these options let Spark pass over is found by counting bytes.
 _TOLERANT_SEARCH = dict(recursiveFileLookup=True, ignoreMissingFiles=True, ignoreCorruptFiles=True)
 
@@ -45,6 +52,8 @@ _PIECES = pa.schema(
     | dict.fromkeys(("entry", "head", "tail"), pa.binary())
     | {"size": pa.int64(), "error": pa.string()}
 )
+# A row is an ``entry`` of a file that was read whole, or else tells that file's ``size``.
+_WHOLE = pa.schema(dict(path=pa.string(), offset=pa.int64(), entry=pa.binary(), size=pa.int64()))
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -68,6 +77,28 @@ class Entries(NamedTuple):
         return self.rows
 
 
+@contextmanager
+def for_many_files(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile size tasks by bytes and cores, except where the user has chosen a setting.
+
+    Left alone, Spark starts a task for each folder that it lists and for every 32 files that it
+    reads, however small, and each task reports some kilobytes to the driver.
+    """
+    listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+    }
+    free = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in free:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in free:
+            spark.conf.unset(name)
+
+
 def read_entries(
     spark: SparkSession,
     pattern: str,
@@ -84,38 +115,93 @@ def read_entries(
     unreadable, as is a pattern that matches nothing. A compressed file cannot be cut into ranges
     and must stay below 2 GB. Names that begin with ``.`` or ``_`` are hidden, as always in Spark.
     """
-    reader = spark.read.options(pathGlobFilter=names, lineSep=layout.separator, **_TOLERANT_SEARCH)
-    try:
-        files, lines = (reader.load(pattern, kind) for kind in ("binaryFile", "text"))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        nothing = spark.createDataFrame([], "path string, offset bigint, entry binary")
-        return Entries(nothing.where(F.lit(False)), {pattern: "No such file or folder"})
 
-    file = F.xxhash64("_metadata.file_path").alias("file")
-    codec = label(F.substring_index("_metadata.file_name", ".", -1), CODECS)
-    plain = lines.where(codec.isNull()).select(
-        file, F.col("_metadata.file_block_start").alias("range"), F.col("value").cast("binary")
-    )
+    def kept(rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnull("entry") | is_wanted(F.col("entry")))
+
+    with for_many_files(spark):
+        try:
+            files = spark.read.load(pattern, "binaryFile", pathGlobFilter=names, **_TOLERANT_SEARCH)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            nothing = spark.createDataFrame([], "path string, offset bigint, entry binary")
+            return Entries(kept(nothing.where(F.lit(False))), {pattern: "No such file or folder"})
+        is_small = _codec().isNull() & (F.col("_metadata.file_size") <= _whole_file_bytes(spark))
+        rows, errors = _whole_files(files.where(is_small), layout, kept)
+        if not (others := files.where(~is_small)).isEmpty():
+            more_rows, more_errors = _files_in_ranges(others, layout, kept)
+            rows, errors = rows.union(more_rows), errors.union(more_errors)
+        # These are some of the paths that the driver has listed.
+        failed = errors.dropna(subset="error").distinct().collect()
+    return Entries(rows, {path: error_on_opening(spark, path) or error for path, error in failed})
+
+
+def _codec() -> Column:
+    return label(F.substring_index("_metadata.file_name", ".", -1), CODECS)
+
+
+def _whole_file_bytes(spark: SparkSession) -> int:
+    per_task = spark.conf.get("spark.sql.files.maxPartitionBytes").lower()
+    number, unit = re.search(r"(\d+)([kmgtp]?)", per_task).groups()
+    return min(MAX_WHOLE_FILE_BYTES, int(number) * 1024 ** ["", *"kmgtp"].index(unit))
+
+
+def _whole_files(
+    files: DataFrame, layout: Layout, kept: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The entries of small files, and the ``error``, if any, of each ``path``."""
+    contents, schema = files.select("path", "content"), from_arrow_schema(_WHOLE)
+    found = materialize(kept(contents.mapInArrow(partial(_read_whole, layout), schema)))
+    sizes = found.where(F.isnull("entry")).select("path", "size")
+    listed = files.select("path", F.col("_metadata.file_size").alias("length"))
+    size, length = F.col("size"), F.col("length")
+    error = F.when(size.isNull(), _NOTHING_READ)
+    error = error.when(size != length, F.format_string(_SHORTFALL, size, length))
+    # A broadcast would take every path through the driver once more.
+    errors = listed.join(sizes.hint("merge"), "path", "left").select("path", error.alias("error"))
+    return found.dropna(subset="entry").drop("size"), errors
+
+
+def _files_in_ranges(
+    files: DataFrame, layout: Layout, kept: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The entries of large or compressed files, and the ``error``, if any, of each ``path``."""
+    file, codec = F.xxhash64("_metadata.file_path").alias("file"), _codec()
+    length = F.when(codec.isNull(), F.col("length")).alias("length")
+    listed = materialize(files.select(file, "path", length))
     packed = files.where(codec.isNotNull()).select(file, codec.alias("codec"), "content")
     schema, is_summary = from_arrow_schema(_PIECES), F.col("entry").isNull()
-    pieces = materialize(
-        plain.mapInArrow(partial(_read_ranges, layout), schema)
-        .union(packed.mapInArrow(partial(_read_compressed, layout), schema))
-        .where(is_summary | is_wanted(F.col("entry")))
-    )
-    listed = files.select(file, "path", F.when(codec.isNull(), F.col("length")).alias("length"))
+    pieces = packed.mapInArrow(partial(_read_compressed, layout), schema)
+    large = [path for (path,) in listed.dropna(subset="length").select("path").collect()]
+    if (lines := _lines(files.sparkSession, large, layout.separator)) is not None:
+        plain = lines.select(
+            file, F.col("_metadata.file_block_start").alias("range"), F.col("value").cast("binary")
+        )
+        pieces = pieces.union(plain.mapInArrow(partial(_read_ranges, layout), schema))
+    pieces = materialize(kept(pieces))
     ranges = materialize(_placed(listed.join(pieces.where(is_summary), "file", "left"), layout))
 
     sound = ranges.where(F.col("error").isNull())
     starts = broadcast_if_few(sound.select("file", "range", "path", "start"))
     inner = pieces.where(~is_summary).join(starts, ["file", "range"])
-    inner = inner.select("path", (F.col("start") + F.col("position")).alias("offset"), "entry")
-    rows = inner.union(_joined_ends(sound).where(is_wanted(F.col("entry"))))
-    # These are some of the paths that the driver has listed.
-    failed = ranges.where(F.col("error").isNotNull()).select("path", "error").distinct().collect()
-    return Entries(rows, {path: error_on_opening(spark, path) or error for path, error in failed})
+    inner = inner.withColumn("offset", F.col("start") + F.col("position"))
+    ends = kept(_joined_ends(sound))
+    return inner.select(ends.columns).union(ends), ranges.select("path", "error")
+
+
+def _lines(spark: SparkSession, paths: list[str], separator: str) -> DataFrame | None:
+    """The lines of those of the files that are still there; None if no file is."""
+    if not paths:
+        return None
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    try:
+        return spark.read.load(literal, "text", lineSep=separator, **_TOLERANT_SEARCH)
+    except AnalysisException:
+        left = [path for path in paths if Folder(spark, path).exists()]
+        if left == paths:
+            raise
+        return _lines(spark, left, separator)
 
 
 def _placed(ranges: DataFrame, layout: Layout) -> DataFrame:
@@ -126,8 +212,8 @@ def _placed(ranges: DataFrame, layout: Layout) -> DataFrame:
     # Every line has been given a separator, also a last one that had none.
     surplus, added = read - length, len(layout.separator)
     has_mark = surplus.isin(-_MARK_BYTES, added - _MARK_BYTES)
-    shortfall = F.format_string("%d bytes were read instead of %d", read, length)
-    error = F.when(F.isnull("size"), "Nothing could be read")
+    shortfall = F.format_string(_SHORTFALL, read, length)
+    error = F.when(F.isnull("size"), _NOTHING_READ)
     error = error.when(~has_mark & ~surplus.isin(0, added), shortfall)
     mark = F.when(has_mark, _MARK_BYTES).otherwise(0)
     placed = ranges.withColumns(
@@ -161,6 +247,31 @@ def _joined_ends(ranges: DataFrame) -> DataFrame:
     )
 
 
+def _boundary(layout: Layout) -> re.Pattern[bytes]:
+    """Matches the separators after which an entry starts."""
+    return re.compile(rb"%s(?!\Z)(?=%s)" % (re.escape(layout.separator.encode()), layout.opening))
+
+
+def _read_whole(layout: Layout, batches: Batches) -> Batches:
+    separator, boundary = layout.separator.encode(), _boundary(layout)
+
+    def entries(path: str, text: bytes) -> Iterator[tuple]:
+        # As with the text reader, a byte order mark is no text and the last line counts as ended.
+        first = _MARK_BYTES if text.startswith(BOM_UTF8) else 0
+        if first < len(text):
+            ended = text if text.endswith(separator) else text + separator
+            starts = (found.end() for found in boundary.finditer(ended))
+            for start, end in pairwise([first, *starts, len(text)]):
+                yield path, start, text[start:end], None
+            yield path, None, None, len(text)
+
+    for batch in batches:
+        files = ((path.as_py(), content.as_py()) for path, content in zip(*batch.columns))
+        rows = (row for file in files for row in entries(*file))
+        while some := list(islice(rows, _ENTRIES_AT_ONCE)):
+            yield pa.record_batch(dict(zip(_WHOLE.names, zip(*some))), _WHOLE)
+
+
 def _read_ranges(layout: Layout, batches: Batches) -> Batches:
     def blocks() -> Iterator[tuple[dict, bytes]]:
         for batch in batches:
@@ -194,8 +305,7 @@ def _read_compressed(layout: Layout, batches: Batches) -> Batches:
 
 def _pieces(layout: Layout, key: dict, blocks: Iterable[bytes]) -> Batches:
     """The complete entries in the consecutive blocks of whole lines of a range, and its summary."""
-    separator = layout.separator.encode()
-    boundary = re.compile(rb"%s(?!\Z)(?=%s)" % (re.escape(separator), layout.opening))
+    separator, boundary = layout.separator.encode(), _boundary(layout)
     head, held, position = None, bytearray(), 0
     for block in blocks:
         starts = [len(held) + found.start() for found in boundary.finditer(separator + block)]

@@ -160,6 +160,39 @@ def test_a_file_without_any_entry_is_not_gathered(spark, tmp_path, split_every,
     assert found.rows.isEmpty() and list(found.unreadable.values()) == ["An entry has 250 bytes"]
 
 
+def test_small_files_share_tasks_and_their_paths_are_not_broadcast(spark, tmp_path, plans):
+    files = {f"server_id={number}/ERRORLOG": b"".join(LOG_LINES[:3]) for number in range(600)}
+    context, before = spark.sparkContext, spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        found = read_log(spark, raw_folder(tmp_path, files), ERROR_LOG).or_fail()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small files"))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) <= 4 * context.defaultParallelism
+    assert "Broadcast" not in plans.leading_to(found)
+    assert found.count() == 3 * len(files) and spark.conf.getAll == before
+
+
+def test_large_files_may_have_any_name_or_vanish(spark, tmp_path, split_every, monkeypatch):
+    names = ["a[1]", "b{c,d}", "e*?", "f g%20é", "h\\i", "gone"]
+    folder = raw_folder(tmp_path, {f"server_id=1/{name}": 2 * LOG_LINES[0] for name in names})
+    lines = entries._lines
+
+    def after_a_removal(*arguments):
+        (tmp_path / "raw/server_id=1/gone").unlink(missing_ok=True)
+        return lines(*arguments)
+
+    monkeypatch.setattr(entries, "_lines", after_a_removal)
+    split_every(50)
+    found = entries.read_entries(spark, folder, entries.Layout(ERROR_LOG.opening))
+    read = [path.rpartition("/")[2] for path in values(found.rows, "path")]
+    assert read == sorted(2 * names[:-1])
+    assert [path.rpartition("/")[2] for path in found.unreadable] == ["gone"]
+
+
 def test_logs_are_loaded_once_past_unreadable_files_and_serve_the_reports(spark, tmp_path):
     files = {
         "server_id=7/ERRORLOG": "2024-03-09 08:00:00.250 - The node is 'N1'\nby NetBIOS\n",
