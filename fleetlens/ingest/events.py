@@ -90,11 +90,12 @@ def _as_records(events: DataFrame) -> DataFrame:
 def _start_tag(event: str) -> Column:
     """The attributes of a sound event. Only a start tag out of the ordinary is parsed."""
     usual = r"\A<event" + "".join(f' {name}="([\\w:.+-]*)"' for name in _ATTRIBUTES)
+    head = F.substring_index(event, ">", 1)
     values = (
-        F.regexp_extract(event, usual, group).alias(f"_{name}")
+        F.regexp_extract(head, usual, group).alias(f"_{name}")
         for group, name in enumerate(_ATTRIBUTES, start=1)
     )
     tag = F.regexp_extract(event, r"""\A<(?:[^>/"']++|"[^"]*"|'[^']*')*+""", 0)
     schema = ", ".join(f"_{name} string" for name in _ATTRIBUTES)
     parsed = F.from_xml(phrase(tag, "/>"), schema, {"ignoreSurroundingSpaces": "false"})
-    return F.when(F.col(event).rlike(usual), F.struct(*values)).otherwise(parsed)
+    return F.when(head.rlike(usual), F.struct(*values)).otherwise(parsed)

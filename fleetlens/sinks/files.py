@@ -13,10 +13,11 @@ import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,11 +164,16 @@ def _write_partition(folder: str, batches: Batches) -> Batches:
 
 
 def _files(batches: Batches) -> Files:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for name, own in groupby(rows, itemgetter("file_name")):
+    def runs() -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            names, parts = batch["file_name"], batch["content"]
+            for start, end in pairwise([0, *pc.run_end_encode(names).run_ends.to_pylist()]):
+                yield names[start].as_py(), b"".join(parts[start:end].to_pylist())
+
+    for name, own in groupby(runs(), itemgetter(0)):
         if {"", ".", ".."}.intersection(name.split("/")):
             raise ValueError(f"{name!r} is not the name of a file inside the folder")
-        yield name, map(itemgetter("content"), own)
+        yield name, map(itemgetter(1), own)
 
 
 def _measured(files: Files) -> Batches:

@@ -105,11 +105,13 @@ def read_entries(
     layout: Layout,
     names: str = "*",
     is_wanted: Callable[[Column], Column] = Column.isNotNull,
+    **traits: Column,
 ) -> Entries:
     """The entries of the files that match a path pattern, or lie in the folders that do.
 
     An entry is raw bytes with all its separators, and whatever precedes the first opening of a file
-    is one too. Entries that are not wanted are dropped by the task that reads them.
+    is one too. Entries that are not wanted are dropped by the task that reads them. It also
+    computes the ``traits``: further columns that follow from ``entry`` and are costly to repeat.
 
     A file gives all its entries or none: one that is missing, breaks off or changes meanwhile is
     unreadable, as is a pattern that matches nothing. A compressed file cannot be cut into ranges
@@ -117,7 +119,7 @@ def read_entries(
     """
 
     def kept(rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnull("entry") | is_wanted(F.col("entry")))
+        return rows.where(F.isnull("entry") | is_wanted(F.col("entry"))).withColumns(traits)
 
     with for_many_files(spark):
         try:

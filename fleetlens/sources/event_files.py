@@ -63,12 +63,13 @@ def read_event_fragments(
     A sound text is one well-formed ``event`` element, unchanged and of any length. An event that
     another one quotes or nests is part of that one. Files are read as by :func:`.read_entries`.
     """
-    entries, unreadable = read_entries(spark, pattern, arrangement.layout, names)
     text = F.col("entry").cast("string")
     # The usual layout is proved sound by a regular expression, and never reaches a parser.
     is_usual = text.rlike(rf"\A[{_BLANKS}]*{COMPACT_EVENT}[{_BLANKS}]*\z") & F.is_valid_utf8(text)
-    others = materialize(_judged(entries.where(~is_usual), partial(_fragments, arrangement)))
-    fragments = entries.where(is_usual).withColumn("is_sound", F.lit(True)).unionByName(others)
+    entries, unreadable = read_entries(spark, pattern, arrangement.layout, names, is_sound=is_usual)
+    doubtful = entries.where(~F.col("is_sound")).drop("is_sound")
+    others = materialize(_judged(doubtful, partial(_fragments, arrangement)))
+    fragments = entries.where("is_sound").unionByName(others)
 
     loose = others.where(~F.col("is_sound")).repartition("path")
     spans = loose.sortWithinPartitions("path", "offset").mapInArrow(

@@ -129,6 +129,13 @@ def test_event_files_are_loaded_once_and_serve_the_reports(spark, tmp_path, moun
     assert values(slow_query_log(spark, source), "server_id") == [7, 8, 8]
 
 
+def test_the_layout_of_an_event_is_checked_once(spark, tmp_path, plans):
+    folder = raw_folder(tmp_path, {"server_id=1/a.xml": as_lines([PLAIN, "junk", SOUND[2]])})
+    loaded = event_file_ingest(spark, folder, tmp_path / "out")
+    assert plans.leading_to(loaded).count("(?<kind>data|action)") == 1
+    assert values(loaded, "event_xml") == sorted([PLAIN, SOUND[2]])
+
+
 @pytest.mark.parametrize("split_bytes", [7, 40, 1 << 20])
 def test_entries_and_offsets_are_the_same_for_any_split(spark, tmp_path, split_every, split_bytes):
     text = b"".join(LOG_LINES)
