@@ -26,7 +26,7 @@ class EventHistory(HistoryTable):
     def append(self, delivery: DataFrame) -> None:
         """Store the new records. A copy is looked for on its own day, however long ago that is."""
         placed = delivery.withColumns(dict(zip(CELL, cell("collected_at")), cleared=F.lit(False)))
-        self.insert_missing(placed.select(self.schema.names).distinct())
+        self.insert_matched(self.match(placed.select(self.schema.names), *self.schema.names))
 
     def purge(self, before: datetime) -> None:
         """Delete the records that were collected before a moment."""

@@ -232,11 +232,13 @@ class RevisedTable:
         return set(_partitions_in(Folder(self.spark, f"{self.path}/{revision}"), self._levels))
 
 
-def append_parquet(rows: DataFrame, path: str, partition: Sequence[str] = ()) -> None:
+def append_parquet(
+    rows: DataFrame, path: str, partition: Sequence[str] = (), codec: str | None = None
+) -> None:
     """Add files to a folder, without publishing what a killed write had staged there."""
     attempt = secrets.randbelow(2**31)
     writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
-    writer.parquet(path, partitionBy=list(partition))
+    writer.parquet(path, partitionBy=list(partition), compression=codec)
 
 
 def partition_name(columns: Sequence[str]) -> Column:

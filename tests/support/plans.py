@@ -73,6 +73,10 @@ class Plans:
         ):
             assert re.sub(r"#\w+", "", keys) in BOUNDED_BROADCASTS
 
+    def shuffles_of(self, column: str) -> int:
+        """How many shuffles carry a column."""
+        return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", self._text()))
+
     def shuffles_unfiltered(self, column: str) -> bool:
         """Whether a scan that reads a column reaches a shuffle by key before any broadcast join."""
 

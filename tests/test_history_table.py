@@ -8,6 +8,7 @@ from fleetlens.folders import Folder
 from fleetlens.ingest.upkeep import EventHistory, event_history_upkeep
 from fleetlens.sinks import history
 from fleetlens.sinks.history import HistoryTable
+from fleetlens.sources.tables import read_table
 from tests.support.events import record
 from tests.support.tables import at, values
 
@@ -127,3 +128,19 @@ def test_upkeep_clears_dumps_for_good_and_counts_a_late_copy_once(spark, source,
         stored.append(EventHistory(spark, tmp_path).files())
     assert stored[0] == stored[1]
     assert values(event_history_upkeep(spark, source, tmp_path), "record_id") == [2, 3, 4]
+
+
+@pytest.mark.parametrize("rows_per_slice", [8, 1000])
+def test_a_delivery_shuffles_its_payloads_once(
+    spark, source, tmp_path, settings, plans, monkeypatch, rows_per_slice
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(history, "ROWS_PER_SLICE", rows_per_slice)
+    for number in 2 * list(range(40)):
+        source.add("event_records", record(number, "system_health", f"<a{number}/>"))
+    records, table = read_table(spark, source, "event_records"), EventHistory(spark, tmp_path)
+    table.append(records.where("record_id < 30"))
+    assert (len(table.files()) > 1) == (rows_per_slice < 60)
+    table.append(records.where("record_id >= 20"))
+    assert plans.shuffles_of("payload") == 2
+    assert values(table.read(), "record_id", "payload") == [(n, f"<a{n}/>") for n in range(40)]
