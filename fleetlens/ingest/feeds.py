@@ -6,7 +6,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetlens.events.documents import COMPACT_EVENT
 from fleetlens.functions.numbers import whole_ratio
@@ -39,7 +38,8 @@ def feed_load_run_log(spark: SparkSession, source: Source, output: str | None =
 
     Kept rows go to ``feeds/<name>``, and those of no use to ``set_aside/<name>`` with their
     ``reason``. Each feed gets an entry in ``run_log`` when it ends. One that cannot be read stores
-    nothing and does not stop the others. The counts are taken while the rows pass, in the one scan.
+    nothing and does not stop the others. Whole rows are scanned once, and counted while they pass;
+    only the columns that say where a row belongs are looked at beforehand.
     """
     folder = output_folder(spark, output)
     log = RunLog(spark, f"{folder}/run_log")
@@ -58,31 +58,38 @@ def _load(source: Source, folder: str, log: RunLog, feed: str) -> None:
     try:
         path = location if isinstance(location := locate(source, feed), str) else None
         require_declared_columns(spark, source, feed)
-        rows, counts = _sorted_out(read_table(spark, source, feed), feed)
+        table = _feed_table(spark, folder, feed)
+        rows, counts = _sorted_out(read_table(spark, source, feed), feed, table)
     except (KeyError, ValueError, PySparkException, Py4JJavaError) as error:
         log.note(feed, FAILED, started_at, path=path, error_message=message_of(error))
         return
     try:
-        place = cell(DAY_COLUMNS[feed]) if feed in DAY_COLUMNS else [server_group()]
-        kept = rows.where(F.isnull("reason")).select("*", *place)
-        _feed_table(spark, folder, feed).insert_missing(kept)
+        table.insert_matched(rows.where(F.isnull("reason")))
         if counts["rows_set_aside"]:
-            side_table = AppendTable(spark, f"{folder}/set_aside/{feed}", rows.schema, key)
-            side_table.insert_missing(rows.dropna(subset="reason"))
+            useless = rows.dropna(subset="reason").drop("is_stored", *CELL)
+            side_table = AppendTable(spark, f"{folder}/set_aside/{feed}", useless.schema, key)
+            side_table.insert_missing(useless)
     except Exception as error:
         log.note(feed, FAILED, started_at, path=path, error_message=message_of(error))
         raise
     log.note(feed, LOADED, started_at, path=path, **counts)
 
 
-def _sorted_out(delivered: DataFrame, feed: str) -> tuple[DataFrame, dict[str, int]]:
-    """One row per key, with the ``reason`` to set it aside, and the counts.
+def _sorted_out(
+    delivered: DataFrame, feed: str, table: HistoryTable
+) -> tuple[DataFrame, dict[str, int]]:
+    """One row per key, matched with the table, with the ``reason`` to set it aside; and the counts.
 
     All counts are observed behind the shuffle, where a task that runs again is not counted twice.
     """
-    row = F.first(F.struct(*StructType.fromDDL(SCHEMAS[feed]).names)).alias("row")
-    once = delivered.groupBy(*FEED_KEYS[feed]).agg(row, F.count("*").alias("copies"))
-    judged = once.select("row.*", "copies").withColumn("reason", _reason(feed))
+    place = cell(DAY_COLUMNS[feed]) if feed in DAY_COLUMNS else [server_group()]
+    placed = delivered.withColumns(dict(zip(table.partition, place))).select(table.schema.names)
+    counted = placed.withColumn("copies", F.lit(1))
+    if _has_scattered_keys(placed, feed, table.partition):
+        row = F.first(F.struct(*placed.columns)).alias("row")
+        gathered = placed.groupBy(table.key).agg(row, F.count("*").alias("copies"))
+        counted = gathered.select("row.*", "copies")
+    judged = table.match(counted, copies=F.sum("copies")).withColumn("reason", _reason(feed))
     read, distinct, set_aside = F.sum("copies"), F.count("*"), F.count("reason")
     figures = zip(COUNTS, (read, read - distinct, set_aside, distinct - set_aside))
     observation = Observation()
@@ -91,6 +98,15 @@ def _sorted_out(delivered: DataFrame, feed: str) -> tuple[DataFrame, dict[str, i
     return rows.drop("copies"), dict.fromkeys(COUNTS, 0) if rows.isEmpty() else observation.get
 
 
+def _has_scattered_keys(placed: DataFrame, feed: str, partition: list[str]) -> bool:
+    """Whether rows of one key differ in server or day, and so would not meet in one partition."""
+    key, place = FEED_KEYS[feed], F.xxhash64(*partition)
+    if {"server_id", DAY_COLUMNS.get(feed, "server_id")} <= set(key):
+        return False
+    keys = placed.groupBy(*key).agg((F.min(place) < F.max(place)).alias("is_scattered"))
+    return not keys.where("is_scattered").isEmpty()
+
+
 def _reason(feed: str) -> Column:
     """Why a row is of no use to the reports; null if it is."""
     if feed == "event_records":

@@ -21,9 +21,10 @@ from fleetlens.sources import entries
 from fleetlens.sources.event_files import DOCUMENT, read_event_fragments
 from fleetlens.sources.files import ERROR_LOG, read_error_logs, read_log
 from fleetlens.sources.schemas import FEED_KEYS
+from fleetlens.sources.tables import read_table
 from fleetlens.storage.growth import autogrowth_trace_report
 from fleetlens.streaming.runner import read_stream, run
-from tests.support.events import event_xml
+from tests.support.events import event_xml, record
 from tests.support.tables import at, stored_records, values
 
 PLAIN = event_xml("sql_statement_completed", "10:00", {"duration": 16_000_000}, {"database_id": 5})
@@ -261,6 +262,27 @@ def test_the_counts_of_each_feed_equal_those_made_row_by_row(spark, rough_data,
     assert values(log.groupBy("run_id").count(), "count") == [8, 8]
 
 
+def test_each_load_of_a_feed_shuffles_its_rows_once(spark, source, tmp_path, settings, plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for number in (1, 1, 2):
+        source.add("event_records", record(number, "system_health", "<a/>"))
+    records = {"event_records": read_table(spark, source, "event_records")}
+    for loads in (1, 2):
+        feed_load_run_log(spark, records, tmp_path)
+        assert plans.shuffles_of("payload") == loads
+    assert values(stored_feeds(spark, tmp_path)["event_records"], "record_id") == [1, 2]
+
+
+def test_a_key_that_comes_with_two_days_is_kept_once(spark, source, tmp_path):
+    for number, day in ((1, "08"), (1, "08"), (1, "09"), (2, "09")):
+        row = record(number, "system_health", "<a/>")
+        source.add("event_records", {**row, "collected_at": at(f"2024-03-{day}")})
+    records = {"event_records": read_table(spark, source, "event_records")}
+    loaded = feed_load_run_log(spark, records, tmp_path).where("status = 'loaded'")
+    assert values(loaded, *COUNTS) == [(4, 2, 0, 2)]
+    assert values(stored_feeds(spark, tmp_path)["event_records"], "record_id") == [1, 2]
+
+
 def test_a_feed_that_cannot_be_read_does_not_stop_the_others(spark, sample_data, tmp_path):
     shutil.copy(sample_data / "backup_lsns.parquet", tmp_path)
     shutil.copy(sample_data / "backup_lsns.parquet", tmp_path / "job_history.parquet")
