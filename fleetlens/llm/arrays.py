@@ -3,6 +3,8 @@
 Ragged data is held as one flat array and its *bounds*: where each row starts, and the last ends.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -88,6 +90,16 @@ def matrix_of(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, so that a reused worker does not sit on it.
+
+    Arrow has a pool of its own. What NumPy and the tokenizer free stays with the C library.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def in_slices(batches: Batches, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches, between rows, so that working arrays stay small however large a batch is."""
     for batch in batches:

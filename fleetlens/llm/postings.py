@@ -29,6 +29,7 @@ from fleetlens.llm.arrays import (
     in_slices,
     owners,
     ranges,
+    release_memory,
 )
 from fleetlens.llm.frames import as_text, document_key, id_and_text, named
 from fleetlens.llm.words import NON_ALPHANUMERIC_ASCII, split_words
@@ -130,14 +131,26 @@ def open_index(spark: SparkSession, folder: str) -> PositionalIndex:
 
 def _segments(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text", SEGMENT_BYTES):
-        words = split_words(batch["text"], NON_ALPHANUMERIC_ASCII)
-        ranks, terms = pd.factorize(words.hashes, sort=True)
+        ranks, terms, n_words = _ranked_words(batch)
         postings = np.sort(ranks << 32 | np.arange(len(ranks)))
-        per_row = {"document": batch["document"], "n_words": pa.array(np.diff(words.bounds))}
+        per_row = {"document": batch["document"], "n_words": pa.array(n_words)}
         segment = {k: pa.ListArray.from_arrays([0, len(batch)], v) for k, v in per_row.items()}
         for (name, kind), values in zip(_LISTS.items(), (terms, np.bincount(ranks), postings)):
             segment[name] = as_binaries(values.astype(kind), [0, len(values)])
         yield pa.record_batch(segment)
+        del ranks, postings, values, segment
+    release_memory()
+
+
+def _ranked_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rank of every word, the sorted terms that they refer to, and each text's word count."""
+    hashes, counts = [], []
+    # Splitting takes many times the memory of its text, so a segment is split in parts.
+    for part in in_slices([batch], "text"):
+        words = split_words(part["text"], NON_ALPHANUMERIC_ASCII)
+        hashes.append(words.hashes)
+        counts.append(np.diff(words.bounds))
+    return *pd.factorize(np.concatenate(hashes), sort=True), np.concatenate(counts)
 
 
 def _search_segments(

@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 from pathlib import Path
 from string import ascii_letters, whitespace
@@ -22,6 +22,7 @@ from fleetlens.llm.arrays import (
     in_slices,
     owners,
     ranges,
+    release_memory,
 )
 from fleetlens.llm.frames import text_beside_rest, unboxed
 from fleetlens.sources.tables import spread
@@ -30,6 +31,8 @@ _PIECE_COLUMNS = {"piece": "int", "start": "long", "length": "long", "ids": "bin
 # The more text shares a dictionary, the more of its words are repeats.
 _SLICES_PER_DICTIONARY = 18
 _CALL_BYTES = 1 << 12
+# Encoding takes many times the memory of its text, so a dictionary is encoded in lots of this size.
+_LOT_BYTES = 1 << 18
 
 # Kinds of bytes. A pair is the first of two bytes that are never white space.
 _SPACE, _PAIR, _VISIBLE, _LETTER, _STOP = range(1, 6)
@@ -67,28 +70,44 @@ def token_pieces(
     def tokenize(batches: Batches) -> Iterator[pa.RecordBatch]:
         # A task has one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        widths = _token_widths(tokenizer)
-        slices = in_slices(batches, "text")
-        while parts := list(islice(slices, _SLICES_PER_DICTIONARY)):
-            texts = [part["text"] for part in parts]
-            if widths is None:
-                encoded = (_encode(tokenizer, part) for part in texts)
-            else:
-                encoded = _encode_by_word(tokenizer, widths, texts)
-            for part, (ids, bounds) in zip(parts, encoded):
-                ended = np.insert(ids, bounds[1:], end_id)
-                yield _pieces(part["row"], ended, np.diff(bounds) + 1, max_tokens)
-            del parts, texts, encoded, part
-            pa.default_memory_pool().release_unused()
+        for rows, ids, bounds in _encoded_slices(definition, in_slices(batches, "text")):
+            ended = np.insert(ids, bounds[1:], end_id)
+            yield _pieces(rows, ended, np.diff(bounds) + 1, max_tokens)
+        release_memory()
 
     own = (f"{name} {kind}" for name, kind in _PIECE_COLUMNS.items())
     cut = spread(texts).mapInArrow(tokenize, ", ".join([texts.select("row").schema.toDDL(), *own]))
     return unboxed(cut, {name: F.col(name) for name in _PIECE_COLUMNS}).drop(text_column)
 
 
+def _encoded_slices(
+    definition: str, slices: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """The rows of each slice, with the ids of their texts and the bounds of those."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    widths, rows = _token_widths(tokenizer), []
+
+    def next_texts() -> Iterator[pa.Array]:
+        for part in islice(slices, _SLICES_PER_DICTIONARY):
+            # Unless they are copied, the rows keep all the text of their batch in memory.
+            rows.append(part["row"].take(np.arange(len(part))))
+            yield part["text"]
+
+    while True:
+        release_memory()
+        if widths is None:
+            encoded = (_encode(tokenizer, texts) for texts in next_texts())
+        else:
+            encoded = _encode_by_word(tokenizer, widths, next_texts())
+        for number, (ids, bounds) in enumerate(encoded):
+            yield rows[number], ids, bounds
+        if len(rows) < _SLICES_PER_DICTIONARY:
+            return
+        rows.clear()
+
+
 def _pieces(rows: pa.Array, ids: np.ndarray, totals: np.ndarray, max_tokens: int) -> pa.RecordBatch:
     counts = -(-totals // max_tokens)
     row, piece = owners(counts), ranges(0, counts)
@@ -125,19 +144,31 @@ def _token_widths(tokenizer: Tokenizer) -> np.ndarray | None:
 
 
 def _encode_by_word(
-    tokenizer: Tokenizer, widths: np.ndarray, parts: list[pa.Array]
+    tokenizer: Tokenizer, widths: np.ndarray, parts: Iterable[pa.Array]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each part, the same as :func:`_encode`; but each distinct chunk is encoded only once."""
-    chunked = [_chunks(texts) for texts in parts]
-    coded = pc.dictionary_encode(pa.chunked_array([chunks for chunks, _ in chunked]))
-    coded = coded.combine_chunks()
-    # Building the dictionary took far more memory than keeping it does during the slow part.
-    pa.default_memory_pool().release_unused()
-    encoded, first = _encode_chunks(tokenizer, widths, coded.dictionary.cast(pa.string())), 0
-    for chunks, text_bounds in chunked:
-        ids, bounds = from_binaries(encoded.take(coded.indices.slice(first, len(chunks))), "<u4")
+    """For each part, the same as :func:`_encode`; but each distinct chunk is encoded only once.
+
+    A part is reduced to the numbers of its chunks as it arrives, and its text is let go.
+    """
+    coded = []
+    # Building a dictionary takes far more memory than keeping it does.
+    for chunks, text_bounds in map(_chunks, parts):
+        coded.append((chunks.dictionary_encode(), text_bounds))
+        pa.default_memory_pool().release_unused()
+    if not coded:
+        return
+    release_memory()
+    shared = pa.concat_arrays([chunks.dictionary for chunks, _ in coded]).dictionary_encode()
+    release_memory()
+    distinct = shared.dictionary.cast(pa.string())
+    lots = (distinct[a:b] for a, b in cuts(pc.binary_length(distinct).to_numpy(), _LOT_BYTES))
+    found = [_encode_chunks(tokenizer, widths, lot) for lot in lots]
+    encoded, first = pa.chunked_array(found, pa.binary()).combine_chunks(), 0
+    for chunks, text_bounds in coded:
+        own = encoded.take(shared.indices.slice(first, len(chunks.dictionary)))
+        ids, bounds = from_binaries(own.take(chunks.indices), "<u4")
         yield ids, bounds[text_bounds]
-        first += len(chunks)
+        first += len(chunks.dictionary)
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -8,12 +8,13 @@ from zlib import crc32
 
 import hypothesis
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, strategies
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlens.llm import packing
+from fleetlens.llm import packing, tokens
 from fleetlens.llm.packing import assemble_sequences, pack_pieces
 from fleetlens.llm.packing_plan import _best_fit, plan_sequences
 from fleetlens.llm.queries import TOKENIZER_FILE, packed_documents
@@ -140,3 +141,13 @@ def test_odd_rows_can_be_read_back_from_their_sequences(odd_docs, no_docs):
     ]
     assert Counter((p["doc_id"], p["ids"], p["a.b"]) for p in pieces) == Counter(expected)
     assert pack_pieces(token_pieces(no_docs, tokenizer_file(), 512, end_id=0), 512).collect() == []
+
+
+def test_texts_that_share_a_dictionary_are_not_held_together():
+    tokenizer, text = Tokenizer.from_file(str(tokenizer_file())), 10_000 * f" {30 * 'x'}"
+    before, parts = pa.total_allocated_bytes(), (pa.array([text]) for _ in range(12))
+    expected, found = encoded([text])[0][:-4], 0
+    for ids, _ in tokens._encode_by_word(tokenizer, tokens._token_widths(tokenizer), parts):
+        assert pa.total_allocated_bytes() - before < 6 * len(text)
+        found += ids.tobytes() == expected
+    assert found == 12
